@@ -44,7 +44,7 @@ def participants(visits: DataFrame) -> DataFrame:
 def _features(means: dict[str, float]) -> Column:
     measures = F.array(*(F.coalesce(name, F.lit(mean)) for name, mean in means.items()))
     slots = F.sequence(F.lit(0), F.lit(CATEGORY_SLOTS - 1))
-    indicators = F.transform(slots, lambda slot: F.array_contains("categories", slot).cast("double"))
+    indicators = F.transform(slots, lambda slot: F.array_contains("categories", slot).cast("int"))
     return F.concat(measures, indicators)
 
 
@@ -69,7 +69,8 @@ class StatusModel:
             return cls(means, base_rate)
         examples = labelled.select("label", array_to_vector(_features(means)).alias("features"))
         fitted = LogisticRegression(regParam=0.01, tol=1e-4).fit(examples)
-        return cls(means, base_rate, tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
+        weights = tuple(fitted.coefficients.toArray().tolist())
+        return cls(means, base_rate, weights, fitted.intercept)
 
     def probability(self) -> Column:
         """The chance of lasting illness for a row of ``participants``."""

@@ -55,6 +55,21 @@ def z_scores(expression: DataFrame) -> DataFrame:
     )
 
 
+def tissue_specificity(levels: DataFrame) -> DataFrame:
+    """Per experiment and gene: its ``top_tissue`` and the index ``tau`` (Yanai et al., 2005).
+
+    ``tau`` is near 0 for a gene expressed evenly and 1 for one expressed in a single tissue,
+    which is what a marker for that tissue needs.
+    """
+    tissues, peak = F.count("*"), F.max("log_value")
+    highest_first = F.struct(-F.col("log_value"), "comparison_label")
+    return levels.groupBy(*GENE).agg(
+        tissues.alias("tissues"),
+        F.min_by("comparison_label", highest_first).alias("top_tissue"),
+        ((tissues - F.sum("log_value") / peak) / (tissues - 1)).alias("tau"),
+    )
+
+
 def profiles(scores: DataFrame, value: str, least_genes: int) -> DataFrame:
     """One vector per complete gene, in experiments with ``least_genes`` of them.
 

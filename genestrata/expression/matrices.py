@@ -38,14 +38,13 @@ def gene_lines(lines: DataFrame, hits: DataFrame | None = None) -> DataFrame:
     ``hits``, only their matrices are read, once per hit, and each line has its hit's columns.
     """
     line = F.col("line")
-    readable = lines.select(F.col("accession").alias(ACCESSION), "line_no", "line").where(
-        (line != "") & ~line.startswith("#") & is_well_quoted(line, TAB)
-    )
-    headers = find_headers(readable, ACCESSION, TAB)
+    lines = lines.select(F.col("accession").alias(ACCESSION), "line_no", "line")
+    is_readable = (line != "") & ~line.startswith("#") & is_well_quoted(line, TAB)
+    headers = find_headers(lines, ACCESSION, TAB, is_readable)
     headers = materialize(headers if hits is None else headers.join(hits, ACCESSION))
-    body = readable.join(headers, ACCESSION).where(F.col("line_no") > F.col("header_line_no"))
+    is_body = is_readable & (F.col("line_no") > F.col("header_line_no"))
     return (
-        with_computed(body, fields=split_fields(line, TAB))
+        with_computed(lines.join(headers, ACCESSION).where(is_body), fields=split_fields(line, TAB))
         .withColumns(
             {
                 "gene_id": F.get("fields", 0),

@@ -85,10 +85,8 @@ def silver_expression(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_table(Run.temporary(spark, data_dir), jobs.SILVER)
 
 
-def matrix_cells_capped(
-    spark: SparkSession, data_dir: str, max_cells: int | None = DEFAULT_MAX_CELLS_PER_EXPERIMENT
-) -> DataFrame:
-    """The first ``max_cells`` cells of every landed matrix, whatever its species."""
+def matrix_cells(spark: SparkSession, data_dir: str, max_cells: int | None = None) -> DataFrame:
+    """Every cell of every landed matrix, whatever its species, as one long table."""
     lines = matrices.gene_lines(read_raw(spark, data_dir, ATLAS_MATRIX_LINES))
     return matrices.unpivot(matrices.limit_cells(lines, matrices.ACCESSION, max_cells)).select(
         F.col(matrices.ACCESSION).alias("accession"),
@@ -101,6 +99,11 @@ def matrix_cells_capped(
     )
 
 
+def matrix_cells_capped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 5000 cells of every landed matrix, row by row."""
+    return matrix_cells(spark, data_dir, DEFAULT_MAX_CELLS_PER_EXPERIMENT)
+
+
 def atlas_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many search hits the ingest processes or skips, and how many cells it writes."""
     selection = atlas_experiment_selection(spark, data_dir)
@@ -165,6 +168,12 @@ def expression_quantile_normalized(spark: SparkSession, data_dir: str) -> DataFr
     return baseline.quantile_normalize(expression_zscores(spark, data_dir))
 
 
+def gene_tissue_specificity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each gene's expression is confined to one tissue, per baseline experiment."""
+    levels = baseline.standardized_levels(load_expression(spark, data_dir))
+    return baseline.tissue_specificity(levels)
+
+
 def expression_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three main axes of variation among the tissues of each baseline experiment."""
     return pca.principal_axes(expression_zscores(spark, data_dir))

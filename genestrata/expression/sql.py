@@ -96,7 +96,7 @@ def _clean(column: str) -> str:
     return f"{cleaned(null_if_marker(column))} AS {column}"
 
 
-_JUDGED_CELLS = f"""
+_CHECKED_CELLS = f"""
 WITH cells AS (
     SELECT hit_rank, line_no, position, experiment_accession AS as_landed,
            {_clean("experiment_accession")}, {_clean("experiment_type")}, {_clean("species")},
@@ -120,11 +120,11 @@ experiment_accession, experiment_type, species, gene_id, gene_name, comparison_l
 expression_value, expression_value_numeric, source_url, ingested_at
 """
 
-SILVER_EXPRESSION = f"SELECT {_SILVER_COLUMNS} FROM ({_JUDGED_CELLS}) WHERE is_kept"
+SILVER_EXPRESSION = f"SELECT {_SILVER_COLUMNS} FROM ({_CHECKED_CELLS}) WHERE is_kept"
 
 EXPRESSION_PREVIEW = f"""
 SELECT (row_number() OVER (ORDER BY hit_rank, line_no, position))::INT AS row_no, {_SILVER_COLUMNS}
-FROM ({_JUDGED_CELLS}) WHERE is_kept QUALIFY row_no <= 10
+FROM ({_CHECKED_CELLS}) WHERE is_kept QUALIFY row_no <= 10
 """
 
 EXPRESSION_CLEANING_AUDIT = f"""
@@ -133,7 +133,7 @@ SELECT as_landed AS experiment_accession, count(*) AS bronze_rows,
        count(*) FILTER (is_valid AND NOT is_kept) AS duplicate_rows,
        count(*) FILTER (is_kept) AS kept_rows,
        count(*) FILTER (is_kept AND expression_value_numeric IS NULL) AS non_numeric_rows
-FROM ({_JUDGED_CELLS}) GROUP BY as_landed
+FROM ({_CHECKED_CELLS}) GROUP BY as_landed
 """
 
 EXPRESSION_VALUE_SUMMARY = f"""
@@ -203,6 +203,15 @@ SELECT *, count(*) OVER (PARTITION BY experiment_accession, gene_id)
 FROM scored
 """
 
+GENE_TISSUE_SPECIFICITY = f"""
+SELECT experiment_accession, gene_id, count(*) AS tissues,
+       first(comparison_label ORDER BY log_value DESC, comparison_label) AS top_tissue,
+       sum(1 - log_value / peak) / (count(*) - 1) AS tau
+FROM (SELECT *, max(log_value) OVER (PARTITION BY experiment_accession, gene_id) AS peak
+      FROM ({EXPRESSION_ZSCORES}))
+GROUP BY ALL
+"""
+
 EXPRESSION_QUANTILE_NORMALIZED = f"""
 WITH placed AS (
     SELECT *, row_number() OVER (

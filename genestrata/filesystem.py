@@ -22,6 +22,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def changed_at(spark: SparkSession, path: str) -> int | None:
+    """When the file at ``path`` was last written, in milliseconds; ``None`` if there is none."""
+    file_system, hadoop_path = locate(spark, path)
+    if not file_system.exists(hadoop_path):
+        return None
+    return file_system.getFileStatus(hadoop_path).getModificationTime()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a small folder; none if it does not exist."""
     file_system, hadoop_path = locate(spark, folder)

@@ -28,7 +28,8 @@ def null_if_marker(text: str) -> str:
 def number(text: str) -> str:
     """The double that ``text`` spells, or null."""
     shape = r"(?i)[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity)"
-    return f"CASE WHEN regexp_full_match({trimmed(text)}, '{shape}') THEN {trimmed(text)}::DOUBLE END"
+    bare = trimmed(text)
+    return f"CASE WHEN regexp_full_match({bare}, '{shape}') THEN {bare}::DOUBLE END"
 
 
 def whole_id(text: str) -> str:

@@ -82,8 +82,11 @@ def cleaned(
     Text that is one of ``exact_markers`` before trimming is null as well.
     """
     no_marker = rf"(?!(?:{_any_of(exact_markers)})\z)" if exact_markers else ""
-    no_word = rf"{SPACE}*+(?!(?i:{_any_of(missing_words)}){SPACE}*+\z)"
-    return F.when(as_column(text).rlike(rf"\A{no_marker}{no_word}"), trimmed(text))
+    no_word = rf"(?!(?i:{_any_of(missing_words)}){SPACE}*+\z)"
+    # Most cells are clean already, and seeing that costs less than trimming them.
+    is_clean = F.rlike(text, F.lit(rf"(?s)\A(?=[!-~]){no_marker}{no_word}.*+(?<=[!-~])"))
+    is_present = F.rlike(text, F.lit(rf"\A{no_marker}{SPACE}*+{no_word}"))
+    return F.when(is_clean, as_column(text)).when(is_present, trimmed(text))
 
 
 def folded(text: Column | str) -> Column:

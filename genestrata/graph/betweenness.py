@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from genestrata.graph.model import Graph, own
 from genestrata.operators.cleaning import stack
+from genestrata.operators.partitioning import task_count
 from genestrata.operators.scratch import materialize, materialize_measured
 
 # Levels with fewer rows cost less to carry through several steps than to store after each.
@@ -16,6 +17,11 @@ _SMALL_LEVEL = 100_000
 _SMALL_LEVELS_PER_SAVE = 4
 
 
+def _by_origin(graph: Graph, state: DataFrame) -> DataFrame:
+    """With broadcast arcs an origin's rows are few, and together they need no more shuffles."""
+    return state.repartition(task_count(state.sparkSession), "origin") if graph.is_small else state
+
+
 def _count_paths(graph: Graph, origins: DataFrame) -> list[tuple[range, DataFrame]]:
     """Search outward. Returns stored stretches of consecutive levels, nearest first."""
     hops = F.col("hops")
@@ -29,9 +35,9 @@ def _count_paths(graph: Graph, origins: DataFrame) -> list[tuple[range, DataFram
     while frontier_rows:
         steps = _SMALL_LEVELS_PER_SAVE if frontier_rows < _SMALL_LEVEL else 1
         # An edge spans one level at most, so the last two are all that a search can run into.
-        state = state.where(hops >= depth - 1)
+        state = _by_origin(graph, state.where(hops >= depth - 1))
         for _ in range(steps):
-            state = graph.send(state, F.col("is_frontier")).groupBy("origin", "id").agg(*update)
+            state = graph.send(state, "is_frontier").groupBy("origin", "id").agg(*update)
         state, seen = materialize_measured(state, frontier=F.count_if("is_frontier"))
         stretches.append((range(depth + 1, depth + steps + 1), state.where(hops > depth)))
         depth, frontier_rows = depth + steps, seen["frontier"]
@@ -40,7 +46,7 @@ def _count_paths(graph: Graph, origins: DataFrame) -> list[tuple[range, DataFram
 
 def _accumulate(graph: Graph, stretches: list[tuple[range, DataFrame]]) -> list[DataFrame]:
     """Walk back inward. ``paths * onward`` is a node's share in the paths to nodes beyond it."""
-    hops, is_frontier = F.col("hops"), F.col("hops") == F.col("level")
+    hops = F.col("hops")
     passed_back = F.sum(F.when(~F.col("is_self"), 1 / F.col("paths") + F.col("onward")))
     is_next = own("hops") == own("level") - 1
     update = (
@@ -53,9 +59,9 @@ def _accumulate(graph: Graph, stretches: list[tuple[range, DataFrame]]) -> list[
     for levels, rows in reversed(stretches):
         beyond = [stretch.where(hops == levels.stop) for stretch in finished[-1:]]
         state = stack([rows.drop("is_frontier").withColumn("onward", F.lit(0.0)), *beyond])
-        state = state.withColumn("level", F.lit(levels.stop))
+        state = _by_origin(graph, state).withColumn("level", F.lit(levels.stop))
         for _ in levels:
-            state = graph.send(state, is_frontier).groupBy("origin", "id").agg(*update)
+            state = graph.send(state, "hops = level").groupBy("origin", "id").agg(*update)
             state = state.where(hops < levels.stop)
         finished.append(materialize(state.drop("level")))
     return finished

@@ -64,6 +64,6 @@ def harmonic_closeness(graph: Graph) -> DataFrame:
     )
     grown = until_stable(
         start.withColumn("changed", F.lit(True)),
-        lambda state: graph.send(state, F.col("changed")).groupBy("id").agg(*update),
+        lambda state: graph.send(state, "changed").groupBy("id").agg(*update),
     )
     return graph.nodes.join(grown, "id").select("name", "closeness")

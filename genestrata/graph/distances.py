@@ -23,7 +23,7 @@ def nearest_seeds(graph: Graph, seeds: DataFrame) -> DataFrame:
         "id", F.lit(0).alias("hops"), F.col("id").alias("seed"), F.lit(True).alias("changed")
     )
     reached = until_stable(
-        start, lambda state: graph.send(state, F.col("changed")).groupBy("id").agg(*update)
+        start, lambda state: graph.send(state, "changed").groupBy("id").agg(*update)
     )
     return graph.nodes.join(graph.named(reached, "seed", "nearest"), "id", "left").select(
         "name", "hops", "nearest"

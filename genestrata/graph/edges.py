@@ -37,7 +37,7 @@ def toward_hubs(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def induced_edges(arcs: DataFrame, members: DataFrame, group: str) -> DataFrame:
-    """Per ``group``, the ``toward_hubs`` arcs with both ends among its ``(group, name)`` members."""
+    """Per ``group``, the ``toward_hubs`` arcs that join two of its ``(group, name)`` members."""
     return arcs.join(members.select(group, F.col("name").alias("src")), "src").join(
         members.select(group, F.col("name").alias("dst")), [group, "dst"], "left_semi"
     )

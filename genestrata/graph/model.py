@@ -1,6 +1,7 @@
 """A graph stored for algorithms that pass over it many times."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,23 +59,32 @@ class Graph:
         )
         return cls(nodes, arcs, seen["self_arcs"] // 2, seen["edge_arcs"] // 2)
 
-    def send(self, state: DataFrame, active: Column | None = None) -> DataFrame:
+    @property
+    def is_small(self) -> bool:
+        """Whether the arcs are few enough to be broadcast."""
+        return 2 * (self.edge_count + self.node_count) <= BROADCAST_ARCS
+
+    def send(self, state: DataFrame, active: str | None = None) -> DataFrame:
         """Copy each ``state`` row along the arcs of its ``id``, which becomes the receiver's.
 
         A node always sends to itself (``is_self``), so one aggregate by ``id`` sees both its old
         state and its messages. A step thus reads the state once, and steps can be chained
-        without storing it. Rows that are not ``active`` go to no one else.
+        without storing it. Rows that fail the SQL condition ``active`` go to no one else.
 
         Arcs are broadcast if they are few. Otherwise both sides are shuffled, so that adaptive
         execution can split the arcs of a hub over many tasks.
         """
-        sender = F.col("id") if active is None else F.when(active, F.col("id")).otherwise(-F.col("id"))
-        outgoing = state.withColumn("src", sender).drop("id")
-        if 2 * (self.edge_count + self.node_count) <= BROADCAST_ARCS:
-            messages = outgoing.join(F.broadcast(self.arcs), "src")
-        else:
-            messages = outgoing.hint("rebalance").join(self.arcs, "src")
-        return messages.withColumnRenamed("dst", "id").drop("src")
+        sender = "id" if active is None else f"if({active}, id, -id)"
+        payload = [name for name in state.columns if name != "id"]
+        outgoing = state.selectExpr(f"{sender} AS src", *payload)
+        if self.is_small:
+            return outgoing.join(self._deliveries, "src")
+        return outgoing.hint("rebalance").join(self._deliveries, "src")
+
+    @cached_property
+    def _deliveries(self) -> DataFrame:
+        arcs = self.arcs.withColumnRenamed("dst", "id")
+        return F.broadcast(arcs) if self.is_small else arcs
 
     def named(self, rows: DataFrame, id_column: str, name_column: str) -> DataFrame:
         """Replace a column of ids, which may be null, by one of the nodes' names."""

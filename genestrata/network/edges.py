@@ -37,9 +37,8 @@ def from_both_ends(links: DataFrame) -> DataFrame:
 def between_resolved(links: DataFrame, genes: DataFrame) -> DataFrame:
     """The links whose two ends are both proteins of the resolved ``genes``."""
     proteins = genes.select("string_id").distinct()
-    for end in ("protein_a", "protein_b"):
-        links = attach(links, proteins.toDF(end), end)
-    return links
+    with_a = attach(links, proteins.toDF("protein_a"), "protein_a")
+    return attach(with_a, proteins.toDF("protein_b"), "protein_b").select(*links.columns)
 
 
 def gene_edges_with_neighbors(

@@ -33,8 +33,12 @@ def confident_links(
     Unreadable scores are 0.0. ``name_a`` and ``name_b`` are null where blank.
     """
     scored = with_computed(links, score=number_or_zero("score"))
-    kept = scored.where(is_valid(taxon) & is_confident(F.col("score"), required_score))
-    ends = with_computed(kept, id_a=trimmed("string_id_a"), id_b=trimmed("string_id_b"))
+    ends = with_computed(
+        scored.where(is_confident(F.col("score"), required_score)),
+        is_valid=is_valid(taxon),
+        id_a=trimmed("string_id_a"),
+        id_b=trimmed("string_id_b"),
+    ).where("is_valid")
     in_order = F.col("id_a") <= F.col("id_b")
     name_a, name_b = F.col("preferred_name_a"), F.col("preferred_name_b")
     return ends.select(

@@ -92,6 +92,11 @@ def unique_genes(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolution.unique_genes(load_studies(spark, data_dir))
 
 
+def best_protein_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lookup table from a gene id or symbol to its best-matching protein."""
+    return resolution.best_hits(read_raw(spark, data_dir, PROTEIN_ID_HITS))
+
+
 def resolved_genes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each studied gene's protein, found by its id or else by its symbol."""
     return resolution.resolved(_look_up(load_studies(spark, data_dir), data_dir))
@@ -112,6 +117,12 @@ def protein_network_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.protein_network(read_raw(spark, data_dir, PROTEIN_LINKS))
 
 
+def studied_subnetwork(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The part of the protein network that lies among the proteins of the studied genes."""
+    genes = materialize(resolved_genes(spark, data_dir))
+    return edges.between_resolved(protein_network_edges(spark, data_dir), genes)
+
+
 def gold_interaction_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the jobs up to the gold edge table and return it."""
     return build_table(Run.temporary(spark, data_dir), jobs.EDGES)
@@ -161,6 +172,11 @@ def edge_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_model.evaluate(protein_network_edges(spark, data_dir))
 
 
+def unscored_link_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An estimated combined score for each valid record whose own score is unreadable."""
+    return score_model.estimate_missing_scores(read_raw(spark, data_dir, PROTEIN_LINKS))
+
+
 def panel_connectivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each panel's proteins interact more than their degrees would predict."""
     inputs = _load_together(spark, data_dir, _load_stored_edges, _load_panel_proteins)

@@ -34,7 +34,8 @@ def edge_counts(
     pairs = confident_links(links, taxon, required_score).groupBy(*PAIR).count()
     genes_per_protein = materialize(genes.groupBy("string_id").count())
     for end in "ab":
-        pairs = pairs.join(genes_per_protein.toDF(f"protein_{end}", f"genes_{end}"), f"protein_{end}")
+        protein = f"protein_{end}"
+        pairs = pairs.join(genes_per_protein.toDF(protein, f"genes_{end}"), protein)
     far_genes = F.when(F.col("protein_a") != F.col("protein_b"), F.col("genes_b")).otherwise(0)
     kept = pairs.agg(
         F.sum("count").alias("resolved_links"),

@@ -1,5 +1,6 @@
 """Estimating an interaction's combined score from its three evidence scores."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -7,8 +8,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genestrata.network.links import EVIDENCE_SCORES, PAIR
+from genestrata.functions.numbers import number, number_or_zero
+from genestrata.functions.text import trimmed
+from genestrata.network.links import EVIDENCE_SCORES, PAIR, is_confident, is_valid
 from genestrata.operators.scratch import materialize
+from genestrata.settings import HUMAN_TAXON
+
+_ALL_SCORES = (*EVIDENCE_SCORES, "score")
 
 # Every product of evidence scores, from the empty one to all three. Their weighted sums include
 # the usual way to combine independent evidence: one minus the product of the doubts.
@@ -44,10 +50,39 @@ class ScoreModel:
         return F.greatest(F.least(estimate, F.lit(1.0)), F.lit(0.0))
 
 
+def _in_range(links: DataFrame, scores: Sequence[str]) -> DataFrame:
+    return links.where((F.least(*scores) >= 0) & (F.greatest(*scores) <= 1))
+
+
 def evaluate(network: DataFrame) -> DataFrame:
     """Predict the edges whose ``link_seq`` is divisible by 5 from all the others."""
-    scores = (*EVIDENCE_SCORES, "score")
-    in_range = materialize(network.where((F.least(*scores) >= 0) & (F.greatest(*scores) <= 1)))
+    edges = materialize(_in_range(network, _ALL_SCORES))
     held_out = F.col("link_seq") % 5 == 0
-    predicted = ScoreModel.fit(in_range.where(~held_out)).predicted_score()
-    return in_range.where(held_out).select(*PAIR, "score", predicted.alias("predicted_score"))
+    predicted = ScoreModel.fit(edges.where(~held_out)).predicted_score()
+    return edges.where(held_out).select(*PAIR, "score", predicted.alias("predicted_score"))
+
+
+def estimate_missing_scores(records: DataFrame, taxon: int = HUMAN_TAXON) -> DataFrame:
+    """The valid raw records whose combined score is unreadable, each with an estimate of it.
+
+    The network counts such a score as 0 and so loses the record; ``is_confident`` marks those
+    that would be worth fetching again. The model learns from the readable records of any score.
+    """
+    ends = trimmed("string_id_a"), trimmed("string_id_b")
+    links = materialize(
+        records.where(is_valid(taxon)).select(
+            "link_seq",
+            F.least(*ends).alias("protein_a"),
+            F.greatest(*ends).alias("protein_b"),
+            *(number_or_zero(name).alias(name) for name in EVIDENCE_SCORES),
+            number("score").alias("score"),
+        )
+    )
+    model = ScoreModel.fit(_in_range(links.where(F.isnotnull("score")), _ALL_SCORES))
+    estimate = model.predicted_score()
+    return links.where(F.isnull("score")).select(
+        "link_seq",
+        *PAIR,
+        estimate.alias("estimated_score"),
+        is_confident(estimate).alias("is_confident"),
+    )

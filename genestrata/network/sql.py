@@ -69,10 +69,17 @@ QUALIFY row_number() OVER (
 """
 
 PROTEIN_NETWORK_EDGES = f"""
-SELECT least(a, b) AS protein_a, greatest(a, b) AS protein_b, escore, dscore, tscore, score, link_seq
+SELECT least(a, b) AS protein_a, greatest(a, b) AS protein_b,
+       escore, dscore, tscore, score, link_seq
 FROM ({_BEST_LINKS}) WHERE a <> b AND score >= 0.4
 """
 
+STUDIED_SUBNETWORK = f"""
+WITH proteins AS (SELECT string_id FROM ({RESOLVED_GENES}))
+SELECT * FROM ({PROTEIN_NETWORK_EDGES})
+WHERE protein_a IN (FROM proteins) AND protein_b IN (FROM proteins)
+"""
+
 INTERACTION_EDGES_WITH_NEIGHBORS = f"""
 WITH genes AS ({RESOLVED_GENES}), links AS (SELECT * FROM ({_BEST_LINKS}) WHERE score >= 0.4)
 SELECT geneid, coalesce(far_name, far) AS node2, near AS node1_string_id, far AS node2_string_id,
@@ -189,7 +196,8 @@ touching AS (
     FROM members JOIN arcs ON src = members.string_id GROUP BY 1, 2 HAVING count(*) >= 2)
 SELECT dataset_id,
        (row_number() OVER (PARTITION BY dataset_id
-                           ORDER BY panel_neighbors DESC, degree, string_id))::INT AS candidate_rank,
+                           ORDER BY panel_neighbors DESC, degree, string_id))::INT
+           AS candidate_rank,
        string_id, panel_neighbors, degree
 FROM touching ANTI JOIN members USING (dataset_id, string_id) JOIN nodes USING (string_id)
 QUALIFY candidate_rank <= 20

@@ -9,6 +9,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from genestrata.operators.partitioning import task_count
 from genestrata.operators.scratch import materialize, materialize_measured
 
 BLOCK_ROWS = 4096
@@ -28,10 +29,8 @@ def apply_to_blocks(
     The work is heavy for its few bytes, so the number of tasks is fixed here. Left to adaptive
     execution, which goes by bytes, many blocks would queue up in one task.
     """
-    spark = rows.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
-    return spread.groupBy(*keys).applyInPandas(work, schema)
+    dealt = rows.repartition(task_count(rows.sparkSession), *keys)
+    return dealt.groupBy(*keys).applyInPandas(work, schema)
 
 
 @runs_on_executors

@@ -1,19 +1,22 @@
 """Finding each file's own header in a table of numbered lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genestrata.functions.delimited import split_fields
+from genestrata.operators.projection import with_computed
 
 
-def find_headers(readable_lines: DataFrame, source: str, separator: str) -> DataFrame:
-    """One row per ``source``: its lowest ``header_line_no`` and that line's fields as ``columns``.
+def find_headers(lines: DataFrame, source: str, separator: str, is_readable: Column) -> DataFrame:
+    """Per ``source``: the ``header_line_no`` of its first readable line, and its ``columns``.
 
-    Each task keeps one candidate per file, so a long file costs the shuffle no more than a
-    short one.
+    Both are null if no line is readable. Each task keeps one candidate per file, so a long file
+    costs the shuffle no more than a short one.
     """
+    header = F.min_by("line", "candidate").alias("header")
     return (
-        readable_lines.groupBy(source)
-        .agg(F.min("line_no").alias("header_line_no"), F.min_by("line", "line_no").alias("header"))
+        with_computed(lines, candidate=F.when(is_readable, F.col("line_no")))
+        .groupBy(source)
+        .agg(F.min("candidate").alias("header_line_no"), header)
         .select(source, "header_line_no", split_fields("header", separator).alias("columns"))
     )

@@ -59,7 +59,7 @@ def number_spans(
     if size_name:
         columns.append(F.sum("rows").over(Window.partitionBy(*keys)).alias(size_name))
     return (
-        rows.join(spans.select(*keys, SPAN, *columns), [*keys, SPAN])
+        rows.join(spans.select(*keys, SPAN, *columns), [*keys, SPAN], "left")
         .withColumn(name, F.col(PLACE) + F.col("_shift"))
         .drop(SPAN, PLACE, "_shift")
     )
@@ -105,7 +105,7 @@ def with_running_sums(
         *(F.sum(v).over(group).alias(f"{v}_total") for v in values),
     )
     so_far = _span_so_far(keys, order)
-    return rows.join(carried, [*keys, SPAN]).withColumns(
+    return rows.join(carried, [*keys, SPAN], "left").withColumns(
         {f"{v}_so_far": F.col(f"{v}_carried") + F.sum(v).over(so_far) for v in values}
     )
 
@@ -122,7 +122,7 @@ def _with_running_extremes(
     spans = rows.groupBy(*keys, SPAN).agg(*(extreme(v).alias(name) for name, v in values.items()))
     earlier, so_far = _earlier_spans(keys, descending), _span_so_far(keys, order, descending)
     carried = spans.select(*keys, SPAN, *(extreme(n).over(earlier).alias(n) for n in values))
-    return rows.join(carried, [*keys, SPAN]).withColumns(
+    return rows.join(carried, [*keys, SPAN], "left").withColumns(
         {name: combine(name, extreme(value).over(so_far)) for name, value in values.items()}
     )
 

@@ -1,7 +1,6 @@
 """Projections whose columns are costly to compute."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -12,6 +11,7 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     the output of a generator stay where they are, and those on other columns still reach the
     scan.
     """
-    aliases = {f"_computed_{name}": name for name in columns}
-    values = F.struct(*(columns[name].alias(alias) for alias, name in aliases.items()))
-    return rows.select("*", F.inline(F.array(values))).drop(*columns).withColumnsRenamed(aliases)
+    drafts = {f"_draft_{name}": value for name, value in columns.items()}
+    fields = ", ".join(f"`{draft}` AS `{name}`" for draft, name in zip(drafts, columns))
+    computed = rows.withColumns(drafts).drop(*columns)
+    return computed.selectExpr("*", f"inline(array(struct({fields})))").drop(*drafts)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from genestrata.expression import silver as expression
 from genestrata.network import links as network
 from genestrata.operators.scratch import materialize, materialize_measured
-from genestrata.samples.records import sample_attributes
 from genestrata.sources.versioned import VersionedTable
 from genestrata.studies import routing
 from genestrata.studies.bronze import parse_lines
@@ -23,7 +22,6 @@ from genestrata.studies.silver import clean_studies
 # The keys by which each kind of table is refreshed.
 STUDY_KEYS = ("bronze_source_file",)
 EXPRESSION_KEYS = ("experiment_accession",)
-SAMPLE_KEYS = ("file_name",)
 LINK_KEYS = network.PAIR
 
 
@@ -41,10 +39,33 @@ def refresh_studies(
     )
 
 
-def refresh_samples(table: VersionedTable, all_lines: DataFrame, new_lines: DataFrame) -> None:
-    """Replace the stored sample attributes of each file that has one of ``new_lines``."""
-    files = materialize(new_lines.select("file_name").distinct())
-    table.replace(files, sample_attributes(all_lines.join(files, "file_name", "left_semi")))
+def replace_experiments(
+    table: VersionedTable, changed: DataFrame, lines: DataFrame, hits: DataFrame, ingested_at: str
+) -> bool:
+    """Replace the stored cells of the ``changed`` experiments, given all their ``lines``.
+
+    Whether a cell needs a gene name and a value depends on the whole table. Nearly always some
+    cell proves that it needs both. Failing such a proof, the change may alter the rule for other
+    experiments too; then nothing is written and the result is false.
+    """
+    cells = expression.clean_matrices(lines, hits, ingested_at)
+    everything = [*expression.CELL_KEY, *expression.CELL_CONTENT]
+    untouched = table.exists() and table.read().join(changed, [*table.keys], "left_anti").first()
+    if untouched:
+        is_proven = all(untouched[name] is not None for name in everything)
+    else:
+        is_proven = expression.required_columns(cells) == everything
+    if is_proven:
+        table.replace(changed, expression.silver_cells(cells, everything))
+    return is_proven
+
+
+def rebuild_expression(
+    table: VersionedTable, all_lines: DataFrame, hits: DataFrame, ingested_at: str
+) -> None:
+    """Compute the whole stored expression table again."""
+    cells = expression.clean_matrices(all_lines, hits, ingested_at)
+    table.overwrite(expression.silver_cells(cells))
 
 
 def refresh_expression(
@@ -54,31 +75,14 @@ def refresh_expression(
     hits: DataFrame,
     ingested_at: str,
 ) -> None:
-    """Insert, update and delete the stored cells of each experiment with one of ``new_lines``.
-
-    Whether a cell needs a gene name and a value depends on the whole table. Nearly always some
-    cell proves that it needs both. Failing such a proof, new lines may change the rule for
-    other experiments too, and all are computed again.
-    """
+    """Insert, update and delete the stored cells of each experiment with one of ``new_lines``."""
     accession = expression.clean_cell("accession")
     changed = materialize(
         new_lines.select("accession").distinct().select(accession.alias("experiment_accession"))
     )
     lines = all_lines.join(changed, accession == F.col("experiment_accession"), "left_semi")
-    cells = expression.clean_matrices(lines, hits, ingested_at)
-
-    everything = [*expression.CELL_KEY, *expression.CELL_CONTENT]
-    untouched = table.exists() and table.read().join(changed, [*table.keys], "left_anti").first()
-    if untouched:
-        needs_everything = all(untouched[name] is not None for name in everything)
-    else:
-        needs_everything = expression.required_columns(cells) == everything
-
-    if needs_everything:
-        table.replace(changed, expression.silver_cells(cells, everything))
-    else:
-        all_cells = expression.clean_matrices(all_lines, hits, ingested_at)
-        table.overwrite(expression.silver_cells(all_cells))
+    if not replace_experiments(table, changed, lines, hits, ingested_at):
+        rebuild_expression(table, all_lines, hits, ingested_at)
 
 
 def upsert_best(table: VersionedTable, arrived: DataFrame, score: str = "score") -> None:

@@ -86,11 +86,19 @@ def run_task(run: Run, name: str) -> Report:
     return report
 
 
+def _is_finished(run: Run, name: str) -> bool:
+    """Whether the task has ended under these settings, and its inputs have not changed since."""
+    finished_at = filesystem.changed_at(run.lake.spark, _finished_marker(run, name))
+    return finished_at is not None and all(
+        (run.lake.written_at(table) or 0) <= finished_at for table in TASKS[name].reads
+    )
+
+
 def _attempt(run: Run, name: str, earlier: dict[str, Outcome]) -> Outcome:
     inputs = {earlier[table].state for table in TASKS[name].reads if table in earlier}
     if inputs & {"failed", "blocked"}:
         return Outcome("blocked")
-    if "done" not in inputs and filesystem.exists(run.lake.spark, _finished_marker(run, name)):
+    if _is_finished(run, name):
         return Outcome("skipped")
     try:
         return Outcome("done", run_task(run, name))

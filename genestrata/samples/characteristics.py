@@ -38,7 +38,8 @@ def with_characteristics(records: DataFrame, keys: Sequence[str]) -> DataFrame:
         place = F.array_position("_pairs.char_key", key) - 1
         return F.get("_pairs.char_value", place.cast("int"))
 
-    return last_first.withColumns({COLUMN_PREFIX + key: value_of(key) for key in keys}).drop("_pairs")
+    columns = {COLUMN_PREFIX + key: value_of(key) for key in keys}
+    return last_first.withColumns(columns).drop("_pairs")
 
 
 def characteristics(attributes: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def record_lines(lines: DataFrame) -> DataFrame:
     which make up most of a real file, are dropped before the shuffle.
     """
     line, line_no = F.col("line"), F.col("line_no")
-    relevant = with_computed(lines.select("file_name", "line_no", "line"), line=trimmed(line)).where(
+    relevant = with_computed(lines, line=trimmed(line)).where(
         line.startswith(SECTION_START) | line.startswith(ATTRIBUTE_START)
     )
     located = with_running_max(

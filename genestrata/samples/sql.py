@@ -43,7 +43,7 @@ FROM (SELECT *, count(*) OVER (PARTITION BY char_key, char_value) AS uses
 GROUP BY char_key
 """
 
-_JUDGED_RECORDS = f"""
+_CHECKED_RECORDS = f"""
 WITH records AS (
     SELECT file_name, record_line, map_from_entries(list((attribute, {cleaned("value")}))) AS a
     FROM ({SOFT_SAMPLES}) GROUP BY ALL)
@@ -61,7 +61,7 @@ FROM records WINDOW same_id AS (PARTITION BY a['sample_id'] ORDER BY file_name,
 SAMPLE_REJECTED_RECORDS = f"""
 SELECT file_name, record_line, a['sample_id'] AS sample_id, reason,
        CASE WHEN reason = 'duplicate' THEN first_file END AS first_file_name
-FROM ({_JUDGED_RECORDS}) WHERE reason IS NOT NULL
+FROM ({_CHECKED_RECORDS}) WHERE reason IS NOT NULL
 """
 
 SILVER_SAMPLES = f"""
@@ -71,7 +71,7 @@ WITH characteristics AS (
 firsts AS (
     SELECT *, coalesce(c['pasc_status'], c['current_long_covid_status'], c['long_covid_status'])
                   AS status
-    FROM ({_JUDGED_RECORDS}) LEFT JOIN characteristics USING (file_name, record_line)
+    FROM ({_CHECKED_RECORDS}) LEFT JOIN characteristics USING (file_name, record_line)
     WHERE is_first)
 SELECT a['sample_id'] AS sample_id, a['geo_accession'] AS geo_accession,
        a['series_id'] AS series_id, a['title'] AS title, a['source_name_ch1'] AS source_name_ch1,

@@ -43,16 +43,18 @@ class TissueModel:
         counts = materialize(samples.select(_words(), "tissue").groupBy("word", "tissue").count())
         uses = counts.groupBy("word").agg(F.sum("count").alias("uses"))
         reliability = F.col("count") / (F.col("uses") + SMOOTHING)
+        # Decimals add up exactly, so ties fall the same way however the rows are partitioned.
+        weight = (-F.log1p(-reliability)).cast("decimal(18, 9)")
         evidence = (
             attach(counts, uses, "word")
             .where(F.col("count") >= LEAST_SHARE * F.col("uses"))
-            .select("word", "tissue", (-F.log1p(-reliability)).cast("decimal(18, 9)").alias("weight"))
+            .select("word", "tissue", weight.alias("weight"))
         )
         commonest = samples.groupBy("tissue").count().orderBy(F.desc("count"), "tissue").first()
         return cls(materialize(evidence), commonest.tissue if commonest else None)
 
     def predict(self, samples: DataFrame) -> DataFrame:
-        """Add ``predicted_tissue``: the one that the sample's words are least likely all wrong about."""
+        """Add ``predicted_tissue``: the one that the words are least likely all wrong about."""
         best = (
             samples.select("sample_id", _words())
             .join(self.evidence, "word")

@@ -7,12 +7,20 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Adaptive execution leaves a skewed join unsplit if splitting costs one more shuffle.
-# One study, matrix or protein can hold a third of the rows, so the shuffle is worth it.
-RUNTIME_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+RUNTIME_DEFAULTS = {
+    # Split a skewed join even if that costs one more shuffle: one study, matrix or protein can
+    # hold a third of the rows.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles longer methods, so a stage generated as one would run ten times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Text shuffles in few bytes for the work it takes, so small partitions are still worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
 
 STARTUP_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

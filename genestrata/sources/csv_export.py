@@ -17,14 +17,16 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str, sort_by: Sequence[str] = ()) -> None:
-    """Overwrite ``folder`` with CSV files that each have a header, even for zero rows.
+def write_csv(
+    rows: DataFrame, folder: str, sort_by: Sequence[str] = (), mode: str = "overwrite"
+) -> None:
+    """Write CSV files that each have a header, even for zero rows.
 
     Null is an empty field and embedded quotes are doubled. With ``sort_by``, the order runs on
     through the files by their names.
     """
     ordered = rows.orderBy(*sort_by) if sort_by else rows
-    ordered.write.options(**_DIALECT).csv(str(folder), mode="overwrite")
+    ordered.write.options(**_DIALECT).csv(str(folder), mode=mode)
 
 
 def read_csv(

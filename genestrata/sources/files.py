@@ -5,8 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from genestrata import filesystem
+from genestrata.operators.cleaning import conform
 from genestrata.session import prepare
 from genestrata.sources import json_answers, schemas
 from genestrata.sources.tables import RawTables
@@ -30,14 +32,15 @@ def read_soft_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_visits(spark: SparkSession, folder: str) -> DataFrame:
-    """Clinical visits from CSV files that share one header. Unreadable numbers become null."""
-    return spark.read.schema(schemas.SCHEMAS[schemas.PARTICIPANT_VISITS]).csv(
+    """Clinical visits from CSV files that share one header. Unreadable values become null."""
+    visits = spark.read.csv(
         require_folder(spark, folder),
         header=True,
         escape='"',
         enforceSchema=False,
         pathGlobFilter="*.csv",
     )
+    return conform(visits, StructType.fromDDL(schemas.SCHEMAS[schemas.PARTICIPANT_VISITS]))
 
 
 # Where each raw input lands, and how it is read.

@@ -43,7 +43,7 @@ def _read_objects(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 def read_search_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Read pages of search results, each named ``<offset of its first hit>.json``."""
     pages = _read_objects(spark, folder, f"hitCount string, entries {schemas.SEARCH_ENTRIES_TYPE}")
-    unnumbered = F.raise_error(F.concat(F.lit("search page not named by its offset: "), _file_stem()))
+    unnumbered = F.raise_error(F.format_string("page not named by its offset: %s", _file_stem()))
     return pages.select(
         F.coalesce(_file_stem().try_cast("bigint"), unnumbered).alias("page_start"),
         F.col("hitCount").try_cast("bigint").alias("hit_count"),

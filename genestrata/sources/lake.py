@@ -41,9 +41,13 @@ class Lake:
         """The folder of ``table``."""
         return filesystem.join(self.folder, layer_of(table), table)
 
+    def written_at(self, table: str) -> int | None:
+        """When the last write of ``table`` ended; ``None`` if it is unwritten or half-written."""
+        return filesystem.changed_at(self.spark, self._success_marker(table))
+
     def has(self, table: str) -> bool:
-        """Whether ``table`` has been written."""
-        return filesystem.exists(self.spark, self.path(table))
+        """Whether ``table`` has been written in full."""
+        return self.written_at(table) is not None
 
     def read(self, table: str, required: Sequence[str] = ()) -> DataFrame:
         """Read ``table``; fail if it, or one of the ``required`` columns, is missing."""
@@ -56,6 +60,7 @@ class Lake:
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
         counted.write.parquet(self.path(table), mode="overwrite")
+        filesystem.touch(self.spark, self._success_marker(table))
         return written.get["rows"]
 
     def overwrite_sources(
@@ -74,4 +79,9 @@ class Lake:
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self.path(table), mode="overwrite", partitionBy=source)
         )
+        filesystem.touch(self.spark, self._success_marker(table))
         return written.get
+
+    def _success_marker(self, table: str) -> str:
+        """Spark leaves this file after most writes, but not after all, nor on every cluster."""
+        return filesystem.join(self.path(table), "_SUCCESS")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from genestrata import filesystem
 from genestrata.errors import MissingInputError
+from genestrata.operators.partitioning import spread
 from genestrata.session import prepare
 from genestrata.sources import schemas
 
@@ -19,19 +20,12 @@ _ROW_IDENTITY = {
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one raw table with its declared schema.
-
-    Text compresses so well that a table can keep every core busy and still be a single split.
-    Such a table is spread over the cores; one with enough splits is never shuffled here.
-    """
+    """Read one raw table with its declared schema."""
     path = filesystem.join(folder, f"{name}.parquet")
     if not filesystem.exists(spark, path):
         raise MissingInputError(f"there is no raw table at {path}")
     rows = prepare(spark).read.schema(schemas.SCHEMAS[name]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if name in _ROW_IDENTITY and rows.rdd.getNumPartitions() * 2 <= cores:
-        return rows.repartition(cores, *_ROW_IDENTITY[name])
-    return rows
+    return spread(rows, *_ROW_IDENTITY[name]) if name in _ROW_IDENTITY else rows
 
 
 @dataclass(frozen=True)

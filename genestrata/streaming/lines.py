@@ -1,37 +1,132 @@
 """Keeping the study, expression and sample tables current while raw lines land.
 
 Lines land out of order, headers months late, and a file's lines are far too many for a state
-store. So there is no watermark and no per-file state. Each batch is added to an archive next to
-the table, and the files that it touches are refreshed from their archived lines.
+store. So there is no watermark and no per-file state. Each batch goes to a ``LineArchive``, and
+the stored rows that its lines can affect are computed again from the lines that decide them.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from genestrata import filesystem
+from genestrata.expression.matrices import ACCESSION
+from genestrata.expression.silver import clean_cell
+from genestrata.functions.text import trimmed
+from genestrata.operators.cleaning import stack
 from genestrata.plans import incremental
+from genestrata.samples import records
 from genestrata.sources.versioned import VersionedTable
+from genestrata.streaming.archive import LineArchive
 from genestrata.streaming.feeds import start_updates
+from genestrata.studies import bronze, routing
+from genestrata.studies.silver import clean_studies
+
+# The keys of the tables that these jobs keep.
+STUDY_KEYS = ("bronze_source_file", "batch_id")
+EXPRESSION_KEYS = incremental.EXPRESSION_KEYS
+SAMPLE_KEYS = records.RECORD
+
+
+def update_studies(
+    table: VersionedTable, batch: DataFrame, batch_id: int, ingested_at: str
+) -> None:
+    """Add a batch of CSV lines to a study table. Rows have the ``batch_id`` that wrote them.
+
+    The batch is read under the headers known so far. A file's earlier lines are read again only
+    if the batch brings a line that displaces their header.
+    """
+    if_readable = F.when(bronze.is_readable(), F.col("line_no"))
+    archive = LineArchive.add(
+        table,
+        batch.where(routing.is_study("file_name")),
+        batch_id,
+        "file_name",
+        candidate=F.min_by(F.struct("line_no", "line"), if_readable),
+    )
+    file = Window.partitionBy("file_name")
+    parts = archive.parts.withColumns(
+        {
+            "header": F.min("candidate").over(file),
+            "header_is_new": F.min_by("batch_id", "candidate").over(file) == batch_id,
+        }
+    )
+    is_stale = (F.col("batch_id") == batch_id) | F.col("header_is_new")
+    stale, lines = archive.read(parts.where(is_stale))
+    known_headers = stale.where(~F.col("header_is_new")).select("file_name", "header.*")
+    lines = stack([known_headers, lines.select(*known_headers.columns)])
+    rows = clean_studies(bronze.parse_lines(lines, ingested_at))
+    table.replace(
+        stale.withColumn("bronze_source_file", routing.bronze_name("file_name")),
+        rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
+    )
+
+
+def update_expression(
+    table: VersionedTable, batch: DataFrame, batch_id: int, hits: DataFrame, ingested_at: str
+) -> None:
+    """Add a batch of matrix lines to an expression table.
+
+    A new cell may repeat or displace any other of its experiment, so the experiments in the
+    batch are computed again from all their lines.
+    """
+    batch = batch.withColumn(ACCESSION, clean_cell("accession"))
+    archive = LineArchive.add(table, batch, batch_id, ACCESSION)
+    if not incremental.replace_experiments(table, *archive.read(archive.parts), hits, ingested_at):
+        incremental.rebuild_expression(table, archive.read_all(), hits, ingested_at)
+
 
+def update_samples(table: VersionedTable, batch: DataFrame, batch_id: int) -> None:
+    """Add a batch of metadata lines to a table of sample attributes.
 
-def _archive(batch: DataFrame, batch_id: int, table: VersionedTable) -> tuple[DataFrame, DataFrame]:
-    """Store a batch under its id, so a repeat replaces it. Returns all lines, and the batch's."""
-    archive = filesystem.join(table.folder, "lines")
-    folder = filesystem.join(archive, f"batch-{batch_id:010d}")
-    lines = batch.drop("landed_at")
-    lines.write.parquet(folder, mode="overwrite")
-    reader = table.spark.read.schema(lines.schema).option("recursiveFileLookup", True)
-    return reader.parquet(archive), reader.parquet(folder)
+    No record crosses a line that opens a section. So of each file only the stretch between the
+    nearest indexed section starts around the new lines is assembled again.
+    """
+    line_no = F.col("line_no")
+    section_start = F.when(trimmed("line").startswith(records.SECTION_START), line_no)
+    archive = LineArchive.add(
+        table,
+        batch,
+        batch_id,
+        "file_name",
+        first_line=F.min(line_no),
+        last_line=F.max(line_no),
+        section_starts=F.array(F.min(section_start), F.max(section_start)),
+    )
+    file, is_new = Window.partitionBy("file_name"), F.col("batch_id") == batch_id
+    starts_before = F.filter("section_starts", lambda start: start < F.col("first_new"))
+    starts_after = F.filter("section_starts", lambda start: start > F.col("last_new"))
+    parts = archive.parts.withColumns(
+        {
+            "first_new": F.min(F.when(is_new, F.col("first_line"))).over(file),
+            "last_new": F.max(F.when(is_new, F.col("last_line"))).over(file),
+        }
+    ).withColumns(
+        {
+            "begin": F.coalesce(
+                F.max(F.array_max(starts_before)).over(file), F.min("first_line").over(file)
+            ),
+            "end": F.coalesce(
+                F.min(F.array_min(starts_after)).over(file) - 1, F.max("last_line").over(file)
+            ),
+        }
+    )
+    begin, end = F.col("begin"), F.col("end")
+    overlaps = (F.col("first_line") <= end) & (F.col("last_line") >= begin)
+    _, lines = archive.read(parts.where(overlaps))
+    lines = lines.where(line_no.between(begin, end))
+    table.replace(
+        lines.select("file_name", section_start.alias("record_line")).dropna(),
+        records.sample_attributes(lines),
+    )
 
 
 def maintain_studies(
     lines: DataFrame, table: VersionedTable, ingested_at: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep a silver study table, keyed by ``STUDY_KEYS``, current from a stream of CSV lines."""
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        incremental.refresh_studies(table, *_archive(batch, batch_id, table), ingested_at)
-
+    update = partial(update_studies, table, ingested_at=ingested_at)
     return start_updates(lines, table, update, every)
 
 
@@ -46,10 +141,7 @@ def maintain_expression(
 
     ``hits`` are the experiments to ingest. Every batch reads them, so they are best stored.
     """
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        incremental.refresh_expression(table, *_archive(batch, batch_id, table), hits, ingested_at)
-
+    update = partial(update_expression, table, hits=hits, ingested_at=ingested_at)
     return start_updates(lines, table, update, every)
 
 
@@ -57,8 +149,4 @@ def maintain_samples(
     lines: DataFrame, table: VersionedTable, every: str | None = None
 ) -> StreamingQuery:
     """Keep a table of sample attributes, keyed by ``SAMPLE_KEYS``, current from metadata lines."""
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        incremental.refresh_samples(table, *_archive(batch, batch_id, table))
-
-    return start_updates(lines, table, update, every)
+    return start_updates(lines, table, partial(update_samples, table), every)

@@ -5,9 +5,10 @@ line's ``cells``. One schema and one plan then serve any number of layouts, and
 dictionaries store the repeated header almost for free.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from genestrata.errors import MissingInputError
 from genestrata.functions.delimited import COMMA, is_well_quoted, split_fields
 from genestrata.functions.text import is_filled, null_if_marker
 from genestrata.operators.headers import find_headers
@@ -17,6 +18,29 @@ from genestrata.studies import routing
 
 UNREADABLE = ("broken", "too_wide")
 
+_COMMA_IN_NAME = "\N{SMALL COMMA}"
+
+
+def layout(columns: Column | str) -> Column:
+    """Column names as one comma-separated text, in which ``cell_under`` looks them up.
+
+    Searching a text is several times cheaper than searching an array, and it happens twenty
+    times per study row.
+    """
+    without_commas = F.transform(columns, lambda name: F.translate(name, COMMA, _COMMA_IN_NAME))
+    return F.array_join(without_commas, COMMA, null_replacement="")
+
+
+def cell_under(header: str) -> Column:
+    """A data row's cell under the leftmost occurrence of ``header``; null if its file has none."""
+    name = header.replace(COMMA, _COMMA_IN_NAME)
+    return F.expr(f"get(cells, find_in_set({name!r}, layout) - 1)")
+
+
+def is_readable() -> Column:
+    """Whether a raw line is neither blank nor badly quoted."""
+    return is_filled("line") & is_well_quoted("line", COMMA)
+
 
 def parse_lines(lines: DataFrame, ingested_at: str) -> DataFrame:
     """One bronze row per line of every CSV file.
@@ -27,15 +51,16 @@ def parse_lines(lines: DataFrame, ingested_at: str) -> DataFrame:
     leaves a trace.
     """
     csv_lines = lines.where(routing.is_csv("file_name"))
-    filled, well_quoted = is_filled("line"), is_well_quoted("line", COMMA)
-    headers = materialize(find_headers(csv_lines.where(filled & well_quoted), "file_name", COMMA))
+    headers = find_headers(csv_lines, "file_name", COMMA, is_readable())
+    headers = materialize(headers.withColumn("layout", layout("columns")))
 
+    cells = F.transform(split_fields("line", COMMA), null_if_marker)
     split = with_computed(
         csv_lines.join(headers, "file_name", "left"),
-        cells=F.when(well_quoted, F.transform(split_fields("line", COMMA), null_if_marker)),
+        cells=F.when(is_well_quoted("line", COMMA), cells),
     )
     status = (
-        F.when(~filled, "blank")
+        F.when(~is_filled("line"), "blank")
         .when(F.isnull("cells"), "broken")
         .when(F.col("line_no") == F.col("header_line_no"), "header")
         .when(F.size("cells") > F.size("columns"), "too_wide")
@@ -46,6 +71,7 @@ def parse_lines(lines: DataFrame, ingested_at: str) -> DataFrame:
         "line_no",
         "status",
         "columns",
+        "layout",
         F.when(F.col("status") == "data", F.col("cells")).alias("cells"),
         "line",
         F.lit(ingested_at).alias("ingested_at"),
@@ -62,6 +88,20 @@ def data_rows(bronze: DataFrame) -> DataFrame:
     return bronze.where(F.col("status") == "data")
 
 
+def to_table(bronze: DataFrame, file_name: str) -> DataFrame:
+    """One raw file's bronze output as an ordinary table, with the file's own columns."""
+    rows = bronze.where(F.col("bronze_source_file") == routing.BRONZE_PREFIX + file_name)
+    header = rows.select("columns").dropna().first()
+    if header is None:
+        raise MissingInputError(f"bronze has no header of {file_name}")
+    cells = (
+        F.get("cells", place).alias(name)
+        for place, name in enumerate(header.columns)
+        if name != "ingested_at"
+    )
+    return data_rows(rows).select(*cells, "ingested_at")
+
+
 def to_cells(bronze: DataFrame) -> DataFrame:
     """One row per data row and header field; short rows are padded with nulls.
 

@@ -78,15 +78,16 @@ def regulation_summary(effects: DataFrame, panels: DataFrame) -> DataFrame:
         )
     )
     median = {"median_log2foldchange": 0.5}
-    return counts.join(exact_quantiles(effects, ["series_id"], "log2foldchange", median), "series_id")
+    medians = exact_quantiles(effects, ["series_id"], "log2foldchange", median)
+    return counts.join(medians, "series_id")
 
 
 def top_genes(effects: DataFrame, count: int = 25) -> DataFrame:
     """Each study's ``count`` most strongly up- and down-regulated genes."""
     group = ["series_id", "regulation"]
     strongest_first = [F.abs("log2foldchange").desc(), "pvalue", "geneid"]
-    ranked = top_per_group(effects.where(is_regulated()), group, strongest_first, count, "gene_rank")
-    return ranked.select(*group, "gene_rank", "geneid", "symbol", "log2foldchange", "pvalue", "padj")
+    top = top_per_group(effects.where(is_regulated()), group, strongest_first, count, "gene_rank")
+    return top.select(*group, "gene_rank", "geneid", "symbol", "log2foldchange", "pvalue", "padj")
 
 
 def adjust_pvalues(studies: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def gene_nodes(studies: DataFrame, panels: DataFrame, match_null_ids: bool = Tru
     require_columns(panels, ["geneid"], "the panel table")
     panels = panels.withColumnRenamed("line_no", "panel_line_no")
 
-    shared = [name for name in PANEL_FALLBACKS if name in studies.columns and name in panels.columns]
+    shared = sorted(set(PANEL_FALLBACKS).intersection(studies.columns, panels.columns))
     from_panel = sorted(set(shared) - set(filled_columns(studies, shared)))
     panel_only = [name for name in panels.columns if name not in studies.columns]
     panel_only.sort(key=lambda name: name in _PANEL_LINEAGE)

@@ -102,6 +102,29 @@ def profile_raw_columns(bronze: DataFrame) -> DataFrame:
     )
 
 
+def layout_catalog(bronze: DataFrame) -> DataFrame:
+    """One row per header that study files use: its files and rows, and what cleaning misses.
+
+    ``ignored_headers`` lists the fields that stand for no study column and ``absent_columns``
+    the study columns without a field. A common layout with both calls for a new alias.
+    """
+    meanings = F.transform("columns", lambda header: silver.study_column(header))
+    ignored = F.filter("columns", lambda header: silver.study_column(header).isNull())
+    absent = F.array_except(F.lit(list(silver.STUDY_ALIASES)), meanings)
+    return (
+        data_rows(silver.study_files(bronze))
+        .groupBy("columns")
+        .agg(F.count_distinct("bronze_source_file").alias("files"), F.count("*").alias("data_rows"))
+        .select(
+            F.array_join("columns", ",").alias("header"),
+            "files",
+            "data_rows",
+            F.array_join(ignored, ",").alias("ignored_headers"),
+            F.array_join(F.sort_array(absent), ",").alias("absent_columns"),
+        )
+    )
+
+
 def rejected_lines(bronze: DataFrame) -> DataFrame:
     """The raw lines that ingestion or panel cleaning turns down, each with its ``reason``."""
     unreadable = bronze.where(F.col("status").isin(*UNREADABLE))

@@ -19,6 +19,7 @@ from genestrata.studies import (
     evidence,
     imputation,
     jobs,
+    nodes,
     quality,
     silver,
 )
@@ -67,13 +68,18 @@ def gold_gene_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_table(Run.temporary(spark, data_dir), jobs.NODES)
 
 
+def identified_gene_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gene nodes without the pairs that only match because neither row has a gene id."""
+    return nodes.gene_nodes(*load_studies_and_panels(spark, data_dir), match_null_ids=False)
+
+
 def geo_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the raw lines that are turned down and return them with their reasons."""
     return build_table(Run.temporary(spark, data_dir), jobs.QUARANTINE)
 
 
 def geo_file_validation(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Route and judge every raw file. With ``strict``, fail and name the files without rows."""
+    """Route and check every raw file. With ``strict``, fail and name the files without rows."""
     lines = read_raw(spark, data_dir, GEO_CSV_LINES)
     report = quality.validate_files(lines, bronze.parse_lines(lines, QUERY_SETTINGS.ingested_at))
     if strict:
@@ -86,6 +92,11 @@ def geo_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.profile_raw_columns(load_bronze(spark, data_dir))
 
 
+def study_layout_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The header layouts of the study files, and the columns that cleaning misses in each."""
+    return quality.layout_catalog(load_bronze(spark, data_dir))
+
+
 def gene_symbol_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gene ids with several symbols, and symbols shared by several ids."""
     return quality.symbol_conflicts(load_studies(spark, data_dir))

@@ -1,4 +1,4 @@
-"""What a raw CSV file is, judged by its case-sensitive name."""
+"""What a raw CSV file is, going by its case-sensitive name."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

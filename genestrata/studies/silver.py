@@ -10,7 +10,7 @@ from genestrata.functions.text import cleaned, mentions_any, trimmed
 from genestrata.operators.joins import attach
 from genestrata.operators.projection import with_computed
 from genestrata.studies import routing
-from genestrata.studies.bronze import data_rows
+from genestrata.studies.bronze import cell_under, data_rows, layout
 
 Aliases = Mapping[str, Sequence[str]]
 
@@ -41,9 +41,16 @@ PANEL_FORMULAS: Aliases = {
 PANEL_EXCLUDED_WORDS = ("uncharacterized", "trna")
 
 
-def _cell_under(header: str, columns: str = "columns") -> Column:
-    """The cell under the leftmost occurrence of ``header``; null if the file has none."""
-    return F.get("cells", (F.array_position(columns, header) - 1).cast("int"))
+def _with_values(rows: DataFrame, aliases: Aliases) -> DataFrame:
+    """Add a column per name in ``aliases``: the first cleaned cell under one of its headers.
+
+    Cells are cleaned as one array, because an expression per header generates a method too long
+    for the JVM to compile.
+    """
+    clean_rows = with_computed(rows, cells=F.transform("cells", lambda cell: cleaned(cell)))
+    return clean_rows.withColumns(
+        {name: F.coalesce(*map(cell_under, headers)) for name, headers in aliases.items()}
+    )
 
 
 def _meaning(header: Column, aliases: Aliases) -> Column:
@@ -79,20 +86,10 @@ def clean_studies(bronze: DataFrame, aliases: Aliases = STUDY_ALIASES) -> DataFr
     Each column takes the first of its aliases that has a value in the row. ``geneid`` stays
     text, because probes name several genes or none; repeated rows stay too.
     """
-    headers = [header for spellings in aliases.values() for header in spellings]
-    cells = {header: f"cell_{place}" for place, header in enumerate(headers)}
-    picked = data_rows(study_files(bronze)).withColumns(
-        {cell: _cell_under(header) for header, cell in cells.items()}
-    )
-
-    def value_of(name: str) -> Column:
-        text = F.coalesce(*(cleaned(cells[header]) for header in aliases[name]))
-        return (number(text) if name in STUDY_STATISTICS else text).alias(name)
-
-    return picked.select(
+    return _with_values(data_rows(study_files(bronze)), aliases).select(
         routing.source_id().alias("series_id"),
         "line_no",
-        *map(value_of, aliases),
+        *(number(name).alias(name) if name in STUDY_STATISTICS else name for name in aliases),
         "ingested_at",
         "bronze_source_file",
     )
@@ -106,10 +103,9 @@ def screen_panel_rows(
     The reason is null for a row that stays. A file with no description at all cannot be
     screened, so all its rows stay.
     """
-    rows = with_computed(
-        data_rows(panel_files(bronze)), meanings=F.transform("columns", panel_column)
-    )
-    rows = with_computed(rows, **{n: cleaned(_cell_under(n, "meanings")) for n in PANEL_COLUMNS})
+    meanings = F.transform("columns", panel_column)
+    rows = with_computed(data_rows(panel_files(bronze)), layout=layout(meanings))
+    rows = _with_values(rows, {name: [name] for name in PANEL_COLUMNS})
     described = rows.groupBy("bronze_source_file").agg(F.count("description").alias("described"))
     reason = F.coalesce(
         F.when(F.isnull("description") & (F.col("described") > 0), "no_description"),

@@ -133,6 +133,8 @@ SELECT series_id, s.line_no,
 FROM s JOIN ({SILVER_GENE_PANEL}) p ON s.geneid IS NOT DISTINCT FROM p.geneid
 """
 
+IDENTIFIED_GENE_NODES = f"SELECT * FROM ({GOLD_GENE_NODES}) WHERE geneid IS NOT NULL"
+
 GEO_REJECTED_LINES = f"""
 SELECT file_name, line_no, 'broken' AS reason, line FROM geo_csv_lines
 WHERE file_name GLOB '*.csv' AND NOT {is_well_quoted("line", ",")}
@@ -173,6 +175,21 @@ FROM (
 LEFT JOIN ({_STUDY_HEADERS}) USING (column_name)
 """
 
+STUDY_LAYOUT_CATALOG = f"""
+WITH aliases AS ({_STUDY_HEADERS}),
+layouts AS (
+    SELECT header AS fields, count(DISTINCT file_name) AS files, count(*) AS data_rows,
+           (SELECT list(column_name) FROM aliases) AS known
+    FROM ({_DATA_LINES}) WHERE route = 'study' GROUP BY header)
+SELECT array_to_string(fields, ',') AS header, files, data_rows,
+       array_to_string(list_filter(fields, lambda f: NOT list_contains(known, f)), ',')
+           AS ignored_headers,
+       (SELECT coalesce(string_agg(silver_column, ',' ORDER BY silver_column), '')
+        FROM (SELECT silver_column FROM aliases GROUP BY ALL
+              HAVING NOT list_has_any(fields, list(column_name)))) AS absent_columns
+FROM layouts
+"""
+
 GENE_SYMBOL_CONFLICTS = f"""
 SELECT geneid, symbol, count(*) OVER (PARTITION BY geneid) AS symbols_of_gene,
        count(*) OVER (PARTITION BY symbol) AS genes_of_symbol,

@@ -91,3 +91,23 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """Assert that ``result`` is what ``sql`` gives for the tables in ``folder``."""
     assert_same_table(result.toArrow(), run_sql(sql, folder))
+
+
+def final_plan(result: DataFrame) -> str:
+    """Run ``result`` and return its physical plan as adaptive execution left it."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def write_files(folder: Path, files: Mapping[str, str | bytes]) -> str:
+    """Write files, named by their paths below ``folder``, and return the folder."""
+    for name, content in files.items():
+        path = folder / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content if isinstance(content, bytes) else content.encode())
+    return str(folder)
+
+
+def raw_frame(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataFrame:
+    """Literal rows with the schema of the raw input ``name``."""
+    return frame(spark, rows, SCHEMAS[name])
