@@ -3,6 +3,7 @@
 import logging
 
 from genestrata.expression import catalog, matrices, reports, silver
+from genestrata.operators.cleaning import has_rows
 from genestrata.operators.scratch import materialize_measured
 from genestrata.plans.context import Report, Run
 from genestrata.sources.schemas import ATLAS_EXPERIMENTS, ATLAS_MATRIX_LINES, ATLAS_SEARCH_PAGES
@@ -41,6 +42,6 @@ def build_expression(run: Run) -> Report:
     """Overwrite the silver table from the bronze one."""
     cells = silver.clean_bronze(run.lake.read(BRONZE, matrices.BRONZE_COLUMNS))
     required = silver.required_columns(cells)
-    if cells.dropna(subset=required).isEmpty():
+    if not has_rows(cells.dropna(subset=required)):
         run.report_empty(f"No rows of {BRONZE} are left after cleaning")
     return {"rows": run.lake.overwrite(SILVER, silver.silver_cells(cells, required))}

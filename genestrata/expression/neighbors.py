@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from genestrata.expression.baseline import GENE, profiles
 from genestrata.expression.matrices import ACCESSION
 from genestrata.operators.blocks import BLOCK_ROWS, apply_to_blocks, runs_on_executors
-from genestrata.operators.cleaning import stack
+from genestrata.operators.cleaning import has_rows, stack
 from genestrata.operators.ordered import with_place_in_group
 from genestrata.operators.scratch import materialize, materialize_measured
 from genestrata.operators.selection import top_per_group
@@ -119,6 +119,6 @@ def coexpression_neighbors(
     genes = profiles(scores, "z_score", count + 1).where(F.size("profile") >= least_tissues)
     fits = F.col("genes") <= block_rows
     exact = _search_blocks(genes.where(fits), [ACCESSION], count)
-    if genes.where(~fits).isEmpty():
+    if not has_rows(genes.where(~fits)):
         return exact
     return stack([exact, *_search_large(genes.where(~fits), count, block_rows // 2)])

@@ -1,12 +1,14 @@
 """The jobs that write the gold edge table and export the gold layer."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from genestrata.network import edges, links, resolution
 from genestrata.operators.scratch import materialize_measured
 from genestrata.plans.context import Report, Run
+from genestrata.session import concurrently
 from genestrata.sources.csv_export import write_csv
 from genestrata.sources.lake import Lake
 from genestrata.sources.schemas import PROTEIN_ID_HITS, PROTEIN_LINKS
@@ -46,8 +48,11 @@ def build_edges(run: Run) -> Report:
 
 def write_exports(lake: Lake, gene_nodes: DataFrame, gene_edges: DataFrame) -> None:
     """Overwrite the CSV exports of nodes and edges. Edges are sorted by their key, as text."""
-    write_csv(gene_nodes, lake.path(NODE_EXPORT))
-    write_csv(gene_edges, lake.path(EDGE_EXPORT), sort_by=edges.EDGE_KEY)
+    concurrently(
+        lake.spark,
+        partial(write_csv, gene_nodes, lake.path(NODE_EXPORT)),
+        partial(write_csv, gene_edges, lake.path(EDGE_EXPORT), sort_by=edges.EDGE_KEY),
+    )
 
 
 def export_gold(run: Run) -> Report:

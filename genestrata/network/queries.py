@@ -46,6 +46,11 @@ def _look_up(studies: DataFrame, data_dir: str) -> DataFrame:
     return resolution.look_up_genes(resolution.unique_genes(studies), hits)
 
 
+def _stored_for_reuse(studies: DataFrame) -> DataFrame:
+    """Parsing costs more than storing, so studies that are read twice are stored in between."""
+    return materialize(studies.drop("gb_acc", "description", "stat", "basemean"))
+
+
 def _load_best_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.best_per_pair(links.confident_links(read_raw(spark, data_dir, PROTEIN_LINKS)))
 
@@ -70,7 +75,7 @@ def _load_panel_proteins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_active_proteins(spark: SparkSession, data_dir: str) -> DataFrame:
-    studies = load_studies(spark, data_dir)
+    studies = _stored_for_reuse(load_studies(spark, data_dir))
     genes = resolution.resolved(_look_up(studies, data_dir))
     return materialize(neighborhoods.active_proteins(gene_effects(studies), genes))
 
@@ -79,12 +84,9 @@ def _load_together(spark: SparkSession, data_dir: str, *loaders: Callable) -> li
     return concurrently(spark, *(partial(load, spark, data_dir) for load in loaders))
 
 
-def _load_gold(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The gold nodes, the looked-up genes and the gold edges, without storing any layer."""
-    studies, panels = load_studies_and_panels(spark, data_dir)
-    looked_up = materialize(_look_up(studies, data_dir))
-    gene_edges = edges.gene_edges(_load_best_links(spark, data_dir), resolution.resolved(looked_up))
-    return gene_nodes(studies, panels), looked_up, gene_edges
+def _gold_edges(looked_up: DataFrame, data_dir: str) -> DataFrame:
+    best_links = _load_best_links(looked_up.sparkSession, data_dir)
+    return edges.gene_edges(best_links, resolution.resolved(looked_up))
 
 
 def unique_genes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,15 +149,21 @@ def edge_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export gold nodes and sorted edges as CSV, and return the edges as read back, numbered."""
-    nodes, _, gene_edges = _load_gold(spark, data_dir)
+    studies, panels = load_studies_and_panels(spark, data_dir)
+    studies = materialize(studies)
+    gene_edges = _gold_edges(materialize(_look_up(studies, data_dir)), data_dir)
     lake = Lake.temporary(spark)
-    jobs.write_exports(lake, nodes, gene_edges)
+    jobs.write_exports(lake, gene_nodes(studies, panels), gene_edges)
     return read_csv(spark, lake.path(jobs.EDGE_EXPORT), gene_edges.schema, row_number="row_no")
 
 
 def network_gene_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of attributes per panel gene, ready for a network viewer."""
-    return reports.gene_table(*_load_gold(spark, data_dir))
+    studies, panels = load_studies_and_panels(spark, data_dir)
+    studies = _stored_for_reuse(studies)
+    looked_up = materialize(_look_up(studies, data_dir))
+    nodes = gene_nodes(studies, panels, match_null_ids=False)
+    return reports.gene_table(nodes, looked_up, _gold_edges(looked_up, data_dir))
 
 
 def edge_coexpression(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,11 @@ def drop_incomplete_rows(rows: DataFrame, required: Iterable[str]) -> DataFrame:
     return rows.where(reduce(lambda left, right: left & right, filled, F.lit(True)))
 
 
+def has_rows(rows: DataFrame) -> bool:
+    """Whether there is any row. Unlike ``isEmpty``, this starts with a single partition."""
+    return bool(rows.select(F.lit(1)).take(1))
+
+
 def filled_columns(rows: DataFrame, columns: Sequence[str]) -> list[str]:
     """Those of ``columns`` that hold a value in at least one row.
 
@@ -41,7 +46,7 @@ def filled_columns(rows: DataFrame, columns: Sequence[str]) -> list[str]:
     without any is counted in full.
     """
     candidates = rows.select(*map(named, columns))
-    if not drop_incomplete_rows(candidates, columns).isEmpty():
+    if has_rows(drop_incomplete_rows(candidates, columns)):
         return list(columns)
     counts = candidates.agg(*(F.count(named(name)) for name in columns)).first()
     return [name for name, count in zip(columns, counts) if count]

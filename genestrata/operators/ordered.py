@@ -49,19 +49,18 @@ def _span_so_far(keys: Sequence[str], order: str, descending: bool = False):
     )
 
 
-def number_spans(
-    rows: DataFrame, keys: Sequence[str], name: str, size_name: str | None = None
-) -> DataFrame:
-    """Number each group's rows from 1, given a ``PLACE`` that is consecutive inside each span."""
+def span_shifts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per span: its ``group_size``, and the ``shift`` from ``PLACE`` to the place in the group.
+
+    ``PLACE`` must be consecutive inside each span.
+    """
     spans = rows.groupBy(*keys, SPAN).agg(F.min(PLACE).alias("first"), F.count("*").alias("rows"))
     rows_before = F.coalesce(F.sum("rows").over(_earlier_spans(keys)), F.lit(0))
-    columns = [(rows_before - F.col("first") + 1).alias("_shift")]
-    if size_name:
-        columns.append(F.sum("rows").over(Window.partitionBy(*keys)).alias(size_name))
-    return (
-        rows.join(spans.select(*keys, SPAN, *columns), [*keys, SPAN], "left")
-        .withColumn(name, F.col(PLACE) + F.col("_shift"))
-        .drop(SPAN, PLACE, "_shift")
+    return spans.select(
+        *keys,
+        SPAN,
+        (rows_before - F.col("first") + 1).alias("shift"),
+        F.sum("rows").over(Window.partitionBy(*keys)).alias("group_size"),
     )
 
 
@@ -72,7 +71,12 @@ def with_place_in_group(
 
     Keys must not be null. ``order`` should have no ties, since equal rows share a partition.
     """
-    return number_spans(spans_by_sorting(rows, keys, order), keys, name, size_name)
+    placed = spans_by_sorting(rows, keys, order)
+    spans = span_shifts(placed, keys)
+    added = [(placed[PLACE] + spans["shift"]).alias(name)]
+    if size_name:
+        added.append(spans["group_size"].alias(size_name))
+    return placed.join(spans, [*keys, SPAN], "left").select(*rows.columns, *added)
 
 
 def with_place(rows: DataFrame, order: Order, name: str) -> DataFrame:

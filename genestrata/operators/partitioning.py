@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+_BUSY_BYTES_PER_CORE = 32 * 2**20
+
 
 def task_count(spark: SparkSession) -> int:
     """The number of tasks that a shuffle has before adaptive execution merges them by size."""
@@ -10,10 +12,11 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame, *identity: str) -> DataFrame:
-    """Deal the rows of a file scan over the cores, if it has too few splits for half of them.
+    """Deal the rows of a file scan evenly over the cores, unless its size keeps them all busy.
 
-    Text compresses so well that a table can take seconds to parse and still be a single split.
-    A scan with enough splits is never shuffled here.
+    Text compresses so well that a table can take minutes to parse and still lie in a few row
+    groups, which no scan can split. A large table has enough of them and is never shuffled here.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *identity) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return scan.repartition(cores, *identity) if size < cores * _BUSY_BYTES_PER_CORE else scan

@@ -8,7 +8,9 @@ which it removes when it ends.
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
@@ -19,6 +21,8 @@ from genestrata import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a one-machine session may do without."""
@@ -42,11 +46,31 @@ def _application_folder(spark: SparkSession, root: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str = "table") -> str:
-    """A new path that all executors share and that lasts as long as the application."""
-    parent = _application_folder(spark, shared_root(spark))
+    """A new path that all executors share. It lasts until the application or scope ends."""
+    parent = _scope_folder.get() or _application_folder(spark, shared_root(spark))
     return filesystem.join(parent, f"{label}-{uuid.uuid4().hex}")
 
 
+def _remove_scratch(spark: SparkSession, folder: str) -> None:
+    file_system, path = filesystem.locate(spark, folder)
+    file_system.delete(path, True)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made inside the block when it ends.
+
+    This is for work that stores its result elsewhere, such as a job or a batch of a stream.
+    """
+    folder = scratch_folder(spark, "scope")
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        _remove_scratch(spark, folder)
+
+
 def _store(rows: DataFrame, folder: str, measures: dict[str, Column]) -> tuple[DataFrame, dict]:
     observation = Observation()
     if measures:
@@ -77,8 +101,7 @@ class Snapshots:
         folder = scratch_folder(state.sparkSession, "state")
         saved = _store(state, folder, measures)
         if self._latest_folder:
-            file_system, path = filesystem.locate(state.sparkSession, self._latest_folder)
-            file_system.delete(path, True)
+            _remove_scratch(state.sparkSession, self._latest_folder)
         self._latest_folder = folder
         return saved
 

@@ -14,6 +14,7 @@ from genestrata.errors import MissingInputError
 from genestrata.expression import jobs as expression
 from genestrata.network import jobs as network
 from genestrata.operators.cleaning import stack
+from genestrata.operators.scratch import scratch_scope
 from genestrata.plans.context import Report, Run
 from genestrata.samples import jobs as samples
 from genestrata.session import concurrently
@@ -81,7 +82,8 @@ def run_task(run: Run, name: str) -> Report:
     missing = [table for table in task.reads if not run.lake.has(table)]
     if missing:
         raise MissingInputError(f"{name} needs the unwritten tables {', '.join(missing)}")
-    report = task.job(run)
+    with scratch_scope(run.lake.spark):
+        report = task.job(run)
     filesystem.touch(run.lake.spark, _finished_marker(run, name))
     return report
 

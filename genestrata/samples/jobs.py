@@ -1,5 +1,6 @@
 """The jobs that write the bronze and silver sample tables."""
 
+from genestrata.operators.cleaning import has_rows
 from genestrata.plans.context import Report, Run
 from genestrata.samples import records, silver
 from genestrata.sources.schemas import SOFT_LINES
@@ -17,6 +18,6 @@ def build_samples(run: Run) -> Report:
     """Overwrite the silver table from the bronze one."""
     attributes = run.lake.read(BRONZE, [*records.RECORD, "attribute", "value"])
     samples = silver.clean_samples(attributes, run.settings.ingested_at)
-    if samples.isEmpty():
+    if not has_rows(samples):
         run.report_empty(f"No rows of {BRONZE} are left after cleaning")
     return {"rows": run.lake.overwrite(SILVER, samples)}

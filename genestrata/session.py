@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,6 +16,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Text shuffles in few bytes for the work it takes, so small partitions are still worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Lets the equal steps of a loop share one generated class, compiled and warmed up once.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 STARTUP_DEFAULTS = {
@@ -29,7 +32,10 @@ STARTUP_DEFAULTS = {
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the runtime defaults that the session has not set. Results never depend on them."""
-    for key, value in RUNTIME_DEFAULTS.items():
+    # Bronze has a folder per source file, and by default each is listed by a task of its own.
+    listing_tasks = str(max(spark.sparkContext.defaultParallelism, 16))
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+    for key, value in (RUNTIME_DEFAULTS | listing).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -49,5 +55,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     The jobs keep the caller's job group and scheduler pool. Results come in the order given.
     """
     with ThreadPoolExecutor(max(len(actions), 1)) as threads:
-        started = [threads.submit(inheritable_thread_target(spark)(act)) for act in actions]
+        started = [
+            threads.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in started]

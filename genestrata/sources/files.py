@@ -22,7 +22,7 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_matrix_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of every ``<accession>.tsv`` expression matrix."""
-    accession = F.regexp_replace("file_name", r"\.tsv\z", "").alias("accession")
+    accession = F.left("file_name", F.length("file_name") - len(".tsv")).alias("accession")
     return read_lines(spark, folder, "*.tsv").select(accession, "line_no", "line", "landed_at")
 
 

@@ -14,7 +14,7 @@ from genestrata.operators.scratch import scratch_folder
 
 LAYERS = ("bronze", "silver", "gold", "quarantine", "export")
 
-_LINES_PER_OUTPUT_FILE = 500_000
+_LINES_PER_BLOCK = 100_000
 
 
 def layer_of(table: str) -> str:
@@ -74,7 +74,7 @@ class Lake:
         written = Observation()
         aggregates = {"lines": F.count("*"), **measures}
         (
-            rows.repartition(F.col(source), F.floor(F.col("line_no") / _LINES_PER_OUTPUT_FILE))
+            rows.repartition(F.col(source), F.floor(F.col("line_no") / _LINES_PER_BLOCK))
             .observe(written, *(value.alias(name) for name, value in aggregates.items()))
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self.path(table), mode="overwrite", partitionBy=source)

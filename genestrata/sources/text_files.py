@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from genestrata import filesystem
 from genestrata.errors import MissingInputError
-from genestrata.operators.ordered import PLACE, SPAN, number_spans
+from genestrata.operators.ordered import PLACE, SPAN, span_shifts
+from genestrata.operators.partitioning import spread
 from genestrata.operators.scratch import materialize
 
 # `GSE1@500001.csv` is the chunk of `GSE1.csv` that starts at line 500001.
@@ -39,14 +40,19 @@ def read_lines(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
         F.col("_metadata.file_modification_time").alias("landed_at"),
     )
     # How files are split depends on the cores at hand, so one reading is stored and numbered.
-    numbered = number_spans(materialize(scan), ["chunk"], "line_in_chunk")
+    lines = materialize(scan)
     chunk = decoded_file_name("chunk")
-    first_line = F.coalesce(F.regexp_extract(chunk, _CHUNK_START, 1).try_cast("bigint"), F.lit(1))
-    return numbered.select(
-        F.regexp_replace(chunk, _CHUNK_START, "").alias("file_name"),
-        (first_line + F.col("line_in_chunk") - 1).alias("line_no"),
-        "line",
-        "landed_at",
+    first_line = F.nullif(F.regexp_extract(chunk, _CHUNK_START, 1), F.lit("")).cast("bigint")
+    splits = span_shifts(lines, ["chunk"]).withColumns(
+        {
+            "file_name": F.regexp_replace(chunk, _CHUNK_START, ""),
+            "shift": F.col("shift") + F.coalesce(first_line - 1, F.lit(0)),
+        }
+    )
+    return (
+        spread(lines, PLACE)
+        .join(materialize(splits), ["chunk", SPAN])
+        .select("file_name", (F.col(PLACE) + F.col("shift")).alias("line_no"), "line", "landed_at")
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from genestrata import filesystem
+from genestrata.operators.scratch import scratch_scope
 from genestrata.session import prepare
 from genestrata.sources.schemas import SCHEMAS
 from genestrata.sources.versioned import VersionedTable
@@ -33,10 +34,15 @@ def start_updates(
     it keeps running. Either way a new start resumes where the last one stopped. Spark repeats a
     batch that was under way, so ``update`` must be safe to repeat.
     """
+
+    def update_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(table.spark):
+            update(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .foreachBatch(update)
+        .foreachBatch(update_and_tidy)
         .option("checkpointLocation", filesystem.join(table.folder, "stream"))
         .trigger(**trigger)
         .start()

@@ -1,5 +1,7 @@
 """Comparing studies with each other, without looking at every pair."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +12,10 @@ from genestrata.operators.scratch import materialize
 from genestrata.studies.effects import is_regulated
 
 PAIR = ["series_a", "series_b"]
+MEMBER = ["geneid", "regulation"]
 
-# Two sets with a Jaccard similarity of 0.5 agree in at least one band 99.98% of the time.
-MINHASH_BANDS = 64
+# There are enough bands to miss a pair right at the threshold with no more than this chance.
+MISS_CHANCE = 2e-4
 MINHASHES_PER_BAND = 3
 
 
@@ -74,56 +77,80 @@ def pair_correlations(effects: DataFrame, least_shared: int = 30) -> DataFrame:
     )
 
 
-def _minhash_buckets(signatures: DataFrame, least_members: int) -> DataFrame:
-    """Per study and band: the bucket of its MinHash values, and the size of its signature."""
-    bands = F.explode(F.sequence(F.lit(1), F.lit(MINHASH_BANDS))).alias("band")
-    minhashes = (
-        F.min(F.xxhash64("band", F.lit(seed), "geneid", "regulation"))
-        for seed in range(MINHASHES_PER_BAND)
-    )
-    return (
-        signatures.select("*", bands)
-        .groupBy("series_id", "band")
-        .agg(F.xxhash64(*minhashes).alias("bucket"), F.count("*").alias("members"))
+def _with_originals(signatures: DataFrame, least_members: int) -> DataFrame:
+    """Per study: its number of ``members`` and the first study with an equal signature."""
+    fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), *MEMBER)) for seed in range(2)))
+    studies = materialize(
+        signatures.groupBy("series_id")
+        .agg(F.count("*").alias("members"), fingerprint.alias("fingerprint"))
         .where(F.col("members") >= least_members)
     )
+    originals = studies.groupBy("fingerprint").agg(F.min("series_id").alias("original"))
+    return attach(studies, originals, "fingerprint").drop("fingerprint")
 
 
-def similar_studies(
-    effects: DataFrame, least_jaccard: float = 0.5, least_members: int = 5
-) -> DataFrame:
-    """Pairs of studies with nearly the same up- and down-regulated genes, such as resubmissions.
-
-    MinHash bands propose the pairs, and each is then checked against the full signatures. So a
-    similar pair is missed only rarely, equal signatures never are, and all values are exact.
-    """
-    member = ["geneid", "regulation"]
-    signatures = materialize(effects.where(is_regulated()).select("series_id", *member))
-    buckets = materialize(_minhash_buckets(signatures, least_members))
-
-    a, b = F.col("a"), F.col("b")
-    a_is_smaller = a["members"] <= b["members"]
-    candidates = (
-        matches_within(buckets, ["band", "bucket"], "series_id")
-        .select(
-            F.when(a_is_smaller, a).otherwise(b).alias("small"),
-            F.when(a_is_smaller, b).otherwise(a).alias("large"),
-        )
+def _candidates(signatures: DataFrame, least_jaccard: float) -> DataFrame:
+    """Pairs that agree in a band of MinHash values, as the ``small`` and the ``large`` study."""
+    chance_per_band = min(least_jaccard**MINHASHES_PER_BAND, 0.5)
+    bands = math.ceil(math.log(MISS_CHANCE) / math.log1p(-chance_per_band))
+    minhashes = (F.min(F.xxhash64("band", F.lit(n), *MEMBER)) for n in range(MINHASHES_PER_BAND))
+    buckets = materialize(
+        signatures.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy("series_id", "band")
+        .agg(F.xxhash64(*minhashes).alias("bucket"), F.count("*").alias("members"))
+        .select("bucket", "members", "series_id")
+    )
+    return (
+        matches_within(buckets, ["bucket"], "series_id")
+        .select(F.least("a", "b").alias("small"), F.greatest("a", "b").alias("large"))
         .where(F.col("small.members") / F.col("large.members") >= least_jaccard)
         .distinct()
     )
-    shared = (
+
+
+def _overlaps(candidates: DataFrame, signatures: DataFrame) -> DataFrame:
+    """The exact overlap of each pair, from looking up the smaller signature in the larger."""
+    union_size = F.col("small.members") + F.col("large.members") - F.col("count")
+    return (
         candidates.withColumn("series_id", F.col("small.series_id"))
         .join(signatures, "series_id")
         .withColumn("series_id", F.col("large.series_id"))
-        .join(signatures, ["series_id", *member], "left_semi")
+        .join(signatures, ["series_id", *MEMBER], "left_semi")
         .groupBy("small", "large")
         .count()
+        .select(
+            F.col("small.series_id").alias("small"),
+            F.col("large.series_id").alias("large"),
+            F.col("count").alias("shared_genes"),
+            (F.col("count") / union_size).alias("jaccard"),
+        )
     )
-    union_size = F.col("small.members") + F.col("large.members") - F.col("count")
-    return shared.select(
-        F.least("small.series_id", "large.series_id").alias("series_a"),
-        F.greatest("small.series_id", "large.series_id").alias("series_b"),
-        F.col("count").alias("shared_genes"),
-        (F.col("count") / union_size).alias("jaccard"),
-    ).where(F.col("jaccard") >= least_jaccard)
+
+
+def similar_studies(
+    effects: DataFrame, least_jaccard: float = 0.5, least_members: int = 5
+) -> DataFrame:
+    """Pairs of studies with nearly the same up- and down-regulated genes, such as resubmissions.
+
+    Studies with equal signatures are paired outright, and only the first of them is compared
+    with others. MinHash bands propose those pairs, and each is checked against the full
+    signatures. So a similar pair is missed only rarely, and all values are exact.
+    """
+    signatures = materialize(effects.where(is_regulated()).select("series_id", *MEMBER))
+    studies = materialize(_with_originals(signatures, least_members))
+    copies = matches_within(studies, ["original"], "series_id").select(
+        "a.series_id", "b.series_id", "a.members", F.lit(1.0)
+    )
+
+    originals = studies.where(F.col("series_id") == F.col("original"))
+    candidates = _candidates(signatures.join(originals, "series_id", "left_semi"), least_jaccard)
+    similar = _overlaps(candidates, signatures).where(F.col("jaccard") >= least_jaccard)
+    stand_ins = studies.select("original", "series_id")
+    for side in ("small", "large"):
+        similar = similar.join(stand_ins.toDF(side, f"{side}_id"), side)
+    return similar.select(
+        F.least("small_id", "large_id").alias("series_a"),
+        F.greatest("small_id", "large_id").alias("series_b"),
+        "shared_genes",
+        "jaccard",
+    ).union(copies)

@@ -11,6 +11,9 @@ from genestrata.functions.vectors import dot
 from genestrata.operators.joins import attach
 from genestrata.operators.scratch import materialize, repeat
 
+# No real log2 fold change is larger. A typo beyond it would dominate the least squares.
+_WILDEST = 32.0
+
 
 def _least_squares(known: DataFrame, solve_for: str, rank: int, penalty: float) -> DataFrame:
     """The ridge solution per ``solve_for``, given the other side's ``factors`` on every row."""
@@ -49,7 +52,8 @@ class FoldChangeModel:
         Spark ML's ALS gathers all rows of a study in one task. Here a study's normal equations
         are sums, added up wherever its rows lie, and only the small systems are solved in NumPy.
         """
-        known = materialize(effects.select("series_id", "geneid", "log2foldchange"))
+        change = F.least(F.greatest("log2foldchange", F.lit(-_WILDEST)), F.lit(_WILDEST))
+        known = materialize(effects.select("series_id", "geneid", change.alias("log2foldchange")))
 
         def study_factors(genes: DataFrame) -> DataFrame:
             return _least_squares(attach(known, genes, "geneid"), "series_id", rank, penalty)

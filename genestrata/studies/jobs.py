@@ -1,11 +1,15 @@
 """The jobs that write the study, panel and node tables."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genestrata.errors import MissingInputError
+from genestrata.operators.cleaning import has_rows
+from genestrata.operators.partitioning import spread
+from genestrata.operators.scratch import materialize
 from genestrata.plans.context import Report, Run
 from genestrata.sources.schemas import GEO_CSV_LINES
 from genestrata.studies import bronze, nodes, quality, routing, silver
@@ -22,7 +26,7 @@ QUARANTINE = "quarantine_geo_lines"
 def ingest_csv_files(run: Run) -> Report:
     """Write one bronze output per raw CSV file. The outputs of files not in this run stay."""
     lines = run.raw.read(GEO_CSV_LINES)
-    if lines.where(routing.is_csv("file_name")).isEmpty():
+    if not has_rows(lines.where(routing.is_csv("file_name"))):
         raise MissingInputError(f"there is no raw CSV file in {run.raw.folder}")
     status = F.col("status")
     report = run.lake.overwrite_sources(
@@ -41,29 +45,34 @@ def ingest_csv_files(run: Run) -> Report:
     return report
 
 
-def _require_files(files: DataFrame, kind: str) -> DataFrame:
-    if files.isEmpty():
+def _read_bronze(run: Run, choose: Callable[[DataFrame], DataFrame], kind: str) -> DataFrame:
+    files = choose(run.lake.read(BRONZE))
+    if not has_rows(files):
         raise MissingInputError(f"{BRONZE} holds no {kind} file")
     return files
 
 
-def _write_silver(run: Run, table: str, files: DataFrame, rows: DataFrame) -> Report:
-    count, message = quality.describe_empty_files(quality.files_without_rows(files, rows))
+def _count_empty_files(run: Run, files: DataFrame, kept_rows: DataFrame) -> int:
+    count, message = quality.describe_empty_files(quality.files_without_rows(files, kept_rows))
     if count:
         run.report_empty(message)
-    return {"rows": run.lake.overwrite(table, rows), "files_without_rows": count}
+    return count
 
 
 def build_studies(run: Run) -> Report:
     """Overwrite the silver study table from the bronze outputs of all study files."""
-    files = _require_files(silver.study_files(run.lake.read(BRONZE)), "study")
-    return _write_silver(run, STUDIES, files, silver.clean_studies(files))
+    files = _read_bronze(run, silver.study_files, "study")
+    empty_files = _count_empty_files(run, files, bronze.data_rows(files))
+    rows = silver.clean_studies(spread(files, "bronze_source_file", "line_no"))
+    return {"rows": run.lake.overwrite(STUDIES, rows), "files_without_rows": empty_files}
 
 
 def build_panels(run: Run) -> Report:
     """Overwrite the silver panel table from the bronze outputs of all panel files."""
-    files = _require_files(silver.panel_files(run.lake.read(BRONZE)), "panel")
-    return _write_silver(run, PANELS, files, silver.clean_panels(files))
+    files = _read_bronze(run, silver.panel_files, "panel")
+    rows = materialize(silver.clean_panels(spread(files, "bronze_source_file", "line_no")))
+    empty_files = _count_empty_files(run, files, rows)
+    return {"rows": run.lake.overwrite(PANELS, rows), "files_without_rows": empty_files}
 
 
 def build_nodes(run: Run) -> Report:

@@ -19,6 +19,7 @@ from genestrata.operators.joins import attach, matches_within
 from genestrata.operators.projection import with_computed
 from genestrata.operators.reshaping import to_columns
 from genestrata.operators.selection import first_per_key, top_per_group
+from genestrata.session import concurrently
 from tests.support import final_plan, frame, rows_of
 
 
@@ -168,6 +169,16 @@ def test_intermediate_tables_live_in_the_shared_folder_and_replace_each_other(sp
     assert rows_of(second) == [(2,), (3,)]
 
 
+def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):
+    outside = scratch.materialize(spark.range(2))
+    with scratch.scratch_scope(spark):
+        [inside] = concurrently(spark, lambda: scratch.materialize(outside))
+        inside_file = Path(urlparse(inside.inputFiles()[0]).path)
+        assert inside_file.exists()
+    assert not inside_file.exists()
+    assert outside.count() == 2
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster_session = SimpleNamespace(sparkContext=context, conf={})
