@@ -12,9 +12,9 @@ from genestrata.operators.cleaning import stack
 from genestrata.operators.partitioning import task_count
 from genestrata.operators.scratch import materialize, materialize_measured
 
-# Levels with fewer rows cost less to carry through several steps than to store after each.
-_SMALL_LEVEL = 100_000
-_SMALL_LEVELS_PER_SAVE = 4
+# The long tail of a search has levels so small that storing each would cost more than its work.
+_SMALL_LEVEL = 50_000
+_SMALL_LEVELS_PER_SAVE = 5
 
 
 def _by_origin(graph: Graph, state: DataFrame) -> DataFrame:
@@ -31,16 +31,16 @@ def _count_paths(graph: Graph, origins: DataFrame) -> list[tuple[range, DataFram
         own("hops").isNull().alias("is_frontier"),
     )
     state = origins.selectExpr("id AS origin", "id", "0 AS hops", "1D AS paths", "true is_frontier")
-    stretches, depth, frontier_rows = [], 0, 1
-    while frontier_rows:
-        steps = _SMALL_LEVELS_PER_SAVE if frontier_rows < _SMALL_LEVEL else 1
+    stretches, depth, frontier, last_frontier = [], 0, 1, 0
+    while frontier:
+        steps = _SMALL_LEVELS_PER_SAVE if frontier <= min(last_frontier, _SMALL_LEVEL) else 1
         # An edge spans one level at most, so the last two are all that a search can run into.
         state = _by_origin(graph, state.where(hops >= depth - 1))
         for _ in range(steps):
             state = graph.send(state, "is_frontier").groupBy("origin", "id").agg(*update)
         state, seen = materialize_measured(state, frontier=F.count_if("is_frontier"))
         stretches.append((range(depth + 1, depth + steps + 1), state.where(hops > depth)))
-        depth, frontier_rows = depth + steps, seen["frontier"]
+        depth, frontier, last_frontier = depth + steps, seen["frontier"], frontier
     return stretches
 
 

@@ -11,8 +11,8 @@ from genestrata.operators.joins import attach
 from genestrata.operators.ordered import with_place
 from genestrata.operators.scratch import materialize, materialize_measured
 
-# An arc is four numbers, so this many take about 10 MB.
-BROADCAST_ARCS = 250_000
+# An arc is four numbers, so this many take about 40 MB.
+BROADCAST_ARCS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -71,15 +71,13 @@ class Graph:
         state and its messages. A step thus reads the state once, and steps can be chained
         without storing it. Rows that fail the SQL condition ``active`` go to no one else.
 
-        Arcs are broadcast if they are few. Otherwise both sides are shuffled, so that adaptive
-        execution can split the arcs of a hub over many tasks.
+        Arcs are broadcast if they are few. Otherwise adaptive execution splits the arcs of a hub
+        over many tasks. For that the state needs a shuffle of its own, which it gets because it
+        is joined by an expression and not by the ``id`` that it is partitioned by.
         """
-        sender = "id" if active is None else f"if({active}, id, -id)"
+        sender = "abs(id)" if active is None else f"if({active}, id, -id)"
         payload = [name for name in state.columns if name != "id"]
-        outgoing = state.selectExpr(f"{sender} AS src", *payload)
-        if self.is_small:
-            return outgoing.join(self._deliveries, "src")
-        return outgoing.hint("rebalance").join(self._deliveries, "src")
+        return state.selectExpr(f"{sender} AS src", *payload).join(self._deliveries, "src")
 
     @cached_property
     def _deliveries(self) -> DataFrame:

@@ -15,10 +15,12 @@ def attach(
 
     Adaptive execution splits a hot key only if both sides of the join have a shuffle of their
     own. An aggregate on the join keys is already partitioned by them and gets none, so the hot
-    key would land in one task. Rebalancing the lookup prevents that. Spark still broadcasts it
-    if its measured size allows.
+    key would land in one task. Partitioning the lookup by a hash of the keys prevents that, and
+    unlike dealing its rows out in turn, it comes out the same when a lost task is run again.
+    Spark still broadcasts the lookup if its measured size allows.
     """
-    return rows.join(lookup.hint("rebalance"), [keys] if isinstance(keys, str) else list(keys), how)
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return rows.join(lookup.repartition(F.xxhash64(*keys)), keys, how)
 
 
 def matches_within(
