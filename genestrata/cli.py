@@ -32,7 +32,7 @@ def _query(options: argparse.Namespace) -> int:
     if options.parquet:
         result.write.parquet(options.parquet)
     elif options.csv:
-        write_csv(result, options.csv, mode="error")
+        write_csv(result, options.csv)
     else:
         result.show()
     return 0

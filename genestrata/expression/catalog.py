@@ -33,9 +33,11 @@ def first_hits(pages: DataFrame) -> DataFrame:
     """The first hit of each accession, which is all that matters once cells are deduplicated.
 
     Here ``hit_rank`` is a struct that sorts like the rank, which saves numbering the hits.
+    ``times_found`` counts all hits of the accession.
     """
-    first = F.min(F.struct(*SEARCH_ORDER)).alias("hit_rank")
-    return _entries(pages).groupBy("experiment_accession").agg(first)
+    first, times = F.min(F.struct(*SEARCH_ORDER)), F.count("*")
+    by_accession = _entries(pages).groupBy("experiment_accession")
+    return by_accession.agg(first.alias("hit_rank"), times.alias("times_found"))
 
 
 def select_experiments(hits: DataFrame, experiments: DataFrame, settings: Settings) -> DataFrame:
@@ -59,8 +61,7 @@ def select_experiments(hits: DataFrame, experiments: DataFrame, settings: Settin
     )
     address = resolve_url(download, settings.atlas_base_url)
     return described.select(
-        "hit_rank",
-        "experiment_accession",
+        *(name for name in hits.columns if name not in SEARCH_ORDER),
         F.coalesce("experiment.type", F.lit("unknown")).alias("experiment_type"),
         species.alias("species"),
         status.alias("status"),

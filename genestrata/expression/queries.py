@@ -107,15 +107,13 @@ def matrix_cells_capped(spark: SparkSession, data_dir: str) -> DataFrame:
 def atlas_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many search hits the ingest processes or skips, and how many cells it writes."""
     selection = atlas_experiment_selection(spark, data_dir)
-    lines = read_raw(spark, data_dir, ATLAS_MATRIX_LINES)
-    return reports.ingest_counts(selection, reports.cells_per_hit(lines, selection))
+    return reports.ingest_counts(selection, read_raw(spark, data_dir, ATLAS_MATRIX_LINES))
 
 
 def expression_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per experiment, the bronze cells dropped as incomplete, dropped as repeats, and kept."""
-    hits = catalog.processed(atlas_experiment_selection(spark, data_dir))
     lines = read_raw(spark, data_dir, ATLAS_MATRIX_LINES)
-    return reports.cleaning_audit(matrices.bronze_cells(lines, hits, QUERY_SETTINGS.ingested_at))
+    return reports.cleaning_audit(lines, load_first_hits(spark, data_dir))
 
 
 def expression_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genestrata.expression import silver
-from genestrata.expression.catalog import STATUSES, processed
+from genestrata.expression.catalog import STATUSES
 from genestrata.expression.matrices import ACCESSION, gene_lines
 from genestrata.functions.numbers import is_finite, number
 from genestrata.operators.cleaning import stack
+from genestrata.operators.joins import attach
 from genestrata.operators.profiling import describe_numbers
 from genestrata.operators.projection import with_computed
 from genestrata.operators.scratch import materialize
@@ -24,37 +25,43 @@ _QUANTILE_ACCURACY = 2000
 _SKETCH_BITS = 15
 
 
-def cells_per_hit(lines: DataFrame, selection: DataFrame) -> DataFrame:
-    """How many bronze cells each processed hit gives, counted without unpivoting them."""
-    counted = gene_lines(lines, processed(selection).select("hit_rank", ACCESSION))
-    return counted.groupBy("hit_rank").agg(F.sum("cells").alias("count"))
-
-
 def hit_counts() -> dict[str, Column]:
     """Aggregates of an experiment selection: all hits, and those with each status."""
     by_status = {status: F.count_if(F.col("status") == status) for status in STATUSES}
     return {"hits_found": F.count("*"), **by_status}
 
 
-def ingest_counts(selection: DataFrame, cell_counts: DataFrame) -> DataFrame:
-    """One row: hits found, processed and skipped, and the cells that they gave."""
+def ingest_counts(selection: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row: hits found, processed and skipped, and the bronze cells that they give.
+
+    Cells are counted per matrix, without unpivoting it and however often it was found.
+    """
+    matrices = gene_lines(lines).groupBy(ACCESSION).agg(F.sum("cells").alias("cells"))
+    is_processed = F.col("status") == "processed"
+    cells = F.when(is_processed, F.col("cells"))
     found, *by_status = (count.alias(name) for name, count in hit_counts().items())
-    return selection.join(cell_counts, "hit_rank", "left").agg(
+    return attach(selection, matrices, ACCESSION, "left").agg(
         found,
         F.count_distinct(ACCESSION).alias("distinct_accessions"),
         *by_status,
-        F.count_if((F.col("status") == "processed") & F.isnull("count")).alias("processed_empty"),
-        F.coalesce(F.sum("count"), F.lit(0)).alias("total_rows"),
-        F.coalesce(F.max("count"), F.lit(0)).alias("max_rows"),
+        F.count_if(is_processed & cells.isNull()).alias("processed_empty"),
+        F.coalesce(F.sum(cells), F.lit(0)).alias("total_rows"),
+        F.coalesce(F.max(cells), F.lit(0)).alias("max_rows"),
     )
 
 
-def cleaning_audit(bronze: DataFrame) -> DataFrame:
-    """Account for every bronze cell of each experiment: incomplete, a repeat, or kept."""
-    cells = silver.clean_bronze(bronze.withColumn("as_landed", F.col(ACCESSION)))
+def cleaning_audit(lines: DataFrame, first_hits: DataFrame) -> DataFrame:
+    """Account for every bronze cell of each experiment: incomplete, a repeat, or kept.
+
+    Further hits of an accession only repeat the cells of its first, so they are multiplied in.
+    """
+    hits = first_hits.withColumn("as_landed", F.col(ACCESSION))
+    cells = silver.clean_matrices(lines, hits, ingested_at="")
     is_valid = F.isnotnull(F.concat(*silver.required_columns(cells)))
+    times = F.max("times_found")
     seen = cells.groupBy("as_landed").agg(
-        F.count("*").alias("bronze_rows"), F.count_if(is_valid).alias("valid_rows")
+        (F.count("*") * times).alias("bronze_rows"),
+        (F.count_if(is_valid) * times).alias("valid_rows"),
     )
     kept = (
         silver.keep_first(cells.where(is_valid))

@@ -21,23 +21,31 @@ NODE_EXPORT = "export_gene_nodes"
 EDGE_EXPORT = "export_interaction_edges"
 
 
-def build_edges(run: Run) -> Report:
-    """Overwrite the gold edge table from the silver study table and the protein answers."""
-    settings = run.settings
-    genes = resolution.unique_genes(run.lake.read(STUDIES, ["geneid", "symbol"]))
-    hits, records = run.raw.read(PROTEIN_ID_HITS), run.raw.read(PROTEIN_LINKS)
-    looked_up, gene_counts = materialize_measured(
+def _resolve_genes(run: Run, studies: DataFrame) -> tuple[DataFrame, Report]:
+    genes, hits = resolution.unique_genes(studies), run.raw.read(PROTEIN_ID_HITS)
+    looked_up, counts = materialize_measured(
         resolution.look_up_genes(genes, hits), **resolution.gene_counts()
     )
-    if gene_counts["unmapped"]:
+    if counts["unmapped"]:
         examples = ", ".join(row.label for row in resolution.unmapped_preview(looked_up))
-        logger.warning("%d genes have no protein, such as %s", gene_counts["unmapped"], examples)
+        logger.warning("%d genes have no protein, such as %s", counts["unmapped"], examples)
+    return resolution.resolved(looked_up), counts
 
-    confident = links.confident_links(records, settings.taxon, settings.required_score)
-    rows = edges.gene_edges(
-        links.best_per_pair(confident), resolution.resolved(looked_up), settings.include_neighbors
+
+def _read_links(run: Run) -> tuple[DataFrame, int]:
+    records = run.raw.read(PROTEIN_LINKS)
+    return records, records.count()
+
+
+def build_edges(run: Run) -> Report:
+    """Overwrite the gold edge table from the silver study table and the protein answers."""
+    settings, studies = run.settings, run.lake.read(STUDIES, ["geneid", "symbol"])
+    (genes, gene_counts), (records, raw_edges) = concurrently(
+        run.lake.spark, partial(_resolve_genes, run, studies), partial(_read_links, run)
     )
-    report = {"rows": run.lake.overwrite(EDGES, rows), "raw_edges": records.count(), **gene_counts}
+    confident = links.confident_links(records, settings.taxon, settings.required_score)
+    rows = edges.gene_edges(links.best_per_pair(confident), genes, settings.include_neighbors)
+    report = {"rows": run.lake.overwrite(EDGES, rows), "raw_edges": raw_edges, **gene_counts}
     logger.info(
         "Mapped %(mapped)d of %(input_genes)d genes (%(by_geneid)d by id, %(by_symbol)d by "
         "symbol); %(raw_edges)d interaction records gave %(rows)d edges",
@@ -48,10 +56,11 @@ def build_edges(run: Run) -> Report:
 
 def write_exports(lake: Lake, gene_nodes: DataFrame, gene_edges: DataFrame) -> None:
     """Overwrite the CSV exports of nodes and edges. Edges are sorted by their key, as text."""
+    overwrite = partial(write_csv, mode="overwrite")
     concurrently(
         lake.spark,
-        partial(write_csv, gene_nodes, lake.path(NODE_EXPORT)),
-        partial(write_csv, gene_edges, lake.path(EDGE_EXPORT), sort_by=edges.EDGE_KEY),
+        partial(overwrite, gene_nodes, lake.path(NODE_EXPORT)),
+        partial(overwrite, gene_edges, lake.path(EDGE_EXPORT), sort_by=edges.EDGE_KEY),
     )
 
 

@@ -84,11 +84,6 @@ def _load_together(spark: SparkSession, data_dir: str, *loaders: Callable) -> li
     return concurrently(spark, *(partial(load, spark, data_dir) for load in loaders))
 
 
-def _gold_edges(looked_up: DataFrame, data_dir: str) -> DataFrame:
-    best_links = _load_best_links(looked_up.sparkSession, data_dir)
-    return edges.gene_edges(best_links, resolution.resolved(looked_up))
-
-
 def unique_genes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per studied gene, with a canonical id and its first known symbol."""
     return resolution.unique_genes(load_studies(spark, data_dir))
@@ -151,7 +146,8 @@ def gold_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export gold nodes and sorted edges as CSV, and return the edges as read back, numbered."""
     studies, panels = load_studies_and_panels(spark, data_dir)
     studies = materialize(studies)
-    gene_edges = _gold_edges(materialize(_look_up(studies, data_dir)), data_dir)
+    genes = materialize(resolution.resolved(_look_up(studies, data_dir)))
+    gene_edges = edges.gene_edges(_load_best_links(spark, data_dir), genes)
     lake = Lake.temporary(spark)
     jobs.write_exports(lake, gene_nodes(studies, panels), gene_edges)
     return read_csv(spark, lake.path(jobs.EDGE_EXPORT), gene_edges.schema, row_number="row_no")
@@ -162,8 +158,7 @@ def network_gene_table(spark: SparkSession, data_dir: str) -> DataFrame:
     studies, panels = load_studies_and_panels(spark, data_dir)
     studies = _stored_for_reuse(studies)
     looked_up = materialize(_look_up(studies, data_dir))
-    nodes = gene_nodes(studies, panels, match_null_ids=False)
-    return reports.gene_table(nodes, looked_up, _gold_edges(looked_up, data_dir))
+    return reports.gene_table(studies, panels, looked_up, protein_network_edges(spark, data_dir))
 
 
 def edge_coexpression(spark: SparkSession, data_dir: str) -> DataFrame:

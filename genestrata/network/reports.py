@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genestrata.functions.numbers import is_finite, number_or_zero
+from genestrata.network.edges import between_resolved
 from genestrata.network.links import PAIR, confident_links, is_confident, is_valid, protein_network
+from genestrata.network.resolution import resolved
 from genestrata.operators.cleaning import stack
+from genestrata.operators.joins import attach
 from genestrata.operators.profiling import side_by_side
 from genestrata.operators.scratch import materialize
+from genestrata.operators.selection import first_per_key
 from genestrata.settings import HUMAN_TAXON, MEDIUM_CONFIDENCE
+from genestrata.studies.nodes import gene_nodes
 
 # The kinds of evidence, and the link score of each.
 EVIDENCE_KINDS = {"experimental": "escore", "database": "dscore", "textmining": "tscore"}
@@ -77,36 +82,45 @@ def threshold_sweep(
     )
 
 
-def gene_table(nodes: DataFrame, looked_up: DataFrame, edges: DataFrame) -> DataFrame:
-    """One row per gene of the gold ``nodes``, with its evidence, protein and gold ``edges``."""
-    # Every study row of a gene meets the same panel rows, so any of them knows the panel count.
-    study_rows = (
-        nodes.where(F.isnotnull("geneid"))
-        .groupBy("geneid", "series_id", "line_no", "log2foldchange", "padj")
-        .agg(F.count_distinct("dataset_id").alias("panels"))
+def _evidence_per_gene(studies: DataFrame, panels: DataFrame) -> DataFrame:
+    """Sum up the gold nodes of each gene. With one panel row per gene, a study row counts once."""
+    listed = first_per_key(
+        panels, ["geneid"], ["dataset_id", "line_no"], panels=F.count_distinct("dataset_id")
     )
     finite_change = F.when(is_finite("log2foldchange"), F.col("log2foldchange"))
-    evidence = study_rows.groupBy("geneid").agg(
-        F.count_distinct("series_id").alias("studies"),
-        F.max("panels").alias("panels"),
-        F.avg(finite_change).alias("mean_log2foldchange"),
-        F.min("padj").alias("min_padj"),
+    return (
+        gene_nodes(studies, listed, match_null_ids=False)
+        .groupBy("geneid")
+        .agg(
+            F.count_distinct("series_id").alias("studies"),
+            F.max("panels").alias("panels"),
+            F.avg(finite_change).alias("mean_log2foldchange"),
+            F.min("padj").alias("min_padj"),
+        )
     )
+
+
+def gene_table(
+    studies: DataFrame, panels: DataFrame, looked_up: DataFrame, network: DataFrame
+) -> DataFrame:
+    """One row per measured panel gene: its evidence, its protein and its gold edges in brief.
+
+    Nodes and edges multiply with repeated panel rows and with genes that share a protein, so
+    both are summed up from their inputs, per gene and per protein, without being listed.
+    """
+    evidence = _evidence_per_gene(studies, panels)
     partners = (
-        edges.where(F.col("node1_string_id") != F.col("node2_string_id"))
-        .groupBy("geneid")
-        .agg(F.count("*").alias("partners"), F.max("combined_score").alias("best_score"))
+        between_resolved(network, resolved(looked_up))
+        .select(F.explode(F.array(*PAIR)).alias("string_id"), "score")
+        .groupBy("string_id")
+        .agg(F.count("*").alias("partners"), F.max("score").alias("best_score"))
     )
-    return (
-        evidence.withColumn("geneid", F.col("geneid").cast("string"))
-        .join(looked_up, "geneid", "left")
-        .join(partners, "geneid", "left")
-        .select(
-            F.col("geneid").cast("bigint"),
-            "symbol",
-            "string_id",
-            *evidence.columns[1:],
-            F.coalesce("partners", F.lit(0)).alias("partners"),
-            "best_score",
-        )
+    as_text = evidence.withColumn("geneid", F.col("geneid").cast("string"))
+    return attach(as_text.join(looked_up, "geneid", "left"), partners, "string_id", "left").select(
+        F.col("geneid").cast("bigint"),
+        "symbol",
+        "string_id",
+        *evidence.columns[1:],
+        F.coalesce("partners", F.lit(0)).alias("partners"),
+        "best_score",
     )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+_TRIVIAL_BYTES = 100 * 2**10
 _BUSY_BYTES_PER_CORE = 32 * 2**20
 
 
@@ -19,4 +20,5 @@ def spread(scan: DataFrame, *identity: str) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return scan.repartition(cores, *identity) if size < cores * _BUSY_BYTES_PER_CORE else scan
+    is_worth_it = _TRIVIAL_BYTES < size < cores * _BUSY_BYTES_PER_CORE
+    return scan.repartition(cores, *identity) if is_worth_it else scan

@@ -18,12 +18,12 @@ _DIALECT = {
 
 
 def write_csv(
-    rows: DataFrame, folder: str, sort_by: Sequence[str] = (), mode: str = "overwrite"
+    rows: DataFrame, folder: str, sort_by: Sequence[str] = (), mode: str = "error"
 ) -> None:
     """Write CSV files that each have a header, even for zero rows.
 
     Null is an empty field and embedded quotes are doubled. With ``sort_by``, the order runs on
-    through the files by their names.
+    through the files by their names. An existing folder is refused unless ``mode`` says otherwise.
     """
     ordered = rows.orderBy(*sort_by) if sort_by else rows
     ordered.write.options(**_DIALECT).csv(str(folder), mode=mode)

@@ -74,9 +74,9 @@ def _read_records(
     answers = with_place(answers, [F.length("file_name"), "file_name"], "answer_no")
 
     corrupt = answers.where(F.col("records").isNull()).select("file_name")
-    if examples := corrupt.take(_NAMES_IN_WARNING):
-        names = ", ".join(row.file_name for row in examples)
-        logger.warning("Skipped %d corrupt answers in %s: %s", corrupt.count(), folder, names)
+    if skipped := corrupt.count():
+        names = ", ".join(row.file_name for row in corrupt.take(_NAMES_IN_WARNING))
+        logger.warning("Skipped %d corrupt answers in %s: %s", skipped, folder, names)
 
     return answers.select("answer_no", F.posexplode("records").alias("place", "record")).select(
         (F.shiftleft(F.col("answer_no") - 1, 31) + F.col("place") + 1).alias(sequence),

@@ -18,11 +18,13 @@ _NAMES_IN_MESSAGE = 50
 
 def files_without_rows(bronze: DataFrame, silver_rows: DataFrame) -> DataFrame:
     """The ``file_name`` of each file in ``bronze`` that has no row in ``silver_rows``."""
-    sources, cleaned_sources = (
-        rows.select("bronze_source_file").distinct() for rows in (bronze, silver_rows)
-    )
-    return sources.join(cleaned_sources, "bronze_source_file", "left_anti").select(
-        routing.raw_name().alias("file_name")
+    source = "bronze_source_file"
+    return (
+        stack([bronze.select(source), silver_rows.select(source, "line_no")])
+        .groupBy(source)
+        .agg(F.count("line_no").alias("kept"))
+        .where(F.col("kept") == 0)
+        .select(routing.raw_name().alias("file_name"))
     )
 
 

@@ -100,7 +100,7 @@ def test_a_sorted_export_reads_back_unchanged(spark, many_partitions, tmp_path):
     scores = [1e-5, -0.0, 0.1 + 0.2, math.inf, -math.inf, None]
     rows = [(str(n), texts[n % len(texts)], scores[n % len(scores)]) for n in range(120)]
     table = frame(spark, rows, "id string, text string, score double")
-    write_csv(table, tmp_path, sort_by=["id"])
+    write_csv(table, tmp_path, sort_by=["id"], mode="overwrite")
 
     expected = [(place, *row) for place, row in enumerate(sorted(rows), 1)]
     assert rows_of(read_csv(spark, tmp_path, table.schema, "row_no")) == expected
@@ -114,7 +114,7 @@ def test_a_sorted_export_reads_back_unchanged(spark, many_partitions, tmp_path):
 
 
 def test_an_empty_export_has_its_header(spark, tmp_path):
-    write_csv(frame(spark, [], "a string, b double"), tmp_path, sort_by=["a"])
+    write_csv(frame(spark, [], "a string, b double"), tmp_path, sort_by=["a"], mode="overwrite")
     assert [part.read_text() for part in tmp_path.glob("*.csv")] == ["a,b\n"]
     assert read_csv(spark, tmp_path, "a string, b double", "row_no").isEmpty()
 
