@@ -77,12 +77,12 @@ def limit_cells(lines: DataFrame, matrix: str, max_cells: int | None) -> DataFra
 
 def unpivot(lines: DataFrame) -> DataFrame:
     """One row per cell of the gene lines. ``position`` is the cell's field number, from 3."""
-    values = F.slice("fields", _GENE_FIELDS + 1, F.col("cells"))
-    field = F.col("place") + _GENE_FIELDS
+    labels, values = (F.slice(name, _GENE_FIELDS + 1, "cells") for name in ("columns", "fields"))
+    cells = F.arrays_zip(labels.alias("comparison_label"), values.alias("expression_value"))
     return (
-        lines.select("*", F.posexplode(values).alias("place", "expression_value"))
-        .withColumns({"position": field + 1, "comparison_label": F.get("columns", field)})
-        .drop("fields", "columns", "cells", "place")
+        lines.select("*", F.posexplode(cells).alias("place", "cell"))
+        .select("*", (F.col("place") + _GENE_FIELDS + 1).alias("position"), "cell.*")
+        .drop("fields", "columns", "cells", "place", "cell")
     )
 
 

@@ -11,7 +11,6 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     the output of a generator stay where they are, and those on other columns still reach the
     scan.
     """
-    drafts = {f"_draft_{name}": value for name, value in columns.items()}
-    fields = ", ".join(f"`{draft}` AS `{name}`" for draft, name in zip(drafts, columns))
-    computed = rows.withColumns(drafts).drop(*columns)
-    return computed.selectExpr("*", f"inline(array(struct({fields})))").drop(*drafts)
+    names = ", ".join(f"`{name}`" for name in columns)
+    generated = f"inline(array(struct({names})))"
+    return rows.withColumns(columns).selectExpr(f"* EXCEPT ({names})", generated)

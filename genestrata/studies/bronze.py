@@ -109,14 +109,14 @@ def to_cells(bronze: DataFrame) -> DataFrame:
     """
     return (
         data_rows(bronze)
-        .select("*", F.posexplode("columns").alias("place", "column_name"))
-        .where(F.col("column_name") != "ingested_at")
+        .select("*", F.posexplode(F.arrays_zip("columns", "cells")).alias("place", "cell"))
         .select(
             "bronze_source_file",
             "line_no",
             (F.col("place") + 1).alias("position"),
-            "column_name",
-            F.get("cells", "place").alias("value"),
+            F.col("cell.columns").alias("column_name"),
+            F.col("cell.cells").alias("value"),
             "ingested_at",
         )
+        .where(F.col("column_name") != "ingested_at")
     )

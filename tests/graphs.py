@@ -87,3 +87,8 @@ def modularity(edges: Edges, community: dict[str, str]) -> float:
     ends = Counter(community[node] for a, b, _ in edges for node in (a, b))
     inside = sum(community[a] == community[b] for a, b, _ in edges)
     return inside / len(edges) - sum((count / (2 * len(edges))) ** 2 for count in ends.values())
+
+
+def pagerank(neighbors: Neighbors) -> dict[str, float]:
+    """Exact weighted PageRank."""
+    return diffusion(neighbors, dict.fromkeys(neighbors, 0.15 / len(neighbors)), 0.85)

@@ -54,6 +54,13 @@ def test_ragged_lines_give_cells_up_to_the_shorter_of_header_and_line(spark, exa
     ]
 
 
+def test_a_matrix_with_thousands_of_columns_is_unpivoted(spark):
+    numbers = "\t".join(map(str, range(20_000)))
+    lines = numbered({"E": [f"id\tname\t{numbers}", f'"g1"\tA\t{numbers}']})
+    cells = matrices.unpivot(matrices.gene_lines(raw_frame(spark, ATLAS_MATRIX_LINES, lines)))
+    assert cells.where("comparison_label = expression_value").count() == 20_000
+
+
 def test_limits_count_skipped_hits_and_empty_cells(spark, example_dir):
     cells = queries.bronze_expression(spark, example_dir, QUERY_SETTINGS.capped(2, 4))
     places = rows_of(cells, "hit_rank", "line_no", "position")

@@ -19,7 +19,7 @@ from genestrata.graph.embedding import embed
 from genestrata.graph.link_prediction import suggest_links
 from genestrata.network import queries, sql
 from tests import graphs
-from tests.support import frame, rows_of, run_sql
+from tests.support import EARLY, frame, rows_of, run_sql, write_tables
 
 EDGE_LIST = "a string, b string, weight double"
 EDGES = graphs.awkward_edges()
@@ -170,11 +170,18 @@ class TestProteinNetwork:
         assert suggested & pairs.keys() <= held_out
         assert len(suggested & held_out) >= 0.25 * len(held_out)
 
-    def test_embeddings_tell_partners_from_strangers(self, spark, data_dir, edges):
-        vectors = {n: np.array(v) for n, v in queries.protein_embeddings(spark, data_dir).collect()}
-        strangers = random.Random(0).choices(sorted(vectors), k=len(edges))
+    def test_embeddings_bring_held_out_partners_together(self, spark, edges, tmp_path):
+        known = [
+            (number, "9606", a, b, None, None, None, None, None, str(score), EARLY)
+            for number, (a, b, score) in enumerate(sorted(edges))
+            if number % 10
+        ]
+        result = queries.protein_embeddings(spark, write_tables(tmp_path, protein_links=known))
+        vectors = {name: np.array(vector) for name, vector in result.collect()}
+        held_out = [(a, b) for a, b, _ in sorted(edges)[::10] if a in vectors and b in vectors]
+        strangers = random.Random(0).choices(sorted(vectors), k=len(held_out))
         partner_is_closer = [
             vectors[a] @ vectors[b] > vectors[a] @ vectors[stranger]
-            for (a, b, _), stranger in zip(edges, strangers)
+            for (a, b), stranger in zip(held_out, strangers)
         ]
         assert np.mean(partner_is_closer) >= 0.9

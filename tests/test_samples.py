@@ -6,10 +6,10 @@ from genestrata.clinical import queries as clinical
 from genestrata.clinical.visits import clean_visits
 from genestrata.operators import ordered
 from genestrata.operators.scratch import materialize
-from genestrata.samples import characteristics, cohorts, records, silver
+from genestrata.samples import characteristics, cohorts, queries, records, silver, sql
 from genestrata.sources.schemas import SOFT_LINES
 from tests.examples import SOFT_FILES, STAMP
-from tests.support import numbered, raw_frame, rows_of
+from tests.support import assert_matches_sql, numbered, raw_frame, rows_of
 
 
 def parse(spark, files):
@@ -49,6 +49,19 @@ def test_the_last_value_of_a_characteristic_wins(attributes):
     ]
 
 
+def test_wide_records_turn_back_into_their_attributes(spark, data_dir):
+    wide = queries.soft_sample_records(spark, data_dir)
+    long = wide.unpivot(records.RECORD, None, "attribute", "value").dropna()
+    assert_matches_sql(long, sql.SOFT_SAMPLES, data_dir)
+
+
+def test_wide_characteristics_turn_back_into_their_pairs(spark, data_dir):
+    wide = queries.sample_characteristics_wide(spark, data_dir)
+    by_key = wide.toDF(*(name.removeprefix("char_") for name in wide.columns))
+    long = by_key.unpivot(records.RECORD, None, "char_key", "char_value").dropna()
+    assert_matches_sql(long, sql.SAMPLE_CHARACTERISTICS, data_dir)
+
+
 def test_an_untraceable_first_record_removes_its_sample(attributes):
     samples = silver.clean_samples(attributes, STAMP)
     assert rows_of(samples, "sample_id", "is_blood_sample", "char_clinical_status") == [

@@ -20,7 +20,7 @@ from genestrata.sources.versioned import VersionedTable
 from genestrata.streaming import lines, links, sql
 from genestrata.streaming.feeds import read_feed
 from genestrata.studies import sql as studies_sql
-from tests.examples import STAMP, TABLES
+from tests.examples import LINKS, STAMP, TABLES
 from tests.support import assert_matches_sql, numbered, raw_frame, rows_of
 
 
@@ -92,6 +92,19 @@ def test_daily_counts_go_by_utc_in_any_session(replay, example_dir, set_conf):
     assert_matches_sql(stored, sql.LINK_DAILY_COUNTS, example_dir)
 
 
+def test_a_running_job_takes_in_files_batch_by_batch(spark, tmp_path, example_dir):
+    inbox = str(tmp_path / "inbox")
+    for rows in (LINKS[:5], LINKS[5:]):
+        raw_frame(spark, schemas.PROTEIN_LINKS, rows).coalesce(1).write.parquet(inbox, "append")
+    feed = read_feed(spark, inbox, schemas.PROTEIN_LINKS, max_bytes_per_batch=1)
+    table = VersionedTable(spark, str(tmp_path / "table"), links.DAILY_KEYS)
+    job = links.maintain_daily_counts(feed, table, QUERY_SETTINGS, every="100 milliseconds")
+    job.processAllAvailable()
+    job.stop()
+    assert len(table.versions()) == 2
+    assert_matches_sql(table.read(), sql.LINK_DAILY_COUNTS, example_dir)
+
+
 def last_written(spark, table: VersionedTable, column: str) -> list:
     """The values of ``column`` in the rows that the latest update wrote."""
     update = spark.read.parquet(str(Path(table.folder, "data", table.versions()[-1])))
