@@ -1,4 +1,4 @@
-"""The command line: build the layers of a lake, or run one ready-made query."""
+"""The command line: build a lake, keep a table current from a stream, or run one query."""
 
 import argparse
 import logging
@@ -11,11 +11,17 @@ from genestrata.plans.medallion import CORE_TASKS, TASKS, RunFailedError, run_ta
 from genestrata.session import build_session
 from genestrata.settings import Settings
 from genestrata.sources.csv_export import write_csv
+from genestrata.streaming.feeds import read_feed
+from genestrata.streaming.jobs import STREAMS
+
+
+def _settings(options: argparse.Namespace) -> Settings:
+    given = {field.name: getattr(options, field.name, None) for field in fields(Settings)}
+    return Settings(**{name: value for name, value in given.items() if value is not None})
 
 
 def _run(options: argparse.Namespace) -> int:
-    given = {field.name: getattr(options, field.name) for field in fields(Settings)}
-    settings = Settings(**{name: value for name, value in given.items() if value is not None})
+    settings = _settings(options)
     print(f"To resume this run, repeat the command with --ingested-at {settings.ingested_at}")
     run = Run.open(build_session(options.master), options.data, options.lake, settings)
     try:
@@ -27,6 +33,14 @@ def _run(options: argparse.Namespace) -> int:
     return int(any(outcome.error for outcome in outcomes.values()))
 
 
+def _stream(options: argparse.Namespace) -> int:
+    spark, job = build_session(options.master), STREAMS[options.name]
+    maintain = job.prepare(spark, options.data, _settings(options))
+    feed = read_feed(spark, options.inbox, job.feed, options.max_bytes_per_batch)
+    maintain(feed, job.table(spark, options.table), every=options.every).awaitTermination()
+    return 0
+
+
 def _query(options: argparse.Namespace) -> int:
     result = QUERIES[options.name](build_session(options.master), options.data)
     if options.parquet:
@@ -46,27 +60,38 @@ def _list(_options: argparse.Namespace) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--data", required=True, help="folder of landed files or raw tables")
+    shared.add_argument("--data", required=True, help="folder of landed files or tables")
     shared.add_argument("--master", help="Spark master, unless spark-submit sets it")
+
+    switch = argparse.BooleanOptionalAction
+    writing = argparse.ArgumentParser(add_help=False, parents=[shared])
+    writing.add_argument("--ingested-at", help="time stamp of the run; by default now")
+    writing.add_argument("--target-species", help="species whose experiments are ingested")
+    writing.add_argument("--atlas-base-url", help="base address of download paths")
+    writing.add_argument("--taxon", type=int, help="species of the interactions")
+    writing.add_argument("--required-score", type=int, help="least interaction score, 0 to 1000")
+    writing.add_argument("--include-neighbors", action=switch, help="keep edges to unstudied genes")
+
     parser = argparse.ArgumentParser(prog="genestrata", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("run", parents=[shared], help="write the tables of a lake")
+    run = commands.add_parser("run", parents=[writing], help="write the tables of a lake")
     run.set_defaults(command=_run)
     run.add_argument("--lake", required=True, help="folder for the layers")
     run.add_argument("--tasks", nargs="+", choices=TASKS, default=list(CORE_TASKS))
-    run.add_argument("--ingested-at", help="time stamp of the run; by default now")
-    run.add_argument("--target-species", help="species whose experiments are ingested")
-    run.add_argument("--atlas-base-url", help="base address of download paths")
     run.add_argument("--max-experiments", type=int, help="search hits to ingest; by default all")
     run.add_argument("--max-cells-per-experiment", type=int, help="by default all")
-    run.add_argument("--taxon", type=int, help="species of the interactions")
-    run.add_argument("--required-score", type=int, help="least interaction score, 0 to 1000")
-    switch = argparse.BooleanOptionalAction
     run.add_argument("--match-null-ids", action=switch, help="pair up rows without a gene id")
-    run.add_argument("--include-neighbors", action=switch, help="keep edges to unstudied genes")
     run.add_argument("--strict", action=switch, help="fail on files left without rows")
 
+    stream = commands.add_parser("stream", parents=[writing], help="keep a table current")
+    stream.set_defaults(command=_stream)
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--inbox", required=True, help="folder in which raw rows land as Parquet")
+    stream.add_argument("--table", required=True, help="folder of the table and of its progress")
+    stream.add_argument("--every", help="such as '5 minutes'; by default catch up and end")
+    stream.add_argument("--max-bytes-per-batch", type=int, help="by default all that has landed")
+
     query = commands.add_parser("query", parents=[shared], help="run one ready-made query")
     query.set_defaults(command=_query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")

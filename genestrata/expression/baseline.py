@@ -49,7 +49,7 @@ def z_scores(expression: DataFrame) -> DataFrame:
     levels = materialize(standardized_levels(expression))
     in_use = levels.groupBy(ACCESSION).agg(F.count_distinct("comparison_label").alias("in_use"))
     return (
-        attach(levels, in_use, ACCESSION)
+        levels.join(materialize(in_use), ACCESSION)
         .withColumn("is_complete", F.col("tissues") == F.col("in_use"))
         .drop("tissues", "in_use")
     )

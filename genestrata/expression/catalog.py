@@ -59,14 +59,14 @@ def select_experiments(hits: DataFrame, experiments: DataFrame, settings: Settin
         .when(download == "", "no_download")
         .otherwise("processed")
     )
-    address = resolve_url(download, settings.atlas_base_url)
-    return described.select(
+    selection = described.select(
         *(name for name in hits.columns if name not in SEARCH_ORDER),
         F.coalesce("experiment.type", F.lit("unknown")).alias("experiment_type"),
         species.alias("species"),
         status.alias("status"),
-        F.when(status == "processed", address).alias("source_url"),
+        F.when(status == "processed", download).alias("source_url"),
     )
+    return selection.withColumn("source_url", resolve_url("source_url", settings.atlas_base_url))
 
 
 def limit_hits(hits: DataFrame, max_experiments: int | None) -> DataFrame:

@@ -41,7 +41,6 @@ def ingest_matrices(run: Run) -> Report:
 def build_expression(run: Run) -> Report:
     """Overwrite the silver table from the bronze one."""
     cells = silver.clean_bronze(run.lake.read(BRONZE, matrices.BRONZE_COLUMNS))
-    required = silver.required_columns(cells)
-    if not has_rows(cells.dropna(subset=required)):
+    if not has_rows(cells.valid()):
         run.report_empty(f"No rows of {BRONZE} are left after cleaning")
-    return {"rows": run.lake.overwrite(SILVER, silver.silver_cells(cells, required))}
+    return {"rows": run.lake.overwrite(SILVER, silver.silver_cells(cells))}

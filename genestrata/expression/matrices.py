@@ -1,6 +1,8 @@
 """Unpivoting tab-separated matrices, each under its own header, into one table of cells."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genestrata.functions.delimited import TAB, is_well_quoted, split_fields
@@ -30,21 +32,37 @@ BRONZE_COLUMNS = (
 )
 
 
-def gene_lines(lines: DataFrame, hits: DataFrame | None = None) -> DataFrame:
-    """One row per matrix line that holds cells, with its ``fields`` and the header's ``columns``.
-
-    Empty lines, ``#`` comments and lines with bad quoting are skipped, and the first other line
-    is the header. ``cells`` counts the values up to the shorter of header and line. With
-    ``hits``, only their matrices are read, once per hit, and each line has its hit's columns.
-    """
+def is_readable() -> Column:
+    """Whether a raw line is neither empty, nor a ``#`` comment, nor badly quoted."""
     line = F.col("line")
+    return (line != "") & ~line.startswith("#") & is_well_quoted(line, TAB)
+
+
+def matrix_headers(lines: DataFrame, hits: DataFrame | None = None) -> DataFrame:
+    """The ``find_headers`` of every matrix or, with ``hits``, of every hit's matrix."""
     lines = lines.select(F.col("accession").alias(ACCESSION), "line_no", "line")
-    is_readable = (line != "") & ~line.startswith("#") & is_well_quoted(line, TAB)
-    headers = find_headers(lines, ACCESSION, TAB, is_readable)
-    headers = materialize(headers if hits is None else headers.join(hits, ACCESSION))
-    is_body = is_readable & (F.col("line_no") > F.col("header_line_no"))
+    headers = find_headers(lines, ACCESSION, TAB, is_readable())
+    return headers if hits is None else headers.join(hits, ACCESSION)
+
+
+def gene_lines(
+    lines: DataFrame, headers: DataFrame | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row per readable line that holds cells, with its ``fields`` and its header's columns.
+
+    ``cells`` counts the values up to the shorter of header and line. ``headers`` are stored
+    ``matrix_headers``, and a matrix is read once for each; by default they are found in ``lines``.
+    ``keep`` names further columns of ``lines`` to carry along.
+    """
+    if headers is None:
+        headers = materialize(matrix_headers(lines).drop("last_line"))
+    body = (
+        lines.select(F.col("accession").alias(ACCESSION), "line_no", "line", *keep)
+        .join(headers, ACCESSION)
+        .where(is_readable() & (F.col("line_no") > F.col("header_line_no")))
+    )
     return (
-        with_computed(lines.join(headers, ACCESSION).where(is_body), fields=split_fields(line, TAB))
+        with_computed(body, fields=split_fields("line", TAB))
         .withColumns(
             {
                 "gene_id": F.get("fields", 0),
@@ -90,5 +108,6 @@ def bronze_cells(
     lines: DataFrame, hits: DataFrame, ingested_at: str, max_cells: int | None = None
 ) -> DataFrame:
     """The bronze expression table: every cell of every hit's matrix, as text, untouched."""
-    kept = limit_cells(gene_lines(lines, hits), "hit_rank", max_cells)
+    headers = materialize(matrix_headers(lines, hits).drop("last_line"))
+    kept = limit_cells(gene_lines(lines, headers), "hit_rank", max_cells)
     return unpivot(kept).withColumn("ingested_at", F.lit(ingested_at)).select(*BRONZE_COLUMNS)

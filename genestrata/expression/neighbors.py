@@ -21,7 +21,7 @@ from genestrata.operators.selection import top_per_group
 
 _HYPERPLANES = 62
 _FIRST_ORDERS = 3
-_ROWS_PER_SLAB = 256
+_ROWS_PER_SLAB = 32
 
 # An experiment is settled once doubling its orders replaces at most this share of neighbours.
 # What is still missed then is about the square of that share.
@@ -31,13 +31,18 @@ _SETTLED_SHARE = 0.08
 @runs_on_executors
 def _closest(unit_profiles: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """For each row, the places of the ``count`` other rows nearest to it, and the cosines."""
-    places, cosines = [], []
+    shape = len(unit_profiles), count
+    places, cosines = np.empty(shape, dtype=int), np.empty(shape)
     for start in range(0, len(unit_profiles), _ROWS_PER_SLAB):
-        slab = unit_profiles[start : start + _ROWS_PER_SLAB] @ unit_profiles.T
+        rows = slice(start, start + _ROWS_PER_SLAB)
+        slab = unit_profiles[rows] @ unit_profiles.T
         np.fill_diagonal(slab[:, start:], -np.inf)
-        places.append(np.argpartition(slab, -count, axis=1)[:, -count:].copy())
-        cosines.append(np.take_along_axis(slab, places[-1], axis=1))
-    return np.concatenate(places), np.concatenate(cosines).clip(-1, 1)
+        # For so few neighbours, taking the maximum again and again beats a partial sort.
+        for rank in range(count):
+            best = np.arange(len(slab)), slab.argmax(axis=1)
+            places[rows, rank], cosines[rows, rank] = best[1], slab[best]
+            slab[best] = -np.inf
+    return places, cosines.clip(-1, 1)
 
 
 def _search_blocks(genes: DataFrame, block_keys: list[str], count: int) -> DataFrame:
@@ -82,7 +87,9 @@ def _search_orders(genes: DataFrame, orders: range, count: int, block_rows: int)
 
 def _keep_best(found: DataFrame, count: int) -> DataFrame:
     """Each gene's best distinct neighbours. On a tie the one from the earlier attempt stays."""
-    distinct = found.groupBy(*GENE, "neighbor_gene_id").agg(
+    # A gene has only `count` rows per order, so one shuffle by gene serves both steps.
+    by_neighbor = found.repartition(*GENE).groupBy(*GENE, "neighbor_gene_id")
+    distinct = by_neighbor.agg(
         F.max("correlation").alias("correlation"), F.min("attempt").alias("attempt")
     )
     best_first = [F.rint(F.col("correlation") * 1e10).desc(), "attempt", "neighbor_gene_id"]

@@ -24,16 +24,19 @@ from genestrata.plans.medallion import build_table
 from genestrata.session import concurrently
 from genestrata.settings import DEFAULT_MAX_CELLS_PER_EXPERIMENT, QUERY_SETTINGS, Settings
 from genestrata.sources.files import read_raw
+from genestrata.sources.lake import Lake
 from genestrata.sources.schemas import ATLAS_EXPERIMENTS, ATLAS_MATRIX_LINES, ATLAS_SEARCH_PAGES
 from genestrata.studies import jobs as study_jobs
 from genestrata.studies.queries import load_studies_and_panels
 
 
-def load_first_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_first_hits(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The experiments that are ingested, each once."""
     hits = catalog.first_hits(read_raw(spark, data_dir, ATLAS_SEARCH_PAGES))
     experiments = read_raw(spark, data_dir, ATLAS_EXPERIMENTS)
-    return catalog.processed(catalog.select_experiments(hits, experiments, QUERY_SETTINGS))
+    return catalog.processed(catalog.select_experiments(hits, experiments, settings))
 
 
 def _load_clean_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +45,10 @@ def _load_clean_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_expression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver expression rows, without storing any layer."""
+    """The silver expression rows: as stored if the folder has them, else from raw lines."""
+    lake = Lake(spark, data_dir)
+    if lake.has(jobs.SILVER):
+        return lake.read(jobs.SILVER)
     return silver.silver_cells(_load_clean_cells(spark, data_dir))
 
 

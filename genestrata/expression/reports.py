@@ -56,8 +56,8 @@ def cleaning_audit(lines: DataFrame, first_hits: DataFrame) -> DataFrame:
     Further hits of an accession only repeat the cells of its first, so they are multiplied in.
     """
     hits = first_hits.withColumn("as_landed", F.col(ACCESSION))
-    cells = silver.clean_matrices(lines, hits, ingested_at="")
-    is_valid = F.isnotnull(F.concat(*silver.required_columns(cells)))
+    cells, required = silver.clean_matrices(lines, hits, ingested_at="")
+    is_valid = F.isnotnull(F.concat(*required))
     times = F.max("times_found")
     seen = cells.groupBy("as_landed").agg(
         (F.count("*") * times).alias("bronze_rows"),

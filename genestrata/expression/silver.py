@@ -1,16 +1,20 @@
 """Bronze to silver: one clean value per experiment, gene and comparison."""
 
-from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genestrata.expression.matrices import gene_lines, unpivot
+from genestrata.expression.matrices import ACCESSION, gene_lines, matrix_headers, unpivot
+from genestrata.functions.delimited import TAB, first_field, split_fields
 from genestrata.functions.numbers import number
-from genestrata.functions.text import NULL_MARKERS, cleaned
+from genestrata.functions.text import clean_cell, trimmed
 from genestrata.operators.cleaning import clean_text_columns, drop_incomplete_rows, filled_columns
 from genestrata.operators.projection import with_computed
+from genestrata.operators.scratch import materialize, materialize_measured
 from genestrata.operators.selection import top_per_group
+from genestrata.session import concurrently
 
 CELL_KEY = ("experiment_accession", "gene_id", "comparison_label")
 INPUT_ORDER = ("hit_rank", "line_no", "position")
@@ -18,6 +22,8 @@ INPUT_ORDER = ("hit_rank", "line_no", "position")
 # A cell needs these too, unless no cell of the whole table has them.
 CELL_CONTENT = ("gene_name", "expression_value")
 
+_DESCRIPTIONS = ("experiment_type", "species", "source_url", "ingested_at")
+
 SILVER_COLUMNS = (
     "experiment_accession",
     "experiment_type",
@@ -32,51 +38,99 @@ SILVER_COLUMNS = (
 )
 
 
-def clean_cell(text: Column | str) -> Column:
-    """A text of the expression table: trimmed, and null for null markers and missing words."""
-    return cleaned(text, exact_markers=NULL_MARKERS)
+class CleanCells(NamedTuple):
+    """Cleaned cells, none dropped yet, and the columns without which a cell is incomplete."""
+
+    rows: DataFrame
+    required: tuple[str, ...]
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "CleanCells":
+        """Look at ``rows`` to see which columns are required."""
+        return cls(rows, (*CELL_KEY, *filled_columns(rows, CELL_CONTENT)))
 
+    def valid(self) -> DataFrame:
+        """The cells that have all required columns."""
+        return drop_incomplete_rows(self.rows, self.required)
 
-def clean_bronze(bronze: DataFrame) -> DataFrame:
-    """Clean the key and content of bronze cells. No row is dropped yet."""
-    return with_computed(bronze, **{name: clean_cell(name) for name in CELL_KEY + CELL_CONTENT})
 
+def clean_bronze(bronze: DataFrame) -> CleanCells:
+    """Clean every text of the bronze cells."""
+    cells = with_computed(bronze, **{name: clean_cell(name) for name in CELL_KEY + CELL_CONTENT})
+    return CleanCells.of(clean_text_columns(cells, _DESCRIPTIONS, clean_cell))
 
-def clean_matrices(lines: DataFrame, hits: DataFrame, ingested_at: str) -> DataFrame:
-    """``clean_bronze`` straight from matrix lines: what a line's cells share is cleaned once."""
-    per_line = {name: clean_cell(name) for name in ("experiment_accession", "gene_id", "gene_name")}
-    per_cell = {name: clean_cell(name) for name in ("comparison_label", "expression_value")}
-    cells = unpivot(with_computed(gene_lines(lines, hits), **per_line))
-    return with_computed(cells, **per_cell).withColumn("ingested_at", F.lit(ingested_at))
+
+def _clean_headers(lines: DataFrame, hits: DataFrame, ingested_at: str) -> tuple[DataFrame, bool]:
+    """The stored headers of the hits' matrices, with all that their cells share cleaned.
+
+    Also tells whether the last line of some matrix starts with a cell that has name and value.
+    """
+    stamped = matrix_headers(lines, hits).withColumn("ingested_at", F.lit(ingested_at))
+    last_fields = split_fields("last_line", TAB)
+    last_content = F.transform(F.array(F.get(last_fields, 1), F.get(last_fields, 2)), clean_cell)
+    shows_content = (F.size("columns") > 2) & F.forall(last_content, F.isnotnull)
+    headers, seen = materialize_measured(
+        clean_text_columns(stamped, _DESCRIPTIONS, clean_cell)
+        .withColumns({"columns": F.transform("columns", clean_cell), "is_shown": shows_content})
+        .withColumn("has_repeated_label", F.size(F.array_distinct("columns")) < F.size("columns"))
+        .drop("last_line"),
+        shown=F.count_if("is_shown"),
+    )
+    return headers, seen["shown"] > 0
 
 
-def required_columns(cells: DataFrame) -> list[str]:
-    """The columns without which one of these cleaned cells is dropped."""
-    return [*CELL_KEY, *filled_columns(cells, CELL_CONTENT)]
+def _flag_repeated_genes(lines: DataFrame) -> DataFrame:
+    """Add ``is_repeated_gene`` to raw lines. Genes go by hash, so a flag may be a false alarm."""
+    gene = F.xxhash64(trimmed("accession"), trimmed(first_field("line", TAB)))
+    keyed = lines.withColumn("_gene", gene)
+    repeated = materialize(keyed.groupBy("_gene").count().where(F.col("count") > 1))
+    return keyed.join(repeated, "_gene", "left").select(
+        *lines.columns, F.isnotnull("count").alias("is_repeated_gene")
+    )
+
+
+def clean_matrices(lines: DataFrame, hits: DataFrame, ingested_at: str) -> CleanCells:
+    """``clean_bronze`` straight from matrix lines, for ``hits`` that name each accession once.
+
+    What cells share is cleaned only once. And ``may_repeat`` is false for the great majority of
+    cells whose gene and label both occur once in their matrix, which spares them a shuffle.
+    """
+    (headers, has_content), flagged = concurrently(
+        lines.sparkSession,
+        partial(_clean_headers, lines, hits, ingested_at),
+        partial(_flag_repeated_genes, lines.select("accession", "line_no", "line")),
+    )
+    per_line = {name: clean_cell(name) for name in (ACCESSION, "gene_id", "gene_name")}
+    clean_lines = with_computed(gene_lines(flagged, headers, ["is_repeated_gene"]), **per_line)
+    may_repeat = F.col("is_repeated_gene") | F.col("has_repeated_label")
+    cells = unpivot(clean_lines.withColumn("may_repeat", may_repeat))
+    cells = with_computed(cells, expression_value=clean_cell("expression_value"))
+    return CleanCells(cells, CELL_KEY + CELL_CONTENT) if has_content else CleanCells.of(cells)
 
 
 def keep_first(cells: DataFrame) -> DataFrame:
-    """The first cell per key, in input order."""
-    return top_per_group(cells, CELL_KEY, INPUT_ORDER, 1, "_rank").drop("_rank")
+    """The first cell per key, in input order. Cells whose ``may_repeat`` is false pass unseen."""
+    if "may_repeat" not in cells.columns:
+        return top_per_group(cells, CELL_KEY, INPUT_ORDER, 1, "_rank").drop("_rank")
+    single, rivals = (cells.where(F.col("may_repeat") == flag) for flag in (False, True))
+    return single.drop("may_repeat").unionByName(keep_first(rivals.drop("may_repeat")))
 
 
-def first_valid_cells(cells: DataFrame, required: Sequence[str] | None = None) -> DataFrame:
+def first_valid_cells(cells: CleanCells) -> DataFrame:
     """Drop incomplete cells, and only then keep the first per key, with its ``INPUT_ORDER``."""
-    valid = drop_incomplete_rows(cells, required_columns(cells) if required is None else required)
-    descriptions = ("experiment_type", "species", "source_url", "ingested_at")
     return (
-        clean_text_columns(keep_first(valid), descriptions, clean_cell)
+        keep_first(cells.valid())
         .withColumn("expression_value_numeric", number("expression_value"))
         .select(*INPUT_ORDER, *SILVER_COLUMNS)
     )
 
 
-def silver_cells(cells: DataFrame, required: Sequence[str] | None = None) -> DataFrame:
+def silver_cells(cells: CleanCells) -> DataFrame:
     """The silver expression table of cleaned cells. Text such as ``1,2,3`` has no number."""
-    return first_valid_cells(cells, required).drop(*INPUT_ORDER)
+    return first_valid_cells(cells).drop(*INPUT_ORDER)
 
 
-def preview(cells: DataFrame, count: int = 10) -> DataFrame:
+def preview(cells: CleanCells, count: int = 10) -> DataFrame:
     """The first ``count`` rows of the silver table in input order, numbered from 1."""
     first = first_valid_cells(cells).orderBy(*INPUT_ORDER).limit(count)
     in_order = F.sort_array(F.collect_list(F.struct(*first.columns)))

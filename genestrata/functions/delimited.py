@@ -26,10 +26,13 @@ def is_well_quoted(line: Column | str, separator: str) -> Column:
     return ~line.contains('"') | line.rlike(rf"\A{field}(?:{separator}{field})*+\z")
 
 
+def _unescaped(text: Column) -> Column:
+    return F.replace(text, F.lit('""'), F.lit('"'))
+
+
 def _unquoted(field: Column) -> Column:
     inside = F.substring(field, 2, F.length(field) - 2)
-    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unescaped).otherwise(field)
+    return F.when(field.startswith('"'), _unescaped(inside)).otherwise(field)
 
 
 def split_fields(line: Column | str, separator: str) -> Column:
@@ -44,3 +47,12 @@ def split_fields(line: Column | str, separator: str) -> Column:
     return F.when(line.contains('"'), F.transform(fields, _unquoted)).otherwise(
         F.split(line, separator, -1)
     )
+
+
+def first_field(line: Column | str, separator: str) -> Column:
+    """The first of a well-quoted line's ``split_fields``, without splitting the rest."""
+    line = as_column(line)
+    quoted = F.regexp_extract(line, r'\A"([^"]*+(?:""[^"]*+)*+)', 1)
+    return F.when(line.startswith('"'), _unescaped(quoted)).otherwise(
+        F.substring_index(line, separator, 1)
+    )

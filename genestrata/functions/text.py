@@ -51,14 +51,31 @@ def _any_of(words: Iterable[str]) -> str:
     return "|".join(re.escape(word) for word in words)
 
 
+def _starts_visibly(text: Column) -> Column:
+    return text.between("!", "~")
+
+
+def _is_unpadded(text: Column) -> Column:
+    """Whether both ends are visible ASCII. The last byte is found without decoding the rest."""
+    return _starts_visibly(text) & text.cast("binary").substr(-1, 1).between(b"!", b"~")
+
+
 def trimmed(text: Column | str) -> Column:
-    """``text`` without leading and trailing white space; ``F.trim`` knows only plain spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """``text`` without leading and trailing white space; ``F.trim`` knows only plain spaces.
+
+    Seeing that there is no padding costs far less than trimming, so a column given by name is
+    checked first. An expression is not, as the check would compute it several times.
+    """
+    stripped = F.btrim(text, F.lit(WHITE_SPACE))
+    if isinstance(text, str):
+        return F.when(_is_unpadded(F.col(text)), F.col(text)).otherwise(stripped)
+    return stripped
 
 
 def is_filled(text: Column | str) -> Column:
     """Whether ``text`` holds anything but white space. Null for null."""
-    return as_column(text).rlike(rf"(?s)\A{SPACE}*+.")
+    text = as_column(text)
+    return _starts_visibly(text) | text.rlike(rf"(?s)\A{SPACE}*+.")
 
 
 def null_if_blank(text: Column | str) -> Column:
@@ -81,12 +98,21 @@ def cleaned(
 
     Text that is one of ``exact_markers`` before trimming is null as well.
     """
-    no_marker = rf"(?!(?:{_any_of(exact_markers)})\z)" if exact_markers else ""
-    no_word = rf"(?!(?i:{_any_of(missing_words)}){SPACE}*+\z)"
-    # Most cells are clean already, and seeing that costs less than trimming them.
-    is_clean = F.rlike(text, F.lit(rf"(?s)\A(?=[!-~]){no_marker}{no_word}.*+(?<=[!-~])"))
-    is_present = F.rlike(text, F.lit(rf"\A{no_marker}{SPACE}*+{no_word}"))
-    return F.when(is_clean, as_column(text)).when(is_present, trimmed(text))
+    text = as_column(text)
+    is_present = text.rlike(rf"\A{SPACE}*+(?!(?i:{_any_of(missing_words)}){SPACE}*+\z)")
+
+    # Most cells show by their two ends that they need neither the pattern nor trimming.
+    is_clean = _is_unpadded(text)
+    initials = "".join(word[:1] for word in missing_words)
+    for initial in sorted(set(initials.lower() + initials.upper())):
+        is_clean &= ~text.startswith(initial)
+    value = F.when(is_clean, text).when(is_present, trimmed(text))
+    return F.when(~text.isin(*exact_markers), value) if exact_markers else value
+
+
+def clean_cell(text: Column | str) -> Column:
+    """A cell of an exported table: trimmed, and null for null markers and missing words."""
+    return cleaned(text, exact_markers=NULL_MARKERS)
 
 
 def folded(text: Column | str) -> Column:

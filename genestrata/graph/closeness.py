@@ -7,6 +7,7 @@ HyperLogLog estimate, it does not depend on the order in which bitmaps are merge
 """
 
 import math
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -17,16 +18,23 @@ from genestrata.operators.scratch import until_stable
 
 _BITS_PER_LEVEL = 256
 _BITS_PER_WORD = 64
+_CURVE_DEGREE = 10
 
 
-def _size_by_set_bits(levels: int) -> Column:
-    """An array that gives, for each number of set bits, the set size at which it is expected."""
+def _size_curve(levels: int, largest: int) -> np.ndarray:
+    """A polynomial in the share of set bits that gives the logarithm of members per set bit."""
     level_shares = 0.5 ** np.minimum(np.arange(1, levels + 1), levels - 1)
-    sizes = np.geomspace(1, 8 * _BITS_PER_LEVEL * 2.0**levels, 8192)
+    sizes = np.geomspace(1, 1.5 * max(largest, _BITS_PER_LEVEL), 1024)
     still_clear = np.exp(np.outer(sizes, np.log1p(-level_shares / _BITS_PER_LEVEL)))
-    expected_bits = _BITS_PER_LEVEL * (1 - still_clear).sum(axis=1)
-    table = np.interp(np.arange(levels * _BITS_PER_LEVEL + 1), expected_bits, sizes)
-    return F.split(F.lit(",".join(f"{size:.6g}" for size in table)), ",").cast("array<double>")
+    share = (1 - still_clear).mean(axis=1)
+    return np.polyfit(share, np.log(sizes / (share * levels * _BITS_PER_LEVEL)), _CURVE_DEGREE)
+
+
+def _estimated_size(levels: int, largest: int) -> Column:
+    """The size of a set of up to ``largest`` members at which its ``set_bits`` are expected."""
+    share = F.col("set_bits") / (levels * _BITS_PER_LEVEL)
+    curve = reduce(lambda high, low: high * share + low, _size_curve(levels, largest).tolist())
+    return F.col("set_bits") * F.exp(curve)
 
 
 def _own_bit(levels: int) -> Column:
@@ -44,26 +52,34 @@ def harmonic_closeness(graph: Graph) -> DataFrame:
         "id",
         "0 AS hops",
         "1 AS set_bits",
+        "1D AS reached",
         "0D AS closeness",
+        "true AS changed",
         *(
             f"if(bit div {_BITS_PER_WORD} = {place}, shiftleft(1L, bit), 0L) AS {word}"
             for place, word in enumerate(words)
         ),
     )
 
-    sizes = _size_by_set_bits(levels)
-    set_bits = F.expr(" + ".join(f"bit_count(bit_or({word}))" for word in words))
-    hops, neighbors = own("hops") + 1, F.count("*") - 1
-    newly_reached = F.when(hops == 1, neighbors).otherwise(sizes[set_bits] - sizes[own("set_bits")])
-    update = (
+    merge = (
         *(F.expr(f"bit_or({word}) AS {word}") for word in words),
-        hops.alias("hops"),
-        set_bits.alias("set_bits"),
-        (own("closeness") + newly_reached / hops).alias("closeness"),
-        (set_bits > own("set_bits")).alias("changed"),
+        *(own(name).alias(f"old_{name}") for name in ("set_bits", "reached", "closeness")),
+        (own("hops") + 1).alias("hops"),
+        (F.count("*") - 1).alias("neighbors"),
     )
-    grown = until_stable(
-        start.withColumn("changed", F.lit(True)),
-        lambda state: graph.send(state, "changed").groupBy("id").agg(*update),
+    set_bits = F.expr(" + ".join(f"bit_count({word})" for word in words)).alias("set_bits")
+    reached, hops = _estimated_size(levels, graph.node_count), F.col("hops")
+    newly_reached = F.when(hops == 1, F.col("neighbors")).otherwise(reached - F.col("old_reached"))
+    update = (
+        F.expr("* EXCEPT (old_set_bits, old_reached, old_closeness, neighbors)"),
+        reached.alias("reached"),
+        (F.col("old_closeness") + newly_reached / hops).alias("closeness"),
+        (F.col("set_bits") > F.col("old_set_bits")).alias("changed"),
     )
+
+    def step(state: DataFrame) -> DataFrame:
+        merged = graph.send(state, "changed").groupBy("id").agg(*merge)
+        return merged.select("*", set_bits).select(*update)
+
+    grown = until_stable(start, step, steps_per_save=3)
     return graph.nodes.join(grown, "id").select("name", "closeness")

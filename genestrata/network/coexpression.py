@@ -7,7 +7,6 @@ from genestrata.expression.baseline import LEAST_DEVIATION, TISSUE
 from genestrata.functions.aggregates import correlation
 from genestrata.network.links import PAIR
 from genestrata.network.resolution import best_hits
-from genestrata.operators.joins import attach
 from genestrata.operators.scratch import materialize
 
 
@@ -22,7 +21,7 @@ def edge_coexpression(
     """
     proteins = best_hits(hits).select(F.col("term").alias("gene_name"), "string_id")
     levels = materialize(
-        attach(scores, proteins, "gene_name")
+        scores.join(materialize(proteins), "gene_name")
         .groupBy("string_id", *TISSUE)
         .agg(F.avg("z_score").alias("level"))
     )

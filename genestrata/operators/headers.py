@@ -10,13 +10,19 @@ from genestrata.operators.projection import with_computed
 def find_headers(lines: DataFrame, source: str, separator: str, is_readable: Column) -> DataFrame:
     """Per ``source``: the ``header_line_no`` of its first readable line, and its ``columns``.
 
-    Both are null if no line is readable. Each task keeps one candidate per file, so a long file
-    costs the shuffle no more than a short one.
+    ``last_line`` is its last readable line, unless that is the header. All are null
+    if no line is readable. Each task keeps only its own candidates per file, so a long file costs
+    the shuffle no more than a short one.
     """
-    header = F.min_by("line", "candidate").alias("header")
+    has_body = F.min("candidate") < F.max("candidate")
     return (
         with_computed(lines, candidate=F.when(is_readable, F.col("line_no")))
         .groupBy(source)
-        .agg(F.min("candidate").alias("header_line_no"), header)
-        .select(source, "header_line_no", split_fields("header", separator).alias("columns"))
+        .agg(
+            F.min("candidate").alias("header_line_no"),
+            F.min_by("line", "candidate").alias("header"),
+            F.when(has_body, F.max_by("line", "candidate")).alias("last_line"),
+        )
+        .withColumn("columns", split_fields("header", separator))
+        .drop("header")
     )

@@ -17,7 +17,9 @@ def attach(
     own. An aggregate on the join keys is already partitioned by them and gets none, so the hot
     key would land in one task. Partitioning the lookup by a hash of the keys prevents that, and
     unlike dealing its rows out in turn, it comes out the same when a lost task is run again.
-    Spark still broadcasts the lookup if its measured size allows.
+
+    Spark still broadcasts the lookup if its measured size allows, but by then it has begun to
+    shuffle ``rows``. Where they dwarf the lookup, store that first and use a plain join.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     return rows.join(lookup.repartition(F.xxhash64(*keys)), keys, how)

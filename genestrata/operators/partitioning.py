@@ -1,7 +1,9 @@
-"""Giving every core a share of work that is heavy for its few bytes."""
+"""Dealing rows out to tasks where Spark's own choice, which goes by bytes, would be poor."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+_LINES_PER_BLOCK = 100_000
 _TRIVIAL_BYTES = 100 * 2**10
 _BUSY_BYTES_PER_CORE = 32 * 2**20
 
@@ -22,3 +24,8 @@ def spread(scan: DataFrame, *identity: str) -> DataFrame:
     size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     is_worth_it = _TRIVIAL_BYTES < size < cores * _BUSY_BYTES_PER_CORE
     return scan.repartition(cores, *identity) if is_worth_it else scan
+
+
+def by_source(lines: DataFrame, source: str) -> DataFrame:
+    """Bring the lines of each short ``source`` together, and deal out long ones in blocks."""
+    return lines.repartition(F.col(source), F.floor(F.col("line_no") / _LINES_PER_BLOCK))

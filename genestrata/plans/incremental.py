@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genestrata.expression import silver as expression
+from genestrata.functions.text import clean_cell
 from genestrata.network import links as network
-from genestrata.operators.scratch import materialize, materialize_measured
+from genestrata.operators.scratch import materialize
 from genestrata.sources.versioned import VersionedTable
 from genestrata.studies import routing
 from genestrata.studies.bronze import parse_lines
@@ -49,14 +50,14 @@ def replace_experiments(
     experiments too; then nothing is written and the result is false.
     """
     cells = expression.clean_matrices(lines, hits, ingested_at)
-    everything = [*expression.CELL_KEY, *expression.CELL_CONTENT]
+    everything = expression.CELL_KEY + expression.CELL_CONTENT
     untouched = table.exists() and table.read().join(changed, [*table.keys], "left_anti").first()
     if untouched:
         is_proven = all(untouched[name] is not None for name in everything)
     else:
-        is_proven = expression.required_columns(cells) == everything
+        is_proven = cells.required == everything
     if is_proven:
-        table.replace(changed, expression.silver_cells(cells, everything))
+        table.replace(changed, expression.silver_cells(cells._replace(required=everything)))
     return is_proven
 
 
@@ -76,7 +77,7 @@ def refresh_expression(
     ingested_at: str,
 ) -> None:
     """Insert, update and delete the stored cells of each experiment with one of ``new_lines``."""
-    accession = expression.clean_cell("accession")
+    accession = clean_cell("accession")
     changed = materialize(
         new_lines.select("accession").distinct().select(accession.alias("experiment_accession"))
     )
@@ -95,15 +96,14 @@ def upsert_best(table: VersionedTable, arrived: DataFrame, score: str = "score")
         table.overwrite(arrived)
         return
     standing = F.struct((-F.col(score)).alias("doubt"), "link_seq")
-    stored = table.read().select(*table.keys, standing.alias("stored"))
-    better, seen = materialize_measured(
-        arrived.join(stored, [*table.keys], "left")
-        .where(F.isnull("stored") | (standing < F.col("stored")))
-        .select(*arrived.columns),
-        changes=F.count("*"),
+    # Stored, the arrived rows have a known size: while they are few, the table is not shuffled.
+    arrived, keys = materialize(arrived), list(table.keys)
+    unbeaten = (
+        table.read()
+        .join(arrived.select(*keys, standing.alias("challenger")), keys)
+        .where(standing <= F.col("challenger"))
     )
-    if seen["changes"]:
-        table.replace(better, better)
+    table.upsert(arrived.join(unbeaten, keys, "left_anti").select(*arrived.columns))
 
 
 def expression_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -3,12 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from genestrata.operators.scratch import materialize
-from genestrata.samples import characteristics, cohorts, records, silver, tissue_model
+from genestrata.samples import characteristics, cohorts, jobs, records, silver, tissue_model
 from genestrata.settings import QUERY_SETTINGS
 from genestrata.sources.files import read_raw
+from genestrata.sources.lake import Lake
 from genestrata.sources.schemas import SOFT_LINES
 
 
+def load_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver sample rows: as stored if the folder has them, else straight from raw lines."""
+    lake = Lake(spark, data_dir)
+    return lake.read(jobs.SILVER) if lake.has(jobs.SILVER) else silver_samples(spark, data_dir)
+
+
 def soft_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every attribute of every sample record."""
     return records.sample_attributes(read_raw(spark, data_dir, SOFT_LINES))
@@ -46,14 +53,14 @@ def characteristic_key_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples behind each series."""
-    return cohorts.series_summary(silver_samples(spark, data_dir))
+    return cohorts.series_summary(load_samples(spark, data_dir))
 
 
 def sample_cohort_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample counts by tissue, clinical status and gender, with all subtotals."""
-    return cohorts.cohort_cube(silver_samples(spark, data_dir))
+    return cohorts.cohort_cube(load_samples(spark, data_dir))
 
 
 def sample_tissue_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample's tissue as inferred from its free text, next to the one it states."""
-    return tissue_model.evaluate(silver_samples(spark, data_dir))
+    return tissue_model.evaluate(load_samples(spark, data_dir))

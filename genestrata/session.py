@@ -12,6 +12,8 @@ RUNTIME_DEFAULTS = {
     # Split a skewed join even if that costs one more shuffle: one study, matrix or protein can
     # hold a third of the rows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting where every partition of one side is measured this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM never compiles longer methods, so a stage generated as one would run ten times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Text shuffles in few bytes for the work it takes, so small partitions are still worth a task.
@@ -23,6 +25,8 @@ RUNTIME_DEFAULTS = {
 STARTUP_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise every stream has a class loader of its own and compiles all its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genestrata.operators.ordered import with_place
+from genestrata.operators.scratch import materialize_measured
 from genestrata.sources import schemas
 from genestrata.sources.text_files import decoded_file_name, require_folder
 
@@ -71,14 +72,17 @@ def _read_records(
         decoded_file_name().alias("file_name"),
         F.when(is_array, F.from_json("value", f"array<struct<{record_type}>>")).alias("records"),
     )
-    answers = with_place(answers, [F.length("file_name"), "file_name"], "answer_no")
-
-    corrupt = answers.where(F.col("records").isNull()).select("file_name")
-    if skipped := corrupt.count():
-        names = ", ".join(row.file_name for row in corrupt.take(_NAMES_IN_WARNING))
-        logger.warning("Skipped %d corrupt answers in %s: %s", skipped, folder, names)
-
-    return answers.select("answer_no", F.posexplode("records").alias("place", "record")).select(
+    is_corrupt = F.col("records").isNull()
+    answers, seen = materialize_measured(answers, corrupt=F.count_if(is_corrupt))
+    if seen["corrupt"]:
+        examples = answers.where(is_corrupt).select("file_name").take(_NAMES_IN_WARNING)
+        names = ", ".join(row.file_name for row in examples)
+        logger.warning("Skipped %d corrupt answers in %s: %s", seen["corrupt"], folder, names)
+
+    # Only the names are sorted to number the answers; their records stay where they are.
+    received = [F.length("file_name"), "file_name"]
+    numbered = answers.join(with_place(answers[["file_name"]], received, "answer_no"), "file_name")
+    return numbered.select("answer_no", F.posexplode("records").alias("place", "record")).select(
         (F.shiftleft(F.col("answer_no") - 1, 31) + F.col("place") + 1).alias(sequence),
         *(F.col(f"record.{field}").alias(name) for field, name in fields.items()),
     )

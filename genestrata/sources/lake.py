@@ -11,11 +11,10 @@ from genestrata import filesystem
 from genestrata.errors import MissingInputError
 from genestrata.operators.cleaning import require_columns
 from genestrata.operators.scratch import scratch_folder
+from genestrata.session import prepare
 
 LAYERS = ("bronze", "silver", "gold", "quarantine", "export")
 
-_LINES_PER_BLOCK = 100_000
-
 
 def layer_of(table: str) -> str:
     """The layer that a table's name starts with."""
@@ -53,7 +52,7 @@ class Lake:
         """Read ``table``; fail if it, or one of the ``required`` columns, is missing."""
         if not self.has(table):
             raise MissingInputError(f"the table {table} has not been written to {self.folder}")
-        return require_columns(self.spark.read.parquet(self.path(table)), required, table)
+        return require_columns(prepare(self.spark).read.parquet(self.path(table)), required, table)
 
     def overwrite(self, table: str, rows: DataFrame) -> int:
         """Replace ``table`` and return its number of rows. An empty table keeps its columns."""
@@ -68,16 +67,17 @@ class Lake:
     ) -> dict[str, Any]:
         """Write one output per value of ``source`` and leave the other sources' outputs alone.
 
-        A short source becomes one file; a long one is written by many tasks, by ``line_no``.
-        Returns the number of ``lines`` written and the other named aggregates of them.
+        Every task writes a file for each source that it holds, so ``rows`` should be dealt out by
+        source. Returns the number of ``lines`` written and the other named aggregates of them.
         """
         written = Observation()
         aggregates = {"lines": F.count("*"), **measures}
+        # Sparing other sources costs one more rename per source, which a first write can skip.
+        is_first_write = not filesystem.exists(self.spark, self.path(table))
         (
-            rows.repartition(F.col(source), F.floor(F.col("line_no") / _LINES_PER_BLOCK))
-            .observe(written, *(value.alias(name) for name, value in aggregates.items()))
+            rows.observe(written, *(value.alias(name) for name, value in aggregates.items()))
             .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path(table), mode="overwrite", partitionBy=source)
+            .parquet(self.path(table), "append" if is_first_write else "overwrite", source)
         )
         filesystem.touch(self.spark, self._success_marker(table))
         return written.get

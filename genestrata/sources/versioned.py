@@ -3,14 +3,15 @@
 Plain Parquet can only be overwritten, which rewrites everything and leaves nothing to read
 meanwhile. Here each update goes to a new folder and counts only once an empty marker file names
 it, so a stopped update is never seen. An update holds its new rows and the keys they replace;
-reading leaves out older rows with such keys. Stored files are never changed or removed.
+reading leaves out older rows with such keys. An update that changes nothing gets no marker.
+Stored files are never changed or removed.
 """
 
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from genestrata import filesystem
@@ -22,6 +23,11 @@ _FULL = "full"
 _PARTIAL = "partial"
 
 
+def _marked(rows: DataFrame, is_row: bool = False, is_key: bool = False) -> DataFrame:
+    """Say of stored entries whether they are rows of the table, and whether they replace any."""
+    return rows.withColumns({"_is_row": F.lit(is_row), "_is_key": F.lit(is_key)})
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A table with one writer at a time.
@@ -55,27 +61,39 @@ class VersionedTable:
         versions = self._current_versions()
         if not versions:
             raise MissingInputError(f"nothing has been stored in {self.folder}")
-        stored = self.spark.read.parquet(*(self._data_folder(name) for name in versions))
-        rows = stored.where(~F.col("_is_key"))
+        stored = self.spark.read.parquet(*map(self._data_folder, versions))
+        rows = stored.where("_is_row")
         if len(versions) > 1:
-            rows, replaced = rows.alias("old"), stored.where("_is_key").alias("new")
+            # Read by themselves, small updates are seen to be small, and the rest is not shuffled.
+            updates = self.spark.read.schema(stored.schema).parquet(
+                *map(self._data_folder, versions[1:])
+            )
+            rows, replaced = rows.alias("old"), updates.where("_is_key").alias("new")
             same_key = [F.col(f"old.{key}") == F.col(f"new.{key}") for key in self.keys]
             is_later = F.col("old._version") < F.col("new._version")
             rows = rows.join(replaced, [*same_key, is_later], "left_anti")
-        return rows.drop("_is_key", "_version")
+        return rows.drop("_is_row", "_is_key", "_version")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows.withColumn("_is_key", F.lit(False)), _FULL)
+        self._commit(_marked(rows, is_row=True), _FULL)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Remove the stored rows that have one of ``keys``, and add ``rows``."""
-        if not self.exists():
-            self.overwrite(rows)
+        replaced = _marked(keys.select(*self.keys), is_key=True)
+        self._update(rows, stack([_marked(rows, is_row=True), replaced]))
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Add ``rows`` in place of the stored ones with their keys. They are computed only once."""
+        self._update(rows, _marked(rows, is_row=True, is_key=True))
+
+    def _update(self, new_rows: DataFrame, changes: DataFrame) -> None:
+        versions = len(self._current_versions())
+        if not versions:
+            self.overwrite(new_rows)
             return
-        replaced = keys.select(*self.keys, F.lit(True).alias("_is_key"))
-        self._commit(stack([rows.withColumn("_is_key", F.lit(False)), replaced]), _PARTIAL)
-        if len(self._current_versions()) - 1 > self.max_partial_versions:
+        self._commit(changes, _PARTIAL)
+        if versions > self.max_partial_versions:
             self.overwrite(self.read())
 
     def _current_versions(self) -> list[str]:
@@ -89,5 +107,8 @@ class VersionedTable:
     def _commit(self, rows: DataFrame, kind: str) -> None:
         number = max((int(name.partition("-")[0]) for name in self.versions()), default=0) + 1
         version = f"{number:010d}-{uuid.uuid4().hex}-{kind}"
-        rows.withColumn("_version", F.lit(number)).write.parquet(self._data_folder(version))
-        filesystem.touch(self.spark, filesystem.join(self.folder, "commits", version))
+        written = Observation()
+        counted = rows.withColumn("_version", F.lit(number)).observe(written, F.count("*"))
+        counted.write.parquet(self._data_folder(version))
+        if kind == _FULL or any(written.get.values()):
+            filesystem.touch(self.spark, filesystem.join(self.folder, "commits", version))

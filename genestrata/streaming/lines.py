@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from genestrata.expression.matrices import ACCESSION
-from genestrata.expression.silver import clean_cell
-from genestrata.functions.text import trimmed
+from genestrata.functions.text import clean_cell, trimmed
 from genestrata.operators.cleaning import stack
 from genestrata.plans import incremental
 from genestrata.samples import records

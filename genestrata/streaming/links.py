@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from genestrata.functions.numbers import number
 from genestrata.network import edges, links
-from genestrata.operators.scratch import materialize
 from genestrata.plans.incremental import upsert_best
 from genestrata.settings import Settings
 from genestrata.sources.versioned import VersionedTable
@@ -67,7 +66,6 @@ def maintain_daily_counts(
     """
 
     def update(changed_days: DataFrame, _batch_id: int) -> None:
-        changed_days = materialize(changed_days)
-        table.replace(changed_days, changed_days)
+        table.upsert(changed_days)
 
     return start_updates(daily_counts(records, settings), table, update, every)

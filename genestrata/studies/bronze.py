@@ -1,7 +1,7 @@
 """Raw CSV lines to bronze: every line read under its own file's header, nothing interpreted.
 
-Files have different columns, so a bronze row holds two arrays, the header's ``columns`` and the
-line's ``cells``. One schema and one plan then serve any number of layouts, and Parquet's
+Files have different columns, so a bronze row holds its header as a ``layout`` and its line as an
+array of ``cells``. One schema and one plan then serve any number of layouts, and Parquet's
 dictionaries store the repeated header almost for free.
 """
 
@@ -18,23 +18,41 @@ from genestrata.studies import routing
 
 UNREADABLE = ("broken", "too_wide")
 
-_COMMA_IN_NAME = "\N{SMALL COMMA}"
+# How a column name is escaped inside a layout, in the order applied.
+_ESCAPES = (("%", "%25"), (COMMA, "%2C"))
+
+
+def _escaped(name: Column) -> Column:
+    for plain, escape in _ESCAPES:
+        name = F.replace(name, F.lit(plain), F.lit(escape))
+    return name
+
+
+def _unescaped(name: Column) -> Column:
+    for plain, escape in reversed(_ESCAPES):
+        name = F.replace(name, F.lit(escape), F.lit(plain))
+    return name
 
 
 def layout(columns: Column | str) -> Column:
     """Column names as one comma-separated text, in which ``cell_under`` looks them up.
 
-    Searching a text is several times cheaper than searching an array, and it happens twenty
-    times per study row.
+    Copying and searching a text is several times cheaper than an array, and a study row is
+    searched twenty times.
     """
-    without_commas = F.transform(columns, lambda name: F.translate(name, COMMA, _COMMA_IN_NAME))
-    return F.array_join(without_commas, COMMA, null_replacement="")
+    return F.array_join(F.transform(columns, _escaped), COMMA, null_replacement="")
+
+
+def column_names() -> Column:
+    """The header fields that a row's ``layout`` stands for."""
+    return F.transform(F.split("layout", COMMA), _unescaped)
 
 
 def cell_under(header: str) -> Column:
     """A data row's cell under the leftmost occurrence of ``header``; null if its file has none."""
-    name = header.replace(COMMA, _COMMA_IN_NAME)
-    return F.expr(f"get(cells, find_in_set({name!r}, layout) - 1)")
+    for plain, escape in _ESCAPES:
+        header = header.replace(plain, escape)
+    return F.expr(f"get(cells, find_in_set({header!r}, layout) - 1)")
 
 
 def is_readable() -> Column:
@@ -42,35 +60,44 @@ def is_readable() -> Column:
     return is_filled("line") & is_well_quoted("line", COMMA)
 
 
-def parse_lines(lines: DataFrame, ingested_at: str) -> DataFrame:
+def file_headers(lines: DataFrame) -> DataFrame:
+    """One row per CSV file: the ``header_line_no``, ``layout`` and ``width`` of its header."""
+    csv_lines = lines.where(routing.is_csv("file_name"))
+    return find_headers(csv_lines, "file_name", COMMA, is_readable()).select(
+        "file_name",
+        "header_line_no",
+        layout("columns").alias("layout"),
+        F.size("columns").alias("width"),
+    )
+
+
+def parse_lines(lines: DataFrame, ingested_at: str, headers: DataFrame | None = None) -> DataFrame:
     """One bronze row per line of every CSV file.
 
     ``status`` is ``blank``, ``broken`` (bad quoting), ``header`` (the first line that is
     neither), ``too_wide`` (more fields than the header) or ``data``. Only data rows have
-    ``cells``, in which null markers are null. As no line is dropped, a file without data still
-    leaves a trace.
-    """
-    csv_lines = lines.where(routing.is_csv("file_name"))
-    headers = find_headers(csv_lines, "file_name", COMMA, is_readable())
-    headers = materialize(headers.withColumn("layout", layout("columns")))
+    ``cells``. As no line is dropped, a file without data still leaves a trace.
 
-    cells = F.transform(split_fields("line", COMMA), null_if_marker)
+    ``headers`` are stored ``file_headers``; by default they are found in ``lines``. Spark knows
+    the size of a stored table, so while that allows a broadcast, the lines are never shuffled.
+    """
+    if headers is None:
+        headers = materialize(file_headers(lines))
     split = with_computed(
-        csv_lines.join(headers, "file_name", "left"),
-        cells=F.when(is_well_quoted("line", COMMA), cells),
+        lines.where(routing.is_csv("file_name")).join(headers, "file_name"),
+        cells=F.when(is_well_quoted("line", COMMA), split_fields("line", COMMA)),
     )
     status = (
         F.when(~is_filled("line"), "blank")
         .when(F.isnull("cells"), "broken")
         .when(F.col("line_no") == F.col("header_line_no"), "header")
-        .when(F.size("cells") > F.size("columns"), "too_wide")
+        .when(F.size("cells") > F.col("width"), "too_wide")
         .otherwise("data")
     )
     return with_computed(split, status=status).select(
         routing.bronze_name("file_name").alias("bronze_source_file"),
         "line_no",
         "status",
-        "columns",
         "layout",
         F.when(F.col("status") == "data", F.col("cells")).alias("cells"),
         "line",
@@ -89,34 +116,35 @@ def data_rows(bronze: DataFrame) -> DataFrame:
 
 
 def to_table(bronze: DataFrame, file_name: str) -> DataFrame:
-    """One raw file's bronze output as an ordinary table, with the file's own columns."""
+    """One raw file's bronze output as a table with its own columns. Null markers are null."""
     rows = bronze.where(F.col("bronze_source_file") == routing.BRONZE_PREFIX + file_name)
-    header = rows.select("columns").dropna().first()
+    header = rows.where(F.isnotnull("layout")).select(column_names()).first()
     if header is None:
         raise MissingInputError(f"bronze has no header of {file_name}")
     cells = (
-        F.get("cells", place).alias(name)
-        for place, name in enumerate(header.columns)
+        null_if_marker(F.get("cells", place)).alias(name)
+        for place, name in enumerate(header[0])
         if name != "ingested_at"
     )
     return data_rows(rows).select(*cells, "ingested_at")
 
 
 def to_cells(bronze: DataFrame) -> DataFrame:
-    """One row per data row and header field; short rows are padded with nulls.
+    """One row per data row and header field. Null markers and cells beyond a short row are null.
 
     A raw ``ingested_at`` column is left out, as the run's own stamp replaces it.
     """
+    cells = F.arrays_zip(F.split("layout", COMMA).alias("name"), F.col("cells").alias("text"))
     return (
         data_rows(bronze)
-        .select("*", F.posexplode(F.arrays_zip("columns", "cells")).alias("place", "cell"))
+        .select("*", F.posexplode(cells).alias("place", "cell"))
+        .where(F.col("cell.name") != "ingested_at")
         .select(
             "bronze_source_file",
             "line_no",
             (F.col("place") + 1).alias("position"),
-            F.col("cell.columns").alias("column_name"),
-            F.col("cell.cells").alias("value"),
+            _unescaped(F.col("cell.name")).alias("column_name"),
+            null_if_marker("cell.text").alias("value"),
             "ingested_at",
         )
-        .where(F.col("column_name") != "ingested_at")
     )

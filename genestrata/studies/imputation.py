@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genestrata.functions.vectors import dot
-from genestrata.operators.joins import attach
-from genestrata.operators.scratch import materialize, repeat
+from genestrata.operators.scratch import Snapshots, materialize
 
 # No real log2 fold change is larger. A typo beyond it would dominate the least squares.
 _WILDEST = 32.0
@@ -55,27 +54,22 @@ class FoldChangeModel:
         change = F.least(F.greatest("log2foldchange", F.lit(-_WILDEST)), F.lit(_WILDEST))
         known = materialize(effects.select("series_id", "geneid", change.alias("log2foldchange")))
 
-        def study_factors(genes: DataFrame) -> DataFrame:
-            return _least_squares(attach(known, genes, "geneid"), "series_id", rank, penalty)
-
-        def gene_factors(studies: DataFrame) -> DataFrame:
-            return _least_squares(attach(known, studies, "series_id"), "geneid", rank, penalty)
-
         noise = F.array(*(F.xxhash64("series_id", F.lit(i)) / float(2**63) for i in range(rank)))
-        start = known.select("series_id").distinct().withColumn("factors", noise)
-        genes = repeat(
-            gene_factors(start),
-            lambda genes: gene_factors(study_factors(genes)),
-            times=passes - 1,
-            steps_per_save=2,
-        )
-        return cls(study_factors(genes), genes)
+        with_study_factors = known.withColumn("factors", noise)
+        gene_states, study_states = Snapshots(), Snapshots()
+        # Stored factors have a known size, so as long as they are few, no pass shuffles the effects.
+        for _ in range(passes):
+            genes, _ = gene_states.save(_least_squares(with_study_factors, "geneid", rank, penalty))
+            solved = _least_squares(known.join(genes, "geneid"), "series_id", rank, penalty)
+            studies, _ = study_states.save(solved)
+            with_study_factors = known.join(studies, "series_id")
+        return cls(studies, genes)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted_log2foldchange`` to the rows whose study and gene the model knows."""
         predicted = dot("study_factors", "gene_factors")
-        with_genes = attach(pairs, self.genes.toDF("geneid", "gene_factors"), "geneid")
-        with_both = attach(with_genes, self.studies.toDF("series_id", "study_factors"), "series_id")
+        with_genes = pairs.join(self.genes.toDF("geneid", "gene_factors"), "geneid")
+        with_both = with_genes.join(self.studies.toDF("series_id", "study_factors"), "series_id")
         return with_both.select(*pairs.columns, predicted.alias("predicted_log2foldchange"))
 
 

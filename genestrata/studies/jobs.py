@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from genestrata.errors import MissingInputError
 from genestrata.operators.cleaning import has_rows
-from genestrata.operators.partitioning import spread
-from genestrata.operators.scratch import materialize
+from genestrata.operators.partitioning import by_source, spread
+from genestrata.operators.scratch import materialize, materialize_measured
 from genestrata.plans.context import Report, Run
 from genestrata.sources.schemas import GEO_CSV_LINES
 from genestrata.studies import bronze, nodes, quality, routing, silver
@@ -26,12 +26,15 @@ QUARANTINE = "quarantine_geo_lines"
 def ingest_csv_files(run: Run) -> Report:
     """Write one bronze output per raw CSV file. The outputs of files not in this run stay."""
     lines = run.raw.read(GEO_CSV_LINES)
-    if not has_rows(lines.where(routing.is_csv("file_name"))):
+    headers, seen = materialize_measured(bronze.file_headers(lines), files=F.count("*"))
+    if not seen["files"]:
         raise MissingInputError(f"there is no raw CSV file in {run.raw.folder}")
+    # Lines are shuffled to their outputs before they are split, while they are smallest.
+    parsed = bronze.parse_lines(by_source(lines, "file_name"), run.settings.ingested_at, headers)
     status = F.col("status")
     report = run.lake.overwrite_sources(
         BRONZE,
-        bronze.for_storage(bronze.parse_lines(lines, run.settings.ingested_at)),
+        bronze.for_storage(parsed),
         "bronze_source_file",
         rows=F.count_if(status == "data"),
         **{f"{kind}_lines": F.count_if(status == kind) for kind in bronze.UNREADABLE},

@@ -50,19 +50,16 @@ def validate_files(lines: DataFrame, bronze: DataFrame) -> DataFrame:
     and ``no_gene_ids`` if none of its rows can be matched by gene.
     """
     file_name, rows = routing.raw_name().alias("file_name"), F.count("*")
-    gene_ids = stack(
-        [
-            silver.clean_studies(bronze).select(file_name, whole_id("geneid").alias("geneid")),
-            silver.clean_panels(bronze).select(file_name, "geneid"),
-        ]
-    )
+    silver_counts = rows.alias("silver_rows"), F.count("geneid").alias("rows_with_id")
+    studies = silver.clean_studies(bronze).withColumn("geneid", whole_id("geneid"))
+    # A study keeps all its data rows, so one reading counts them in both layers.
+    others = bronze.where(~routing.is_study("bronze_source_file", routing.BRONZE_PREFIX))
     counts = stack(
         [
             lines.groupBy("file_name").agg(rows.alias("line_count")),
-            data_rows(bronze).groupBy(file_name).agg(rows.alias("bronze_rows")),
-            gene_ids.groupBy("file_name").agg(
-                rows.alias("silver_rows"), F.count("geneid").alias("rows_with_id")
-            ),
+            studies.groupBy(file_name).agg(rows.alias("bronze_rows"), *silver_counts),
+            data_rows(others).groupBy(file_name).agg(rows.alias("bronze_rows")),
+            silver.clean_panels(bronze).groupBy(file_name).agg(*silver_counts),
         ]
     )
     verdict = (
@@ -115,8 +112,9 @@ def layout_catalog(bronze: DataFrame) -> DataFrame:
     absent = F.array_except(F.lit(list(silver.STUDY_ALIASES)), meanings)
     return (
         data_rows(silver.study_files(bronze))
-        .groupBy("columns")
+        .groupBy("layout")
         .agg(F.count_distinct("bronze_source_file").alias("files"), F.count("*").alias("data_rows"))
+        .withColumn("columns", column_names())
         .select(
             F.array_join("columns", ",").alias("header"),
             "files",

@@ -10,6 +10,7 @@ from genestrata.samples.queries import series_cohort_summary
 from genestrata.session import concurrently
 from genestrata.settings import QUERY_SETTINGS
 from genestrata.sources.files import read_raw
+from genestrata.sources.lake import Lake
 from genestrata.sources.schemas import GEO_CSV_LINES
 from genestrata.studies import (
     bronze,
@@ -31,12 +32,18 @@ def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_studies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver study rows, without storing any layer."""
+    """The silver study rows: as stored if the folder has them, else straight from raw lines."""
+    lake = Lake(spark, data_dir)
+    if lake.has(jobs.STUDIES):
+        return lake.read(jobs.STUDIES)
     return silver.clean_studies(load_bronze(spark, data_dir))
 
 
 def load_studies_and_panels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The silver study and panel rows, without storing any layer."""
+    """The silver study and panel rows: as stored if the folder has both, else from raw lines."""
+    lake = Lake(spark, data_dir)
+    if lake.has(jobs.STUDIES) and lake.has(jobs.PANELS):
+        return lake.read(jobs.STUDIES), lake.read(jobs.PANELS)
     parsed = load_bronze(spark, data_dir)
     return silver.clean_studies(parsed), silver.clean_panels(parsed)
 

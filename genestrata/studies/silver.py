@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genestrata.functions.numbers import number, whole_id
-from genestrata.functions.text import cleaned, mentions_any, trimmed
+from genestrata.functions.text import clean_cell, mentions_any, trimmed
 from genestrata.operators.joins import attach
 from genestrata.operators.projection import with_computed
 from genestrata.studies import routing
-from genestrata.studies.bronze import cell_under, data_rows, layout
+from genestrata.studies.bronze import cell_under, column_names, data_rows, layout
 
 Aliases = Mapping[str, Sequence[str]]
 
@@ -47,7 +47,7 @@ def _with_values(rows: DataFrame, aliases: Aliases) -> DataFrame:
     Cells are cleaned as one array, because an expression per header generates a method too long
     for the JVM to compile.
     """
-    clean_rows = with_computed(rows, cells=F.transform("cells", lambda cell: cleaned(cell)))
+    clean_rows = with_computed(rows, cells=F.transform("cells", clean_cell))
     return clean_rows.withColumns(
         {name: F.coalesce(*map(cell_under, headers)) for name, headers in aliases.items()}
     )
@@ -103,7 +103,7 @@ def screen_panel_rows(
     The reason is null for a row that stays. A file with no description at all cannot be
     screened, so all its rows stay.
     """
-    meanings = F.transform("columns", panel_column)
+    meanings = F.transform(column_names(), panel_column)
     rows = with_computed(data_rows(panel_files(bronze)), layout=layout(meanings))
     rows = _with_values(rows, {name: [name] for name in PANEL_COLUMNS})
     described = rows.groupBy("bronze_source_file").agg(F.count("description").alias("described"))

@@ -112,6 +112,31 @@ def test_a_column_that_no_cell_fills_is_not_required(spark, tmp_path, gene_lines
     assert rows_of(cells, "gene_id", *silver.CELL_CONTENT) == expected
 
 
+@pytest.mark.parametrize(
+    "matrix",
+    [
+        ["id\tname\tc", "g\tA\t1", " g\xa0\tA\t2", '"\tg"\tA\t3', "h\tB\t4"],
+        ["id\tname\tc\t c", "g\tA\t1\t2", "h\tB\tNA\t4"],
+    ],
+)
+def test_genes_and_labels_repeat_however_they_are_padded_or_quoted(spark, tmp_path, matrix):
+    folder = write_tables(
+        tmp_path,
+        atlas_search_pages=SEARCH_PAGES,
+        atlas_experiments=EXPERIMENTS,
+        atlas_matrix_lines=numbered({"E-1": matrix}),
+    )
+    cells = queries.load_expression(spark, folder)
+    assert rows_of(cells, *CELL) == [("g", "c", "1"), ("h", "c", "4")]
+
+
+def test_only_cells_that_may_repeat_are_compared(spark, example_dir):
+    lines = numbered({"E-1": ["id\tname\tc", "g\tA\t1", "h\tB\t2", "g\tA\t3"]})
+    hits = queries.load_first_hits(spark, example_dir)
+    cells = silver.clean_matrices(raw_frame(spark, ATLAS_MATRIX_LINES, lines), hits, "now").rows
+    assert rows_of(cells, "line_no", "may_repeat") == [(2, True), (3, False), (4, True)]
+
+
 def test_contrasts_take_finite_values_from_the_smallest_label(spark, example_dir):
     assert rows_of(queries.expression_contrasts(spark, example_dir)) == [
         ("E-2", "g1", "x vs y", "aaa", -2.0, 0.01),

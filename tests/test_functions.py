@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from genestrata.functions import numbers, text
 from genestrata.functions.aggregates import correlation
-from genestrata.functions.delimited import COMMA, TAB, is_well_quoted, split_fields
+from genestrata.functions.delimited import COMMA, TAB, first_field, is_well_quoted, split_fields
 from genestrata.functions.probability import chi_square_tail, hypergeometric_tail, log_factorial
 from genestrata.functions.urls import resolve_url
 from tests.support import frame
@@ -96,6 +96,8 @@ def test_every_short_line_splits_like_a_strict_csv_reader(spark, separator):
     alphabet = f'é" {separator}'
     lines = ["".join(chars) for size in range(7) for chars in product(alphabet, repeat=size)]
     assert apply(spark, split, lines) == {line: read(line) for line in lines}
+    firsts = {line: read(line)[0] for line in lines if read(line)}
+    assert apply(spark, lambda line: first_field(line, separator), firsts) == firsts
 
 
 def test_very_long_lines_do_not_exhaust_the_stack(spark):

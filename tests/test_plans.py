@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from genestrata import EmptyResultError, MissingInputError, cli
+from genestrata.catalog import QUERIES
 from genestrata.expression import sql as expression_sql
 from genestrata.expression.queries import load_first_hits
 from genestrata.network import sql as network_sql
@@ -97,6 +98,22 @@ def test_the_command_line_builds_every_table_from_files(spark, example_dir, tmp_
     assert capsys.readouterr().out.count(": skipped") == len(medallion.TASKS)
 
 
+@pytest.mark.parametrize(
+    ("table", "query", "sql"),
+    [
+        ("silver_study_genes", "unique_genes", network_sql),
+        ("gold_gene_nodes", "panel_replication", studies_sql),
+        ("silver_expression", "expression_contrasts", expression_sql),
+        ("silver_samples", "series_cohort_summary", samples_sql),
+    ],
+)
+def test_analyses_run_on_a_lake_without_its_raw_inputs(spark, example_dir, table, query, sql):
+    run = Run.temporary(spark, example_dir)
+    medallion.build_table(run, table)
+    result = QUERIES[query](spark, run.lake.folder)
+    assert_matches_sql(result, getattr(sql, query.upper()), example_dir)
+
+
 def test_the_command_line_lists_and_runs_queries(spark, example_dir, tmp_path, capsys):
     assert cli.main(["list"]) == 0
     assert "network_pagerank: Each protein's importance" in capsys.readouterr().out

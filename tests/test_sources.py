@@ -21,7 +21,7 @@ from genestrata.sources.lake import Lake
 from genestrata.sources.tables import RawTables
 from genestrata.sources.text_files import read_lines
 from genestrata.sources.versioned import VersionedTable
-from tests.support import frame, rows_of, write_files
+from tests.support import final_plan, frame, rows_of, write_files
 
 
 def test_line_numbers_run_on_through_the_splits_of_a_file(spark, set_conf, tmp_path):
@@ -147,6 +147,22 @@ def test_replacing_keys_leaves_other_rows_and_earlier_readers_alone(spark, table
     assert all(file.exists() for file in files)
 
 
+def test_an_upsert_replaces_its_own_keys_and_an_empty_one_adds_no_version(spark, table):
+    rows = frame(spark, [("a", 9), ("d", 5)], "k string, v int")
+    table.upsert(rows)
+    table.upsert(rows.where("v < 0"))
+    assert rows_of(table.read()) == [("a", 9), ("b", 3), ("c", 4), ("d", 5)]
+    assert len(table.versions()) == 2
+
+
+def test_a_small_update_does_not_make_readers_shuffle_the_table(spark, set_conf, tmp_path):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "50k"})
+    large = VersionedTable(spark, str(tmp_path), ["id"])
+    large.overwrite(spark.range(200_000))
+    large.upsert(spark.range(3))
+    assert "Exchange hashpartitioning" not in final_plan(large.read())
+
+
 def test_a_stopped_update_is_never_seen(spark, table):
     failing = F.when(F.col("id") < 7, 0).otherwise(F.raise_error("stopped")).cast("int")
     rows = spark.range(8).select(F.lit("a").alias("k"), failing.alias("v"))

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from genestrata import cli
 from genestrata.expression import sql as expression_sql
 from genestrata.expression.queries import load_first_hits
 from genestrata.network import sql as network_sql
@@ -19,6 +20,7 @@ from genestrata.sources import schemas
 from genestrata.sources.versioned import VersionedTable
 from genestrata.streaming import lines, links, sql
 from genestrata.streaming.feeds import read_feed
+from genestrata.streaming.jobs import STREAMS
 from genestrata.studies import sql as studies_sql
 from tests.examples import LINKS, STAMP, TABLES
 from tests.support import assert_matches_sql, numbered, raw_frame, rows_of
@@ -31,6 +33,10 @@ class ForgetfulTable(VersionedTable):
         super().replace(keys, rows)
         raise OSError("stopped")
 
+    def upsert(self, rows):
+        super().upsert(rows)
+        raise OSError("stopped")
+
 
 def out_of_order(rows: list) -> list[list]:
     """Two random batches, and a last one with the headers and records that should come first."""
@@ -105,6 +111,16 @@ def test_a_running_job_takes_in_files_batch_by_batch(spark, tmp_path, example_di
     assert_matches_sql(table.read(), sql.LINK_DAILY_COUNTS, example_dir)
 
 
+def test_the_command_line_catches_up_under_its_settings(spark, tmp_path, example_dir):
+    inbox, table = str(tmp_path / "inbox"), str(tmp_path / "table")
+    command = ["stream", "edges", "--data", example_dir, "--inbox", inbox, "--table", table]
+    for rows in (LINKS[2:], LINKS[:2]):
+        raw_frame(spark, schemas.PROTEIN_LINKS, rows).write.parquet(inbox, "append")
+        assert cli.main([*command, "--required-score", "900"]) == 0
+    edges = rows_of(STREAMS["edges"].read(spark, table), "geneid", "node2", "combined_score")
+    assert edges == [("10", "NA1", 0.9), ("11", "P2", 0.9), ("12", "NA1", 0.9)]
+
+
 def last_written(spark, table: VersionedTable, column: str) -> list:
     """The values of ``column`` in the rows that the latest update wrote."""
     update = spark.read.parquet(str(Path(table.folder, "data", table.versions()[-1])))

@@ -51,6 +51,14 @@ def test_bronze_keeps_text_pads_short_rows_and_replaces_a_raw_stamp(spark):
     assert cells == [(2, 1, " NA"), (2, 3, None), (3, 1, "1"), (3, 3, None)]
 
 
+def test_headers_that_look_escaped_keep_their_spelling(spark):
+    names = ["a%2Cb", "a,b", "%25", "", "%"]
+    parsed = parse(spark, {"GSE1.csv": ['a%2Cb,"a,b",%25,,%', "1,2,3,4,5"]})
+    assert rows_of(bronze.to_cells(parsed), "position", "column_name") == list(enumerate(names, 1))
+    aliases = {"symbol": ["a,b"], "geneid": ["a%2Cb"], "gb_acc": ["%"]}
+    assert rows_of(silver.clean_studies(parsed, aliases), *aliases) == [("2", "1", "5")]
+
+
 def test_studies_of_different_layouts_share_their_columns(studies):
     rows = {row[:2]: row[2:11] for row in rows_of(studies)}
     assert sorted({series for series, _ in rows}) == ["GSE1", "GSE2", "GSE3"]
