@@ -1,16 +1,19 @@
-"""The command line: build a lake, keep a table current from a stream, or run one query."""
+"""The command line: build a lake, keep a table current, or run one ready-made query."""
 
 import argparse
 import logging
 from collections.abc import Sequence
 from dataclasses import fields
+from datetime import datetime, timezone
 
 from genestrata.catalog import QUERIES
 from genestrata.plans.context import Run
 from genestrata.plans.medallion import CORE_TASKS, TASKS, RunFailedError, run_tasks
+from genestrata.plans.refresh import REFRESHES, Period
 from genestrata.session import build_session
 from genestrata.settings import Settings
 from genestrata.sources.csv_export import write_csv
+from genestrata.sources.files import open_raw
 from genestrata.streaming.feeds import read_feed
 from genestrata.streaming.jobs import STREAMS
 
@@ -20,6 +23,11 @@ def _settings(options: argparse.Namespace) -> Settings:
     return Settings(**{name: value for name, value in given.items() if value is not None})
 
 
+def _time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
+
+
 def _run(options: argparse.Namespace) -> int:
     settings = _settings(options)
     print(f"To resume this run, repeat the command with --ingested-at {settings.ingested_at}")
@@ -33,6 +41,13 @@ def _run(options: argparse.Namespace) -> int:
     return int(any(outcome.error for outcome in outcomes.values()))
 
 
+def _refresh(options: argparse.Namespace) -> int:
+    raw = open_raw(build_session(options.master), options.data)
+    period = Period(options.since, options.until)
+    REFRESHES[options.name](raw, options.table, period, _settings(options))
+    return 0
+
+
 def _stream(options: argparse.Namespace) -> int:
     spark, job = build_session(options.master), STREAMS[options.name]
     maintain = job.prepare(spark, options.data, _settings(options))
@@ -84,7 +99,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--match-null-ids", action=switch, help="pair up rows without a gene id")
     run.add_argument("--strict", action=switch, help="fail on files left without rows")
 
-    stream = commands.add_parser("stream", parents=[writing], help="keep a table current")
+    refresh = commands.add_parser("refresh", parents=[writing], help="merge new input into a table")
+    refresh.set_defaults(command=_refresh)
+    refresh.add_argument("name", choices=REFRESHES)
+    refresh.add_argument("--table", required=True, help="folder of the table")
+    refresh.add_argument("--since", type=_time, help="UTC time of the last refresh, if any")
+    refresh.add_argument("--until", type=_time, help="leave what arrived from then on for later")
+
+    stream = commands.add_parser("stream", parents=[writing], help="follow a feed with a table")
     stream.set_defaults(command=_stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder in which raw rows land as Parquet")

@@ -36,9 +36,10 @@ from genestrata.sources.csv_export import read_csv
 from genestrata.sources.files import read_raw
 from genestrata.sources.lake import Lake
 from genestrata.sources.schemas import PROTEIN_ID_HITS, PROTEIN_LINKS
-from genestrata.studies.effects import gene_effects
+from genestrata.studies.effects import EFFECT_COLUMNS, gene_effects
 from genestrata.studies.nodes import gene_nodes
 from genestrata.studies.queries import load_studies, load_studies_and_panels
+from genestrata.studies.silver import GENE_COLUMNS
 
 
 def _look_up(studies: DataFrame, data_dir: str) -> DataFrame:
@@ -46,9 +47,8 @@ def _look_up(studies: DataFrame, data_dir: str) -> DataFrame:
     return resolution.look_up_genes(resolution.unique_genes(studies), hits)
 
 
-def _stored_for_reuse(studies: DataFrame) -> DataFrame:
-    """Parsing costs more than storing, so studies that are read twice are stored in between."""
-    return materialize(studies.drop("gb_acc", "description", "stat", "basemean"))
+def _load_looked_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _look_up(load_studies(spark, data_dir, GENE_COLUMNS), data_dir)
 
 
 def _load_best_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,13 +69,13 @@ def load_graph(spark: SparkSession, data_dir: str) -> Graph:
 
 
 def _load_panel_proteins(spark: SparkSession, data_dir: str) -> DataFrame:
-    studies, panels = load_studies_and_panels(spark, data_dir)
+    studies, panels = load_studies_and_panels(spark, data_dir, GENE_COLUMNS)
     genes = resolution.resolved(_look_up(studies, data_dir))
     return materialize(neighborhoods.panel_proteins(panels, genes))
 
 
 def _load_active_proteins(spark: SparkSession, data_dir: str) -> DataFrame:
-    studies = _stored_for_reuse(load_studies(spark, data_dir))
+    studies = materialize(load_studies(spark, data_dir, EFFECT_COLUMNS))
     genes = resolution.resolved(_look_up(studies, data_dir))
     return materialize(neighborhoods.active_proteins(gene_effects(studies), genes))
 
@@ -86,7 +86,7 @@ def _load_together(spark: SparkSession, data_dir: str, *loaders: Callable) -> li
 
 def unique_genes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per studied gene, with a canonical id and its first known symbol."""
-    return resolution.unique_genes(load_studies(spark, data_dir))
+    return resolution.unique_genes(load_studies(spark, data_dir, GENE_COLUMNS))
 
 
 def best_protein_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,17 +96,17 @@ def best_protein_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolved_genes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each studied gene's protein, found by its id or else by its symbol."""
-    return resolution.resolved(_look_up(load_studies(spark, data_dir), data_dir))
+    return resolution.resolved(_load_looked_up(spark, data_dir))
 
 
 def unmapped_genes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The studied genes that neither id nor symbol maps to a protein."""
-    return resolution.unmapped(_look_up(load_studies(spark, data_dir), data_dir))
+    return resolution.unmapped(_load_looked_up(spark, data_dir))
 
 
 def gene_resolution_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many genes are mapped to proteins by id, by symbol, or not at all."""
-    return resolution.resolution_counts(_look_up(load_studies(spark, data_dir), data_dir))
+    return resolution.resolution_counts(_load_looked_up(spark, data_dir))
 
 
 def protein_network_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,8 +155,8 @@ def gold_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def network_gene_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of attributes per panel gene, ready for a network viewer."""
-    studies, panels = load_studies_and_panels(spark, data_dir)
-    studies = _stored_for_reuse(studies)
+    studies, panels = load_studies_and_panels(spark, data_dir, EFFECT_COLUMNS)
+    studies = materialize(studies)
     looked_up = materialize(_look_up(studies, data_dir))
     return reports.gene_table(studies, panels, looked_up, protein_network_edges(spark, data_dir))
 

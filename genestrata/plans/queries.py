@@ -1,27 +1,27 @@
 """Ready-made runs over a data folder. Each works in a temporary lake and returns its result."""
 
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from genestrata.expression.queries import load_first_hits
-from genestrata.network.links import protein_network
-from genestrata.plans import incremental, medallion
+from genestrata.operators.scratch import scratch_folder
+from genestrata.plans import incremental, medallion, refresh
 from genestrata.plans.context import Run
-from genestrata.settings import QUERY_SETTINGS
-from genestrata.sources.files import read_raw
+from genestrata.plans.refresh import Period
+from genestrata.settings import QUERY_SETTINGS, Settings
+from genestrata.sources.files import open_raw
 from genestrata.sources.lake import layer_of
-from genestrata.sources.schemas import ATLAS_MATRIX_LINES, GEO_CSV_LINES, PROTEIN_LINKS
-from genestrata.sources.versioned import VersionedTable
 
 # The time of the earlier of the two runs that an incremental query makes.
 EARLIER_RUN = datetime(2025, 5, 1, tzinfo=timezone.utc)
 
 
-def medallion_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def medallion_full_run(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Run up to bronze, start again and finish, then count the rows of all seven tables."""
-    run = Run.temporary(spark, data_dir)
+    run = Run.temporary(spark, data_dir, settings)
     medallion.run_tasks(run, [name for name in medallion.CORE_TASKS if layer_of(name) == "bronze"])
     medallion.run_tasks(run)
     return medallion.table_sizes(run.lake)
@@ -34,37 +34,27 @@ def study_incremental_refresh(
 
     Each row keeps the stamp of the run that last wrote its file.
     """
-    lines = read_raw(spark, data_dir, GEO_CSV_LINES)
-    is_new = F.col("landed_at") >= earlier_run
-    table = VersionedTable.temporary(spark, incremental.STUDY_KEYS)
-    early = lines.where(~is_new)
-    incremental.refresh_studies(table, early, early, earlier_run.isoformat())
-    incremental.refresh_studies(table, lines, lines.where(is_new), QUERY_SETTINGS.ingested_at)
-    return table.read()
+    raw, table = open_raw(spark, data_dir), scratch_folder(spark)
+    earlier_settings = replace(QUERY_SETTINGS, ingested_at=earlier_run.isoformat())
+    refresh.studies(raw, table, Period(until=earlier_run), earlier_settings)
+    return refresh.studies(raw, table, Period(since=earlier_run), QUERY_SETTINGS)
 
 
 def expression_incremental_merge(
     spark: SparkSession, data_dir: str, earlier_run: datetime = EARLIER_RUN
 ) -> DataFrame:
     """What changes in the expression table stored at ``earlier_run`` as later lines are merged."""
-    lines, hits = read_raw(spark, data_dir, ATLAS_MATRIX_LINES), load_first_hits(spark, data_dir)
-    is_new, stamp = F.col("landed_at") >= earlier_run, QUERY_SETTINGS.ingested_at
-    table = VersionedTable.temporary(spark, incremental.EXPRESSION_KEYS)
-    early = lines.where(~is_new)
-    incremental.refresh_expression(table, early, early, hits, stamp)
-    before = table.read()
-    incremental.refresh_expression(table, lines, lines.where(is_new), hits, stamp)
-    return incremental.expression_changes(before, table.read())
+    raw, table = open_raw(spark, data_dir), scratch_folder(spark)
+    before = refresh.expression(raw, table, Period(until=earlier_run), QUERY_SETTINGS)
+    after = refresh.expression(raw, table, Period(since=earlier_run), QUERY_SETTINGS)
+    return incremental.expression_changes(before, after)
 
 
 def network_edge_upsert(
     spark: SparkSession, data_dir: str, earlier_run: datetime = EARLIER_RUN
 ) -> DataFrame:
     """The network stored at ``earlier_run`` after later records are upserted, changes marked."""
-    links = read_raw(spark, data_dir, PROTEIN_LINKS)
-    is_new = F.col("fetched_at") >= earlier_run
-    table = VersionedTable.temporary(spark, incremental.LINK_KEYS)
-    incremental.upsert_best(table, protein_network(links.where(~is_new)))
-    before = table.read()
-    incremental.upsert_best(table, protein_network(links.where(is_new)))
-    return incremental.link_changes(before, table.read())
+    raw, table = open_raw(spark, data_dir), scratch_folder(spark)
+    before = refresh.network(raw, table, Period(until=earlier_run), QUERY_SETTINGS)
+    after = refresh.network(raw, table, Period(since=earlier_run), QUERY_SETTINGS)
+    return incremental.link_changes(before, after)

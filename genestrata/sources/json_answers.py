@@ -64,12 +64,14 @@ def _read_records(
     """Flatten JSON arrays in the order received: by file name, ``9`` before ``10``, then place.
 
     Every field is read as text, because the service sends numbers both bare and quoted.
+    ``fetched_at`` is the time at which the answer's file was last changed.
     """
     texts = spark.read.text(require_folder(spark, folder), wholetext=True, pathGlobFilter="*.json")
     record_type = ", ".join(f"{field}: string" for field in fields)
     is_array = F.json_array_length("value").isNotNull()
     answers = texts.select(
         decoded_file_name().alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
         F.when(is_array, F.from_json("value", f"array<struct<{record_type}>>")).alias("records"),
     )
     is_corrupt = F.col("records").isNull()
@@ -85,12 +87,13 @@ def _read_records(
     return numbered.select("answer_no", F.posexplode("records").alias("place", "record")).select(
         (F.shiftleft(F.col("answer_no") - 1, 31) + F.col("place") + 1).alias(sequence),
         *(F.col(f"record.{field}").alias(name) for field, name in fields.items()),
+        "fetched_at",
     )
 
 
 def read_id_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Read the answers to gene lookups. Files that are not JSON arrays are skipped and logged."""
-    return _read_records(spark, folder, HIT_FIELDS, "hit_seq")
+    return _read_records(spark, folder, HIT_FIELDS, "hit_seq").drop("fetched_at")
 
 
 def read_links(spark: SparkSession, folder: str) -> DataFrame:

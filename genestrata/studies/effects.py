@@ -18,6 +18,9 @@ from genestrata.operators.selection import first_per_key, top_per_group
 SIGNIFICANCE = 0.05
 LEAST_LOG2_FOLD_CHANGE = 1.0
 
+# The study columns that an effect is made of.
+EFFECT_COLUMNS = ("geneid", "symbol", "log2foldchange", "pvalue", "padj")
+
 
 def regulation(log2foldchange: str, pvalue: str) -> Column:
     """``up`` or ``down`` for a significant change of at least twofold, else ``none``."""

@@ -57,7 +57,7 @@ class FoldChangeModel:
         noise = F.array(*(F.xxhash64("series_id", F.lit(i)) / float(2**63) for i in range(rank)))
         with_study_factors = known.withColumn("factors", noise)
         gene_states, study_states = Snapshots(), Snapshots()
-        # Stored factors have a known size, so as long as they are few, no pass shuffles the effects.
+        # Stored factors have a known size, so while they are few, no pass shuffles the effects.
         for _ in range(passes):
             genes, _ = gene_states.save(_least_squares(with_study_factors, "geneid", rank, penalty))
             solved = _least_squares(known.join(genes, "geneid"), "series_id", rank, penalty)

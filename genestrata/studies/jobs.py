@@ -3,16 +3,16 @@
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genestrata.errors import MissingInputError
-from genestrata.operators.cleaning import has_rows
+from genestrata.operators.cleaning import has_rows, stack
 from genestrata.operators.partitioning import by_source, spread
 from genestrata.operators.scratch import materialize, materialize_measured
 from genestrata.plans.context import Report, Run
 from genestrata.sources.schemas import GEO_CSV_LINES
-from genestrata.studies import bronze, nodes, quality, routing, silver
+from genestrata.studies import bronze, nodes, quality, silver
 
 logger = logging.getLogger(__name__)
 
@@ -55,8 +55,8 @@ def _read_bronze(run: Run, choose: Callable[[DataFrame], DataFrame], kind: str)
     return files
 
 
-def _count_empty_files(run: Run, files: DataFrame, kept_rows: DataFrame) -> int:
-    count, message = quality.describe_empty_files(quality.files_without_rows(files, kept_rows))
+def _count_empty_files(run: Run, lines: DataFrame, is_kept: Column) -> int:
+    count, message = quality.describe_empty_files(quality.files_without_rows(lines, is_kept))
     if count:
         run.report_empty(message)
     return count
@@ -65,7 +65,7 @@ def _count_empty_files(run: Run, files: DataFrame, kept_rows: DataFrame) -> int:
 def build_studies(run: Run) -> Report:
     """Overwrite the silver study table from the bronze outputs of all study files."""
     files = _read_bronze(run, silver.study_files, "study")
-    empty_files = _count_empty_files(run, files, bronze.data_rows(files))
+    empty_files = _count_empty_files(run, files, F.col("status") == "data")
     rows = silver.clean_studies(spread(files, "bronze_source_file", "line_no"))
     return {"rows": run.lake.overwrite(STUDIES, rows), "files_without_rows": empty_files}
 
@@ -74,7 +74,7 @@ def build_panels(run: Run) -> Report:
     """Overwrite the silver panel table from the bronze outputs of all panel files."""
     files = _read_bronze(run, silver.panel_files, "panel")
     rows = materialize(silver.clean_panels(spread(files, "bronze_source_file", "line_no")))
-    empty_files = _count_empty_files(run, files, rows)
+    empty_files = _count_empty_files(run, stack([files, rows]), F.isnotnull("dataset_id"))
     return {"rows": run.lake.overwrite(PANELS, rows), "files_without_rows": empty_files}
 
 

@@ -11,18 +11,16 @@ from genestrata.operators.joins import attach
 from genestrata.operators.projection import with_computed
 from genestrata.operators.scratch import materialize
 from genestrata.studies import routing, silver
-from genestrata.studies.bronze import UNREADABLE, data_rows, to_cells
+from genestrata.studies.bronze import UNREADABLE, column_names, data_rows, to_cells
 
 _NAMES_IN_MESSAGE = 50
 
 
-def files_without_rows(bronze: DataFrame, silver_rows: DataFrame) -> DataFrame:
-    """The ``file_name`` of each file in ``bronze`` that has no row in ``silver_rows``."""
-    source = "bronze_source_file"
+def files_without_rows(lines: DataFrame, is_kept: Column) -> DataFrame:
+    """The ``file_name`` of each bronze file none of whose ``lines`` is kept by cleaning."""
     return (
-        stack([bronze.select(source), silver_rows.select(source, "line_no")])
-        .groupBy(source)
-        .agg(F.count("line_no").alias("kept"))
+        lines.groupBy("bronze_source_file")
+        .agg(F.count_if(is_kept).alias("kept"))
         .where(F.col("kept") == 0)
         .select(routing.raw_name().alias("file_name"))
     )

@@ -1,5 +1,6 @@
 """Ready-made queries on studies and panels. Each takes a session and a folder of raw inputs."""
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,25 +32,36 @@ def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.parse_lines(read_raw(spark, data_dir, GEO_CSV_LINES), QUERY_SETTINGS.ingested_at)
 
 
-def load_studies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver study rows: as stored if the folder has them, else straight from raw lines."""
+def _read_stored_studies(lake: Lake, columns: Iterable[str]) -> DataFrame:
+    return lake.read(jobs.STUDIES).drop(*set(silver.STUDY_ALIASES).difference(columns))
+
+
+def load_studies(
+    spark: SparkSession, data_dir: str, columns: Iterable[str] = silver.STUDY_ALIASES
+) -> DataFrame:
+    """The silver study rows: as stored if the folder has them, else straight from raw lines.
+
+    The rows have their lineage and ``columns``. The fewer those are, the less is cleaned.
+    """
     lake = Lake(spark, data_dir)
     if lake.has(jobs.STUDIES):
-        return lake.read(jobs.STUDIES)
-    return silver.clean_studies(load_bronze(spark, data_dir))
+        return _read_stored_studies(lake, columns)
+    return silver.clean_studies(load_bronze(spark, data_dir), silver.aliases_of(columns))
 
 
-def load_studies_and_panels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The silver study and panel rows: as stored if the folder has both, else from raw lines."""
+def load_studies_and_panels(
+    spark: SparkSession, data_dir: str, columns: Iterable[str] = silver.STUDY_ALIASES
+) -> tuple[DataFrame, DataFrame]:
+    """``load_studies``, and likewise the silver panel rows with all their columns."""
     lake = Lake(spark, data_dir)
     if lake.has(jobs.STUDIES) and lake.has(jobs.PANELS):
-        return lake.read(jobs.STUDIES), lake.read(jobs.PANELS)
+        return _read_stored_studies(lake, columns), lake.read(jobs.PANELS)
     parsed = load_bronze(spark, data_dir)
-    return silver.clean_studies(parsed), silver.clean_panels(parsed)
+    return silver.clean_studies(parsed, silver.aliases_of(columns)), silver.clean_panels(parsed)
 
 
 def _load_effects_and_panels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    studies, panels = load_studies_and_panels(spark, data_dir)
+    studies, panels = load_studies_and_panels(spark, data_dir, effects.EFFECT_COLUMNS)
     return effects.gene_effects(studies), panels
 
 
@@ -106,12 +118,12 @@ def study_layout_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gene_symbol_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gene ids with several symbols, and symbols shared by several ids."""
-    return quality.symbol_conflicts(load_studies(spark, data_dir))
+    return quality.symbol_conflicts(load_studies(spark, data_dir, silver.GENE_COLUMNS))
 
 
 def study_gene_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """One effect per study and gene, called up, down or neither."""
-    return effects.gene_effects(load_studies(spark, data_dir))
+    return effects.gene_effects(load_studies(spark, data_dir, effects.EFFECT_COLUMNS))
 
 
 def study_regulation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +138,7 @@ def study_top_genes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def study_fdr_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
     """False-discovery-adjusted p-values, recomputed for every study."""
-    return effects.adjust_pvalues(load_studies(spark, data_dir))
+    return effects.adjust_pvalues(load_studies(spark, data_dir, ["pvalue", "padj"]))
 
 
 def gene_meta_analysis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Bronze to silver: one clean table of study results and one of panel genes."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ STUDY_ALIASES: Aliases = {
     "basemean": ("basemean", "baseMean", "B"),
 }
 STUDY_STATISTICS = ("pvalue", "padj", "log2foldchange", "stat", "basemean")
+GENE_COLUMNS = ("geneid", "symbol")
 
 PANEL_COLUMNS = ("symbol", "description", "geneid", "log2foldchange", "neg_log10_pvalue")
 
@@ -44,13 +45,22 @@ PANEL_EXCLUDED_WORDS = ("uncharacterized", "trna")
 def _with_values(rows: DataFrame, aliases: Aliases) -> DataFrame:
     """Add a column per name in ``aliases``: the first cleaned cell under one of its headers.
 
-    Cells are cleaned as one array, because an expression per header generates a method too long
-    for the JVM to compile.
+    These cells are cleaned as one array, because an expression per header generates a method too
+    long for the JVM to compile. Spark cannot prune an array, so unwanted aliases are best left out.
     """
-    clean_rows = with_computed(rows, cells=F.transform("cells", clean_cell))
-    return clean_rows.withColumns(
-        {name: F.coalesce(*map(cell_under, headers)) for name, headers in aliases.items()}
-    )
+    headers = [header for spellings in aliases.values() for header in spellings]
+    cells = F.array(*map(cell_under, headers))
+    clean_rows = with_computed(rows, _values=F.transform(cells, clean_cell))
+
+    def first_value(spellings: Sequence[str]) -> Column:
+        return F.coalesce(*(F.expr(f"_values[{headers.index(header)}]") for header in spellings))
+
+    return clean_rows.withColumns({name: first_value(aliases[name]) for name in aliases})
+
+
+def aliases_of(columns: Iterable[str]) -> Aliases:
+    """The aliases of only these study columns, for work that needs no others."""
+    return {name: STUDY_ALIASES[name] for name in columns}
 
 
 def _meaning(header: Column, aliases: Aliases) -> Column:

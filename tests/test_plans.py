@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import os
 from dataclasses import replace
 from pathlib import Path
 
@@ -25,6 +26,7 @@ from genestrata.studies import sql as studies_sql
 from genestrata.studies.bronze import to_cells
 from tests import examples
 from tests.support import (
+    EARLY,
     assert_matches_sql,
     numbered,
     raw_frame,
@@ -212,3 +214,24 @@ def test_upserting_the_same_links_again_writes_nothing(spark):
     for _ in range(2):
         incremental.upsert_best(table, network)
     assert len(table.versions()) == 1
+
+
+def test_the_command_line_refreshes_from_the_files_changed_in_a_period(spark, tmp_path):
+    landing = Path(write_files(tmp_path / "raw", example_files()))
+    for old in (landing / "geo/GSE1.csv", landing / "proteins/links/1.json"):
+        os.utime(old, (EARLY.timestamp(),) * 2)
+
+    def refresh(name, keys, *options):
+        table = str(tmp_path / name)
+        assert cli.main(["refresh", name, "--data", str(landing), "--table", table, *options]) == 0
+        return VersionedTable(spark, table, keys).read()
+
+    first = "--until", "2025-05-01", "--ingested-at", "first"
+    second = "--since", "2025-05-01", "--ingested-at", "second"
+    refresh("studies", incremental.STUDY_KEYS, *first)
+    stamps = refresh("studies", incremental.STUDY_KEYS, *second).select("series_id", "ingested_at")
+    assert rows_of(stamps.distinct()) == [("GSE1", "first"), ("GSE2", "second"), ("GSE3", "second")]
+
+    before, after = (refresh("network", incremental.LINK_KEYS, *run) for run in (first, second))
+    assert rows_of(before, "link_seq") == [(1,)]
+    assert rows_of(after, "link_seq") == [(2,), (7,), (10,)]
