@@ -1,89 +1,175 @@
-"""Betweenness, estimated from the shortest paths of a sample of origins (Brandes and Pich, 2007).
+"""Betweenness, estimated from all shortest paths between a sample of pairs of nodes.
 
-All origins are searched together, as rows ``(origin, id, hops, paths)``: ``paths`` counts the
-shortest paths from the origin to the node.
+Each pair is searched from both ends, advancing the end that has fewer arcs to follow (Borassi and
+Natale, 2016). An end that reaches a hub thus waits there for the other, and in a small-world graph
+the two meet after seeing a sliver of it. Searches ``2p`` and ``2p + 1`` are the ends of pair ``p``.
+They all run together, as rows ``(search, id, hops, paths, degree, is_frontier)``, where ``paths``
+counts the shortest paths from the search's start to the node.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genestrata.graph.model import Graph, own
 from genestrata.operators.cleaning import stack
-from genestrata.operators.partitioning import task_count
-from genestrata.operators.scratch import materialize, materialize_measured
+from genestrata.operators.joins import attach
+from genestrata.operators.scratch import materialize, materialize_measured, repeat
 
-# The long tail of a search has levels so small that storing each would cost more than its work.
-_SMALL_LEVEL = 50_000
-_SMALL_LEVELS_PER_SAVE = 5
+# The costlier end advances too if it has at most this many times the arcs, or very few.
+_IMBALANCE = 2
+_FEW_ARCS = 64
 
+# Stands in for the search once a share of paths has been credited to a node.
+_CREDITED = -1
 
-def _by_origin(graph: Graph, state: DataFrame) -> DataFrame:
-    """With broadcast arcs an origin's rows are few, and together they need no more shuffles."""
-    return state.repartition(task_count(state.sparkSession), "origin") if graph.is_small else state
 
+def _pair() -> Column:
+    return F.shiftright("search", 1).alias("pair")
 
-def _count_paths(graph: Graph, origins: DataFrame) -> list[tuple[range, DataFrame]]:
-    """Search outward. Returns stored stretches of consecutive levels, nearest first."""
-    hops = F.col("hops")
-    update = (
-        F.coalesce(own("hops"), F.max(hops) + 1).alias("hops"),
+
+def _sample_pairs(graph: Graph, count: int) -> DataFrame:
+    """``count`` rows ``(pair, ends)``: all pairs of ids if there are no more, else random ones."""
+    nodes, pair = max(graph.node_count, 2), F.col("id")
+    if count == nodes * (nodes - 1) // 2:
+        first, gap = pair % nodes, F.floor(pair / nodes)
+    else:
+        first, gap = (F.pmod(F.xxhash64(pair, F.lit(end)), nodes - end) for end in (0, 1))
+    ends = F.array(first + 1, (first + gap + 1) % nodes + 1)
+    return graph.nodes.sparkSession.range(count).select(pair.alias("pair"), ends.alias("ends"))
+
+
+def _next_moves(state: DataFrame) -> DataFrame:
+    """Per search: whether it has ``met`` its other end, or ``is_open`` and perhaps ``advances``.
+
+    It is neither once one of the two ends has seen its whole component.
+    """
+    ahead = [F.expr(f"sum(if(is_frontier AND search % 2 = {end}, degree, 0))") for end in (0, 1)]
+    pairs = (
+        state.groupBy(_pair(), "id")
+        .agg(F.count("*").alias("ends"), ahead[0].alias("first"), ahead[1].alias("second"))
+        .groupBy("pair")
+        .agg((F.max("ends") == 2).alias("met"), F.expr("array(sum(first), sum(second)) AS ahead"))
+    )
+    fewest = F.array_min("ahead")
+    is_cheap = F.col("arcs") <= F.greatest(fewest * _IMBALANCE, F.lit(_FEW_ARCS))
+    return pairs.select("*", F.posexplode("ahead").alias("end", "arcs")).select(
+        (2 * F.col("pair") + F.col("end")).alias("search"),
+        "met",
+        (~F.col("met") & (fewest > 0) & is_cheap).alias("advances"),
+        (~F.col("met") & (fewest > 0)).alias("is_open"),
+    )
+
+
+def _advance(state: DataFrame, moves: DataFrame, exits: DataFrame) -> DataFrame:
+    """The rows of the open searches, with one more level for those that advance."""
+    kept = (
+        state.join(moves.where("is_open"), "search")
+        .withColumn("is_frontier", F.col("is_frontier") & ~F.col("advances"))
+        .select(*state.columns, F.lit(True).alias("is_self"))
+    )
+    # After a semi-join Spark still knows that the frontier is small, and leaves the arcs in place.
+    arrivals = (
+        state.where("is_frontier")
+        .join(moves.where("advances"), "search", "left_semi")
+        .selectExpr("search", "id AS src", "hops + 1 AS hops", "paths")
+        .join(exits, "src")
+    )
+    merged = (
+        F.min("hops").alias("hops"),
         F.coalesce(own("paths"), F.sum("paths")).alias("paths"),
-        own("hops").isNull().alias("is_frontier"),
+        F.max("degree").alias("degree"),
+        F.coalesce(own("is_frontier"), F.lit(True)).alias("is_frontier"),
+    )
+    return stack([kept, arrivals]).groupBy("search", "id").agg(*merged)
+
+
+def _search(graph: Graph, pairs: DataFrame, exits: DataFrame) -> tuple[DataFrame, int]:
+    """The rows of all searches whose ends met, as they were then, and the number of steps."""
+    starts = pairs.select("pair", F.posexplode("ends").alias("end", "id")).join(graph.nodes, "id")
+    state = starts.selectExpr(
+        "2 * pair + end AS search", "id", "0 AS hops", "1D AS paths", "degree", "true is_frontier"
+    )
+    finished = []
+    while True:
+        state = materialize(state)
+        moves, seen = materialize_measured(_next_moves(state), open=F.count_if("is_open"))
+        finished.append(state.join(moves.where("met"), "search", "left_semi"))
+        if not seen["open"]:
+            return materialize(stack(finished)), len(finished) - 1
+        state = _advance(state, moves, exits)
+
+
+def _meeting_points(reached: DataFrame) -> DataFrame:
+    """Per pair, the nodes at one place along its shortest paths, with the ``share`` of each."""
+    place = F.expr("struct(sum(hops) AS length, min_by(hops, search) AS hops) AS place")
+    shared = materialize(
+        reached.groupBy(_pair(), "id")
+        .agg(place, F.product("paths").alias("paths"), F.count("*").alias("ends"))
+        .where(F.col("ends") == 2)
     )
-    state = origins.selectExpr("id AS origin", "id", "0 AS hops", "1D AS paths", "true is_frontier")
-    stretches, depth, frontier, last_frontier = [], 0, 1, 0
-    while frontier:
-        steps = _SMALL_LEVELS_PER_SAVE if frontier <= min(last_frontier, _SMALL_LEVEL) else 1
-        # An edge spans one level at most, so the last two are all that a search can run into.
-        state = _by_origin(graph, state.where(hops >= depth - 1))
-        for _ in range(steps):
-            state = graph.send(state, "is_frontier").groupBy("origin", "id").agg(*update)
-        state, seen = materialize_measured(state, frontier=F.count_if("is_frontier"))
-        stretches.append((range(depth + 1, depth + steps + 1), state.where(hops > depth)))
-        depth, frontier, last_frontier = depth + steps, seen["frontier"], frontier
-    return stretches
-
-
-def _accumulate(graph: Graph, stretches: list[tuple[range, DataFrame]]) -> list[DataFrame]:
-    """Walk back inward. ``paths * onward`` is a node's share in the paths to nodes beyond it."""
-    hops = F.col("hops")
-    passed_back = F.sum(F.when(~F.col("is_self"), 1 / F.col("paths") + F.col("onward")))
-    is_next = own("hops") == own("level") - 1
-    update = (
-        own("hops").alias("hops"),
-        own("paths").alias("paths"),
-        F.coalesce(F.when(is_next, passed_back), own("onward")).alias("onward"),
-        (own("level") - 1).alias("level"),
+    crossings = (
+        shared.groupBy("pair", "place")
+        .agg(F.sum("paths").alias("total"))
+        .groupBy("pair")
+        .agg(F.min("place").alias("place"), F.min_by("total", "place").alias("total"))
     )
-    finished: list[DataFrame] = []
-    for levels, rows in reversed(stretches):
-        beyond = [stretch.where(hops == levels.stop) for stretch in finished[-1:]]
-        state = stack([rows.drop("is_frontier").withColumn("onward", F.lit(0.0)), *beyond])
-        state = _by_origin(graph, state).withColumn("level", F.lit(levels.stop))
-        for _ in levels:
-            state = graph.send(state, "hops = level").groupBy("origin", "id").agg(*update)
-            state = state.where(hops < levels.stop)
-        finished.append(materialize(state.drop("level")))
-    return finished
-
-
-def betweenness(graph: Graph, origins: int = 256) -> DataFrame:
+    return attach(shared, crossings, ["pair", "place"]).selectExpr(
+        "pair", "id", "paths / total AS share", "place.hops NOT IN (0, place.length) AS is_inside"
+    )
+
+
+def _steps_back(reached: DataFrame, exits: DataFrame) -> DataFrame:
+    """For each reached node, its ``parent`` nodes and the ``part`` of its paths through each.
+
+    A share that moves to a parent both goes on from there and is credited to it, so each step is
+    listed for either. The start of a search is nobody's parent, as it lies inside no path.
+    """
+    parents = reached.where("NOT is_frontier AND hops > 0").selectExpr(
+        "search", "id AS src", "hops + 1 AS hops", "paths AS parent_paths"
+    )
+    followed = parents.join(exits, "src").join(reached, ["search", "id", "hops"])
+    return followed.selectExpr(
+        "search",
+        "id",
+        "src AS parent",
+        "parent_paths / paths AS part",
+        f"explode(array(search, {_CREDITED})) AS onward",
+    )
+
+
+def _credit(points: DataFrame, steps_back: DataFrame, depth: int) -> DataFrame:
+    """Pass the shares of the meeting points back to both ends, and total them per node."""
+    credited = f"if(is_inside, {_CREDITED}, NULL)"
+    start = points.selectExpr(
+        f"explode(array_compact(array(2 * pair, 2 * pair + 1, {credited}))) search", "id", "share"
+    )
+    moved_to = F.expr("coalesce(onward, search) AS search"), F.expr("coalesce(parent, id) AS id")
+    share = F.sum(F.col("share") * F.coalesce("part", F.lit(1.0))).alias("share")
+
+    def step(state: DataFrame) -> DataFrame:
+        return state.join(steps_back, ["search", "id"], "left").groupBy(*moved_to).agg(share)
+
+    return repeat(start, step, max(depth - 1, 1)).where(F.col("search") == _CREDITED)
+
+
+def betweenness(graph: Graph, pairs: int = 2048) -> DataFrame:
     """Each node's ``name`` and ``betweenness``, from 0 to 1.
 
     That is the mean, over pairs of other nodes, of the share of their shortest paths that pass
-    through the node. It is exact for graphs of up to ``origins`` nodes. Otherwise the origins are
-    picked by a hash of their names, and the standard error is below ``0.36 / sqrt(origins)``
-    whatever the graph's size. A node that lies on no shortest path always gets exactly 0.
+    through the node. It is exact for graphs with up to ``pairs`` pairs of nodes. Otherwise that
+    many are picked by a hash, and the standard error is about ``0.5 / sqrt(pairs)`` at most,
+    whatever the graph's size. A node that lies on none of their shortest paths gets exactly 0, so
+    ranking the minor nodes too takes more pairs.
     """
-    sample = graph.nodes.orderBy(F.xxhash64("name"), "id").limit(origins)
-    shares = (
-        stack(_accumulate(graph, _count_paths(graph, sample)))
-        .groupBy("id")
-        .agg(F.sum(F.col("paths") * F.col("onward")).alias("share"))
-    )
     nodes = graph.node_count
-    sampled_pairs = min(origins, nodes) * (nodes - 1) * (nodes - 2) / nodes if nodes > 2 else 1.0
-    estimate = F.coalesce("share", F.lit(0.0)) / sampled_pairs
+    count = min(pairs, nodes * (nodes - 1) // 2)
+    arcs = graph.arcs.where(~F.col("is_self")).select("src", F.col("dst").alias("id"))
+    exits = materialize(arcs.join(graph.nodes.select("id", "degree"), "id"))
+    reached, depth = _search(graph, _sample_pairs(graph, count), exits)
+    shares = _credit(_meeting_points(reached), materialize(_steps_back(reached, exits)), depth)
+
+    pairs_of_others = count * (nodes - 2) / nodes if nodes > 2 else 1.0
+    estimate = F.least(F.coalesce("share", F.lit(0.0)) / pairs_of_others, F.lit(1.0))
     # Single precision hides the last bits, which depend on the order of the sums.
     steady = estimate.cast("float").cast("double").alias("betweenness")
     return graph.nodes.join(shares, "id", "left").select("name", steady)

@@ -1,5 +1,7 @@
 """Ready-made queries on samples. Each takes a session and a folder of raw inputs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from genestrata.operators.scratch import materialize
@@ -16,9 +18,11 @@ def load_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(jobs.SILVER) if lake.has(jobs.SILVER) else silver_samples(spark, data_dir)
 
 
-def soft_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every attribute of every sample record."""
-    return records.sample_attributes(read_raw(spark, data_dir, SOFT_LINES))
+def soft_samples(
+    spark: SparkSession, data_dir: str, names: Sequence[str] | None = None
+) -> DataFrame:
+    """The attributes of every sample record: all, or those named."""
+    return records.sample_attributes(read_raw(spark, data_dir, SOFT_LINES), names)
 
 
 def soft_sample_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,17 +32,19 @@ def soft_sample_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean row per biological sample, with clinical attributes and a blood flag."""
-    return silver.clean_samples(soft_samples(spark, data_dir), QUERY_SETTINGS.ingested_at)
+    attributes = soft_samples(spark, data_dir, silver.ATTRIBUTES)
+    return silver.clean_samples(attributes, QUERY_SETTINGS.ingested_at)
 
 
 def sample_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sample records that cleaning drops, with the reason."""
-    return silver.rejected_records(soft_samples(spark, data_dir))
+    return silver.rejected_records(soft_samples(spark, data_dir, silver.CHECKED_ATTRIBUTES))
 
 
 def sample_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The characteristics of every record, as normalized keys and their values."""
-    return characteristics.characteristics(soft_samples(spark, data_dir))
+    attributes = soft_samples(spark, data_dir, [characteristics.ATTRIBUTE])
+    return characteristics.characteristics(attributes)
 
 
 def sample_characteristics_wide(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@
 line starting with ``^`` closes it.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -23,15 +24,19 @@ ATTRIBUTE_START = "!Sample_"
 VALUE_SEPARATOR = " || "
 
 
-def record_lines(lines: DataFrame) -> DataFrame:
+def record_lines(lines: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """The opening and attribute lines of all records, trimmed, each with its ``record_line``.
 
     A line belongs to a record if the last section opened before it is a sample. Data tables,
-    which make up most of a real file, are dropped before the shuffle.
+    which make up most of a real file, are dropped before the shuffle. With ``names``, so are the
+    attributes that start with none of them.
     """
     line, line_no = F.col("line"), F.col("line_no")
-    relevant = with_computed(lines, line=trimmed(line)).where(
-        line.startswith(SECTION_START) | line.startswith(ATTRIBUTE_START)
+    is_wanted = line.startswith(ATTRIBUTE_START)
+    if names is not None:
+        is_wanted &= line.rlike(rf"\A{ATTRIBUTE_START}(?:{'|'.join(map(re.escape, names))})")
+    relevant = with_computed(lines, line=trimmed("line")).where(
+        line.startswith(SECTION_START) | is_wanted
     )
     located = with_running_max(
         spans_by_position(relevant, "line_no"),
@@ -45,10 +50,11 @@ def record_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def sample_attributes(lines: DataFrame) -> DataFrame:
+def sample_attributes(lines: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """One row per record and attribute; repeated values are joined in line order.
 
-    Every record has a ``sample_id`` row, with empty text if it has no id.
+    Every record has a ``sample_id`` row, with empty text if it has no id. With ``names``, only
+    those attributes are assembled.
     """
     name, value = split_once("line", "=")
     is_opening = F.col("line_no") == F.col("record_line")
@@ -56,12 +62,14 @@ def sample_attributes(lines: DataFrame) -> DataFrame:
         F.substr(name, F.lit(len(ATTRIBUTE_START) + 1))
     )
     joined = F.expr(f"listagg(value, '{VALUE_SEPARATOR}') WITHIN GROUP (ORDER BY line_no)")
-    return (
-        with_computed(record_lines(lines), attribute=attribute, value=F.nullif(value, F.lit("")))
+    located = record_lines(lines, names)
+    attributes = (
+        with_computed(located, attribute=attribute, value=F.nullif(value, F.lit("")))
         .where(is_opening | F.isnotnull("value"))
         .groupBy(*RECORD, "attribute")
         .agg(F.coalesce(joined, F.lit("")).alias("value"))
     )
+    return attributes if names is None else attributes.where(F.col("attribute").isin(*names))
 
 
 def sample_records(attributes: DataFrame, names: Sequence[str] | None = None) -> DataFrame:

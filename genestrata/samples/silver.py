@@ -45,6 +45,7 @@ CHARACTERISTICS = (
 
 # Besides its id, a sample needs these to be traced, unless no record at all has them.
 TRACING_ATTRIBUTES = ("geo_accession", "series_id", "source_name_ch1")
+CHECKED_ATTRIBUTES = ("sample_id", *TRACING_ATTRIBUTES)
 
 # The keys under which studies report lasting illness after infection, best first.
 STATUS_KEYS = ("pasc_status", "current_long_covid_status", "long_covid_status")
@@ -97,7 +98,7 @@ def clean_samples(
 
 def rejected_records(attributes: DataFrame) -> DataFrame:
     """The records that ``clean_samples`` drops, each with the first reason that applies."""
-    records, required = _clean_records(attributes, ["sample_id", *TRACING_ATTRIBUTES])
+    records, required = _clean_records(attributes, CHECKED_ATTRIBUTES)
     place = F.struct(*RECORD)
     first_places = records.groupBy("sample_id").agg(F.min(place).alias("first"))
     is_duplicate = place != F.col("first")

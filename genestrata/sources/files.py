@@ -74,9 +74,10 @@ RawInputs = RawFiles | RawTables
 
 def open_raw(spark: SparkSession, folder: str) -> RawInputs:
     """The raw inputs in ``folder``: its Parquet tables if it has any, else its landed files."""
-    names = set(filesystem.list_names(spark, require_folder(spark, folder)))
-    has_tables = any(f"{table}.parquet" in names for table in schemas.SCHEMAS)
-    return (RawTables if has_tables else RawFiles)(spark, str(folder))
+    folder = require_folder(spark, folder)
+    tables = (filesystem.join(folder, f"{table}.parquet") for table in schemas.SCHEMAS)
+    has_tables = any(filesystem.exists(spark, table) for table in tables)
+    return (RawTables if has_tables else RawFiles)(spark, folder)
 
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:

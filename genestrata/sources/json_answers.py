@@ -84,7 +84,7 @@ def _read_records(
     # Only the names are sorted to number the answers; their records stay where they are.
     received = [F.length("file_name"), "file_name"]
     numbered = answers.join(with_place(answers[["file_name"]], received, "answer_no"), "file_name")
-    return numbered.select("answer_no", F.posexplode("records").alias("place", "record")).select(
+    return numbered.select("*", F.posexplode("records").alias("place", "record")).select(
         (F.shiftleft(F.col("answer_no") - 1, 31) + F.col("place") + 1).alias(sequence),
         *(F.col(f"record.{field}").alias(name) for field, name in fields.items()),
         "fetched_at",

@@ -1,7 +1,8 @@
 """The graph algorithms against textbook ones, on an awkward graph and on the protein network."""
 
+import math
 import random
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pytest
@@ -75,7 +76,7 @@ class TestAwkwardGraph:
         assert heat == pytest.approx(expected, abs=1e-6)
         assert heat["Z"] == 0
 
-    def test_betweenness_is_exact_when_every_node_is_an_origin(self, graph):
+    def test_betweenness_is_exact_when_every_pair_is_searched(self, graph):
         expected = graphs.betweenness(NEIGHBORS)
         assert dict(betweenness(graph).collect()) == pytest.approx(expected, rel=1e-6, abs=0)
 
@@ -109,6 +110,14 @@ def test_a_long_sorted_chain_is_one_component(spark):
     assert rows_of(components.groupBy("group", "size").count()) == [("n0000", 2000, 2000)]
 
 
+def test_betweenness_shares_out_the_many_equal_paths_of_a_grid(spark):
+    cells = list(product(range(4), range(5)))
+    grid = [(str(a), str(b), 1.0) for a, b in combinations(cells, 2) if math.dist(a, b) == 1]
+    estimates = betweenness(model.Graph.from_edges(frame(spark, grid, EDGE_LIST)))
+    expected = graphs.betweenness(graphs.neighbors_of(grid))
+    assert dict(estimates.collect()) == pytest.approx(expected, rel=1e-6)
+
+
 @pytest.fixture(scope="module")
 def network(data_dir):
     return run_sql(sql.PROTEIN_NETWORK_EDGES, data_dir).to_pylist()
