@@ -3,17 +3,22 @@
 Each function makes one commit to a ``VersionedTable``, so readers see the table before or after
 and never in between, and calling it again with the same input leaves the same rows.
 
-A late line can turn out to be a file's header or open a record, which changes how lines that
-came earlier read. The unit of a refresh is therefore the source file: files with a new line are
-computed again from all their lines, and the others are neither parsed nor written.
+A late line can turn out to be a file's header, which changes how the lines that came earlier read.
+Studies are therefore refreshed by source file: files with a new line are computed again from all
+their lines, and the others are neither parsed nor written. Expression is refreshed by gene, and by
+whole matrix only where the header is new.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from genestrata.expression import matrices
 from genestrata.expression import silver as expression
-from genestrata.functions.text import clean_cell
+from genestrata.functions.delimited import TAB, first_field
+from genestrata.functions.text import clean_cell, trimmed
 from genestrata.network import links as network
+from genestrata.operators.cleaning import clean_text_columns
+from genestrata.operators.projection import with_computed
 from genestrata.operators.scratch import materialize
 from genestrata.sources.versioned import VersionedTable
 from genestrata.studies import routing
@@ -22,7 +27,7 @@ from genestrata.studies.silver import clean_studies
 
 # The keys by which each kind of table is refreshed.
 STUDY_KEYS = ("bronze_source_file",)
-EXPRESSION_KEYS = ("experiment_accession",)
+EXPRESSION_KEYS = ("experiment_accession", "gene_id")
 LINK_KEYS = network.PAIR
 
 
@@ -40,18 +45,34 @@ def refresh_studies(
     )
 
 
-def replace_experiments(
-    table: VersionedTable, changed: DataFrame, lines: DataFrame, hits: DataFrame, ingested_at: str
+def _affected_genes(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The keys of the genes that lines with ``is_new`` affect, and the lines that decide them."""
+    candidate = F.when(matrices.is_readable(), F.col("line_no"))
+    headers = lines.groupBy("accession").agg(
+        F.min(candidate).alias("header_line_no"), F.min_by("is_new", candidate).alias("is_reread")
+    )
+    key = dict(zip(EXPRESSION_KEYS, (F.col("accession"), first_field("line", TAB))))
+    placed = lines.join(materialize(headers), "accession")
+    keyed = clean_text_columns(with_computed(placed, **key), key, clean_cell)
+    genes = keyed.where("is_new OR is_reread").select(*key).dropna().distinct()
+    genes = materialize(genes.withColumn("is_affected", F.lit(True)))
+    deciding = keyed.join(genes, list(key), "left").where("is_affected OR line_no = header_line_no")
+    return genes, materialize(deciding.select(*lines.columns))
+
+
+def replace_genes(
+    table: VersionedTable, lines: DataFrame, hits: DataFrame, ingested_at: str
 ) -> bool:
-    """Replace the stored cells of the ``changed`` experiments, given all their ``lines``.
+    """Replace the stored cells that new lines can change, given all ``lines`` of their matrices.
 
-    Whether a cell needs a gene name and a value depends on the whole table. Nearly always some
-    cell proves that it needs both. Failing such a proof, the change may alter the rule for other
-    experiments too; then nothing is written and the result is false.
+    ``is_new`` marks the new lines. Whether a cell needs a gene name and a value depends on the
+    whole table. Nearly always some cell proves that it needs both. Failing such a proof, the change
+    may alter the rule for other genes too; then nothing is written and the result is false.
     """
+    changed, lines = _affected_genes(lines.select("accession", "line_no", "line", "is_new"))
     cells = expression.clean_matrices(lines, hits, ingested_at)
     everything = expression.CELL_KEY + expression.CELL_CONTENT
-    untouched = table.exists() and table.read().join(changed, [*table.keys], "left_anti").first()
+    untouched = table.read().join(changed, [*table.keys], "left_anti").first()
     if untouched:
         is_proven = all(untouched[name] is not None for name in everything)
     else:
@@ -76,14 +97,18 @@ def refresh_expression(
     hits: DataFrame,
     ingested_at: str,
 ) -> None:
-    """Insert, update and delete the stored cells of each experiment with one of ``new_lines``."""
-    accession = clean_cell("accession")
-    changed = materialize(
-        new_lines.select("accession").distinct().select(accession.alias("experiment_accession"))
-    )
-    lines = all_lines.join(changed, accession == F.col("experiment_accession"), "left_semi")
-    if not replace_experiments(table, changed, lines, hits, ingested_at):
-        rebuild_expression(table, all_lines, hits, ingested_at)
+    """Insert, update and delete the stored cells that ``new_lines`` of ``all_lines`` affect."""
+    if table.exists():
+        touched = new_lines.select(trimmed("accession").alias("touched")).distinct()
+        marks = new_lines.select("accession", "line_no", F.lit(True).alias("is_new"))
+        lines = (
+            all_lines.join(materialize(touched), trimmed("accession") == F.col("touched"), "semi")
+            .join(marks, ["accession", "line_no"], "left")
+            .fillna(False, ["is_new"])
+        )
+        if replace_genes(table, lines, hits, ingested_at):
+            return
+    rebuild_expression(table, all_lines, hits, ingested_at)
 
 
 def upsert_best(table: VersionedTable, arrived: DataFrame, score: str = "score") -> None:

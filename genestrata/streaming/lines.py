@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from genestrata.expression.matrices import ACCESSION
-from genestrata.functions.text import clean_cell, trimmed
+from genestrata.functions.text import trimmed
 from genestrata.operators.cleaning import stack
 from genestrata.plans import incremental
 from genestrata.samples import records
@@ -67,13 +67,17 @@ def update_expression(
 ) -> None:
     """Add a batch of matrix lines to an expression table.
 
-    A new cell may repeat or displace any other of its experiment, so the experiments in the
-    batch are computed again from all their lines.
+    A new cell may repeat or displace another of its gene, so the genes in the batch are computed
+    again from all their lines. A whole matrix is only if the batch displaces its header.
     """
-    batch = batch.withColumn(ACCESSION, clean_cell("accession"))
+    batch = batch.withColumn(ACCESSION, trimmed("accession"))
     archive = LineArchive.add(table, batch, batch_id, ACCESSION)
-    if not incremental.replace_experiments(table, *archive.read(archive.parts), hits, ingested_at):
-        incremental.rebuild_expression(table, archive.read_all(), hits, ingested_at)
+    if table.exists():
+        _, lines = archive.read(archive.parts)
+        lines = lines.withColumn("is_new", F.col("batch_id") == batch_id)
+        if incremental.replace_genes(table, lines, hits, ingested_at):
+            return
+    incremental.rebuild_expression(table, archive.read_all(), hits, ingested_at)
 
 
 def update_samples(table: VersionedTable, batch: DataFrame, batch_id: int) -> None:

@@ -233,5 +233,6 @@ def test_the_command_line_refreshes_from_the_files_changed_in_a_period(spark, tm
     assert rows_of(stamps.distinct()) == [("GSE1", "first"), ("GSE2", "second"), ("GSE3", "second")]
 
     before, after = (refresh("network", incremental.LINK_KEYS, *run) for run in (first, second))
-    assert rows_of(before, "link_seq") == [(1,)]
-    assert rows_of(after, "link_seq") == [(2,), (7,), (10,)]
+    assert rows_of(before, "protein_b", "escore", "score") == [("P2", 0.1, 0.5)]
+    winners = [("P2", 0.0, 0.9), ("P7", 0.5, 0.8), ("P9", 0.0, 1.5)]
+    assert rows_of(after, "protein_b", "escore", "score") == winners

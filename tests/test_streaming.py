@@ -136,6 +136,17 @@ def test_lines_in_order_do_not_rewrite_the_rest_of_their_study(spark, tmp_path):
     assert last_written(spark, table, "geneid") == ["3"]
 
 
+def test_a_late_matrix_line_rewrites_only_its_own_gene(spark, tmp_path, example_dir):
+    table = VersionedTable(spark, str(tmp_path), lines.EXPRESSION_KEYS)
+    hits = materialize(load_first_hits(spark, example_dir))
+    header, late, *others = numbered({"E-1": ["id\tname\tc", "g\tA\t1", " g\tA\t2", "h\tB\t3"]})
+    for batch_id, batch in enumerate([[header, *others], [late]]):
+        batch = raw_frame(spark, schemas.ATLAS_MATRIX_LINES, batch)
+        lines.update_expression(table, batch, batch_id, hits, STAMP)
+    assert rows_of(table.read(), "gene_id", "expression_value") == [("g", "1"), ("h", "3")]
+    assert last_written(spark, table, "expression_value") == ["1"]
+
+
 def test_a_late_section_cuts_its_record_short_and_leaves_the_others_unwritten(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), lines.SAMPLE_KEYS)
     text = ["^SAMPLE = A", "^SAMPLE = B", "!Sample_x=1", "^SERIES", "!Sample_x=2", "^SAMPLE = C"]
