@@ -39,39 +39,36 @@ def _sample_pairs(graph: Graph, count: int) -> DataFrame:
 
 
 def _next_moves(state: DataFrame) -> DataFrame:
-    """Per search: whether it has ``met`` its other end, or ``is_open`` and perhaps ``advances``.
+    """Per search: whether it has ``met`` its other end, and whether it ``advances`` now.
 
-    It is neither once one of the two ends has seen its whole component.
+    A pair is left out once one of its ends has seen its whole component without meeting the other.
     """
     ahead = [F.expr(f"sum(if(is_frontier AND search % 2 = {end}, degree, 0))") for end in (0, 1)]
-    pairs = (
+    met, fewest = F.col("met"), F.array_min("ahead")
+    is_cheap = F.col("arcs") <= F.greatest(fewest * _IMBALANCE, F.lit(_FEW_ARCS))
+    return (
         state.groupBy(_pair(), "id")
         .agg(F.count("*").alias("ends"), ahead[0].alias("first"), ahead[1].alias("second"))
         .groupBy("pair")
         .agg((F.max("ends") == 2).alias("met"), F.expr("array(sum(first), sum(second)) AS ahead"))
-    )
-    fewest = F.array_min("ahead")
-    is_cheap = F.col("arcs") <= F.greatest(fewest * _IMBALANCE, F.lit(_FEW_ARCS))
-    return pairs.select("*", F.posexplode("ahead").alias("end", "arcs")).select(
-        (2 * F.col("pair") + F.col("end")).alias("search"),
-        "met",
-        (~F.col("met") & (fewest > 0) & is_cheap).alias("advances"),
-        (~F.col("met") & (fewest > 0)).alias("is_open"),
+        .where(met | (fewest > 0))
+        .select("*", F.posexplode("ahead").alias("end", "arcs"))
+        .select(F.expr("2 * pair + end AS search"), met, (~met & is_cheap).alias("advances"))
     )
 
 
-def _advance(state: DataFrame, moves: DataFrame, exits: DataFrame) -> DataFrame:
-    """The rows of the open searches, with one more level for those that advance."""
-    kept = (
-        state.join(moves.where("is_open"), "search")
-        .withColumn("is_frontier", F.col("is_frontier") & ~F.col("advances"))
-        .select(*state.columns, F.lit(True).alias("is_self"))
+def _advance(state: DataFrame, exits: DataFrame) -> DataFrame:
+    """Mark the searches that have ``met``, and add a level to those that advance."""
+    # There are two moves per sampled pair, however large the graph is.
+    moves = F.broadcast(_next_moves(state))
+    kept = state.join(moves, "search").withColumns(
+        {"is_frontier": F.col("is_frontier") & ~F.col("advances"), "is_self": F.lit(True)}
     )
     # After a semi-join Spark still knows that the frontier is small, and leaves the arcs in place.
     arrivals = (
         state.where("is_frontier")
         .join(moves.where("advances"), "search", "left_semi")
-        .selectExpr("search", "id AS src", "hops + 1 AS hops", "paths")
+        .selectExpr("search", "id AS src", "hops + 1 AS hops", "paths", "false AS met")
         .join(exits, "src")
     )
     merged = (
@@ -79,24 +76,24 @@ def _advance(state: DataFrame, moves: DataFrame, exits: DataFrame) -> DataFrame:
         F.coalesce(own("paths"), F.sum("paths")).alias("paths"),
         F.max("degree").alias("degree"),
         F.coalesce(own("is_frontier"), F.lit(True)).alias("is_frontier"),
+        F.max("met").alias("met"),
     )
     return stack([kept, arrivals]).groupBy("search", "id").agg(*merged)
 
 
 def _search(graph: Graph, pairs: DataFrame, exits: DataFrame) -> tuple[DataFrame, int]:
-    """The rows of all searches whose ends met, as they were then, and the number of steps."""
+    """The rows of all searches whose ends met, as they were then, and the most levels of any."""
     starts = pairs.select("pair", F.posexplode("ends").alias("end", "id")).join(graph.nodes, "id")
-    state = starts.selectExpr(
+    first_rows = starts.selectExpr(
         "2 * pair + end AS search", "id", "0 AS hops", "1D AS paths", "degree", "true is_frontier"
     )
-    finished = []
+    state, finished = materialize(first_rows), []
     while True:
-        state = materialize(state)
-        moves, seen = materialize_measured(_next_moves(state), open=F.count_if("is_open"))
-        finished.append(state.join(moves.where("met"), "search", "left_semi"))
+        stored, seen = materialize_measured(_advance(state, exits), open=F.count_if(~F.col("met")))
+        finished.append(stored.where("met"))
         if not seen["open"]:
             return materialize(stack(finished)), len(finished) - 1
-        state = _advance(state, moves, exits)
+        state = stored.where("NOT met").drop("met")
 
 
 def _meeting_points(reached: DataFrame) -> DataFrame:
