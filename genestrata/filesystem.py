@@ -1,6 +1,7 @@
 """Small file operations on whatever file system Spark reaches a path through."""
 
 import posixpath
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,19 @@ def locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualify(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URI, which means the same on every machine."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
+def usage(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The bytes and the number of the files at or below ``path``."""
+    file_system, hadoop_path = locate(spark, path)
+    summary = file_system.getContentSummary(hadoop_path)
+    return summary.getLength(), summary.getFileCount()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, hadoop_path = locate(spark, path)
@@ -42,3 +56,10 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, which either exists or not and is never half-written."""
     file_system, hadoop_path = locate(spark, path)
     file_system.create(hadoop_path, True).close()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file."""
+    file_system, hadoop_path = locate(spark, path)
+    with closing(file_system.create(hadoop_path, True)) as stream:
+        stream.write(content)

@@ -32,13 +32,14 @@ def _edges_between_labels(graph: Graph, labels: DataFrame) -> DataFrame:
     )
 
 
-def _component_labels(graph: Graph, depth: int = 0) -> DataFrame:
+def component_labels(graph: Graph, depth: int = 0) -> DataFrame:
+    """Each node's ``id``, and as ``label`` an id that all nodes of its component share."""
     labels = _local_leaders(graph, seed=depth)
     remaining, seen = materialize_measured(_edges_between_labels(graph, labels), edges=F.count("*"))
     if not seen["edges"]:
         return labels
     leaders = both_ways(remaining).select(F.col("src").alias("id")).distinct()
-    merged = _component_labels(Graph.from_ids(leaders, remaining), depth + 1)
+    merged = component_labels(Graph.from_ids(leaders, remaining), depth + 1)
     return materialize(
         labels.join(merged.toDF("label", "merged"), "label", "left").select(
             "id", F.coalesce("merged", "label").alias("label")
@@ -52,4 +53,4 @@ def connected_components(graph: Graph) -> DataFrame:
     Nodes that share a local leader are merged into one, which shortens even a chain by a factor
     of about ``_REACH``, and the smaller graph is treated the same way until no edge is left.
     """
-    return describe_groups(graph, _component_labels(graph))
+    return describe_groups(graph, component_labels(graph))

@@ -6,7 +6,6 @@ when it decides whether a join may broadcast it. Each application works in a fol
 which it removes when it ends.
 """
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -20,20 +19,23 @@ from pyspark.sql import functions as F
 from genestrata import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a one-machine session may do without."""
+    """The session's checkpoint folder or, if it names none, its warehouse.
+
+    Spark's default warehouse is on the local disk, which a cluster's executors do not share.
+    """
     context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
+    if root := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return root
-    if not context.master.startswith("local"):
+    warehouse = spark.conf.get(WAREHOUSE_SETTING)
+    if warehouse.startswith("file:") and context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="genestrata-"))
-    return context.getCheckpointDir()
+    return warehouse
 
 
 @cache
@@ -45,9 +47,14 @@ def _application_folder(spark: SparkSession, root: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def application_folder(spark: SparkSession) -> str:
+    """The folder that all executors share until the application ends."""
+    return _application_folder(spark, shared_root(spark))
+
+
 def scratch_folder(spark: SparkSession, label: str = "table") -> str:
     """A new path that all executors share. It lasts until the application or scope ends."""
-    parent = _scope_folder.get() or _application_folder(spark, shared_root(spark))
+    parent = _scope_folder.get() or application_folder(spark)
     return filesystem.join(parent, f"{label}-{uuid.uuid4().hex}")
 
 
@@ -85,11 +92,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, scratch_folder(rows.sparkSession), {})[0]
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """``materialize``, also giving the named aggregates of all rows without a second pass."""
     return _store(rows, scratch_folder(rows.sparkSession), measures)
 
 
+def materialize_scoped(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the table that ``build`` returns, and remove those that it stored on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope(spark):
+        return _store(build(), folder, {})[0]
+
+
 class Snapshots:
     """The successive states of a loop. Saving one removes the one before."""
 

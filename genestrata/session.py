@@ -1,7 +1,8 @@
 """Creating a Spark session for the library, or preparing one that the caller owns."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -53,6 +54,22 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return prepare(builder.config(map={**STARTUP_DEFAULTS, **(conf or {})}).getOrCreate())
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` to the jobs that run inside the block, and then restore the session."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Call independent actions side by side, so that their Spark jobs share the cluster.
 

@@ -179,8 +179,19 @@ def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):
     assert outside.count() == 2
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    cluster_session = SimpleNamespace(sparkContext=context, conf={})
+def _session_on(master: str, warehouse: str, checkpoints: str | None = None) -> SimpleNamespace:
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    conf = {scratch.WAREHOUSE_SETTING: warehouse, scratch.CHECKPOINT_SETTING: checkpoints}
+    return SimpleNamespace(sparkContext=context, conf=conf)
+
+
+@pytest.mark.parametrize("master", ["local[4]", "yarn"])
+def test_scratch_goes_to_the_checkpoint_folder_or_else_the_warehouse(master):
+    assert scratch.shared_root(_session_on(master, "hdfs:/wh", "hdfs:/cp")) == "hdfs:/cp"
+    assert scratch.shared_root(_session_on(master, "hdfs:/wh")) == "hdfs:/wh"
+
+
+@pytest.mark.parametrize("master", ["local-cluster[2,1,1024]", "yarn"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_root(cluster_session)
+        scratch.shared_root(_session_on(master, "file:/home/me/spark-warehouse"))
