@@ -1,8 +1,9 @@
 """Turning batches of texts into token ids, with a tokenizer of the ``tokenizers`` library."""
 
 import os
+import re
 from functools import cached_property
-from itertools import batched
+from itertools import batched, chain, product
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,10 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 _MAX_KNOWN_WORDS = 2**21
-_WORDS_PER_CALL = 512
+_WORDS_PER_STEP = 512
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([{_MARKS}]?)")
 _PROBE = " Don't\tstop:\n\n1,5 naïve\x0b\u0301ΟΔΟΣ\x0c 's\r\n漢字  -- end. "
 
 
@@ -18,22 +22,54 @@ def _id_lists(lengths: np.ndarray, ids: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(lengths)], pa.int32()), ids)
 
 
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _pieces(tokenizer: Tokenizer, text: str) -> list[str]:
+    """What the tokenizer's model gets to see of ``text``."""
+    normal = text if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(text)
+    return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+
+def _added_tokens(tokenizer: Tokenizer) -> list[str]:
+    return [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+
+def _drops_white_space(tokenizer: Tokenizer) -> bool:
+    if tokenizer.pre_tokenizer is None or re.search(r"\s", "".join(_added_tokens(tokenizer))):
+        return False
+    in_turn = [piece for word in _PROBE.split() for piece in _pieces(tokenizer, word)]
+    return in_turn == _pieces(tokenizer, _PROBE)
+
+
+def _spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """How the model sees each Latin letter, if a run of them is one piece and a mark another."""
+    if any(set(added) <= set(_LATIN_LETTERS + _MARKS) for added in _added_tokens(tokenizer)):
+        return None
+    spelling = {ord(letter): "".join(_pieces(tokenizer, letter)) for letter in _LATIN_LETTERS}
+    words = [*product(_LATIN_LETTERS, _MARKS)]
+    words.append(("".join(chain.from_iterable(product(_LATIN_LETTERS, repeat=2))), "."))
+    expected = [piece for stem, mark in words for piece in (stem.translate(spelling), mark)]
+    return spelling if _pieces(tokenizer, " ".join(map("".join, words))) == expected else None
+
+
 class TextEncoder:
     """Encodes texts without special tokens, and ends each with ``end_id``.
 
-    If the tokenizer drops white space, a text's ids are those of its words in turn. Each distinct
-    word is then encoded once and remembered, which is many times faster. Broadcast the encoder,
-    and each worker keeps its words, a bounded number, from one task to the next.
+    If a probe shows that the tokenizer drops white space, a text's ids are those of its words in
+    turn. Each distinct word is then encoded once and remembered, which is many times faster.
+    Broadcast the encoder, and each worker keeps a bounded number of words from task to task.
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
         self._definition, self._end_id = definition, end_id
         tokenizer = self._load()
         self.id_count = max(*tokenizer.get_vocab().values(), end_id) + 1
+        self.by_word = _drops_white_space(tokenizer)
+        self._spelling = _spelling(tokenizer) if self.by_word else None
         self._id_type = np.dtype(np.uint16 if self.id_count <= 2**16 else np.uint32)
-        self.by_word = self._drops_white_space(tokenizer)
-        self._words = pa.array([], pa.string())
-        self._ids = _id_lists(np.empty(0, int), np.empty(0, self._id_type))
+        self._words, self._word_ids = pa.array([], pa.string()), self._lists([])
 
     def _load(self) -> Tokenizer:
         # Spark already runs a task on every core.
@@ -47,47 +83,44 @@ class TextEncoder:
     def _tokenizer(self) -> Tokenizer:
         return self._load()
 
-    @staticmethod
-    def _drops_white_space(tokenizer: Tokenizer) -> bool:
-        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-        if tokenizer.pre_tokenizer is None or any(len(text.split()) != 1 for text in added):
-            return False
-        split = tokenizer.pre_tokenizer.pre_tokenize_str
-        by_word = [piece for word in _PROBE.split() for piece, _ in split(word)]
-        whole = tokenizer.encode(_PROBE, add_special_tokens=False)
-        in_turn = tokenizer.encode(_PROBE.split(), is_pretokenized=True, add_special_tokens=False)
-        return by_word == [piece for piece, _ in split(_PROBE)] and whole.ids == in_turn.ids
+    def _lists(self, found: list[list[int]]) -> pa.ListArray:
+        ids = np.fromiter(chain.from_iterable(found), self._id_type)
+        return _id_lists(np.fromiter(map(len, found), np.int64), ids)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. None may be null."""
         if self.by_word:
             words = pc.ascii_split_whitespace(texts)
-            per_word = self._encode_words(words.flatten())
-            ids = per_word.values.to_numpy()
-            ends = per_word.offsets.take(words.offsets[1:]).to_numpy()
+            found = self._encode_words(words.flatten())
+            ends = found.offsets.take(words.offsets[1:]).to_numpy()
         else:
-            found = [
-                np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self._id_type)
-                for text in texts.to_pylist()
-            ]
-            ids, ends = np.concatenate(found), np.cumsum([len(one) for one in found])
-        return _id_lists(np.diff(ends, prepend=0) + 1, np.insert(ids, ends, self._end_id))
+            whole = (self._lists([_ids(self._tokenizer, text)]) for text in texts.to_pylist())
+            found = pa.concat_arrays(whole)
+            ends = found.offsets[1:].to_numpy()
+        ended = np.insert(found.values.to_numpy(), ends, self._end_id)
+        return _id_lists(np.diff(ends, prepend=0) + 1, ended)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         if len(self._words) > _MAX_KNOWN_WORDS:
             # The words that were met first are the most frequent ones.
             self._words = self._words[: _MAX_KNOWN_WORDS // 2]
-            self._ids = self._ids[: _MAX_KNOWN_WORDS // 2]
+            self._word_ids = self._word_ids[: _MAX_KNOWN_WORDS // 2]
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._ids = pa.concat_arrays([self._ids, self._encode_new(coded.dictionary[known:])])
+        new = batched(coded.dictionary[known:].to_numpy(zero_copy_only=False), _WORDS_PER_STEP)
+        self._word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_new, new)])
         self._words = coded.dictionary
-        return self._ids.take(coded.indices[known:])
-
-    def _encode_new(self, words: pa.Array) -> pa.ListArray:
-        ids, lengths = [np.empty(0, self._id_type)], [np.empty(0, np.int64)]
-        for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
-            found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(found.ids, self._id_type))
-            lengths.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(some)))
-        return _id_lists(np.concatenate(lengths), np.concatenate(ids))
+        return self._word_ids.take(coded.indices[known:])
+
+    def _encode_new(self, words: tuple[str, ...]) -> pa.ListArray:
+        """Plain words go straight to the model. Getting there is most of a tokenizer's work."""
+        tokenize, found = self._tokenizer.model.tokenize, []
+        for word in words:
+            if plain := self._spelling and _PLAIN_WORD.fullmatch(word):
+                tokens = tokenize(plain[1].translate(self._spelling))
+                if plain[2]:
+                    tokens += tokenize(plain[2])
+                found.append([token.id for token in tokens])
+            else:
+                found.append(_ids(self._tokenizer, word))
+        return self._lists(found)

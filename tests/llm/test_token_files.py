@@ -73,7 +73,7 @@ def test_remembering_words_changes_no_id(monkeypatch):
     definition = Path(tokenizer_path(BY_WORDS)).read_text(encoding="utf-8")
     encoder, tokenizer = tokenizing.TextEncoder(definition, 1), Tokenizer.from_str(definition)
     assert encoder.by_word
-    tricky = st.sampled_from(" \t\n\r\x0b\x0c\x1c\x85\u0301's1.Σİ")
+    tricky = st.sampled_from(" \t\n\r\x0b\x0c\x1c\x85\u0301's1.,!aBÉßªΣİ")
 
     @settings(database=None, deadline=None, derandomize=True)
     @given(st.lists(st.text(tricky | st.characters(codec="utf-8")), min_size=1))
