@@ -21,7 +21,8 @@ from genestrata.llm import rows, tasks
 from genestrata.operators import ordered
 from genestrata.operators.scratch import materialize, materialize_measured
 
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+# In Java, white space is that of ASCII alone.
+WORD_PATTERN = r"\S+"
 
 _POINTS_PER_CELL = 256
 _DOCUMENTS_PER_SPAN = 2048

@@ -5,6 +5,7 @@ terms, every position moved back by the term's place in the phrase. The long lis
 words are thus never shuffled. The few places that remain are checked against the text.
 """
 
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,23 +14,26 @@ from pyspark.sql import functions as F
 from genestrata.llm import rows
 from genestrata.operators.scratch import materialize, materialize_measured
 
-# Words are runs of ASCII letters, ASCII digits and all characters beyond ASCII.
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words are runs of ASCII letters, ASCII digits and all characters beyond ASCII. Java tests a class
+# of single characters in one step, but one of ranges range by range, which is several times slower.
+_SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD_PATTERN = f"[^{_SEPARATORS}]+"
 # A search's tables of terms hold a few numbers per row, so this many take about 50 MB.
 BROADCAST_ROWS = 1_000_000
 INTERSECTED_TERMS = 3
 
-_UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
 
 def words_of(text: Column) -> Column:
     """The words of a text, with A to Z and no other letters in lower case."""
-    is_ascii = F.octet_length(text) == F.length(text)
-    folded = F.translate(text, _UPPER_CASE, _UPPER_CASE.lower())
-    lowered = F.when(is_ascii, F.lower(text)).otherwise(folded)
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     return F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0)
 
 
+def _term(word: str) -> Column:
+    """Terms ignore the case of all letters. That is quicker, and only adds places to check."""
+    return F.hash(F.lower(word)).alias("term")
+
+
 def word_count(text: Column) -> Column:
     """The size of ``words_of``, without making the words."""
     return F.regexp_count(text, F.lit(WORD_PATTERN)).cast("long")
@@ -80,9 +84,11 @@ class PhraseIndex:
     def build(cls, docs: DataFrame, folder: str) -> "PhraseIndex":
         """Store the index in the new ``folder``, as one segment per task, ordered by term."""
         corpus = rows.documents(docs).select(F.xxhash64("key").alias("document"), "text")
-        placed = F.posexplode_outer(words_of(F.col("text"))).alias("position", "word")
+        as_written = F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0)
+        # An outer generator keeps Spark from making the words twice, to test for none.
+        placed = F.posexplode_outer(as_written).alias("position", "word")
         words = corpus.select("document", placed).where(F.col("position").isNotNull())
-        postings = words.select(F.hash("word").alias("term"), "document", "position")
+        postings = words.select(_term("word"), "document", "position")
         postings.sortWithinPartitions("term").write.parquet(folder)
         return cls.open(docs, folder)
 
@@ -95,7 +101,7 @@ class PhraseIndex:
     def _rarest_terms(self, phrases: DataFrame) -> DataFrame:
         """``phrase_id, turn, term, offset`` for the phrases whose words all occur."""
         terms = phrases.select("phrase_id", F.posexplode("words").alias("offset", "word"))
-        terms = terms.select("phrase_id", "offset", F.hash("word").alias("term"))
+        terms = terms.select("phrase_id", "offset", _term("word"))
         wanted = self.postings.join(_lookup(terms.select("term").distinct()), "term", "left_semi")
         counted = terms.join(_lookup(wanted.groupBy("term").count()), "term", "left")
         phrase = Window.partitionBy("phrase_id")
