@@ -3,17 +3,17 @@
 Each window of a text chooses as its *anchor* the gram inside it with the least hash. Equal
 windows choose the same gram, so a window whose anchor is chosen nowhere else has no copy.
 Neighbouring windows mostly share an anchor, so anchors are far cheaper to compare than windows.
+A collision of hashes only lets more text through.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache, partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,22 +21,45 @@ from genestrata.llm import tasks
 from genestrata.operators.scratch import materialize
 
 HASH_BASE = 0x9E3779B97F4A7C15
-
-_WINDOWS_PER_STEP = 2**15
+# The windows of text ``owner`` from ``start`` to before ``stop`` chose the gram at ``position``.
+ANCHOR = np.dtype(
+    [
+        ("fingerprint", "<i8"),
+        ("owner", "<i8"),
+        ("position", "<i4"),
+        ("start", "<i4"),
+        ("stop", "<i4"),
+        ("recurs", "<i4"),
+    ]
+)
+
+_WINDOWS_PER_STEP = 2**14
 _TEXT_BYTES_PER_GROUP = 8 * 2**20
 
 
-def word_hashes(words: Sequence[bytes]) -> np.ndarray:
-    """A 64-bit hash of each word."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-
-
 def scramble(hashes: np.ndarray) -> np.ndarray:
     """Mix hashes so that every bit depends on all others."""
     mixed = (hashes ^ (hashes >> 32)) * np.uint64(HASH_BASE)
     return mixed ^ (mixed >> 29)
 
 
+class Words:
+    """The words from ``starts`` to ``stops`` in a ``text``."""
+
+    def __init__(self, text: bytes, starts: np.ndarray, stops: np.ndarray) -> None:
+        self.text, self.starts, self.stops = text, starts, stops
+        self._eight_bytes = np.ndarray(len(text) + 1, "<u8", text + bytes(8), strides=(1,))
+
+    def hashes(self, chosen: np.ndarray | slice) -> np.ndarray:
+        """A quick hash of the chosen words: of their lengths, and first and last eight bytes."""
+        starts, stops = self.starts[chosen], self.stops[chosen]
+        lengths = (stops - starts).astype(np.uint64)
+        unused = 64 - 8 * np.minimum(lengths, 8)
+        head = self._eight_bytes[starts] << unused
+        tail = self._eight_bytes[np.maximum(starts, stops - 8)] << unused
+        return scramble(scramble(head) + tail + lengths)
+
+
 @cache
 def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))
@@ -51,33 +74,39 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-class Anchors(NamedTuple):
-    """A text's anchors, in order. Windows from ``start`` to before ``stop`` chose each."""
-
-    fingerprint: np.ndarray
-    position: np.ndarray
-    start: np.ndarray
-    stop: np.ndarray
-
-
 @dataclass(frozen=True)
 class AnchorRule:
-    """Choose a ``gram`` of symbols in every ``window`` of the ``symbols`` of a text."""
+    """Choose a ``gram`` of symbols in every ``window``.
 
-    symbols: Callable[[bytes], np.ndarray]
+    ``symbols`` turns texts into all their symbols in a row, and the number that each text has.
+    """
+
+    symbols: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
     window: int
     gram: int
 
-    def anchors(self, body: bytes) -> Anchors:
-        """The anchors of a text; none if it is shorter than a window."""
-        symbols = self.symbols(body)
-        firsts = range(0, len(symbols) - self.window + 1, _WINDOWS_PER_STEP)
-        steps = [self._step(symbols, first) for first in firsts]
+    def anchors(self, bodies: list[bytes]) -> np.ndarray:
+        """The ``ANCHOR`` records of texts, in order. Their ``owner`` is the place in the list."""
+        symbols, lengths = self.symbols(bodies)
+        window_count = len(symbols) - self.window + 1
+        steps = [self._step(symbols, at) for at in range(0, window_count, _WINDOWS_PER_STEP)]
         if not steps:
-            return Anchors(np.empty(0, np.uint64), *np.empty((3, 0), np.int64))
-        return steps[0] if len(steps) == 1 else Anchors(*map(np.concatenate, zip(*steps)))
-
-    def _step(self, symbols: np.ndarray, first: int) -> Anchors:
+            return np.empty(0, ANCHOR)
+        fingerprint, position, start = map(np.concatenate, zip(*steps))
+        runs = tasks.run_starts(position)
+        fingerprint, position, start = fingerprint[runs], position[runs], start[runs]
+
+        # Windows that reach from one text into the next were scanned too, and are cut off here.
+        ends = np.cumsum(lengths)
+        owner = ends.searchsorted(position, "right")
+        origin, found = (ends - lengths)[owner], np.zeros(len(runs), ANCHOR)
+        found["fingerprint"], found["owner"] = fingerprint.view(np.int64), owner
+        found["position"], found["start"] = position - origin, np.maximum(start - origin, 0)
+        stop = np.minimum(np.append(start[1:], window_count), ends[owner] - self.window + 1)
+        found["stop"] = stop - origin
+        return found.compress(found["start"] < found["stop"])
+
+    def _step(self, symbols: np.ndarray, first: int) -> tuple[np.ndarray, ...]:
         reach = _WINDOWS_PER_STEP + self.window - 1
         symbols = symbols[first : first + reach]
         sums = np.zeros(len(symbols) + 1, np.uint64)
@@ -87,10 +116,9 @@ class AnchorRule:
         # The low bits carry a gram's position, so the leftmost of equal grams is the least.
         ranked = (grams << 32) | np.arange(len(grams), dtype=np.uint64)
         chosen = _sliding_minimum(ranked, self.window - self.gram + 1).astype(np.uint32)
-        changes = np.flatnonzero(chosen[1:] != chosen[:-1]) + 1
-        bounds = np.concatenate(([0], changes, [len(chosen)]))
-        position = chosen[bounds[:-1]].astype(np.int64)
-        return Anchors(grams[position], position + first, bounds[:-1] + first, bounds[1:] + first)
+        start = tasks.run_starts(chosen)
+        position = chosen[start].astype(np.int64)
+        return grams[position], position + first, start + first
 
 
 def _announce(batches: tasks.Batches, rule: AnchorRule, group_count: int) -> tasks.Batches:
@@ -99,33 +127,35 @@ def _announce(batches: tasks.Batches, rule: AnchorRule, group_count: int) -> tas
     Of those that recur within the batch, one speaks for all. The others need no comparison and
     go by their document, so even an anchor that a third of all texts share swells no group.
     """
-    for batch in tasks.in_slices(batches, "body", _TEXT_BYTES_PER_GROUP):
-        per_text = [rule.anchors(body).fingerprint for body in batch["body"].to_pylist()]
-        counts = np.array([len(fingerprints) for fingerprints in per_text])
-        fingerprint = np.concatenate(per_text).view(np.int64)
-        owner = np.repeat(batch["owner"].to_numpy(), counts)
-        _, speakers, kinds, copies = np.unique(
-            fingerprint, return_index=True, return_inverse=True, return_counts=True
-        )
-        route = owner.copy()
-        route[speakers] = fingerprint[speakers]
-        yield tasks.bundle(
-            route % group_count,
-            fingerprint=fingerprint,
-            owner=owner,
-            ordinal=tasks.ranges(np.zeros_like(counts), counts).astype(np.int32),
-            recurs=copies[kinds] > 1,
-        )
-
-
-def _compare(group: pa.Table) -> pa.Table:
-    fingerprint, owner, ordinal, recurs = tasks.unbundle(
-        group, "fingerprint", "owner", "ordinal", "recurs"
-    )
-    _, kinds, copies = np.unique(fingerprint, return_inverse=True, return_counts=True)
-    recurs = recurs | (copies[kinds] > 1)
-    found = tasks.bundle(owner[recurs], ordinals=ordinal[recurs])
-    return pa.table(found.columns, ["owner", "ordinals"])
+    for batch in tasks.in_slices(batches, "body", 2**21):
+        found = rule.anchors(batch["body"].to_pylist())
+        found["owner"] = batch["owner"].to_numpy()[found["owner"]]
+        speakers, route = _mark_recurring(found), found["owner"].copy()
+        route[speakers] = found["fingerprint"][speakers]
+        yield tasks.bundle_records(route % group_count, found)
+
+
+def _mark_recurring(found: np.ndarray) -> np.ndarray:
+    """Mark the anchors that share a fingerprint, and return one place for each fingerprint."""
+    order = np.argsort(found["fingerprint"])
+    firsts = tasks.run_starts(found["fingerprint"][order])
+    copies = np.diff(firsts, append=len(found))
+    found["recurs"][order[np.repeat(copies > 1, copies)]] = 1
+    return order[firsts]
+
+
+def _compare(group: pa.Table, group_count: int) -> pa.Table:
+    found = tasks.records(group["records"], ANCHOR)
+    _mark_recurring(found)
+    found = found.compress(found["recurs"])
+    return pa.table(tasks.bundle_records(found["owner"] % group_count, found))
+
+
+def _gather(group: pa.Table) -> pa.Table:
+    found = tasks.records(group["records"], ANCHOR)
+    found = found.take(np.lexsort((found["start"], found["owner"])))
+    found = found.take(tasks.run_starts(found))
+    return pa.table(tasks.bundle_records(found["owner"], found).columns, ["owner", "anchors"])
 
 
 def text_bytes(docs: DataFrame) -> int:
@@ -134,27 +164,19 @@ def text_bytes(docs: DataFrame) -> int:
 
 
 def with_recurring_anchors(docs: DataFrame, rule: AnchorRule, corpus_bytes: int) -> DataFrame:
-    """The ``key`` and ``body`` of the ``rows.documents`` that may repeat a window.
-
-    ``recurring`` lists which of ``rule.anchors(body)`` are chosen elsewhere too. A collision of
-    hashes can only add numbers, which may then lie beyond the text's last anchor.
-    """
-    group_count = max(1, math.ceil(corpus_bytes / _TEXT_BYTES_PER_GROUP))
+    """``key, body`` of the ``rows.documents`` with ``anchors`` that are chosen elsewhere too."""
+    count, bundles = max(1, math.ceil(corpus_bytes / _TEXT_BYTES_PER_GROUP)), tasks.RECORD_BUNDLES
     owned = docs.select("key", "body", F.xxhash64("key").alias("owner"))
-    announced = tasks.map_partitions(
-        owned.select("owner", "body"),
-        partial(_announce, rule=rule, group_count=group_count),
-        "group long, fingerprint array<long>, owner array<long>, ordinal array<int>, "
-        "recurs array<boolean>",
-    )
-    found = tasks.map_groups(announced, group_count, _compare, "owner long, ordinals array<int>")
-    recurring = found.groupBy("owner").agg(F.flatten(F.collect_set("ordinals")).alias("recurring"))
-    return owned.join(materialize(recurring), "owner").drop("owner")
-
-
-def recurring_anchors(rule: AnchorRule, body: bytes, recurring: pa.ListScalar) -> Anchors:
-    """The anchors that a row of ``with_recurring_anchors`` names."""
-    anchors = rule.anchors(body)
-    named = np.unique(recurring.values.to_numpy())
-    named = named[named < len(anchors.position)]
-    return Anchors(*(field[named] for field in anchors))
+    announce = partial(_announce, rule=rule, group_count=count)
+    announced = tasks.map_partitions(owned.select("owner", "body"), announce, bundles)
+    recurring = tasks.map_groups(announced, count, partial(_compare, group_count=count), bundles)
+    by_text = tasks.map_groups(recurring, count, _gather, "owner long, anchors binary")
+    return owned.join(materialize(by_text), "owner").drop("owner")
+
+
+def recurring_anchors(batch: pa.RecordBatch) -> np.ndarray:
+    """The records in rows of ``with_recurring_anchors``, with the row as their ``owner``."""
+    found = tasks.records(batch["anchors"], ANCHOR)
+    counts = pc.binary_length(batch["anchors"]).to_numpy() // ANCHOR.itemsize
+    found["owner"] = np.repeat(np.arange(batch.num_rows), counts)
+    return found

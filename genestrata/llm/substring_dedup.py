@@ -14,7 +14,9 @@ Leaves carry the words themselves, so no collision of word hashes can make a rep
 import math
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import pairwise
+from hashlib import sha256
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -25,13 +27,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from genestrata.llm import anchors, rows, tasks
-from genestrata.llm.suffix_tree import PrefixPlan, Subtree
+from genestrata.llm.suffix_tree import PrefixPlan, Subtree, lengthened
 from genestrata.operators.joins import attach
 from genestrata.operators.scratch import materialize, materialize_measured
 
 GROUP_SUFFIXES = 2**17
 
-# Crowded prefixes of one length are broadcast up to this number; beyond it, all are lengthened.
+# A pass lists up to so many crowded prefixes; beyond that, it lengthens all that it counted.
 _MAX_LISTED_PREFIXES = 2**19
 _MAX_PASSAGE_WINDOWS = 1024
 _ANCHORS_PER_PASSAGE = 8
@@ -39,36 +41,56 @@ _MIN_WAVE_BYTES = 2**28
 _LAST_ID = 2**63 - 1
 # Stands before a text's first word and after its last. No word is empty.
 _EDGE = b""
-
-
-def _hashed_words(body: bytes) -> np.ndarray:
-    return anchors.word_hashes(body.split())
-
-
-def _passage_bounds(recurring: anchors.Anchors) -> Iterator[tuple[int, int]]:
+_TO_SPACES = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
+# A suffix at ``offset`` in a passage that has so many ``copies``, the first in ``first_doc``.
+_LEAF = np.dtype(
+    [
+        ("passage", "<i8"),
+        ("first_doc", "<i8"),
+        ("copies", "<i8"),
+        ("offset", "<i4"),
+        ("scattered", "<i4"),
+    ]
+)
+
+
+def _hashed_words(bodies: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    text = b" ".join([b"", *bodies, b""]).translate(_TO_SPACES)
+    is_space = np.frombuffer(text, np.uint8) == ord(" ")
+    starts, stops = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T.copy()
+    words_so_far = starts.searchsorted(np.cumsum([len(body) + 1 for body in bodies]))
+    return anchors.Words(text, starts, stops).hashes(slice(None)), np.diff(words_so_far, prepend=0)
+
+
+def _passage_bounds(found: np.ndarray) -> Iterator[tuple[int, int, int]]:
     """Runs of windows that may repeat, cut by their content so that copies are cut alike."""
-    begins = (recurring.fingerprint >> 40) % _ANCHORS_PER_PASSAGE == 0
-    begins[1:] |= recurring.start[1:] != recurring.stop[:-1]
-    begins[:1] = True
-    ends = np.roll(begins, -1)
-    for start, stop in zip(recurring.start[begins].tolist(), recurring.stop[ends].tolist()):
-        yield from pairwise([*range(start, stop, _MAX_PASSAGE_WINDOWS), stop])
-
-
-def _cut_passages(batch: pa.RecordBatch, rule: anchors.AnchorRule) -> pa.RecordBatch:
-    """Each passage's words, with one more word of context on either side."""
-    owners, starts, passages = [], [], []
-    for owner, (body, named) in enumerate(zip(batch["body"].to_pylist(), batch["recurring"])):
-        words = [_EDGE, *body.split(), _EDGE]
-        for start, stop in _passage_bounds(anchors.recurring_anchors(rule, body, named)):
-            owners.append(owner)
-            starts.append(start)
-            passages.append(b" ".join(words[start : stop + rule.window + 1]))
+    owner, start, stop = found["owner"], found["start"], found["stop"]
+    begins = (found["fingerprint"] >> 40) % _ANCHORS_PER_PASSAGE == 0
+    begins[1:] |= (start[1:] != stop[:-1]) | (owner[1:] != owner[:-1])
+    begins[0] = True
+    runs = owner[begins], start[begins], stop[np.roll(begins, -1)]
+    for row, first, last in zip(*(column.tolist() for column in runs)):
+        for at in range(first, last, _MAX_PASSAGE_WINDOWS):
+            yield row, at, min(last, at + _MAX_PASSAGE_WINDOWS)
+
+
+def _cut_passages(batch: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
+    """Each passage's words, with one more word of context on either side, and their digest."""
+    bodies, owners, starts, passages = batch["body"].to_pylist(), [], [], []
+    for row, bounds in groupby(_passage_bounds(anchors.recurring_anchors(batch)), itemgetter(0)):
+        words = [_EDGE, *bodies[row].split(), _EDGE]
+        for _, start, stop in bounds:
+            if start + min_words + 1 < len(words):
+                owners.append(row)
+                starts.append(start)
+                passages.append(b" ".join(words[start : stop + min_words + 1]))
     return pa.record_batch(
         {
             "key": batch["key"].take(pa.array(owners, pa.int32())),
             "start": pa.array(starts, pa.int64()),
             "words": pa.array(passages, pa.binary()),
+            "suffixes": pa.array([one.count(b" ") - min_words for one in passages], pa.int32()),
+            "digest": pa.array([sha256(one).digest()[:16] for one in passages], pa.binary()),
         }
     )
 
@@ -76,55 +98,74 @@ def _cut_passages(batch: pa.RecordBatch, rule: anchors.AnchorRule) -> pa.RecordB
 class _Suffixes(NamedTuple):
     """The suffixes of a batch of passages: which passage each is in, and where."""
 
-    text: bytes
-    hashes: np.ndarray
+    words: anchors.Words
     passage: np.ndarray
     offset: np.ndarray
     first_word: np.ndarray
 
     @classmethod
-    def of(cls, batch: pa.RecordBatch) -> "_Suffixes":
-        text = b" ".join(batch["words"].to_pylist())
-        lengths, counts = batch["length"].to_numpy(), batch["suffixes"].to_numpy()
+    def of(cls, batch: pa.RecordBatch, min_words: int) -> "_Suffixes":
+        text = b" ".join([*batch["words"].to_pylist(), b""])
+        stops = np.flatnonzero(np.frombuffer(text, np.uint8) == ord(" "))
+        bytes_so_far = np.cumsum(pc.binary_length(batch["words"]).to_numpy() + 1)
+        words_so_far = stops.searchsorted(bytes_so_far)
+        lengths = np.diff(words_so_far, prepend=0)
+        counts = lengths - min_words - 1
         passage = np.repeat(np.arange(len(counts)), counts)
         offset = tasks.ranges(np.zeros_like(counts), counts)
-        first_word = (np.cumsum(lengths) - lengths)[passage] + offset + 1
-        return cls(text, anchors.word_hashes(text.split(b" ")), passage, offset, first_word)
-
-    def spelled(self, chosen: np.ndarray, min_words: int) -> pa.Array:
-        """The word before each chosen suffix, followed by its first ``min_words + 1`` words."""
-        spaces = np.flatnonzero(np.frombuffer(self.text, np.uint8) == ord(" "))
-        bounds, first = np.r_[-1, spaces, len(self.text)], self.first_word[chosen]
-        cuts = map(slice, (bounds[first - 1] + 1).tolist(), bounds[first + min_words + 1].tolist())
-        return pa.array(list(map(self.text.__getitem__, cuts)), pa.binary())
-
+        words = anchors.Words(text, np.append(0, stops[:-1] + 1), stops)
+        return cls(words, passage, offset, (words_so_far - lengths)[passage] + offset + 1)
 
-def _count_prefixes(batches: tasks.Batches, plan: Broadcast) -> tasks.Batches:
-    for batch in tasks.in_slices(batches, "words", 2**22):
-        suffixes = _Suffixes.of(batch)
-        hashes, growing = plan.value.prefixes(suffixes.hashes.take, suffixes.first_word)
-        prefixes, counts = np.unique(hashes[growing].view(np.int64), return_counts=True)
-        yield pa.record_batch({"prefix": prefixes, "suffixes": counts})
+    def spelled(self, chosen: np.ndarray, min_words: int, firsts: np.ndarray) -> pa.Array:
+        """The word before each suffix and its first ``min_words + 1``, in runs from ``firsts``."""
+        starts = self.words.starts[self.first_word[chosen] - 1]
+        stops = self.words.stops[self.first_word[chosen] + min_words] + 1
+        cuts = map(self.words.text.__getitem__, map(slice, starts.tolist(), stops.tolist()))
+        bounds = np.append(0, np.cumsum(stops - starts))
+        return tasks.split_bytes(b"".join(cuts), bounds[np.append(firsts, len(chosen))])
 
 
-def _plan_prefixes(passages: DataFrame, min_words: int, max_suffixes: int) -> PrefixPlan:
-    """Lengthen the prefixes that begin over ``max_suffixes`` suffixes, counting once per length."""
-    context, plan = passages.sparkSession.sparkContext, PrefixPlan()
-    for _ in range(min_words):
-        count = partial(_count_prefixes, plan=context.broadcast(plan.extended(None)))
+def _count_prefixes(
+    batches: tasks.Batches, plan: Broadcast, min_words: int, lengths: range
+) -> tasks.Batches:
+    """Count the prefixes of the next ``lengths``, among the suffixes that are still crowded."""
+    for batch in tasks.in_slices(batches, "words", 2**23):
+        suffixes = _Suffixes.of(batch, min_words)
+        hashes, growing = plan.value.prefixes(suffixes.words.hashes, suffixes.first_word)
+        hashes, first_word = hashes[growing], suffixes.first_word[growing]
+        for length in lengths:
+            hashes = lengthened(hashes, suffixes.words.hashes(first_word + length))
+            prefix, count = np.unique(hashes.view(np.int64), return_counts=True)
+            columns = [np.full(len(count), length), prefix, count]
+            yield pa.record_batch(columns, ["length", "prefix", "suffixes"])
+
+
+def _plan_prefixes(passages: DataFrame, min_words: int, total: int, limit: int) -> PrefixPlan:
+    """Lengthen the prefixes that begin over ``limit`` of the ``total`` suffixes, by exact counts.
+
+    The fewer suffixes are still crowded, the more lengths one pass over the passages counts.
+    """
+    context, plan, growing = passages.sparkSession.sparkContext, PrefixPlan(), total
+    while growing and (known := len(plan.crowded)) < min_words:
+        lengths = range(known, min(min_words, known + max(1, total // (4 * growing))))
+        count = partial(
+            _count_prefixes, plan=context.broadcast(plan), min_words=min_words, lengths=lengths
+        )
         crowded = (
-            tasks.map_partitions(passages, count, "prefix long, suffixes long")
-            .groupBy("prefix")
+            tasks.map_partitions(passages, count, "length long, prefix long, suffixes long")
+            .groupBy("length", "prefix")
             .agg(F.sum("suffixes").alias("suffixes"))
-            .where(F.col("suffixes") > max_suffixes)
+            .where(F.col("suffixes") > limit)
             .limit(_MAX_LISTED_PREFIXES + 1)
-            .toArrow()["prefix"]
-            .to_numpy()
-            .view(np.uint64)
+            .toArrow()
         )
-        plan = plan.extended(crowded if len(crowded) <= _MAX_LISTED_PREFIXES else None)
-        if not len(crowded):
-            break
+        for length in lengths:
+            if crowded.num_rows > _MAX_LISTED_PREFIXES:
+                plan = plan.extended(None)
+            else:
+                listed = crowded.filter(pc.field("length") == length)
+                plan = plan.extended(listed["prefix"].to_numpy().view(np.uint64))
+                growing = int(listed["suffixes"].to_numpy().sum())
     return plan
 
 
@@ -136,21 +177,20 @@ def _deal_suffixes(
     A prefix that is still crowded at ``min_words`` is a deep node by itself. Its leaves are
     ``scattered`` over all groups, and summed up afterwards.
     """
-    for batch in tasks.in_slices(batches, "words", 2**21):
-        suffixes = _Suffixes.of(batch)
-        hashes, crowded = plan.value.prefixes(suffixes.hashes.take, suffixes.first_word)
+    for batch in tasks.in_slices(batches, "words", 2**22):
+        suffixes = _Suffixes.of(batch, min_words)
+        hashes, crowded = plan.value.prefixes(suffixes.words.hashes, suffixes.first_word)
         numbers = batch["passage"].to_numpy().astype(np.uint64)
         hashes[crowded] += anchors.scramble(numbers)[suffixes.passage[crowded]]
         groups = (hashes % np.uint64(group_count)).astype(np.int64)
         chosen = np.flatnonzero((groups >= wave.start) & (groups < wave.stop))
-        passage = suffixes.passage[chosen]
-        yield tasks.bundle(
-            groups[chosen],
-            words=suffixes.spelled(chosen, min_words),
-            offset=suffixes.offset[chosen].astype(np.int16),
-            scattered=np.isin(chosen, crowded),
-            **{name: batch[name].take(passage) for name in ("passage", "first_doc", "copies")},
-        )
+        chosen = chosen[np.argsort(groups[chosen], kind="stable")]
+        leaves = np.empty(len(chosen), _LEAF)
+        leaves["offset"], leaves["scattered"] = suffixes.offset[chosen], np.isin(chosen, crowded)
+        for name in ("passage", "first_doc", "copies"):
+            leaves[name] = batch[name].to_numpy()[suffixes.passage[chosen]]
+        words = suffixes.spelled(chosen, min_words, tasks.run_starts(groups[chosen]))
+        yield tasks.bundle_records(groups[chosen], leaves).append_column("words", words)
 
 
 def _repeat_ends(group: pa.Table, min_words: int) -> pa.Table:
@@ -159,17 +199,16 @@ def _repeat_ends(group: pa.Table, min_words: int) -> pa.Table:
     Each row says that from ``offset`` in ``passage`` on, windows have so many ``copies``, the
     first in ``first_doc``. Rows of scattered leaves speak for one leaf of the named ``node``.
     """
-    spelled = pc.list_flatten(group["words"]).combine_chunks()
+    spelled = pc.binary_slice(group["words"].combine_chunks(), 0, -1)
     coded = pc.split_pattern(spelled, b" ").flatten().dictionary_encode()
     symbols = coded.indices.to_numpy().reshape(-1, min_words + 2)
     edge = pc.index(coded.dictionary, _EDGE).as_py()
 
     tree = Subtree.grow(symbols[:, 1:])
     before, after = symbols[tree.leaves, 0], symbols[tree.leaves, -1]
-    passage, offset, first_doc, copies, scattered = (
-        column[tree.leaves]
-        for column in tasks.unbundle(group, "passage", "offset", "first_doc", "copies", "scattered")
-    )
+    leaves = tasks.records(group["records"], _LEAF).take(tree.leaves)
+    passage, first_doc, copies, offset = (leaves[name].copy() for name in _LEAF.names[:4])
+    scattered = leaves["scattered"] > 0
     deep, children = tree.nodes_from(min_words), tree.nodes_from(min_words + 1)
     is_repeat = (deep.fold(np.add, copies) > 1) & ~scattered
     begins = is_repeat & (deep.disagree(before) | (before == edge))
@@ -178,8 +217,8 @@ def _repeat_ends(group: pa.Table, min_words: int) -> pa.Table:
     def listed(chosen, shift: int, firsts, counts, named: bool = False) -> pa.Table:
         node = pa.nulls(int(chosen.sum()), pa.binary())
         if named:
-            words = pc.split_pattern(spelled.take(tree.leaves[chosen]), b" ")
-            node = pc.binary_join(pc.list_slice(words, 1, 1 + min_words + shift), b" ")
+            path = symbols[tree.leaves[chosen], 1 : 1 + min_words + shift]
+            node = pc.binary_join_element_wise(*map(coded.dictionary.take, path.T.copy()), b" ")
         columns = [passage[chosen], offset[chosen] + shift, firsts[chosen], counts[chosen], node]
         return pa.table(columns, ["passage", "offset", "first_doc", "copies", "node"])
 
@@ -207,19 +246,30 @@ def _sum_scattered(ends: DataFrame) -> DataFrame:
 
 
 def _distinct_passages(placed: DataFrame, min_words: int) -> tuple[DataFrame, dict]:
-    length = F.size(F.split(F.col("words").cast("string"), " "))
-    passages = (
-        placed.groupBy("digest", "words")
-        .agg(
-            F.coalesce(F.min("key.doc_id"), F.lit(_LAST_ID)).alias("first_doc"),
-            F.count("*").alias("copies"),
-        )
-        .withColumns({"length": length, "passage": F.monotonically_increasing_id()})
-        .withColumn("suffixes", F.col("length") - min_words - 1)
+    passages = placed.groupBy("digest", "words").agg(
+        F.coalesce(F.min("key.doc_id"), F.lit(_LAST_ID)).alias("first_doc"),
+        F.count("*").alias("copies"),
+        F.max("suffixes").alias("suffixes"),
     )
-    leaf_bytes = F.length("words") / F.col("length") * (min_words + 2)
+    suffixes = F.col("suffixes")
+    leaf_bytes = F.length("words") / (suffixes + min_words + 1) * (min_words + 2)
     return materialize_measured(
-        passages, suffixes=F.sum("suffixes"), bytes=F.sum(F.col("suffixes") * leaf_bytes)
+        passages.withColumn("passage", F.monotonically_increasing_id()),
+        suffixes=F.sum(suffixes),
+        bytes=F.sum(suffixes * leaf_bytes),
+    )
+
+
+def _paired(ends: DataFrame, min_words: int) -> DataFrame:
+    """Let each repeat run to the next end in its text. A node outranks a child at one place."""
+    placed = ends.withColumn("start", F.col("start") + F.col("offset"))
+    in_text = Window.partitionBy("text_hash", "doc_id").orderBy("start", "copies")
+    return (
+        placed.withColumn("next", F.lead("start").over(in_text))
+        .where("next > start AND copies > 1")
+        .withColumn("key", F.struct("doc_id", "text_hash"))
+        .withColumn("stop", F.col("next") + min_words - 1)
+        .select("key", "start", "stop", "copies", "first_doc")
     )
 
 
@@ -231,14 +281,15 @@ def _find_repeats(docs: DataFrame, min_words: int, group_suffixes: int) -> DataF
     corpus_bytes = anchors.text_bytes(docs)
     placed = tasks.map_batches(
         anchors.with_recurring_anchors(docs, rule, corpus_bytes),
-        partial(_cut_passages, rule=rule),
-        f"key {rows.KEY_TYPE}, start long, words binary",
+        partial(_cut_passages, min_words=min_words),
+        f"key {rows.KEY_TYPE}, start long, words binary, suffixes int, digest binary",
     )
-    placed = materialize(placed.withColumn("digest", F.unhex(F.sha2("words", 256)).substr(1, 16)))
+    placed = materialize(placed)
     passages, size = _distinct_passages(placed, min_words)
 
-    plan = _plan_prefixes(passages, min_words, max(1, group_suffixes // 2))
-    group_count = max(1, math.ceil((size["suffixes"] or 0) / group_suffixes))
+    total = size["suffixes"] or 0
+    plan = _plan_prefixes(passages.select("words"), min_words, total, max(1, group_suffixes // 2))
+    group_count = max(1, math.ceil(total / group_suffixes))
     deal = partial(
         _deal_suffixes,
         plan=docs.sparkSession.sparkContext.broadcast(plan),
@@ -247,13 +298,9 @@ def _find_repeats(docs: DataFrame, min_words: int, group_suffixes: int) -> DataF
     )
 
     def build_subtrees(wave: range) -> DataFrame:
-        leaves = tasks.map_partitions(
-            passages.drop("digest"),
-            partial(deal, wave=wave),
-            "group long, words array<binary>, offset array<short>, scattered array<boolean>, "
-            "passage array<long>, first_doc array<long>, copies array<long>",
-        )
-        schema = "passage long, offset short, first_doc long, copies long, node binary"
+        bundles = f"{tasks.RECORD_BUNDLES}, words binary"
+        leaves = tasks.map_partitions(passages.drop("digest"), partial(deal, wave=wave), bundles)
+        schema = "passage long, offset int, first_doc long, copies long, node binary"
         read_tree = partial(_repeat_ends, min_words=min_words)
         return materialize(tasks.map_groups(leaves, len(wave), read_tree, schema))
 
@@ -262,20 +309,9 @@ def _find_repeats(docs: DataFrame, min_words: int, group_suffixes: int) -> DataF
     bounds = [*range(0, group_count, math.ceil(group_count / wave_count)), group_count]
     ends = reduce(DataFrame.union, (build_subtrees(range(*wave)) for wave in pairwise(bounds)))
 
-    places = placed.drop("words").join(passages.select("digest", "passage"), "digest")
-    changes = (
-        attach(places, _ends_by_passage(_sum_scattered(ends)), "passage")
-        .select("key", "start", F.inline("ends"))
-        .groupBy("key", (F.col("start") + F.col("offset")).alias("start"))
-        .agg(F.min("first_doc").alias("first_doc"), F.max("copies").alias("copies"))
-    )
-    next_change = F.lead("start").over(Window.partitionBy("key").orderBy("start"))
-    return changes.withColumn("stop", next_change + min_words - 1).where(F.col("copies") > 1)
-
-
-def _ends_by_passage(ends: DataFrame) -> DataFrame:
-    listed = F.collect_list(F.struct("offset", "first_doc", "copies"))
-    return ends.groupBy("passage").agg(listed.alias("ends"))
+    places = placed.select("key.*", "start", "digest").distinct()
+    places = attach(places, passages.select("digest", "passage"), "digest")
+    return _paired(places.join(_sum_scattered(ends), "passage"), min_words)
 
 
 def maximal_repeats(
@@ -294,17 +330,24 @@ def maximal_repeats(
     return repeats.select("key.doc_id", "start", "stop", "copies", first_doc_id)
 
 
+def _without(body: bytes, spans: list[list[int]]) -> tuple[int, int, bytes]:
+    """A text's number of words, the number of those in ``spans``, and the others."""
+    text = body.translate(_TO_SPACES).strip()
+    while b"  " in text:
+        text = text.replace(b"  ", b" ")
+    if not spans:
+        return text.count(b" ") + bool(text), 0, text
+    words, kept, done = text.split(), [], 0
+    for start, stop in sorted(spans):
+        kept += words[done:start]
+        done = max(done, stop)
+    kept += words[done:]
+    return len(words), len(words) - len(kept), b" ".join(kept)
+
+
 def _drop_words(batch: pa.RecordBatch) -> pa.RecordBatch:
-    counts, removed, texts = [], [], []
-    for body, spans in zip(batch["body"].to_pylist(), batch["spans"].to_pylist()):
-        words, kept, done = body.split(), [], 0
-        for start, stop in sorted(spans):
-            kept += words[done:start]
-            done = max(done, stop)
-        kept += words[done:]
-        counts.append(len(words))
-        removed.append(len(words) - len(kept))
-        texts.append(b" ".join(kept))
+    results = map(_without, batch["body"].to_pylist(), batch["spans"].to_pylist())
+    counts, removed, texts = zip(*results)
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"],

@@ -24,8 +24,8 @@ from genestrata.operators.scratch import Snapshots, materialize, materialize_mea
 GROUP_PIECES = 2**14
 
 
-def _byte_symbols(body: bytes) -> np.ndarray:
-    return np.frombuffer(body, np.uint8)
+def _byte_symbols(bodies: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(b"".join(bodies), np.uint8), np.array([len(body) for body in bodies])
 
 
 def _anchor_rule(min_bytes: int) -> anchors.AnchorRule:
@@ -37,11 +37,10 @@ def _anchor_rule(min_bytes: int) -> anchors.AnchorRule:
 def _cut_pieces(batches: tasks.Batches, rule: anchors.AnchorRule) -> tasks.Batches:
     """A text's distinct pieces, with the ``lead`` bytes before the core and all their starts."""
     for batch in tasks.in_slices(batches, "body", 2**22):
-        found = defaultdict(list)
-        for owner, (body, named) in enumerate(zip(batch["body"].to_pylist(), batch["recurring"])):
-            _, *places = anchors.recurring_anchors(rule, body, named)
-            for core, start, stop in zip(*(place.tolist() for place in places)):
-                found[owner, core - start, body[start : stop + rule.window - 1]].append(start)
+        found, bodies = defaultdict(list), batch["body"].to_pylist()
+        for _, owner, core, start, stop, _ in anchors.recurring_anchors(batch).tolist():
+            piece = bodies[owner][start : stop + rule.window - 1]
+            found[owner, core - start, piece].append(start)
         owners, leads, pieces = zip(*found) if found else ((), (), ())
         yield pa.record_batch(
             {

@@ -8,6 +8,11 @@ import numpy as np
 from genestrata.llm.anchors import HASH_BASE, scramble
 
 
+def lengthened(prefixes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """The hashes of prefixes with one more symbol. The empty prefix has the hash zero."""
+    return scramble(prefixes * np.uint64(HASH_BASE) + symbols)
+
+
 @dataclass(frozen=True)
 class PrefixPlan:
     """Variable-length prefixes, each of which begins few enough suffixes to fit in memory.
@@ -32,8 +37,8 @@ class PrefixPlan:
         hashes = np.zeros(len(starts), np.uint64)
         growing = np.arange(len(starts))
         for length, crowded in enumerate(self.crowded):
-            following = symbols_at(starts[growing] + length)
-            hashes[growing] = longer = scramble(hashes[growing] * np.uint64(HASH_BASE) + following)
+            longer = lengthened(hashes[growing], symbols_at(starts[growing] + length))
+            hashes[growing] = longer
             if crowded is not None:
                 listed = crowded.searchsorted(longer, "right") > crowded.searchsorted(longer)
                 growing = growing[listed]
@@ -75,11 +80,11 @@ class Subtree:
         count, depth = suffixes.shape
         leaves, forks = np.arange(count), np.full(count, depth)
         forks[0] = -1
-        for level in range(depth):
-            node, symbol = np.cumsum(forks < level), suffixes[leaves, level]
-            order = np.argsort((node << 32) | symbol, kind="stable")
-            leaves, symbol = leaves[order], symbol[order]
-            forks[1:][(forks[1:] == depth) & (symbol[1:] != symbol[:-1])] = level
+        for level, symbols in enumerate(suffixes.T.copy()):
+            paths = (np.cumsum(forks < level) << 32) | symbols.take(leaves)
+            order = np.argsort(paths, kind="stable")
+            leaves, paths = leaves.take(order), paths.take(order)
+            forks[1:][(forks[1:] == depth) & (paths[1:] != paths[:-1])] = level
         return cls(leaves, forks)
 
     def nodes_from(self, depth: int) -> Nodes:

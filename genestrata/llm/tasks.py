@@ -19,6 +19,7 @@ from genestrata.operators.scratch import application_folder, materialize_scoped
 from genestrata.session import RUNTIME_DEFAULTS, configured
 
 Batches = Iterator[pa.RecordBatch]
+RECORD_BUNDLES = "group long, records binary"
 
 _JOB_SETTINGS = RUNTIME_DEFAULTS | {
     # Once a step's result is stored, nothing can need its shuffle files again.
@@ -90,7 +91,7 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def bundle(groups: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-    """One row per ``group``, with a list per column. Small records shuffle far cheaper so."""
+    """One row per ``group``, with a list per column."""
     order = np.argsort(groups, kind="stable")
     starts = run_starts(groups[order])
     offsets = pa.array(np.r_[starts, len(order)], pa.int32())
@@ -101,6 +102,20 @@ def bundle(groups: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBat
     return pa.record_batch({"group": groups[order[starts]].astype(np.int64), **lists})
 
 
-def unbundle(table: pa.Table, *names: str) -> list[np.ndarray]:
-    """The named list columns of ``table``, each as one flat array."""
-    return [pc.list_flatten(table[name]).to_numpy() for name in names]
+def split_bytes(content: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes between consecutive ``bounds`` of a buffer, without copying them."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def bundle_records(groups: np.ndarray, items: np.ndarray) -> pa.RecordBatch:
+    """One row per ``group``, with its ``records`` packed. That shuffles far cheaper than rows."""
+    order = np.argsort(groups, kind="stable")
+    starts = run_starts(groups[order])
+    packed = split_bytes(items.take(order), np.append(starts, len(order)) * items.itemsize)
+    return pa.record_batch({"group": groups[order[starts]].astype(np.int64), "records": packed})
+
+
+def records(packed: pa.Array | pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
+    """All records in a column that ``bundle_records`` made."""
+    return np.frombuffer(bytearray().join(packed.to_pylist()), kind)

@@ -140,8 +140,7 @@ def _read_documents(batches: tasks.Batches, packed: bool) -> tasks.Batches:
             file = token_format.TokenFile(source)
             ids = file.read(0, file.token_count).astype("<u4", copy=False)
         if packed:
-            buffers = [None, pa.py_buffer((4 * file.bounds).astype(np.int32)), pa.py_buffer(ids)]
-            column = pa.Array.from_buffers(pa.binary(), len(file.doc_ids), buffers)
+            column = tasks.split_bytes(ids, ids.itemsize * file.bounds)
         else:
             column = pa.ListArray.from_arrays(pa.array(file.bounds, pa.int32()), ids.view("<i4"))
         columns = [file.doc_ids, file.start + file.bounds[:-1], np.diff(file.bounds), column]

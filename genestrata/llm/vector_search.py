@@ -138,7 +138,7 @@ def _best_in_shard(calls: pa.Table, shard: pa.Table, width: int, k: int) -> pa.T
     queries, query_ids = _matrix(calls["embedding"], width), calls["vec_id"].to_numpy()
     scores = np.full((len(queries), max(len(vectors), k)), -np.inf)
     visitors = pc.list_parent_indices(calls["leaves"].combine_chunks()).to_numpy()
-    by_leaf = tasks.bundle(*tasks.unbundle(calls, "leaves"), visitors=visitors)
+    by_leaf = tasks.bundle(pc.list_flatten(calls["leaves"]).to_numpy(), visitors=visitors)
     for leaf, visiting in zip(by_leaf["group"].to_pylist(), by_leaf["visitors"]):
         held, visiting = slice(*leaf_of.searchsorted([leaf, leaf + 1])), visiting.values.to_numpy()
         is_own = query_ids[visiting, None] == vec_ids[held]

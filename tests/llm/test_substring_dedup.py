@@ -88,13 +88,17 @@ def test_only_crowded_prefixes_are_lengthened():
     assert hashes[1] == hashes[4] and not len(crowded)
 
 
-def test_equal_windows_choose_the_same_anchor():
-    body = bytes(random.Random(0).choices(b"ab", k=70_000))
-    found = anchors.AnchorRule(lambda text: np.frombuffer(text, np.uint8), 12, 4).anchors(body)
-    assert found.start[0] == 0 and found.stop[-1] == len(body) - 11
-    assert (found.start[1:] == found.stop[:-1]).all()
-    chosen = {}
-    for fingerprint, position, start, stop in zip(*(field.tolist() for field in found)):
-        for at in range(start, stop):
-            choice = fingerprint, position - at
-            assert chosen.setdefault(body[at : at + 12], choice) == choice
+def test_every_window_has_one_anchor_and_equal_windows_the_same():
+    choose = random.Random(0)
+    bodies = [bytes(choose.choices(b"ab", k=size)) for size in (11, 12, 0, 70_000, 30)]
+
+    def symbols(texts):
+        return np.frombuffer(b"".join(texts), np.uint8), np.array([len(text) for text in texts])
+
+    places, chosen = [], {}
+    for anchor in anchors.AnchorRule(symbols, window=12, gram=4).anchors(bodies):
+        for at in range(anchor["start"], anchor["stop"]):
+            places.append((anchor["owner"], at))
+            choice = anchor["fingerprint"], anchor["position"] - at
+            assert chosen.setdefault(bodies[anchor["owner"]][at : at + 12], choice) == choice
+    assert places == [(row, at) for row, body in enumerate(bodies) for at in range(len(body) - 11)]
