@@ -53,11 +53,19 @@ def _write_shards(
         )
 
 
+def _add_counts(batches: tasks.Batches, id_count: int) -> tasks.Batches:
+    counts = np.zeros(id_count, np.int64)
+    for batch in batches:
+        np.add.at(counts, batch["ids"].flatten().to_numpy(), batch["counts"].flatten().to_numpy())
+    yield pa.record_batch({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+
 def _corpus_code(shards: DataFrame, id_count: int, max_code_bits: int) -> Code:
-    per_shard = shards.select(F.inline(F.arrays_zip("ids", "counts")))
-    totals = per_shard.groupBy("ids").agg(F.sum("counts").alias("counts")).toArrow()
+    add = partial(_add_counts, id_count=id_count)
+    per_task = tasks.map_partitions(shards.select("ids", "counts"), add, "id long, count long")
+    totals = per_task.groupBy("id").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(id_count, np.int64)
-    counts[totals["ids"].to_numpy()] = totals["counts"].to_numpy()
+    counts[totals["id"].to_numpy()] = totals["count"].to_numpy()
     return Code(limited_lengths(counts, max_code_bits))
 
 
