@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from genestrata.llm import rows, tasks
 from genestrata.llm.suffix_automaton import PADDING, CrossParser
-from genestrata.operators.scratch import materialize_measured
+from genestrata.operators.scratch import materialize, materialize_measured
 from genestrata.operators.selection import top_per_group
 
 UNDETERMINED = "und"
@@ -37,7 +37,7 @@ class Sampling:
     """The bounds on the labelled text that is learned.
 
     Attributes:
-        documents: How many documents of each language are drawn, by a hash of their text.
+        documents: How many different texts of each language are drawn, by their hashes.
         language_bytes: How much of them goes into the language's automaton.
         total_bytes: How much goes into all automata. Many languages share it equally, which
             bounds the model: it takes about 300 bytes for each byte learned.
@@ -54,6 +54,24 @@ def normalized(text: str) -> bytes:
     return b" ".join(text.lower().encode().translate(_TO_SPACES).split())
 
 
+def _draw(labelled: DataFrame, sampling: Sampling) -> tuple[DataFrame, int]:
+    """The drawn texts with their language as ``group``, and how many groups to expect."""
+    examples = rows.pick(labelled, text="string", lang="string").select(
+        F.col("lang").alias("group"), F.xxhash64(F.lit(sampling.seed), "text").alias("lot"), "text"
+    )
+    usable = examples.where(F.col("group").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    lots = materialize(usable.select("group", "lot").distinct())
+    sizes, seen = materialize_measured(lots.groupBy("group").count(), languages=F.count("*"))
+    if seen["languages"] * _PASSAGE_BYTES > sampling.total_bytes:
+        raise ValueError(f"{seen['languages']} languages need over {sampling.total_bytes} bytes")
+    # Lots are thinned out first, so that only a few of a language meet in one task.
+    few = lots.join(sizes, "group").where(F.pmod("lot", "count") < 2 * sampling.documents)
+    drawn = materialize(top_per_group(few, ["group"], ["lot"], sampling.documents, "draw"))
+    learned = F.make_valid_utf8(F.left("text", F.lit(sampling.language_bytes))).alias("text")
+    texts = examples.join(F.broadcast(drawn), ["group", "lot"]).select("group", "draw", learned)
+    return texts.distinct(), max(1, seen["languages"])
+
+
 def _learn(group: pa.Table, size: int) -> pa.Table:
     """Build a language's automaton of passages that its documents give in turn."""
     texts = (normalized(text) for text in group.sort_by("draw")["text"].to_pylist())
@@ -79,20 +97,8 @@ class LanguageModel:
     @classmethod
     def fit(cls, labelled: DataFrame, sampling: Sampling = Sampling()) -> "LanguageModel":
         """Learn from the rows of ``text, lang`` that have a language and a letter."""
-        examples = rows.pick(labelled, text="string", lang="string").select(
-            F.col("lang").alias("group"),
-            F.xxhash64(F.lit(sampling.seed), "text").alias("lot"),
-            F.make_valid_utf8(F.left("text", F.lit(sampling.language_bytes))).alias("text"),
-        )
-        usable = examples.where(F.col("group").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        drawn, seen = materialize_measured(
-            top_per_group(usable, ["group"], ["lot"], sampling.documents, "draw"),
-            languages=F.count_if(F.col("draw") == 1),
-        )
-        count = max(1, seen["languages"])
+        drawn, count = _draw(labelled, sampling)
         size = min(sampling.language_bytes, sampling.total_bytes // count)
-        if size < _PASSAGE_BYTES:
-            raise ValueError(f"{count} languages need more than {sampling.total_bytes} bytes")
         schema = "lang string, size long, columns binary, table binary"
         learned = tasks.map_groups(drawn, count, partial(_learn, size=size), schema)
         learned = learned.toArrow().sort_by("lang").to_pylist()
