@@ -1,8 +1,9 @@
 """Gene-expression data in bronze, silver and gold layers, and the analyses on top, on Spark."""
 
 from genestrata.errors import EmptyResultError, MissingColumnsError, MissingInputError
-from genestrata.session import build_session
+from genestrata.session import build_session, prepare
 from genestrata.settings import Settings
+from genestrata.sources.files import WithLake
 
 __version__ = "0.1.0"
 __all__ = [
@@ -10,5 +11,7 @@ __all__ = [
     "MissingColumnsError",
     "MissingInputError",
     "Settings",
+    "WithLake",
     "build_session",
+    "prepare",
 ]

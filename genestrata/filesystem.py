@@ -2,7 +2,9 @@
 
 import posixpath
 from contextlib import closing
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +19,20 @@ def locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
+    """Like ``locate`` for an absolute path, but in PyArrow's terms, which tasks can use too."""
+    scheme, _, rest = (f"file:{uri}" if uri.startswith("/") else uri).partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """The number of names in the absolute form of ``path``."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.makeQualified(hadoop_path).depth()
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI, which means the same on every machine."""
     file_system, hadoop_path = locate(spark, path)
@@ -45,11 +61,14 @@ def changed_at(spark: SparkSession, path: str) -> int | None:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a small folder; none if it does not exist."""
+    """The sorted names in a folder; none if it does not exist."""
     file_system, hadoop_path = locate(spark, folder)
     if not file_system.exists(hadoop_path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+    # Asking Java for each name would take several calls per file, so they come as one text.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(hadoop_path))
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(posixpath.basename(path) for path in joined.split("\0") if path)
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -26,6 +26,28 @@ def is_well_quoted(line: Column | str, separator: str) -> Column:
     return ~line.contains('"') | line.rlike(rf"\A{field}(?:{separator}{field})*+\z")
 
 
+def ends_inside_quotes(line: Column | str, separator: str) -> Column:
+    """Whether the line is well quoted but for its last field, whose quote is still open."""
+    closed_fields = f"(?:{_field_pattern(separator)}{separator})*+"
+    return as_column(line).rlike(rf'\A{closed_fields}"[^"]*+(?:""[^"]*+)*+\z')
+
+
+def written_fields(line: Column | str, separator: str) -> Column:
+    """The fields of a well-quoted line as they are written, quotes included."""
+    field_pattern = F.lit(rf"\G({_field_pattern(separator)}){separator}")
+    return F.regexp_extract_all(F.concat(line, F.lit(separator)), field_pattern, 1)
+
+
+def join_fields(fields: Column) -> Column:
+    """The CSV record that ``split_fields`` turns back into ``fields``. Null is an empty field."""
+
+    def written(field: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(field.rlike(r'[",\r\n\uFEFF]'), quoted).otherwise(field)
+
+    return F.array_join(F.transform(fields, written), COMMA, null_replacement="")
+
+
 def _unescaped(text: Column) -> Column:
     return F.replace(text, F.lit('""'), F.lit('"'))
 
@@ -42,11 +64,8 @@ def split_fields(line: Column | str, separator: str) -> Column:
     field a quote is an ordinary character.
     """
     line = as_column(line)
-    field_pattern = F.lit(rf"\G({_field_pattern(separator)}){separator}")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(separator)), field_pattern, 1)
-    return F.when(line.contains('"'), F.transform(fields, _unquoted)).otherwise(
-        F.split(line, separator, -1)
-    )
+    quoted = F.transform(written_fields(line, separator), _unquoted)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, separator, -1))
 
 
 def first_field(line: Column | str, separator: str) -> Column:

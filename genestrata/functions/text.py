@@ -47,6 +47,12 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def is_among(column: str, values: Iterable[str]) -> Column:
+    """``isin`` for thousands of texts, which it would hand to Spark one call at a time."""
+    literals = ", ".join(f"string(X'{value.encode().hex()}')" for value in values)
+    return F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
+
+
 def _any_of(words: Iterable[str]) -> str:
     return "|".join(re.escape(word) for word in words)
 

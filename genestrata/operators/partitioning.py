@@ -1,6 +1,6 @@
 """Dealing rows out to tasks where Spark's own choice, which goes by bytes, would be poor."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _LINES_PER_BLOCK = 100_000
@@ -14,14 +14,13 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def spread(scan: DataFrame, *identity: str) -> DataFrame:
-    """Deal the rows of a file scan evenly over the cores, unless its size keeps them all busy.
+def spread(scan: DataFrame, size: int, *identity: Column | str) -> DataFrame:
+    """Deal the rows of a scan of ``size`` bytes over the cores, unless it keeps them all busy.
 
     Text compresses so well that a table can take minutes to parse and still lie in a few row
     groups, which no scan can split. A large table has enough of them and is never shuffled here.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     is_worth_it = _TRIVIAL_BYTES < size < cores * _BUSY_BYTES_PER_CORE
     return scan.repartition(cores, *identity) if is_worth_it else scan
 

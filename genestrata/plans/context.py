@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from genestrata.errors import EmptyResultError
 from genestrata.settings import QUERY_SETTINGS, Settings
-from genestrata.sources.files import RawInputs, open_raw
+from genestrata.sources.files import DataDir, RawInputs, open_raw
 from genestrata.sources.lake import Lake
 
 logger = logging.getLogger(__name__)
@@ -34,7 +34,7 @@ class Run:
 
     @classmethod
     def temporary(
-        cls, spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+        cls, spark: SparkSession, data_dir: DataDir, settings: Settings = QUERY_SETTINGS
     ) -> "Run":
         """A run into an empty lake that lasts as long as the application."""
         return cls(open_raw(spark, data_dir), Lake.temporary(spark), settings)

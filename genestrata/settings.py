@@ -30,6 +30,7 @@ class Settings:
         required_score: The least combined score of an interaction, from 0 to 1000.
         match_null_ids: Whether study and panel rows without a gene id pair up as nodes.
         include_neighbors: Whether gold edges may lead to proteins of genes not studied.
+        multiline_csv: Whether a quoted CSV cell may hold line breaks.
         strict: Fail, instead of warn, when cleaning leaves a file or table without rows.
     """
 
@@ -42,6 +43,7 @@ class Settings:
     required_score: int = MEDIUM_CONFIDENCE
     match_null_ids: bool = True
     include_neighbors: bool = False
+    multiline_csv: bool = False
     strict: bool = False
 
     def __post_init__(self) -> None:

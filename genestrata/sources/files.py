@@ -1,6 +1,6 @@
 """Raw inputs as they land: a folder of CSV, TSV, JSON and gzipped text files."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 
 from genestrata import filesystem
 from genestrata.operators.cleaning import conform
-from genestrata.session import prepare
 from genestrata.sources import json_answers, schemas
+from genestrata.sources.lake import Lake
 from genestrata.sources.tables import RawTables
 from genestrata.sources.text_files import read_lines, require_folder
 
@@ -20,15 +20,19 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_lines(spark, folder, "*.csv")
 
 
-def read_matrix_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of every ``<accession>.tsv`` expression matrix."""
+def read_matrix_lines(
+    spark: SparkSession, folder: str, accessions: Collection[str] | None = None
+) -> DataFrame:
+    """The lines of every ``<accession>.tsv`` expression matrix, or of those named."""
+    names = None if accessions is None else [f"{accession}.tsv" for accession in accessions]
     accession = F.left("file_name", F.length("file_name") - len(".tsv")).alias("accession")
-    return read_lines(spark, folder, "*.tsv").select(accession, "line_no", "line", "landed_at")
+    lines = read_lines(spark, folder, "*.tsv", only=names)
+    return lines.select(accession, "line_no", "line", "landed_at")
 
 
 def read_soft_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of every sample metadata file, gzipped or not."""
-    return read_lines(spark, folder, "*.{gz,soft}")
+    return read_lines(spark, folder, "*.gz", "*.soft")
 
 
 def read_visits(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,20 +70,39 @@ class RawFiles:
     def read(self, name: str) -> DataFrame:
         """The raw input ``name``, one of the keys of ``LAYOUT``."""
         subfolder, reader = LAYOUT[name]
-        return reader(prepare(self.spark), filesystem.join(self.folder, subfolder))
+        return reader(self.spark, filesystem.join(self.folder, subfolder))
+
+    def read_matrices(self, accessions: Collection[str]) -> DataFrame:
+        """The lines of these expression matrices. No other file is opened."""
+        subfolder, _ = LAYOUT[schemas.ATLAS_MATRIX_LINES]
+        return read_matrix_lines(self.spark, filesystem.join(self.folder, subfolder), accessions)
+
+
+@dataclass(frozen=True)
+class WithLake:
+    """In place of a data folder: take silver tables from ``lake``, and the rest from ``raw``."""
+
+    raw: str
+    lake: str
 
 
 RawInputs = RawFiles | RawTables
+DataDir = str | WithLake
+
+
+def named_lake(spark: SparkSession, data_dir: DataDir) -> Lake | None:
+    """The lake whose silver tables an analysis was told to use, if any."""
+    return Lake(spark, data_dir.lake) if isinstance(data_dir, WithLake) else None
 
 
-def open_raw(spark: SparkSession, folder: str) -> RawInputs:
+def open_raw(spark: SparkSession, folder: DataDir) -> RawInputs:
     """The raw inputs in ``folder``: its Parquet tables if it has any, else its landed files."""
-    folder = require_folder(spark, folder)
+    folder = require_folder(spark, folder.raw if isinstance(folder, WithLake) else folder)
     tables = (filesystem.join(folder, f"{table}.parquet") for table in schemas.SCHEMAS)
     has_tables = any(filesystem.exists(spark, table) for table in tables)
     return (RawTables if has_tables else RawFiles)(spark, folder)
 
 
-def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_raw(spark: SparkSession, folder: DataDir, name: str) -> DataFrame:
     """One raw input from a folder of Parquet tables or of landed files."""
     return open_raw(spark, folder).read(name)

@@ -1,15 +1,25 @@
 """Landed JSON answers of the experiment search and the protein service, one answer per file."""
 
+import json
 import logging
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from genestrata.errors import MissingInputError
 from genestrata.operators.ordered import with_place
+from genestrata.operators.projection import with_computed
 from genestrata.operators.scratch import materialize_measured
 from genestrata.sources import schemas
-from genestrata.sources.text_files import decoded_file_name, require_folder
+from genestrata.sources.text_files import (
+    decoded_file_name,
+    matching_names,
+    read_skipped,
+    require_folder,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -31,14 +41,43 @@ _NAMES_IN_WARNING = 20
 
 
 def _file_stem() -> Column:
-    return F.regexp_replace(decoded_file_name(), r"\.json\z", "")
+    return F.regexp_replace("file_name", r"\.json\z", "")
+
+
+def _parse_files(
+    spark: SparkSession, folder: str, parse: Callable[[DataFrame], DataFrame], counted: Column
+) -> tuple[DataFrame, int]:
+    """Store what ``parse`` makes of the ``file_name, fetched_at, text`` of every JSON file.
+
+    Also returns how many of its rows are ``counted``.
+    """
+    texts = spark.read.text(require_folder(spark, folder), wholetext=True, pathGlobFilter="*.json")
+    texts = texts.where(~F.col("_metadata.file_name").contains(":")).select(
+        decoded_file_name().alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.expr(r"if(startswith(value, '\uFEFF'), substr(value, 2), value) AS text"),
+    )
+    measures = {"count": F.count_if(counted), "names": F.to_json(F.collect_list("file_name"))}
+    parsed, seen = materialize_measured(parse(texts), **measures)
+    skipped = matching_names(spark, folder, "*.json").difference(json.loads(seen["names"]))
+    if not skipped:
+        return parsed, seen["count"]
+    text = F.expr("listagg(line, '\\n') WITHIN GROUP (ORDER BY line_no) AS text")
+    files = read_skipped(spark, folder, skipped).groupBy("file_name")
+    others = parse(files.agg(F.max("landed_at").alias("fetched_at"), text))
+    others, also_seen = materialize_measured(others, **measures)
+    return parsed.union(others), seen["count"] + also_seen["count"]
 
 
 def _read_objects(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    # A damaged page or description would drop experiments unnoticed, so it fails the job.
-    return spark.read.schema(schema).json(
-        require_folder(spark, folder), multiLine=True, mode="FAILFAST", pathGlobFilter="*.json"
+    """A damaged page or description would drop experiments unnoticed, so it fails the job."""
+    content = F.from_json("text", schema, {"mode": "FAILFAST"}).alias("content")
+    objects, empty = _parse_files(
+        spark, folder, lambda texts: texts.select("file_name", content), F.isnull("content")
     )
+    if empty:
+        raise MissingInputError(f"{empty} JSON files in {folder} are empty")
+    return objects.select("file_name", "content.*")
 
 
 def read_search_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,35 +97,68 @@ def read_experiments(spark: SparkSession, folder: str) -> DataFrame:
     return described.select(_file_stem().alias("accession"), "experiment")
 
 
-def _read_records(
-    spark: SparkSession, folder: str, fields: Mapping[str, str], sequence: str
-) -> DataFrame:
-    """Flatten JSON arrays in the order received: by file name, ``9`` before ``10``, then place.
+def _judged(texts: DataFrame, fields: Iterable[str]) -> DataFrame:
+    """Add each answer's ``status`` and ``records``, and keep the ``text`` only of corrupt ones.
 
-    Every field is read as text, because the service sends numbers both bare and quoted.
-    ``fetched_at`` is the time at which the answer's file was last changed.
+    Spark's parser ignores what follows a value. So a text is parsed inside an array, in which it
+    must be followed by just a mark. A list of records is parsed once, and all else a second time.
     """
-    texts = spark.read.text(require_folder(spark, folder), wholetext=True, pathGlobFilter="*.json")
-    record_type = ", ".join(f"{field}: string" for field in fields)
-    is_array = F.json_array_length("value").isNotNull()
-    answers = texts.select(
-        decoded_file_name().alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.when(is_array, F.from_json("value", f"array<struct<{record_type}>>")).alias("records"),
+    mark, strict = uuid.uuid4().hex, {"allowSingleQuotes": "false"}
+    record_type = f"struct<{', '.join(f'{field}: string' for field in (*fields, '_mark'))}>"
+
+    def before(follower: str, item_type: str) -> Column:
+        wrapped = F.concat(F.lit("["), "text", F.lit(f"\n,{follower}]"))
+        return F.from_json(wrapped, f"array<{item_type}>", strict)
+
+    parsed = with_computed(texts, pair=before(f'[{{"_mark": "{mark}"}}]', f"array<{record_type}>"))
+    is_marked = F.get(F.get("pair", 1), 0)["_mark"].eqNullSafe(mark)
+    is_json = is_marked | F.get(before(f'"{mark}"', "string"), 1).eqNullSafe(mark)
+    status = F.when(~is_json, "not_json").when(F.col("text").rlike(r"\A\s*\["), "ok")
+    one_by_one = F.transform(
+        F.from_json("text", "array<string>"), lambda item: F.from_json(item, record_type)
+    )
+    is_ok = F.col("status") == "ok"
+    return with_computed(parsed, status=status.otherwise("not_list")).select(
+        "file_name",
+        "fetched_at",
+        "status",
+        F.when(~is_ok, F.col("text")).alias("text"),
+        F.when(is_ok & is_marked, F.get("pair", 0)).when(is_ok, one_by_one).alias("records"),
     )
-    is_corrupt = F.col("records").isNull()
-    answers, seen = materialize_measured(answers, corrupt=F.count_if(is_corrupt))
-    if seen["corrupt"]:
+
+
+def read_answers(spark: SparkSession, folder: str, fields: Iterable[str]) -> DataFrame:
+    """Every ``*.json`` file, even if empty: ``file_name, fetched_at, status, text, records``.
+
+    ``status`` is ``ok``, ``not_list`` or ``not_json``. Only an answer that is ok has records; the
+    others keep their text and are logged. Every field is read as text, because the service sends
+    numbers both bare and quoted. ``fetched_at`` is the time at which the file was last changed.
+    """
+    is_corrupt = F.col("status") != "ok"
+    answers, corrupt = _parse_files(spark, folder, partial(_judged, fields=fields), is_corrupt)
+    if corrupt:
         examples = answers.where(is_corrupt).select("file_name").take(_NAMES_IN_WARNING)
         names = ", ".join(row.file_name for row in examples)
-        logger.warning("Skipped %d corrupt answers in %s: %s", seen["corrupt"], folder, names)
+        logger.warning("Skipped %d corrupt answers in %s, such as %s", corrupt, folder, names)
+    return answers
 
+
+def record_columns(fields: Mapping[str, str]) -> list[Column]:
+    """The fields of the struct ``record``, under our names."""
+    return [F.col(f"record.{field}").alias(name) for field, name in fields.items()]
+
+
+def _read_records(
+    spark: SparkSession, folder: str, fields: Mapping[str, str], sequence: str
+) -> DataFrame:
+    """Flatten answers in the order received: by file name, ``9`` before ``10``, then by place."""
+    answers = read_answers(spark, folder, fields)
     # Only the names are sorted to number the answers; their records stay where they are.
     received = [F.length("file_name"), "file_name"]
     numbered = answers.join(with_place(answers[["file_name"]], received, "answer_no"), "file_name")
     return numbered.select("*", F.posexplode("records").alias("place", "record")).select(
         (F.shiftleft(F.col("answer_no") - 1, 31) + F.col("place") + 1).alias(sequence),
-        *(F.col(f"record.{field}").alias(name) for field, name in fields.items()),
+        *record_columns(fields),
         "fetched_at",
     )
 

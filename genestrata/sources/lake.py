@@ -11,7 +11,6 @@ from genestrata import filesystem
 from genestrata.errors import MissingInputError
 from genestrata.operators.cleaning import require_columns
 from genestrata.operators.scratch import scratch_folder
-from genestrata.session import prepare
 
 LAYERS = ("bronze", "silver", "gold", "quarantine", "export")
 
@@ -52,7 +51,7 @@ class Lake:
         """Read ``table``; fail if it, or one of the ``required`` columns, is missing."""
         if not self.has(table):
             raise MissingInputError(f"the table {table} has not been written to {self.folder}")
-        return require_columns(prepare(self.spark).read.parquet(self.path(table)), required, table)
+        return require_columns(self.spark.read.parquet(self.path(table)), required, table)
 
     def overwrite(self, table: str, rows: DataFrame) -> int:
         """Replace ``table`` and return its number of rows. An empty table keeps its columns."""
@@ -63,7 +62,7 @@ class Lake:
         return written.get["rows"]
 
     def overwrite_sources(
-        self, table: str, rows: DataFrame, source: str, /, **measures: Column
+        self, table: str, rows: DataFrame, source: str, form: str = "parquet", /, **measures: Column
     ) -> dict[str, Any]:
         """Write one output per value of ``source`` and leave the other sources' outputs alone.
 
@@ -77,7 +76,7 @@ class Lake:
         (
             rows.observe(written, *(value.alias(name) for name, value in aggregates.items()))
             .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path(table), "append" if is_first_write else "overwrite", source)
+            .save(self.path(table), form, "append" if is_first_write else "overwrite", source)
         )
         filesystem.touch(self.spark, self._success_marker(table))
         return written.get

@@ -1,13 +1,14 @@
 """Raw inputs that are already held as Parquet tables, one ``<name>.parquet`` each."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from genestrata import filesystem
 from genestrata.errors import MissingInputError
+from genestrata.functions.text import is_among
 from genestrata.operators.partitioning import spread
-from genestrata.session import prepare
 from genestrata.sources import schemas
 
 # The tables whose rows are costly to parse, and the columns that identify a row.
@@ -24,8 +25,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     path = filesystem.join(folder, f"{name}.parquet")
     if not filesystem.exists(spark, path):
         raise MissingInputError(f"there is no raw table at {path}")
-    rows = prepare(spark).read.schema(schemas.SCHEMAS[name]).parquet(path)
-    return spread(rows, *_ROW_IDENTITY[name]) if name in _ROW_IDENTITY else rows
+    rows = spark.read.schema(schemas.SCHEMAS[name]).parquet(path)
+    if name not in _ROW_IDENTITY:
+        return rows
+    return spread(rows, filesystem.usage(spark, path)[0], *_ROW_IDENTITY[name])
 
 
 @dataclass(frozen=True)
@@ -38,3 +41,7 @@ class RawTables:
     def read(self, name: str) -> DataFrame:
         """The raw input ``name``, one of the keys of ``schemas.SCHEMAS``."""
         return read_table(self.spark, self.folder, name)
+
+    def read_matrices(self, accessions: Collection[str]) -> DataFrame:
+        """The lines of these expression matrices. The filter reaches the scan."""
+        return self.read(schemas.ATLAS_MATRIX_LINES).where(is_among("accession", accessions))

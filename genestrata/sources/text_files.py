@@ -5,17 +5,30 @@ has its own header and order decides which of two repeats wins. So files are rea
 and headers, quoting and records are worked out on the resulting table.
 """
 
+import io
+import json
+import re
+from collections.abc import Collection, Iterator
+from fnmatch import fnmatchcase
+from itertools import batched
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genestrata import filesystem
 from genestrata.errors import MissingInputError
+from genestrata.functions.text import is_among
+from genestrata.operators.blocks import runs_on_executors
 from genestrata.operators.ordered import PLACE, SPAN, span_shifts
 from genestrata.operators.partitioning import spread
-from genestrata.operators.scratch import materialize
+from genestrata.operators.scratch import materialize_measured
+
+_LINE_TYPES = {"file_name": "string", "line_no": "long", "line": "string", "landed_at": "timestamp"}
+_LINES_PER_BATCH = 4096
 
-# `GSE1@500001.csv` is the chunk of `GSE1.csv` that starts at line 500001.
-_CHUNK_START = r"@([0-9]+)(?=\.[^.]*\z)"
+runs_on_executors(filesystem.arrow_location)
 
 
 def require_folder(spark: SparkSession, folder: str) -> str:
@@ -25,37 +38,102 @@ def require_folder(spark: SparkSession, folder: str) -> str:
     return str(folder)
 
 
-def read_lines(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """Read the matching files as ``file_name, line_no, line, landed_at``.
+def matching_names(spark: SparkSession, folder: str, *globs: str) -> set[str]:
+    """The names in ``folder`` that match one of ``globs``, whatever they start with."""
+    names = filesystem.list_names(spark, require_folder(spark, folder))
+    return {name for name in names if any(fnmatchcase(name, glob) for glob in globs)}
 
-    Plain files are read in parallel splits. Compressed files cannot be split, so a large one is
-    best landed in chunks, named as ``_CHUNK_START`` shows. Invalid UTF-8 becomes U+FFFD, and
-    ``landed_at`` is the time at which the file or chunk was last changed.
-    """
-    scan = spark.read.text(require_folder(spark, folder), pathGlobFilter=glob).select(
-        F.col("_metadata.file_name").alias("chunk"),
+
+def decoded_file_name(name: Column | str = "_metadata.file_name") -> Column:
+    """A file's name as it is on disk; Spark's metadata column gives it percent-encoded."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
+def _scan(spark: SparkSession, folder: str, globs: Collection[str]) -> DataFrame:
+    """The lines of the files that Spark can open, with their ``chunk`` and place in it."""
+    path = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?/", "")
+    below = F.slice(F.split(path, "/"), filesystem.depth(spark, folder) + 1, 2)
+    pattern = "|".join(".*".join(map(re.escape, glob.split("*"))) for glob in globs)
+    line = F.make_valid_utf8("value")
+    line = F.when(F.col("value").endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        decoded_file_name(F.get(below, 0)).alias("file_name"),
+        F.coalesce(F.get(below, 1), F.lit("1")).alias("chunk"),
         F.col("_metadata.file_block_start").alias(SPAN),
-        F.monotonically_increasing_id().alias(PLACE),
-        F.make_valid_utf8("value").alias("line"),
+        line.alias("line"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
     )
+    return lines.where(F.col("file_name").rlike(rf"(?s)\A(?!.*:)(?:{pattern})\z"))
+
+
+@runs_on_executors
+def _stream_lines(folder: str, name: str) -> Iterator[tuple]:
+    store, path = filesystem.arrow_location(filesystem.join(folder, name))
+    found, is_empty = store.get_file_info(path), True
+    chunks = [(1, found)]
+    if not found.is_file:
+        listed = store.get_file_info(fs.FileSelector(path))
+        visible = (chunk for chunk in listed if not chunk.base_name.startswith((".", "_")))
+        chunks = [(int(chunk.base_name.partition(".")[0]), chunk) for chunk in visible]
+    for first_line, chunk in chunks:
+        with store.open_input_stream(chunk.path, "detect" if chunk.size else None) as stream:
+            for line_no, raw in enumerate(io.BufferedReader(stream), first_line):
+                text = raw.decode("utf-8-sig" if line_no == first_line else "utf-8", "replace")
+                line, is_empty = text.removesuffix("\n").removesuffix("\r"), False
+                yield name, line_no, line, chunk.mtime
+    if is_empty:
+        yield name, 1, "", found.mtime
+
+
+def read_skipped(spark: SparkSession, folder: str, names: Collection[str]) -> DataFrame:
+    """The lines of files that Spark's readers pass over or fail on, each streamed by one task.
+
+    Those are empty files, and names that start with ``_`` or ``.`` or hold a colon.
+    """
+    folder = filesystem.qualify(spark, folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name in (name for batch in batches for name in batch["name"].to_pylist()):
+            for lines in batched(_stream_lines(folder, name), _LINES_PER_BATCH):
+                yield pa.record_batch(list(map(pa.array, zip(*lines))), list(_LINE_TYPES))
+
+    tasks = min(len(names), spark.sparkContext.defaultParallelism)
+    listed = spark.createDataFrame(pa.table({"name": sorted(names)}))
+    return listed.repartition(tasks).mapInArrow(read, ", ".join(map(" ".join, _LINE_TYPES.items())))
+
+
+def read_lines(
+    spark: SparkSession, folder: str, *globs: str, only: Collection[str] | None = None
+) -> DataFrame:
+    """Read the files that match ``globs`` as ``file_name, line_no, line, landed_at``.
+
+    Every file of the folder's listing is read, or ``only`` those named. An empty one gives one
+    empty line, so that it leaves a trace. Lines end at a line feed and lose one carriage return
+    before it. Invalid UTF-8 becomes U+FFFD, and ``landed_at`` is the time of the last change.
+
+    Plain files are read in parallel splits. Compressed files cannot be split, so a large one is
+    best landed as a folder of chunks, each named by its first line: ``a.soft.gz/500001.gz``.
+    Either way a task's lines belong to few files.
+    """
+    folder, globs = str(folder), globs or ("*",)
+    names, scan = matching_names(spark, folder, *globs), _scan(spark, folder, globs)
+    if only is not None:
+        names, scan = names.intersection(only), scan.where(is_among("file_name", only))
     # How files are split depends on the cores at hand, so one reading is stored and numbered.
-    lines = materialize(scan)
-    chunk = decoded_file_name("chunk")
-    first_line = F.nullif(F.regexp_extract(chunk, _CHUNK_START, 1), F.lit("")).cast("bigint")
-    splits = span_shifts(lines, ["chunk"]).withColumns(
-        {
-            "file_name": F.regexp_replace(chunk, _CHUNK_START, ""),
-            "shift": F.col("shift") + F.coalesce(first_line - 1, F.lit(0)),
-        }
+    lines, size = materialize_measured(
+        scan.withColumn(PLACE, F.monotonically_increasing_id()), bytes=F.sum(F.octet_length("line"))
+    )
+    unnumbered = F.raise_error(F.format_string("chunk not named by its first line: %s", "chunk"))
+    first_line = F.coalesce(F.substring_index("chunk", ".", 1).try_cast("bigint"), unnumbered)
+    splits = span_shifts(lines, ["file_name", "chunk"])
+    splits, seen = materialize_measured(
+        splits.withColumn("shift", F.col("shift") + first_line - 1),
+        names=F.to_json(F.collect_set("file_name")),
     )
-    return (
-        spread(lines, PLACE)
-        .join(materialize(splits), ["chunk", SPAN])
+    numbered = (
+        spread(lines, size["bytes"] or 0, "file_name", F.shiftright(PLACE, 13))
+        .join(splits, ["file_name", "chunk", SPAN])
         .select("file_name", (F.col(PLACE) + F.col("shift")).alias("line_no"), "line", "landed_at")
     )
-
-
-def decoded_file_name(column: str = "_metadata.file_name") -> Column:
-    """A file's name as it is on disk; Spark's metadata column gives it percent-encoded."""
-    return F.url_decode(F.replace(F.col(column), F.lit("+"), F.lit("%2B")))
+    skipped = names.difference(json.loads(seen["names"]))
+    return numbered.union(read_skipped(spark, folder, skipped)) if skipped else numbered

@@ -52,6 +52,12 @@ class VersionedTable:
         """The names of the committed versions, oldest first."""
         return filesystem.list_names(self.spark, filesystem.join(self.folder, "commits"))
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that no new reader opens. Delete them once the older readers are done."""
+        current = self._current_versions()
+        stored = filesystem.list_names(self.spark, filesystem.join(self.folder, "data"))
+        return [self._data_folder(name) for name in stored if current and name < current[0]]
+
     def exists(self) -> bool:
         """Whether anything has been committed."""
         return bool(self.versions())

@@ -60,9 +60,12 @@ class LineArchive:
 
     def read_all(self) -> DataFrame:
         """Every archived line."""
-        return self._read_batches({"*"})
-
-    def _read_batches(self, batch_ids: set) -> DataFrame:
-        folders = (_folder(self.table, "lines", batch_id) for batch_id in batch_ids)
-        scan = self.table.spark.read.schema(self.line_schema).parquet(*folders)
-        return spread(scan, self.source, "line_no")
+        folders = _folder(self.table, "lines", "*")
+        return self.table.spark.read.schema(self.line_schema).parquet(folders)
+
+    def _read_batches(self, batch_ids: set[int]) -> DataFrame:
+        spark = self.table.spark
+        folders = [_folder(self.table, "lines", batch_id) for batch_id in batch_ids]
+        size = sum(filesystem.usage(spark, folder)[0] for folder in folders)
+        scan = spark.read.schema(self.line_schema).parquet(*folders)
+        return spread(scan, size, self.source, "line_no")

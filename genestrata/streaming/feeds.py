@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from genestrata import filesystem
 from genestrata.operators.scratch import scratch_scope
-from genestrata.session import prepare
 from genestrata.sources.schemas import SCHEMAS
 from genestrata.sources.versioned import VersionedTable
 
@@ -16,7 +15,7 @@ def read_feed(
     spark: SparkSession, inbox: str, name: str, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that land in ``inbox``, as a stream with the schema of input ``name``."""
-    reader = prepare(spark).readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_bytes_per_batch is not None:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
     return reader.parquet(str(inbox))

@@ -34,8 +34,8 @@ def test_line_numbers_run_on_through_the_splits_of_a_file(spark, set_conf, tmp_p
 
 def test_gzipped_chunks_odd_names_and_invalid_text_are_read(spark, tmp_path):
     files = {
-        "a b+c%20.soft.gz": gzip.compress(b"one\n\nbad \xff byte\n"),
-        "a b+c%20.soft@4.gz": gzip.compress(b"four"),
+        "a b+c%20.soft.gz/1.gz": gzip.compress(b"one\n\nbad \xff byte\n"),
+        "a b+c%20.soft.gz/4.gz": gzip.compress(b"four"),
         "other.txt": "skipped",
     }
     lines = read_lines(spark, write_files(tmp_path, files), "*.gz")
@@ -44,6 +44,23 @@ def test_gzipped_chunks_odd_names_and_invalid_text_are_read(spark, tmp_path):
     assert rows_of(lines, "file_name", "line_no", "line") == expected
 
 
+def test_no_file_is_lost_or_merged_and_only_line_feeds_end_lines(spark, tmp_path):
+    text = "\ufeffa\rb\r\n\nc".encode()
+    names = ["GSE1.gz", "GSE1@2024.gz", "_GPL.gz", ".hidden.gz", "GSE2 12:30.gz", "[x]{y}*.gz"]
+    files = dict.fromkeys([*names, "_chunked.gz/1.gz", "folder/other.gz"], gzip.compress(text))
+    lines = read_lines(spark, write_files(tmp_path, files | {"empty.gz": b""}), "*.gz")
+    each = [(1, "a\rb"), (2, ""), (3, "c")]
+    expected = [(name, *line) for name in (*names, "_chunked.gz") for line in each]
+    assert rows_of(lines.drop("landed_at")) == sorted([*expected, ("empty.gz", 1, "")])
+
+
+def test_matrices_that_were_not_selected_are_never_opened(spark, tmp_path):
+    files = {"atlas/matrix/E-1.tsv": "wanted", "atlas/matrix/E-2.tsv/1.gz": "this is no gzip"}
+    raw = RawFiles(spark, write_files(tmp_path, files))
+    assert rows_of(raw.read_matrices(["E-1", "E-3"]), "accession", "line") == [("E-1", "wanted")]
+    assert raw.read_matrices([]).isEmpty()
+
+
 def test_search_pages_and_descriptions_are_named_by_their_files(spark, tmp_path):
     page = {"hitCount": "many", "entries": [{"id": "E-1", "extra": 1}, None]}
     files = {
@@ -177,3 +194,6 @@ def test_many_updates_are_folded_into_one_version(spark, table):
         table.replace(rows, rows)
     assert rows_of(table.read()) == [("a", 2), ("b", 3), ("c", 4)]
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+    superseded = table.superseded_folders()
+    assert len(superseded) == 4
+    assert not any(folder in file for folder in superseded for file in table.read().inputFiles())
