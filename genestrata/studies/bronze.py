@@ -129,6 +129,19 @@ def to_table(bronze: DataFrame, file_name: str) -> DataFrame:
     return data_rows(rows).select(*cells, "ingested_at")
 
 
+def to_records(bronze: DataFrame) -> DataFrame:
+    """One row per data row, with its ``line_count`` and the values of ``to_cells``."""
+    cells = F.arrays_zip(F.split("layout", COMMA).alias("name"), F.col("cells").alias("text"))
+    kept = F.filter(cells, lambda cell: cell["name"] != "ingested_at")
+    return data_rows(bronze).select(
+        "bronze_source_file",
+        "line_no",
+        (F.regexp_count(F.array_join("cells", ""), F.lit("\n")) + 1).alias("line_count"),
+        F.transform(kept, lambda cell: null_if_marker(cell["text"])).alias("cells"),
+        "ingested_at",
+    )
+
+
 def to_cells(bronze: DataFrame) -> DataFrame:
     """One row per data row and header field. Null markers and cells beyond a short row are null.
 

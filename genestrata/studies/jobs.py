@@ -6,13 +6,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from genestrata import filesystem
 from genestrata.errors import MissingInputError
 from genestrata.operators.cleaning import has_rows, stack
 from genestrata.operators.partitioning import by_source, spread
 from genestrata.operators.scratch import materialize, materialize_measured
 from genestrata.plans.context import Report, Run
+from genestrata.sources.files import RawFiles
 from genestrata.sources.schemas import GEO_CSV_LINES
-from genestrata.studies import bronze, nodes, quality, silver
+from genestrata.studies import bronze, csv_tables, multiline, nodes, quality, silver
 
 logger = logging.getLogger(__name__)
 
@@ -21,16 +23,24 @@ STUDIES = "silver_study_genes"
 PANELS = "silver_gene_panel"
 NODES = "gold_gene_nodes"
 QUARANTINE = "quarantine_geo_lines"
+CSV_TABLES = "export_geo_tables"
+
+
+def _read_records(run: Run) -> DataFrame:
+    lines = run.raw.read(GEO_CSV_LINES)
+    return materialize(multiline.join_records(lines)) if run.settings.multiline_csv else lines
 
 
 def ingest_csv_files(run: Run) -> Report:
     """Write one bronze output per raw CSV file. The outputs of files not in this run stay."""
-    lines = run.raw.read(GEO_CSV_LINES)
+    lines = _read_records(run)
     headers, seen = materialize_measured(bronze.file_headers(lines), files=F.count("*"))
     if not seen["files"]:
         raise MissingInputError(f"there is no raw CSV file in {run.raw.folder}")
-    # Lines are shuffled to their outputs before they are split, while they are smallest.
-    parsed = bronze.parse_lines(by_source(lines, "file_name"), run.settings.ingested_at, headers)
+    # Lines from files are grouped already. Others are shuffled now, while they are smallest.
+    if run.settings.multiline_csv or not isinstance(run.raw, RawFiles):
+        lines = by_source(lines, "file_name")
+    parsed = bronze.parse_lines(lines, run.settings.ingested_at, headers)
     status = F.col("status")
     report = run.lake.overwrite_sources(
         BRONZE,
@@ -55,27 +65,34 @@ def _read_bronze(run: Run, choose: Callable[[DataFrame], DataFrame], kind: str)
     return files
 
 
-def _count_empty_files(run: Run, lines: DataFrame, is_kept: Column) -> int:
-    count, message = quality.describe_empty_files(quality.files_without_rows(lines, is_kept))
-    if count:
-        run.report_empty(message)
+def _dealt_out(run: Run, files: DataFrame) -> DataFrame:
+    size, _ = filesystem.usage(run.lake.spark, run.lake.path(BRONZE))
+    return spread(files, size, "bronze_source_file", "line_no")
+
+
+def _quarantine_empty_files(run: Run, table: str, lines: DataFrame, is_kept: Column) -> int:
+    """List the files that give ``table`` no row in a quarantine table, and report them."""
+    listing = f"quarantine_absent_from_{table}"
+    if count := run.lake.overwrite(listing, quality.files_without_rows(lines, is_kept)):
+        _, message = quality.describe_empty_files(run.lake.read(listing))
+        run.report_empty(f"{message}; see {listing}")
     return count
 
 
 def build_studies(run: Run) -> Report:
     """Overwrite the silver study table from the bronze outputs of all study files."""
     files = _read_bronze(run, silver.study_files, "study")
-    empty_files = _count_empty_files(run, files, F.col("status") == "data")
-    rows = silver.clean_studies(spread(files, "bronze_source_file", "line_no"))
+    empty_files = _quarantine_empty_files(run, STUDIES, files, F.col("status") == "data")
+    rows = silver.clean_studies(_dealt_out(run, files))
     return {"rows": run.lake.overwrite(STUDIES, rows), "files_without_rows": empty_files}
 
 
 def build_panels(run: Run) -> Report:
     """Overwrite the silver panel table from the bronze outputs of all panel files."""
     files = _read_bronze(run, silver.panel_files, "panel")
-    rows = materialize(silver.clean_panels(spread(files, "bronze_source_file", "line_no")))
-    empty_files = _count_empty_files(run, stack([files, rows]), F.isnotnull("dataset_id"))
-    return {"rows": run.lake.overwrite(PANELS, rows), "files_without_rows": empty_files}
+    rows = materialize(silver.clean_panels(files))
+    empty = _quarantine_empty_files(run, PANELS, stack([files, rows]), F.isnotnull("dataset_id"))
+    return {"rows": run.lake.overwrite(PANELS, rows), "files_without_rows": empty}
 
 
 def build_nodes(run: Run) -> Report:
@@ -87,5 +104,14 @@ def build_nodes(run: Run) -> Report:
 
 def quarantine_lines(run: Run) -> Report:
     """Overwrite the quarantine table with the raw lines that reach no silver table."""
-    parsed = bronze.parse_lines(run.raw.read(GEO_CSV_LINES), run.settings.ingested_at)
+    parsed = bronze.parse_lines(_read_records(run), run.settings.ingested_at)
     return {"rows": run.lake.overwrite(QUARANTINE, quality.rejected_lines(parsed))}
+
+
+def export_csv_tables(run: Run) -> Report:
+    """Write the bronze outputs of this run as CSV tables. The tables of other files stay."""
+    own = run.lake.read(BRONZE).where(F.col("ingested_at") == run.settings.ingested_at)
+    headless = _quarantine_empty_files(run, CSV_TABLES, own, F.col("status") == "header")
+    records = csv_tables.csv_records(own)
+    written = run.lake.overwrite_sources(CSV_TABLES, records, csv_tables.SOURCE, "text")
+    return {"rows": written["lines"], "files_without_header": headless}

@@ -1,21 +1,23 @@
 """Ready-made queries on studies and panels. Each takes a session and a folder of raw inputs."""
 
 from collections.abc import Iterable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from genestrata.plans.context import Run
-from genestrata.plans.medallion import build_table
+from genestrata.plans.medallion import build_table, run_tasks, with_prerequisites
 from genestrata.samples.queries import series_cohort_summary
 from genestrata.session import concurrently
-from genestrata.settings import QUERY_SETTINGS
-from genestrata.sources.files import read_raw
+from genestrata.settings import QUERY_SETTINGS, Settings
+from genestrata.sources.files import DataDir, named_lake, read_raw
 from genestrata.sources.lake import Lake
 from genestrata.sources.schemas import GEO_CSV_LINES
 from genestrata.studies import (
     bronze,
     comparison,
+    csv_tables,
     effects,
     enrichment,
     evidence,
@@ -23,11 +25,12 @@ from genestrata.studies import (
     jobs,
     nodes,
     quality,
+    recovery,
     silver,
 )
 
 
-def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_bronze(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The bronze rows of all CSV files, without storing them."""
     return bronze.parse_lines(read_raw(spark, data_dir, GEO_CSV_LINES), QUERY_SETTINGS.ingested_at)
 
@@ -37,67 +40,80 @@ def _read_stored_studies(lake: Lake, columns: Iterable[str]) -> DataFrame:
 
 
 def load_studies(
-    spark: SparkSession, data_dir: str, columns: Iterable[str] = silver.STUDY_ALIASES
+    spark: SparkSession, data_dir: DataDir, columns: Iterable[str] = silver.STUDY_ALIASES
 ) -> DataFrame:
-    """The silver study rows: as stored if the folder has them, else straight from raw lines.
+    """The silver study rows: from the lake if one is named, else straight from raw lines.
 
     The rows have their lineage and ``columns``. The fewer those are, the less is cleaned.
     """
-    lake = Lake(spark, data_dir)
-    if lake.has(jobs.STUDIES):
+    if lake := named_lake(spark, data_dir):
         return _read_stored_studies(lake, columns)
     return silver.clean_studies(load_bronze(spark, data_dir), silver.aliases_of(columns))
 
 
 def load_studies_and_panels(
-    spark: SparkSession, data_dir: str, columns: Iterable[str] = silver.STUDY_ALIASES
+    spark: SparkSession, data_dir: DataDir, columns: Iterable[str] = silver.STUDY_ALIASES
 ) -> tuple[DataFrame, DataFrame]:
     """``load_studies``, and likewise the silver panel rows with all their columns."""
-    lake = Lake(spark, data_dir)
-    if lake.has(jobs.STUDIES) and lake.has(jobs.PANELS):
+    if lake := named_lake(spark, data_dir):
         return _read_stored_studies(lake, columns), lake.read(jobs.PANELS)
     parsed = load_bronze(spark, data_dir)
     return silver.clean_studies(parsed, silver.aliases_of(columns)), silver.clean_panels(parsed)
 
 
-def _load_effects_and_panels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _load_effects_and_panels(spark: SparkSession, data_dir: DataDir) -> tuple[DataFrame, DataFrame]:
     studies, panels = load_studies_and_panels(spark, data_dir, effects.EFFECT_COLUMNS)
     return effects.gene_effects(studies), panels
 
 
-def bronze_geo_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_geo_tables(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Ingest the raw CSV files and return the written bronze outputs cell by cell."""
     run = Run.temporary(spark, data_dir)
     jobs.ingest_csv_files(run)
     return bronze.to_cells(run.lake.read(jobs.BRONZE))
 
 
-def silver_study_genes(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_multiline_records(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Ingest CSV files whose quoted cells hold line breaks, and return the written records."""
+    run = Run.temporary(spark, data_dir, replace(QUERY_SETTINGS, multiline_csv=True))
+    return bronze.to_records(build_table(run, jobs.BRONZE))
+
+
+def bronze_csv_export(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
+    """Write each raw CSV file as a stamped table of its own, and return the rows read back."""
+    run = Run.temporary(spark, data_dir, settings)
+    run_tasks(run, with_prerequisites(jobs.CSV_TABLES))
+    return csv_tables.read_rows(spark, run.lake.path(jobs.CSV_TABLES), settings.multiline_csv)
+
+
+def silver_study_genes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Run the jobs up to the silver study table and return it."""
     return build_table(Run.temporary(spark, data_dir), jobs.STUDIES)
 
 
-def silver_gene_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_gene_panel(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Run the jobs up to the silver panel table and return it."""
     return build_table(Run.temporary(spark, data_dir), jobs.PANELS)
 
 
-def gold_gene_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_gene_nodes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Run the jobs up to the gold node table and return it."""
     return build_table(Run.temporary(spark, data_dir), jobs.NODES)
 
 
-def identified_gene_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def identified_gene_nodes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The gene nodes without the pairs that only match because neither row has a gene id."""
     return nodes.gene_nodes(*load_studies_and_panels(spark, data_dir), match_null_ids=False)
 
 
-def geo_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def geo_rejected_lines(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Quarantine the raw lines that are turned down and return them with their reasons."""
     return build_table(Run.temporary(spark, data_dir), jobs.QUARANTINE)
 
 
-def geo_file_validation(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def geo_file_validation(spark: SparkSession, data_dir: DataDir, strict: bool = False) -> DataFrame:
     """Route and check every raw file. With ``strict``, fail and name the files without rows."""
     lines = read_raw(spark, data_dir, GEO_CSV_LINES)
     report = quality.validate_files(lines, bronze.parse_lines(lines, QUERY_SETTINGS.ingested_at))
@@ -106,52 +122,57 @@ def geo_file_validation(spark: SparkSession, data_dir: str, strict: bool = False
     return report
 
 
-def geo_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def geo_column_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """What each column of each raw file maps to, and how full and numeric it is."""
     return quality.profile_raw_columns(load_bronze(spark, data_dir))
 
 
-def study_layout_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def study_layout_catalog(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The header layouts of the study files, and the columns that cleaning misses in each."""
     return quality.layout_catalog(load_bronze(spark, data_dir))
 
 
-def gene_symbol_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def gene_symbol_conflicts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Gene ids with several symbols, and symbols shared by several ids."""
     return quality.symbol_conflicts(load_studies(spark, data_dir, silver.GENE_COLUMNS))
 
 
-def study_gene_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def study_gene_id_recovery(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Every study row's gene id, recovered from its accession or symbol where it has none."""
+    return recovery.recover_gene_ids(load_studies(spark, data_dir, recovery.RECOVERY_COLUMNS))
+
+
+def study_gene_effects(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """One effect per study and gene, called up, down or neither."""
     return effects.gene_effects(load_studies(spark, data_dir, effects.EFFECT_COLUMNS))
 
 
-def study_regulation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def study_regulation_summary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each study's genes measured, regulated and on a panel."""
     return effects.regulation_summary(*_load_effects_and_panels(spark, data_dir))
 
 
-def study_top_genes(spark: SparkSession, data_dir: str) -> DataFrame:
+def study_top_genes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each study's 25 most strongly up- and down-regulated genes."""
     return effects.top_genes(study_gene_effects(spark, data_dir))
 
 
-def study_fdr_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
+def study_fdr_adjustment(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """False-discovery-adjusted p-values, recomputed for every study."""
     return effects.adjust_pvalues(load_studies(spark, data_dir, ["pvalue", "padj"]))
 
 
-def gene_meta_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+def gene_meta_analysis(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each gene's mean effect and combined p-value across studies."""
     return evidence.meta_analysis(study_gene_effects(spark, data_dir))
 
 
-def panel_replication(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_replication(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How many studies confirm or contradict each panel gene's direction."""
     return evidence.replication(*_load_effects_and_panels(spark, data_dir))
 
 
-def blood_study_gene_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def blood_study_gene_evidence(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each panel gene's behaviour in blood studies, next to that in other studies."""
     (gene_effects, panels), cohorts = concurrently(
         spark,
@@ -161,26 +182,26 @@ def blood_study_gene_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return evidence.evidence_by_compartment(gene_effects, panels, cohorts)
 
 
-def panel_overrepresentation(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_overrepresentation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Whether each panel's genes are regulated in each study more often than by chance."""
     return enrichment.overrepresentation(*_load_effects_and_panels(spark, data_dir))
 
 
-def panel_rank_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_rank_enrichment(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How strongly each panel's genes gather at either end of each study's ranking."""
     return enrichment.rank_enrichment(*_load_effects_and_panels(spark, data_dir))
 
 
-def study_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def study_pair_correlation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The correlation of fold changes between all studies that share 30 genes."""
     return comparison.pair_correlations(study_gene_effects(spark, data_dir))
 
 
-def approx_similar_studies(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_similar_studies(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Pairs of studies with nearly the same regulated genes."""
     return comparison.similar_studies(study_gene_effects(spark, data_dir))
 
 
-def fold_change_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+def fold_change_imputation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Fold changes of every tenth line, predicted by a model trained on all the others."""
     return imputation.evaluate(study_gene_effects(spark, data_dir))
