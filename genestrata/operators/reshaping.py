@@ -1,23 +1,24 @@
 """Turning key-value rows into columns."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from genestrata.functions.text import is_among
+
 _MAX_COLUMNS_SETTING = "spark.sql.pivotMaxValues"
 
 
-def distinct_keys(rows: DataFrame, key: str) -> list[str]:
-    """The sorted values of ``key``, which must be few enough to serve as column names."""
-    most = int(rows.sparkSession.conf.get(_MAX_COLUMNS_SETTING))
-    found = rows.select(key).dropna().distinct().take(most + 1)
-    if len(found) > most:
-        raise ValueError(
-            f"{key} has more than {most} values: name the wanted ones, keep the long form "
-            f"or raise {_MAX_COLUMNS_SETTING}"
-        )
-    return sorted(row[0] for row in found)
+def _unique_names(wanted: Iterable[str], taken: Iterable[str]) -> Iterator[str]:
+    """Number the names that are taken already. Spark and Parquet ignore their case."""
+    seen = {name.lower() for name in taken}
+    for name in wanted:
+        choices = chain([name], (f"{name}_{number}" for number in count(2)))
+        free = next(choice for choice in choices if choice.lower() not in seen)
+        seen.add(free.lower())
+        yield free
 
 
 def to_columns(
@@ -28,14 +29,23 @@ def to_columns(
     names: Sequence[str] | None = None,
     prefix: str = "",
 ) -> DataFrame:
-    """One row per ``identity`` and one column per key: those in ``names``, or all that occur.
+    """One row per ``identity`` and one column per key: those in ``names``, or all in order.
 
-    A key occurs at most once per identity, so one aggregate does what takes ``pivot`` two.
+    If more keys occur than Spark allows a pivot, the commonest get columns and the rest go into
+    the map ``others``. A name that would repeat another ends in ``_2``, ``_3`` and so on. A key
+    occurs at most once per identity, so one aggregate does what takes ``pivot`` two.
     """
+    keys, values, others = F.col(key), F.col(value), []
     if names is None:
-        names = distinct_keys(rows, key)
-    if not names:
+        most = int(rows.sparkSession.conf.get(_MAX_COLUMNS_SETTING))
+        counts = rows.dropna(subset=key).groupBy(key).count()
+        found = [row[0] for row in counts.orderBy(F.desc("count"), key).take(most + 1)]
+        names = sorted(found[:most])
+        if len(found) > most:
+            entries = F.collect_list(F.when(~is_among(key, names), F.struct(keys, values)))
+            others = [("others", F.map_from_entries(entries))]
+    columns = [(name, F.max(F.when(keys == name, values))) for name in names] + others
+    if not columns:
         return rows.select(*identity).distinct()
-    keys, values = F.col(key), F.col(value)
-    cells = (F.max(F.when(keys == name, values)).alias(prefix + name) for name in names)
-    return rows.groupBy(*identity).agg(*cells)
+    titles = _unique_names((prefix + name for name, _ in columns), identity)
+    return rows.groupBy(*identity).agg(*(c.alias(title) for (_, c), title in zip(columns, titles)))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genestrata.functions.text import normalized_key, split_once
+from genestrata.operators.cleaning import stack
 from genestrata.operators.projection import with_computed
 from genestrata.operators.reshaping import to_columns
 from genestrata.operators.scratch import materialize
@@ -58,8 +59,13 @@ def characteristics(attributes: DataFrame) -> DataFrame:
     )
 
 
-def characteristics_wide(pairs: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """One row per record and one ``char_`` column per key: those given, or all in key order."""
+def characteristics_wide(attributes: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """One row per record and one ``char_`` column per key: those given, or all in key order.
+
+    ``attributes`` are read twice, and must hold each record's ``sample_id``.
+    """
+    records = attributes.where(F.col("attribute") == "sample_id").select(*RECORD)
+    pairs = stack([characteristics(attributes), records])
     if keys is None:
         pairs = materialize(pairs)
     return to_columns(pairs, RECORD, "char_key", "char_value", keys, COLUMN_PREFIX)

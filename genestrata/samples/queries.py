@@ -5,68 +5,90 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from genestrata.operators.scratch import materialize
-from genestrata.samples import characteristics, cohorts, jobs, records, silver, tissue_model
+from genestrata.samples import (
+    characteristics,
+    cohorts,
+    jobs,
+    measurements,
+    records,
+    sheets,
+    silver,
+    tissue_model,
+)
 from genestrata.settings import QUERY_SETTINGS
-from genestrata.sources.files import read_raw
-from genestrata.sources.lake import Lake
-from genestrata.sources.schemas import SOFT_LINES
+from genestrata.sources.files import DataDir, named_lake, read_raw
+from genestrata.sources.schemas import GEO_CSV_LINES, SOFT_LINES
+from genestrata.studies.bronze import parse_lines
 
 
-def load_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver sample rows: as stored if the folder has them, else straight from raw lines."""
-    lake = Lake(spark, data_dir)
-    return lake.read(jobs.SILVER) if lake.has(jobs.SILVER) else silver_samples(spark, data_dir)
+def load_samples(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The silver sample rows: from the lake if one is named, else straight from raw lines."""
+    lake = named_lake(spark, data_dir)
+    return lake.read(jobs.SILVER) if lake else silver_samples(spark, data_dir)
 
 
 def soft_samples(
-    spark: SparkSession, data_dir: str, names: Sequence[str] | None = None
+    spark: SparkSession, data_dir: DataDir, names: Sequence[str] | None = None
 ) -> DataFrame:
     """The attributes of every sample record: all, or those named."""
     return records.sample_attributes(read_raw(spark, data_dir, SOFT_LINES), names)
 
 
-def soft_sample_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def soft_sample_records(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """One row per sample record, with a column for every attribute in use."""
     return records.sample_records(materialize(soft_samples(spark, data_dir)))
 
 
-def silver_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_samples(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """One clean row per biological sample, with clinical attributes and a blood flag."""
     attributes = soft_samples(spark, data_dir, silver.ATTRIBUTES)
     return silver.clean_samples(attributes, QUERY_SETTINGS.ingested_at)
 
 
-def sample_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_sample_sheets(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """One clean row per sample of each wide CSV sheet, with the columns of the silver samples."""
+    lines, stamp = read_raw(spark, data_dir, GEO_CSV_LINES), QUERY_SETTINGS.ingested_at
+    bronze = parse_lines(lines.where(lines["file_name"].endswith(sheets.SHEET_SUFFIX)), stamp)
+    return sheets.clean_sheets(sheets.sheets_in(bronze), stamp)
+
+
+def soft_sample_measurements(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The probe measurements in the data tables of all sample records."""
+    return measurements.sample_measurements(read_raw(spark, data_dir, SOFT_LINES))
+
+
+def sample_rejected_records(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The sample records that cleaning drops, with the reason."""
     return silver.rejected_records(soft_samples(spark, data_dir, silver.CHECKED_ATTRIBUTES))
 
 
-def sample_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_characteristics(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The characteristics of every record, as normalized keys and their values."""
     attributes = soft_samples(spark, data_dir, [characteristics.ATTRIBUTE])
     return characteristics.characteristics(attributes)
 
 
-def sample_characteristics_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_characteristics_wide(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The characteristics of every record, with a column for every key in use."""
-    return characteristics.characteristics_wide(sample_characteristics(spark, data_dir))
+    attributes = soft_samples(spark, data_dir, ["sample_id", characteristics.ATTRIBUTE])
+    return characteristics.characteristics_wide(materialize(attributes))
 
 
-def characteristic_key_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def characteristic_key_catalog(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every characteristic key in use, with its coverage and commonest value."""
     return characteristics.key_catalog(sample_characteristics(spark, data_dir))
 
 
-def series_cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_cohort_summary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The samples behind each series."""
     return cohorts.series_summary(load_samples(spark, data_dir))
 
 
-def sample_cohort_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_cohort_cube(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Sample counts by tissue, clinical status and gender, with all subtotals."""
     return cohorts.cohort_cube(load_samples(spark, data_dir))
 
 
-def sample_tissue_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_tissue_model(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every sample's tissue as inferred from its free text, next to the one it states."""
     return tissue_model.evaluate(load_samples(spark, data_dir))

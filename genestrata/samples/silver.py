@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genestrata.functions.text import mentions_any
-from genestrata.operators.cleaning import clean_text_columns, drop_incomplete_rows
+from genestrata.operators.cleaning import clean_text_columns, drop_incomplete_rows, stack
 from genestrata.operators.joins import attach
 from genestrata.operators.scratch import materialize_measured
 from genestrata.operators.selection import first_per_key
@@ -69,6 +69,17 @@ def flag_blood_samples(samples: DataFrame, words: Sequence[str] = BLOOD_WORDS) -
     return samples.withColumn("is_blood_sample", mentions_any(origin, words))
 
 
+def as_silver(samples: DataFrame, ingested_at: str, lineage: Sequence[str] = ()) -> DataFrame:
+    """Stamp and flag cleaned samples, and give them the silver columns after their ``lineage``."""
+    return flag_blood_samples(samples).select(
+        *lineage,
+        *ATTRIBUTES,
+        F.lit(ingested_at).alias("ingested_at"),
+        "is_blood_sample",
+        *(COLUMN_PREFIX + key for key in CHARACTERISTICS),
+    )
+
+
 def clean_samples(
     attributes: DataFrame, ingested_at: str, status_keys: Sequence[str] = STATUS_KEYS
 ) -> DataFrame:
@@ -88,19 +99,15 @@ def clean_samples(
     samples, seen = materialize_measured(first_records, statuses=F.count(status))
     if seen["statuses"]:
         samples = samples.withColumn("char_clinical_status", status)
-    return flag_blood_samples(drop_incomplete_rows(samples, ["sample_id", *required])).select(
-        *ATTRIBUTES,
-        F.lit(ingested_at).alias("ingested_at"),
-        "is_blood_sample",
-        *(COLUMN_PREFIX + key for key in CHARACTERISTICS),
-    )
+    return as_silver(drop_incomplete_rows(samples, ["sample_id", *required]), ingested_at)
 
 
 def rejected_records(attributes: DataFrame) -> DataFrame:
     """The records that ``clean_samples`` drops, each with the first reason that applies."""
     records, required = _clean_records(attributes, CHECKED_ATTRIBUTES)
     place = F.struct(*RECORD)
-    first_places = records.groupBy("sample_id").agg(F.min(place).alias("first"))
+    named, nameless = records.where(F.isnotnull("sample_id")), records.where(F.isnull("sample_id"))
+    first_places = named.groupBy("sample_id").agg(F.min(place).alias("first"))
     is_duplicate = place != F.col("first")
     reason = F.coalesce(
         F.when(F.isnull("sample_id"), "no_sample_id"),
@@ -108,7 +115,7 @@ def rejected_records(attributes: DataFrame) -> DataFrame:
         *(F.when(F.isnull(name), f"no_{name}") for name in required),
     )
     return (
-        attach(records, first_places, "sample_id", "left")
+        stack([attach(named, first_places, "sample_id"), nameless])
         .select(
             *RECORD,
             "sample_id",

@@ -139,11 +139,12 @@ def test_profile_counts_by_value_and_lists_the_columns_of_an_empty_table(spark):
     assert rows_of(empty) == [("s", 0, 2, 0, 0), ("x", 0, 2, 0, 0)]
 
 
-def test_too_many_keys_for_columns_fail_instead_of_being_dropped(spark, set_conf):
+def test_keys_beyond_the_most_columns_are_kept_in_a_map(spark, set_conf):
     set_conf({"spark.sql.pivotMaxValues": "2"})
-    rows = frame(spark, [(1, key, "v") for key in "abc"], "id int, k string, v string")
-    with pytest.raises(ValueError, match="more than 2 values"):
-        to_columns(rows, ["id"], "k", "v")
+    rows = [*((1, key, "v") for key in "abc"), (2, "c", "w")]
+    wide = to_columns(frame(spark, rows, "id int, k string, v string"), ["id"], "k", "v")
+    assert wide.columns == ["id", "a", "c", "others"]
+    assert rows_of(wide) == [(1, "v", "v", {"b": "v"}), (2, None, "w", {})]
 
 
 def test_condensing_never_gives_a_block_a_whole_large_group(spark):

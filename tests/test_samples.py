@@ -40,15 +40,23 @@ def test_records_run_on_through_spans(spark, attributes, many_partitions, monkey
 
 
 def test_the_last_value_of_a_characteristic_wins(attributes):
-    wide = characteristics.characteristics_wide(characteristics.characteristics(attributes))
+    wide = characteristics.characteristics_wide(attributes)
     keys = ["age", "clinical_status", "long_covid_status", "time_of_blood_draw", "tissue"]
     assert wide.columns == [*records.RECORD, *(f"char_{key}" for key in keys)]
     assert [row[2:] for row in rows_of(wide)] == [
         ("45.5 years", None, "NA", "08:30", "Serum"),
+        *[(None,) * 5] * 3,
         (None, "healthy", None, None, None),
     ]
 
 
+def test_attributes_named_like_other_columns_can_be_stored(spark):
+    lines = ["^SAMPLE = A", "!Sample_file_name = x", "!Sample_title = y", "!Sample_Title = z"]
+    wide = materialize(records.sample_records(parse(spark, {"a.gz": lines})))
+    assert wide.columns == [*records.RECORD, "Title", "file_name_2", "sample_id", "title_2"]
+    assert rows_of(wide) == [("a.gz", 1, "z", "x", "A", "y")]
+
+
 def test_wide_records_turn_back_into_their_attributes(spark, data_dir):
     wide = queries.soft_sample_records(spark, data_dir)
     long = wide.unpivot(records.RECORD, None, "attribute", "value").dropna()
