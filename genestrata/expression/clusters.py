@@ -15,13 +15,12 @@ from genestrata.operators.blocks import (
     condense,
     runs_on_executors,
 )
-from genestrata.operators.joins import attach
-from genestrata.operators.scratch import materialize
-
-_MAX_REFINEMENTS = 50
+from genestrata.operators.cleaning import stack
+from genestrata.operators.scratch import materialize, materialize_measured
 
 # A block of a large experiment is summed up by this many times the wanted number of centres.
 _OVERSAMPLING = 8
+_ROUNDING = 1e-12
 
 
 @runs_on_executors
@@ -35,15 +34,15 @@ def _weighted_centres(weighted_points: np.ndarray, count: int) -> np.ndarray:
         gaps = np.minimum(gaps, ((points - seeds[-1]) ** 2).sum(axis=1))
         pull = weights * gaps
 
-    centres, nearest = np.array(seeds), None
-    for _ in range(_MAX_REFINEMENTS):
-        previous, nearest = nearest, ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(1)
+    centres, cost = np.array(seeds), np.inf
+    while True:
+        nearest = ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
+        cost_before, cost = cost, weights @ ((points - centres[nearest]) ** 2).sum(axis=1)
         membership = (np.unique(nearest)[:, None] == nearest) * weights
         sizes = membership.sum(axis=1, keepdims=True)
         centres = membership @ points / sizes
-        if np.array_equal(previous, nearest):
-            break
-    return np.hstack([sizes, centres])
+        if cost >= cost_before:
+            return np.hstack([sizes, centres])
 
 
 def _find_centres(genes: DataFrame, clusters: int, block_rows: int) -> DataFrame:
@@ -67,32 +66,64 @@ def _find_centres(genes: DataFrame, clusters: int, block_rows: int) -> DataFrame
     )
 
 
-def gene_clusters(
-    scores: DataFrame, clusters: int = 8, least_genes: int = 40, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
-    """Each complete gene's cluster, named by its smallest gene id, and its distance to the mean.
-
-    Spark ML fits one model at a time, and there is one per experiment. So centres are found by
-    divide and conquer (Guha et al., 2003) for all experiments at once: blocks of genes are
-    clustered, and then their weighted centres. Every gene then joins its nearest centre.
-    """
-    genes = profiles(scores, "z_score", least_genes)
-    distances = F.transform("centres", lambda centre: squared_distance(centre, "profile"))
-    assigned = materialize(
-        genes.join(materialize(_find_centres(genes, clusters, block_rows)), ACCESSION)
-        .withColumn("gaps", distances)
-        .select(*GENE, "profile", F.array_position("gaps", F.array_min("gaps")).alias("cluster"))
-    )
-    means = (
-        assigned.select(*GENE, "cluster", F.posexplode("profile").alias("place", "z_score"))
+def _means(members: DataFrame) -> DataFrame:
+    """Per experiment: the ``centres`` of its clusters, and their smallest gene ids as ``names``."""
+    clusters = (
+        members.select(*GENE, "cluster", F.posexplode("profile").alias("place", "z_score"))
         .groupBy(ACCESSION, "cluster", "place")
         .agg(F.min("gene_id").alias("gene_id"), F.avg("z_score").alias("mean"))
         .groupBy(ACCESSION, "cluster")
         .agg(
-            F.min("gene_id").alias("cluster_id"),
-            F.sort_array(F.collect_list(F.struct("place", "mean")))["mean"].alias("mean"),
+            F.min("gene_id").alias("names"),
+            F.sort_array(F.collect_list(F.struct("place", "mean")))["mean"].alias("centres"),
         )
     )
-    return attach(assigned, means, [ACCESSION, "cluster"]).select(
-        *GENE, "cluster_id", F.sqrt(squared_distance("profile", "mean")).alias("distance")
+    listed = F.sort_array(F.collect_list(F.struct("cluster", "names", "centres")))
+    return clusters.groupBy(ACCESSION).agg(
+        listed["cluster"].alias("clusters"), *(listed[n].alias(n) for n in ("names", "centres"))
     )
+
+
+def _with_gaps(genes: DataFrame, centres: DataFrame) -> DataFrame:
+    """Add the squared distances to the experiment's ``centres``, and the place of the least."""
+    gaps = F.transform("centres", lambda centre: squared_distance(centre, "profile"))
+    measured = genes.join(materialize(centres), ACCESSION).withColumn("gaps", gaps)
+    return measured.withColumn("nearest", F.array_position("gaps", F.array_min("gaps")))
+
+
+def gene_clusters(
+    scores: DataFrame,
+    clusters: int = 8,
+    least_genes: int = 40,
+    block_rows: int = BLOCK_ROWS,
+    tolerance: float = 1e-3,
+) -> DataFrame:
+    """Each complete gene's cluster, named by its smallest gene id, and its distance to the mean.
+
+    Spark ML fits one model at a time, and there is one per experiment. So all experiments are
+    seeded at once by divide and conquer (Guha et al., 2003): blocks of genes are clustered, and
+    then their weighted centres. Lloyd's passes then run over all genes, until moving them would
+    lower an experiment's sum of squares by less than ``tolerance`` of it.
+    """
+    genes = profiles(scores, "z_score", least_genes)
+    seeded = _with_gaps(genes, _find_centres(genes, clusters, block_rows))
+    moving = materialize(seeded.select(*GENE, "profile", "nearest"))
+    own, settled = F.array_position("clusters", F.col("cluster")).cast("int"), []
+    while True:
+        members = moving.select(*GENE, "profile", F.col("nearest").alias("cluster"))
+        state = _with_gaps(members, _means(members)).select(
+            *GENE,
+            "profile",
+            "nearest",
+            F.element_at("names", own).alias("cluster_id"),
+            F.element_at("gaps", own).alias("gap"),
+            F.array_min("gaps").alias("least_gap"),
+        )
+        state = materialize(state)
+        is_falling = F.avg("least_gap") < F.avg("gap") * (1 - tolerance) - _ROUNDING
+        falling = state.groupBy(ACCESSION).agg(is_falling.alias("falls")).where("falls")
+        falling, seen = materialize_measured(falling, open=F.count("*"))
+        settled.append(state.join(falling, ACCESSION, "left_anti"))
+        if not seen["open"]:
+            return stack(settled).select(*GENE, "cluster_id", F.sqrt("gap").alias("distance"))
+        moving = state.join(falling, ACCESSION, "left_semi")

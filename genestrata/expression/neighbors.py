@@ -1,131 +1,109 @@
-"""Each gene's most closely co-expressed genes, without comparing all pairs of a large experiment.
+"""Each gene's most closely co-expressed genes, without comparing all pairs of an experiment.
 
-Genes are only ever compared inside a block of bounded size. An experiment that fits one block is
-solved exactly. A larger one is sorted by the sides of random hyperplanes that its profiles lie
-on (Charikar, 2002), which puts correlated genes close together, and the order is cut into
-blocks. More such orders are tried until further ones stop finding better neighbours.
+Some genes of an experiment serve as pivots, and every gene lies in the *cell* of its closest
+pivot. A gene searches the cells in the order of their pivots' closeness. How many it must search
+is measured per experiment, on a sample of genes that search all. Genes only ever meet in blocks
+of bounded size, however crowded a cell is.
 """
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genestrata.expression.baseline import GENE, profiles
 from genestrata.expression.matrices import ACCESSION
-from genestrata.operators.blocks import BLOCK_ROWS, apply_to_blocks, runs_on_executors
-from genestrata.operators.cleaning import has_rows, stack
-from genestrata.operators.ordered import with_place_in_group
-from genestrata.operators.scratch import materialize, materialize_measured
+from genestrata.operators.blocks import BLOCK_ROWS, apply_to_tiles, runs_on_executors
+from genestrata.operators.scratch import materialize
 from genestrata.operators.selection import top_per_group
 
-_HYPERPLANES = 62
-_FIRST_ORDERS = 3
+_MAX_PIVOTS = 1000
 _ROWS_PER_SLAB = 32
-
-# An experiment is settled once doubling its orders replaces at most this share of neighbours.
-# What is still missed then is about the square of that share.
-_SETTLED_SHARE = 0.08
+_FOUND = (
+    f"{ACCESSION} string, gene_id string, turn int, neighbor_gene_id string, correlation double"
+)
 
 
 @runs_on_executors
-def _closest(unit_profiles: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each row, the places of the ``count`` other rows nearest to it, and the cosines."""
-    shape = len(unit_profiles), count
-    places, cosines = np.empty(shape, dtype=int), np.empty(shape)
-    for start in range(0, len(unit_profiles), _ROWS_PER_SLAB):
+def _unit_profiles(genes: pd.DataFrame) -> np.ndarray:
+    vectors = np.stack(genes["profile"].to_numpy())
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _closest(seekers: pd.DataFrame, members: pd.DataFrame, count: int) -> pd.DataFrame:
+    """For each of ``seekers``, up to ``count`` other genes of ``members`` that are nearest."""
+    members = members.sort_values("gene_id")
+    ids, vectors, sought = members["gene_id"].to_numpy(), *map(_unit_profiles, (members, seekers))
+    own = pd.Index(ids).get_indexer(seekers["gene_id"])
+    places, cosines = np.empty((len(sought), count), dtype=int), np.empty((len(sought), count))
+    for start in range(0, len(sought), _ROWS_PER_SLAB):
         rows = slice(start, start + _ROWS_PER_SLAB)
-        slab = unit_profiles[rows] @ unit_profiles.T
-        np.fill_diagonal(slab[:, start:], -np.inf)
+        slab = sought[rows] @ vectors.T
+        slab[own[rows] >= 0, own[rows][own[rows] >= 0]] = -np.inf
         # For so few neighbours, taking the maximum again and again beats a partial sort.
         for rank in range(count):
             best = np.arange(len(slab)), slab.argmax(axis=1)
             places[rows, rank], cosines[rows, rank] = best[1], slab[best]
             slab[best] = -np.inf
-    return places, cosines.clip(-1, 1)
-
-
-def _search_blocks(genes: DataFrame, block_keys: list[str], count: int) -> DataFrame:
-    def search(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("gene_id")
-        ids, vectors = block["gene_id"].to_numpy(), np.stack(block["profile"].to_numpy())
-        places, cosines = _closest(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), count)
-        return pd.DataFrame(
-            {
-                ACCESSION: block[ACCESSION].iloc[0],
-                "gene_id": ids.repeat(count),
-                "neighbor_gene_id": ids[places.ravel()],
-                "correlation": cosines.ravel(),
-            }
-        )
-
-    schema = f"{ACCESSION} string, gene_id string, neighbor_gene_id string, correlation double"
-    return apply_to_blocks(genes, block_keys, search, schema)
-
-
-def _search_orders(genes: DataFrame, orders: range, count: int, block_rows: int) -> DataFrame:
-    @F.pandas_udf("bigint")
-    def hyperplane_sides(profile: pd.Series, order: pd.Series) -> pd.Series:
-        sides = pd.Series(0, index=profile.index, dtype="int64")
-        for (width, seed), alike in profile.groupby([profile.map(len), order]):
-            planes = np.random.default_rng(seed).standard_normal((width, _HYPERPLANES))
-            is_above = np.stack(alike.to_numpy()) @ planes > 0
-            sides[alike.index] = is_above @ (1 << np.arange(_HYPERPLANES))
-        return sides
-
-    copies = genes.withColumn("order", F.explode(F.lit(list(orders))))
-    placed = with_place_in_group(
-        copies.withColumn("sides", hyperplane_sides("profile", "order")),
-        [ACCESSION, "order"],
-        ["sides", F.get("profile", F.col("order") % F.size("profile")), "gene_id"],
-        "place",
+    found = seekers[[*GENE, "turn"]].iloc[np.arange(len(seekers)).repeat(count)]
+    places, cosines = places.ravel(), cosines.ravel()
+    found = found.assign(neighbor_gene_id=ids[places], correlation=cosines.clip(-1, 1))
+    return found[np.isfinite(cosines)]
+
+
+def _with_cells(genes: DataFrame, block_rows: int) -> DataFrame:
+    """Add the numbers of the experiment's ``cells``, the gene's own and closest first."""
+
+    def order_cells(block: pd.DataFrame, pivots: pd.DataFrame) -> pd.DataFrame:
+        closeness = _unit_profiles(block) @ _unit_profiles(pivots.sort_values("cell")).T
+        return block.assign(cells=list(np.argsort(-closeness.round(9), axis=1, kind="stable")))
+
+    pivots = top_per_group(genes, [ACCESSION], [F.xxhash64("gene_id")], _MAX_PIVOTS, "cell")
+    pivots = materialize(pivots.where(F.col("cell") <= F.ceil(2 * F.col("genes") / block_rows)))
+    schema = f"{genes.schema.toDDL()}, cells array<int>"
+    sides = max(block_rows, _MAX_PIVOTS)
+    return apply_to_tiles(genes, pivots, [ACCESSION], "gene_id", order_cells, schema, sides)
+
+
+def _search(genes: DataFrame, turns: Column, count: int, block_rows: int) -> DataFrame:
+    """Each gene's best neighbours in its first ``turns`` cells, with the ``turn`` of each."""
+    visited = F.posexplode(F.slice("cells", 1, turns)).alias("turn", "cell")
+    found = apply_to_tiles(
+        genes.select(*GENE, "profile", visited),
+        genes.select(*GENE, "profile", "cell"),
+        [ACCESSION, "cell"],
+        "gene_id",
+        lambda seekers, members: _closest(seekers, members, count),
+        _FOUND,
+        block_rows,
     )
-    blocks = F.ceil(F.col("genes") / block_rows)
-    blocked = placed.withColumn("block", F.floor((F.col("place") - 1) * blocks / F.col("genes")))
-    return _search_blocks(blocked, [ACCESSION, "order", "block"], count)
-
-
-def _keep_best(found: DataFrame, count: int) -> DataFrame:
-    """Each gene's best distinct neighbours. On a tie the one from the earlier attempt stays."""
-    # A gene has only `count` rows per order, so one shuffle by gene serves both steps.
-    by_neighbor = found.repartition(*GENE).groupBy(*GENE, "neighbor_gene_id")
-    distinct = by_neighbor.agg(
-        F.max("correlation").alias("correlation"), F.min("attempt").alias("attempt")
-    )
-    best_first = [F.rint(F.col("correlation") * 1e10).desc(), "attempt", "neighbor_gene_id"]
-    return top_per_group(distinct, GENE, best_first, count, "rank").drop("rank")
-
-
-def _search_large(genes: DataFrame, count: int, block_rows: int) -> list[DataFrame]:
-    def attempt(orders: range) -> DataFrame:
-        found = _search_orders(genes, orders, count, block_rows)
-        return found.withColumn("attempt", F.lit(orders.start))
-
-    settled, tried = [], _FIRST_ORDERS
-    best = attempt(range(tried))
-    while True:
-        best = materialize(_keep_best(stack([best, attempt(range(tried, 2 * tried))]), count))
-        replaced = F.avg((F.col("attempt") == tried).cast("int")).alias("replaced")
-        still_open, seen = materialize_measured(
-            best.groupBy(ACCESSION).agg(replaced).where(F.col("replaced") > _SETTLED_SHARE),
-            experiments=F.count("*"),
-        )
-        settled.append(best.join(still_open, ACCESSION, "left_anti").drop("attempt"))
-        if not seen["experiments"]:
-            return settled
-        genes, best = (rows.join(still_open, ACCESSION, "left_semi") for rows in (genes, best))
-        tried *= 2
+    best_first = [F.rint(F.col("correlation") * 1e10).desc(), "turn", "neighbor_gene_id"]
+    return top_per_group(found, GENE, best_first, count, "rank").drop("rank")
 
 
 def coexpression_neighbors(
-    scores: DataFrame, count: int = 5, least_tissues: int = 6, block_rows: int = BLOCK_ROWS
+    scores: DataFrame,
+    count: int = 5,
+    least_tissues: int = 6,
+    block_rows: int = BLOCK_ROWS,
+    recall: float = 0.95,
+    sampled_genes: int = 400,
 ) -> DataFrame:
-    """For each complete gene, ``count`` genes of its experiment and their exact correlations."""
-    if block_rows < 4 * (count + 1):
-        raise ValueError(f"blocks of {block_rows} genes are too small for {count} neighbours")
+    """For each complete gene, ``count`` genes of its experiment and their exact correlations.
+
+    Genes search as many cells as give about ``sampled_genes`` of them that ``recall``.
+    """
     genes = profiles(scores, "z_score", count + 1).where(F.size("profile") >= least_tissues)
-    fits = F.col("genes") <= block_rows
-    exact = _search_blocks(genes.where(fits), [ACCESSION], count)
-    if not has_rows(genes.where(~fits)):
-        return exact
-    return stack([exact, *_search_large(genes.where(~fits), count, block_rows // 2)])
+    genes = materialize(_with_cells(genes, block_rows).withColumn("cell", F.get("cells", 0)))
+    every_cell = F.size("cells")
+
+    is_sampled = F.pmod(F.xxhash64(*GENE), "genes") < sampled_genes
+    all_if_sampled = F.when(is_sampled, every_cell).otherwise(0)
+    exact = _search(genes.where(every_cell > 1), all_if_sampled, count, block_rows)
+    enough = F.expr(f"percentile_disc({recall}) WITHIN GROUP (ORDER BY turn) + 1").cast("int")
+    measured = materialize(exact.groupBy(ACCESSION).agg(enough.alias("turns")))
+
+    sizes = materialize(genes.groupBy(ACCESSION, "cell").count())
+    genes = genes.join(measured, ACCESSION, "left").join(sizes, [ACCESSION, "cell"])
+    turns = F.coalesce(F.when(F.col("count") > count, F.col("turns")), every_cell)
+    return _search(genes, turns, count, block_rows).drop("turn")

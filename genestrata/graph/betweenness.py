@@ -7,6 +7,9 @@ They all run together, as rows ``(search, id, hops, paths, degree, is_frontier)`
 counts the shortest paths from the search's start to the node.
 """
 
+import math
+from statistics import NormalDist
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +22,9 @@ from genestrata.operators.scratch import materialize, materialize_measured, repe
 _IMBALANCE = 2
 _FEW_ARCS = 64
 
+# A pair has two moves of three small values each, so this many take about 30 MB.
+_BROADCAST_PAIRS = 500_000
+
 # Stands in for the search once a share of paths has been credited to a node.
 _CREDITED = -1
 
@@ -28,12 +34,11 @@ def _pair() -> Column:
 
 
 def _sample_pairs(graph: Graph, count: int) -> DataFrame:
-    """``count`` rows ``(pair, ends)``: all pairs of ids if there are no more, else random ones."""
+    """``count`` rows ``(pair, ends)``: one from each of so many equal shares of all pairs."""
     nodes, pair = max(graph.node_count, 2), F.col("id")
-    if count == nodes * (nodes - 1) // 2:
-        first, gap = pair % nodes, F.floor(pair / nodes)
-    else:
-        first, gap = (F.pmod(F.xxhash64(pair, F.lit(end)), nodes - end) for end in (0, 1))
+    total = math.comb(nodes, 2)
+    drawn = F.expr(f"(id * {total}BD + pmod(xxhash64(id), {total})) DIV {max(count, 1)}")
+    first, gap = drawn % nodes, F.call_function("div", drawn, F.lit(nodes))
     ends = F.array(first + 1, (first + gap + 1) % nodes + 1)
     return graph.nodes.sparkSession.range(count).select(pair.alias("pair"), ends.alias("ends"))
 
@@ -57,10 +62,11 @@ def _next_moves(state: DataFrame) -> DataFrame:
     )
 
 
-def _advance(state: DataFrame, exits: DataFrame) -> DataFrame:
+def _advance(state: DataFrame, exits: DataFrame, pair_count: int) -> DataFrame:
     """Mark the searches that have ``met``, and add a level to those that advance."""
-    # There are two moves per sampled pair, however large the graph is.
-    moves = F.broadcast(_next_moves(state))
+    moves = _next_moves(state)
+    if pair_count <= _BROADCAST_PAIRS:
+        moves = F.broadcast(moves)
     kept = state.join(moves, "search").withColumns(
         {"is_frontier": F.col("is_frontier") & ~F.col("advances"), "is_self": F.lit(True)}
     )
@@ -81,15 +87,17 @@ def _advance(state: DataFrame, exits: DataFrame) -> DataFrame:
     return stack([kept, arrivals]).groupBy("search", "id").agg(*merged)
 
 
-def _search(graph: Graph, pairs: DataFrame, exits: DataFrame) -> tuple[DataFrame, int]:
+def _search(graph: Graph, pair_count: int, exits: DataFrame) -> tuple[DataFrame, int]:
     """The rows of all searches whose ends met, as they were then, and the most levels of any."""
+    pairs = _sample_pairs(graph, pair_count)
     starts = pairs.select("pair", F.posexplode("ends").alias("end", "id")).join(graph.nodes, "id")
     first_rows = starts.selectExpr(
         "2 * pair + end AS search", "id", "0 AS hops", "1D AS paths", "degree", "true is_frontier"
     )
     state, finished = materialize(first_rows), []
     while True:
-        stored, seen = materialize_measured(_advance(state, exits), open=F.count_if(~F.col("met")))
+        advanced = _advance(state, exits, pair_count)
+        stored, seen = materialize_measured(advanced, open=F.count_if(~F.col("met")))
         finished.append(stored.where("met"))
         if not seen["open"]:
             return materialize(stack(finished)), len(finished) - 1
@@ -111,7 +119,11 @@ def _meeting_points(reached: DataFrame) -> DataFrame:
         .agg(F.min("place").alias("place"), F.min_by("total", "place").alias("total"))
     )
     return attach(shared, crossings, ["pair", "place"]).selectExpr(
-        "pair", "id", "paths / total AS share", "place.hops NOT IN (0, place.length) AS is_inside"
+        "pair",
+        "id",
+        "paths / total AS share",
+        "place.hops NOT IN (0, place.length) AS is_inside",
+        "place.length - 1 AS inner_nodes",
     )
 
 
@@ -149,21 +161,42 @@ def _credit(points: DataFrame, steps_back: DataFrame, depth: int) -> DataFrame:
     return repeat(start, step, max(depth - 1, 1)).where(F.col("search") == _CREDITED)
 
 
-def betweenness(graph: Graph, pairs: int = 2048) -> DataFrame:
+def _pairs_for_sum(points: DataFrame, count: int, sum_error: float, risk: float) -> int | None:
+    """How many pairs the sum of all estimates needs, going by the spread in these ``count``.
+
+    A pair adds the number of nodes inside its paths. If none added any, there is no telling.
+    """
+    inner, share = F.col("inner_nodes"), F.col("share")
+    total, squares = points.agg(F.sum(share * inner), F.sum(share * inner * inner)).first()
+    if not total:
+        return None
+    relative_variance = count * squares / total**2 - 1
+    return math.ceil(relative_variance * (NormalDist().inv_cdf(risk / 2) / sum_error) ** 2)
+
+
+def betweenness(
+    graph: Graph, error: float = 0.05, sum_error: float = 0.15, risk: float = 1e-3
+) -> DataFrame:
     """Each node's ``name`` and ``betweenness``, from 0 to 1.
 
     That is the mean, over pairs of other nodes, of the share of their shortest paths that pass
-    through the node. It is exact for graphs with up to ``pairs`` pairs of nodes. Otherwise that
-    many are picked by a hash, and the standard error is about ``0.5 / sqrt(pairs)`` at most,
-    whatever the graph's size. A node that lies on none of their shortest paths gets exactly 0, so
-    ranking the minor nodes too takes more pairs.
+    through the node. So many pairs are drawn that, each but for a chance of ``risk``, all
+    estimates are within ``error`` (by Hoeffding's bound) and their sum is within ``sum_error`` of
+    itself (by its measured spread). While no drawn path has a node inside, the sample grows to
+    the size of the graph. A node on no drawn path gets exactly 0; a smaller ``error`` ranks more.
     """
     nodes = graph.node_count
-    count = min(pairs, nodes * (nodes - 1) // 2)
     arcs = graph.arcs.where(~F.col("is_self")).select("src", F.col("dst").alias("id"))
     exits = materialize(arcs.join(graph.nodes.select("id", "degree"), "id"))
-    reached, depth = _search(graph, _sample_pairs(graph, count), exits)
-    shares = _credit(_meeting_points(reached), materialize(_steps_back(reached, exits)), depth)
+    needed, count = math.ceil(math.log(2 * max(nodes, 1) / risk) / (2 * error**2)), -1
+    while count < min(needed, math.comb(nodes, 2)):
+        count = min(max(needed, 2 * count), math.comb(nodes, 2))
+        reached, depth = _search(graph, count, exits)
+        points = materialize(_meeting_points(reached))
+        needed = _pairs_for_sum(points, count, sum_error, risk)
+        if needed is None:
+            needed = nodes + graph.edge_count
+    shares = _credit(points, materialize(_steps_back(reached, exits)), depth)
 
     pairs_of_others = count * (nodes - 2) / nodes if nodes > 2 else 1.0
     estimate = F.least(F.coalesce("share", F.lit(0.0)) / pairs_of_others, F.lit(1.0))

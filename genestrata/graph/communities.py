@@ -1,23 +1,37 @@
 """Densely connected communities, by label propagation (Raghavan et al., 2007)."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genestrata.graph.model import Graph, describe_groups
+from genestrata.graph.model import Graph, describe_groups, own
 from genestrata.operators.scratch import repeat
 
 _FULL_VOTE = 1000
+_STEPS_PER_CHECK = 4
 
 # A node with more than this many times the mean degree has a vote that shrinks with its degree.
 _HUB_DEGREES = 4
 
 
-def communities(graph: Graph, steps: int = 8) -> DataFrame:
+def _scaled_modularity(graph: Graph, state: DataFrame) -> int:
+    """The labels' modularity times the squared number of arcs, which is a whole number."""
+    alike = graph.send(state).groupBy("id", "label")
+    nodes = alike.agg(F.count_if(~F.col("is_self")).alias("inside"), own("degree").alias("degree"))
+    inside, degrees = (F.sum(name).cast("decimal(18)") for name in ("inside", "degree"))
+    gain = inside * (2 * graph.edge_count) - degrees * degrees
+    gains = nodes.dropna().groupBy("label").agg(gain.alias("gain"))
+    return int(gains.agg(F.sum("gain")).first()[0] or 0)
+
+
+def communities(graph: Graph) -> DataFrame:
     """Each node's ``name`` and its community's least name (``group``), size and sum of degrees.
 
     In every step each node takes the label with the most votes among itself and its neighbours.
     A hub touches all communities, so its vote is damped, or its label would swallow them. Votes
     are integers and ties go by a hash of the label, so the result is the same on any cluster.
+    Labels can swing back and forth for ever, so the steps end when modularity stops rising.
     """
     hub_degree = _HUB_DEGREES * 2 * graph.edge_count / max(graph.node_count, 1)
     vote = F.ceil(F.least(hub_degree / F.col("degree"), F.lit(1.0)) * _FULL_VOTE)
@@ -30,5 +44,10 @@ def communities(graph: Graph, steps: int = 8) -> DataFrame:
     def step(state: DataFrame) -> DataFrame:
         return graph.send(state).groupBy("id", "label").agg(*tally).groupBy("id").agg(*decision)
 
-    start = graph.nodes.select("id", F.col("id").alias("label"), "degree")
-    return describe_groups(graph, repeat(start, step, steps, steps_per_save=4))
+    best, best_score = graph.nodes.select("id", F.col("id").alias("label"), "degree"), -math.inf
+    while True:
+        state = repeat(best, step, _STEPS_PER_CHECK)
+        score = _scaled_modularity(graph, state)
+        if score <= best_score:
+            return describe_groups(graph, best)
+        best, best_score = state, score

@@ -23,22 +23,24 @@ def _numbered_exits(graph: Graph) -> DataFrame:
     return materialize(with_place_in_group(arcs, ["src"], ["dst"], "exit").join(ahead, "dst"))
 
 
-def suggest_links(graph: Graph, count: int = 10, walks: int = 96) -> DataFrame:
+def suggest_links(
+    graph: Graph, count: int = 10, walks_per_node: int = 96, walks_per_arc: int = 4
+) -> DataFrame:
     """For each node's ``name``, up to ``count`` non-neighbours: ``rank, candidate, score``.
 
     The score is the chance that a random walk from the node is at the candidate after two steps
     or, counting half, after three. The two-step chance ranks like the resource allocation index
-    (Zhou et al., 2009). Walking costs the same for every node, whereas listing common neighbours
-    would pair up all neighbours of a hub.
+    (Zhou et al., 2009). Equally many walks leave by each of a node's arcs, enough to reach both
+    given numbers. So walking grows with the edges, whereas listing common neighbours would pair
+    up all neighbours of a hub.
     """
     exits = _numbered_exits(graph)
-    walkers = graph.nodes.select(
-        "id",
-        F.col("id").alias("dst"),
-        "degree",
-        F.explode(F.sequence(F.lit(1), F.lit(walks))).alias("walk"),
+    per_arc = F.greatest(F.ceil(walks_per_node / F.col("degree")), F.lit(walks_per_arc))
+    starts = graph.nodes.select("id", "degree", per_arc * F.col("degree"))
+    walkers = exits.join(starts.toDF("id", "arcs", "walks"), F.col("src") == F.col("id")).select(
+        "id", "walks", "dst", "degree", F.explode(F.sequence("exit", "walks", "arcs")).alias("walk")
     )
-    for step in range(1, max(_VISIT_POINTS) + 1):
+    for step in range(2, max(_VISIT_POINTS) + 1):
         chosen = F.pmod(F.xxhash64("id", "walk", F.lit(step)), "degree") + 1
         leaving = walkers.withColumn("exit", chosen).withColumnRenamed("dst", "src").drop("degree")
         arrived = leaving.join(exits, ["src", "exit"]).drop("src", "exit")
@@ -49,9 +51,9 @@ def suggest_links(graph: Graph, count: int = 10, walks: int = 96) -> DataFrame:
         for step, points in _VISIT_POINTS.items()
     )
     scores = (
-        walkers.select(F.col("id").alias("src"), F.inline(F.array(*visits)))
+        walkers.select(F.col("id").alias("src"), "walks", F.inline(F.array(*visits)))
         .groupBy("src", "dst")
-        .agg((F.sum("points") / (walks * sum(_VISIT_POINTS.values()))).alias("score"))
+        .agg((F.sum("points") / (F.max("walks") * sum(_VISIT_POINTS.values()))).alias("score"))
         .join(graph.arcs, ["src", "dst"], "left_anti")
     )
     best = top_per_group(scores, ["src"], [F.desc("score"), "dst"], count, "rank")

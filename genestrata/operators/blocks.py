@@ -33,6 +33,43 @@ def apply_to_blocks(
     return dealt.groupBy(*keys).applyInPandas(work, schema)
 
 
+def apply_to_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    member: str,
+    work: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+    schema: str,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """Let all ``left`` and ``right`` rows that share ``keys`` meet once in ``work``.
+
+    Each side of a key is cut by ``member`` into strips of about ``block_rows``, and a task gets
+    one strip of each. Both tables are read twice, so they should be stored.
+    """
+
+    def strips(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias(name))
+
+    sizes = materialize(strips(left, "_rows").join(strips(right, "_columns"), list(keys)))
+    tile, names = [*keys, "_row", "_column"], (left.columns, right.columns)
+
+    def tiled(side: DataFrame, own: str, other: str):
+        placed = side.join(sizes, list(keys)).withColumn(own, F.pmod(F.xxhash64(member), f"{own}s"))
+        copies = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+        # Renaming gives the columns new identities, in case both sides come from one table.
+        dealt = copies.toDF(*copies.columns).repartition(task_count(side.sparkSession), *tile)
+        return dealt.groupBy(*tile)
+
+    def meet(rows: pd.DataFrame, columns: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty or columns.empty:
+            return pd.DataFrame()
+        return work(rows[names[0]], columns[names[1]])
+
+    sides = tiled(left, "_row", "_column").cogroup(tiled(right, "_column", "_row"))
+    return sides.applyInPandas(meet, schema)
+
+
 @runs_on_executors
 def as_matrix(block: pd.DataFrame) -> np.ndarray:
     """The ``point`` column of a block as a matrix, with rows in ``point_id`` order."""

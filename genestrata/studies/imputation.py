@@ -1,5 +1,6 @@
 """Predicting the fold changes that a study did not report, by low-rank matrix factorization."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,9 +11,6 @@ from pyspark.sql import functions as F
 from genestrata.functions.vectors import dot
 from genestrata.operators.scratch import Snapshots, materialize
 
-# No real log2 fold change is larger. A typo beyond it would dominate the least squares.
-_WILDEST = 32.0
-
 
 def _least_squares(known: DataFrame, solve_for: str, rank: int, penalty: float) -> DataFrame:
     """The ridge solution per ``solve_for``, given the other side's ``factors`` on every row."""
@@ -26,8 +24,8 @@ def _least_squares(known: DataFrame, solve_for: str, rank: int, penalty: float)
         gram += penalty * counts.to_numpy()[:, None, None] * np.eye(rank)
         return pd.Series(list(np.linalg.solve(gram, targets[:, :, None])[:, :, 0]))
 
-    terms = [f"sum(factors[{i}] * factors[{j}])" for i, j in zip(*upper)]
-    terms += [f"sum(factors[{i}] * log2foldchange)" for i in range(rank)]
+    terms = [f"sum(weight * factors[{i}] * factors[{j}])" for i, j in zip(*upper)]
+    terms += [f"sum(weight * log2foldchange * factors[{i}])" for i in range(rank)]
     return (
         known.groupBy(solve_for)
         .agg(F.expr(f"array({', '.join(terms)})").alias("sums"), F.count("*").alias("count"))
@@ -44,26 +42,39 @@ class FoldChangeModel:
 
     @classmethod
     def fit(
-        cls, effects: DataFrame, rank: int = 6, penalty: float = 0.1, passes: int = 5
+        cls,
+        effects: DataFrame,
+        rank: int = 6,
+        penalty: float = 0.1,
+        tolerance: float = 0.01,
+        outlier_scale: float = 32.0,
     ) -> "FoldChangeModel":
         """Learn from ``series_id``, ``geneid`` and ``log2foldchange`` by alternating least squares.
 
         Spark ML's ALS gathers all rows of a study in one task. Here a study's normal equations
         are sums, added up wherever its rows lie, and only the small systems are solved in NumPy.
+        Passes go on until one lowers the mean squared error by less than ``tolerance`` of it.
+
+        Every value takes part as it is. So that a typo cannot dominate the squares, a value as
+        large as ``outlier_scale`` has half the weight, and larger ones ever less.
         """
-        change = F.least(F.greatest("log2foldchange", F.lit(-_WILDEST)), F.lit(_WILDEST))
-        known = materialize(effects.select("series_id", "geneid", change.alias("log2foldchange")))
+        change = F.col("log2foldchange")
+        weight = (1 / (1 + F.pow(change / outlier_scale, 2))).alias("weight")
+        known = materialize(effects.select("series_id", "geneid", change, weight))
+        miss = F.sqrt("weight") * (change - F.col("predicted_log2foldchange"))
 
         noise = F.array(*(F.xxhash64("series_id", F.lit(i)) / float(2**63) for i in range(rank)))
         with_study_factors = known.withColumn("factors", noise)
-        gene_states, study_states = Snapshots(), Snapshots()
+        gene_states, study_states, error = Snapshots(), Snapshots(), math.inf
         # Stored factors have a known size, so while they are few, no pass shuffles the effects.
-        for _ in range(passes):
+        while True:
             genes, _ = gene_states.save(_least_squares(with_study_factors, "geneid", rank, penalty))
             solved = _least_squares(known.join(genes, "geneid"), "series_id", rank, penalty)
-            studies, _ = study_states.save(solved)
-            with_study_factors = known.join(studies, "series_id")
-        return cls(studies, genes)
+            model = cls(study_states.save(solved)[0], genes)
+            before, error = error, model.predict(known).agg(F.avg(miss * miss)).first()[0]
+            if not error or not error < before * (1 - tolerance):
+                return model
+            with_study_factors = known.join(model.studies, "series_id")
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted_log2foldchange`` to the rows whose study and gene the model knows."""

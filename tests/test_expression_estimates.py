@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from genestrata.expression import clusters, neighbors, pca, queries, sql
@@ -113,6 +114,19 @@ def test_neighbors_are_found_when_experiments_exceed_a_block(score_table, scores
     check_neighbors(found.toPandas(), scores)
 
 
+def test_neighbors_are_found_in_a_large_noisy_experiment(spark):
+    random = np.random.default_rng(3)
+    levels = random.normal(size=(40, 100))[random.integers(40, size=4500)]
+    levels += 3 * random.normal(size=levels.shape)
+    levels = pd.DataFrame(levels).rename(index=str, columns=str)
+    standard = levels.sub(levels.mean(axis=1), axis=0).div(levels.std(axis=1), axis=0)
+    noisy = pd.DataFrame({"log_value": levels.stack(), "z_score": standard.stack()})
+    noisy = noisy.rename_axis(["gene_id", "comparison_label"]).reset_index()
+    noisy = noisy.assign(experiment_accession="noisy", is_complete=True)
+    found = neighbors.coexpression_neighbors(spark.createDataFrame(pa.table(noisy)))
+    check_neighbors(found.toPandas(), noisy)
+
+
 def test_axes_of_the_shared_tables(spark, data_dir, shared_scores):
     check_axes(queries.expression_pca(spark, data_dir).toPandas(), shared_scores)
 
