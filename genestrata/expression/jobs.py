@@ -2,6 +2,8 @@
 
 import logging
 
+from pyspark.sql import DataFrame
+
 from genestrata.expression import catalog, matrices, reports, silver
 from genestrata.operators.cleaning import has_rows
 from genestrata.operators.scratch import materialize_measured
@@ -13,6 +15,15 @@ logger = logging.getLogger(__name__)
 BRONZE = "bronze_expression"
 SILVER = "silver_expression"
 
+_MAX_NAMED_MATRICES = 20_000
+
+
+def _read_matrices(run: Run, hits: DataFrame, hit_count: int) -> DataFrame:
+    """Read only the hits' matrices, unless they are too many to name in a filter."""
+    if hit_count > _MAX_NAMED_MATRICES:
+        return run.raw.read(ATLAS_MATRIX_LINES)
+    return run.raw.read_matrices({row[0] for row in hits.select(matrices.ACCESSION).collect()})
+
 
 def ingest_matrices(run: Run) -> Report:
     """Overwrite the bronze table with the cells of the found experiments of the target species."""
@@ -24,7 +35,7 @@ def ingest_matrices(run: Run) -> Report:
         **reports.hit_counts(),
     )
     cells = matrices.bronze_cells(
-        run.raw.read(ATLAS_MATRIX_LINES),
+        _read_matrices(run, catalog.processed(selection), hit_counts["processed"]),
         catalog.processed(selection),
         settings.ingested_at,
         settings.max_cells_per_experiment,

@@ -15,6 +15,7 @@ ACCESSION = "experiment_accession"
 
 # Gene id and gene name come first, whatever the header calls them.
 _GENE_FIELDS = 2
+FIRST_POSITION = _GENE_FIELDS + 1
 
 BRONZE_COLUMNS = (
     "hit_rank",
@@ -78,19 +79,22 @@ def gene_lines(
 def limit_cells(lines: DataFrame, matrix: str, max_cells: int | None) -> DataFrame:
     """Cut the gene lines of each ``matrix`` down to its first ``max_cells`` cells, row by row.
 
-    The cut is found from cell counts, before unpivoting, and may fall inside a line.
+    The cut may fall inside a line. It is found from the cell counts, and only those are shuffled.
     """
     if max_cells is None:
         return lines
     if max_cells < 1:
         raise ValueError(f"max_cells must be at least 1, or None for no limit; got {max_cells}")
-    counted = with_running_sums(spans_by_position(lines, "line_no"), [matrix], "line_no", ["cells"])
+    sizes = materialize(spans_by_position(lines.select(matrix, "line_no", "cells"), "line_no"))
     room = max_cells - (F.col("cells_so_far") - F.col("cells"))
-    return (
-        counted.where(room > 0)
-        .withColumn("cells", F.least("cells", room).cast("int"))
-        .select(*lines.columns)
+    cuts = (
+        with_running_sums(sizes, [matrix], "line_no", ["cells"])
+        .where(room.between(1, F.col("cells")))
+        .select(matrix, F.col("line_no").alias("cut_line"), room.cast("int").alias("room"))
     )
+    kept = lines.join(materialize(cuts), matrix, "left").where("(line_no > cut_line) IS NOT TRUE")
+    cells = F.expr("if(line_no = cut_line, room, cells)")
+    return kept.withColumn("cells", cells).select(*lines.columns)
 
 
 def unpivot(lines: DataFrame) -> DataFrame:
@@ -99,7 +103,7 @@ def unpivot(lines: DataFrame) -> DataFrame:
     cells = F.arrays_zip(labels.alias("comparison_label"), values.alias("expression_value"))
     return (
         lines.select("*", F.posexplode(cells).alias("place", "cell"))
-        .select("*", (F.col("place") + _GENE_FIELDS + 1).alias("position"), "cell.*")
+        .select("*", (F.col("place") + FIRST_POSITION).alias("position"), "cell.*")
         .drop("fields", "columns", "cells", "place", "cell")
     )
 

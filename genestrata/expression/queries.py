@@ -23,15 +23,14 @@ from genestrata.plans.context import Run
 from genestrata.plans.medallion import build_table
 from genestrata.session import concurrently
 from genestrata.settings import DEFAULT_MAX_CELLS_PER_EXPERIMENT, QUERY_SETTINGS, Settings
-from genestrata.sources.files import read_raw
-from genestrata.sources.lake import Lake
+from genestrata.sources.files import DataDir, named_lake, read_raw
 from genestrata.sources.schemas import ATLAS_EXPERIMENTS, ATLAS_MATRIX_LINES, ATLAS_SEARCH_PAGES
 from genestrata.studies import jobs as study_jobs
 from genestrata.studies.queries import load_studies_and_panels
 
 
 def load_first_hits(
-    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+    spark: SparkSession, data_dir: DataDir, settings: Settings = QUERY_SETTINGS
 ) -> DataFrame:
     """The experiments that are ingested, each once."""
     hits = catalog.first_hits(read_raw(spark, data_dir, ATLAS_SEARCH_PAGES))
@@ -39,20 +38,19 @@ def load_first_hits(
     return catalog.processed(catalog.select_experiments(hits, experiments, settings))
 
 
-def _load_clean_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def _load_clean_cells(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     lines, hits = read_raw(spark, data_dir, ATLAS_MATRIX_LINES), load_first_hits(spark, data_dir)
     return silver.clean_matrices(lines, hits, QUERY_SETTINGS.ingested_at)
 
 
-def load_expression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver expression rows: as stored if the folder has them, else from raw lines."""
-    lake = Lake(spark, data_dir)
-    if lake.has(jobs.SILVER):
+def load_expression(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The silver expression rows: from the lake if one is named, else from raw lines."""
+    if lake := named_lake(spark, data_dir):
         return lake.read(jobs.SILVER)
     return silver.silver_cells(_load_clean_cells(spark, data_dir))
 
 
-def _load_silver_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _load_silver_tables(spark: SparkSession, data_dir: DataDir) -> dict[str, DataFrame]:
     (studies, panels), expression = concurrently(
         spark,
         partial(load_studies_and_panels, spark, data_dir),
@@ -61,13 +59,13 @@ def _load_silver_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFra
     return {study_jobs.STUDIES: studies, study_jobs.PANELS: panels, jobs.SILVER: expression}
 
 
-def atlas_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def atlas_search_hits(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The experiments that the search found, in order."""
     return catalog.search_hits(read_raw(spark, data_dir, ATLAS_SEARCH_PAGES))
 
 
 def atlas_experiment_selection(
-    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+    spark: SparkSession, data_dir: DataDir, settings: Settings = QUERY_SETTINGS
 ) -> DataFrame:
     """Each search hit with its description, whether it is ingested, and its download address."""
     experiments = read_raw(spark, data_dir, ATLAS_EXPERIMENTS)
@@ -75,23 +73,23 @@ def atlas_experiment_selection(
 
 
 def bronze_expression(
-    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+    spark: SparkSession, data_dir: DataDir, settings: Settings = QUERY_SETTINGS
 ) -> DataFrame:
     """Ingest the matrices of all human experiments found and return the written bronze table."""
     return build_table(Run.temporary(spark, data_dir, settings), jobs.BRONZE)
 
 
-def bronze_expression_capped(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_expression_capped(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The quick ingest: the first 20 search hits and the first 5000 cells of each."""
     return bronze_expression(spark, data_dir, QUERY_SETTINGS.capped())
 
 
-def silver_expression(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_expression(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Run the jobs up to the silver expression table and return it."""
     return build_table(Run.temporary(spark, data_dir), jobs.SILVER)
 
 
-def matrix_cells(spark: SparkSession, data_dir: str, max_cells: int | None = None) -> DataFrame:
+def matrix_cells(spark: SparkSession, data_dir: DataDir, max_cells: int | None = None) -> DataFrame:
     """Every cell of every landed matrix, whatever its species, as one long table."""
     lines = matrices.gene_lines(read_raw(spark, data_dir, ATLAS_MATRIX_LINES))
     return matrices.unpivot(matrices.limit_cells(lines, matrices.ACCESSION, max_cells)).select(
@@ -105,44 +103,44 @@ def matrix_cells(spark: SparkSession, data_dir: str, max_cells: int | None = Non
     )
 
 
-def matrix_cells_capped(spark: SparkSession, data_dir: str) -> DataFrame:
+def matrix_cells_capped(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The first 5000 cells of every landed matrix, row by row."""
     return matrix_cells(spark, data_dir, DEFAULT_MAX_CELLS_PER_EXPERIMENT)
 
 
-def atlas_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def atlas_ingest_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How many search hits the ingest processes or skips, and how many cells it writes."""
     selection = atlas_experiment_selection(spark, data_dir)
     return reports.ingest_counts(selection, read_raw(spark, data_dir, ATLAS_MATRIX_LINES))
 
 
-def expression_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def expression_cleaning_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Per experiment, the bronze cells dropped as incomplete, dropped as repeats, and kept."""
     lines = read_raw(spark, data_dir, ATLAS_MATRIX_LINES)
     return reports.cleaning_audit(lines, load_first_hits(spark, data_dir))
 
 
-def expression_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def expression_preview(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The first ten rows of the silver expression table in input order."""
     return silver.preview(_load_clean_cells(spark, data_dir))
 
 
-def expression_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def expression_value_summary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles, per experiment and overall."""
     return reports.value_summary(load_expression(spark, data_dir))
 
 
-def approx_expression_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_expression_quantiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimated percentiles of the expression values, per experiment and overall."""
     return reports.estimate_quantiles(load_expression(spark, data_dir))
 
 
-def approx_distinct_genes(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_genes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The estimated number of genes covered per experiment, per experiment type and overall."""
     return reports.estimate_gene_coverage(load_expression(spark, data_dir))
 
 
-def silver_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_table_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Rows, columns, and filled and distinct values per column, of the three silver tables."""
     return stack(
         profile_columns(rows).select(F.lit(table).alias("table_name"), "*")
@@ -150,44 +148,44 @@ def silver_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def expression_contrasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def expression_contrasts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Fold change and p-value of every gene in every contrast."""
     return contrasts.contrasts(load_expression(spark, data_dir))
 
 
-def panel_atlas_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_atlas_evidence(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """What the differential experiments say about every panel gene."""
     tables = _load_silver_tables(spark, data_dir)
     gene_contrasts = contrasts.contrasts(tables[jobs.SILVER])
     return contrasts.panel_evidence(gene_contrasts, tables[study_jobs.PANELS])
 
 
-def expression_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
+def expression_zscores(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Baseline levels, log-transformed and standardized per gene."""
     return baseline.z_scores(load_expression(spark, data_dir))
 
 
-def expression_quantile_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+def expression_quantile_normalized(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Baseline levels with one distribution for all tissues of an experiment."""
     return baseline.quantile_normalize(expression_zscores(spark, data_dir))
 
 
-def gene_tissue_specificity(spark: SparkSession, data_dir: str) -> DataFrame:
+def gene_tissue_specificity(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How far each gene's expression is confined to one tissue, per baseline experiment."""
     levels = baseline.standardized_levels(load_expression(spark, data_dir))
     return baseline.tissue_specificity(levels)
 
 
-def expression_pca(spark: SparkSession, data_dir: str) -> DataFrame:
+def expression_pca(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The three main axes of variation among the tissues of each baseline experiment."""
     return pca.principal_axes(expression_zscores(spark, data_dir))
 
 
-def expression_gene_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def expression_gene_clusters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The genes of each baseline experiment in up to eight clusters of similar patterns."""
     return clusters.gene_clusters(expression_zscores(spark, data_dir))
 
 
-def approx_coexpression_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_coexpression_neighbors(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each gene's five most closely co-expressed genes in every baseline experiment."""
     return neighbors.coexpression_neighbors(expression_zscores(spark, data_dir))

@@ -6,7 +6,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genestrata.expression.matrices import ACCESSION, gene_lines, matrix_headers, unpivot
+from genestrata.expression.matrices import (
+    ACCESSION,
+    FIRST_POSITION,
+    gene_lines,
+    matrix_headers,
+    unpivot,
+)
 from genestrata.functions.delimited import TAB, first_field, split_fields
 from genestrata.functions.numbers import number
 from genestrata.functions.text import clean_cell, trimmed
@@ -24,6 +30,9 @@ CELL_CONTENT = ("gene_name", "expression_value")
 
 _DESCRIPTIONS = ("experiment_type", "species", "source_url", "ingested_at")
 
+# A repeated gene or label is two numbers, so this many take about 60 MB.
+_MAX_BROADCAST_KEYS = 2_000_000
+
 SILVER_COLUMNS = (
     "experiment_accession",
     "experiment_type",
@@ -54,9 +63,33 @@ class CleanCells(NamedTuple):
         return drop_incomplete_rows(self.rows, self.required)
 
 
+def _flag_rivals(bronze: DataFrame) -> DataFrame:
+    """Add ``may_repeat``: whether a cell's gene is on two lines, or its label on two columns.
+
+    Genes and labels go by hash, so a flag may be a false alarm. If too many repeat to broadcast
+    them, no cell is flagged and all are compared.
+    """
+    names = {"_gene": "gene_id", "_label": "comparison_label"}
+    keyed = bronze.withColumns(
+        {key: F.xxhash64(F.lit(key), trimmed(ACCESSION), trimmed(names[key])) for key in names}
+    )
+    lines = keyed.where(F.col("position") == FIRST_POSITION).select("_gene")
+    columns = keyed.select("_label", "position").distinct().drop("position")
+    repeated, seen = materialize_measured(
+        lines.union(columns).groupBy("_gene").count().where("count > 1"), keys=F.count("*")
+    )
+    if seen["keys"] > _MAX_BROADCAST_KEYS:
+        return bronze
+    for key in names:
+        keyed = keyed.join(F.broadcast(repeated).toDF(key, f"{key}_count"), key, "left")
+    may_repeat = F.isnotnull(F.coalesce(*(f"{key}_count" for key in names)))
+    return keyed.select(*bronze.columns, may_repeat.alias("may_repeat"))
+
+
 def clean_bronze(bronze: DataFrame) -> CleanCells:
-    """Clean every text of the bronze cells."""
-    cells = with_computed(bronze, **{name: clean_cell(name) for name in CELL_KEY + CELL_CONTENT})
+    """Clean every text of the stored bronze cells, and flag those that may have a rival."""
+    cleaned = {name: clean_cell(name) for name in CELL_KEY + CELL_CONTENT}
+    cells = with_computed(_flag_rivals(bronze), **cleaned)
     return CleanCells.of(clean_text_columns(cells, _DESCRIPTIONS, clean_cell))
 
 

@@ -137,6 +137,17 @@ def test_only_cells_that_may_repeat_are_compared(spark, example_dir):
     assert rows_of(cells, "line_no", "may_repeat") == [(2, True), (3, False), (4, True)]
 
 
+def test_only_stored_cells_with_a_rival_are_shuffled(spark, example_dir):
+    files = {
+        "E-1": ["id\tname\tc", "g\tA\t1", "h\tB\t2", " g\tA\t3"],
+        "E-2": ["id\tname\tc\td\tc ", "g\tA\t1\t2\t3"],
+    }
+    lines = raw_frame(spark, ATLAS_MATRIX_LINES, numbered(files))
+    bronze = matrices.bronze_cells(lines, queries.load_first_hits(spark, example_dir), "now")
+    alone = silver.clean_bronze(bronze).rows.where("NOT may_repeat")
+    assert rows_of(alone, *CELL) == [("g", "d", "2"), ("h", "c", "2")]
+
+
 def test_contrasts_take_finite_values_from_the_smallest_label(spark, example_dir):
     assert rows_of(queries.expression_contrasts(spark, example_dir)) == [
         ("E-2", "g1", "x vs y", "aaa", -2.0, 0.01),
