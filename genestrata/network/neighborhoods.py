@@ -7,11 +7,13 @@ from genestrata.graph.components import connected_components
 from genestrata.graph.edges import both_ways, degrees, induced_edges, toward_hubs
 from genestrata.graph.model import Graph
 from genestrata.network.resolution import with_proteins
-from genestrata.operators.joins import attach
+from genestrata.operators.partitioning import task_count
 from genestrata.operators.scratch import materialize, materialize_measured
 from genestrata.operators.selection import top_per_group
 from genestrata.studies.effects import is_regulated
 
+_ARCS_PER_STRIP = 256
+
 
 def weighted_edges(network: DataFrame) -> DataFrame:
     """The protein network as the edge list of the graph algorithms. Scores above 1 weigh 1."""
@@ -66,16 +68,23 @@ def neighbor_candidates(
     """Per panel, the ``count`` outside proteins next to most of its members.
 
     On a tie the protein with fewer partners overall wins, as it is more specific to the panel.
+    A hub's arcs are copied for every panel that lists it, so they are dealt out in strips first.
     """
+    nodes = materialize(degrees(edges))
+    strips = nodes.selectExpr("name AS src", f"ceil(degree / {_ARCS_PER_STRIP}) AS strips")
+    arcs = both_ways(edges).join(strips, "src")
+    arcs = arcs.selectExpr("src", "dst", "pmod(hash(dst), strips) strip")
+    listings = members.withColumnRenamed("name", "src").join(strips, "src")
+    listings = listings.selectExpr("dataset_id", "src", "explode(sequence(0, strips - 1)) strip")
     touching = (
-        both_ways(edges)
-        .join(members.withColumnRenamed("name", "src"), "src")
+        arcs.repartition(task_count(edges.sparkSession), "src", "strip")
+        .join(listings, ["src", "strip"])
         .groupBy("dataset_id", F.col("dst").alias("name"))
         .agg(F.count("*").alias("panel_neighbors"))
         .where(F.col("panel_neighbors") >= least_neighbors)
         .join(members, ["dataset_id", "name"], "left_anti")
     )
-    candidates = attach(touching, degrees(edges), "name").withColumnRenamed("name", "string_id")
+    candidates = touching.join(nodes, "name").withColumnRenamed("name", "string_id")
     best_first = [F.desc("panel_neighbors"), "degree", "string_id"]
     return top_per_group(candidates, ["dataset_id"], best_first, count, "candidate_rank").select(
         "dataset_id", "candidate_rank", "string_id", "panel_neighbors", "degree"

@@ -47,7 +47,10 @@ def look_up_genes(genes: DataFrame, hits: DataFrame) -> DataFrame:
     """
     proteins = best_hits(hits).select("term", F.struct("string_id", "preferred_name"))
     by_id = attach(genes, proteins.toDF("geneid", "by_id"), "geneid", "left")
-    by_either = attach(by_id, proteins.toDF("symbol", "by_symbol"), "symbol", "left")
+    # Genes without a symbol would all meet in one task. No term starts with a space.
+    term = F.when(F.col("symbol") != "", F.col("symbol")).otherwise(F.concat(F.lit(" "), "geneid"))
+    by_id = by_id.withColumn("term", term)
+    by_either = attach(by_id, proteins.toDF("term", "by_symbol"), "term", "left")
     resolved_by = F.when(F.isnotnull("by_id"), "geneid").when(F.isnotnull("by_symbol"), "symbol")
     return by_either.withColumn("protein", F.coalesce("by_id", "by_symbol")).select(
         *genes.columns, "protein.*", resolved_by.alias("resolved_by")

@@ -2,10 +2,9 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genestrata.functions.aggregates import correlation
 from genestrata.operators.cleaning import stack
 from genestrata.operators.joins import attach, matches_within
 from genestrata.operators.scratch import materialize
@@ -19,6 +18,45 @@ MISS_CHANCE = 2e-4
 MINHASHES_PER_BAND = 3
 
 
+def _moments(matches: DataFrame) -> DataFrame:
+    """Sum up the matched genes of each pair of studies, in a form that ``_merge_moments`` adds."""
+    genes, agreement = F.count("*"), F.col("a.way") * F.col("b.way")
+    pairs = matches.groupBy(*(F.col(f"{side}.series_id").alias(f"series_{side}") for side in "ab"))
+    return pairs.agg(
+        genes.alias("genes"),
+        *(
+            measure(f"{side}.change").alias(f"{name}_{side}")
+            for side in "ab"
+            for name, measure in {"mean": F.avg, "low": F.min, "high": F.max}.items()
+        ),
+        *(
+            (F.covar_pop(f"{x}.change", f"{y}.change") * genes).alias(x + y)
+            for x, y in ("aa", "ab", "bb")
+        ),
+        F.count_if(agreement > 0).alias("same_direction"),
+        F.count_if(agreement < 0).alias("opposite_direction"),
+    )
+
+
+def _merge_moments(parts: DataFrame) -> DataFrame:
+    """Each pair's figures from its one or two rows of ``_moments`` (Chan et al., 1979)."""
+    genes = F.sum("genes")
+    balance = F.first("genes") * (genes - F.first("genes")) / genes
+
+    def products(x: str, y: str) -> Column:
+        gap_x, gap_y = (F.first(f"mean_{side}") - F.last(f"mean_{side}") for side in (x, y))
+        return F.sum(x + y) + gap_x * gap_y * balance
+
+    a_varies, b_varies = (F.min(f"low_{side}") < F.max(f"high_{side}") for side in "ab")
+    spread = F.sqrt(products("a", "a")) * F.sqrt(products("b", "b"))
+    ratio = F.greatest(F.least(products("a", "b") / spread, F.lit(1.0)), F.lit(-1.0))
+    return parts.groupBy(*PAIR).agg(
+        genes.alias("shared_genes"),
+        F.when(a_varies & b_varies & (spread > 0), ratio).alias("correlation"),
+        *(F.sum(name).alias(name) for name in ("same_direction", "opposite_direction")),
+    )
+
+
 def pair_correlations(effects: DataFrame, least_shared: int = 30) -> DataFrame:
     """The correlation of fold changes for all pairs of studies sharing ``least_shared`` genes.
 
@@ -36,45 +74,25 @@ def pair_correlations(effects: DataFrame, least_shared: int = 30) -> DataFrame:
     commonest = rows.groupBy("geneid").count().orderBy(F.desc("count"), "geneid")
     is_common = F.col("geneid").isin([row.geneid for row in commonest.take(least_shared - 1)])
 
-    def as_pair(matches: DataFrame) -> DataFrame:
-        return matches.select(
-            F.col("a.series_id").alias("series_a"),
-            F.col("b.series_id").alias("series_b"),
-            F.col("a.change").alias("x"),
-            F.col("b.change").alias("y"),
-            (F.col("a.way") * F.col("b.way")).alias("agreement"),
-        )
-
-    through_rare = as_pair(matches_within(rows.where(~is_common), ["geneid"], "series_id"))
+    rare_matches = matches_within(rows.where(~is_common), ["geneid"], "series_id")
+    candidates = through_rare = materialize(_moments(rare_matches))
 
     measurement = F.struct("geneid", F.struct("series_id", "change", "way"))
     common = rows.where(is_common).groupBy("series_id")
     common = common.agg(F.map_from_entries(F.collect_list(measurement)))
-    candidates = through_rare.groupBy(*PAIR).count()
     for side in "ab":
         candidates = attach(
             candidates, common.toDF(f"series_{side}", f"common_{side}"), f"series_{side}"
         )
-    most_shared = F.col("count") + F.least(F.size("common_a"), F.size("common_b"))
-    through_common = as_pair(
+    most_shared = F.col("genes") + F.least(F.size("common_a"), F.size("common_b"))
+    through_common = _moments(
         candidates.where(most_shared >= least_shared)
         .select("common_b", F.explode("common_a").alias("geneid", "a"))
         .select("a", F.try_element_at("common_b", "geneid").alias("b"))
         .where(F.isnotnull("b"))
     )
-
-    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    return (
-        stack([through_rare, through_common])
-        .groupBy(*PAIR)
-        .agg(
-            F.count("*").alias("shared_genes"),
-            F.when(both_vary, correlation("x", "y")).alias("correlation"),
-            F.count_if(F.col("agreement") > 0).alias("same_direction"),
-            F.count_if(F.col("agreement") < 0).alias("opposite_direction"),
-        )
-        .where(F.col("shared_genes") >= least_shared)
-    )
+    merged = _merge_moments(stack([through_rare, through_common]))
+    return merged.where(F.col("shared_genes") >= least_shared)
 
 
 def _with_originals(signatures: DataFrame, least_members: int) -> DataFrame:

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genestrata.functions.numbers import whole_id
+from genestrata.functions.text import named
 from genestrata.operators.cleaning import filled_columns, require_columns
+from genestrata.operators.partitioning import task_count
 from genestrata.operators.projection import with_computed
 
 # Columns of both tables that the panel supplies if no study has them.
@@ -13,7 +15,19 @@ PANEL_FALLBACKS = ("symbol", "description", "log2foldchange")
 # Where a panel row came from; these columns go last.
 _PANEL_LINEAGE = ("dataset_id", "panel_line_no")
 
-_NULL_ID_SALTS = 256
+_STRIPS_PER_TASK = 8
+
+
+def _without_ids(studies: DataFrame, panels: DataFrame) -> DataFrame:
+    tasks = task_count(studies.sparkSession)
+    strips = tasks * _STRIPS_PER_TASK
+    own_strip = F.pmod(F.hash(F.struct(*map(named, studies.columns))), strips)
+    every_strip = F.explode(F.sequence(F.lit(0), F.lit(strips - 1)))
+    left, right = (
+        rows.where(F.isnull("geneid")).withColumn("_strip", strip).repartition(tasks, "_strip")
+        for rows, strip in ((studies, own_strip), (panels, every_strip))
+    )
+    return left.join(right.drop("geneid").hint("merge"), "_strip").drop("_strip")
 
 
 def gene_nodes(studies: DataFrame, panels: DataFrame, match_null_ids: bool = True) -> DataFrame:
@@ -23,7 +37,7 @@ def gene_nodes(studies: DataFrame, panels: DataFrame, match_null_ids: bool = Tru
     adds its other columns, and its ``line_no`` as ``panel_line_no``.
 
     With ``match_null_ids``, rows without an id pair up as well. Whole study layouts have no id,
-    which makes null the hottest key by far, so those rows are spread over salts.
+    so these can be most of the result. They are dealt out in strips before they multiply.
     """
     require_columns(studies, ["geneid"], "the study table")
     require_columns(panels, ["geneid"], "the panel table")
@@ -37,20 +51,7 @@ def gene_nodes(studies: DataFrame, panels: DataFrame, match_null_ids: bool = Tru
     geneid = whole_id(F.col("geneid").cast("string"))
     left = with_computed(studies.drop(*from_panel), geneid=geneid)
     right = panels.select(geneid.alias("geneid"), *from_panel, *panel_only)
-    if not match_null_ids:
-        return left.join(right, "geneid").select(*studies.columns, *panel_only)
-
-    # Known ids meet under salt -1, unknown ones under the salts from 0.
-    has_id, known_id = F.isnotnull("geneid"), F.coalesce("geneid", F.lit(0))
-    row_hash = F.xxhash64("line_no" if "line_no" in left.columns else F.struct(*left.columns))
-    left = left.withColumns(
-        {"_id": known_id, "_salt": F.when(has_id, -1).otherwise(F.pmod(row_hash, _NULL_ID_SALTS))}
-    )
-    every_salt = F.sequence(F.lit(0), F.lit(_NULL_ID_SALTS - 1))
-    right = right.select(
-        known_id.alias("_id"),
-        F.explode(F.when(has_id, F.array(F.lit(-1))).otherwise(every_salt)).alias("_salt"),
-        *from_panel,
-        *panel_only,
-    )
-    return left.join(right, ["_id", "_salt"]).select(*studies.columns, *panel_only)
+    nodes = left.join(right, "geneid")
+    if match_null_ids:
+        nodes = nodes.unionByName(_without_ids(left, right))
+    return nodes.select(*studies.columns, *panel_only)

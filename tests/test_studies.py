@@ -133,6 +133,14 @@ def test_the_panel_supplies_columns_that_no_study_has(spark):
     assert rows_of(nodes, "symbol", "description", "log2foldchange") == [("ZERO", "a gene", 1.0)]
 
 
+def test_rows_without_an_id_multiply_in_many_tasks(spark):
+    studies = spark.range(0, 6000, 1, 1).selectExpr("id line_no", "nullif(id % 3, 0) geneid")
+    panels = spark.range(10).selectExpr("id line_no", "if(id = 0, 7, NULL) geneid")
+    per_task = gene_nodes(studies, panels).selectExpr("spark_partition_id() task").groupBy("task")
+    counts = [count for _, count in per_task.count().collect()]
+    assert sum(counts) == 2000 * 9 and max(counts) < sum(counts) / 3
+
+
 def test_nodes_need_gene_ids(studies, panels):
     with pytest.raises(MissingColumnsError, match="panel table lacks the columns geneid"):
         gene_nodes(studies, panels.drop("geneid"))
