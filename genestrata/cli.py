@@ -1,26 +1,34 @@
 """The command line: build a lake, keep a table current, or run one ready-made query."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import datetime, timezone
 
+from pyspark.sql import DataFrame
+
 from genestrata.catalog import QUERIES
+from genestrata.operators.cleaning import drop_empty_columns
 from genestrata.plans.context import Run
 from genestrata.plans.medallion import CORE_TASKS, TASKS, RunFailedError, run_tasks
 from genestrata.plans.refresh import REFRESHES, Period
 from genestrata.session import build_session
-from genestrata.settings import Settings
+from genestrata.settings import QUERY_SETTINGS, Settings
 from genestrata.sources.csv_export import write_csv
-from genestrata.sources.files import open_raw
+from genestrata.sources.files import WithLake, open_raw
+from genestrata.sources.lake import Lake
 from genestrata.streaming.feeds import read_feed
 from genestrata.streaming.jobs import STREAMS
+from genestrata.studies.bronze import to_table
+from genestrata.studies.jobs import BRONZE
 
 
-def _settings(options: argparse.Namespace) -> Settings:
+def _settings(options: argparse.Namespace, defaults: Settings | None = None) -> Settings:
     given = {field.name: getattr(options, field.name, None) for field in fields(Settings)}
-    return Settings(**{name: value for name, value in given.items() if value is not None})
+    changes = {name: value for name, value in given.items() if value is not None}
+    return replace(defaults or Settings(), **changes)
 
 
 def _time(text: str) -> datetime:
@@ -56,8 +64,7 @@ def _stream(options: argparse.Namespace) -> int:
     return 0
 
 
-def _query(options: argparse.Namespace) -> int:
-    result = QUERIES[options.name](build_session(options.master), options.data)
+def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
     if options.parquet:
         result.write.parquet(options.parquet)
     elif options.csv:
@@ -67,6 +74,20 @@ def _query(options: argparse.Namespace) -> int:
     return 0
 
 
+def _query(options: argparse.Namespace) -> int:
+    query, settings = QUERIES[options.name], _settings(options, QUERY_SETTINGS)
+    changed = {} if settings == QUERY_SETTINGS else {"settings": settings}
+    if changed and "settings" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{options.name} takes no settings")
+    data = WithLake(options.data, options.lake) if options.lake else options.data
+    return _deliver(query(build_session(options.master), data, **changed), options)
+
+
+def _table(options: argparse.Namespace) -> int:
+    table = to_table(Lake(build_session(options.master), options.lake).read(BRONZE), options.name)
+    return _deliver(drop_empty_columns(table) if options.drop_empty_columns else table, options)
+
+
 def _list(_options: argparse.Namespace) -> int:
     for name, query in QUERIES.items():
         print(f"{name}: {query.__doc__.splitlines()[0]}")
@@ -74,12 +95,17 @@ def _list(_options: argparse.Namespace) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--data", required=True, help="folder of landed files or tables")
-    shared.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--master", help="Spark master, unless spark-submit sets it")
+
+    delivery = argparse.ArgumentParser(add_help=False)
+    output = delivery.add_mutually_exclusive_group()
+    output.add_argument("--parquet", help="new folder for the result; by default it is shown")
+    output.add_argument("--csv", help="new folder for the result as CSV")
 
     switch = argparse.BooleanOptionalAction
-    writing = argparse.ArgumentParser(add_help=False, parents=[shared])
+    writing = argparse.ArgumentParser(add_help=False, parents=[session])
+    writing.add_argument("--data", required=True, help="folder of landed files or tables")
     writing.add_argument("--ingested-at", help="time stamp of the run; by default now")
     writing.add_argument("--target-species", help="species whose experiments are ingested")
     writing.add_argument("--atlas-base-url", help="base address of download paths")
@@ -97,6 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--max-experiments", type=int, help="search hits to ingest; by default all")
     run.add_argument("--max-cells-per-experiment", type=int, help="by default all")
     run.add_argument("--match-null-ids", action=switch, help="pair up rows without a gene id")
+    run.add_argument("--multiline-csv", action=switch, help="let quoted cells hold line breaks")
     run.add_argument("--strict", action=switch, help="fail on files left without rows")
 
     refresh = commands.add_parser("refresh", parents=[writing], help="merge new input into a table")
@@ -114,12 +141,16 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="such as '5 minutes'; by default catch up and end")
     stream.add_argument("--max-bytes-per-batch", type=int, help="by default all that has landed")
 
-    query = commands.add_parser("query", parents=[shared], help="run one ready-made query")
+    query = commands.add_parser("query", parents=[writing, delivery], help="run a ready-made query")
     query.set_defaults(command=_query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
-    output = query.add_mutually_exclusive_group()
-    output.add_argument("--parquet", help="new folder for the result; by default it is shown")
-    output.add_argument("--csv", help="new folder for the result as CSV")
+    query.add_argument("--lake", help="take the silver tables from here instead of the raw data")
+
+    table = commands.add_parser("table", parents=[session, delivery], help="read one bronze file")
+    table.set_defaults(command=_table)
+    table.add_argument("name", help="name of the raw CSV file")
+    table.add_argument("--lake", required=True, help="folder of the layers")
+    table.add_argument("--drop-empty-columns", action="store_true")
 
     commands.add_parser("list", help="list the ready-made queries").set_defaults(command=_list)
     return parser

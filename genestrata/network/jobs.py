@@ -4,12 +4,18 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from genestrata import filesystem
+from genestrata.functions.text import is_filled
 from genestrata.network import edges, links, resolution
+from genestrata.operators.cleaning import stack
 from genestrata.operators.scratch import materialize_measured
 from genestrata.plans.context import Report, Run
 from genestrata.session import concurrently
 from genestrata.sources.csv_export import write_csv
+from genestrata.sources.files import LAYOUT
+from genestrata.sources.json_answers import HIT_FIELDS, LINK_FIELDS, read_answers, record_columns
 from genestrata.sources.lake import Lake
 from genestrata.sources.schemas import PROTEIN_ID_HITS, PROTEIN_LINKS
 from genestrata.studies.jobs import NODES, STUDIES
@@ -19,6 +25,10 @@ logger = logging.getLogger(__name__)
 EDGES = "gold_interaction_edges"
 NODE_EXPORT = "export_gene_nodes"
 EDGE_EXPORT = "export_interaction_edges"
+QUARANTINE = "quarantine_protein_answers"
+
+# The kinds of answers of the protein service: the raw input that each lands as, and its fields.
+ANSWER_KINDS = {"lookup": (PROTEIN_ID_HITS, HIT_FIELDS), "links": (PROTEIN_LINKS, LINK_FIELDS)}
 
 
 def _resolve_genes(run: Run, studies: DataFrame) -> tuple[DataFrame, Report]:
@@ -54,6 +64,35 @@ def build_edges(run: Run) -> Report:
     return report
 
 
+def judge_answers(run: Run) -> DataFrame:
+    """Quarantine every corrupt landed answer with its text and reason, and account for them all.
+
+    Returns each answer's ``kind, file_name, status``, its ``records`` and its ``usable_records``.
+    """
+    is_usable = {
+        "lookup": is_filled("query_item") & is_filled("string_id"),
+        "links": links.is_valid(run.settings.taxon),
+    }
+    accounts, corrupt = [], []
+    for kind, (name, fields) in ANSWER_KINDS.items():
+        folder = filesystem.join(run.raw.folder, LAYOUT[name][0])
+        answers = read_answers(run.lake.spark, folder, fields).withColumn("kind", F.lit(kind))
+        answer = ["kind", "file_name", "status"]
+        corrupt.append(answers.where("status != 'ok'").select(*answer, "text"))
+        records = answers.select(*answer, F.posexplode_outer("records").alias("place", "record"))
+        by_answer = records.select("*", *record_columns(fields)).groupBy(*answer)
+        counted = by_answer.agg(F.count("place"), F.count_if(is_usable[kind]))
+        accounts.append(counted.toDF(*answer, "records", "usable_records"))
+    run.lake.overwrite(QUARANTINE, stack(corrupt).withColumnRenamed("status", "reason"))
+    return stack(accounts)
+
+
+def quarantine_answers(run: Run) -> Report:
+    """Overwrite the quarantine table with the landed answers that the edge job skips."""
+    judge_answers(run)
+    return {"rows": run.lake.read(QUARANTINE).count()}
+
+
 def write_exports(lake: Lake, gene_nodes: DataFrame, gene_edges: DataFrame) -> None:
     """Overwrite the CSV exports of nodes and edges. Edges are sorted by their key, as text."""
     overwrite = partial(write_csv, mode="overwrite")

@@ -1,6 +1,7 @@
 """Ready-made queries on the protein network. Each takes a session and a folder of raw inputs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,17 +24,20 @@ from genestrata.network import (
     edges,
     jobs,
     links,
+    measures,
     neighborhoods,
     reports,
     resolution,
     score_model,
 )
+from genestrata.operators.cleaning import stack
 from genestrata.operators.scratch import materialize
 from genestrata.plans.context import Run
 from genestrata.plans.medallion import build_table
 from genestrata.session import concurrently
+from genestrata.settings import QUERY_SETTINGS, Settings
 from genestrata.sources.csv_export import read_csv
-from genestrata.sources.files import read_raw
+from genestrata.sources.files import DataDir, read_raw
 from genestrata.sources.lake import Lake
 from genestrata.sources.schemas import PROTEIN_ID_HITS, PROTEIN_LINKS
 from genestrata.studies.effects import EFFECT_COLUMNS, gene_effects
@@ -42,222 +46,309 @@ from genestrata.studies.queries import load_studies, load_studies_and_panels
 from genestrata.studies.silver import GENE_COLUMNS
 
 
-def _look_up(studies: DataFrame, data_dir: str) -> DataFrame:
+def _look_up(studies: DataFrame, data_dir: DataDir) -> DataFrame:
     hits = read_raw(studies.sparkSession, data_dir, PROTEIN_ID_HITS)
     return resolution.look_up_genes(resolution.unique_genes(studies), hits)
 
 
-def _load_looked_up(spark: SparkSession, data_dir: str) -> DataFrame:
+def _load_looked_up(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return _look_up(load_studies(spark, data_dir, GENE_COLUMNS), data_dir)
 
 
-def _load_best_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return links.best_per_pair(links.confident_links(read_raw(spark, data_dir, PROTEIN_LINKS)))
+def _load_best_links(spark: SparkSession, data_dir: DataDir, settings: Settings) -> DataFrame:
+    records = read_raw(spark, data_dir, PROTEIN_LINKS)
+    confident = links.confident_links(records, settings.taxon, settings.required_score)
+    return links.best_per_pair(confident)
 
 
-def _load_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return neighborhoods.weighted_edges(protein_network_edges(spark, data_dir))
+def _load_edges(spark: SparkSession, data_dir: DataDir, settings: Settings) -> DataFrame:
+    return neighborhoods.weighted_edges(protein_network_edges(spark, data_dir, settings))
 
 
-def _load_stored_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(_load_edges(spark, data_dir))
+def _load_stored_edges(spark: SparkSession, data_dir: DataDir, settings: Settings) -> DataFrame:
+    return materialize(_load_edges(spark, data_dir, settings))
 
 
-def load_graph(spark: SparkSession, data_dir: str) -> Graph:
+def load_graph(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = QUERY_SETTINGS
+) -> Graph:
     """The confident human protein network, stored for the graph algorithms."""
-    return Graph.from_edges(_load_edges(spark, data_dir))
+    return Graph.from_edges(_load_edges(spark, data_dir, settings))
 
 
-def _load_panel_proteins(spark: SparkSession, data_dir: str) -> DataFrame:
+def _load_panel_proteins(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     studies, panels = load_studies_and_panels(spark, data_dir, GENE_COLUMNS)
     genes = resolution.resolved(_look_up(studies, data_dir))
     return materialize(neighborhoods.panel_proteins(panels, genes))
 
 
-def _load_active_proteins(spark: SparkSession, data_dir: str) -> DataFrame:
+def _load_active_proteins(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     studies = materialize(load_studies(spark, data_dir, EFFECT_COLUMNS))
     genes = resolution.resolved(_look_up(studies, data_dir))
     return materialize(neighborhoods.active_proteins(gene_effects(studies), genes))
 
 
-def _load_together(spark: SparkSession, data_dir: str, *loaders: Callable) -> list:
-    return concurrently(spark, *(partial(load, spark, data_dir) for load in loaders))
+def _load_together(
+    spark: SparkSession, data_dir: DataDir, settings: Settings, graph: Callable, proteins: Callable
+) -> list:
+    loaders = partial(graph, spark, data_dir, settings), partial(proteins, spark, data_dir)
+    return concurrently(spark, *loaders)
 
 
-def unique_genes(spark: SparkSession, data_dir: str) -> DataFrame:
+def unique_genes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """One row per studied gene, with a canonical id and its first known symbol."""
     return resolution.unique_genes(load_studies(spark, data_dir, GENE_COLUMNS))
 
 
-def best_protein_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_protein_hits(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The lookup table from a gene id or symbol to its best-matching protein."""
     return resolution.best_hits(read_raw(spark, data_dir, PROTEIN_ID_HITS))
 
 
-def resolved_genes(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolved_genes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each studied gene's protein, found by its id or else by its symbol."""
     return resolution.resolved(_load_looked_up(spark, data_dir))
 
 
-def unmapped_genes(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmapped_genes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The studied genes that neither id nor symbol maps to a protein."""
     return resolution.unmapped(_load_looked_up(spark, data_dir))
 
 
-def gene_resolution_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def gene_resolution_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How many genes are mapped to proteins by id, by symbol, or not at all."""
     return resolution.resolution_counts(_load_looked_up(spark, data_dir))
 
 
-def protein_network_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def protein_network_edges(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The confident human protein network: one best record per pair of proteins."""
-    return links.protein_network(read_raw(spark, data_dir, PROTEIN_LINKS))
+    records = read_raw(spark, data_dir, PROTEIN_LINKS)
+    return links.protein_network(records, settings.taxon, settings.required_score)
 
 
-def studied_subnetwork(spark: SparkSession, data_dir: str) -> DataFrame:
+def studied_subnetwork(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The part of the protein network that lies among the proteins of the studied genes."""
     genes = materialize(resolved_genes(spark, data_dir))
-    return edges.between_resolved(protein_network_edges(spark, data_dir), genes)
+    return edges.between_resolved(protein_network_edges(spark, data_dir, settings), genes)
 
 
-def gold_interaction_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_interaction_edges(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Run the jobs up to the gold edge table and return it."""
-    return build_table(Run.temporary(spark, data_dir), jobs.EDGES)
+    return build_table(Run.temporary(spark, data_dir, settings), jobs.EDGES)
+
+
+def protein_answer_quarantine(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
+    """Quarantine the corrupt landed answers, and count the records that each answer delivers."""
+    accounts = jobs.judge_answers(Run.temporary(spark, data_dir, settings))
+    number = "try_cast(substring_index(file_name, '.', 1) AS bigint) AS answer_seq"
+    return accounts.selectExpr("kind", number, "status", "records", "usable_records")
 
 
-def interaction_edges_with_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+def interaction_edges_with_neighbors(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The gene edges, including those to proteins that no studied gene maps to."""
     genes = materialize(resolved_genes(spark, data_dir))
-    return edges.gene_edges_with_neighbors(_load_best_links(spark, data_dir), genes)
+    return edges.gene_edges_with_neighbors(_load_best_links(spark, data_dir, settings), genes)
 
 
-def interaction_edge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def interaction_edge_counts(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """How many interaction records survive each stage on the way to the gold edge table."""
-    records = read_raw(spark, data_dir, PROTEIN_LINKS)
-    return reports.edge_counts(records, resolved_genes(spark, data_dir))
+    records, genes = read_raw(spark, data_dir, PROTEIN_LINKS), resolved_genes(spark, data_dir)
+    return reports.edge_counts(records, genes, settings.taxon, settings.required_score)
 
 
-def edge_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def edge_threshold_sweep(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The network's size and evidence at required scores from 100 to 900."""
-    return reports.threshold_sweep(read_raw(spark, data_dir, PROTEIN_LINKS))
+    return reports.threshold_sweep(read_raw(spark, data_dir, PROTEIN_LINKS), taxon=settings.taxon)
 
 
-def gold_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_csv_export(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Export gold nodes and sorted edges as CSV, and return the edges as read back, numbered."""
     studies, panels = load_studies_and_panels(spark, data_dir)
     studies = materialize(studies)
     genes = materialize(resolution.resolved(_look_up(studies, data_dir)))
-    gene_edges = edges.gene_edges(_load_best_links(spark, data_dir), genes)
+    gene_edges = edges.gene_edges(_load_best_links(spark, data_dir, settings), genes)
     lake = Lake.temporary(spark)
     jobs.write_exports(lake, gene_nodes(studies, panels), gene_edges)
     return read_csv(spark, lake.path(jobs.EDGE_EXPORT), gene_edges.schema, row_number="row_no")
 
 
-def network_gene_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_gene_table(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """One row of attributes per panel gene, ready for a network viewer."""
     studies, panels = load_studies_and_panels(spark, data_dir, EFFECT_COLUMNS)
     studies = materialize(studies)
     looked_up = materialize(_look_up(studies, data_dir))
-    return reports.gene_table(studies, panels, looked_up, protein_network_edges(spark, data_dir))
+    network = protein_network_edges(spark, data_dir, settings)
+    return reports.gene_table(studies, panels, looked_up, network)
 
 
-def edge_coexpression(spark: SparkSession, data_dir: str) -> DataFrame:
+def edge_coexpression(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """How closely the baseline expression of each interaction's two genes moves together."""
     return coexpression.edge_coexpression(
-        protein_network_edges(spark, data_dir),
+        protein_network_edges(spark, data_dir, settings),
         standardized_levels(load_expression(spark, data_dir)),
         read_raw(spark, data_dir, PROTEIN_ID_HITS),
     )
 
 
-def edge_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def edge_score_model(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Combined scores of a held-out fifth of the edges, predicted from their evidence scores."""
-    return score_model.evaluate(protein_network_edges(spark, data_dir))
+    return score_model.evaluate(protein_network_edges(spark, data_dir, settings))
 
 
-def unscored_link_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def unscored_link_estimates(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """An estimated combined score for each valid record whose own score is unreadable."""
-    return score_model.estimate_missing_scores(read_raw(spark, data_dir, PROTEIN_LINKS))
+    records = read_raw(spark, data_dir, PROTEIN_LINKS)
+    return score_model.estimate_missing_scores(records, settings.taxon)
 
 
-def panel_connectivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_connectivity(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Whether each panel's proteins interact more than their degrees would predict."""
-    inputs = _load_together(spark, data_dir, _load_stored_edges, _load_panel_proteins)
+    inputs = _load_together(spark, data_dir, settings, _load_stored_edges, _load_panel_proteins)
     return neighborhoods.panel_connectivity(*inputs)
 
 
-def panel_neighbor_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_neighbor_candidates(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """For each panel, the 20 outside proteins that interact with most of its members."""
-    inputs = _load_together(spark, data_dir, _load_stored_edges, _load_panel_proteins)
+    inputs = _load_together(spark, data_dir, settings, _load_stored_edges, _load_panel_proteins)
     return neighborhoods.neighbor_candidates(*inputs)
 
 
-def study_active_modules(spark: SparkSession, data_dir: str) -> DataFrame:
+def study_active_modules(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """In each study, the connected groups of interacting proteins whose genes are regulated."""
-    inputs = _load_together(spark, data_dir, _load_stored_edges, _load_active_proteins)
+    inputs = _load_together(spark, data_dir, settings, _load_stored_edges, _load_active_proteins)
     return neighborhoods.active_modules(*inputs)
 
 
-def panel_network_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_network_propagation(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The heat that reaches each protein as it spreads from the panel proteins."""
-    heat = diffusion.seeded_heat(*_load_together(spark, data_dir, load_graph, _load_panel_proteins))
-    return heat.toDF("string_id", "in_panel", "heat")
+    inputs = _load_together(spark, data_dir, settings, load_graph, _load_panel_proteins)
+    return diffusion.seeded_heat(*inputs).toDF("string_id", "in_panel", "heat")
 
 
-def panel_hop_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_hop_distance(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """How many interactions separate each protein from its nearest panel protein."""
-    hops = nearest_seeds(*_load_together(spark, data_dir, load_graph, _load_panel_proteins))
-    return hops.toDF("string_id", "hops", "nearest_panel_protein")
+    inputs = _load_together(spark, data_dir, settings, load_graph, _load_panel_proteins)
+    return nearest_seeds(*inputs).toDF("string_id", "hops", "nearest_panel_protein")
 
 
-def protein_degree_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+def protein_degree_clustering(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Each protein's degree, strength, triangles and local clustering coefficient."""
-    return clustering(_load_edges(spark, data_dir)).withColumnRenamed("name", "string_id")
+    return clustering(_load_edges(spark, data_dir, settings)).withColumnRenamed("name", "string_id")
 
 
-def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_components(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Each protein's connected component."""
-    components = connected_components(load_graph(spark, data_dir)).drop("degree_sum")
+    components = connected_components(load_graph(spark, data_dir, settings)).drop("degree_sum")
     return components.toDF("string_id", "component_id", "component_size")
 
 
-def network_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_communities(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Each protein's densely connected community, a candidate functional module."""
-    found = communities(load_graph(spark, data_dir)).drop("degree_sum")
+    found = communities(load_graph(spark, data_dir, settings)).drop("degree_sum")
     return found.toDF("string_id", "community_id", "community_size")
 
 
-def network_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_pagerank(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Each protein's importance in the score-weighted network."""
-    return diffusion.pagerank(load_graph(spark, data_dir)).withColumnRenamed("name", "string_id")
+    graph = load_graph(spark, data_dir, settings)
+    return diffusion.pagerank(graph).withColumnRenamed("name", "string_id")
 
 
-def network_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_core_numbers(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """How deep inside the network's dense core each protein lies."""
-    return core_numbers(load_graph(spark, data_dir)).withColumnRenamed("name", "string_id")
-
-
-def approx_harmonic_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    graph = load_graph(spark, data_dir, settings)
+    return core_numbers(graph).withColumnRenamed("name", "string_id")
+
+
+def network_analysis_run(
+    spark: SparkSession,
+    data_dir: DataDir,
+    settings: Settings = QUERY_SETTINGS,
+    stricter_scores: Sequence[int] = (700, 900),
+) -> DataFrame:
+    """Each protein's stored measures at the required score, and at each of the stricter ones."""
+    run, least = Run.temporary(spark, data_dir), settings.required_score
+    scores = {max(score, least) for score in (least, *stricter_scores)}
+    runs = (replace(run, settings=replace(settings, required_score=score)) for score in scores)
+    return stack(concurrently(spark, *(partial(measures.analyze_network, one) for one in runs)))
+
+
+def approx_harmonic_closeness(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """An estimate of how close each protein is to all others."""
-    return harmonic_closeness(load_graph(spark, data_dir)).withColumnRenamed("name", "string_id")
+    graph = load_graph(spark, data_dir, settings)
+    return harmonic_closeness(graph).withColumnRenamed("name", "string_id")
 
 
-def approx_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_betweenness(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """An estimate of the share of shortest paths that pass through each protein."""
-    return betweenness(load_graph(spark, data_dir)).withColumnRenamed("name", "string_id")
+    graph = load_graph(spark, data_dir, settings)
+    return betweenness(graph).withColumnRenamed("name", "string_id")
 
 
-def interaction_link_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def interaction_link_prediction(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Each protein's ten likeliest unrecorded partners.
 
     Edges whose ``link_seq`` is divisible by 10 are hidden from the model, so that the share of
     them among the suggestions measures it.
     """
-    known = protein_network_edges(spark, data_dir).where("link_seq % 10 != 0")
+    known = protein_network_edges(spark, data_dir, settings).where("link_seq % 10 != 0")
     suggestions = suggest_links(Graph.from_edges(neighborhoods.weighted_edges(known)))
     return suggestions.toDF("string_id", "candidate_rank", "candidate_id", "link_score")
 
 
-def protein_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+def protein_embeddings(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """A unit vector of 64 numbers per protein; the dot product is high for nearby proteins."""
-    return embed(load_graph(spark, data_dir)).withColumnRenamed("name", "string_id")
+    graph = load_graph(spark, data_dir, settings)
+    return embed(graph).withColumnRenamed("name", "string_id")

@@ -118,6 +118,25 @@ def test_betweenness_shares_out_the_many_equal_paths_of_a_grid(spark):
     assert dict(estimates.collect()) == pytest.approx(expected, rel=1e-6)
 
 
+def test_each_required_score_is_analyzed_on_its_own_network(spark, tmp_path):
+    scored = [("a", "b", 0.7), ("b", "c", 0.8), ("a", "c", 0.4), ("c", "d", 0.699), ("x", "y", 0.3)]
+    links = [(n, "9606", a, b, *[None] * 5, str(s), EARLY) for n, (a, b, s) in enumerate(scored)]
+    folder = write_tables(tmp_path, protein_links=links)
+    found = rows_of(queries.network_analysis_run(spark, folder))
+    assert [row[:-1] for row in found] == [
+        (400, "a", 2, 1, "a", 4, 2),
+        (400, "b", 2, 1, "a", 4, 2),
+        (400, "c", 3, 1, "a", 4, 2),
+        (400, "d", 1, 0, "a", 4, 1),
+        (700, "a", 1, 0, "a", 3, 1),
+        (700, "b", 2, 0, "a", 3, 1),
+        (700, "c", 1, 0, "a", 3, 1),
+    ]
+    for required, name, *_, rank in found:
+        kept = graphs.neighbors_of([edge for edge in scored if edge[2] >= required / 1000])
+        assert rank == pytest.approx(graphs.pagerank(kept)[name], rel=1e-3)
+
+
 @pytest.fixture(scope="module")
 def network(data_dir):
     return run_sql(sql.PROTEIN_NETWORK_EDGES, data_dir).to_pylist()
