@@ -17,7 +17,7 @@ from genestrata.expression import silver as expression
 from genestrata.functions.delimited import TAB, first_field
 from genestrata.functions.text import clean_cell, trimmed
 from genestrata.network import links as network
-from genestrata.operators.cleaning import clean_text_columns
+from genestrata.operators.cleaning import clean_text_columns, stack
 from genestrata.operators.projection import with_computed
 from genestrata.operators.scratch import materialize
 from genestrata.sources.versioned import VersionedTable
@@ -45,34 +45,50 @@ def refresh_studies(
     )
 
 
-def _affected_genes(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The keys of the genes that lines with ``is_new`` affect, and the lines that decide them."""
+def _affected_genes(
+    lines: DataFrame, stored: DataFrame, void: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
+    """The keys of the genes that lines with ``is_new`` affect, and the lines that decide them.
+
+    A matrix whose header is new may have replaced a longer one, so all its ``stored`` genes are
+    affected, as are those of the ``void`` experiments.
+    """
     candidate = F.when(matrices.is_readable(), F.col("line_no"))
-    headers = lines.groupBy("accession").agg(
-        F.min(candidate).alias("header_line_no"), F.min_by("is_new", candidate).alias("is_reread")
-    )
+    is_reread = F.coalesce(F.min_by("is_new", candidate), F.lit(True)).alias("is_reread")
+    headers = lines.groupBy("accession").agg(F.min(candidate).alias("header_line_no"), is_reread)
+    headers = materialize(headers)
+    reread = headers.where("is_reread").select(clean_cell("accession").alias(matrices.ACCESSION))
+    experiments = reread if void is None else reread.union(void)
+    outdated = stored.join(experiments, matrices.ACCESSION, "left_semi")
+
     key = dict(zip(EXPRESSION_KEYS, (F.col("accession"), first_field("line", TAB))))
-    placed = lines.join(materialize(headers), "accession")
+    placed = lines.join(headers, "accession")
     keyed = clean_text_columns(with_computed(placed, **key), key, clean_cell)
-    genes = keyed.where("is_new OR is_reread").select(*key).dropna().distinct()
-    genes = materialize(genes.withColumn("is_affected", F.lit(True)))
+    genes = keyed.where("is_new OR is_reread").select(*key).union(outdated.select(*key))
+    genes = materialize(genes.dropna().distinct().withColumn("is_affected", F.lit(True)))
     deciding = keyed.join(genes, list(key), "left").where("is_affected OR line_no = header_line_no")
     return genes, materialize(deciding.select(*lines.columns))
 
 
 def replace_genes(
-    table: VersionedTable, lines: DataFrame, hits: DataFrame, ingested_at: str
+    table: VersionedTable,
+    lines: DataFrame,
+    hits: DataFrame,
+    ingested_at: str,
+    void: DataFrame | None = None,
 ) -> bool:
     """Replace the stored cells that new lines can change, given all ``lines`` of their matrices.
 
-    ``is_new`` marks the new lines. Whether a cell needs a gene name and a value depends on the
-    whole table. Nearly always some cell proves that it needs both. Failing such a proof, the change
-    may alter the rule for other genes too; then nothing is written and the result is false.
+    ``is_new`` marks the new lines, and ``void`` names experiments none of whose stored cells can
+    be trusted. Whether a cell needs a gene name and a value depends on the whole table. Nearly
+    always some cell proves that it needs both. Failing such a proof, the change may alter the rule
+    for other genes too; then nothing is written and the result is false.
     """
-    changed, lines = _affected_genes(lines.select("accession", "line_no", "line", "is_new"))
+    stored, lines = table.read(), lines.select("accession", "line_no", "line", "is_new")
+    changed, lines = _affected_genes(lines, stored, void)
     cells = expression.clean_matrices(lines, hits, ingested_at)
     everything = expression.CELL_KEY + expression.CELL_CONTENT
-    untouched = table.read().join(changed, [*table.keys], "left_anti").first()
+    untouched = stored.join(changed, [*table.keys], "left_anti").first()
     if untouched:
         is_proven = all(untouched[name] is not None for name in everything)
     else:
@@ -90,6 +106,15 @@ def rebuild_expression(
     table.overwrite(expression.silver_cells(cells))
 
 
+def _reselected(stored: DataFrame, all_lines: DataFrame, hits: DataFrame) -> DataFrame:
+    """The experiments that were added, withdrawn or described anew since they were ``stored``."""
+    columns = [matrices.ACCESSION, "experiment_type", "species", "source_url"]
+    landed = all_lines.select(F.col("accession").alias(matrices.ACCESSION)).distinct()
+    wanted = clean_text_columns(hits.join(landed, matrices.ACCESSION), columns, clean_cell)
+    both = stack(side.select(*columns).distinct() for side in (stored, wanted))
+    return both.groupBy(*columns).count().where("count = 1").select(columns[0]).distinct()
+
+
 def refresh_expression(
     table: VersionedTable,
     all_lines: DataFrame,
@@ -97,16 +122,19 @@ def refresh_expression(
     hits: DataFrame,
     ingested_at: str,
 ) -> None:
-    """Insert, update and delete the stored cells that ``new_lines`` of ``all_lines`` affect."""
+    """Make the table what ``all_lines`` and ``hits`` give, of which ``new_lines`` just landed."""
     if table.exists():
-        touched = new_lines.select(trimmed("accession").alias("touched")).distinct()
+        void = materialize(_reselected(table.read(), all_lines, hits))
+        whole = void.toDF("touched").withColumn("is_void", F.lit(True))
+        partly = new_lines.select(trimmed("accession").alias("touched"))
+        touched = stack([whole, partly]).groupBy("touched").agg(F.max("is_void").alias("is_void"))
         marks = new_lines.select("accession", "line_no", F.lit(True).alias("is_new"))
         lines = (
-            all_lines.join(materialize(touched), trimmed("accession") == F.col("touched"), "semi")
+            all_lines.join(materialize(touched), trimmed("accession") == F.col("touched"))
             .join(marks, ["accession", "line_no"], "left")
-            .fillna(False, ["is_new"])
+            .withColumn("is_new", F.coalesce("is_new", "is_void", F.lit(False)))
         )
-        if replace_genes(table, lines, hits, ingested_at):
+        if replace_genes(table, lines, hits, ingested_at, void):
             return
     rebuild_expression(table, all_lines, hits, ingested_at)
 

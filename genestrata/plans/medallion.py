@@ -48,6 +48,8 @@ TASKS = {
     samples.BRONZE: Task(samples.ingest_metadata),
     samples.SILVER: Task(samples.build_samples, (samples.BRONZE,)),
     studies.QUARANTINE: Task(studies.quarantine_lines),
+    network.QUARANTINE: Task(network.quarantine_answers),
+    studies.CSV_TABLES: Task(studies.export_csv_tables, (studies.BRONZE,)),
     network.EDGE_EXPORT: Task(network.export_gold, (studies.NODES, network.EDGES)),
 }
 
@@ -71,7 +73,7 @@ class RunFailedError(RuntimeError):
 
 
 def _finished_marker(run: Run, name: str) -> str:
-    """A file inside the task's output, so that overwriting the output takes the marker along."""
+    """A file inside the task's output that names the settings under which it was written."""
     settings_id = hashlib.sha256(repr(run.settings).encode()).hexdigest()[:16]
     return filesystem.join(run.lake.path(name), f"_FINISHED_{settings_id}")
 
@@ -89,10 +91,12 @@ def run_task(run: Run, name: str) -> Report:
 
 
 def _is_finished(run: Run, name: str) -> bool:
-    """Whether the task has ended under these settings, and its inputs have not changed since."""
+    """Whether the task ended under these settings, and no table of it was written since."""
     finished_at = filesystem.changed_at(run.lake.spark, _finished_marker(run, name))
-    return finished_at is not None and all(
-        (run.lake.written_at(table) or 0) <= finished_at for table in TASKS[name].reads
+    return (
+        finished_at is not None
+        and run.lake.has(name)
+        and all((run.lake.written_at(t) or 0) <= finished_at for t in (name, *TASKS[name].reads))
     )
 
 

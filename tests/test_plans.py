@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from genestrata import EmptyResultError, MissingInputError, cli
+from genestrata import EmptyResultError, MissingInputError, WithLake, cli
 from genestrata.catalog import QUERIES
 from genestrata.expression import sql as expression_sql
 from genestrata.expression.queries import load_first_hits
@@ -16,9 +16,11 @@ from genestrata.network import sql as network_sql
 from genestrata.network.links import protein_network
 from genestrata.plans import incremental, medallion
 from genestrata.plans.context import Run
+from genestrata.plans.refresh import REFRESHES, Period
 from genestrata.samples import sql as samples_sql
 from genestrata.settings import QUERY_SETTINGS
 from genestrata.sources import schemas
+from genestrata.sources.files import open_raw
 from genestrata.sources.json_answers import HIT_FIELDS, LINK_FIELDS
 from genestrata.sources.lake import Lake
 from genestrata.sources.versioned import VersionedTable
@@ -27,6 +29,7 @@ from genestrata.studies.bronze import to_cells
 from tests import examples
 from tests.support import (
     EARLY,
+    LATE,
     assert_matches_sql,
     numbered,
     raw_frame,
@@ -112,7 +115,7 @@ def test_the_command_line_builds_every_table_from_files(spark, example_dir, tmp_
 def test_analyses_run_on_a_lake_without_its_raw_inputs(spark, example_dir, table, query, sql):
     run = Run.temporary(spark, example_dir)
     medallion.build_table(run, table)
-    result = QUERIES[query](spark, run.lake.folder)
+    result = QUERIES[query](spark, WithLake(raw="no such folder", lake=run.lake.folder))
     assert_matches_sql(result, getattr(sql, query.upper()), example_dir)
 
 
@@ -153,6 +156,41 @@ def test_a_rerun_replaces_only_the_bronze_outputs_of_its_own_files(run_on):
     ]
 
 
+def test_a_run_is_not_finished_once_another_has_overwritten_its_tables(run_on):
+    first = run_on({"geo/GSE1.csv": "GeneID\n7"}, ingested_at="A")
+    second = replace(first, settings=replace(first.settings, ingested_at="B"))
+    for run in (first, second, first):
+        studies = medallion.build_table(run, "silver_study_genes")
+        assert rows_of(studies, "ingested_at") == [(run.settings.ingested_at,)]
+
+
+def test_the_command_line_passes_settings_to_a_query(spark, example_dir, tmp_path):
+    options = ["--data", example_dir, "--required-score", "850", "--parquet", str(tmp_path / "out")]
+    assert cli.main(["query", "network_pagerank", *options]) == 0
+    ranks = dict(spark.read.parquet(options[-1]).collect())
+    assert ranks == pytest.approx(dict.fromkeys(["P1", "P2", "P8", "P9"], 0.25), rel=1e-3)
+    with pytest.raises(SystemExit, match="takes no settings"):
+        cli.main(["query", "unique_genes", *options])
+
+
+def test_a_refresh_follows_replaced_matrices_and_changed_search_pages(spark, tmp_path):
+    files = {name: text for name, text in example_files().items() if name.startswith("atlas")}
+    late_page = {"atlas/search/25.json": files.pop("atlas/search/25.json")}
+    raw = open_raw(spark, write_files(tmp_path / "raw", files))
+    for file in Path(raw.folder).rglob("*.tsv"):
+        os.utime(file, (EARLY.timestamp(),) * 2)
+
+    def refreshed(since=LATE) -> list[tuple]:
+        table = REFRESHES["expression"](raw, str(tmp_path / "table"), Period(since), QUERY_SETTINGS)
+        return rows_of(table.select("experiment_accession", "gene_id").distinct())
+
+    assert refreshed(None) == [("E-1", "g1"), ("E-1", "g2")]
+    write_files(Path(raw.folder), late_page | {"atlas/matrix/E-1.tsv": "id\tname\tc\ng1\tA\t1"})
+    assert refreshed() == [("E-1", "g1"), ("E-2", "g1"), ("E-2", "g2")]
+    write_files(Path(raw.folder), dict.fromkeys(late_page, "{}"))
+    assert refreshed() == [("E-1", "g1")]
+
+
 def test_tasks_check_their_inputs(run_on):
     run = run_on({"geo/notes.txt": "no table"})
     with pytest.raises(MissingInputError, match="no raw CSV file"):
