@@ -73,7 +73,8 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
-def _same_value(actual, expected) -> bool:
+def same_value(actual, expected) -> bool:
+    """Whether two values are equal, up to floating-point error."""
     if isinstance(actual, float) and isinstance(expected, float):
         return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9)
     return actual == expected
@@ -85,7 +86,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert got == wanted or all(map(_same_value, got, wanted)), f"{got} != {wanted}"
+        assert got == wanted or all(map(same_value, got, wanted)), f"{got} != {wanted}"
 
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
