@@ -5,19 +5,13 @@ import uuid
 
 import pyarrow as pa
 import xxhash
-from pyarrow import fs
 
-
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
+from genestrata.filesystem import arrow_location
 
 
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file for reading at any offset."""
-    store, path = _locate(uri)
+    store, path = arrow_location(uri)
     return store.open_input_file(path)
 
 
@@ -26,7 +20,7 @@ class PendingFile:
 
     def __init__(self, folder: str) -> None:
         self._folder = folder
-        self._store, self._parent = _locate(folder)
+        self._store, self._parent = arrow_location(folder)
         self._store.create_dir(self._parent)
         self._hidden = posixpath.join(self._parent, f".{uuid.uuid4().hex}.pending")
         self._stream = self._store.open_output_stream(self._hidden, None, 2**20)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from genestrata import filesystem
 from genestrata.errors import MissingInputError
+from genestrata.operators.partitioning import spread
 
-_BUSY_BYTES_PER_CORE = 32 * 2**20
+_TRIVIAL_BYTES = 2 * 2**20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -15,5 +16,4 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
         raise MissingInputError(f"there is no table at {path}")
     table, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
     size, files = filesystem.usage(spark, path)
-    is_cramped = files < cores and 2**21 < size < cores * _BUSY_BYTES_PER_CORE
-    return table.repartition(cores) if is_cramped else table
+    return spread(table, size) if files < cores and size > _TRIVIAL_BYTES else table
