@@ -8,6 +8,7 @@ from genestrata.expression import catalog, matrices, reports, silver
 from genestrata.operators.cleaning import has_rows
 from genestrata.operators.scratch import materialize_measured
 from genestrata.plans.context import Report, Run
+from genestrata.session import concurrently
 from genestrata.sources.schemas import ATLAS_EXPERIMENTS, ATLAS_MATRIX_LINES, ATLAS_SEARCH_PAGES
 
 logger = logging.getLogger(__name__)
@@ -28,10 +29,14 @@ def _read_matrices(run: Run, hits: DataFrame, hit_count: int) -> DataFrame:
 def ingest_matrices(run: Run) -> Report:
     """Overwrite the bronze table with the cells of the found experiments of the target species."""
     settings = run.settings
-    hits = catalog.search_hits(run.raw.read(ATLAS_SEARCH_PAGES))
+    hits, experiments = concurrently(
+        run.lake.spark,
+        lambda: catalog.search_hits(run.raw.read(ATLAS_SEARCH_PAGES)),
+        lambda: run.raw.read(ATLAS_EXPERIMENTS),
+    )
     hits = catalog.limit_hits(hits, settings.max_experiments)
     selection, hit_counts = materialize_measured(
-        catalog.select_experiments(hits, run.raw.read(ATLAS_EXPERIMENTS), settings),
+        catalog.select_experiments(hits, experiments, settings),
         **reports.hit_counts(),
     )
     cells = matrices.bronze_cells(

@@ -10,7 +10,9 @@ import json
 import re
 from collections.abc import Collection, Iterator
 from fnmatch import fnmatchcase
+from functools import reduce
 from itertools import batched
+from operator import or_
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,6 +25,7 @@ from genestrata.functions.text import is_among
 from genestrata.operators.blocks import runs_on_executors
 from genestrata.operators.ordered import PLACE, SPAN, span_shifts
 from genestrata.operators.partitioning import spread
+from genestrata.operators.projection import with_computed
 from genestrata.operators.scratch import materialize_measured
 
 _LINE_TYPES = {"file_name": "string", "line_no": "long", "line": "string", "landed_at": "timestamp"}
@@ -50,20 +53,26 @@ def decoded_file_name(name: Column | str = "_metadata.file_name") -> Column:
 
 
 def _scan(spark: SparkSession, folder: str, globs: Collection[str]) -> DataFrame:
-    """The lines of the files that Spark can open, with their ``chunk`` and place in it."""
-    path = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?/", "")
-    below = F.slice(F.split(path, "/"), filesystem.depth(spark, folder) + 1, 2)
-    pattern = "|".join(".*".join(map(re.escape, glob.split("*"))) for glob in globs)
-    line = F.make_valid_utf8("value")
+    """The lines of the files that Spark can open and whose ``path`` may match one of ``globs``."""
+    line, path = F.make_valid_utf8("value"), F.col("_metadata.file_path")
     line = F.when(F.col("value").endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        decoded_file_name(F.get(below, 0)).alias("file_name"),
-        F.coalesce(F.get(below, 1), F.lit("1")).alias("chunk"),
+    endings = (glob.rpartition("*")[2] for glob in globs)
+    may_match = reduce(or_, (path.endswith(end) | path.contains(f"{end}/") for end in endings))
+    files = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    return files.where(may_match & ~F.col("_metadata.file_name").contains(":")).select(
+        path.alias("path"),
         F.col("_metadata.file_block_start").alias(SPAN),
         line.alias("line"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
     )
-    return lines.where(F.col("file_name").rlike(rf"(?s)\A(?!.*:)(?:{pattern})\z"))
+
+
+def _with_names(rows: DataFrame, folder: str) -> DataFrame:
+    """Add the ``file_name`` in ``folder`` that ``path`` belongs to, and the name of its chunk."""
+    path = F.regexp_replace("path", r"\A[^:/]+:(//[^/]*)?/", "")
+    below = F.slice(F.split(path, "/"), filesystem.depth(rows.sparkSession, folder) + 1, 2)
+    file_name, chunk = decoded_file_name(F.get(below, 0)), F.coalesce(F.get(below, 1), F.lit("1"))
+    return rows.withColumns({"file_name": file_name, "chunk": chunk})
 
 
 @runs_on_executors
@@ -118,21 +127,24 @@ def read_lines(
     folder, globs = str(folder), globs or ("*",)
     names, scan = matching_names(spark, folder, *globs), _scan(spark, folder, globs)
     if only is not None:
-        names, scan = names.intersection(only), scan.where(is_among("file_name", only))
+        names = names.intersection(only)
+        scan = _with_names(scan, folder).where(is_among("file_name", names)).select(*scan.columns)
     # How files are split depends on the cores at hand, so one reading is stored and numbered.
     lines, size = materialize_measured(
         scan.withColumn(PLACE, F.monotonically_increasing_id()), bytes=F.sum(F.octet_length("line"))
     )
     unnumbered = F.raise_error(F.format_string("chunk not named by its first line: %s", "chunk"))
     first_line = F.coalesce(F.substring_index("chunk", ".", 1).try_cast("bigint"), unnumbered)
-    splits = span_shifts(lines, ["file_name", "chunk"])
+    pattern = "|".join(".*".join(map(re.escape, glob.split("*"))) for glob in globs)
+    splits = _with_names(span_shifts(lines, ["path"]), folder)
+    splits = with_computed(splits, wanted=F.col("file_name").rlike(rf"(?s)\A(?:{pattern})\z"))
     splits, seen = materialize_measured(
-        splits.withColumn("shift", F.col("shift") + first_line - 1),
+        splits.where("wanted").withColumn("shift", F.col("shift") + first_line - 1),
         names=F.to_json(F.collect_set("file_name")),
     )
     numbered = (
-        spread(lines, size["bytes"] or 0, "file_name", F.shiftright(PLACE, 13))
-        .join(splits, ["file_name", "chunk", SPAN])
+        spread(lines, size["bytes"] or 0, "path", F.shiftright(PLACE, 13))
+        .join(splits, ["path", SPAN])
         .select("file_name", (F.col(PLACE) + F.col("shift")).alias("line_no"), "line", "landed_at")
     )
     skipped = names.difference(json.loads(seen["names"]))

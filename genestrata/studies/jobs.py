@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from genestrata import filesystem
@@ -72,10 +72,11 @@ def _dealt_out(run: Run, files: DataFrame) -> DataFrame:
 
 def _quarantine_empty_files(run: Run, table: str, lines: DataFrame, is_kept: Column) -> int:
     """List the files that give ``table`` no row in a quarantine table, and report them."""
-    listing = f"quarantine_absent_from_{table}"
-    if count := run.lake.overwrite(listing, quality.files_without_rows(lines, is_kept)):
-        _, message = quality.describe_empty_files(run.lake.read(listing))
-        run.report_empty(f"{message}; see {listing}")
+    listing, seen = f"quarantine_absent_from_{table}", Observation()
+    files = quality.files_without_rows(lines, is_kept)
+    if count := run.lake.overwrite(listing, files.observe(seen, F.min("file_name").alias("one"))):
+        others = f" and {count - 1} more, listed in {listing}" if count > 1 else ""
+        run.report_empty(f"No rows are left after cleaning in {seen.get['one']}{others}")
     return count
 
 
