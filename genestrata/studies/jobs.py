@@ -91,7 +91,7 @@ def build_studies(run: Run) -> Report:
 def build_panels(run: Run) -> Report:
     """Overwrite the silver panel table from the bronze outputs of all panel files."""
     files = _read_bronze(run, silver.panel_files, "panel")
-    rows = materialize(silver.clean_panels(files))
+    rows = materialize(silver.clean_panels(_dealt_out(run, files)))
     empty = _quarantine_empty_files(run, PANELS, stack([files, rows]), F.isnotnull("dataset_id"))
     return {"rows": run.lake.overwrite(PANELS, rows), "files_without_rows": empty}
 
