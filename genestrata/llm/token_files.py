@@ -2,7 +2,7 @@
 
 Texts are sorted and tokenized once, into plain shards. The counts of all shards give one code for
 the whole corpus, and each shard then becomes a file in ``token_format``. Only a listing of the
-shards passes through Spark after that, and only one count per id reaches the Spark driver.
+shards passes through Spark after that, and only one count per id is collected.
 """
 
 from functools import partial
