@@ -77,12 +77,15 @@ def replace_genes(
     ingested_at: str,
     void: DataFrame | None = None,
 ) -> bool:
-    """Replace the stored cells that new lines can change, given all ``lines`` of their matrices.
+    """Replace the stored cells that new lines can change.
 
-    ``is_new`` marks the new lines, and ``void`` names experiments none of whose stored cells can
-    be trusted. Whether a cell needs a gene name and a value depends on the whole table. Nearly
-    always some cell proves that it needs both. Failing such a proof, the change may alter the rule
-    for other genes too; then nothing is written and the result is false.
+    ``lines`` hold the new lines, marked ``is_new``, with their headers and all other lines of
+    their genes or, where a header is new, of their experiment. ``void`` names experiments none of
+    whose stored cells can be trusted.
+
+    Whether a cell needs a gene name and a value depends on the whole table. Nearly always some
+    cell proves that it needs both. Failing such a proof, the change may alter the rule for other
+    genes too; then nothing is written and the result is false.
     """
     stored, lines = table.read(), lines.select("accession", "line_no", "line", "is_new")
     changed, lines = _affected_genes(lines, stored, void)

@@ -1,5 +1,6 @@
 """The lines that a stream has delivered so far, kept so that late lines can be put in context."""
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,11 +12,39 @@ from genestrata.operators.partitioning import spread
 from genestrata.operators.scratch import materialize_measured
 from genestrata.sources.versioned import VersionedTable
 
+_BUCKET = "bucket"
+_BUCKETS = 256
+
 
 def _folder(table: VersionedTable, kind: str, batch_id: int | str) -> str:
     return filesystem.join(table.folder, kind, f"batch-{batch_id}")
 
 
+def _open(
+    table: VersionedTable, kind: str, batch_ids: Iterable[int | str], schema: StructType
+) -> DataFrame:
+    return table.spark.read.schema(schema).parquet(*(_folder(table, kind, n) for n in batch_ids))
+
+
+def index_runs(batch_count: int) -> set[int]:
+    """The batches whose indexes together cover the first ``batch_count`` batches, each once.
+
+    Indexes merge as the digits of a binary counter carry: that of batch 7 covers batches 0 to 7,
+    that of batch 9 covers 8 and 9. A million batches are thus found in at most 20 folders.
+    """
+    runs = set()
+    while batch_count:
+        runs.add(batch_count - 1)
+        batch_count &= batch_count - 1
+    return runs
+
+
+def in_buckets(batch: DataFrame, key: str) -> DataFrame:
+    """Order a batch by a hash of ``key``, so that ``LineArchive.fetch`` can skip most of it."""
+    bucketed = batch.withColumn(_BUCKET, F.pmod(F.hash(key), F.lit(_BUCKETS)))
+    return bucketed.sortWithinPartitions(_BUCKET)
+
+
 @dataclass(frozen=True)
 class LineArchive:
     """The archive next to a table, as it is just after a batch has been added.
@@ -24,48 +53,71 @@ class LineArchive:
     part, so a job can tell which earlier lines it needs and open only the batches that hold them.
 
     Attributes:
-        parts: The index rows, from this batch and earlier ones, of the files in this batch.
+        source: The columns that name a file. Files that agree in the first belong together.
+        parts: The index rows, from this batch and earlier ones, of the files in this batch and of
+            those that belong with them.
     """
 
     table: VersionedTable
-    source: str
+    source: Sequence[str]
     batch_id: int
     line_schema: StructType
     parts: DataFrame
 
     @classmethod
     def add(
-        cls, table: VersionedTable, batch: DataFrame, batch_id: int, source: str, **notes: Column
+        cls, table: VersionedTable, batch: DataFrame, batch_id: int, *source: str, **notes: Column
     ) -> "LineArchive":
-        """Store a batch under its id, so that a repeat replaces it.
+        """Store a batch under its id, so that a repeat replaces it. Ids count up from 0.
 
         ``notes`` are aggregates of a part's lines to keep in the index.
         """
         lines = batch.drop("landed_at").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         lines.write.parquet(_folder(table, "lines", batch_id), mode="overwrite")
-        stored = table.spark.read.schema(lines.schema).parquet(_folder(table, "lines", batch_id))
+        by_part = _open(table, "lines", [batch_id], lines.schema).groupBy(*source, "batch_id")
 
         summaries = {"lines": F.count("*"), **notes}
-        index = stored.groupBy(source, "batch_id").agg(*(v.alias(n) for n, v in summaries.items()))
-        index.write.parquet(_folder(table, "index", batch_id), mode="overwrite")
-        index = table.spark.read.schema(index.schema).parquet(_folder(table, "index", "*"))
-        sources = index.where(F.col("batch_id") == batch_id).select(source)
-        return cls(table, source, batch_id, lines.schema, index.join(sources, source, "left_semi"))
+        index = by_part.agg(*(value.alias(name) for name, value in summaries.items()))
+        runs = index_runs(batch_id + 1)
+        if merged := index_runs(batch_id) - runs:
+            index = index.union(_open(table, "parts", merged, index.schema)).hint("rebalance")
+        index.write.parquet(_folder(table, "parts", batch_id), mode="overwrite")
+        index = _open(table, "parts", runs, index.schema)
+        touched = index.where(F.col("batch_id") == batch_id).select(source[0])
+        parts = index.join(touched, source[0], "left_semi")
+        return cls(table, source, batch_id, lines.schema, parts)
 
     def read(self, parts: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The given ``parts`` as a stored table, and their lines, each with its part's columns."""
         parts, seen = materialize_measured(parts, batch_ids=F.collect_set("batch_id"))
-        lines = self._read_batches({self.batch_id, *seen["batch_ids"]})
-        return parts, lines.join(parts, [self.source, "batch_id"])
+        return parts, self._read_batches(seen["batch_ids"]).join(parts, [*self.source, "batch_id"])
+
+    def fetch(self, chosen: DataFrame) -> DataFrame:
+        """The whole of some lines that were stored ``in_buckets`` and chosen by their keys.
+
+        Choosing reads no text. That is read here, from only the batches and buckets that hold it.
+        """
+        identity = [*self.source, "batch_id", "line_no"]
+        places, seen = materialize_measured(
+            chosen.select(*identity, _BUCKET),
+            batch_ids=F.collect_set("batch_id"),
+            buckets=F.collect_set(_BUCKET),
+        )
+        lines = self._read_batches(seen["batch_ids"]).where(F.col(_BUCKET).isin(seen["buckets"]))
+        return lines.join(places, identity, "left_semi")
+
+    def read_new(self) -> DataFrame:
+        """The lines of this batch."""
+        return self._read_batches([self.batch_id])
 
     def read_all(self) -> DataFrame:
         """Every archived line."""
-        folders = _folder(self.table, "lines", "*")
-        return self.table.spark.read.schema(self.line_schema).parquet(folders)
-
-    def _read_batches(self, batch_ids: set[int]) -> DataFrame:
-        spark = self.table.spark
-        folders = [_folder(self.table, "lines", batch_id) for batch_id in batch_ids]
-        size = sum(filesystem.usage(spark, folder)[0] for folder in folders)
-        scan = spark.read.schema(self.line_schema).parquet(*folders)
-        return spread(scan, size, self.source, "line_no")
+        return _open(self.table, "lines", ["*"], self.line_schema)
+
+    def _read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
+        if not batch_ids:
+            return self.read_new().limit(0)
+        folders = (_folder(self.table, "lines", batch_id) for batch_id in batch_ids)
+        size = sum(filesystem.usage(self.table.spark, folder)[0] for folder in folders)
+        scan = _open(self.table, "lines", batch_ids, self.line_schema)
+        return spread(scan, size, *self.source, "line_no")

@@ -7,17 +7,18 @@ the stored rows that its lines can affect are computed again from the lines that
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from genestrata.expression.matrices import ACCESSION
+from genestrata.expression.matrices import ACCESSION, is_readable
+from genestrata.functions.delimited import TAB, first_field
 from genestrata.functions.text import trimmed
 from genestrata.operators.cleaning import stack
 from genestrata.plans import incremental
 from genestrata.samples import records
 from genestrata.sources.versioned import VersionedTable
-from genestrata.streaming.archive import LineArchive
+from genestrata.streaming.archive import LineArchive, in_buckets
 from genestrata.streaming.feeds import start_updates
 from genestrata.studies import bronze, routing
 from genestrata.studies.silver import clean_studies
@@ -28,6 +29,11 @@ EXPRESSION_KEYS = incremental.EXPRESSION_KEYS
 SAMPLE_KEYS = records.RECORD
 
 
+def _first_line(is_wanted: Column) -> Column:
+    """The aggregate ``line_no, line`` of the first wanted line; null if there is none."""
+    return F.min_by(F.struct("line_no", "line"), F.when(is_wanted, F.col("line_no")))
+
+
 def update_studies(
     table: VersionedTable, batch: DataFrame, batch_id: int, ingested_at: str
 ) -> None:
@@ -36,13 +42,12 @@ def update_studies(
     The batch is read under the headers known so far. A file's earlier lines are read again only
     if the batch brings a line that displaces their header.
     """
-    if_readable = F.when(bronze.is_readable(), F.col("line_no"))
     archive = LineArchive.add(
         table,
         batch.where(routing.is_study("file_name")),
         batch_id,
         "file_name",
-        candidate=F.min_by(F.struct("line_no", "line"), if_readable),
+        candidate=_first_line(bronze.is_readable()),
     )
     file = Window.partitionBy("file_name")
     parts = archive.parts.withColumns(
@@ -62,6 +67,34 @@ def update_studies(
     )
 
 
+def _deciding_lines(archive: LineArchive) -> DataFrame:
+    """The batch, marked ``is_new``, with its headers and the earlier lines that it can affect."""
+    experiment, matrix = Window.partitionBy(ACCESSION), Window.partitionBy(*archive.source)
+    is_new = F.col("batch_id") == archive.batch_id
+    parts = archive.parts.withColumns(
+        {
+            "first_new": F.min(F.when(is_new, F.col("first_gene"))).over(experiment),
+            "last_new": F.max(F.when(is_new, F.col("last_gene"))).over(experiment),
+            "header_batch": F.min_by("batch_id", "candidate").over(matrix),
+        }
+    )
+    header_is_new = F.coalesce(F.col("header_batch") == archive.batch_id, F.lit(True))
+    parts = parts.withColumn("is_reread", F.max(header_is_new).over(experiment))
+    has_header = F.col("header_batch") == F.col("batch_id")
+    overlaps = F.expr("first_gene <= last_new AND last_gene >= first_new")
+    may_matter = F.col("is_reread") | has_header | overlaps
+    parts, earlier = archive.read(parts.where(~is_new & may_matter))
+
+    new, columns = archive.read_new(), ["accession", "line_no", "line"]
+    genes = new.select(ACCESSION, "gene").distinct().withColumn("is_rival", F.lit(True))
+    affected = earlier.join(genes, [ACCESSION, "gene"], "left").where("is_reread OR is_rival")
+    headers = parts.where(has_header & ~F.col("is_reread")).select("accession", "candidate.*")
+    known = stack([headers, archive.fetch(affected).select(*columns)])
+    return stack(
+        lines.select(*columns, F.lit(lines is new).alias("is_new")) for lines in (known, new)
+    )
+
+
 def update_expression(
     table: VersionedTable, batch: DataFrame, batch_id: int, hits: DataFrame, ingested_at: str
 ) -> None:
@@ -69,12 +102,23 @@ def update_expression(
 
     A new cell may repeat or displace another of its gene, so the genes in the batch are computed
     again from all their lines. A whole matrix is only if the batch displaces its header.
+
+    The index holds the headers and each part's range of genes. Earlier parts whose range overlaps
+    the batch's are searched by their gene ids alone, and only the lines found there are read.
     """
-    batch = batch.withColumn(ACCESSION, trimmed("accession"))
-    archive = LineArchive.add(table, batch, batch_id, ACCESSION)
+    keys = {ACCESSION: trimmed("accession"), "gene": trimmed(first_field("line", TAB))}
+    archive = LineArchive.add(
+        table,
+        in_buckets(batch.withColumns(keys), "gene"),
+        batch_id,
+        ACCESSION,
+        "accession",
+        candidate=_first_line(is_readable()),
+        first_gene=F.min(F.when(is_readable(), F.col("gene"))),
+        last_gene=F.max(F.when(is_readable(), F.col("gene"))),
+    )
     if table.exists():
-        _, lines = archive.read(archive.parts)
-        lines = lines.withColumn("is_new", F.col("batch_id") == batch_id)
+        lines = _deciding_lines(archive)
         if incremental.replace_genes(table, lines, hits, ingested_at):
             return
     incremental.rebuild_expression(table, archive.read_all(), hits, ingested_at)

@@ -10,15 +10,18 @@ from pyspark.errors import StreamingQueryException
 from genestrata import cli
 from genestrata.expression import sql as expression_sql
 from genestrata.expression.queries import load_first_hits
+from genestrata.expression.silver import clean_matrices, silver_cells
 from genestrata.network import sql as network_sql
 from genestrata.network.edges import EDGE_KEY
 from genestrata.network.queries import resolved_genes
 from genestrata.operators.scratch import materialize
+from genestrata.plans import incremental
 from genestrata.samples import sql as samples_sql
 from genestrata.settings import QUERY_SETTINGS
 from genestrata.sources import schemas
 from genestrata.sources.versioned import VersionedTable
 from genestrata.streaming import lines, links, sql
+from genestrata.streaming.archive import index_runs
 from genestrata.streaming.feeds import read_feed
 from genestrata.streaming.jobs import STREAMS
 from genestrata.studies import sql as studies_sql
@@ -147,6 +150,60 @@ def test_a_late_matrix_line_rewrites_only_its_own_gene(spark, tmp_path, example_
     assert last_written(spark, table, "expression_value") == ["1"]
 
 
+def test_a_batch_of_a_long_matrix_reads_only_the_earlier_lines_of_its_genes(
+    spark, tmp_path, example_dir, monkeypatch
+):
+    given, replace_genes = [], incremental.replace_genes
+
+    def noting(table, deciding, *others):
+        folders = {Path(file).parent.name for file in deciding.inputFiles() if "/lines/" in file}
+        given.append((sorted(row.line_no for row in deciding.collect()), sorted(folders)))
+        return replace_genes(table, deciding, *others)
+
+    monkeypatch.setattr(incremental, "replace_genes", noting)
+    table = VersionedTable(spark, str(tmp_path), lines.EXPRESSION_KEYS)
+    hits = materialize(load_first_hits(spark, example_dir))
+    rows = numbered({"E-1": ["id\tname\tc", *(f"{g}\tN\t{n}" for n, g in enumerate("pqrstur"))]})
+    for batch_id, batch in enumerate([rows[:3], rows[3:5], rows[5:7], rows[7:]]):
+        batch = raw_frame(spark, schemas.ATLAS_MATRIX_LINES, batch)
+        lines.update_expression(table, batch, batch_id, hits, STAMP)
+    assert given == [
+        ([1, 4, 5], ["batch-1"]),
+        ([1, 6, 7], ["batch-2"]),
+        ([1, 4, 8], ["batch-1", "batch-3"]),
+    ]
+    assert rows_of(table.read(), "gene_id", "expression_value") == list(zip("pqrstu", "012345"))
+
+
+def test_matrices_whose_accessions_differ_in_padding_compete_for_cells(
+    spark, tmp_path, example_dir
+):
+    table = VersionedTable(spark, str(tmp_path), lines.EXPRESSION_KEYS)
+    hit = load_first_hits(spark, example_dir).where("experiment_accession = 'E-1'")
+    both = "stack(2, 1, ' E-1', 2, 'E-1') AS (hit_rank, experiment_accession)"
+    hits = materialize(hit.selectExpr("* EXCEPT (hit_rank, experiment_accession)", both))
+    plain = numbered({"E-1": ["id\tname\tc", "g\tA\t1", "h\tB\t2", "k\tC\t3"]})
+    padded = numbered({" E-1": ["# no header yet", "id\tname\tc", "h\tB\t4", "k\tC\t5"]})
+    landed = []
+    for batch_id, batch in enumerate([plain[:3], padded[:1], padded[1:], plain[3:]]):
+        landed += batch
+        batch, whole = (raw_frame(spark, schemas.ATLAS_MATRIX_LINES, r) for r in (batch, landed))
+        lines.update_expression(table, batch, batch_id, hits, STAMP)
+        at_once, cell = silver_cells(clean_matrices(whole, hits, STAMP)), table.read().columns
+        assert rows_of(table.read(), *cell) == rows_of(at_once, *cell)
+    assert rows_of(table.read(), "gene_id", "expression_value") == list(zip("ghk", "145"))
+
+
+def test_few_merged_indexes_cover_every_batch_once():
+    covered = {}
+    for batch_id in range(1000):
+        runs = index_runs(batch_id + 1)
+        merged = index_runs(batch_id) - runs
+        covered[batch_id] = [batch_id, *(n for run in merged for n in covered[run])]
+        assert sorted(n for run in runs for n in covered[run]) == list(range(batch_id + 1))
+        assert len(runs) <= 10
+
+
 def test_a_late_section_cuts_its_record_short_and_leaves_the_others_unwritten(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), lines.SAMPLE_KEYS)
     text = ["^SAMPLE = A", "^SAMPLE = B", "!Sample_x=1", "^SERIES", "!Sample_x=2", "^SAMPLE = C"]
