@@ -38,7 +38,8 @@ class Sampling:
 
     Attributes:
         documents: How many different texts of each language are drawn, by their hashes.
-        language_bytes: How much of them goes into the language's automaton.
+        language_bytes: How much of them goes into the language's automaton. The texts give equal
+            shares, as passages that are drawn from their whole length.
         total_bytes: How much goes into all automata. Many languages share it equally, which
             bounds the model: it takes about 300 bytes for each byte learned.
     """
@@ -54,8 +55,20 @@ def normalized(text: str) -> bytes:
     return b" ".join(text.lower().encode().translate(_TO_SPACES).split())
 
 
+def _passages(batch: pa.RecordBatch, sampling: Sampling) -> pa.RecordBatch:
+    """Replace each ``body`` by its passages in random order, as many as a language can use."""
+    most, drawn = math.ceil(sampling.language_bytes / _PASSAGE_BYTES), []
+    for draw, body in zip(batch["draw"].to_pylist(), batch["body"].to_pylist()):
+        text = normalized(body.decode(errors="replace"))
+        random = np.random.default_rng([abs(sampling.seed), draw])
+        starts = random.permutation(np.arange(0, len(text), _PASSAGE_BYTES))[:most]
+        drawn.append([text[at : at + _PASSAGE_BYTES] for at in starts])
+    passages = pa.array(drawn, pa.list_(pa.binary()))
+    return batch.drop_columns("body").append_column("passages", passages)
+
+
 def _draw(labelled: DataFrame, sampling: Sampling) -> tuple[DataFrame, int]:
-    """The drawn texts with their language as ``group``, and how many groups to expect."""
+    """The ``passages`` of the drawn texts by language as ``group``, and the number of groups."""
     examples = rows.pick(labelled, text="string", lang="string").select(
         F.col("lang").alias("group"), F.xxhash64(F.lit(sampling.seed), "text").alias("lot"), "text"
     )
@@ -67,18 +80,16 @@ def _draw(labelled: DataFrame, sampling: Sampling) -> tuple[DataFrame, int]:
     # Lots are thinned out first, so that only a few of a language meet in one task.
     few = lots.join(sizes, "group").where(F.pmod("lot", "count") < 2 * sampling.documents)
     drawn = materialize(top_per_group(few, ["group"], ["lot"], sampling.documents, "draw"))
-    learned = F.make_valid_utf8(F.left("text", F.lit(sampling.language_bytes))).alias("text")
-    texts = examples.join(F.broadcast(drawn), ["group", "lot"]).select("group", "draw", learned)
-    return texts.distinct(), max(1, seen["languages"])
+    body = F.col("text").cast("binary").alias("body")
+    texts = examples.join(F.broadcast(drawn), ["group", "lot"]).select("group", "draw", body)
+    schema = "group string, draw int, passages array<binary>"
+    passages = tasks.map_batches(texts.distinct(), partial(_passages, sampling=sampling), schema)
+    return passages, max(1, seen["languages"])
 
 
 def _learn(group: pa.Table, size: int) -> pa.Table:
     """Build a language's automaton of passages that its documents give in turn."""
-    texts = (normalized(text) for text in group.sort_by("draw")["text"].to_pylist())
-    passages = (
-        [text[at : at + _PASSAGE_BYTES] for at in range(0, len(text), _PASSAGE_BYTES)]
-        for text in texts
-    )
+    passages = group.sort_by("draw")["passages"].to_pylist()
     in_turn = dict.fromkeys(filter(None, chain.from_iterable(zip_longest(*passages))))
     sample = b" ".join(in_turn)[:size]
     parser = CrossParser.of(sample)

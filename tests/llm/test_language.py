@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from genestrata.llm import queries
-from genestrata.llm.language import LanguageModel
+from genestrata.llm.language import LanguageModel, Sampling
 from genestrata.llm.suffix_automaton import PADDING, CrossParser, transitions
 from tests.llm.corpora import corpus, table_rows
 from tests.support import rows_of
@@ -38,6 +38,14 @@ def test_odd_rows_get_a_language_or_none(spark):
     assert all(score == 0 if lang == "und" else 0.5 < score <= 1 for _, lang, score, _ in found)
 
 
+def test_a_language_is_learned_from_all_parts_of_its_texts(spark):
+    banner = "menu home search " * 150
+    labelled = [(banner + _speech(lang, n, 2000), lang) for lang in SYLLABLES for n in range(16)]
+    model = LanguageModel.fit(corpus(spark, labelled, SCHEMA), Sampling(language_bytes=2048))
+    docs = corpus(spark, [(n, _speech(lang, 99, 30)) for n, lang in enumerate(SYLLABLES)])
+    assert [row[1] for row in rows_of(model.identify(docs))] == list(SYLLABLES)
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     model = LanguageModel.fit(corpus(spark, [("same text", "b"), ("same text", "a")], SCHEMA))
     found = model.identify(corpus(spark, [(1, "same")]))
