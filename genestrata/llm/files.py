@@ -1,12 +1,35 @@
-"""Files that tasks read and write themselves, on any store that PyArrow reaches."""
+"""Files that tasks read and write themselves, on any store that PyArrow reaches.
+
+Attempts that Spark gave up may leave files behind, and so may an earlier job. A job therefore ends
+by storing a listing of its files in their folder, and readers go by that.
+"""
 
 import posixpath
 import uuid
 
 import pyarrow as pa
 import xxhash
+from pyspark.sql import DataFrame, SparkSession
 
 from genestrata.filesystem import arrow_location
+from genestrata.sources.versioned import VersionedTable
+
+LISTING = "_listing"
+
+
+def _listings(spark: SparkSession, folder: str) -> VersionedTable:
+    return VersionedTable(spark, posixpath.join(folder, LISTING), ["path"])
+
+
+def store_listing(files: DataFrame, folder: str) -> DataFrame:
+    """Compute ``files``, make them the listing of ``folder`` all at once, and return that."""
+    _listings(files.sparkSession, folder).overwrite(files)
+    return read_listing(files.sparkSession, folder)
+
+
+def read_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of the last job that ended in ``folder``. Fails if none has."""
+    return _listings(spark, folder).read()
 
 
 def open_file(uri: str) -> pa.NativeFile:

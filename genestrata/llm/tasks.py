@@ -14,8 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from genestrata import filesystem
+from genestrata.llm.files import store_listing
 from genestrata.operators.partitioning import task_count
-from genestrata.operators.scratch import application_folder, materialize_scoped
+from genestrata.operators.scratch import application_folder, materialize_scoped, scratch_scope
 from genestrata.session import RUNTIME_DEFAULTS, configured
 
 Batches = Iterator[pa.RecordBatch]
@@ -35,6 +36,12 @@ def run_job(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
         return materialize_scoped(spark, build)
 
 
+def run_writer(spark: SparkSession, folder: str, write: Callable[[], DataFrame]) -> DataFrame:
+    """``run_job`` for one that writes files to ``folder``. Its result stays as their listing."""
+    with configured(spark, _JOB_SETTINGS), scratch_scope(spark):
+        return store_listing(write(), folder)
+
+
 @cache
 def ship_library(spark: SparkSession) -> None:
     """Send this library to the executors, so that they need no install of it."""

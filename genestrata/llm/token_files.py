@@ -102,8 +102,7 @@ def write_token_files(
 
     ``tokenizer_path`` is a JSON file of the ``tokenizers`` library on the machine that starts
     the job. Returns the stored listing ``path, start, n_docs, n_tokens, bytes``, where ``start``
-    counts the ids of all earlier files. Go by that listing and not by the folder, in which
-    attempts that Spark gave up may have left other files.
+    counts the ids of all earlier files. Later applications get it from ``files.read_listing``.
 
     A null or empty text is just ``end_id``. A text of any length is encoded whole, in one file;
     bytes that are no UTF-8 count as U+FFFD. Rows that share a ``doc_id`` are all written, ordered
@@ -139,7 +138,7 @@ def write_token_files(
         schema = "path string, start long, n_docs long, n_tokens long, bytes long"
         return tasks.map_partitions(_starts(shards).repartition(task_count(spark)), encode, schema)
 
-    return tasks.run_job(spark, write)
+    return tasks.run_writer(spark, folder, write)
 
 
 def _read_documents(batches: tasks.Batches, packed: bool) -> tasks.Batches:

@@ -4,8 +4,8 @@ An archive that was compressed as one gzip stream can only be read from its star
 ``normalize_archives`` inflates it once, writes each record as a gzip member of its own, and lists
 the members' offsets in a sidecar file. Any task can then read any record.
 
-Each step returns a stored listing of the files that it wrote. Go by that listing and not by the
-folder, in which attempts that Spark gave up may have left others.
+Each step returns the listing of the files that it wrote. Later applications get it from
+``files.read_listing``.
 """
 
 import gzip
@@ -163,8 +163,8 @@ def write_archives(
         archive_bytes=archive_bytes,
         level=level,
     )
-    return tasks.run_job(
-        spark, lambda: _map_rows(_with_originals(pages, min_revisit_bytes), write, _WRITTEN)
+    return tasks.run_writer(
+        spark, folder, lambda: _map_rows(_with_originals(pages, min_revisit_bytes), write, _WRITTEN)
     )
 
 
@@ -223,7 +223,7 @@ def normalize_archives(archives: DataFrame, folder: str, level: int = 1) -> Data
 
     paths = rows.pick(archives, path="string").select("path").dropna()
     paths = paths.repartition(task_count(spark), "path").distinct()
-    return tasks.run_job(spark, lambda: _map_rows(paths, normalize, _NORMALIZED))
+    return tasks.run_writer(spark, folder, lambda: _map_rows(paths, normalize, _NORMALIZED))
 
 
 def _index_entries(archives: Iterator[dict]) -> Iterator[dict]:

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import corpus_pipeline
+from genestrata.llm.files import LISTING, read_listing
 from genestrata.llm.token_files import read_token_files
 from tests.llm import brute_force
 from tests.llm.corpora import corpus, prose, table_rows
@@ -43,8 +44,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, monkeypatch, data_di
     assert 1 < max(copies.values()) <= 3
     assert Counter(row.doc_id for row in report) == copies
 
-    files = frame(spark, [(str(path),) for path in tmp_path.iterdir()], "path string")
-    assert read_token_files(files).count() == len(mixed)
+    paths = [(str(path),) for path in tmp_path.iterdir() if path.name != LISTING]
+    for files in (frame(spark, paths, "path string"), read_listing(spark, str(tmp_path))):
+        assert read_token_files(files).count() == len(mixed)
 
 
 def test_stages_take_odd_rows_and_empty_tables(spark):

@@ -12,8 +12,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from genestrata.errors import MissingInputError
 from genestrata.llm import queries, tokenizing
-from genestrata.llm.files import open_file
+from genestrata.llm.files import open_file, read_listing
 from genestrata.llm.huffman import Code, limited_lengths
 from genestrata.llm.token_files import read_token_files, write_token_files
 from genestrata.llm.token_format import TokenFile
@@ -59,6 +60,15 @@ def test_no_rows(spark, tmp_path):
     assert listing.count() == read_token_files(listing).count() == 0
 
 
+def test_the_listing_names_only_the_files_of_the_last_job(spark, tmp_path):
+    with pytest.raises(MissingInputError):
+        read_listing(spark, str(tmp_path))
+    for docs in ([(1, "first run"), (2, "stale")], [(3, "second run")], []):
+        write_token_files(corpus(spark, docs), str(tmp_path), tokenizer_path(BY_WORDS), 1)
+        stored = read_token_files(read_listing(spark, str(tmp_path)))
+        assert rows_of(stored, "doc_id") == [row[:1] for row in docs]
+
+
 def test_the_query_equals_the_tokenizer(spark, data_dir):
     doc_ids, texts = zip(*sorted(table_rows(data_dir, "documents", "doc_id", "text")))
     tokenizer = Tokenizer.from_file(tokenizer_path(BY_WORDS))
