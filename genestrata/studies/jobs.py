@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from genestrata.operators.cleaning import has_rows, stack
 from genestrata.operators.partitioning import by_source, spread
 from genestrata.operators.scratch import materialize, materialize_measured
 from genestrata.plans.context import Report, Run
+from genestrata.session import concurrently
 from genestrata.sources.files import RawFiles
 from genestrata.sources.schemas import GEO_CSV_LINES
 from genestrata.studies import bronze, csv_tables, multiline, nodes, quality, silver
@@ -80,20 +82,31 @@ def _quarantine_empty_files(run: Run, table: str, lines: DataFrame, is_kept: Col
     return count
 
 
+def _write_silver(
+    run: Run, table: str, rows: DataFrame, lines: DataFrame, is_kept: Column
+) -> Report:
+    """Write ``table`` while its empty files are listed. A strict run waits for that list."""
+    check = partial(_quarantine_empty_files, run, table, lines, is_kept)
+    write = partial(run.lake.overwrite, table, rows)
+    if run.settings.strict:
+        empty_files, written = check(), write()
+    else:
+        empty_files, written = concurrently(run.lake.spark, check, write)
+    return {"rows": written, "files_without_rows": empty_files}
+
+
 def build_studies(run: Run) -> Report:
     """Overwrite the silver study table from the bronze outputs of all study files."""
     files = _read_bronze(run, silver.study_files, "study")
-    empty_files = _quarantine_empty_files(run, STUDIES, files, F.col("status") == "data")
     rows = silver.clean_studies(_dealt_out(run, files))
-    return {"rows": run.lake.overwrite(STUDIES, rows), "files_without_rows": empty_files}
+    return _write_silver(run, STUDIES, rows, files, F.col("status") == "data")
 
 
 def build_panels(run: Run) -> Report:
     """Overwrite the silver panel table from the bronze outputs of all panel files."""
     files = _read_bronze(run, silver.panel_files, "panel")
     rows = materialize(silver.clean_panels(_dealt_out(run, files)))
-    empty = _quarantine_empty_files(run, PANELS, stack([files, rows]), F.isnotnull("dataset_id"))
-    return {"rows": run.lake.overwrite(PANELS, rows), "files_without_rows": empty}
+    return _write_silver(run, PANELS, rows, stack([files, rows]), F.isnotnull("dataset_id"))
 
 
 def build_nodes(run: Run) -> Report:
