@@ -15,10 +15,10 @@ import posixpath
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import batched, chain, groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -39,6 +39,7 @@ NO_URL = "about:blank"
 
 _GZIP = 16 + zlib.MAX_WBITS
 _ROWS_PER_BATCH = 256
+_PAYLOAD_BYTES_PER_BATCH = 2**24
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f]")
 
 _LONG, _STRING = pa.int64(), pa.string()
@@ -57,6 +58,21 @@ _RECORDS = pa.schema(
 )
 
 
+def in_batches(
+    records: Iterable[dict], payload_bytes: int = _PAYLOAD_BYTES_PER_BATCH
+) -> Iterator[list[dict]]:
+    """Cut records into short lists that hold under ``payload_bytes``, beside their last record."""
+    batch, size = [], 0
+    for record in records:
+        batch.append(record)
+        size += len(record.get("payload") or b"")
+        if len(batch) == _ROWS_PER_BATCH or size >= payload_bytes:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
+
+
 def _map_rows(table: DataFrame, work, schema: pa.Schema) -> DataFrame:
     """Stream each partition through ``work``, which takes and yields rows as dictionaries."""
 
@@ -67,8 +83,8 @@ def _map_rows(table: DataFrame, work, schema: pa.Schema) -> DataFrame:
             for first in range(0, batch.num_rows, _ROWS_PER_BATCH)
             for row in batch.slice(first, _ROWS_PER_BATCH).to_pylist()
         )
-        for made in batched(work(taken), _ROWS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(list(made), schema)
+        for made in in_batches(work(taken)):
+            yield pa.RecordBatch.from_pylist(made, schema)
 
     return tasks.map_partitions(table, run, from_arrow_schema(schema))
 
@@ -241,7 +257,8 @@ def read_index(normalized: DataFrame) -> DataFrame:
 
 
 def _whole_number(text: str | None) -> int | None:
-    return int(text) if text and re.fullmatch(r"-?\d{1,19}", text) else None
+    is_long = text and re.fullmatch(r"-?\d{1,19}", text) and -(2**63) <= int(text) < 2**63
+    return int(text) if is_long else None
 
 
 def _parse_record(member: bytes) -> dict:
@@ -281,7 +298,8 @@ def read_records(index: DataFrame, split_bytes: int = 2**22) -> DataFrame:
     Archives are dealt out in stretches of ``split_bytes``, so a large one is read by many tasks.
     Returns ``record_id, record_type, url, date, payload_digest, page_id, refers_to,
     payload_bytes, payload``. Digest and size are measured on the payload that was read. A revisit
-    has a null payload, and the digest and size of the page that it ``refers_to``.
+    has a null payload, and the digest and size of the page that it ``refers_to``. An id or a
+    revisit's size is null if its header holds no 64-bit integer.
     """
     stretch = F.floor(F.col("offset") / split_bytes)
     wanted = (

@@ -101,6 +101,22 @@ def test_any_layout_becomes_one_member_per_record(spark, tmp_path):
     assert rows_of(warc.read_records(wanted), "payload") == [(prose(299, 200).encode(),)] * 3
 
 
+def test_large_payloads_make_short_batches():
+    records = [{"payload": b"x" * size} for size in (4, 5, 1, 30, 2)] + [{"payload": None}] * 300
+    batches = list(warc.in_batches(records, payload_bytes=10))
+    assert [len(batch) for batch in batches] == [3, 1, 256, 45]
+    assert sum(batches, []) == records
+
+
+def test_header_numbers_beyond_64_bits_are_null(spark, tmp_path):
+    ids = [-(2**63), 2**63 - 1, 2**63, "seven"]
+    records = (f"WARC/1.1\r\nPage-ID: {one}\r\nContent-Length: 0\r\n\r\n\r\n\r\n" for one in ids)
+    folder = write_files(tmp_path / "sources", {"ids.warc": "".join(records).encode()})
+    listed = frame(spark, [(f"{folder}/ids.warc",)], "path string")
+    index = warc.read_index(warc.normalize_archives(listed, str(tmp_path / "out")))
+    assert rows_of(warc.read_records(index), "page_id") == [(ids[0],), (ids[1],), (None,), (None,)]
+
+
 def test_no_rows(spark, tmp_path):
     written, records = _round_trip(corpus(spark, [], SCHEMA), tmp_path)
     assert written.count() == records.count() == 0
