@@ -1,38 +1,63 @@
 """From raw documents to token files for training.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder,
-which also holds the ``labels`` and the ``benchmark``. All stages but the last return documents.
+which also holds the ``labels`` and the ``benchmark``. All stages but the last return documents,
+with every column that they were given, whatever its name. Texts of any length are read whole, and
+no rows give no rows.
+
+To run it as a job: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from genestrata.llm import decontamination, mixing, queries, simhash
-from genestrata.llm.tables import read_table
+from genestrata import build_session, filesystem
+from genestrata.llm import decontamination, mixing, queries, simhash, stages
+from genestrata.llm.tables import read_table, table_path
 from genestrata.llm.tasks import run_job
 from genestrata.operators.scratch import scratch_folder
 
+INPUT_TABLES = ("documents", "labels", "benchmark")
+TOKENS = "tokens"
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    A null text is scored as an empty one. Rows with a null or repeated id are each judged by
+    their text, and a score equal to the threshold stays. If no document has a label, all stay.
+    """
     model = queries.load_quality_model(spark, docs, sf_dir)
     return model.keep_good(docs, queries.QUALITY_THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that SimHash links."""
+    """Keep the first document of each group that SimHash links.
+
+    Null and blank texts form one group, and so do repeated rows. Null ids come last, and ties go
+    by a hash of the text.
+    """
     return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.SIMHASH_RADIUS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Null and empty texts stay. Rows with a null or repeated id are each judged by their text.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     return decontamination.drop_contaminated(docs, benchmark, queries.BENCHMARK_WINDOW_WORDS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until each source has its weight. Repeats keep their id."""
+    """Drop and repeat documents until each source has its weight. Repeats keep their id.
+
+    Null and blank texts have no words to take, so they go. The null source is a source like any
+    other, and rows with a null or repeated id count each.
+    """
     weights = mixing.cyclic_weights(docs, queries.SOURCE_WEIGHT_CYCLE)
     return mixing.mixed_documents(docs, weights, queries.MIX)
 
@@ -40,7 +65,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Write the token files, and report ``doc_id, start, n_tokens, ids_crc32`` from them."""
+    """Write the token files, and report ``doc_id, start, n_tokens, ids_crc32`` from them.
+
+    A null or empty text is just the end id. Rows that share an id are all written, ordered by a
+    hash of their text, and null ids come last.
+    """
     return queries.token_report(docs, folder)
 
 
@@ -64,3 +93,38 @@ def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> Da
     for stage in (*filters, last):
         docs = run_job(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def run_resumable(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, stages.Finished]:
+    """``run`` with each stage's result kept below ``folder``, and given by the stage's name.
+
+    Called again, it skips the stages that finished, unless an input table or a setting has
+    changed since. The token files lie in ``tokens`` in the last stage's folder.
+    """
+
+    def filtering(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> stages.Step:
+        return lambda docs, _: stage(spark, docs, sf_dir)
+
+    def writing(docs: DataFrame, own_folder: str) -> DataFrame:
+        return last(spark, docs, sf_dir, folder=filesystem.join(own_folder, TOKENS))
+
+    *filters, (last_name, last) = STAGES
+    steps = [*((name, filtering(stage)) for name, stage in filters), (last_name, writing)]
+    inputs = [table_path(spark, sf_dir, name) for name in INPUT_TABLES]
+    origin = stages.inputs_id(spark, inputs, queries.SETTINGS)
+    return stages.resume(read_table(spark, sf_dir, "documents"), steps, folder, origin)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's number of rows and its folder."""
+    parser = argparse.ArgumentParser(description="From raw documents to token files for training.")
+    parser.add_argument("data_dir", help=f"the folder of the tables {', '.join(INPUT_TABLES)}")
+    parser.add_argument("output_dir", help="a folder that all executors share")
+    given = parser.parse_args(arguments)
+    for name, stage in run_resumable(build_session(), given.data_dir, given.output_dir).items():
+        state = "reused" if stage.is_reused else "done"
+        print(f"{name}: {state}, {stage.rows.count()} rows in {stage.folder}")
+
+
+if __name__ == "__main__":
+    main()

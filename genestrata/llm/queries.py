@@ -29,6 +29,18 @@ QUALITY_THRESHOLD = 0.5
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 
+# Stored results are reused only while all of these are unchanged.
+SETTINGS = (
+    SHINGLE_WORDS,
+    SIMHASH_RADIUS,
+    BENCHMARK_WINDOW_WORDS,
+    SOURCE_WEIGHT_CYCLE,
+    MIX,
+    QUALITY_THRESHOLD,
+    TOKENIZER_FILE,
+    END_ID,
+)
+
 
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds

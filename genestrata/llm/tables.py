@@ -9,11 +9,17 @@ from genestrata.operators.partitioning import spread
 _TRIVIAL_BYTES = 2 * 2**20
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table. A small one in few files is dealt out, or its work would keep one core busy."""
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where a table lies. Fails if there is none."""
     path = filesystem.join(folder, f"{name}.parquet")
     if not filesystem.exists(spark, path):
         raise MissingInputError(f"there is no table at {path}")
+    return path
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table. A small one in few files is dealt out, or its work would keep one core busy."""
+    path = table_path(spark, folder, name)
     table, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
     size, files = filesystem.usage(spark, path)
     return spread(table, size) if files < cores and size > _TRIVIAL_BYTES else table

@@ -36,6 +36,12 @@ def run_job(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
         return materialize_scoped(spark, build)
 
 
+def run_into(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> None:
+    """``run_job`` with the result in the new ``folder``, where it outlasts the application."""
+    with configured(spark, _JOB_SETTINGS), scratch_scope(spark):
+        build().write.parquet(folder)
+
+
 def run_writer(spark: SparkSession, folder: str, write: Callable[[], DataFrame]) -> DataFrame:
     """``run_job`` for one that writes files to ``folder``. Its result stays as their listing."""
     with configured(spark, _JOB_SETTINGS), scratch_scope(spark):

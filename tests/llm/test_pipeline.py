@@ -49,6 +49,21 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, monkeypatch, data_di
         assert read_token_files(files).count() == len(mixed)
 
 
+def test_the_command_keeps_every_stage_for_a_second_run(spark, tmp_path, capsys):
+    folders = [data_folder("sf0.001"), str(tmp_path)]
+    corpus_pipeline.main(folders)
+    finished = corpus_pipeline.run_resumable(spark, *folders)
+    assert list(finished) == [name for name, _ in corpus_pipeline.STAGES]
+    assert all(stage.is_reused for stage in finished.values())
+    assert capsys.readouterr().out.splitlines() == [
+        f"{name}: done, {stage.rows.count()} rows in {stage.folder}"
+        for name, stage in finished.items()
+    ]
+    *_, mixed, written = finished.values()
+    tokens = read_token_files(read_listing(spark, f"{written.folder}/{corpus_pipeline.TOKENS}"))
+    assert rows_of(tokens, "doc_id") == rows_of(mixed.rows, "doc_id") != []
+
+
 def test_stages_take_odd_rows_and_empty_tables(spark):
     folder = data_folder("sf0.001")
     odd = [
