@@ -42,16 +42,11 @@ def _resolve_genes(run: Run, studies: DataFrame) -> tuple[DataFrame, Report]:
     return resolution.resolved(looked_up), counts
 
 
-def _read_links(run: Run) -> tuple[DataFrame, int]:
-    records = run.raw.read(PROTEIN_LINKS)
-    return records, records.count()
-
-
 def build_edges(run: Run) -> Report:
     """Overwrite the gold edge table from the silver study table and the protein answers."""
     settings, studies = run.settings, run.lake.read(STUDIES, ["geneid", "symbol"])
     (genes, gene_counts), (records, raw_edges) = concurrently(
-        run.lake.spark, partial(_resolve_genes, run, studies), partial(_read_links, run)
+        run.lake.spark, partial(_resolve_genes, run, studies), run.raw.read_counted_links
     )
     confident = links.confident_links(records, settings.taxon, settings.required_score)
     rows = edges.gene_edges(links.best_per_pair(confident), genes, settings.include_neighbors)

@@ -77,6 +77,11 @@ class RawFiles:
         subfolder, _ = LAYOUT[schemas.ATLAS_MATRIX_LINES]
         return read_matrix_lines(self.spark, filesystem.join(self.folder, subfolder), accessions)
 
+    def read_counted_links(self) -> tuple[DataFrame, int]:
+        """The interaction records, and how many there are."""
+        subfolder, _ = LAYOUT[schemas.PROTEIN_LINKS]
+        return json_answers.read_counted_links(self.spark, filesystem.join(self.folder, subfolder))
+
 
 @dataclass(frozen=True)
 class WithLake:

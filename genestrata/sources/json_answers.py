@@ -45,11 +45,11 @@ def _file_stem() -> Column:
 
 
 def _parse_files(
-    spark: SparkSession, folder: str, parse: Callable[[DataFrame], DataFrame], counted: Column
-) -> tuple[DataFrame, int]:
+    spark: SparkSession, folder: str, parse: Callable[[DataFrame], DataFrame], **summed: Column
+) -> tuple[DataFrame, dict[str, int]]:
     """Store what ``parse`` makes of the ``file_name, fetched_at, text`` of every JSON file.
 
-    Also returns how many of its rows are ``counted``.
+    Also returns the total of each ``summed`` column, measured in the same pass.
     """
     texts = spark.read.text(require_folder(spark, folder), wholetext=True, pathGlobFilter="*.json")
     texts = texts.where(~F.col("_metadata.file_name").contains(":")).select(
@@ -57,25 +57,27 @@ def _parse_files(
         F.col("_metadata.file_modification_time").alias("fetched_at"),
         F.expr(r"if(startswith(value, '\uFEFF'), substr(value, 2), value) AS text"),
     )
-    measures = {"count": F.count_if(counted), "names": F.to_json(F.collect_list("file_name"))}
+    measures = {name: F.sum(value.cast("long")) for name, value in summed.items()}
+    measures["names"] = F.to_json(F.collect_list("file_name"))
     parsed, seen = materialize_measured(parse(texts), **measures)
+    totals = {name: seen[name] or 0 for name in summed}
     skipped = matching_names(spark, folder, "*.json").difference(json.loads(seen["names"]))
     if not skipped:
-        return parsed, seen["count"]
+        return parsed, totals
     text = F.expr("listagg(line, '\\n') WITHIN GROUP (ORDER BY line_no) AS text")
     files = read_skipped(spark, folder, skipped).groupBy("file_name")
     others = parse(files.agg(F.max("landed_at").alias("fetched_at"), text))
     others, also_seen = materialize_measured(others, **measures)
-    return parsed.union(others), seen["count"] + also_seen["count"]
+    return parsed.union(others), {name: totals[name] + (also_seen[name] or 0) for name in summed}
 
 
 def _read_objects(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """A damaged page or description would drop experiments unnoticed, so it fails the job."""
     content = F.from_json("text", schema, {"mode": "FAILFAST"}).alias("content")
-    objects, empty = _parse_files(
-        spark, folder, lambda texts: texts.select("file_name", content), F.isnull("content")
+    objects, totals = _parse_files(
+        spark, folder, lambda texts: texts.select("file_name", content), empty=F.isnull("content")
     )
-    if empty:
+    if empty := totals["empty"]:
         raise MissingInputError(f"{empty} JSON files in {folder} are empty")
     return objects.select("file_name", "content.*")
 
@@ -127,6 +129,21 @@ def _judged(texts: DataFrame, fields: Iterable[str]) -> DataFrame:
     )
 
 
+def _counted_answers(
+    spark: SparkSession, folder: str, fields: Iterable[str]
+) -> tuple[DataFrame, int]:
+    """``read_answers``, and the number of records in all of them."""
+    is_corrupt, judge = F.col("status") != "ok", partial(_judged, fields=fields)
+    answers, totals = _parse_files(
+        spark, folder, judge, corrupt=is_corrupt, records=F.array_size("records")
+    )
+    if corrupt := totals["corrupt"]:
+        examples = answers.where(is_corrupt).select("file_name").take(_NAMES_IN_WARNING)
+        names = ", ".join(row.file_name for row in examples)
+        logger.warning("Skipped %d corrupt answers in %s, such as %s", corrupt, folder, names)
+    return answers, totals["records"]
+
+
 def read_answers(spark: SparkSession, folder: str, fields: Iterable[str]) -> DataFrame:
     """Every ``*.json`` file, even if empty: ``file_name, fetched_at, status, text, records``.
 
@@ -134,13 +151,7 @@ def read_answers(spark: SparkSession, folder: str, fields: Iterable[str]) -> Dat
     others keep their text and are logged. Every field is read as text, because the service sends
     numbers both bare and quoted. ``fetched_at`` is the time at which the file was last changed.
     """
-    is_corrupt = F.col("status") != "ok"
-    answers, corrupt = _parse_files(spark, folder, partial(_judged, fields=fields), is_corrupt)
-    if corrupt:
-        examples = answers.where(is_corrupt).select("file_name").take(_NAMES_IN_WARNING)
-        names = ", ".join(row.file_name for row in examples)
-        logger.warning("Skipped %d corrupt answers in %s, such as %s", corrupt, folder, names)
-    return answers
+    return _counted_answers(spark, folder, fields)[0]
 
 
 def record_columns(fields: Mapping[str, str]) -> list[Column]:
@@ -150,24 +161,30 @@ def record_columns(fields: Mapping[str, str]) -> list[Column]:
 
 def _read_records(
     spark: SparkSession, folder: str, fields: Mapping[str, str], sequence: str
-) -> DataFrame:
+) -> tuple[DataFrame, int]:
     """Flatten answers in the order received: by file name, ``9`` before ``10``, then by place."""
-    answers = read_answers(spark, folder, fields)
+    answers, count = _counted_answers(spark, folder, fields)
     # Only the names are sorted to number the answers; their records stay where they are.
     received = [F.length("file_name"), "file_name"]
     numbered = answers.join(with_place(answers[["file_name"]], received, "answer_no"), "file_name")
-    return numbered.select("*", F.posexplode("records").alias("place", "record")).select(
+    records = numbered.select("*", F.posexplode("records").alias("place", "record")).select(
         (F.shiftleft(F.col("answer_no") - 1, 31) + F.col("place") + 1).alias(sequence),
         *record_columns(fields),
         "fetched_at",
     )
+    return records, count
 
 
 def read_id_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Read the answers to gene lookups. Files that are not JSON arrays are skipped and logged."""
-    return _read_records(spark, folder, HIT_FIELDS, "hit_seq").drop("fetched_at")
+    return _read_records(spark, folder, HIT_FIELDS, "hit_seq")[0].drop("fetched_at")
+
+
+def read_counted_links(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
+    """``read_links``, and the number of records, which is known from parsing them."""
+    return _read_records(spark, folder, LINK_FIELDS, "link_seq")
 
 
 def read_links(spark: SparkSession, folder: str) -> DataFrame:
     """Read interaction records. Files that are not JSON arrays are skipped and logged."""
-    return _read_records(spark, folder, LINK_FIELDS, "link_seq")
+    return read_counted_links(spark, folder)[0]

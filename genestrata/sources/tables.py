@@ -45,3 +45,8 @@ class RawTables:
     def read_matrices(self, accessions: Collection[str]) -> DataFrame:
         """The lines of these expression matrices. The filter reaches the scan."""
         return self.read(schemas.ATLAS_MATRIX_LINES).where(is_among("accession", accessions))
+
+    def read_counted_links(self) -> tuple[DataFrame, int]:
+        """The interaction records, and how many there are."""
+        records = self.read(schemas.PROTEIN_LINKS)
+        return records, records.count()

@@ -97,6 +97,13 @@ def test_answers_keep_their_order_and_corrupt_ones_are_skipped(spark, tmp_path,
     assert "Skipped 2 corrupt answers" in caplog.text
 
 
+def test_links_are_counted_while_they_are_parsed(spark, tmp_path):
+    files = {"1.json": "[{}, {}]", "_2.json": "[{}]", "3.json": "[]", "4.json": "[{", "5.json": ""}
+    for name, answers, size in (("some", files, 3), ("none", {"1.json": "{}"}, 0)):
+        links, count = json_answers.read_counted_links(spark, write_files(tmp_path / name, answers))
+        assert count == links.count() == size
+
+
 def test_visits_are_read_by_column_name(spark, tmp_path):
     text = "sex,participant_id,collection_date,age\nf,7,2025-01-02,old\n"
     folder = write_files(tmp_path, {"clinical/site.csv": text})
