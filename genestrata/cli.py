@@ -120,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run)
     run.add_argument("--lake", required=True, help="folder for the layers")
     run.add_argument("--tasks", nargs="+", choices=TASKS, default=list(CORE_TASKS))
+    run.add_argument("--csv-files", help="raw files to ingest, such as 'NOS*.csv'; by default all")
     run.add_argument("--max-experiments", type=int, help="search hits to ingest; by default all")
     run.add_argument("--max-cells-per-experiment", type=int, help="by default all")
     run.add_argument("--match-null-ids", action=switch, help="pair up rows without a gene id")

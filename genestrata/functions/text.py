@@ -53,6 +53,11 @@ def is_among(column: str, values: Iterable[str]) -> Column:
     return F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
 
 
+def matches_glob(column: str, glob: str) -> Column:
+    """Whether a name fits ``glob``, in which ``*`` is any text and all else stands for itself."""
+    return F.col(column).like(re.sub(r"[\\%_]", r"\\\g<0>", glob).replace("*", "%"))
+
+
 def _any_of(words: Iterable[str]) -> str:
     return "|".join(re.escape(word) for word in words)
 

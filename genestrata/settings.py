@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 DEFAULT_MAX_EXPERIMENTS = 20
 DEFAULT_MAX_CELLS_PER_EXPERIMENT = 5000
 
+ALL_CSV_FILES = "*.csv"
 HUMAN_TAXON = 9606
 MEDIUM_CONFIDENCE = 400
 
@@ -30,6 +31,7 @@ class Settings:
         required_score: The least combined score of an interaction, from 0 to 1000.
         match_null_ids: Whether study and panel rows without a gene id pair up as nodes.
         include_neighbors: Whether gold edges may lead to proteins of genes not studied.
+        csv_files: The raw CSV files to ingest; ``*`` is any text. Bronze keeps the others as is.
         multiline_csv: Whether a quoted CSV cell may hold line breaks.
         strict: Fail, instead of warn, when cleaning leaves a file or table without rows.
     """
@@ -43,6 +45,7 @@ class Settings:
     required_score: int = MEDIUM_CONFIDENCE
     match_null_ids: bool = True
     include_neighbors: bool = False
+    csv_files: str = ALL_CSV_FILES
     multiline_csv: bool = False
     strict: bool = False
 
@@ -53,6 +56,8 @@ class Settings:
                 raise ValueError(f"{name} must be at least 1, or None for no limit; got {limit}")
         if not 0 <= self.required_score <= 1000:
             raise ValueError(f"required_score must lie from 0 to 1000; got {self.required_score}")
+        if not self.csv_files.endswith(".csv"):
+            raise ValueError(f"csv_files must end in .csv; got {self.csv_files!r}")
 
     def capped(
         self,

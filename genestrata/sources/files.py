@@ -9,15 +9,16 @@ from pyspark.sql.types import StructType
 
 from genestrata import filesystem
 from genestrata.operators.cleaning import conform
+from genestrata.settings import ALL_CSV_FILES
 from genestrata.sources import json_answers, schemas
 from genestrata.sources.lake import Lake
 from genestrata.sources.tables import RawTables
 from genestrata.sources.text_files import read_lines, require_folder
 
 
-def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of every ``*.csv`` file."""
-    return read_lines(spark, folder, "*.csv")
+def read_csv_lines(spark: SparkSession, folder: str, glob: str = ALL_CSV_FILES) -> DataFrame:
+    """The lines of every ``*.csv`` file, or of those that match ``glob``."""
+    return read_lines(spark, folder, glob)
 
 
 def read_matrix_lines(
@@ -72,6 +73,11 @@ class RawFiles:
         subfolder, reader = LAYOUT[name]
         return reader(self.spark, filesystem.join(self.folder, subfolder))
 
+    def read_csv_files(self, glob: str) -> DataFrame:
+        """The lines of the CSV files that match ``glob``. No other file is opened."""
+        subfolder, _ = LAYOUT[schemas.GEO_CSV_LINES]
+        return read_csv_lines(self.spark, filesystem.join(self.folder, subfolder), glob)
+
     def read_matrices(self, accessions: Collection[str]) -> DataFrame:
         """The lines of these expression matrices. No other file is opened."""
         subfolder, _ = LAYOUT[schemas.ATLAS_MATRIX_LINES]

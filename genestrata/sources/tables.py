@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from genestrata import filesystem
 from genestrata.errors import MissingInputError
-from genestrata.functions.text import is_among
+from genestrata.functions.text import is_among, matches_glob
 from genestrata.operators.partitioning import spread
 from genestrata.sources import schemas
 
@@ -42,6 +42,10 @@ class RawTables:
         """The raw input ``name``, one of the keys of ``schemas.SCHEMAS``."""
         return read_table(self.spark, self.folder, name)
 
+    def read_csv_files(self, glob: str) -> DataFrame:
+        """The lines of the CSV files that match ``glob``. A simple one reaches the scan."""
+        return self.read(schemas.GEO_CSV_LINES).where(matches_glob("file_name", glob))
+
     def read_matrices(self, accessions: Collection[str]) -> DataFrame:
         """The lines of these expression matrices. The filter reaches the scan."""
         return self.read(schemas.ATLAS_MATRIX_LINES).where(is_among("accession", accessions))

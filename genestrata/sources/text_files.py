@@ -9,7 +9,6 @@ import io
 import json
 import re
 from collections.abc import Collection, Iterator
-from fnmatch import fnmatchcase
 from functools import reduce
 from itertools import batched
 from operator import or_
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 
 from genestrata import filesystem
 from genestrata.errors import MissingInputError
-from genestrata.functions.text import is_among
+from genestrata.functions.text import is_among, matches_glob
 from genestrata.operators.blocks import runs_on_executors
 from genestrata.operators.ordered import PLACE, SPAN, span_shifts
 from genestrata.operators.partitioning import spread
@@ -44,7 +43,8 @@ def require_folder(spark: SparkSession, folder: str) -> str:
 def matching_names(spark: SparkSession, folder: str, *globs: str) -> set[str]:
     """The names in ``folder`` that match one of ``globs``, whatever they start with."""
     names = filesystem.list_names(spark, require_folder(spark, folder))
-    return {name for name in names if any(fnmatchcase(name, glob) for glob in globs)}
+    pattern = "|".join(".*".join(map(re.escape, glob.split("*"))) for glob in globs)
+    return set(filter(re.compile(pattern, re.DOTALL).fullmatch, names))
 
 
 def decoded_file_name(name: Column | str = "_metadata.file_name") -> Column:
@@ -56,7 +56,8 @@ def _scan(spark: SparkSession, folder: str, globs: Collection[str]) -> DataFrame
     """The lines of the files that Spark can open and whose ``path`` may match one of ``globs``."""
     line, path = F.make_valid_utf8("value"), F.col("_metadata.file_path")
     line = F.when(F.col("value").endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    endings = (glob.rpartition("*")[2] for glob in globs)
+    # Paths are percent-encoded, so only a glob's last plain characters can be compared.
+    endings = (re.search(r"[A-Za-z0-9._-]*\Z", glob)[0] for glob in globs)
     may_match = reduce(or_, (path.endswith(end) | path.contains(f"{end}/") for end in endings))
     files = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     return files.where(may_match & ~F.col("_metadata.file_name").contains(":")).select(
@@ -116,9 +117,10 @@ def read_lines(
 ) -> DataFrame:
     """Read the files that match ``globs`` as ``file_name, line_no, line, landed_at``.
 
-    Every file of the folder's listing is read, or ``only`` those named. An empty one gives one
-    empty line, so that it leaves a trace. Lines end at a line feed and lose one carriage return
-    before it. Invalid UTF-8 becomes U+FFFD, and ``landed_at`` is the time of the last change.
+    In a glob, ``*`` is any text and all else stands for itself. Every matching file of the folder's
+    listing is read, or ``only`` those named, and no other is opened. An empty one gives one empty
+    line, so that it leaves a trace. Lines end at a line feed and lose one carriage return before
+    it. Invalid UTF-8 becomes U+FFFD, and ``landed_at`` is the time of the last change.
 
     Plain files are read in parallel splits. Compressed files cannot be split, so a large one is
     best landed as a folder of chunks, each named by its first line: ``a.soft.gz/500001.gz``.
@@ -126,6 +128,10 @@ def read_lines(
     """
     folder, globs = str(folder), globs or ("*",)
     names, scan = matching_names(spark, folder, *globs), _scan(spark, folder, globs)
+    is_wanted = reduce(or_, (matches_glob("file_name", glob) for glob in globs))
+    # The scan goes by endings alone, which spares it the decoding of names where those suffice.
+    if any(glob.rfind("*") != 0 for glob in globs):
+        scan = _with_names(scan, folder).where(is_wanted).select(*scan.columns)
     if only is not None:
         names = names.intersection(only)
         scan = _with_names(scan, folder).where(is_among("file_name", names)).select(*scan.columns)
@@ -135,9 +141,7 @@ def read_lines(
     )
     unnumbered = F.raise_error(F.format_string("chunk not named by its first line: %s", "chunk"))
     first_line = F.coalesce(F.substring_index("chunk", ".", 1).try_cast("bigint"), unnumbered)
-    pattern = "|".join(".*".join(map(re.escape, glob.split("*"))) for glob in globs)
-    splits = _with_names(span_shifts(lines, ["path"]), folder)
-    splits = with_computed(splits, wanted=F.col("file_name").rlike(rf"(?s)\A(?:{pattern})\z"))
+    splits = with_computed(_with_names(span_shifts(lines, ["path"]), folder), wanted=is_wanted)
     splits, seen = materialize_measured(
         splits.where("wanted").withColumn("shift", F.col("shift") + first_line - 1),
         names=F.to_json(F.collect_set("file_name")),

@@ -14,8 +14,8 @@ from genestrata.operators.partitioning import by_source, spread
 from genestrata.operators.scratch import materialize, materialize_measured
 from genestrata.plans.context import Report, Run
 from genestrata.session import concurrently
+from genestrata.settings import ALL_CSV_FILES
 from genestrata.sources.files import RawFiles
-from genestrata.sources.schemas import GEO_CSV_LINES
 from genestrata.studies import bronze, csv_tables, multiline, nodes, quality, silver
 
 logger = logging.getLogger(__name__)
@@ -28,17 +28,18 @@ QUARANTINE = "quarantine_geo_lines"
 CSV_TABLES = "export_geo_tables"
 
 
-def _read_records(run: Run) -> DataFrame:
-    lines = run.raw.read(GEO_CSV_LINES)
+def _read_records(run: Run, glob: str = ALL_CSV_FILES) -> DataFrame:
+    lines = run.raw.read_csv_files(glob)
     return materialize(multiline.join_records(lines)) if run.settings.multiline_csv else lines
 
 
 def ingest_csv_files(run: Run) -> Report:
     """Write one bronze output per raw CSV file. The outputs of files not in this run stay."""
-    lines = _read_records(run)
+    glob = run.settings.csv_files
+    lines = _read_records(run, glob)
     headers, seen = materialize_measured(bronze.file_headers(lines), files=F.count("*"))
     if not seen["files"]:
-        raise MissingInputError(f"there is no raw CSV file in {run.raw.folder}")
+        raise MissingInputError(f"there is no raw CSV file named {glob} in {run.raw.folder}")
     # Lines from files are grouped already. Others are shuffled now, while they are smallest.
     if run.settings.multiline_csv or not isinstance(run.raw, RawFiles):
         lines = by_source(lines, "file_name")

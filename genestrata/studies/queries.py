@@ -26,6 +26,7 @@ from genestrata.studies import (
     nodes,
     quality,
     recovery,
+    routing,
     silver,
 )
 
@@ -89,13 +90,15 @@ def bronze_csv_export(
 
 
 def silver_study_genes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Run the jobs up to the silver study table and return it."""
-    return build_table(Run.temporary(spark, data_dir), jobs.STUDIES)
+    """Run the jobs from the study files to their silver table, and return it."""
+    settings = replace(QUERY_SETTINGS, csv_files=routing.STUDY_FILES)
+    return build_table(Run.temporary(spark, data_dir, settings), jobs.STUDIES)
 
 
 def silver_gene_panel(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Run the jobs up to the silver panel table and return it."""
-    return build_table(Run.temporary(spark, data_dir), jobs.PANELS)
+    """Run the jobs from the panel files to their silver table, and return it."""
+    settings = replace(QUERY_SETTINGS, csv_files=routing.PANEL_FILES)
+    return build_table(Run.temporary(spark, data_dir, settings), jobs.PANELS)
 
 
 def gold_gene_nodes(spark: SparkSession, data_dir: DataDir) -> DataFrame:

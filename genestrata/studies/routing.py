@@ -7,6 +7,10 @@ from genestrata.functions.text import as_column
 
 BRONZE_PREFIX = "bronze_"
 
+# No other raw files can reach the study table and the panel table.
+STUDY_FILES = "GSE*.csv"
+PANEL_FILES = "NOS*.csv"
+
 
 def is_csv(file_name: Column | str) -> Column:
     """Whether the file is ingested at all."""

@@ -12,7 +12,7 @@ from pathlib import Path
 
 import pytest
 
-from genestrata import EmptyResultError, cli
+from genestrata import EmptyResultError, MissingInputError, cli
 from genestrata.catalog import QUERIES
 from genestrata.network import jobs as network_jobs
 from genestrata.operators import ordered
@@ -20,11 +20,12 @@ from genestrata.plans import medallion
 from genestrata.plans.context import Run
 from genestrata.samples.sheets import clean_sheets
 from genestrata.settings import QUERY_SETTINGS
+from genestrata.sources.files import open_raw
 from genestrata.sources.schemas import GEO_CSV_LINES
 from genestrata.studies import csv_tables, jobs
 from genestrata.studies.multiline import join_records
 from tests.examples import STAMP
-from tests.support import frame, numbered, raw_frame, rows_of, write_files, write_tables
+from tests.support import final_plan, frame, numbered, raw_frame, rows_of, write_files, write_tables
 
 
 def export(run: Run) -> list[tuple]:
@@ -46,6 +47,39 @@ def test_records_are_joined_as_a_sequential_reader_joins_them(spark, monkeypatch
     assert all(files[name][first - 1] == line.split("\n")[0] for name, first, line in joined)
 
 
+def test_ingesting_some_files_leaves_the_other_bronze_outputs(spark, tmp_path):
+    data, lake = str(tmp_path / "data"), str(tmp_path / "lake")
+    command = ["run", "--data", data, "--lake", lake, "--tasks", jobs.BRONZE]
+    for cell, options in (("old", []), ("new", ["--csv-files", "NOS*.csv"])):
+        write_files(Path(data), {f"geo/{stem}.csv": f"h\n{cell}" for stem in ("GSE1", "NOS1")})
+        assert cli.main([*command, *options]) == 0
+    run = Run.open(spark, data, lake, replace(QUERY_SETTINGS, csv_files="GPL*.csv"))
+    stored = run.lake.read(jobs.BRONZE).where("status = 'data'")
+    assert rows_of(stored, "bronze_source_file", "cells") == [
+        ("bronze_GSE1.csv", ["old"]),
+        ("bronze_NOS1.csv", ["new"]),
+    ]
+    with pytest.raises(MissingInputError, match="named GPL"):
+        jobs.ingest_csv_files(run)
+
+
+def test_files_and_tables_agree_that_only_a_star_is_special(spark, tmp_path):
+    wanted = ["_[1]% a?.csv", "_[1]x% a?.csv"], ["a_b c.csv"]
+    names = [*wanted[0], *wanted[1], "_1% ab.csv", "x[1]% a?.csv", "aab c.csv", "xa_b c.csv"]
+    files = write_files(tmp_path / "files", {f"geo/{name}": "h" for name in names})
+    tables = write_tables(tmp_path, geo_csv_lines=numbered(dict.fromkeys(names, ["h"])))
+    for folder in (files, tables):
+        for glob, chosen in zip(("_[1]*% a?.csv", "a_b c.csv"), wanted):
+            lines = open_raw(spark, folder).read_csv_files(glob)
+            assert rows_of(lines, "file_name", "line") == [(name, "h") for name in chosen]
+
+
+def test_the_choice_of_files_reaches_the_scan(spark, set_conf, example_dir):
+    set_conf({"spark.sql.maxMetadataStringLength": "1000"})
+    lines = open_raw(spark, example_dir).read_csv_files("NOS*.csv")
+    assert "StringStartsWith(file_name,NOS)" in final_plan(lines)
+
+
 def test_quoted_line_breaks_reach_bronze_silver_and_the_csv_tables(spark, tmp_path):
     text = 'GeneID,Description,ingested_at\n1,"two\n\nlines",old\n2,NA\n'
     folder = write_files(tmp_path, {"geo/GSE1.csv": text})
