@@ -23,26 +23,33 @@ def _without_dot_segments(path: Column) -> Column:
     return F.aggregate(F.split(path, "(?=/)"), F.lit(""), _walk)
 
 
+def _parts(address: Column | str) -> list[Column]:
+    return [F.regexp_extract(address, _PARTS, group) for group in range(1, 6)]
+
+
 def resolve_url(address: Column | str, base: str) -> Column:
     """``address`` resolved against the absolute address ``base``. Nothing is escaped."""
-    base_scheme, base_authority, base_path, base_query, _ = re.match(_PARTS, base).groups("")
-    if not (base_scheme and base_authority):
+    if not all(re.match(_PARTS, base).group(1, 2)):
         raise ValueError(f"the base address needs a scheme and a host; got {base!r}")
-    base_folder = base_path.rpartition("/")[0] + "/"
+    return resolve_against(address, F.lit(base))
 
-    scheme, authority, path, query, fragment = (
-        F.regexp_extract(address, _PARTS, group) for group in range(1, 6)
-    )
+
+def resolve_against(address: Column | str, base: Column) -> Column:
+    """``resolve_url`` for a ``base`` that differs from row to row."""
+    base_scheme, base_authority, base_path, base_query, _ = _parts(base)
+    base_folder = F.regexp_extract(base_path, r"(?s)\A(.*)/", 1)
+
+    scheme, authority, path, query, fragment = _parts(address)
     own_origin = F.concat(scheme, authority)
     origin = (
         F.when(scheme != "", own_origin)
-        .when(authority != "", F.concat(F.lit(base_scheme), authority))
-        .otherwise(base_scheme + base_authority)
+        .when(authority != "", F.concat(base_scheme, authority))
+        .otherwise(F.concat(base_scheme, base_authority))
     )
     full_path = (
         F.when((own_origin != "") | path.startswith("/"), path)
         .when(path == "", base_path)
-        .otherwise(F.concat(F.lit(base_folder), path))
+        .otherwise(F.concat(base_folder, F.lit("/"), path))
     )
     full_query = F.when(F.concat(own_origin, path, query) == "", base_query).otherwise(query)
     return F.concat(origin, _without_dot_segments(full_path), full_query, fragment)

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from genestrata import build_session
 from tests import examples
@@ -58,6 +58,19 @@ def many_partitions(set_conf: Callable[[dict[str, str]], None]) -> None:
     )
 
 
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """Every table that is written as Parquet during a test."""
+    tables, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **kwargs):
+        tables.append(writer._df)
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return tables
+
+
 @pytest.fixture(scope="session")
 def example_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     """A data folder with the hand-made example tables."""

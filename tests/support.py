@@ -94,10 +94,15 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     assert_same_table(result.toArrow(), run_sql(sql, folder))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan of ``rows``."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(result: DataFrame) -> str:
     """Run ``result`` and return its physical plan as adaptive execution left it."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString()
+    return plan_of(result)
 
 
 def write_files(folder: Path, files: Mapping[str, str | bytes]) -> str:

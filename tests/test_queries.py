@@ -4,13 +4,12 @@ import importlib
 import re
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
 
 from genestrata.catalog import QUERIES
 from genestrata.plans.context import Run
 from genestrata.plans.medallion import build_table
 from genestrata.studies import silver
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 # Plan nodes that pair all rows, call Python per row, or run a window over a whole table.
 UNSCALABLE = (
@@ -24,23 +23,6 @@ def sql_of(name: str) -> str | None:
     return getattr(importlib.import_module(f"{package}.sql"), name.upper(), None)
 
 
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
-@pytest.fixture
-def written(monkeypatch) -> list[DataFrame]:
-    """Every table that is written as Parquet during a test."""
-    tables, write = [], DataFrameWriter.parquet
-
-    def record(writer, *args, **kwargs):
-        tables.append(writer._df)
-        write(writer, *args, **kwargs)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record)
-    return tables
-
-
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
 def test_query_equals_its_sql_with_plans_that_scale(spark, data_dir, written, name):
     result = QUERIES[name](spark, data_dir)
