@@ -4,6 +4,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
@@ -36,15 +37,22 @@ def run_job(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
         return materialize_scoped(spark, build)
 
 
+@contextmanager
+def job_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the tables and shuffles of the block, which must keep its result elsewhere."""
+    with configured(spark, _JOB_SETTINGS), scratch_scope(spark):
+        yield
+
+
 def run_into(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> None:
     """``run_job`` with the result in the new ``folder``, where it outlasts the application."""
-    with configured(spark, _JOB_SETTINGS), scratch_scope(spark):
+    with job_scope(spark):
         build().write.parquet(folder)
 
 
 def run_writer(spark: SparkSession, folder: str, write: Callable[[], DataFrame]) -> DataFrame:
     """``run_job`` for one that writes files to ``folder``. Its result stays as their listing."""
-    with configured(spark, _JOB_SETTINGS), scratch_scope(spark):
+    with job_scope(spark):
         return store_listing(write(), folder)
 
 
