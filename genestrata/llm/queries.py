@@ -10,15 +10,18 @@ from genestrata.llm import (
     mixing,
     simhash,
     token_files,
+    url_filter,
     vector_search,
     warc,
 )
+from genestrata.llm.clustering import Centroids, Clustering
 from genestrata.llm.language import LanguageModel
 from genestrata.llm.quality import QualityModel
 from genestrata.llm.substring_dedup import remove_repeated_words
 from genestrata.llm.suffix_array_dedup import remove_repeated_bytes
 from genestrata.llm.tables import read_table
-from genestrata.operators.scratch import scratch_folder
+from genestrata.llm.whitening import Whitening
+from genestrata.operators.scratch import materialize, scratch_folder
 
 SHINGLE_WORDS = 3
 SIMHASH_RADIUS = 3
@@ -28,6 +31,16 @@ MIX = mixing.Mix(share=1.0, max_epochs=3)
 QUALITY_THRESHOLD = 0.5
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
+CLUSTERING = Clustering(clusters=16, rounds=3, dimensions=64, scale=64, seed=1)
+
+# Verdict, host and path of each rule for URLs.
+URL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
 
 # Stored results are reused only while all of these are unchanged.
 SETTINGS = (
@@ -162,3 +175,44 @@ def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select(
         "doc_id", _held_out_of_language().alias("held_out"), "lang_pred", "score", "entropy"
     )
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by a rule for its own URL or for an alias."""
+    rules = url_filter.rule_table(spark, URL_RULES)
+    return url_filter.judge_urls(read_table(spark, sf_dir, "pages"), rules)
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's first four whitened coordinates. A deviation beyond 64 bits is null."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    model = Whitening.fit(vectors, components=4, scale=256, offset=0)
+    coordinates = F.posexplode("whitened").alias("place", "whitened")
+    return (
+        model.transform(vectors)
+        .select("vec_id", "deviation", coordinates)
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(model.count).cast("long").alias("n"),
+            F.col("deviation").try_cast("long"),
+            "whitened",
+            F.get(F.lit(model.explained).cast("array<double>"), "place").alias("explained"),
+            F.lit(model.identity_error).alias("identity_error"),
+        )
+    )
+
+
+def centroid_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's place among 16 clusters. Distances and sums beyond 64 bits are null."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    centroids = Centroids.fit(vectors, CLUSTERING)
+    assigned = materialize(centroids.assign(vectors))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    clusters = centroids.describe(assigned).withColumn("centroid_sha256", digest)
+    return assigned.join(F.broadcast(clusters), "cluster").select(
+        "vec_id",
+        "cluster",
+        *(F.col(name).try_cast("long") for name in ("distance", "cluster_inertia", "inertia")),
+        "centroid_sha256",
+    )

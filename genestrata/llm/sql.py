@@ -64,3 +64,65 @@ SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
 FROM texts LEFT JOIN found ON doc_id = id
 WHERE side = 'document'
 """
+
+# This holds for pages that have no aliases.
+URL_VERDICTS_BY_OWN_RULE = """
+WITH rules(verdict, rule_host, rule_path) AS (
+    VALUES ('allow', 'com', '/'), ('block', 'example.com', '/en/'),
+           ('allow', 'www.example.com', '/en/'), ('block', 'net', '/es/'), ('block', 'net', '/fr/')
+), urls AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
+    FROM pages
+)
+SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(verdict, 'allow') AS verdict,
+       NULL::VARCHAR AS alias_group, NULL::VARCHAR AS blocked_by
+FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND prefix(path, rule_path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+
+def _assignment(number: int) -> str:
+    return f"""
+assigned_{number} AS MATERIALIZED (
+    SELECT vec_id, cluster, sum((x - c) * (x - c))::BIGINT AS distance
+    FROM points JOIN centroids_{number} USING (axis) GROUP BY vec_id, cluster
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+),"""
+
+
+def _move(number: int) -> str:
+    return f"""
+centroids_{number + 1} AS MATERIALIZED (
+    SELECT cluster, axis, coalesce((total - (total % size + size) % size) // size, c)::BIGINT AS c
+    FROM centroids_{number} LEFT JOIN (
+        SELECT cluster, axis, sum(x) AS total, count(*) AS size
+        FROM points JOIN assigned_{number} USING (vec_id) GROUP BY cluster, axis
+    ) USING (cluster, axis)
+),"""
+
+
+CLUSTERS_AFTER_THREE_ROUNDS = f"""
+WITH kept AS (
+    SELECT vec_id, embedding FROM embeddings
+    WHERE len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64
+), points AS MATERIALIZED (
+    SELECT vec_id, generate_subscripts(embedding, 1) AS axis,
+           floor(64 * unnest(embedding)::DOUBLE)::BIGINT AS x
+    FROM kept
+), centroids_0 AS MATERIALIZED (
+    SELECT cluster, axis, x AS c FROM points JOIN (
+        SELECT vec_id, (row_number() OVER (ORDER BY sha256('1:' || vec_id)) - 1)::INT AS cluster
+        FROM kept QUALIFY cluster < 16
+    ) USING (vec_id)
+), {"".join(_assignment(number) + _move(number) for number in range(3))} {_assignment(3)}
+digests AS (
+    SELECT cluster, sha256(string_agg(c, ',' ORDER BY axis)) AS centroid_sha256
+    FROM centroids_3 GROUP BY cluster
+)
+SELECT vec_id, cluster, distance,
+       (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia, centroid_sha256
+FROM assigned_3 JOIN digests USING (cluster)
+"""

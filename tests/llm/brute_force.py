@@ -121,3 +121,34 @@ def mix_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
             targets[source] = 3 * sizes[source]
             left -= targets[source]
             del weights[source]
+
+
+def _ruled(url: str | None, rules) -> tuple:
+    """``host, path, rule, verdict``, the last two being ``None`` if no rule fits."""
+    host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
+    host = _lower_ascii(host)
+    fitting = [
+        (domain + prefix, verdict)
+        for verdict, domain, prefix in rules
+        if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+    ]
+    return host, path, *max(fitting, key=lambda rule: len(rule[0]), default=(None, None))
+
+
+def url_verdicts(pages: Texts, rules, links: list[tuple[str, str]]) -> list[tuple]:
+    """``page_id, host, path, rule, verdict``, if ``links`` join the URLs that are aliases."""
+    aliases = defaultdict(set)
+    for a, b in links:
+        aliases[a].add(b)
+        aliases[b].add(a)
+    waiting = [url for url in aliases if _ruled(url, rules)[3] == "block"]
+    reached = set(waiting)
+    while waiting:
+        new = aliases[waiting.pop()] - reached
+        reached |= new
+        waiting += new
+    found = []
+    for page_id, url in pages:
+        *parts, verdict = _ruled(url, rules)
+        found.append((page_id, *parts, verdict or ("block" if url in reached else "allow")))
+    return found

@@ -51,8 +51,8 @@ def table_rows(folder: str, name: str, *columns: str) -> list[tuple]:
 
 
 def run_corpus_sql(sql: str, folder: str) -> pa.Table:
-    """Run DuckDB SQL over the documents and the benchmark in ``folder``."""
+    """Run DuckDB SQL over the corpus tables in ``folder``."""
     with duckdb.connect() as connection:
-        for name in ("documents", "benchmark"):
+        for name in ("documents", "benchmark", "pages", "embeddings"):
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         return connection.sql(sql).to_arrow_table()

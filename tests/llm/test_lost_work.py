@@ -18,6 +18,9 @@ QUERIES = (
     queries.quality_scores,
     queries.benchmark_contamination,
     queries.language_id,
+    queries.url_verdicts,
+    queries.whitened_embeddings,
+    queries.centroid_clusters,
     corpus_pipeline.run,
 )
 
