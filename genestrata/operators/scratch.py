@@ -6,6 +6,7 @@ when it decides whether a join may broadcast it. Each application works in a fol
 which it removes when it ends.
 """
 
+import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -13,38 +14,52 @@ from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from genestrata import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
+_NOT_SHARED = f"set {CHECKPOINT_SETTING} to a folder that all executors share"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder or, if it names none, its warehouse.
+def _is_one_process(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
-    Spark's default warehouse is on the local disk, which a cluster's executors do not share.
-    """
-    context = spark.sparkContext
-    if root := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a session that is one process may go without one."""
+    if root := spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir():
         return root
-    warehouse = spark.conf.get(WAREHOUSE_SETTING)
-    if warehouse.startswith("file:") and context.master.partition("[")[0] != "local":
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return warehouse
+    if not _is_one_process(spark):
+        raise RuntimeError(_NOT_SHARED)
+    return tempfile.gettempdir()
+
+
+def require_shared(spark: SparkSession, folder: str) -> None:
+    """Fail unless a task on every core finds a file that is put into ``folder`` from here."""
+    probe = filesystem.join(folder, "probe")
+    filesystem.write_bytes(spark, probe, b"shared")
+    try:
+        spark.read.text([probe] * spark.sparkContext.defaultParallelism).count()
+    except (Py4JJavaError, PySparkException) as error:
+        raise RuntimeError(_NOT_SHARED) from error
 
 
 @cache
 def _application_folder(spark: SparkSession, root: str) -> str:
-    folder = filesystem.join(root, f"genestrata-{uuid.uuid4().hex}")
+    folder = filesystem.qualify(spark, filesystem.join(root, f"genestrata-{uuid.uuid4().hex}"))
     file_system, path = filesystem.locate(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
-    return file_system.makeQualified(path).toString()
+    # A plain path may be a mount that all machines share, or each one's own disk.
+    if folder.startswith("file:") and not _is_one_process(spark):
+        require_shared(spark, folder)
+    return folder
 
 
 def application_folder(spark: SparkSession) -> str:
