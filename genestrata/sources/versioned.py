@@ -1,26 +1,19 @@
 """A Parquet table that is updated in part, and all at once for its readers.
 
-Plain Parquet can only be overwritten, which rewrites everything and leaves nothing to read
-meanwhile. Here each update goes to a new folder and counts only once an empty marker file names
-it, so a stopped update is never seen. An update holds its new rows and the keys they replace;
-reading leaves out older rows with such keys. An update that changes nothing gets no marker.
-Stored files are never changed or removed.
+An update is a version (see ``versions``) that holds its new rows and the keys they replace. Reading
+leaves out older rows with such keys. An update that changes nothing is not committed.
 """
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from genestrata import filesystem
 from genestrata.errors import MissingInputError
 from genestrata.operators.cleaning import stack
 from genestrata.operators.scratch import scratch_folder
-
-_FULL = "full"
-_PARTIAL = "partial"
+from genestrata.sources.versions import FULL, PARTIAL, VersionLog, number_of
 
 
 def _marked(rows: DataFrame, is_row: bool = False, is_key: bool = False) -> DataFrame:
@@ -29,7 +22,7 @@ def _marked(rows: DataFrame, is_row: bool = False, is_key: bool = False) -> Data
 
 
 @dataclass(frozen=True)
-class VersionedTable:
+class VersionedTable(VersionLog):
     """A table with one writer at a time.
 
     Attributes:
@@ -38,8 +31,6 @@ class VersionedTable:
             which bounds what a reader has to merge.
     """
 
-    spark: SparkSession
-    folder: str
     keys: Sequence[str]
     max_partial_versions: int = 24
 
@@ -48,31 +39,17 @@ class VersionedTable:
         """An empty table in shared storage that lasts as long as the application."""
         return cls(spark, scratch_folder(spark, "versioned"), keys)
 
-    def versions(self) -> list[str]:
-        """The names of the committed versions, oldest first."""
-        return filesystem.list_names(self.spark, filesystem.join(self.folder, "commits"))
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that no new reader opens. Delete them once the older readers are done."""
-        current = self._current_versions()
-        stored = filesystem.list_names(self.spark, filesystem.join(self.folder, "data"))
-        return [self._data_folder(name) for name in stored if current and name < current[0]]
-
-    def exists(self) -> bool:
-        """Whether anything has been committed."""
-        return bool(self.versions())
-
     def read(self) -> DataFrame:
         """The table as it is now. Later updates do not change the returned rows."""
-        versions = self._current_versions()
+        versions = self.current_versions()
         if not versions:
             raise MissingInputError(f"nothing has been stored in {self.folder}")
-        stored = self.spark.read.parquet(*map(self._data_folder, versions))
+        stored = self.spark.read.parquet(*map(self.data_folder, versions))
         rows = stored.where("_is_row")
         if len(versions) > 1:
             # Read by themselves, small updates are seen to be small, and the rest is not shuffled.
             updates = self.spark.read.schema(stored.schema).parquet(
-                *map(self._data_folder, versions[1:])
+                *map(self.data_folder, versions[1:])
             )
             rows, replaced = rows.alias("old"), updates.where("_is_key").alias("new")
             same_key = [F.col(f"old.{key}") == F.col(f"new.{key}") for key in self.keys]
@@ -82,7 +59,7 @@ class VersionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(_marked(rows, is_row=True), _FULL)
+        self._store(_marked(rows, is_row=True), FULL)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Remove the stored rows that have one of ``keys``, and add ``rows``."""
@@ -94,27 +71,17 @@ class VersionedTable:
         self._update(rows, _marked(rows, is_row=True, is_key=True))
 
     def _update(self, new_rows: DataFrame, changes: DataFrame) -> None:
-        versions = len(self._current_versions())
+        versions = len(self.current_versions())
         if not versions:
             self.overwrite(new_rows)
             return
-        self._commit(changes, _PARTIAL)
+        self._store(changes, PARTIAL)
         if versions > self.max_partial_versions:
             self.overwrite(self.read())
 
-    def _current_versions(self) -> list[str]:
-        versions = self.versions()
-        full = [place for place, name in enumerate(versions) if name.endswith(_FULL)]
-        return versions[full[-1] :] if full else []
-
-    def _data_folder(self, version: str) -> str:
-        return filesystem.join(self.folder, "data", version)
-
-    def _commit(self, rows: DataFrame, kind: str) -> None:
-        number = max((int(name.partition("-")[0]) for name in self.versions()), default=0) + 1
-        version = f"{number:010d}-{uuid.uuid4().hex}-{kind}"
-        written = Observation()
-        counted = rows.withColumn("_version", F.lit(number)).observe(written, F.count("*"))
-        counted.write.parquet(self._data_folder(version))
-        if kind == _FULL or any(written.get.values()):
-            filesystem.touch(self.spark, filesystem.join(self.folder, "commits", version))
+    def _store(self, rows: DataFrame, kind: str) -> None:
+        version, written = self.draft(kind), Observation()
+        numbered = rows.withColumn("_version", F.lit(number_of(version)))
+        numbered.observe(written, F.count("*")).write.parquet(self.data_folder(version))
+        if kind == FULL or any(written.get.values()):
+            self.commit(version)

@@ -1,13 +1,11 @@
 """The gold node table: for each panel gene, what every study measured."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genestrata.functions.numbers import whole_id
-from genestrata.functions.text import named
 from genestrata.operators.cleaning import filled_columns, require_columns
-from genestrata.operators.partitioning import task_count
-from genestrata.operators.projection import with_computed
+from genestrata.operators.keyed import KEY, Keyed, join_keyed
 
 # Columns of both tables that the panel supplies if no study has them.
 PANEL_FALLBACKS = ("symbol", "description", "log2foldchange")
@@ -15,43 +13,40 @@ PANEL_FALLBACKS = ("symbol", "description", "log2foldchange")
 # Where a panel row came from; these columns go last.
 _PANEL_LINEAGE = ("dataset_id", "panel_line_no")
 
-_STRIPS_PER_TASK = 8
 
+def gene_key() -> Column:
+    """A study's or panel's gene id as an integer, or null."""
+    return whole_id(F.col("geneid").cast("string"))
 
-def _without_ids(studies: DataFrame, panels: DataFrame) -> DataFrame:
-    tasks = task_count(studies.sparkSession)
-    strips = tasks * _STRIPS_PER_TASK
-    own_strip = F.pmod(F.hash(F.struct(*map(named, studies.columns))), strips)
-    every_strip = F.explode(F.sequence(F.lit(0), F.lit(strips - 1)))
-    left, right = (
-        rows.where(F.isnull("geneid")).withColumn("_strip", strip).repartition(tasks, "_strip")
-        for rows, strip in ((studies, own_strip), (panels, every_strip))
-    )
-    return left.join(right.drop("geneid").hint("merge"), "_strip").drop("_strip")
 
+def _by_gene(table: DataFrame | Keyed, description: str) -> Keyed:
+    if isinstance(table, Keyed):
+        return table
+    return Keyed.of(require_columns(table, ["geneid"], description), gene_key())
 
-def gene_nodes(studies: DataFrame, panels: DataFrame, match_null_ids: bool = True) -> DataFrame:
+
+def gene_nodes(
+    studies: DataFrame | Keyed, panels: DataFrame | Keyed, match_null_ids: bool = True
+) -> DataFrame:
     """One row per study row and panel row with the same integer gene id.
 
     A column that both tables have comes from the study, even where it is null there; the panel
-    adds its other columns, and its ``line_no`` as ``panel_line_no``.
+    adds its other columns, and its ``line_no`` as ``panel_line_no``. Tables that are stored in
+    buckets by ``gene_key`` are joined without a shuffle.
 
     With ``match_null_ids``, rows without an id pair up as well. Whole study layouts have no id,
-    so these can be most of the result. They are dealt out in strips before they multiply.
+    so these can be most of the result.
     """
-    require_columns(studies, ["geneid"], "the study table")
-    require_columns(panels, ["geneid"], "the panel table")
-    panels = panels.withColumnRenamed("line_no", "panel_line_no")
-
-    shared = sorted(set(PANEL_FALLBACKS).intersection(studies.columns, panels.columns))
-    from_panel = sorted(set(shared) - set(filled_columns(studies, shared)))
-    panel_only = [name for name in panels.columns if name not in studies.columns]
+    studies, panels = _by_gene(studies, "the study table"), _by_gene(panels, "the panel table")
+    panels = Keyed(*(part.withColumnRenamed("line_no", "panel_line_no") for part in panels))
+    study_columns, panel_columns = studies.whole().columns, panels.whole().columns
+
+    shared = sorted(set(PANEL_FALLBACKS).intersection(study_columns, panel_columns))
+    from_panel = sorted(set(shared) - set(filled_columns(studies.whole(), shared)))
+    from_study = [name for name in study_columns if name not in (*from_panel, "geneid")]
+    panel_only = [name for name in panel_columns if name not in study_columns]
     panel_only.sort(key=lambda name: name in _PANEL_LINEAGE)
 
-    geneid = whole_id(F.col("geneid").cast("string"))
-    left = with_computed(studies.drop(*from_panel), geneid=geneid)
-    right = panels.select(geneid.alias("geneid"), *from_panel, *panel_only)
-    nodes = left.join(right, "geneid")
-    if match_null_ids:
-        nodes = nodes.unionByName(_without_ids(left, right))
-    return nodes.select(*studies.columns, *panel_only)
+    left, right = studies.select(*from_study), panels.select(*from_panel, *panel_only)
+    nodes = join_keyed(left, right, match_null_ids).withColumnRenamed(KEY, "geneid")
+    return nodes.select(*study_columns, *panel_only)
