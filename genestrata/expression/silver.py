@@ -14,11 +14,12 @@ from genestrata.expression.matrices import (
     unpivot,
 )
 from genestrata.functions.delimited import TAB, first_field, split_fields
-from genestrata.functions.numbers import number
+from genestrata.functions.numbers import is_finite, number
 from genestrata.functions.text import clean_cell, trimmed
+from genestrata.operators.bloom import BloomFilter
 from genestrata.operators.cleaning import clean_text_columns, drop_incomplete_rows, filled_columns
 from genestrata.operators.projection import with_computed
-from genestrata.operators.scratch import materialize, materialize_measured
+from genestrata.operators.scratch import materialize_measured
 from genestrata.operators.selection import top_per_group
 from genestrata.session import concurrently
 
@@ -30,9 +31,6 @@ CELL_CONTENT = ("gene_name", "expression_value")
 
 _DESCRIPTIONS = ("experiment_type", "species", "source_url", "ingested_at")
 
-# A repeated gene or label is two numbers, so this many take about 60 MB.
-_MAX_BROADCAST_KEYS = 2_000_000
-
 SILVER_COLUMNS = (
     "experiment_accession",
     "experiment_type",
@@ -63,11 +61,16 @@ class CleanCells(NamedTuple):
         return drop_incomplete_rows(self.rows, self.required)
 
 
+def _repeated(keys: DataFrame) -> BloomFilter:
+    """The filter of the values that occur more than once in a table of one column."""
+    return BloomFilter.of(keys.toDF("key").groupBy("key").count().where("count > 1"), "key")
+
+
 def _flag_rivals(bronze: DataFrame) -> DataFrame:
     """Add ``may_repeat``: whether a cell's gene is on two lines, or its label on two columns.
 
-    Genes and labels go by hash, so a flag may be a false alarm. If too many repeat to broadcast
-    them, no cell is flagged and all are compared.
+    Only a hash of each line and column is shuffled to find that out. A flag may be a false alarm,
+    which sends the cell through a comparison that it wins.
     """
     names = {"_gene": "gene_id", "_label": "comparison_label"}
     keyed = bronze.withColumns(
@@ -75,15 +78,10 @@ def _flag_rivals(bronze: DataFrame) -> DataFrame:
     )
     lines = keyed.where(F.col("position") == FIRST_POSITION).select("_gene")
     columns = keyed.select("_label", "position").distinct().drop("position")
-    repeated, seen = materialize_measured(
-        lines.union(columns).groupBy("_gene").count().where("count > 1"), keys=F.count("*")
-    )
-    if seen["keys"] > _MAX_BROADCAST_KEYS:
-        return bronze
+    repeated = _repeated(lines.union(columns))
     for key in names:
-        keyed = keyed.join(F.broadcast(repeated).toDF(key, f"{key}_count"), key, "left")
-    may_repeat = F.isnotnull(F.coalesce(*(f"{key}_count" for key in names)))
-    return keyed.select(*bronze.columns, may_repeat.alias("may_repeat"))
+        keyed = repeated.flag(keyed, key, f"{key}_repeats")
+    return keyed.select(*bronze.columns, F.expr("_gene_repeats OR _label_repeats AS may_repeat"))
 
 
 def clean_bronze(bronze: DataFrame) -> CleanCells:
@@ -116,10 +114,7 @@ def _flag_repeated_genes(lines: DataFrame) -> DataFrame:
     """Add ``is_repeated_gene`` to raw lines. Genes go by hash, so a flag may be a false alarm."""
     gene = F.xxhash64(trimmed("accession"), trimmed(first_field("line", TAB)))
     keyed = lines.withColumn("_gene", gene)
-    repeated = materialize(keyed.groupBy("_gene").count().where(F.col("count") > 1))
-    return keyed.join(repeated, "_gene", "left").select(
-        *lines.columns, F.isnotnull("count").alias("is_repeated_gene")
-    )
+    return _repeated(keyed[["_gene"]]).flag(keyed, "_gene", "is_repeated_gene").drop("_gene")
 
 
 def clean_matrices(lines: DataFrame, hits: DataFrame, ingested_at: str) -> CleanCells:
@@ -163,6 +158,29 @@ def silver_cells(cells: CleanCells) -> DataFrame:
     return first_valid_cells(cells).drop(*INPUT_ORDER)
 
 
+def conflicting_cells(cells: CleanCells) -> DataFrame:
+    """The keys whose valid cells disagree, so that keeping the first loses information.
+
+    Returns ``CELL_KEY``, the ``kept_value``, the number of ``distinct_values``, and the ``spread``
+    from the least to the greatest finite number among them.
+    """
+    value = number("expression_value")
+    finite = F.when(is_finite(value), value)
+    return (
+        cells.valid()
+        .where("may_repeat")
+        .groupBy(*CELL_KEY, "expression_value")
+        .agg(F.min(F.struct(*INPUT_ORDER)).alias("first"))
+        .groupBy(*CELL_KEY)
+        .agg(
+            F.min_by("expression_value", "first").alias("kept_value"),
+            F.count("*").alias("distinct_values"),
+            (F.max(finite) - F.min(finite)).alias("spread"),
+        )
+        .where("distinct_values > 1")
+    )
+
+
 def preview(cells: CleanCells, count: int = 10) -> DataFrame:
     """The first ``count`` rows of the silver table in input order, numbered from 1."""
     first = first_valid_cells(cells).orderBy(*INPUT_ORDER).limit(count)
