@@ -12,14 +12,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _LARGEST_EXACT_FACTORIAL = 20
+# So many steps of the continued fraction for t exhaust double precision, at any degrees of freedom.
+_FRACTION_STEPS = 100
+
+
+def _stirling(n: Column) -> Column:
+    correction = (1 / 12 - (1 / 360 - (1 / 1260) / (n * n)) / (n * n)) / n
+    return (n + 0.5) * F.log(n) - n + 0.5 * math.log(2 * math.pi) + correction
 
 
 def log_factorial(count: Column) -> Column:
     """The natural logarithm of ``count!``, by Stirling's series beyond 64 bits."""
     n = count.cast("double")
-    correction = (1 / 12 - (1 / 360 - (1 / 1260) / (n * n)) / (n * n)) / n
-    stirling = (n + 0.5) * F.log(n) - n + 0.5 * math.log(2 * math.pi) + correction
-    return F.when(n > _LARGEST_EXACT_FACTORIAL, stirling).otherwise(
+    return F.when(n > _LARGEST_EXACT_FACTORIAL, _stirling(n)).otherwise(
         F.log(F.factorial(n.try_cast("int")))
     )
 
@@ -86,3 +91,41 @@ def hypergeometric_tail(hits: Column, draws: Column, marked: Column, total: Colu
     return _as_neg_log10(
         F.when(is_certain, 0.0).when(is_above_mean, far_tail).otherwise(_log_complement(far_tail))
     )
+
+
+def _log_beta_with_half(degrees: Column) -> Column:
+    """The logarithm of the beta function of ``degrees / 2`` and a half."""
+    few = range(1, 2 * _LARGEST_EXACT_FACTORIAL + 3)
+    exact = F.lit([math.lgamma(n / 2) - math.lgamma(n / 2 + 0.5) for n in few])
+    by_series = _stirling(degrees / 2 - 1) - _stirling(degrees / 2 - 0.5)
+    return F.coalesce(F.get(exact, (degrees - 1).try_cast("int")), by_series) + math.lgamma(0.5)
+
+
+def _beta_fraction(given: Column) -> Column:
+    """The continued fraction of the incomplete beta function, for a struct ``x, a, b``."""
+    x, a, b = given["x"], given["a"], given["b"]
+
+    def two_levels(below: Column, m: Column) -> Column:
+        odd = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
+        even = (m + 1) * (b - m - 1) * x / ((a + 2 * m + 1) * (a + 2 * m + 2))
+        return 1 + odd / (1 + even / below)
+
+    return a * F.aggregate(F.sequence(F.lit(_FRACTION_STEPS), F.lit(0)), F.lit(1.0), two_levels)
+
+
+def student_tails(statistic: Column, degrees: Column) -> Column:
+    """The chance that a t variable lies at least as far from 0 as ``statistic``. Null for null.
+
+    This is a plain probability, from a continued fraction for the tails or for the middle.
+    """
+    half, ratio = degrees / 2, statistic * statistic / degrees
+    is_far = ratio * (half + 1) > 1.5
+    tails = F.struct(1 / (1 + ratio), half, F.lit(0.5))
+    middle = F.struct(ratio / (1 + ratio), F.lit(0.5), half)
+    tails, middle = (one.cast("struct<x: double, a: double, b: double>") for one in (tails, middle))
+    chosen = F.when(is_far, tails).otherwise(middle)
+    fraction = F.get(F.transform(F.array(chosen), _beta_fraction), 0)
+    log_powers = -half * F.log1p(ratio) - F.log1p(1 / ratio) / 2
+    part = F.exp(log_powers - _log_beta_with_half(degrees)) / fraction
+    chance = F.abs(F.when(is_far, 0.0).otherwise(1.0) - part)
+    return F.when(statistic.isNotNull(), F.when(ratio == 0, 1.0).otherwise(chance))

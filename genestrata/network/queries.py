@@ -21,6 +21,7 @@ from genestrata.graph.link_prediction import suggest_links
 from genestrata.graph.model import Graph
 from genestrata.network import (
     coexpression,
+    connectors,
     edges,
     jobs,
     links,
@@ -265,6 +266,14 @@ def panel_hop_distance(
     return nearest_seeds(*inputs).toDF("string_id", "hops", "nearest_panel_protein")
 
 
+def panel_connecting_subnetwork(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
+    """A small, confident forest of interactions that links all panel proteins."""
+    inputs = _load_together(spark, data_dir, settings, protein_network_edges, _load_panel_proteins)
+    return connectors.connecting_subnetwork(*inputs)
+
+
 def protein_degree_clustering(
     spark: SparkSession, data_dir: DataDir, settings: Settings = QUERY_SETTINGS
 ) -> DataFrame:

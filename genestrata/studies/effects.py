@@ -4,13 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genestrata.functions.numbers import is_finite, whole_id
+from genestrata.operators.false_discovery import adjusted_levels
 from genestrata.operators.joins import attach
-from genestrata.operators.ordered import (
-    exact_quantiles,
-    spans_by_sorting,
-    with_running_min,
-    with_running_sums,
-)
+from genestrata.operators.ordered import exact_quantiles
 from genestrata.operators.projection import with_computed
 from genestrata.operators.scratch import materialize
 from genestrata.operators.selection import first_per_key, top_per_group
@@ -94,23 +90,11 @@ def top_genes(effects: DataFrame, count: int = 25) -> DataFrame:
 
 
 def adjust_pvalues(studies: DataFrame) -> DataFrame:
-    """Benjamini-Hochberg adjusted p-values, computed the same way for every study.
-
-    Ranks and the running minimum are taken over a study's distinct p-values, so ties, such as
-    thousands of ones, are a single row until the result is joined back.
-    """
-    study = ["series_id"]
+    """Benjamini-Hochberg adjusted p-values, computed the same way for every study."""
     tested = materialize(
         with_computed(studies, pvalue=F.col("pvalue"))
         .where(F.col("pvalue").between(0, 1))
         .select("series_id", "line_no", "pvalue", "padj")
     )
-    levels = spans_by_sorting(tested.groupBy("series_id", "pvalue").count(), study, ["pvalue"])
-    ranked = with_running_sums(levels, study, "pvalue", ["count"]).withColumnsRenamed(
-        {"count_total": "tests", "count_so_far": "p_rank"}
-    )
-    scaled = F.col("pvalue") * (F.col("tests") / F.col("p_rank"))
-    adjusted = with_running_min(ranked, study, "pvalue", descending=True, bh_padj=scaled)
-    return tested.join(adjusted, ["series_id", "pvalue"]).select(
-        *tested.columns, "tests", "p_rank", "bh_padj"
-    )
+    adjusted = tested.join(adjusted_levels(tested, ["series_id"]), ["series_id", "pvalue"])
+    return adjusted.select(*tested.columns, "tests", "p_rank", "bh_padj")
