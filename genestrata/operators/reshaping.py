@@ -1,14 +1,17 @@
-"""Turning key-value rows into columns."""
+"""Turning key-value rows into records with an open set of attributes.
+
+One aggregate gathers each record's pairs into a VARIANT *document*, and columns are projected from
+that. The work thus follows the pairs that exist, however many different keys there are.
+"""
 
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genestrata.functions.text import is_among
-
-_MAX_COLUMNS_SETTING = "spark.sql.pivotMaxValues"
+DOCUMENT = "attributes"
+MAX_COLUMNS = 200
 
 
 def _unique_names(wanted: Iterable[str], taken: Iterable[str]) -> Iterator[str]:
@@ -21,6 +24,37 @@ def _unique_names(wanted: Iterable[str], taken: Iterable[str]) -> Iterator[str]:
         yield free
 
 
+def to_documents(rows: DataFrame, identity: Sequence[str], key: str, value: str) -> DataFrame:
+    """One row per ``identity``, with all its text values by key in the VARIANT ``DOCUMENT``.
+
+    A key occurs at most once per identity. A row with a null key adds only its identity.
+    """
+    entries = F.collect_list(F.when(F.isnotnull(key), F.struct(key, value)))
+    document = F.to_variant_object(F.map_from_entries(F.sort_array(entries)))
+    return rows.groupBy(*identity).agg(document.alias(DOCUMENT))
+
+
+def field(key: str, document: str = DOCUMENT) -> Column:
+    """The text that a document holds under exactly this key, or null."""
+    if key and not {'"', "?"} & set(key):
+        return F.variant_get(document, f'$["{key}"]', "string")
+    # No path can spell such a key.
+    return F.try_element_at(F.col(document).cast("map<string, string>"), F.lit(key))
+
+
+def commonest_keys(rows: DataFrame, key: str, most: int = MAX_COLUMNS) -> list[str]:
+    """The ``most`` commonest keys, or all, in key order. Of equally common ones the first win."""
+    counts = rows.dropna(subset=key).groupBy(key).count()
+    return sorted(row[0] for row in counts.orderBy(F.desc("count"), key).take(most))
+
+
+def with_fields(documents: DataFrame, keys: Sequence[str], prefix: str = "") -> DataFrame:
+    """Put a column per key before the ``DOCUMENT``. A repeated name ends in ``_2``, ``_3``, ..."""
+    titles = _unique_names((prefix + key for key in keys), documents.columns)
+    fields = (field(key).alias(title) for key, title in zip(keys, titles))
+    return documents.select(*documents.drop(DOCUMENT).columns, *fields, DOCUMENT)
+
+
 def to_columns(
     rows: DataFrame,
     identity: Sequence[str],
@@ -29,23 +63,9 @@ def to_columns(
     names: Sequence[str] | None = None,
     prefix: str = "",
 ) -> DataFrame:
-    """One row per ``identity`` and one column per key: those in ``names``, or all in order.
+    """One row per ``identity``: a column for each of ``names``, and then the whole ``DOCUMENT``.
 
-    If more keys occur than Spark allows a pivot, the commonest get columns and the rest go into
-    the map ``others``. A name that would repeat another ends in ``_2``, ``_3`` and so on. A key
-    occurs at most once per identity, so one aggregate does what takes ``pivot`` two.
+    Without ``names``, the ``commonest_keys`` get the columns. No key is lost either way.
     """
-    keys, values, others = F.col(key), F.col(value), []
-    if names is None:
-        most = int(rows.sparkSession.conf.get(_MAX_COLUMNS_SETTING))
-        counts = rows.dropna(subset=key).groupBy(key).count()
-        found = [row[0] for row in counts.orderBy(F.desc("count"), key).take(most + 1)]
-        names = sorted(found[:most])
-        if len(found) > most:
-            entries = F.collect_list(F.when(~is_among(key, names), F.struct(keys, values)))
-            others = [("others", F.map_from_entries(entries))]
-    columns = [(name, F.max(F.when(keys == name, values))) for name in names] + others
-    if not columns:
-        return rows.select(*identity).distinct()
-    titles = _unique_names((prefix + name for name, _ in columns), identity)
-    return rows.groupBy(*identity).agg(*(c.alias(title) for (_, c), title in zip(columns, titles)))
+    names = commonest_keys(rows, key) if names is None else names
+    return with_fields(to_documents(rows, identity, key, value), names, prefix)

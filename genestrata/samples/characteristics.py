@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from genestrata.functions.text import normalized_key, split_once
 from genestrata.operators.cleaning import stack
 from genestrata.operators.projection import with_computed
-from genestrata.operators.reshaping import to_columns
+from genestrata.operators.reshaping import DOCUMENT, to_columns
 from genestrata.operators.scratch import materialize
-from genestrata.samples.records import RECORD
+from genestrata.samples.records import RECORD, sample_records
 
 ATTRIBUTE = "characteristics_ch1"
 COLUMN_PREFIX = "char_"
@@ -60,7 +60,7 @@ def characteristics(attributes: DataFrame) -> DataFrame:
 
 
 def characteristics_wide(attributes: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """One row per record and one ``char_`` column per key: those given, or all in key order.
+    """Per record: ``char_`` columns for ``keys`` or the commonest ones, and a VARIANT of all.
 
     ``attributes`` are read twice, and must hold each record's ``sample_id``.
     """
@@ -71,6 +71,15 @@ def characteristics_wide(attributes: DataFrame, keys: Sequence[str] | None = Non
     return to_columns(pairs, RECORD, "char_key", "char_value", keys, COLUMN_PREFIX)
 
 
+def sample_documents(attributes: DataFrame) -> DataFrame:
+    """Per record: its ``sample_id``, and all its ``attributes`` and ``characteristics`` as VARIANT.
+
+    These columns are the same whatever keys occur; ``reshaping.field`` reads any one of them.
+    """
+    described = characteristics_wide(attributes, []).withColumnRenamed(DOCUMENT, "characteristics")
+    return sample_records(attributes, ["sample_id"]).join(described, list(RECORD))
+
+
 def key_catalog(pairs: DataFrame) -> DataFrame:
     """Per key: the records and files that use it, its distinct values and the commonest one."""
     counts = materialize(pairs.groupBy("char_key", "char_value", "file_name").count())

@@ -1,6 +1,6 @@
 """Which samples are available, by series and by clinical attributes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genestrata.functions.text import cleaned, folded, trimmed
@@ -9,16 +9,20 @@ from genestrata.samples.characteristics import COLUMN_PREFIX, split_values
 CUBE_DIMENSIONS = ("tissue", "clinical_status", "gender")
 
 
+def named_series() -> Column:
+    """The different series that a sample's ``series_id`` names."""
+    return F.array_remove(F.array_distinct(F.transform(split_values("series_id"), trimmed)), "")
+
+
 def series_summary(samples: DataFrame) -> DataFrame:
     """Size, blood samples, clinical annotation, tissues and mean age of each series.
 
     A sample counts once in each series that it names. Its age is the digits that ``char_age``
     starts with.
     """
-    series = F.array_remove(F.array_distinct(F.transform(split_values("series_id"), trimmed)), "")
     age = F.regexp_substr("char_age", F.lit(r"\A[0-9]+")).cast("double")
     return (
-        samples.withColumn("series_id", F.explode(series))
+        samples.withColumn("series_id", F.explode(named_series()))
         .groupBy("series_id")
         .agg(
             F.count("*").alias("samples"),

@@ -2,11 +2,12 @@
 
 from genestrata.operators.cleaning import has_rows
 from genestrata.plans.context import Report, Run
-from genestrata.samples import records, silver
+from genestrata.samples import characteristics, records, silver
 from genestrata.sources.schemas import SOFT_LINES
 
 BRONZE = "bronze_sample_attributes"
 SILVER = "silver_samples"
+DOCUMENTS = "silver_sample_documents"
 
 
 def ingest_metadata(run: Run) -> Report:
@@ -21,3 +22,9 @@ def build_samples(run: Run) -> Report:
     if not has_rows(samples):
         run.report_empty(f"No rows of {BRONZE} are left after cleaning")
     return {"rows": run.lake.overwrite(SILVER, samples)}
+
+
+def build_documents(run: Run) -> Report:
+    """Overwrite the table that holds all attributes and characteristics of each record."""
+    attributes = run.lake.read(BRONZE, [*records.RECORD, "attribute", "value"])
+    return {"rows": run.lake.overwrite(DOCUMENTS, characteristics.sample_documents(attributes))}

@@ -1,13 +1,17 @@
 """Ready-made queries on samples. Each takes a session and a folder of raw inputs."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from genestrata.operators.reshaping import DOCUMENT
 from genestrata.operators.scratch import materialize
 from genestrata.samples import (
     characteristics,
     cohorts,
+    differential,
     jobs,
     measurements,
     records,
@@ -15,12 +19,18 @@ from genestrata.samples import (
     silver,
     tissue_model,
 )
+from genestrata.session import concurrently
 from genestrata.settings import QUERY_SETTINGS
 from genestrata.sources.files import DataDir, named_lake, read_raw
 from genestrata.sources.schemas import GEO_CSV_LINES, SOFT_LINES
 from genestrata.studies.bronze import parse_lines
 
 
+def _with_json(wide: DataFrame) -> DataFrame:
+    """Spell the documents as JSON, which any output format can hold."""
+    return wide.withColumn(DOCUMENT, F.to_json(DOCUMENT))
+
+
 def load_samples(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The silver sample rows: from the lake if one is named, else straight from raw lines."""
     lake = named_lake(spark, data_dir)
@@ -35,8 +45,8 @@ def soft_samples(
 
 
 def soft_sample_records(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """One row per sample record, with a column for every attribute in use."""
-    return records.sample_records(materialize(soft_samples(spark, data_dir)))
+    """One row per sample record, with columns for the commonest attributes and all as JSON."""
+    return _with_json(records.sample_records(materialize(soft_samples(spark, data_dir))))
 
 
 def silver_samples(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -57,6 +67,18 @@ def soft_sample_measurements(spark: SparkSession, data_dir: DataDir) -> DataFram
     return measurements.sample_measurements(read_raw(spark, data_dir, SOFT_LINES))
 
 
+def sample_differential_expression(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Each series' probes, tested between its samples with and without lasting illness."""
+    lines, stamp = read_raw(spark, data_dir, SOFT_LINES), QUERY_SETTINGS.ingested_at
+    attributes = records.sample_attributes(lines, silver.ATTRIBUTES)
+    measured, samples = concurrently(
+        spark,
+        partial(measurements.sample_measurements, lines),
+        partial(silver.clean_samples, attributes, stamp, lineage=records.RECORD),
+    )
+    return differential.differential_expression(measured, samples)
+
+
 def sample_rejected_records(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The sample records that cleaning drops, with the reason."""
     return silver.rejected_records(soft_samples(spark, data_dir, silver.CHECKED_ATTRIBUTES))
@@ -69,9 +91,9 @@ def sample_characteristics(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 def sample_characteristics_wide(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """The characteristics of every record, with a column for every key in use."""
+    """The characteristics of every record, with columns for the commonest keys and all as JSON."""
     attributes = soft_samples(spark, data_dir, ["sample_id", characteristics.ATTRIBUTE])
-    return characteristics.characteristics_wide(materialize(attributes))
+    return _with_json(characteristics.characteristics_wide(materialize(attributes)))
 
 
 def characteristic_key_catalog(spark: SparkSession, data_dir: DataDir) -> DataFrame:

@@ -73,5 +73,5 @@ def sample_attributes(lines: DataFrame, names: Sequence[str] | None = None) -> D
 
 
 def sample_records(attributes: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
-    """One row per record and one column per attribute: those in ``names``, or all that occur."""
+    """Per record: columns for ``names`` or the commonest attributes, and a VARIANT of all."""
     return to_columns(attributes, RECORD, "attribute", "value", names)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from genestrata.functions.text import mentions_any
 from genestrata.operators.cleaning import clean_text_columns, drop_incomplete_rows, stack
 from genestrata.operators.joins import attach
+from genestrata.operators.reshaping import DOCUMENT
 from genestrata.operators.scratch import materialize_measured
 from genestrata.operators.selection import first_per_key
 from genestrata.samples.characteristics import COLUMN_PREFIX, with_characteristics
@@ -57,7 +58,7 @@ BLOOD_WORDS = ("blood", "pbmc", "plasma", "serum")
 def _clean_records(attributes: DataFrame, names: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """The cleaned wide records, and the tracing attributes that any of them has."""
     records, filled = materialize_measured(
-        sample_records(clean_text_columns(attributes, ["value"]), names),
+        sample_records(clean_text_columns(attributes, ["value"]), names).drop(DOCUMENT),
         **{name: F.count(name) for name in TRACING_ATTRIBUTES},
     )
     return records, [name for name in TRACING_ATTRIBUTES if filled[name]]
@@ -81,12 +82,15 @@ def as_silver(samples: DataFrame, ingested_at: str, lineage: Sequence[str] = ())
 
 
 def clean_samples(
-    attributes: DataFrame, ingested_at: str, status_keys: Sequence[str] = STATUS_KEYS
+    attributes: DataFrame,
+    ingested_at: str,
+    status_keys: Sequence[str] = STATUS_KEYS,
+    lineage: Sequence[str] = (),
 ) -> DataFrame:
     """One row per sample id, from its first record by file name and line.
 
     Records are deduplicated before they are checked, so a sample whose first record cannot be
-    traced is dropped even if a later one could.
+    traced is dropped even if a later one could. ``lineage`` may keep the columns of ``RECORD``.
 
     As soon as one sample uses any of ``status_keys``, ``char_clinical_status`` means those keys
     for all samples. List ``clinical_status`` last among them to keep it as a fallback.
@@ -99,7 +103,7 @@ def clean_samples(
     samples, seen = materialize_measured(first_records, statuses=F.count(status))
     if seen["statuses"]:
         samples = samples.withColumn("char_clinical_status", status)
-    return as_silver(drop_incomplete_rows(samples, ["sample_id", *required]), ingested_at)
+    return as_silver(drop_incomplete_rows(samples, ["sample_id", *required]), ingested_at, lineage)
 
 
 def rejected_records(attributes: DataFrame) -> DataFrame:
