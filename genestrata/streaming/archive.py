@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -56,6 +56,7 @@ class LineArchive:
         source: The columns that name a file. Files that agree in the first belong together.
         parts: The index rows, from this batch and earlier ones, of the files in this batch and of
             those that belong with them.
+        buckets: The buckets of this batch's lines, if they are ``in_buckets``.
     """
 
     table: VersionedTable
@@ -63,6 +64,7 @@ class LineArchive:
     batch_id: int
     line_schema: StructType
     parts: DataFrame
+    buckets: Sequence[int]
 
     @classmethod
     def add(
@@ -73,7 +75,9 @@ class LineArchive:
         ``notes`` are aggregates of a part's lines to keep in the index.
         """
         lines = batch.drop("landed_at").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        lines.write.parquet(_folder(table, "lines", batch_id), mode="overwrite")
+        seen, bucket = Observation(), _BUCKET if _BUCKET in lines.columns else F.lit(0)
+        observed = lines.observe(seen, F.collect_set(bucket).alias("buckets"))
+        observed.write.parquet(_folder(table, "lines", batch_id), mode="overwrite")
         by_part = _open(table, "lines", [batch_id], lines.schema).groupBy(*source, "batch_id")
 
         summaries = {"lines": F.count("*"), **notes}
@@ -85,12 +89,20 @@ class LineArchive:
         index = _open(table, "parts", runs, index.schema)
         touched = index.where(F.col("batch_id") == batch_id).select(source[0])
         parts = index.join(touched, source[0], "left_semi")
-        return cls(table, source, batch_id, lines.schema, parts)
+        return cls(table, source, batch_id, lines.schema, parts, seen.get["buckets"])
 
-    def read(self, parts: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The given ``parts`` as a stored table, and their lines, each with its part's columns."""
-        parts, seen = materialize_measured(parts, batch_ids=F.collect_set("batch_id"))
-        return parts, self._read_batches(seen["batch_ids"]).join(parts, [*self.source, "batch_id"])
+    def read(self, parts: DataFrame, whole: Column | None = None) -> tuple[DataFrame, DataFrame]:
+        """The given ``parts`` as a stored table, and their lines, each with its part's columns.
+
+        If a condition for reading a part ``whole`` is given and none meets it, the scan keeps to
+        this batch's buckets.
+        """
+        needs_all = F.max(F.lit(True) if whole is None else whole)
+        parts, seen = materialize_measured(parts, ids=F.collect_set("batch_id"), all=needs_all)
+        lines = self._read_batches(seen["ids"])
+        if seen["all"] is False:
+            lines = lines.where(F.col(_BUCKET).isin(self.buckets))
+        return parts, lines.join(parts, [*self.source, "batch_id"])
 
     def fetch(self, chosen: DataFrame) -> DataFrame:
         """The whole of some lines that were stored ``in_buckets`` and chosen by their keys.

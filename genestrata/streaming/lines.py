@@ -83,7 +83,7 @@ def _deciding_lines(archive: LineArchive) -> DataFrame:
     has_header = F.col("header_batch") == F.col("batch_id")
     overlaps = F.expr("first_gene <= last_new AND last_gene >= first_new")
     may_matter = F.col("is_reread") | has_header | overlaps
-    parts, earlier = archive.read(parts.where(~is_new & may_matter))
+    parts, earlier = archive.read(parts.where(~is_new & may_matter), whole=F.col("is_reread"))
 
     new, columns = archive.read_new(), ["accession", "line_no", "line"]
     genes = new.select(ACCESSION, "gene").distinct().withColumn("is_rival", F.lit(True))
@@ -104,7 +104,8 @@ def update_expression(
     again from all their lines. A whole matrix is only if the batch displaces its header.
 
     The index holds the headers and each part's range of genes. Earlier parts whose range overlaps
-    the batch's are searched by their gene ids alone, and only the lines found there are read.
+    the batch's are searched by the gene ids in the batch's own buckets, and only the lines found
+    there are read.
     """
     keys = {ACCESSION: trimmed("accession"), "gene": trimmed(first_field("line", TAB))}
     archive = LineArchive.add(
