@@ -88,6 +88,15 @@ def _table(options: argparse.Namespace) -> int:
     return _deliver(drop_empty_columns(table) if options.drop_empty_columns else table, options)
 
 
+def _folders(options: argparse.Namespace) -> int:
+    lake = Lake(build_session(options.master), options.lake)
+    for table in lake.tables():
+        folders = lake.log(table).superseded_folders() if options.superseded else [lake.path(table)]
+        for folder in folders:
+            print(f"{table}: {folder}")
+    return 0
+
+
 def _list(_options: argparse.Namespace) -> int:
     for name, query in QUERIES.items():
         print(f"{name}: {query.__doc__.splitlines()[0]}")
@@ -125,6 +134,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--max-cells-per-experiment", type=int, help="by default all")
     run.add_argument("--match-null-ids", action=switch, help="pair up rows without a gene id")
     run.add_argument("--multiline-csv", action=switch, help="let quoted cells hold line breaks")
+    run.add_argument("--multiline-matrices", action=switch, help="likewise in expression matrices")
+    run.add_argument("--gene-buckets", type=int, help="of the silver study and panel tables")
     run.add_argument("--strict", action=switch, help="fail on files left without rows")
 
     refresh = commands.add_parser("refresh", parents=[writing], help="merge new input into a table")
@@ -153,6 +164,11 @@ def _parser() -> argparse.ArgumentParser:
     table.add_argument("--lake", required=True, help="folder of the layers")
     table.add_argument("--drop-empty-columns", action="store_true")
 
+    folders = commands.add_parser("folders", parents=[session], help="show where each table lies")
+    folders.set_defaults(command=_folders)
+    folders.add_argument("--lake", required=True, help="folder of the layers")
+    folders.add_argument("--superseded", action="store_true", help="show what may be deleted")
+
     commands.add_parser("list", help="list the ready-made queries").set_defaults(command=_list)
     return parser
 

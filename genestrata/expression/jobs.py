@@ -16,14 +16,10 @@ logger = logging.getLogger(__name__)
 BRONZE = "bronze_expression"
 SILVER = "silver_expression"
 
-_MAX_NAMED_MATRICES = 20_000
 
-
-def _read_matrices(run: Run, hits: DataFrame, hit_count: int) -> DataFrame:
-    """Read only the hits' matrices, unless they are too many to name in a filter."""
-    if hit_count > _MAX_NAMED_MATRICES:
-        return run.raw.read(ATLAS_MATRIX_LINES)
-    return run.raw.read_matrices({row[0] for row in hits.select(matrices.ACCESSION).collect()})
+def _read_matrices(run: Run, hits: DataFrame) -> DataFrame:
+    lines = run.raw.read_matrices(hits.withColumnRenamed(matrices.ACCESSION, "accession"))
+    return matrices.multiline_records(lines) if run.settings.multiline_matrices else lines
 
 
 def ingest_matrices(run: Run) -> Report:
@@ -40,7 +36,7 @@ def ingest_matrices(run: Run) -> Report:
         **reports.hit_counts(),
     )
     cells = matrices.bronze_cells(
-        _read_matrices(run, catalog.processed(selection), hit_counts["processed"]),
+        _read_matrices(run, catalog.processed(selection)),
         catalog.processed(selection),
         settings.ingested_at,
         settings.max_cells_per_experiment,

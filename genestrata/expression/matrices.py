@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from genestrata.functions.delimited import TAB, is_well_quoted, split_fields
 from genestrata.operators.headers import find_headers
+from genestrata.operators.multiline import join_records
 from genestrata.operators.ordered import spans_by_position, with_running_sums
 from genestrata.operators.projection import with_computed
 from genestrata.operators.scratch import materialize
@@ -33,10 +34,21 @@ BRONZE_COLUMNS = (
 )
 
 
+def _has_content() -> Column:
+    return (F.col("line") != "") & ~F.col("line").startswith("#")
+
+
 def is_readable() -> Column:
     """Whether a raw line is neither empty, nor a ``#`` comment, nor badly quoted."""
-    line = F.col("line")
-    return (line != "") & ~line.startswith("#") & is_well_quoted(line, TAB)
+    return _has_content() & is_well_quoted("line", TAB)
+
+
+def multiline_records(lines: DataFrame) -> DataFrame:
+    """Store the records of matrices whose quoted fields hold line breaks, in place of their lines.
+
+    Empty lines and comments go first, even inside quotes. A record has its first line's number.
+    """
+    return materialize(join_records(lines.where(_has_content()), "accession", TAB))
 
 
 def matrix_headers(lines: DataFrame, hits: DataFrame | None = None) -> DataFrame:

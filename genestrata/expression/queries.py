@@ -1,5 +1,6 @@
 """Ready-made queries on expression. Each takes a session and a folder of raw inputs."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from genestrata.expression import (
     catalog,
     clusters,
     contrasts,
+    crosswalk,
     jobs,
     matrices,
     neighbors,
@@ -19,11 +21,12 @@ from genestrata.expression import (
 )
 from genestrata.operators.cleaning import stack
 from genestrata.operators.profiling import profile_columns
+from genestrata.operators.scratch import materialize
 from genestrata.plans.context import Run
 from genestrata.plans.medallion import build_table
 from genestrata.session import concurrently
 from genestrata.settings import DEFAULT_MAX_CELLS_PER_EXPERIMENT, QUERY_SETTINGS, Settings
-from genestrata.sources.files import DataDir, named_lake, read_raw
+from genestrata.sources.files import DataDir, named_lake, open_raw, read_raw
 from genestrata.sources.schemas import ATLAS_EXPERIMENTS, ATLAS_MATRIX_LINES, ATLAS_SEARCH_PAGES
 from genestrata.studies import jobs as study_jobs
 from genestrata.studies.queries import load_studies_and_panels
@@ -38,7 +41,7 @@ def load_first_hits(
     return catalog.processed(catalog.select_experiments(hits, experiments, settings))
 
 
-def _load_clean_cells(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def _load_clean_cells(spark: SparkSession, data_dir: DataDir) -> silver.CleanCells:
     lines, hits = read_raw(spark, data_dir, ATLAS_MATRIX_LINES), load_first_hits(spark, data_dir)
     return silver.clean_matrices(lines, hits, QUERY_SETTINGS.ingested_at)
 
@@ -72,6 +75,14 @@ def atlas_experiment_selection(
     return catalog.select_experiments(atlas_search_hits(spark, data_dir), experiments, settings)
 
 
+def atlas_landing_gaps(
+    spark: SparkSession, data_dir: DataDir, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
+    """The matrices that are still to be downloaded, and those that were downloaded in vain."""
+    selection = materialize(atlas_experiment_selection(spark, data_dir, settings))
+    return reports.landing_gaps(selection, open_raw(spark, data_dir).matrix_accessions())
+
+
 def bronze_expression(
     spark: SparkSession, data_dir: DataDir, settings: Settings = QUERY_SETTINGS
 ) -> DataFrame:
@@ -89,9 +100,17 @@ def silver_expression(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return build_table(Run.temporary(spark, data_dir), jobs.SILVER)
 
 
-def matrix_cells(spark: SparkSession, data_dir: DataDir, max_cells: int | None = None) -> DataFrame:
+def matrix_cells(
+    spark: SparkSession,
+    data_dir: DataDir,
+    max_cells: int | None = None,
+    settings: Settings = QUERY_SETTINGS,
+) -> DataFrame:
     """Every cell of every landed matrix, whatever its species, as one long table."""
-    lines = matrices.gene_lines(read_raw(spark, data_dir, ATLAS_MATRIX_LINES))
+    lines = read_raw(spark, data_dir, ATLAS_MATRIX_LINES)
+    if settings.multiline_matrices:
+        lines = matrices.multiline_records(lines)
+    lines = matrices.gene_lines(lines)
     return matrices.unpivot(matrices.limit_cells(lines, matrices.ACCESSION, max_cells)).select(
         F.col(matrices.ACCESSION).alias("accession"),
         "line_no",
@@ -108,6 +127,11 @@ def matrix_cells_capped(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return matrix_cells(spark, data_dir, DEFAULT_MAX_CELLS_PER_EXPERIMENT)
 
 
+def matrix_multiline_cells(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Every cell of matrices whose quoted labels and cells hold line breaks."""
+    return matrix_cells(spark, data_dir, settings=replace(QUERY_SETTINGS, multiline_matrices=True))
+
+
 def atlas_ingest_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How many search hits the ingest processes or skips, and how many cells it writes."""
     selection = atlas_experiment_selection(spark, data_dir)
@@ -120,6 +144,11 @@ def expression_cleaning_audit(spark: SparkSession, data_dir: DataDir) -> DataFra
     return reports.cleaning_audit(lines, load_first_hits(spark, data_dir))
 
 
+def expression_value_conflicts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The repeated cells whose values disagree, with the value that the silver table keeps."""
+    return silver.conflicting_cells(_load_clean_cells(spark, data_dir))
+
+
 def expression_preview(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The first ten rows of the silver expression table in input order."""
     return silver.preview(_load_clean_cells(spark, data_dir))
@@ -148,6 +177,11 @@ def silver_table_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     )
 
 
+def gene_identifier_crosswalk(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The gene identifiers of studies, panels and experiments, in groups that belong together."""
+    return crosswalk.identifier_crosswalk(*_load_silver_tables(spark, data_dir).values())
+
+
 def expression_contrasts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Fold change and p-value of every gene in every contrast."""
     return contrasts.contrasts(load_expression(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genestrata.expression import silver
-from genestrata.expression.catalog import STATUSES
+from genestrata.expression.catalog import STATUSES, processed
 from genestrata.expression.matrices import ACCESSION, gene_lines
 from genestrata.functions.numbers import is_finite, number
 from genestrata.operators.cleaning import stack
@@ -50,6 +50,20 @@ def ingest_counts(selection: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def landing_gaps(selection: DataFrame, landed: DataFrame) -> DataFrame:
+    """Where a selection of hits and the ``accession`` of the ``landed`` matrices do not agree.
+
+    The ``gap`` of an accession is ``not_landed`` if it is to be ingested but has no matrix, and
+    ``not_wanted`` if it has a matrix that no ingest opens.
+    """
+    wanted = processed(selection).select(ACCESSION).distinct()
+    landed = landed.select(F.col("accession").alias(ACCESSION))
+    return stack(
+        side.join(other, ACCESSION, "left_anti").withColumn("gap", F.lit(gap))
+        for gap, side, other in (("not_landed", wanted, landed), ("not_wanted", landed, wanted))
+    )
+
+
 def cleaning_audit(lines: DataFrame, first_hits: DataFrame) -> DataFrame:
     """Account for every bronze cell of each experiment: incomplete, a repeat, or kept.
 

@@ -8,6 +8,7 @@ from genestrata.functions.sql import (
     null_if_marker,
     number,
     trimmed,
+    whole_id,
 )
 from genestrata.studies.sql import SILVER_GENE_PANEL, SILVER_STUDY_GENES
 
@@ -67,6 +68,14 @@ SELECT * FROM ({MATRIX_CELLS})
 QUALIFY row_number() OVER (PARTITION BY accession ORDER BY line_no, position) <= 5000
 """
 
+ATLAS_LANDING_GAPS = f"""
+WITH wanted AS (
+    SELECT experiment_accession FROM ({ATLAS_EXPERIMENT_SELECTION}) WHERE status = 'processed'),
+landed AS (SELECT accession FROM atlas_matrix_lines)
+SELECT *, 'not_landed' AS gap FROM (FROM wanted EXCEPT FROM landed)
+UNION ALL SELECT *, 'not_wanted' FROM (FROM landed EXCEPT FROM wanted)
+"""
+
 BRONZE_EXPRESSION = f"""
 SELECT hit_rank, line_no, position, experiment_accession, experiment_type, species, gene_id,
        gene_name, comparison_label, expression_value, source_url, {STAMP} AS ingested_at
@@ -122,6 +131,42 @@ expression_value, expression_value_numeric, source_url, ingested_at
 
 SILVER_EXPRESSION = f"SELECT {_SILVER_COLUMNS} FROM ({_CHECKED_CELLS}) WHERE is_kept"
 
+EXPRESSION_VALUE_CONFLICTS = f"""
+SELECT experiment_accession, gene_id, comparison_label,
+       first(expression_value ORDER BY hit_rank, line_no, position) AS kept_value,
+       count(DISTINCT expression_value) AS distinct_values, max(finite) - min(finite) AS spread
+FROM (SELECT *, if(isfinite(expression_value_numeric), expression_value_numeric, NULL) AS finite
+      FROM ({_CHECKED_CELLS}) WHERE is_valid)
+GROUP BY ALL HAVING distinct_values > 1
+"""
+
+GENE_IDENTIFIER_CROSSWALK = f"""
+WITH RECURSIVE mentions AS MATERIALIZED (
+    SELECT ['geneid:' || {whole_id("geneid")}, 'symbol:' || upper(symbol),
+            'gb_acc:' || upper(gb_acc)] AS names
+    FROM ({SILVER_STUDY_GENES})
+    UNION SELECT ['geneid:' || geneid, 'symbol:' || upper(symbol)] FROM ({SILVER_GENE_PANEL})
+    UNION SELECT ['atlas_id:' || gene_id, 'symbol:' || upper(gene_name)]
+    FROM ({SILVER_EXPRESSION})),
+arcs AS MATERIALIZED (
+    SELECT DISTINCT src, dst FROM mentions, unnest(names) a(src), unnest(names) b(dst)
+    WHERE src IS NOT NULL AND dst IS NOT NULL),
+labels(name, group_id) USING KEY (name) AS (
+    SELECT DISTINCT src, src FROM arcs
+    UNION ALL
+    SELECT dst, min(sender.group_id)
+    FROM labels sender JOIN arcs ON src = sender.name
+    JOIN recurring.labels receiver ON dst = receiver.name
+    WHERE sender.group_id < receiver.group_id GROUP BY dst),
+members AS (
+    SELECT split_part(name, ':', 1) AS id_kind, name[length(id_kind) + 2:] AS id_value, group_id,
+           if(id_kind = 'geneid', try_cast(id_value AS BIGINT), NULL) AS own_id
+    FROM labels)
+SELECT id_kind, id_value, group_id, count(*) OVER own AS group_size,
+       count(own_id) OVER own AS gene_ids, if(gene_ids = 1, max(own_id) OVER own, NULL) AS geneid
+FROM members WINDOW own AS (PARTITION BY group_id)
+"""
+
 EXPRESSION_PREVIEW = f"""
 SELECT (row_number() OVER (ORDER BY hit_rank, line_no, position))::INT AS row_no, {_SILVER_COLUMNS}
 FROM ({_CHECKED_CELLS}) WHERE is_kept QUALIFY row_no <= 10

@@ -47,12 +47,6 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def is_among(column: str, values: Iterable[str]) -> Column:
-    """``isin`` for thousands of texts, which it would hand to Spark one call at a time."""
-    literals = ", ".join(f"string(X'{value.encode().hex()}')" for value in values)
-    return F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
-
-
 def matches_glob(column: str, glob: str) -> Column:
     """Whether a name fits ``glob``, in which ``*`` is any text and all else stands for itself."""
     return F.col(column).like(re.sub(r"[\\%_]", r"\\\g<0>", glob).replace("*", "%"))

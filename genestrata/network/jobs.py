@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genestrata import filesystem
 from genestrata.functions.text import is_filled
 from genestrata.network import edges, links, resolution
 from genestrata.operators.cleaning import stack
@@ -14,8 +13,8 @@ from genestrata.operators.scratch import materialize_measured
 from genestrata.plans.context import Report, Run
 from genestrata.session import concurrently
 from genestrata.sources.csv_export import write_csv
-from genestrata.sources.files import LAYOUT
-from genestrata.sources.json_answers import HIT_FIELDS, LINK_FIELDS, read_answers, record_columns
+from genestrata.sources.files import RawFiles
+from genestrata.sources.json_answers import HIT_FIELDS, LINK_FIELDS, Answers
 from genestrata.sources.lake import Lake
 from genestrata.sources.schemas import PROTEIN_ID_HITS, PROTEIN_LINKS
 from genestrata.studies.jobs import NODES, STUDIES
@@ -68,16 +67,11 @@ def judge_answers(run: Run) -> DataFrame:
         "lookup": is_filled("query_item") & is_filled("string_id"),
         "links": links.is_valid(run.settings.taxon),
     }
-    accounts, corrupt = [], []
+    files, accounts, corrupt = RawFiles(run.lake.spark, run.raw.folder), [], []
     for kind, (name, fields) in ANSWER_KINDS.items():
-        folder = filesystem.join(run.raw.folder, LAYOUT[name][0])
-        answers = read_answers(run.lake.spark, folder, fields).withColumn("kind", F.lit(kind))
-        answer = ["kind", "file_name", "status"]
-        corrupt.append(answers.where("status != 'ok'").select(*answer, "text"))
-        records = answers.select(*answer, F.posexplode_outer("records").alias("place", "record"))
-        by_answer = records.select("*", *record_columns(fields)).groupBy(*answer)
-        counted = by_answer.agg(F.count("place"), F.count_if(is_usable[kind]))
-        accounts.append(counted.toDF(*answer, "records", "usable_records"))
+        answers = Answers.read(files.spark, files.folder_of(name), fields)
+        corrupt.append(answers.corrupt_texts().select(F.lit(kind).alias("kind"), "*"))
+        accounts.append(answers.accounts(is_usable[kind]).select(F.lit(kind).alias("kind"), "*"))
     run.lake.overwrite(QUARANTINE, stack(corrupt).withColumnRenamed("status", "reason"))
     return stack(accounts)
 
@@ -90,11 +84,11 @@ def quarantine_answers(run: Run) -> Report:
 
 def write_exports(lake: Lake, gene_nodes: DataFrame, gene_edges: DataFrame) -> None:
     """Overwrite the CSV exports of nodes and edges. Edges are sorted by their key, as text."""
-    overwrite = partial(write_csv, mode="overwrite")
+    write_edges = partial(write_csv, gene_edges, sort_by=edges.EDGE_KEY)
     concurrently(
         lake.spark,
-        partial(overwrite, gene_nodes, lake.path(NODE_EXPORT)),
-        partial(overwrite, gene_edges, lake.path(EDGE_EXPORT), sort_by=edges.EDGE_KEY),
+        partial(lake.publish, NODE_EXPORT, partial(write_csv, gene_nodes)),
+        partial(lake.publish, EDGE_EXPORT, write_edges),
     )
 
 

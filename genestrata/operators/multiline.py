@@ -1,4 +1,4 @@
-"""Joining the lines of CSV records whose quoted cells hold line breaks.
+"""Joining the lines of delimited records whose quoted cells hold line breaks.
 
 Whether a line ends inside quotes depends on whether it starts inside them, so a file seems to
 need reading from its start. But a line can only keep that state, flip it or force it. The state
@@ -13,33 +13,32 @@ from genestrata.functions.delimited import COMMA, ends_inside_quotes
 from genestrata.operators import ordered
 from genestrata.operators.scratch import materialize
 
-_FILE = ["file_name"]
-_COLUMNS = [*_FILE, "line_no", "line"]
 
-
-def join_records(lines: DataFrame) -> DataFrame:
+def join_records(lines: DataFrame, source: str = "file_name", separator: str = COMMA) -> DataFrame:
     """One row per record, numbered by its first line, with line feeds between its lines.
 
-    A record that is still open at the end of its file is no record: its lines stay apart.
+    ``source`` names a line's file. A record that is still open at the end of its file is no record:
+    its lines stay apart.
     """
-    line_no, kept = F.col("line_no"), [*_COLUMNS, ordered.SPAN]
-    from_outside = ends_inside_quotes("line", COMMA).cast("int")
-    from_inside = ends_inside_quotes(F.concat(F.lit('"'), "line"), COMMA).cast("int")
+    file, columns = [source], [source, "line_no", "line"]
+    line_no, kept = F.col("line_no"), [*columns, ordered.SPAN]
+    from_outside = ends_inside_quotes("line", separator).cast("int")
+    from_inside = ends_inside_quotes(F.concat(F.lit('"'), "line"), separator).cast("int")
     moves = ordered.spans_by_position(lines, "line_no").withColumn("opens", from_outside)
     moves = materialize(moves.withColumn("flips", (F.col("opens") > from_inside).cast("int")))
-    counted = ordered.with_running_sums(moves, _FILE, "line_no", ["flips"])
+    counted = ordered.with_running_sums(moves, file, "line_no", ["flips"])
 
     parity = (F.col("opens") + F.col("flips_so_far")).alias("parity")
     forcing = F.when(F.col("opens") == from_inside, F.struct(line_no, parity)).alias("forcing")
     counted = materialize(counted.select(*kept, "flips_so_far", forcing))
-    states = ordered.with_running_max(counted, _FILE, "line_no", forced=F.col("forcing"))
+    states = ordered.with_running_max(counted, file, "line_no", forced=F.col("forcing"))
 
     is_closed = (F.coalesce("forced.parity", F.lit(0)) + F.col("flips_so_far")) % 2 == 0
     states = materialize(states.select(*kept, F.when(is_closed, line_no).alias("closing")))
-    ended = ordered.with_running_min(states, _FILE, "line_no", True, last=F.col("closing"))
+    ended = ordered.with_running_min(states, file, "line_no", True, last=F.col("closing"))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    records = ended.groupBy(*_FILE, F.coalesce("last", line_no)).agg(
+    records = ended.groupBy(*file, F.coalesce("last", line_no)).agg(
         F.min(line_no).alias("line_no"),
         F.array_join(in_order, "\n").alias("line"),
     )
-    return records.select(*_COLUMNS)
+    return records.select(*columns)

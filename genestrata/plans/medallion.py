@@ -4,7 +4,7 @@ import hashlib
 import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from genestrata.expression import jobs as expression
 from genestrata.network import jobs as network
 from genestrata.operators.cleaning import stack
 from genestrata.operators.scratch import scratch_scope
+from genestrata.plans import landing
 from genestrata.plans.context import Report, Run
 from genestrata.samples import jobs as samples
 from genestrata.session import concurrently
@@ -45,8 +46,10 @@ CORE_TASKS = {
 }
 TASKS = {
     **CORE_TASKS,
+    landing.LANDED_FILES: Task(landing.record_landed_files),
     samples.BRONZE: Task(samples.ingest_metadata),
     samples.SILVER: Task(samples.build_samples, (samples.BRONZE,)),
+    samples.DOCUMENTS: Task(samples.build_documents, (samples.BRONZE,)),
     studies.QUARANTINE: Task(studies.quarantine_lines),
     network.QUARANTINE: Task(network.quarantine_answers),
     studies.CSV_TABLES: Task(studies.export_csv_tables, (studies.BRONZE,)),
@@ -67,15 +70,17 @@ class RunFailedError(RuntimeError):
     """Some tasks failed. All that did not depend on them have run, as ``outcomes`` shows."""
 
     def __init__(self, outcomes: dict[str, Outcome]) -> None:
-        failures = (f"{name}: {end.error}" for name, end in outcomes.items() if end.error)
-        super().__init__("; ".join(failures))
+        failures = [f"{name}: {end.error}" for name, end in outcomes.items() if end.error]
+        blocked = [f"{name} is blocked" for name, end in outcomes.items() if end.state == "blocked"]
+        super().__init__("; ".join(failures + blocked))
         self.outcomes = outcomes
 
 
 def _finished_marker(run: Run, name: str) -> str:
-    """A file inside the task's output that names the settings under which it was written."""
-    settings_id = hashlib.sha256(repr(run.settings).encode()).hexdigest()[:16]
-    return filesystem.join(run.lake.path(name), f"_FINISHED_{settings_id}")
+    """A file that stands for these settings, and the present versions of the task's tables."""
+    versions = [run.lake.log(table).versions()[-1:] for table in (name, *TASKS[name].reads)]
+    digest = hashlib.sha256(repr((run.settings, versions)).encode()).hexdigest()[:32]
+    return filesystem.join(run.lake.log(name).folder, "finished", digest)
 
 
 def run_task(run: Run, name: str) -> Report:
@@ -90,21 +95,12 @@ def run_task(run: Run, name: str) -> Report:
     return report
 
 
-def _is_finished(run: Run, name: str) -> bool:
-    """Whether the task ended under these settings, and no table of it was written since."""
-    finished_at = filesystem.changed_at(run.lake.spark, _finished_marker(run, name))
-    return (
-        finished_at is not None
-        and run.lake.has(name)
-        and all((run.lake.written_at(t) or 0) <= finished_at for t in (name, *TASKS[name].reads))
-    )
-
-
 def _attempt(run: Run, name: str, earlier: dict[str, Outcome]) -> Outcome:
     inputs = {earlier[table].state for table in TASKS[name].reads if table in earlier}
     if inputs & {"failed", "blocked"}:
+        logger.error("Task %s is blocked, as a table that it reads was not renewed", name)
         return Outcome("blocked")
-    if _is_finished(run, name):
+    if filesystem.exists(run.lake.spark, _finished_marker(run, name)):
         return Outcome("skipped")
     try:
         return Outcome("done", run_task(run, name))
@@ -156,3 +152,16 @@ def table_sizes(lake: Lake, tables: Iterable[str] = CORE_TASKS) -> DataFrame:
         )
 
     return stack(concurrently(lake.spark, *(partial(size, table) for table in tables)))
+
+
+def stored_lineage(lake: Lake, tables: Iterable[str]) -> DataFrame:
+    """The ``row_count`` that each source file and run's stamp has in each of the stored tables.
+
+    After a failed run, this shows which tables are still those of the run before. A table that has
+    never been written gives no rows.
+    """
+    lineage = "bronze_source_file", "ingested_at"
+    nothing = lake.spark.range(0).select(*(F.lit("").alias(n) for n in ("table_name", *lineage)))
+    stored = (lake.read(name).select(F.lit(name), *lineage) for name in filter(lake.has, tables))
+    rows = reduce(DataFrame.union, stored, nothing)
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count"))

@@ -15,6 +15,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting where every partition of one side is measured this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Skip the partitions that a join does not want, even if its other side is not broadcast.
+    "spark.sql.optimizer.dynamicPartitionPruning.reuseBroadcastOnly": "false",
     # The JVM never compiles longer methods, so a stage generated as one would run ten times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Text shuffles in few bytes for the work it takes, so small partitions are still worth a task.

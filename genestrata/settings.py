@@ -33,6 +33,9 @@ class Settings:
         include_neighbors: Whether gold edges may lead to proteins of genes not studied.
         csv_files: The raw CSV files to ingest; ``*`` is any text. Bronze keeps the others as is.
         multiline_csv: Whether a quoted CSV cell may hold line breaks.
+        multiline_matrices: Whether a quoted label or cell of an expression matrix may.
+        gene_buckets: The buckets of the silver study and panel tables; by default one per task of
+            a shuffle. The node job joins them in as many tasks.
         strict: Fail, instead of warn, when cleaning leaves a file or table without rows.
     """
 
@@ -47,6 +50,8 @@ class Settings:
     include_neighbors: bool = False
     csv_files: str = ALL_CSV_FILES
     multiline_csv: bool = False
+    multiline_matrices: bool = False
+    gene_buckets: int | None = None
     strict: bool = False
 
     def __post_init__(self) -> None:
@@ -54,6 +59,8 @@ class Settings:
             limit = getattr(self, name)
             if limit is not None and limit < 1:
                 raise ValueError(f"{name} must be at least 1, or None for no limit; got {limit}")
+        if self.gene_buckets is not None and self.gene_buckets < 1:
+            raise ValueError(f"gene_buckets must be at least 1; got {self.gene_buckets}")
         if not 0 <= self.required_score <= 1000:
             raise ValueError(f"required_score must lie from 0 to 1000; got {self.required_score}")
         if not self.csv_files.endswith(".csv"):

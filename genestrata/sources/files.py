@@ -1,19 +1,29 @@
 """Raw inputs as they land: a folder of CSV, TSV, JSON and gzipped text files."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from genestrata import filesystem
-from genestrata.operators.cleaning import conform
+from genestrata.errors import MissingInputError
+from genestrata.operators.cleaning import conform, stack
+from genestrata.session import concurrently
 from genestrata.settings import ALL_CSV_FILES
 from genestrata.sources import json_answers, schemas
 from genestrata.sources.lake import Lake
+from genestrata.sources.manifest import Manifest, require_folder
 from genestrata.sources.tables import RawTables
-from genestrata.sources.text_files import read_lines, require_folder
+from genestrata.sources.text_files import LineIndex, read_lines
+
+_MATRIX_ENDING = ".tsv"
+
+
+def _accession() -> Column:
+    return F.left("file_name", F.length("file_name") - len(_MATRIX_ENDING)).alias("accession")
 
 
 def read_csv_lines(spark: SparkSession, folder: str, glob: str = ALL_CSV_FILES) -> DataFrame:
@@ -22,13 +32,13 @@ def read_csv_lines(spark: SparkSession, folder: str, glob: str = ALL_CSV_FILES)
 
 
 def read_matrix_lines(
-    spark: SparkSession, folder: str, accessions: Collection[str] | None = None
+    spark: SparkSession, folder: str, wanted: DataFrame | None = None
 ) -> DataFrame:
-    """The lines of every ``<accession>.tsv`` expression matrix, or of those named."""
-    names = None if accessions is None else [f"{accession}.tsv" for accession in accessions]
-    accession = F.left("file_name", F.length("file_name") - len(".tsv")).alias("accession")
-    lines = read_lines(spark, folder, "*.tsv", only=names)
-    return lines.select(accession, "line_no", "line", "landed_at")
+    """The lines of every ``<accession>.tsv`` matrix, or of each ``accession`` in ``wanted``."""
+    file_name = F.concat("accession", F.lit(_MATRIX_ENDING)).alias("file_name")
+    only = None if wanted is None else wanted.select(file_name)
+    lines = read_lines(spark, folder, f"*{_MATRIX_ENDING}", only=only)
+    return lines.select(_accession(), "line_no", "line", "landed_at")
 
 
 def read_soft_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,25 +78,48 @@ class RawFiles:
     spark: SparkSession
     folder: str
 
+    def folder_of(self, name: str) -> str:
+        """Where the raw input ``name``, one of the keys of ``LAYOUT``, lands."""
+        return filesystem.join(self.folder, LAYOUT[name][0])
+
     def read(self, name: str) -> DataFrame:
-        """The raw input ``name``, one of the keys of ``LAYOUT``."""
-        subfolder, reader = LAYOUT[name]
-        return reader(self.spark, filesystem.join(self.folder, subfolder))
+        """The raw input ``name``."""
+        return LAYOUT[name][1](self.spark, self.folder_of(name))
 
     def read_csv_files(self, glob: str) -> DataFrame:
         """The lines of the CSV files that match ``glob``. No other file is opened."""
-        subfolder, _ = LAYOUT[schemas.GEO_CSV_LINES]
-        return read_csv_lines(self.spark, filesystem.join(self.folder, subfolder), glob)
+        return read_csv_lines(self.spark, self.folder_of(schemas.GEO_CSV_LINES), glob)
+
+    def fetch_csv_lines(self, wanted: DataFrame) -> DataFrame:
+        """The CSV lines named by ``file_name, line_no``. No other file is opened."""
+        folder = self.folder_of(schemas.GEO_CSV_LINES)
+        return LineIndex.of(Manifest.of(self.spark, folder, only=wanted)).fetch(wanted)
 
-    def read_matrices(self, accessions: Collection[str]) -> DataFrame:
-        """The lines of these expression matrices. No other file is opened."""
-        subfolder, _ = LAYOUT[schemas.ATLAS_MATRIX_LINES]
-        return read_matrix_lines(self.spark, filesystem.join(self.folder, subfolder), accessions)
+    def read_matrices(self, wanted: DataFrame) -> DataFrame:
+        """The lines of the matrix of each ``accession`` in ``wanted``. No other is opened."""
+        return read_matrix_lines(self.spark, self.folder_of(schemas.ATLAS_MATRIX_LINES), wanted)
+
+    def matrix_accessions(self) -> DataFrame:
+        """The ``accession`` of every matrix. None is opened."""
+        folder = self.folder_of(schemas.ATLAS_MATRIX_LINES)
+        listed = Manifest.of(self.spark, folder, f"*{_MATRIX_ENDING}")
+        return listed.whole_files().select(_accession())
 
     def read_counted_links(self) -> tuple[DataFrame, int]:
         """The interaction records, and how many there are."""
-        subfolder, _ = LAYOUT[schemas.PROTEIN_LINKS]
-        return json_answers.read_counted_links(self.spark, filesystem.join(self.folder, subfolder))
+        return json_answers.read_counted_links(self.spark, self.folder_of(schemas.PROTEIN_LINKS))
+
+    def inventory(self) -> DataFrame:
+        """``folder, file_name, size, landed_at`` of every file in the subfolders that exist."""
+        landed = [name for name in LAYOUT if filesystem.exists(self.spark, self.folder_of(name))]
+        if not landed:
+            raise MissingInputError(f"no files have landed in {self.folder}")
+
+        def listed(name: str) -> DataFrame:
+            files = Manifest.of(self.spark, self.folder_of(name)).whole_files()
+            return files.select(F.lit(LAYOUT[name][0]).alias("folder"), "*")
+
+        return stack(concurrently(self.spark, *(partial(listed, name) for name in landed)))
 
 
 @dataclass(frozen=True)

@@ -1,25 +1,18 @@
 """Landed JSON answers of the experiment search and the protein service, one answer per file."""
 
-import json
 import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping
-from functools import partial
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from genestrata.errors import MissingInputError
-from genestrata.operators.ordered import with_place
 from genestrata.operators.projection import with_computed
 from genestrata.operators.scratch import materialize_measured
-from genestrata.sources import schemas
-from genestrata.sources.text_files import (
-    decoded_file_name,
-    matching_names,
-    read_skipped,
-    require_folder,
-)
+from genestrata.sources import json_pieces, ranges, schemas
+from genestrata.sources.manifest import Manifest
 
 logger = logging.getLogger(__name__)
 
@@ -38,47 +31,25 @@ LINK_FIELDS = {
 }
 
 _NAMES_IN_WARNING = 20
+# A record's sequence number is its answer's, followed by so many bits for its place in the answer.
+_PLACE_BITS = 34
+_PIECE = ("file_no", "file_name", "path", "size", "landed_at", "start", "stop")
 
 
 def _file_stem() -> Column:
     return F.regexp_replace("file_name", r"\.json\z", "")
 
 
-def _parse_files(
-    spark: SparkSession, folder: str, parse: Callable[[DataFrame], DataFrame], **summed: Column
-) -> tuple[DataFrame, dict[str, int]]:
-    """Store what ``parse`` makes of the ``file_name, fetched_at, text`` of every JSON file.
-
-    Also returns the total of each ``summed`` column, measured in the same pass.
-    """
-    texts = spark.read.text(require_folder(spark, folder), wholetext=True, pathGlobFilter="*.json")
-    texts = texts.where(~F.col("_metadata.file_name").contains(":")).select(
-        decoded_file_name().alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.expr(r"if(startswith(value, '\uFEFF'), substr(value, 2), value) AS text"),
-    )
-    measures = {name: F.sum(value.cast("long")) for name, value in summed.items()}
-    measures["names"] = F.to_json(F.collect_list("file_name"))
-    parsed, seen = materialize_measured(parse(texts), **measures)
-    totals = {name: seen[name] or 0 for name in summed}
-    skipped = matching_names(spark, folder, "*.json").difference(json.loads(seen["names"]))
-    if not skipped:
-        return parsed, totals
-    text = F.expr("listagg(line, '\\n') WITHIN GROUP (ORDER BY line_no) AS text")
-    files = read_skipped(spark, folder, skipped).groupBy("file_name")
-    others = parse(files.agg(F.max("landed_at").alias("fetched_at"), text))
-    others, also_seen = materialize_measured(others, **measures)
-    return parsed.union(others), {name: totals[name] + (also_seen[name] or 0) for name in summed}
-
-
 def _read_objects(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """A damaged page or description would drop experiments unnoticed, so it fails the job."""
+    manifest = Manifest.of(spark, folder, "*.json")
+    texts = json_pieces.with_text(manifest, ranges.uncut(manifest.files))
     content = F.from_json("text", schema, {"mode": "FAILFAST"}).alias("content")
-    objects, totals = _parse_files(
-        spark, folder, lambda texts: texts.select("file_name", content), empty=F.isnull("content")
+    objects, seen = materialize_measured(
+        texts.select("file_name", content), empty=F.count_if(F.isnull("content"))
     )
-    if empty := totals["empty"]:
-        raise MissingInputError(f"{empty} JSON files in {folder} are empty")
+    if seen["empty"]:
+        raise MissingInputError(f"{seen['empty']} JSON files in {folder} are empty")
     return objects.select("file_name", "content.*")
 
 
@@ -99,8 +70,8 @@ def read_experiments(spark: SparkSession, folder: str) -> DataFrame:
     return described.select(_file_stem().alias("accession"), "experiment")
 
 
-def _judged(texts: DataFrame, fields: Iterable[str]) -> DataFrame:
-    """Add each answer's ``status`` and ``records``, and keep the ``text`` only of corrupt ones.
+def _judged(pieces: DataFrame, fields: Iterable[str]) -> DataFrame:
+    """Replace each piece's ``text`` by its ``status`` and, if that is ok, its ``records``.
 
     Spark's parser ignores what follows a value. So a text is parsed inside an array, in which it
     must be followed by just a mark. A list of records is parsed once, and all else a second time.
@@ -112,6 +83,7 @@ def _judged(texts: DataFrame, fields: Iterable[str]) -> DataFrame:
         wrapped = F.concat(F.lit("["), "text", F.lit(f"\n,{follower}]"))
         return F.from_json(wrapped, f"array<{item_type}>", strict)
 
+    texts = with_computed(pieces, text=json_pieces.completed_text())
     parsed = with_computed(texts, pair=before(f'[{{"_mark": "{mark}"}}]', f"array<{record_type}>"))
     is_marked = F.get(F.get("pair", 1), 0)["_mark"].eqNullSafe(mark)
     is_json = is_marked | F.get(before(f'"{mark}"', "string"), 1).eqNullSafe(mark)
@@ -120,69 +92,119 @@ def _judged(texts: DataFrame, fields: Iterable[str]) -> DataFrame:
         F.from_json("text", "array<string>"), lambda item: F.from_json(item, record_type)
     )
     is_ok = F.col("status") == "ok"
-    return with_computed(parsed, status=status.otherwise("not_list")).select(
-        "file_name",
-        "fetched_at",
-        "status",
-        F.when(~is_ok, F.col("text")).alias("text"),
-        F.when(is_ok & is_marked, F.get("pair", 0)).when(is_ok, one_by_one).alias("records"),
+    judged = with_computed(parsed, status=status.otherwise("not_list")).withColumn(
+        "members", F.when(is_ok & is_marked, F.get("pair", 0)).when(is_ok, one_by_one)
     )
+    head, tail = ((F.col(end) != "").cast("int") for end in ("opening", "closing"))
+    records = F.slice("members", head + 1, F.array_size("members") - head - tail)
+    return judged.select(*_PIECE, "status", records.alias("records"))
 
 
-def _counted_answers(
-    spark: SparkSession, folder: str, fields: Iterable[str]
-) -> tuple[DataFrame, int]:
-    """``read_answers``, and the number of records in all of them."""
-    is_corrupt, judge = F.col("status") != "ok", partial(_judged, fields=fields)
-    answers, totals = _parse_files(
-        spark, folder, judge, corrupt=is_corrupt, records=F.array_size("records")
-    )
-    if corrupt := totals["corrupt"]:
-        examples = answers.where(is_corrupt).select("file_name").take(_NAMES_IN_WARNING)
-        names = ", ".join(row.file_name for row in examples)
-        logger.warning("Skipped %d corrupt answers in %s, such as %s", corrupt, folder, names)
-    return answers, totals["records"]
+def _settled(pieces: DataFrame) -> DataFrame:
+    """For the pieces of cut answers: the worst ``status`` in each answer, and what it delivers."""
+    status = F.min("status").over(Window.partitionBy("path")).alias("status")
+    counted = pieces.select("path", "start", status, F.array_size("records").alias("count"))
+    return counted.withColumn("records_before", F.zeroifnull(ranges.before(F.sum("count"))))
 
 
-def read_answers(spark: SparkSession, folder: str, fields: Iterable[str]) -> DataFrame:
-    """Every ``*.json`` file, even if empty: ``file_name, fetched_at, status, text, records``.
+def _totals(is_counted: Column, records: Column) -> dict[str, Column]:
+    is_ok = F.col("status") == "ok"
+    return {
+        "corrupt": F.count_if(is_counted & ~is_ok & (F.col("start") == 0)),
+        "records": F.zeroifnull(F.sum(F.when(is_counted & is_ok, records))),
+    }
+
+
+@dataclass(frozen=True)
+class Answers:
+    """Every ``*.json`` file of a folder, even if empty, judged and parsed.
 
-    ``status`` is ``ok``, ``not_list`` or ``not_json``. Only an answer that is ok has records; the
-    others keep their text and are logged. Every field is read as text, because the service sends
-    numbers both bare and quoted. ``fetched_at`` is the time at which the file was last changed.
+    An answer of any size is parsed in pieces, by as many tasks. Every field is read as text,
+    because the service sends numbers both bare and quoted.
+
+    Attributes:
+        pieces: Ranges of the files with their answer's ``status``: ``ok``, ``not_list`` or
+            ``not_json``. Only the pieces of an answer that is ok throughout have ``records``, and
+            ``records_before`` counts those of its earlier pieces.
+        fields: The service's field names, and ours.
+        record_count: The number of the records delivered.
     """
-    return _counted_answers(spark, folder, fields)[0]
-
-
-def record_columns(fields: Mapping[str, str]) -> list[Column]:
-    """The fields of the struct ``record``, under our names."""
-    return [F.col(f"record.{field}").alias(name) for field, name in fields.items()]
-
-
-def _read_records(
-    spark: SparkSession, folder: str, fields: Mapping[str, str], sequence: str
-) -> tuple[DataFrame, int]:
-    """Flatten answers in the order received: by file name, ``9`` before ``10``, then by place."""
-    answers, count = _counted_answers(spark, folder, fields)
-    # Only the names are sorted to number the answers; their records stay where they are.
-    received = [F.length("file_name"), "file_name"]
-    numbered = answers.join(with_place(answers[["file_name"]], received, "answer_no"), "file_name")
-    records = numbered.select("*", F.posexplode("records").alias("place", "record")).select(
-        (F.shiftleft(F.col("answer_no") - 1, 31) + F.col("place") + 1).alias(sequence),
-        *record_columns(fields),
-        "fetched_at",
-    )
-    return records, count
+
+    manifest: Manifest
+    pieces: DataFrame
+    fields: Mapping[str, str]
+    record_count: int
+
+    @classmethod
+    def read(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        fields: Mapping[str, str],
+        piece_bytes: int = json_pieces.PIECE_BYTES,
+    ) -> "Answers":
+        """Parse the answers in ``folder`` now, and log those that are corrupt."""
+        manifest = Manifest.of(spark, folder, "*.json")
+        texts = json_pieces.with_text(manifest, json_pieces.cut_files(manifest, piece_bytes))
+        is_whole, is_ok = F.expr("stop - start = size"), F.col("status") == "ok"
+        judged, totals = materialize_measured(
+            _judged(texts, fields), **_totals(is_whole, F.array_size("records"))
+        )
+        pieces = judged.where(is_whole).withColumn("records_before", F.lit(0))
+        if manifest.largest > piece_bytes:
+            cut = judged.where(~is_whole)
+            settled, more = materialize_measured(
+                _settled(cut), **_totals(F.lit(True), F.col("count"))
+            )
+            cut = cut.drop("status").join(settled.drop("count"), ["path", "start"])
+            pieces = pieces.unionByName(cut.withColumn("records", F.when(is_ok, F.col("records"))))
+            totals = {name: total + more[name] for name, total in totals.items()}
+        if corrupt := totals["corrupt"]:
+            examples = pieces.where(~is_ok & (F.col("start") == 0)).select("file_name")
+            names = ", ".join(row.file_name for row in examples.take(_NAMES_IN_WARNING))
+            logger.warning("Skipped %d corrupt answers in %s, such as %s", corrupt, folder, names)
+        return cls(manifest, pieces, fields, totals["records"])
+
+    def _flattened(self, explode: Callable[[str], Column]) -> DataFrame:
+        columns = (F.col(f"record.{field}").alias(name) for field, name in self.fields.items())
+        exploded = self.pieces.select("*", explode("records").alias("place", "record"))
+        return exploded.select("*", *columns)
+
+    def records(self, sequence: str) -> DataFrame:
+        """The records, with the time at which their file was last changed as ``fetched_at``.
+
+        The column ``sequence`` rises in the order received: by file name, ``9`` before ``10``, and
+        then by place. It does not depend on how the answers were cut.
+        """
+        place = F.col("records_before") + F.col("place") + 1
+        return self._flattened(F.posexplode).select(
+            (F.shiftleft("file_no", _PLACE_BITS) + place).alias(sequence),
+            *self.fields.values(),
+            F.col("landed_at").alias("fetched_at"),
+        )
+
+    def accounts(self, is_usable: Column) -> DataFrame:
+        """Each answer's ``file_name, status``, its ``records`` and its ``usable_records``."""
+        by_answer = self._flattened(F.posexplode_outer).groupBy("file_name", "status")
+        usable = F.count_if(F.isnotnull("place") & is_usable).alias("usable_records")
+        return by_answer.agg(F.count("place").alias("records"), usable)
+
+    def corrupt_texts(self) -> DataFrame:
+        """``file_name, status, start, text`` of corrupt answers. A long one takes several rows."""
+        corrupt = self.pieces.where(F.col("status") != "ok").select(*_PIECE, "status")
+        texts = json_pieces.with_text(self.manifest, corrupt)
+        return texts.select("file_name", "status", "start", "text")
 
 
 def read_id_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Read the answers to gene lookups. Files that are not JSON arrays are skipped and logged."""
-    return _read_records(spark, folder, HIT_FIELDS, "hit_seq")[0].drop("fetched_at")
+    return Answers.read(spark, folder, HIT_FIELDS).records("hit_seq").drop("fetched_at")
 
 
 def read_counted_links(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
     """``read_links``, and the number of records, which is known from parsing them."""
-    return _read_records(spark, folder, LINK_FIELDS, "link_seq")
+    answers = Answers.read(spark, folder, LINK_FIELDS)
+    return answers.records("link_seq"), answers.record_count
 
 
 def read_links(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,12 @@
-"""The stored tables: one Parquet folder each, below the folder of its layer."""
+"""The stored tables: one folder of versions each, below the folder of its layer.
 
-from collections.abc import Sequence
+A write becomes visible only once it is complete, so one that fails or is stopped leaves the last
+good table readable, and readers who began before it go on undisturbed.
+"""
+
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -9,11 +14,17 @@ from pyspark.sql import functions as F
 
 from genestrata import filesystem
 from genestrata.errors import MissingInputError
-from genestrata.operators.cleaning import require_columns
+from genestrata.operators.cleaning import has_rows, require_columns, stack
+from genestrata.operators.keyed import KEY, Keyed
 from genestrata.operators.scratch import scratch_folder
+from genestrata.sources.buckets import HAS_KEY, Buckets, read_buckets
+from genestrata.sources.versions import FULL, PARTIAL, VersionLog, number_of
 
 LAYERS = ("bronze", "silver", "gold", "quarantine", "export")
 
+# After this many partial writes a table is copied whole, which bounds what readers have to merge.
+MAX_PARTIAL_VERSIONS = 24
+
 
 def layer_of(table: str) -> str:
     """The layer that a table's name starts with."""
@@ -23,6 +34,11 @@ def layer_of(table: str) -> str:
     return layer
 
 
+def _observed(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Observation]:
+    seen = Observation()
+    return rows.observe(seen, *(value.alias(name) for name, value in measures.items())), seen
+
+
 @dataclass(frozen=True)
 class Lake:
     """A folder of layers. Jobs pass data to each other only through its tables."""
@@ -35,52 +51,109 @@ class Lake:
         """An empty lake in shared storage that lasts as long as the application."""
         return cls(spark, scratch_folder(spark, "lake"))
 
-    def path(self, table: str) -> str:
-        """The folder of ``table``."""
-        return filesystem.join(self.folder, layer_of(table), table)
-
-    def written_at(self, table: str) -> int | None:
-        """When the last write of ``table`` ended; ``None`` if it is unwritten or half-written."""
-        return filesystem.changed_at(self.spark, self._success_marker(table))
+    def log(self, table: str) -> VersionLog:
+        """The versions of ``table``."""
+        return VersionLog(self.spark, filesystem.join(self.folder, layer_of(table), table))
 
     def has(self, table: str) -> bool:
-        """Whether ``table`` has been written in full."""
-        return self.written_at(table) is not None
+        """Whether any write of ``table`` has been completed."""
+        return self.log(table).exists()
 
-    def read(self, table: str, required: Sequence[str] = ()) -> DataFrame:
-        """Read ``table``; fail if it, or one of the ``required`` columns, is missing."""
-        if not self.has(table):
-            raise MissingInputError(f"the table {table} has not been written to {self.folder}")
-        return require_columns(self.spark.read.parquet(self.path(table)), required, table)
+    def tables(self) -> list[str]:
+        """The names of the tables that the lake ``has``, layer by layer."""
+        folders = (filesystem.join(self.folder, layer) for layer in LAYERS)
+        names = (name for folder in folders for name in filesystem.list_names(self.spark, folder))
+        return [name for name in names if name.partition("_")[0] in LAYERS and self.has(name)]
+
+    def path(self, table: str) -> str:
+        """The folder that the last complete write of the whole ``table`` went to."""
+        return self.log(table).data_folder(self._current_versions(table)[0])
 
-    def overwrite(self, table: str, rows: DataFrame) -> int:
+    def read(self, table: str, required: Sequence[str] = ()) -> DataFrame:
+        """``table`` as it is now; fail if it, or one of the ``required`` columns, is missing."""
+        log, (full, *updates) = self.log(table), self._current_versions(table)
+        rows = self.spark.read.parquet(log.data_folder(full)).drop(KEY, HAS_KEY)
+        if updates:
+            rows = self._updated(rows, log, updates)
+        return require_columns(rows, required, table)
+
+    def read_keyed(self, table: str, key: Column, required: Sequence[str] = ()) -> Keyed:
+        """``read`` for a join on ``key``, by which the table is bucketed if it is at all."""
+        rows = self.read(table, required)
+        return read_buckets(self.spark, self.path(table)) or Keyed.of(rows, key)
+
+    def publish(self, table: str, write: Callable[[str], None], kind: str = FULL) -> None:
+        """Have ``write`` fill a new folder, and only then make it a version of ``table``."""
+        log = self.log(table)
+        version = log.draft(kind)
+        write(log.data_folder(version))
+        log.commit(version)
+
+    def overwrite(self, table: str, rows: DataFrame, buckets: Buckets | None = None) -> int:
         """Replace ``table`` and return its number of rows. An empty table keeps its columns."""
-        written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(self.path(table), mode="overwrite")
-        filesystem.touch(self.spark, self._success_marker(table))
-        return written.get["rows"]
+        counted, seen = _observed(buckets.arrange(rows) if buckets else rows, rows=F.count("*"))
+        self.publish(table, partial(buckets.write, counted) if buckets else counted.write.parquet)
+        return seen.get["rows"]
 
     def overwrite_sources(
-        self, table: str, rows: DataFrame, source: str, form: str = "parquet", /, **measures: Column
+        self, table: str, rows: DataFrame, sources: DataFrame, /, **measures: Column
     ) -> dict[str, Any]:
-        """Write one output per value of ``source`` and leave the other sources' outputs alone.
+        """Replace the outputs of ``sources`` by ``rows``, and leave the others' outputs alone.
 
-        Every task writes a file for each source that it holds, so ``rows`` should be dealt out by
-        source. Returns the number of ``lines`` written and the other named aggregates of them.
+        The one column of ``sources`` is the column that names a row's source. Every task writes a
+        file for each source that it holds, so ``rows`` should be dealt out by source. Returns the
+        number of ``lines`` written and the other named aggregates of them.
         """
-        written = Observation()
-        aggregates = {"lines": F.count("*"), **measures}
-        # Sparing other sources costs one more rename per source, which a first write can skip.
-        is_first_write = not filesystem.exists(self.spark, self.path(table))
-        (
-            rows.observe(written, *(value.alias(name) for name, value in aggregates.items()))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .save(self.path(table), form, "append" if is_first_write else "overwrite", source)
-        )
-        filesystem.touch(self.spark, self._success_marker(table))
-        return written.get
-
-    def _success_marker(self, table: str) -> str:
-        """Spark leaves this file after most writes, but not after all, nor on every cluster."""
-        return filesystem.join(self.path(table), "_SUCCESS")
+        (source,) = sources.columns
+        counted, seen = _observed(rows, lines=F.count("*"), **measures)
+
+        def write_update(folder: str) -> None:
+            counted.write.partitionBy(source).parquet(filesystem.join(folder, "rows"))
+            sources.write.parquet(filesystem.join(folder, "sources"))
+
+        def write_whole(whole: DataFrame) -> None:
+            self.publish(table, whole.write.partitionBy(source).parquet)
+
+        if self.has(table) and has_rows(self.read(table).select(source).subtract(sources)):
+            self.publish(table, write_update, PARTIAL)
+            if len(self._current_versions(table)) > MAX_PARTIAL_VERSIONS:
+                write_whole(self.read(table).hint("rebalance", source))
+        else:
+            write_whole(counted)
+        return seen.get
+
+    def export_sources(self, table: str, lines: DataFrame, source: str) -> int:
+        """Write the text ``value`` of ``lines`` to one folder per ``source``, and count them.
+
+        Exports are for other tools, so these folders all stay below one ``path``. Spark stages new
+        ones beside it, and swaps them in only after every line has been written.
+        """
+        counted, seen = _observed(lines, lines=F.count("*"))
+        writer = counted.write.partitionBy(source)
+        if self.has(table):
+            swapping = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            self.publish(table, lambda _unused: swapping.text(self.path(table)), PARTIAL)
+        else:
+            self.publish(table, writer.text)
+        return seen.get["lines"]
+
+    def _current_versions(self, table: str) -> list[str]:
+        if not (versions := self.log(table).current_versions()):
+            raise MissingInputError(f"the table {table} has not been written to {self.folder}")
+        return versions
+
+    def _updated(self, rows: DataFrame, log: VersionLog, updates: Sequence[str]) -> DataFrame:
+        """``rows`` and the rows of ``updates``, but for those whose source was written again."""
+
+        def stored(part: str) -> DataFrame:
+            folders = {number_of(name): log.data_folder(name) for name in updates}
+            return stack(
+                self.spark.read.parquet(filesystem.join(folder, part)).withColumn("_no", F.lit(no))
+                for no, folder in folders.items()
+            )
+
+        old = stack([rows.withColumn("_no", F.lit(0)), stored("rows")])
+        new = stored("sources")
+        source = new.columns[0]
+        is_replaced = (old[source] == new[source]) & (old["_no"] < new["_no"])
+        return old.join(new, is_replaced, "left_anti").drop("_no")

@@ -1,13 +1,12 @@
 """Raw inputs that are already held as Parquet tables, one ``<name>.parquet`` each."""
 
-from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from genestrata import filesystem
 from genestrata.errors import MissingInputError
-from genestrata.functions.text import is_among, matches_glob
+from genestrata.functions.text import matches_glob
 from genestrata.operators.partitioning import spread
 from genestrata.sources import schemas
 
@@ -20,12 +19,16 @@ _ROW_IDENTITY = {
 }
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one raw table with its declared schema."""
+def read_table(
+    spark: SparkSession, folder: str, name: str, only: DataFrame | None = None
+) -> DataFrame:
+    """Read one raw table with its declared schema, or its rows that match a row of ``only``."""
     path = filesystem.join(folder, f"{name}.parquet")
     if not filesystem.exists(spark, path):
         raise MissingInputError(f"there is no raw table at {path}")
     rows = spark.read.schema(schemas.SCHEMAS[name]).parquet(path)
+    if only is not None:
+        rows = rows.join(only, only.columns, "left_semi")
     if name not in _ROW_IDENTITY:
         return rows
     return spread(rows, filesystem.usage(spark, path)[0], *_ROW_IDENTITY[name])
@@ -46,9 +49,23 @@ class RawTables:
         """The lines of the CSV files that match ``glob``. A simple one reaches the scan."""
         return self.read(schemas.GEO_CSV_LINES).where(matches_glob("file_name", glob))
 
-    def read_matrices(self, accessions: Collection[str]) -> DataFrame:
-        """The lines of these expression matrices. The filter reaches the scan."""
-        return self.read(schemas.ATLAS_MATRIX_LINES).where(is_among("accession", accessions))
+    def fetch_csv_lines(self, wanted: DataFrame) -> DataFrame:
+        """The CSV lines named by ``file_name, line_no``."""
+        only = wanted.select("file_name", "line_no")
+        return read_table(self.spark, self.folder, schemas.GEO_CSV_LINES, only)
+
+    def read_matrices(self, wanted: DataFrame) -> DataFrame:
+        """The lines of the matrix of each ``accession`` in ``wanted``.
+
+        The join stands right on the scan, so a table that is partitioned by accession is pruned.
+        """
+        # Spark prunes only by a side that has a filter, so it gets one that drops nothing.
+        only = wanted.select("accession").where("accession >= ''")
+        return read_table(self.spark, self.folder, schemas.ATLAS_MATRIX_LINES, only)
+
+    def matrix_accessions(self) -> DataFrame:
+        """The ``accession`` of every matrix."""
+        return self.read(schemas.ATLAS_MATRIX_LINES).select("accession").distinct()
 
     def read_counted_links(self) -> tuple[DataFrame, int]:
         """The interaction records, and how many there are."""

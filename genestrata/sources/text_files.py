@@ -3,153 +3,158 @@
 Spark's CSV reader applies one header to all files and has no line numbers, yet here every file
 has its own header and order decides which of two repeats wins. So files are read as plain lines,
 and headers, quoting and records are worked out on the resulting table.
+
+A large file is cut into byte ranges, whose line feeds are counted once. Running sums of the counts
+tell each range the number of its first line, so tasks number lines as they read them, and no text
+is stored or shuffled for that.
 """
 
-import io
-import json
-import re
-from collections.abc import Collection, Iterator
-from functools import reduce
-from itertools import batched
-from operator import or_
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genestrata import filesystem
-from genestrata.errors import MissingInputError
-from genestrata.functions.text import is_among, matches_glob
 from genestrata.operators.blocks import runs_on_executors
-from genestrata.operators.ordered import PLACE, SPAN, span_shifts
-from genestrata.operators.partitioning import spread
-from genestrata.operators.projection import with_computed
-from genestrata.operators.scratch import materialize_measured
+from genestrata.operators.cleaning import stack
+from genestrata.operators.ordered import spans_by_position, with_running_max
+from genestrata.operators.scratch import materialize
+from genestrata.sources import ranges
+from genestrata.sources.compression import CODECS, GZIP_ENDING, content, first_member
+from genestrata.sources.manifest import Batches, Manifest
+from genestrata.sources.ranges import opened
 
 _LINE_TYPES = {"file_name": "string", "line_no": "long", "line": "string", "landed_at": "timestamp"}
-_LINES_PER_BATCH = 4096
-
-runs_on_executors(filesystem.arrow_location)
-
-
-def require_folder(spark: SparkSession, folder: str) -> str:
-    """Return ``folder``, or fail if it does not exist."""
-    if not filesystem.exists(spark, folder):
-        raise MissingInputError(f"there is no folder at {folder}")
-    return str(folder)
-
-
-def matching_names(spark: SparkSession, folder: str, *globs: str) -> set[str]:
-    """The names in ``folder`` that match one of ``globs``, whatever they start with."""
-    names = filesystem.list_names(spark, require_folder(spark, folder))
-    pattern = "|".join(".*".join(map(re.escape, glob.split("*"))) for glob in globs)
-    return set(filter(re.compile(pattern, re.DOTALL).fullmatch, names))
-
-
-def decoded_file_name(name: Column | str = "_metadata.file_name") -> Column:
-    """A file's name as it is on disk; Spark's metadata column gives it percent-encoded."""
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-
-
-def _scan(spark: SparkSession, folder: str, globs: Collection[str]) -> DataFrame:
-    """The lines of the files that Spark can open and whose ``path`` may match one of ``globs``."""
-    line, path = F.make_valid_utf8("value"), F.col("_metadata.file_path")
-    line = F.when(F.col("value").endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    # Paths are percent-encoded, so only a glob's last plain characters can be compared.
-    endings = (re.search(r"[A-Za-z0-9._-]*\Z", glob)[0] for glob in globs)
-    may_match = reduce(or_, (path.endswith(end) | path.contains(f"{end}/") for end in endings))
-    files = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    return files.where(may_match & ~F.col("_metadata.file_name").contains(":")).select(
-        path.alias("path"),
-        F.col("_metadata.file_block_start").alias(SPAN),
-        line.alias("line"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-    )
-
-
-def _with_names(rows: DataFrame, folder: str) -> DataFrame:
-    """Add the ``file_name`` in ``folder`` that ``path`` belongs to, and the name of its chunk."""
-    path = F.regexp_replace("path", r"\A[^:/]+:(//[^/]*)?/", "")
-    below = F.slice(F.split(path, "/"), filesystem.depth(rows.sparkSession, folder) + 1, 2)
-    file_name, chunk = decoded_file_name(F.get(below, 0)), F.coalesce(F.get(below, 1), F.lit("1"))
-    return rows.withColumns({"file_name": file_name, "chunk": chunk})
+_BLOCK_BYTES = 2**20
+_LOOK_AHEAD_BYTES = 2**14
+
+
+def _owned_text(file: pa.NativeFile, part: dict) -> Iterator[bytes]:
+    """A range owns the line after each of its line feeds, and the first range the first line."""
+    is_owner = part["start"] == 0
+    for block in content(file, part["path"], part["start"], part["stop"], _BLOCK_BYTES):
+        if not is_owner:
+            _, is_owner, block = block.partition(b"\n")
+        yield block
+    if is_owner:
+        for block in content(file, part["path"], part["stop"], part["size"], _LOOK_AHEAD_BYTES):
+            rest, feed, _ = block.partition(b"\n")
+            yield rest + feed
+            if feed:
+                return
+
+
+def _whole_lines(blocks: Iterable[bytes], at_least_one: bool) -> Iterator[bytes]:
+    """The same text in blocks that each end in a line feed."""
+    begun = []
+    for block in blocks:
+        ended, feed, rest = block.rpartition(b"\n")
+        if feed:
+            yield b"".join([*begun, ended, feed])
+            begun, at_least_one = [], False
+        begun.append(rest)
+    if any(begun) or at_least_one:
+        yield b"".join([*begun, b"\n"])
 
 
 @runs_on_executors
-def _stream_lines(folder: str, name: str) -> Iterator[tuple]:
-    store, path = filesystem.arrow_location(filesystem.join(folder, name))
-    found, is_empty = store.get_file_info(path), True
-    chunks = [(1, found)]
-    if not found.is_file:
-        listed = store.get_file_info(fs.FileSelector(path))
-        visible = (chunk for chunk in listed if not chunk.base_name.startswith((".", "_")))
-        chunks = [(int(chunk.base_name.partition(".")[0]), chunk) for chunk in visible]
-    for first_line, chunk in chunks:
-        with store.open_input_stream(chunk.path, "detect" if chunk.size else None) as stream:
-            for line_no, raw in enumerate(io.BufferedReader(stream), first_line):
-                text = raw.decode("utf-8-sig" if line_no == first_line else "utf-8", "replace")
-                line, is_empty = text.removesuffix("\n").removesuffix("\r"), False
-                yield name, line_no, line, chunk.mtime
-    if is_empty:
-        yield name, 1, "", found.mtime
-
-
-def read_skipped(spark: SparkSession, folder: str, names: Collection[str]) -> DataFrame:
-    """The lines of files that Spark's readers pass over or fail on, each streamed by one task.
-
-    Those are empty files, and names that start with ``_`` or ``.`` or hold a colon.
-    """
-    folder = filesystem.qualify(spark, folder)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name in (name for batch in batches for name in batch["name"].to_pylist()):
-            for lines in batched(_stream_lines(folder, name), _LINES_PER_BATCH):
-                yield pa.record_batch(list(map(pa.array, zip(*lines))), list(_LINE_TYPES))
-
-    tasks = min(len(names), spark.sparkContext.defaultParallelism)
-    listed = spark.createDataFrame(pa.table({"name": sorted(names)}))
-    return listed.repartition(tasks).mapInArrow(read, ", ".join(map(" ".join, _LINE_TYPES.items())))
+def _read_lines(batches: Batches, folder: str) -> Batches:
+    for batch in batches:
+        for (file, part), landed_at in zip(opened(folder, batch), batch["landed_at"]):
+            line_no, is_first = part["first_line"], part["start"] == 0
+            for block in _whole_lines(_owned_text(file, part), at_least_one=is_first):
+                text = block.decode("utf-8-sig" if is_first else "utf-8", "replace")
+                lines = pc.split_pattern(text.replace("\r\n", "\n"), "\n").values[:-1]
+                name, time = (pa.repeat(one, len(lines)) for one in (part["file_name"], landed_at))
+                numbers = np.arange(line_no, line_no + len(lines))
+                yield pa.record_batch([name, numbers, lines, time], list(_LINE_TYPES))
+                line_no, is_first = line_no + len(lines), False
+
+
+def _member_start(file: pa.NativeFile, part: dict) -> tuple[int | None]:
+    return (part["start"] and first_member(file, part["start"], part["stop"]),)
+
+
+def _count_feeds(file: pa.NativeFile, part: dict) -> tuple[int | None]:
+    """No count is needed of a file's last range, and none is given if a range ends in a member."""
+    if part["stop"] == part["size"]:
+        return (None,)
+    try:
+        blocks = content(file, part["path"], part["start"], part["stop"], _BLOCK_BYTES)
+        return (sum(block.count(b"\n") for block in blocks),)
+    except OSError:
+        return (None,)
+
+
+def _numbered(manifest: Manifest, parts: DataFrame) -> DataFrame:
+    """Give each range its ``first_line``. The first one without a count takes the file's rest."""
+    counted = ranges.inspected(manifest, parts, _count_feeds, feeds=pa.int64())
+    placed = counted.withColumns(
+        {
+            "first_line": F.col("first_line") + F.zeroifnull(ranges.before(F.sum("feeds")) + 1),
+            "stop": F.when(F.isnull("feeds"), F.col("size")).otherwise(F.col("stop")),
+            "uncounted": ranges.before(F.count_if(F.isnull("feeds"))),
+        }
+    )
+    return placed.where("uncounted = 0").select(*parts.columns)
+
+
+@dataclass(frozen=True)
+class LineIndex:
+    """The ranges of the files in a manifest as ``parts``, each with its ``first_line``."""
+
+    manifest: Manifest
+    parts: DataFrame
+
+    @classmethod
+    def of(cls, manifest: Manifest, range_bytes: int | None = None) -> "LineIndex":
+        """Cut the files into ranges of about ``range_bytes``, by default the size of a split.
+
+        Files of one range are not opened. A gzip file is cut where its members begin, so one that
+        is a single member stays whole, as do files of other codecs.
+        """
+        files, range_bytes = manifest.files, range_bytes or ranges.usual_size(manifest)
+        if manifest.largest <= range_bytes:
+            return cls(manifest, ranges.uncut(files))
+        ending = F.regexp_extract("path", r"\.[^.]*\z", 0)
+        is_gzip = ending == GZIP_ENDING
+        is_cut = (F.col("size") > range_bytes) & (is_gzip | ~ending.isin(*CODECS))
+        cut = ranges.cut(files.where(is_cut), range_bytes)
+        members = ranges.inspected(manifest, cut.where(is_gzip), _member_start, member=pa.int64())
+        parts = _numbered(manifest, stack([cut.where(~is_gzip), ranges.recut(members, "member")]))
+        return cls(manifest, materialize(stack([ranges.uncut(files.where(~is_cut)), parts])))
+
+    def read(self) -> DataFrame:
+        """All lines as ``file_name, line_no, line, landed_at``; see ``read_lines``."""
+        return ranges.dealt_out(self.manifest, self.parts).mapInArrow(
+            partial(_read_lines, folder=self.manifest.folder),
+            ", ".join(map(" ".join, _LINE_TYPES.items())),
+        )
+
+    def fetch(self, wanted: DataFrame) -> DataFrame:
+        """The lines named by ``file_name, line_no``. Only the ranges that hold them are read."""
+        wanted = materialize(wanted.select("file_name", "line_no").distinct())
+        # In this order, a range stands just before its first line.
+        starts = self.parts.select("file_name", "first_line", F.expr("2 * first_line AS place"))
+        asked = wanted.withColumn("place", F.expr("2 * line_no + 1"))
+        mixed = spans_by_position(stack([starts, asked]), "place")
+        located = with_running_max(mixed, ["file_name"], "place", holder=F.col("first_line"))
+        holders = located.dropna(subset="line_no").selectExpr("file_name", "holder AS first_line")
+        needed = self.parts.join(holders, holders.columns, "left_semi")
+        return LineIndex(self.manifest, needed).read().join(wanted, wanted.columns, "left_semi")
 
 
 def read_lines(
-    spark: SparkSession, folder: str, *globs: str, only: Collection[str] | None = None
+    spark: SparkSession, folder: str, *globs: str, only: DataFrame | None = None
 ) -> DataFrame:
-    """Read the files that match ``globs`` as ``file_name, line_no, line, landed_at``.
-
-    In a glob, ``*`` is any text and all else stands for itself. Every matching file of the folder's
-    listing is read, or ``only`` those named, and no other is opened. An empty one gives one empty
-    line, so that it leaves a trace. Lines end at a line feed and lose one carriage return before
-    it. Invalid UTF-8 becomes U+FFFD, and ``landed_at`` is the time of the last change.
+    """Read the files of ``Manifest.of`` as ``file_name, line_no, line, landed_at``, and no others.
 
-    Plain files are read in parallel splits. Compressed files cannot be split, so a large one is
-    best landed as a folder of chunks, each named by its first line: ``a.soft.gz/500001.gz``.
-    Either way a task's lines belong to few files.
+    An empty file gives one empty line, so that it leaves a trace. Lines end at a line feed and lose
+    one carriage return before it. Invalid UTF-8 becomes U+FFFD, and ``landed_at`` is the time of
+    the last change. A task's lines are runs of whole ranges, so they come grouped by file.
     """
-    folder, globs = str(folder), globs or ("*",)
-    names, scan = matching_names(spark, folder, *globs), _scan(spark, folder, globs)
-    is_wanted = reduce(or_, (matches_glob("file_name", glob) for glob in globs))
-    # The scan goes by endings alone, which spares it the decoding of names where those suffice.
-    if any(glob.rfind("*") != 0 for glob in globs):
-        scan = _with_names(scan, folder).where(is_wanted).select(*scan.columns)
-    if only is not None:
-        names = names.intersection(only)
-        scan = _with_names(scan, folder).where(is_among("file_name", names)).select(*scan.columns)
-    # How files are split depends on the cores at hand, so one reading is stored and numbered.
-    lines, size = materialize_measured(
-        scan.withColumn(PLACE, F.monotonically_increasing_id()), bytes=F.sum(F.octet_length("line"))
-    )
-    unnumbered = F.raise_error(F.format_string("chunk not named by its first line: %s", "chunk"))
-    first_line = F.coalesce(F.substring_index("chunk", ".", 1).try_cast("bigint"), unnumbered)
-    splits = with_computed(_with_names(span_shifts(lines, ["path"]), folder), wanted=is_wanted)
-    splits, seen = materialize_measured(
-        splits.where("wanted").withColumn("shift", F.col("shift") + first_line - 1),
-        names=F.to_json(F.collect_set("file_name")),
-    )
-    numbered = (
-        spread(lines, size["bytes"] or 0, "path", F.shiftright(PLACE, 13))
-        .join(splits, ["path", SPAN])
-        .select("file_name", (F.col(PLACE) + F.col("shift")).alias("line_no"), "line", "landed_at")
-    )
-    skipped = names.difference(json.loads(seen["names"]))
-    return numbered.union(read_skipped(spark, folder, skipped)) if skipped else numbered
+    return LineIndex.of(Manifest.of(spark, folder, *globs, only=only)).read()

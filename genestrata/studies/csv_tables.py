@@ -11,19 +11,20 @@ from pyspark.sql import functions as F
 from genestrata.errors import MissingInputError
 from genestrata.functions.delimited import COMMA, join_fields, split_fields
 from genestrata.functions.text import null_if_marker
+from genestrata.operators.multiline import join_records
 from genestrata.operators.ordered import PLACE, SPAN, span_shifts, with_place_in_group
 from genestrata.operators.projection import with_computed
 from genestrata.operators.scratch import materialize
 from genestrata.studies.bronze import column_names
-from genestrata.studies.multiline import join_records
 from genestrata.studies.routing import BRONZE_PREFIX
 
 SOURCE = "bronze_source_file"
 STAMP = "ingested_at"
 
 
-def _or_unnamed(name: Column, place: Column) -> Column:
-    return F.when(name == "", F.format_string("Unnamed: %d", place)).otherwise(name)
+def _described(name: Column, place: Column) -> Column:
+    given = F.when(name == "", F.format_string("Unnamed: %d", place)).otherwise(name)
+    return F.struct((name == "").alias("was_empty"), place.alias("place"), given.alias("name"))
 
 
 def _unique(names: Column) -> Column:
@@ -38,13 +39,22 @@ def _unique(names: Column) -> Column:
     return F.aggregate(names, F.array().cast("array<string>"), add)
 
 
+def _header(names: Column) -> Column:
+    """Unique column names. Those that were written have first claim, and empty ones come after."""
+
+    def in_place(by_claim: Column) -> Column:
+        renamed = F.arrays_zip(by_claim["place"], _unique(by_claim["name"]).alias("name"))
+        return F.sort_array(renamed)["name"]
+
+    return F.get(F.transform(F.array(F.sort_array(F.transform(names, _described))), in_place), 0)
+
+
 def csv_records(bronze: DataFrame) -> DataFrame:
     """The header and the data rows of every file as CSV text, dealt out and sorted for writing.
 
     The stamp takes the place of a raw ``ingested_at`` column, or else goes last.
     """
-    named = F.transform(column_names(), _or_unnamed)
-    header = F.array_union(F.get(F.transform(F.array(named), _unique), 0), F.lit([STAMP]))
+    header = F.array_union(_header(column_names()), F.lit([STAMP]))
     width = F.size(F.split("layout", COMMA))
     stamp_no = F.coalesce(F.nullif(F.find_in_set(F.lit(STAMP), "layout"), F.lit(0)), width + 1)
     rows = with_computed(bronze.where(F.col("status").isin("header", "data")), stamp_no=stamp_no)

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from genestrata import filesystem
 from genestrata.errors import MissingInputError
 from genestrata.operators.cleaning import has_rows, stack
-from genestrata.operators.partitioning import by_source, spread
+from genestrata.operators.multiline import join_records
+from genestrata.operators.partitioning import by_source, spread, task_count
 from genestrata.operators.scratch import materialize, materialize_measured
 from genestrata.plans.context import Report, Run
 from genestrata.session import concurrently
 from genestrata.settings import ALL_CSV_FILES
+from genestrata.sources.buckets import Buckets
 from genestrata.sources.files import RawFiles
-from genestrata.studies import bronze, csv_tables, multiline, nodes, quality, silver
+from genestrata.studies import bronze, csv_tables, nodes, quality, routing, silver
 
 logger = logging.getLogger(__name__)
 
@@ -30,7 +32,7 @@ CSV_TABLES = "export_geo_tables"
 
 def _read_records(run: Run, glob: str = ALL_CSV_FILES) -> DataFrame:
     lines = run.raw.read_csv_files(glob)
-    return materialize(multiline.join_records(lines)) if run.settings.multiline_csv else lines
+    return materialize(join_records(lines)) if run.settings.multiline_csv else lines
 
 
 def ingest_csv_files(run: Run) -> Report:
@@ -48,7 +50,7 @@ def ingest_csv_files(run: Run) -> Report:
     report = run.lake.overwrite_sources(
         BRONZE,
         bronze.for_storage(parsed),
-        "bronze_source_file",
+        headers.select(routing.bronze_name("file_name").alias("bronze_source_file")),
         rows=F.count_if(status == "data"),
         **{f"{kind}_lines": F.count_if(status == kind) for kind in bronze.UNREADABLE},
     )
@@ -69,7 +71,9 @@ def _read_bronze(run: Run, choose: Callable[[DataFrame], DataFrame], kind: str)
 
 
 def _dealt_out(run: Run, files: DataFrame) -> DataFrame:
-    size, _ = filesystem.usage(run.lake.spark, run.lake.path(BRONZE))
+    log = run.lake.log(BRONZE)
+    folders = map(log.data_folder, log.current_versions())
+    size = sum(filesystem.usage(log.spark, folder)[0] for folder in folders)
     return spread(files, size, "bronze_source_file", "line_no")
 
 
@@ -86,9 +90,11 @@ def _quarantine_empty_files(run: Run, table: str, lines: DataFrame, is_kept: Col
 def _write_silver(
     run: Run, table: str, rows: DataFrame, lines: DataFrame, is_kept: Column
 ) -> Report:
-    """Write ``table`` while its empty files are listed. A strict run waits for that list."""
+    """Write ``table`` by gene while its empty files are listed. A strict run lists them first."""
+    count = run.settings.gene_buckets or task_count(run.lake.spark)
+    buckets = Buckets(nodes.gene_key(), count, ["bronze_source_file", "line_no"])
     check = partial(_quarantine_empty_files, run, table, lines, is_kept)
-    write = partial(run.lake.overwrite, table, rows)
+    write = partial(run.lake.overwrite, table, rows, buckets)
     if run.settings.strict:
         empty_files, written = check(), write()
     else:
@@ -112,8 +118,8 @@ def build_panels(run: Run) -> Report:
 
 def build_nodes(run: Run) -> Report:
     """Overwrite the gold node table from the two silver tables."""
-    studies, panels = (run.lake.read(table, ["geneid"]) for table in (STUDIES, PANELS))
-    rows = nodes.gene_nodes(studies, panels, run.settings.match_null_ids)
+    tables = (run.lake.read_keyed(name, nodes.gene_key(), ["geneid"]) for name in (STUDIES, PANELS))
+    rows = nodes.gene_nodes(*tables, run.settings.match_null_ids)
     return {"rows": run.lake.overwrite(NODES, rows)}
 
 
@@ -128,5 +134,5 @@ def export_csv_tables(run: Run) -> Report:
     own = run.lake.read(BRONZE).where(F.col("ingested_at") == run.settings.ingested_at)
     headless = _quarantine_empty_files(run, CSV_TABLES, own, F.col("status") == "header")
     records = csv_tables.csv_records(own)
-    written = run.lake.overwrite_sources(CSV_TABLES, records, csv_tables.SOURCE, "text")
-    return {"rows": written["lines"], "files_without_header": headless}
+    written = run.lake.export_sources(CSV_TABLES, records, csv_tables.SOURCE)
+    return {"rows": written, "files_without_header": headless}

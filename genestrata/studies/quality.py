@@ -151,3 +151,10 @@ def symbol_conflicts(studies: DataFrame) -> DataFrame:
         .where(F.greatest("symbols_of_gene", "genes_of_symbol") > 1)
         .select("geneid", "symbol", "symbols_of_gene", "genes_of_symbol", "study_rows", "studies")
     )
+
+
+def surrounding_places(rejected: DataFrame, reach: int = 1) -> DataFrame:
+    """Each ``rejected_line`` with its ``reason``, and the ``line_no`` of the lines within reach."""
+    line_no = F.col("line_no")
+    around = F.explode(F.sequence(line_no - reach, line_no + reach)).alias("line_no")
+    return rejected.select("file_name", line_no.alias("rejected_line"), "reason", around)

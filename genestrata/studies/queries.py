@@ -11,7 +11,7 @@ from genestrata.plans.medallion import build_table, run_tasks, with_prerequisite
 from genestrata.samples.queries import series_cohort_summary
 from genestrata.session import concurrently
 from genestrata.settings import QUERY_SETTINGS, Settings
-from genestrata.sources.files import DataDir, named_lake, read_raw
+from genestrata.sources.files import DataDir, named_lake, open_raw, read_raw
 from genestrata.sources.lake import Lake
 from genestrata.sources.schemas import GEO_CSV_LINES
 from genestrata.studies import (
@@ -116,6 +116,15 @@ def geo_rejected_lines(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return build_table(Run.temporary(spark, data_dir), jobs.QUARANTINE)
 
 
+def geo_rejected_line_context(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Each unreadable raw line with the non-empty lines next to it, which often show the cause."""
+    lake, columns = named_lake(spark, data_dir), ["file_name", "rejected_line", "reason"]
+    rejected = lake.read(jobs.QUARANTINE) if lake else geo_rejected_lines(spark, data_dir)
+    places = quality.surrounding_places(rejected.where(rejected["reason"].isin(*bronze.UNREADABLE)))
+    lines = open_raw(spark, data_dir).fetch_csv_lines(places).where("line != ''")
+    return places.join(lines, ["file_name", "line_no"]).select(*columns, "line_no", "line")
+
+
 def geo_file_validation(spark: SparkSession, data_dir: DataDir, strict: bool = False) -> DataFrame:
     """Route and check every raw file. With ``strict``, fail and name the files without rows."""
     lines = read_raw(spark, data_dir, GEO_CSV_LINES)

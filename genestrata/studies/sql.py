@@ -146,6 +146,12 @@ FROM ({_SCREENED_PANEL_ROWS}) JOIN geo_csv_lines USING (file_name, line_no)
 WHERE reason IS NOT NULL
 """
 
+GEO_REJECTED_LINE_CONTEXT = f"""
+SELECT file_name, r.line_no AS rejected_line, reason, l.line_no, l.line
+FROM ({GEO_REJECTED_LINES}) r JOIN geo_csv_lines l USING (file_name)
+WHERE reason IN ('broken', 'too_wide') AND abs(l.line_no - r.line_no) <= 1 AND l.line <> ''
+"""
+
 GEO_FILE_VALIDATION = f"""
 WITH files AS (
     SELECT file_name, {_ROUTE} AS route, count(*) AS line_count FROM geo_csv_lines GROUP BY ALL),
