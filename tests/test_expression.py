@@ -1,14 +1,18 @@
 """The expression ingest and its cleaning, on inputs whose results are worked out by hand."""
 
+from functools import partial
+
 import pytest
+from pyspark.sql import functions as F
 
 from genestrata import Settings
 from genestrata.expression import matrices, queries, silver
 from genestrata.operators import ordered
+from genestrata.operators.bloom import BloomFilter
 from genestrata.settings import QUERY_SETTINGS
 from genestrata.sources.schemas import ATLAS_MATRIX_LINES
 from tests.examples import EXPERIMENTS, SEARCH_PAGES
-from tests.support import numbered, raw_frame, rows_of, write_tables
+from tests.support import numbered, plan_of, raw_frame, rows_of, write_tables
 
 CELL = ("gene_id", "comparison_label", "expression_value")
 
@@ -148,6 +152,30 @@ def test_only_stored_cells_with_a_rival_are_shuffled(spark, example_dir):
     assert rows_of(alone, *CELL) == [("g", "d", "2"), ("h", "c", "2")]
 
 
+def _bronze_with_rivals(spark, lines: int, rivals: int):
+    """Cells of one column, whose last ``rivals`` lines repeat the genes of the first."""
+    fixed = {name: F.lit("x") for name in matrices.BRONZE_COLUMNS}
+    line_no, position = F.col("id"), F.lit(matrices.FIRST_POSITION)
+    own = {"gene_id": line_no % (lines - rivals), "expression_value": line_no}
+    texts = {name: value.cast("string") for name, value in own.items()}
+    return spark.range(lines).withColumns(fixed | texts | dict(line_no=line_no, position=position))
+
+
+@pytest.mark.parametrize(("lines", "rivals"), [(100_000, 10), (5_000_000, 2_100_000)])
+def test_the_cells_compared_follow_the_rivals_at_any_size(spark, lines, rivals):
+    cells = silver.clean_bronze(_bronze_with_rivals(spark, lines, rivals)).rows
+    assert "Exchange hashpartitioning" not in plan_of(cells)
+    assert 2 * rivals <= cells.where("may_repeat").count() <= 2.001 * rivals
+
+
+def test_false_alarms_change_no_row(spark, monkeypatch):
+    monkeypatch.setattr(BloomFilter, "of", partial(BloomFilter.of, block_bits=0))
+    cells = silver.clean_bronze(_bronze_with_rivals(spark, 1000, 150))
+    assert cells.rows.where("may_repeat AND line_no BETWEEN 150 AND 849").count() > 100
+    kept = rows_of(silver.silver_cells(cells), "expression_value_numeric")
+    assert kept == [(line_no,) for line_no in range(850)]
+
+
 def test_contrasts_take_finite_values_from_the_smallest_label(spark, example_dir):
     assert rows_of(queries.expression_contrasts(spark, example_dir)) == [
         ("E-2", "g1", "x vs y", "aaa", -2.0, 0.01),

@@ -16,6 +16,7 @@ from genestrata import EmptyResultError, MissingInputError, cli
 from genestrata.catalog import QUERIES
 from genestrata.network import jobs as network_jobs
 from genestrata.operators import ordered
+from genestrata.operators.multiline import join_records
 from genestrata.plans import medallion
 from genestrata.plans.context import Run
 from genestrata.samples.sheets import clean_sheets
@@ -23,7 +24,6 @@ from genestrata.settings import QUERY_SETTINGS
 from genestrata.sources.files import open_raw
 from genestrata.sources.schemas import GEO_CSV_LINES
 from genestrata.studies import csv_tables, jobs
-from genestrata.studies.multiline import join_records
 from tests.examples import STAMP
 from tests.support import final_plan, frame, numbered, raw_frame, rows_of, write_files, write_tables
 
@@ -94,6 +94,29 @@ def test_quoted_line_breaks_reach_bronze_silver_and_the_csv_tables(spark, tmp_pa
     assert rows_of(studies, "geneid", "description") == [("1", "two\n\nlines"), ("2", None)]
 
 
+def test_quoted_line_breaks_are_an_option_of_the_expression_ingest(spark, tmp_path):
+    matrix = '#c\nid\tname\t"a\n\n# dropped "\nb"\tc\ng1\t5"\t1\t"x\t\n""y"""\ng2\t\t2'
+    described = {"experiment": {"species": "Homo sapiens", "urls": {"download": "x"}}}
+    files = {
+        "atlas/search/0.json": '{"entries": [{"id": "E"}]}',
+        "atlas/meta/E.json": json.dumps(described),
+        "atlas/matrix/E.tsv": matrix,
+    }
+    folder = write_files(tmp_path, files)
+    settings = replace(QUERY_SETTINGS, multiline_matrices=True)
+    cell = "line_no", "gene_name", "comparison_label", "expression_value"
+    expected = [(6, '5"', "a\nb", "1"), (6, '5"', "c", 'x\t\n"y"'), (8, "", "a\nb", "2")]
+    assert rows_of(QUERIES["bronze_expression"](spark, folder, settings), *cell) == expected
+    assert rows_of(QUERIES["matrix_multiline_cells"](spark, folder), *cell) == expected
+
+
+def test_written_column_names_come_before_those_given_to_empty_ones(spark, tmp_path):
+    text = ",Unnamed: 0,Unnamed: 0,ingested_at,ingested_at\n1,2,3,4,5"
+    header, row = export(Run.temporary(spark, write_files(tmp_path, {"geo/a.csv": text})))
+    assert header[2][:3] == ["Unnamed: 0.2", "Unnamed: 0", "Unnamed: 0.1"]
+    assert (header[2][3:], row[2][3:]) == (["ingested_at", "ingested_at.1"], [STAMP, "5"])
+
+
 def test_every_file_becomes_a_table_with_its_own_columns(spark, many_partitions, tmp_path):
     files = {
         "geo/_a@1.csv": ',x,X,x,x.1, y\n1,"a,""b""",NA, é ,\r.\n\n,,\n1,2,3,4,5,6,7\n',

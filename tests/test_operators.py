@@ -1,6 +1,7 @@
 """The generic operators, with groups that span many partitions."""
 
 import random
+import tempfile
 from itertools import combinations
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,14 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from genestrata import MissingColumnsError
-from genestrata.operators import cleaning, ordered, profiling, scratch
+from genestrata.operators import cleaning, ordered, profiling, reshaping, scratch
 from genestrata.operators.blocks import condense
+from genestrata.operators.bloom import BloomFilter
 from genestrata.operators.joins import attach, matches_within
 from genestrata.operators.projection import with_computed
 from genestrata.operators.reshaping import to_columns
 from genestrata.operators.selection import first_per_key, top_per_group
 from genestrata.session import concurrently
-from tests.support import final_plan, frame, rows_of
+from tests.support import final_plan, frame, plan_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -139,12 +141,44 @@ def test_profile_counts_by_value_and_lists_the_columns_of_an_empty_table(spark):
     assert rows_of(empty) == [("s", 0, 2, 0, 0), ("x", 0, 2, 0, 0)]
 
 
-def test_keys_beyond_the_most_columns_are_kept_in_a_map(spark, set_conf):
-    set_conf({"spark.sql.pivotMaxValues": "2"})
-    rows = [*((1, key, "v") for key in "abc"), (2, "c", "w")]
-    wide = to_columns(frame(spark, rows, "id int, k string, v string"), ["id"], "k", "v")
-    assert wide.columns == ["id", "a", "c", "others"]
-    assert rows_of(wide) == [(1, "v", "v", {"b": "v"}), (2, None, "w", {})]
+@pytest.mark.parametrize("keys", [10, 20_000])
+def test_the_commonest_keys_get_columns_and_the_document_holds_all(spark, keys):
+    rare = spark.range(keys - 1).selectExpr("id % 50 AS id", "'k' || id AS k", "string(id) AS v")
+    pairs = rare.union(spark.range(3).selectExpr("id", "'usual'", "'u'"))
+    wide = to_columns(pairs, ["id"], "k", "v")
+    names = sorted(f"k{n}" for n in range(keys - 1))[: reshaping.MAX_COLUMNS - 1]
+    assert wide.dtypes == [
+        ("id", "bigint"),
+        *((name, "string") for name in (*names, "usual")),
+        ("attributes", "variant"),
+    ]
+    entries = F.explode(F.col("attributes").cast("map<string, string>"))
+    assert rows_of(wide.select("id", entries)) == rows_of(pairs)
+    assert rows_of(wide, "id", "k1", "usual")[:2] == [(0, None, "u"), (1, "1", "u")]
+    assert plan_of(wide).count("partial_") == 1
+
+
+def test_any_key_can_be_read_from_a_document(spark):
+    keys = ["", "a.b", "A.B", "[0]", "it's", 'say "x"', "why?", "back\\slash", "é ü", "$"]
+    rows = frame(spark, [(1, k, f"of {k}") for k in (*keys, None)], "id int, k string, v string")
+    documents = reshaping.to_documents(rows, ["id"], "k", "v")
+    found = documents.select(*map(reshaping.field, [*keys, "absent"])).first()
+    assert list(found) == [*(f"of {key}" for key in keys), None]
+
+
+def test_a_bloom_filter_misses_nothing_errs_seldom_and_merges(spark):
+    keys, block_bits = spark.range(0, 64_000, 2), 10
+    whole = BloomFilter.of(keys, "id", block_bits)
+    flagged = whole.flag(spark.range(64_000), "id", "found").where("found")
+    counts = dict(rows_of(flagged.groupBy(F.col("id") % 2).count()))
+    assert counts[0] == 32_000 and 0 < counts[1] < 100
+    assert whole.blocks.count() == 2**block_bits
+
+    low, high = (BloomFilter.of(keys.where(f"id {side} 999"), "id", block_bits) for side in "<>")
+    assert rows_of(low.union(high).blocks) == rows_of(whole.blocks)
+    assert BloomFilter.of(keys.limit(0), "id").flag(keys, "id", "found").where("found").isEmpty()
+    with pytest.raises(ValueError, match="as many blocks"):
+        whole.union(BloomFilter(whole.blocks, block_bits + 1))
 
 
 def test_condensing_never_gives_a_block_a_whole_large_group(spark):
@@ -180,19 +214,25 @@ def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):
     assert outside.count() == 2
 
 
-def _session_on(master: str, warehouse: str, checkpoints: str | None = None) -> SimpleNamespace:
+def _session_on(master: str, checkpoints: str | None = None) -> SimpleNamespace:
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    conf = {scratch.WAREHOUSE_SETTING: warehouse, scratch.CHECKPOINT_SETTING: checkpoints}
-    return SimpleNamespace(sparkContext=context, conf=conf)
+    return SimpleNamespace(sparkContext=context, conf={scratch.CHECKPOINT_SETTING: checkpoints})
 
 
 @pytest.mark.parametrize("master", ["local[4]", "yarn"])
-def test_scratch_goes_to_the_checkpoint_folder_or_else_the_warehouse(master):
-    assert scratch.shared_root(_session_on(master, "hdfs:/wh", "hdfs:/cp")) == "hdfs:/cp"
-    assert scratch.shared_root(_session_on(master, "hdfs:/wh")) == "hdfs:/wh"
+def test_scratch_goes_to_the_checkpoint_folder(master):
+    assert scratch.shared_root(_session_on(master, "hdfs:/cp")) == "hdfs:/cp"
 
 
 @pytest.mark.parametrize("master", ["local-cluster[2,1,1024]", "yarn"])
-def test_a_cluster_never_falls_back_to_a_local_folder(master):
+def test_only_a_single_process_may_go_without_a_checkpoint_folder(master):
+    assert scratch.shared_root(_session_on("local[4]")) == tempfile.gettempdir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_root(_session_on(master, "file:/home/me/spark-warehouse"))
+        scratch.shared_root(_session_on(master))
+
+
+def test_a_folder_in_which_tasks_find_nothing_is_refused(spark, tmp_path, monkeypatch):
+    scratch.require_shared(spark, str(tmp_path / "shared"))
+    monkeypatch.setattr(scratch.filesystem, "write_bytes", lambda *_on_another_disk: None)
+    with pytest.raises(RuntimeError, match="all executors share"):
+        scratch.require_shared(spark, str(tmp_path / "own"))

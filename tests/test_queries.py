@@ -41,6 +41,8 @@ def test_query_equals_its_sql_with_plans_that_scale(spark, data_dir, written, na
         "panel_replication",
         "atlas_ingest_counts",
         "expression_cleaning_audit",
+        "expression_value_conflicts",
+        "atlas_landing_gaps",
         "expression_value_summary",
         "expression_incremental_merge",
         "edge_threshold_sweep",

@@ -1,12 +1,16 @@
 """Sample records and clinical visits, on inputs whose results are worked out by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from genestrata.clinical import queries as clinical
 from genestrata.clinical.visits import clean_visits
 from genestrata.operators import ordered
+from genestrata.operators.reshaping import DOCUMENT
 from genestrata.operators.scratch import materialize
-from genestrata.samples import characteristics, cohorts, queries, records, silver, sql
+from genestrata.plans.context import Run
+from genestrata.plans.medallion import build_table
+from genestrata.samples import characteristics, cohorts, jobs, queries, records, silver, sql
 from genestrata.sources.schemas import SOFT_LINES
 from tests.examples import SOFT_FILES, STAMP
 from tests.support import assert_matches_sql, numbered, raw_frame, rows_of
@@ -42,8 +46,8 @@ def test_records_run_on_through_spans(spark, attributes, many_partitions, monkey
 def test_the_last_value_of_a_characteristic_wins(attributes):
     wide = characteristics.characteristics_wide(attributes)
     keys = ["age", "clinical_status", "long_covid_status", "time_of_blood_draw", "tissue"]
-    assert wide.columns == [*records.RECORD, *(f"char_{key}" for key in keys)]
-    assert [row[2:] for row in rows_of(wide)] == [
+    assert wide.columns == [*records.RECORD, *(f"char_{key}" for key in keys), DOCUMENT]
+    assert [row[2:] for row in rows_of(wide.drop(DOCUMENT))] == [
         ("45.5 years", None, "NA", "08:30", "Serum"),
         *[(None,) * 5] * 3,
         (None, "healthy", None, None, None),
@@ -53,18 +57,31 @@ def test_the_last_value_of_a_characteristic_wins(attributes):
 def test_attributes_named_like_other_columns_can_be_stored(spark):
     lines = ["^SAMPLE = A", "!Sample_file_name = x", "!Sample_title = y", "!Sample_Title = z"]
     wide = materialize(records.sample_records(parse(spark, {"a.gz": lines})))
-    assert wide.columns == [*records.RECORD, "Title", "file_name_2", "sample_id", "title_2"]
-    assert rows_of(wide) == [("a.gz", 1, "z", "x", "A", "y")]
+    assert wide.columns[2:] == ["Title", "file_name_2", "sample_id", "title_2", DOCUMENT]
+    assert rows_of(wide.drop(DOCUMENT)) == [("a.gz", 1, "z", "x", "A", "y")]
 
 
 def test_wide_records_turn_back_into_their_attributes(spark, data_dir):
     wide = queries.soft_sample_records(spark, data_dir)
-    long = wide.unpivot(records.RECORD, None, "attribute", "value").dropna()
+    long = wide.drop(DOCUMENT).unpivot(records.RECORD, None, "attribute", "value").dropna()
     assert_matches_sql(long, sql.SOFT_SAMPLES, data_dir)
+    entries = F.explode(F.from_json(DOCUMENT, "map<string, string>")).alias("attribute", "value")
+    assert_matches_sql(wide.select(*records.RECORD, entries), sql.SOFT_SAMPLES, data_dir)
+
+
+def test_stored_documents_hold_every_attribute_and_characteristic(spark, data_dir):
+    stored = build_table(Run.temporary(spark, data_dir), jobs.DOCUMENTS)
+    for document, names, pairs in (
+        ("attributes", ("attribute", "value"), sql.SOFT_SAMPLES),
+        ("characteristics", ("char_key", "char_value"), sql.SAMPLE_CHARACTERISTICS),
+    ):
+        entries = F.explode(F.col(document).cast("map<string, string>")).alias(*names)
+        assert dict(stored.dtypes)[document] == "variant"
+        assert_matches_sql(stored.select(*records.RECORD, entries), pairs, data_dir)
 
 
 def test_wide_characteristics_turn_back_into_their_pairs(spark, data_dir):
-    wide = queries.sample_characteristics_wide(spark, data_dir)
+    wide = queries.sample_characteristics_wide(spark, data_dir).drop(DOCUMENT)
     by_key = wide.toDF(*(name.removeprefix("char_") for name in wide.columns))
     long = by_key.unpivot(records.RECORD, None, "char_key", "char_value").dropna()
     assert_matches_sql(long, sql.SAMPLE_CHARACTERISTICS, data_dir)

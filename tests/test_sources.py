@@ -13,11 +13,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from genestrata import MissingColumnsError, MissingInputError
+from genestrata import MissingInputError
 from genestrata.sources import json_answers, schemas
 from genestrata.sources.csv_export import read_csv, write_csv
 from genestrata.sources.files import RawFiles, open_raw, read_raw
-from genestrata.sources.lake import Lake
 from genestrata.sources.tables import RawTables
 from genestrata.sources.text_files import read_lines
 from genestrata.sources.versioned import VersionedTable
@@ -54,13 +53,6 @@ def test_no_file_is_lost_or_merged_and_only_line_feeds_end_lines(spark, tmp_path
     assert rows_of(lines.drop("landed_at")) == sorted([*expected, ("empty.gz", 1, "")])
 
 
-def test_matrices_that_were_not_selected_are_never_opened(spark, tmp_path):
-    files = {"atlas/matrix/E-1.tsv": "wanted", "atlas/matrix/E-2.tsv/1.gz": "this is no gzip"}
-    raw = RawFiles(spark, write_files(tmp_path, files))
-    assert rows_of(raw.read_matrices(["E-1", "E-3"]), "accession", "line") == [("E-1", "wanted")]
-    assert raw.read_matrices([]).isEmpty()
-
-
 def test_search_pages_and_descriptions_are_named_by_their_files(spark, tmp_path):
     page = {"hitCount": "many", "entries": [{"id": "E-1", "extra": 1}, None]}
     files = {
@@ -143,18 +135,6 @@ def test_an_empty_export_has_its_header(spark, tmp_path):
     assert read_csv(spark, tmp_path, "a string, b double", "row_no").isEmpty()
 
 
-def test_the_lake_refuses_missing_and_half_written_tables(spark, tmp_path):
-    lake = Lake(spark, str(tmp_path))
-    assert lake.overwrite("silver_x", spark.range(0)) == 0
-    assert lake.read("silver_x").columns == ["id"]
-    with pytest.raises(MissingColumnsError):
-        lake.read("silver_x", ["geneid"])
-    with pytest.raises(Exception, match="stopped"):
-        lake.overwrite("silver_x", spark.range(1).where(F.isnull(F.raise_error("stopped"))))
-    with pytest.raises(MissingInputError):
-        lake.read("silver_x")
-
-
 @pytest.fixture
 def table(spark, tmp_path) -> VersionedTable:
     table = VersionedTable(spark, str(tmp_path), ["k"], max_partial_versions=2)
