@@ -30,6 +30,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from genestrata import filesystem
 from genestrata.llm import rows, tasks, warc_format
 from genestrata.llm.files import PendingFile, open_file
+from genestrata.llm.warc_format import GZIP
 from genestrata.operators.partitioning import task_count
 from genestrata.operators.scratch import materialize
 
@@ -37,7 +38,6 @@ INDEX_SUFFIX = ".index.jsonl"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 NO_URL = "about:blank"
 
-_GZIP = 16 + zlib.MAX_WBITS
 _ROWS_PER_BATCH = 256
 _PAYLOAD_BYTES_PER_BATCH = 2**24
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f]")
@@ -58,6 +58,10 @@ _RECORDS = pa.schema(
 )
 
 
+class DamagedArchiveError(ValueError):
+    """An archive or its index has lost records, or holds something that is no record."""
+
+
 def in_batches(
     records: Iterable[dict], payload_bytes: int = _PAYLOAD_BYTES_PER_BATCH
 ) -> Iterator[list[dict]]:
@@ -142,7 +146,7 @@ def _write_pages(
     pages: Iterator[dict], folder: str, date: str, archive_bytes: int, level: int
 ) -> Iterator[dict]:
     for number, first in enumerate(pages):
-        file, deflater, records = PendingFile(folder), zlib.compressobj(level, wbits=_GZIP), 0
+        file, deflater, records = PendingFile(folder), zlib.compressobj(level, wbits=GZIP), 0
         for page in chain([first], pages):
             file.write(deflater.compress(_page_record(page, date)))
             records += 1
@@ -184,33 +188,29 @@ def write_archives(
     )
 
 
-def _members(source: pa.NativeFile, level: int) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Inflate an archive in one pass, and deflate each of its records by itself."""
-    stream = io.BufferedReader(source, 2**20)
-    if stream.peek(2).startswith(b"\x1f\x8b"):
-        stream = gzip.GzipFile(fileobj=stream)
-    while head := warc_format.read_head(stream):
-        fields, deflater = warc_format.parse_fields(head), zlib.compressobj(level, wbits=_GZIP)
-        parts = chain([head], warc_format.read_block(stream, fields), [warc_format.RECORD_END])
-        yield fields, b"".join(map(deflater.compress, parts)) + deflater.flush()
-
-
 def _described(fields: dict[str, str]) -> dict:
     names = {"record_id": "warc-record-id", "record_type": "warc-type", "url": "warc-target-uri"}
     return {column: fields.get(name) for column, name in names.items()}
 
 
-def _normalize(source_path: str, folder: str, level: int) -> dict:
-    archive, index, records, error = PendingFile(folder), PendingFile(folder), 0, None
+def _normalize(listed: dict, folder: str, level: int, skip_damage: bool) -> dict:
+    source_path, expected, error = listed["path"], listed["records"], None
+
+    def on_damage(fault: str) -> None:
+        nonlocal error
+        if not skip_damage:
+            raise DamagedArchiveError(f"{source_path}: {fault}")
+        error = error or fault
+
+    archive, index, records = PendingFile(folder), PendingFile(folder), 0
     with open_file(source_path) as source:
-        try:
-            for fields, member in _members(source, level):
-                entry = {"offset": archive.size, "length": len(member), **_described(fields)}
-                index.write(json.dumps(entry).encode() + b"\n")
-                archive.write(member)
-                records += 1
-        except (warc_format.BrokenRecordError, gzip.BadGzipFile, zlib.error, EOFError) as fault:
-            error = str(fault)
+        for fields, member in warc_format.record_members(source, level, on_damage):
+            entry = {"offset": archive.size, "length": len(member), **_described(fields)}
+            index.write(json.dumps(entry).encode() + b"\n")
+            archive.write(member)
+            records += 1
+    if expected not in (None, records):
+        on_damage(f"{records} records were read, but {expected} are listed")
     stem = posixpath.basename(source_path).removesuffix(".gz").removesuffix(".warc")
     path = archive.publish(stem, ".warc.gz")
     return {
@@ -223,35 +223,45 @@ def _normalize(source_path: str, folder: str, level: int) -> dict:
     }
 
 
-def normalize_archives(archives: DataFrame, folder: str, level: int = 1) -> DataFrame:
+def normalize_archives(
+    archives: DataFrame, folder: str, level: int = 1, skip_damage: bool = False
+) -> DataFrame:
     """Rewrite the archives at ``path`` with one gzip member per record, and index them.
 
     Sources may be one gzip stream, members cut anywhere, or not compressed. They are streamed, so
-    a task holds one compressed record at a time. Returns ``path, records, bytes, index_path,
-    source, error``. A damaged source keeps its whole records up to the damage, which ``error``
-    describes. Null and repeated paths are skipped; an empty source gives an empty archive.
+    a task holds one compressed record at a time, whose head may have any length. Returns ``path,
+    records, bytes, index_path, source, error``. Null and repeated paths are skipped; an empty
+    source gives an empty archive.
+
+    Any damage fails the job, and so does a source with another number of ``records`` than
+    ``archives`` lists for it. With ``skip_damage``, reading goes on at the next whole record or
+    gzip member instead, and ``error`` describes a source's first fault.
     """
     spark = archives.sparkSession
     target = filesystem.qualify(spark, folder)
 
     def normalize(listed: Iterator[dict]) -> Iterator[dict]:
-        return (_normalize(row["path"], target, level) for row in listed)
+        return (_normalize(row, target, level, skip_damage) for row in listed)
 
-    paths = rows.pick(archives, path="string").select("path").dropna()
-    paths = paths.repartition(task_count(spark), "path").distinct()
+    counted = rows.pick(archives.selectExpr("*", "NULL AS records"), path="string", records="long")
+    by_path = counted.dropna(subset="path").repartition(task_count(spark), "path").groupBy("path")
+    paths = by_path.agg(F.max("records").alias("records"))
     return tasks.run_writer(spark, folder, lambda: _map_rows(paths, normalize, _NORMALIZED))
 
 
 def _index_entries(archives: Iterator[dict]) -> Iterator[dict]:
     for archive in archives:
+        entries = 0
         with open_file(archive["index_path"]) as index:
-            for line in io.BufferedReader(index):
+            for entries, line in enumerate(io.BufferedReader(index), 1):
                 yield {"path": archive["path"], **json.loads(line)}
+        if entries != archive["records"]:
+            raise DamagedArchiveError(f"{archive['index_path']} does not list all records")
 
 
 def read_index(normalized: DataFrame) -> DataFrame:
     """The sidecars' entries: ``path, offset, length, record_id, record_type, url``."""
-    listed = normalized.select("path", "index_path")
+    listed = normalized.select("path", "index_path", "records")
     listed = listed.repartition(task_count(listed.sparkSession), "path")
     return _map_rows(listed, _index_entries, _INDEX)
 
@@ -262,9 +272,7 @@ def _whole_number(text: str | None) -> int | None:
 
 
 def _parse_record(member: bytes) -> dict:
-    stream = io.BytesIO(zlib.decompress(member, _GZIP))
-    fields = warc_format.parse_fields(warc_format.read_head(stream))
-    payload, http = b"".join(warc_format.read_block(stream, fields)), {}
+    (fields, payload), http = warc_format.parse_member(member), {}
     if fields.get("content-type", "").startswith("application/http"):
         http_head, _, payload = payload.partition(b"\r\n\r\n")
         http = warc_format.parse_fields(http_head)

@@ -1,18 +1,28 @@
-"""The bytes of WARC 1.1 records."""
+"""The bytes of WARC 1.1 records, and finding them in archives that may be damaged."""
 
 import base64
 import hashlib
-from collections.abc import Iterator, Mapping
-from typing import BinaryIO
+import re
+import zlib
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import chain
 
-RECORD_END = b"\r\n\r\n"
+import pyarrow as pa
+
+from genestrata.sources.compression import first_member
 
-_MAX_HEAD_BYTES = 2**24
-_COPY_BYTES = 2**20
+RECORD_END = b"\r\n\r\n"
+GZIP = 16 + zlib.MAX_WBITS
 
+_RECORD_START = re.compile(rb"WARC/\d{1,2}\.\d{1,2}\r?\n")
+_HEAD_END = re.compile(rb"\n(?:(\r?\n)|(?=%s))" % _RECORD_START.pattern)
+_BLOCK_END = re.compile(rb"\r?\n\r?\n|[\r\n]*(?:WARC/|\Z)")
+# No match of these patterns needs more bytes.
+_PATTERN_BYTES = 16
+_BLOCK_BYTES = 2**18
 
-class BrokenRecordError(ValueError):
-    """A stream does not go on with a whole WARC record."""
+# Is told of each damaged place, before reading goes on behind it.
+OnDamage = Callable[[str], None]
 
 
 def base32(sha1: bytes) -> str:
@@ -44,29 +54,116 @@ def parse_fields(head: bytes) -> dict[str, str]:
     return fields
 
 
-def read_head(stream: BinaryIO) -> bytes:
-    """The head of the next record, with the empty line that ends it; nothing at the end."""
-    while (line := stream.readline(_MAX_HEAD_BYTES)).isspace():
+def parse_member(member: bytes) -> tuple[dict[str, str], bytes]:
+    """The fields and the block of one of the ``record_members``."""
+    record = zlib.decompress(member, GZIP)
+    head_size = _HEAD_END.search(record).end()
+    return parse_fields(record[:head_size]), record[head_size : -len(RECORD_END)]
+
+
+def _inflated(source: pa.NativeFile, on_damage: OnDamage) -> Iterator[bytes]:
+    """The content of all gzip members. After a damaged one, the next is searched for."""
+    unread, size = b"", source.size()
+    while unread := unread or source.read(_BLOCK_BYTES):
+        if not (unread := unread.lstrip(b"\0")):
+            continue
+        begin, inflater = source.tell() - len(unread), zlib.decompressobj(GZIP)
+        try:
+            while not inflater.eof:
+                unread = unread or source.read(_BLOCK_BYTES)
+                if not (block := inflater.decompress(unread, _BLOCK_BYTES)) and not unread:
+                    raise zlib.error("it is cut short")
+                unread = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
+                yield block
+        except zlib.error as fault:
+            on_damage(f"the gzip member at byte {begin} is damaged: {fault}")
+            source.seek(first_member(source, begin + 1, size) or size)
+            unread = b""
+
+
+def _content(source: pa.NativeFile, on_damage: OnDamage) -> Iterator[bytes]:
+    is_compressed = source.read(2) == b"\x1f\x8b"
+    source.seek(0)
+    plain = iter(lambda: source.read(_BLOCK_BYTES), b"")
+    return _inflated(source, on_damage) if is_compressed else plain
+
+
+class _Window:
+    """The next ``data`` of a stream of blocks, to which what was taken can be given back."""
+
+    def __init__(self, blocks: Iterator[bytes]) -> None:
+        self.data, self._blocks = bytearray(), blocks
+
+    def extend(self) -> bool:
+        block = next(self._blocks, None)
+        self.data += block or b""
+        return block is not None
+
+    def take(self, size: int) -> Iterator[bytearray]:
+        while size and (self.data or self.extend()):
+            part = self.data[:size]
+            del self.data[:size]
+            size -= len(part)
+            yield part
+
+    def give_back(self, blocks: Iterable[bytes]) -> None:
+        self.data, self._blocks = bytearray(), chain(blocks, [self.data], self._blocks)
+
+
+def _skip_to_record(window: _Window, on_damage: OnDamage) -> bool:
+    """Drop all up to the next record, and say whether there is one."""
+    skipped, has_more = 0, True
+    while not (found := _RECORD_START.search(window.data)) and has_more:
+        skipped += len(window.data[:-_PATTERN_BYTES].strip())
+        del window.data[:-_PATTERN_BYTES]
+        has_more = window.extend()
+    skipped += len(b"".join(window.take(found.start() if found else len(window.data))).strip())
+    if skipped:
+        on_damage(f"{skipped} bytes belong to no record")
+    return bool(found)
+
+
+def _take_head(window: _Window) -> bytes | None:
+    """A head of any length; nothing if the next record or the end comes before its empty line."""
+    searched = 0
+    while not (end := _HEAD_END.search(window.data, searched)):
+        searched = len(window.data) - _PATTERN_BYTES
+        if not window.extend():
+            window.data.clear()
+            return None
+    is_whole = end.lastindex is not None
+    head = b"".join(window.take(end.end()))
+    return head if is_whole else None
+
+
+def _take_member(window: _Window, head: bytes, length: int, level: int) -> bytes | None:
+    """The record, deflated. If it does not end after ``length`` bytes, they are given back."""
+    deflater = zlib.compressobj(level, wbits=GZIP)
+    parts = [deflater.compress(head)]
+    for part in window.take(length):
+        parts.append(deflater.compress(part))
+        length -= len(part)
+    while len(window.data) < _PATTERN_BYTES and window.extend():
         pass
-    if line and not line.startswith(b"WARC/"):
-        raise BrokenRecordError(f"a record begins with {line[:20]!r}")
-    head = bytearray(line)
-    while line not in (b"", b"\n", b"\r\n"):
-        line = stream.readline(_MAX_HEAD_BYTES)
-        head += line
-        if not line or len(head) > _MAX_HEAD_BYTES:
-            raise BrokenRecordError("a record's head does not end")
-    return bytes(head)
-
-
-def read_block(stream: BinaryIO, fields: Mapping[str, str]) -> Iterator[bytes]:
-    """The block that follows a head with these ``fields``, in parts of bounded size."""
-    length = fields.get("content-length", "")
-    if not length.isdecimal():
-        raise BrokenRecordError(f"a record has the length {length!r}")
-    left = int(length)
-    while left:
-        if not (part := stream.read(min(left, _COPY_BYTES))):
-            raise BrokenRecordError("a record's block is cut short")
-        left -= len(part)
-        yield part
+    if not length and _BLOCK_END.match(window.data):
+        return b"".join([*parts, deflater.compress(RECORD_END), deflater.flush()])
+    taken = pa.BufferReader(b"".join([*parts, deflater.flush()]))
+    again = pa.CompressedInputStream(taken, "gzip")
+    again.read(len(head))
+    window.give_back(iter(lambda: again.read(_BLOCK_BYTES), b""))
+    return None
+
+
+def record_members(
+    source: pa.NativeFile, level: int, on_damage: OnDamage
+) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Inflate an archive in one pass, and give each record's fields and its own gzip member."""
+    window = _Window(_content(source, on_damage))
+    while _skip_to_record(window, on_damage):
+        fields = parse_fields(head := _take_head(window) or b"")
+        if not re.fullmatch("[0-9]{1,18}", length := fields.get("content-length", "")):
+            on_damage("a record's head does not end or gives no length")
+        elif member := _take_member(window, head, int(length), level):
+            yield fields, member
+        else:
+            on_damage(f"a record does not end after its {length} bytes")

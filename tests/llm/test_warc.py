@@ -7,7 +7,10 @@ import json
 import zlib
 from pathlib import Path
 
-from genestrata.llm import queries, warc
+import pyarrow as pa
+import pytest
+
+from genestrata.llm import queries, warc, warc_format
 from tests.llm.corpora import corpus, in_order, prose, table_rows
 from tests.support import frame, rows_of, write_files
 
@@ -85,12 +88,15 @@ def test_any_layout_becomes_one_member_per_record(spark, tmp_path):
     }
     folder = write_files(tmp_path / "sources", sources)
     paths = [(f"{folder}/{name}",) for name in [*sources, "plain.warc"]] + [(None,)]
-    normalized = warc.normalize_archives(frame(spark, paths, "path string"), str(tmp_path / "out"))
+    listed = frame(spark, paths, "path string")
+    with pytest.raises(Exception, match="DamagedArchiveError.*(truncated|garbled)"):
+        warc.normalize_archives(listed, str(tmp_path / "strict"))
+    normalized = warc.normalize_archives(listed, str(tmp_path / "out"), skip_damage=True)
     found = {Path(row.source).name.partition(".")[0]: row for row in normalized.collect()}
     assert {name for name, row in found.items() if row.error} == {"truncated", "garbled"}
     counts = {name: row.records for name, row in found.items()}
     assert 250 < counts.pop("truncated") < 300
-    assert counts == {"whole": 300, "cut_anywhere": 300, "plain": 300, "empty": 0, "garbled": 1}
+    assert counts == {"whole": 300, "cut_anywhere": 300, "plain": 300, "empty": 0, "garbled": 2}
     for row in found.values():
         archive = _local(row.path).read_bytes()
         entries = map(json.loads, _local(row.index_path).read_text().splitlines())
@@ -101,6 +107,47 @@ def test_any_layout_becomes_one_member_per_record(spark, tmp_path):
     assert rows_of(warc.read_records(wanted), "payload") == [(prose(299, 200).encode(),)] * 3
 
 
+def test_a_head_of_any_length_is_read(spark, tmp_path):
+    pages = [(n, "http://example.com/" + "x" * (n == 2) * 17 * 2**20, str(n)) for n in range(10)]
+    _, records = _round_trip(frame(spark, pages, SCHEMA).coalesce(1), tmp_path)
+    assert rows_of(records, "page_id", "url") == [page[:2] for page in pages]
+
+
+def test_records_that_vanish_without_a_trace_fail_the_job(spark, tmp_path):
+    pages = frame(spark, PAGES[:3], SCHEMA).coalesce(1)
+    written = warc.write_archives(pages, str(tmp_path / "written"))
+    normalized = warc.normalize_archives(written, str(tmp_path / "whole"))
+    _local(written.first().path).write_bytes(gzip.compress(_record(1)))
+    with pytest.raises(Exception, match="1 records were read, but 3 are listed"):
+        warc.normalize_archives(written, str(tmp_path / "short"))
+    _local(normalized.first().index_path).write_text("")
+    with pytest.raises(Exception, match="does not list all records"):
+        warc.read_index(normalized).count()
+
+
+# Each of these is damaged on purpose.
+DAMAGE = {
+    "no length": b"WARC/1.1\r\nContent-Length: many\r\n\r\nblock\r\n\r\n",
+    "too short": b"WARC/1.1\r\nContent-Length: 2\r\n\r\nblock\r\n\r\n",
+    "too long": b"WARC/1.1\r\nContent-Length: 3000\r\n\r\nblock\r\n\r\n",
+    "beyond the end": b"WARC/1.1\r\nContent-Length: 99999999999\r\n\r\nblock\r\n\r\n",
+    "endless head": b"WARC/1.1\r\nContent-Length: 0\r\n",
+    "noise": bytes(range(256)) * 9,
+}
+
+
+@pytest.mark.parametrize("block_bytes", [7, 2**18])
+@pytest.mark.parametrize("damage", [*DAMAGE, "gzip"])
+def test_all_records_after_a_damaged_one_survive(monkeypatch, damage, block_bytes):
+    monkeypatch.setattr(warc_format, "_BLOCK_BYTES", block_bytes)
+    records, faults = [_record(number) for number in range(8)], []
+    members = list(map(gzip.compress, records))
+    members.insert(2, gzip.compress(DAMAGE[damage]) if damage in DAMAGE else members[0][:300])
+    found = warc_format.record_members(pa.BufferReader(b"".join(members)), 1, faults.append)
+    assert [gzip.decompress(member) for _, member in found] == records
+    assert faults
+
+
 def test_large_payloads_make_short_batches():
     records = [{"payload": b"x" * size} for size in (4, 5, 1, 30, 2)] + [{"payload": None}] * 300
     batches = list(warc.in_batches(records, payload_bytes=10))
