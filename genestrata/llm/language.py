@@ -7,46 +7,49 @@ text and language (Ziv and Merhav, 1993). The language that needs the fewest bit
 
 import math
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import chain, zip_longest
+from functools import lru_cache, partial
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from genestrata import filesystem
 from genestrata.llm import rows, tasks
-from genestrata.llm.suffix_automaton import PADDING, CrossParser
-from genestrata.operators.scratch import materialize, materialize_measured
+from genestrata.llm.files import PendingFile, open_file
+from genestrata.llm.suffix_automaton import CrossParser
+from genestrata.operators.partitioning import task_count
+from genestrata.operators.scratch import materialize, scratch_folder
 from genestrata.operators.selection import top_per_group
 
 UNDETERMINED = "und"
 
-# Texts are parsed in lanes of this many bytes, so that a long one takes no more steps than others.
-_LANE_BYTES = 512
-_PASSAGE_BYTES = 128
 _LENGTH_BITS = 8
+# This byte is in no UTF-8 text, so no phrase reaches from one learned text into the next.
+_BETWEEN_TEXTS = b"\xff"
+# Small languages share a file and are parsed in step, until they reach either of these.
+_FILE_LANGUAGES = 128
+_FILE_TEXT_BYTES = 2**18
+_FILES_IN_MEMORY = 8
+_CODE_LENGTHS_IN_MEMORY = 2**22
 _ASCII_BUT_LETTERS = bytes(set(range(128)) - set(string.ascii_letters.encode()))
 _TO_SPACES = bytes.maketrans(_ASCII_BUT_LETTERS, b" " * len(_ASCII_BUT_LETTERS))
 
 
 @dataclass(frozen=True)
 class Sampling:
-    """The bounds on the labelled text that is learned.
+    """The one bound on what is learned.
 
     Attributes:
-        documents: How many different texts of each language are drawn, by their hashes.
-        language_bytes: How much of them goes into the language's automaton. The texts give equal
-            shares, as passages that are drawn from their whole length.
-        total_bytes: How much goes into all automata. Many languages share it equally, which
-            bounds the model: it takes about 300 bytes for each byte learned.
+        documents: How many different texts of each language are drawn, by their hashes. Each is
+            learned whole, and takes about 40 bytes of automaton for each of its own.
     """
 
     documents: int = 512
-    language_bytes: int = 2**16
-    total_bytes: int = 2**19
     seed: int = 0
 
 
@@ -55,78 +58,88 @@ def normalized(text: str) -> bytes:
     return b" ".join(text.lower().encode().translate(_TO_SPACES).split())
 
 
-def _passages(batch: pa.RecordBatch, sampling: Sampling) -> pa.RecordBatch:
-    """Replace each ``body`` by its passages in random order, as many as a language can use."""
-    most, drawn = math.ceil(sampling.language_bytes / _PASSAGE_BYTES), []
-    for draw, body in zip(batch["draw"].to_pylist(), batch["body"].to_pylist()):
-        text = normalized(body.decode(errors="replace"))
-        random = np.random.default_rng([abs(sampling.seed), draw])
-        starts = random.permutation(np.arange(0, len(text), _PASSAGE_BYTES))[:most]
-        drawn.append([text[at : at + _PASSAGE_BYTES] for at in starts])
-    passages = pa.array(drawn, pa.list_(pa.binary()))
-    return batch.drop_columns("body").append_column("passages", passages)
-
-
-def _draw(labelled: DataFrame, sampling: Sampling) -> tuple[DataFrame, int]:
-    """The ``passages`` of the drawn texts by language as ``group``, and the number of groups."""
+def _draw(labelled: DataFrame, sampling: Sampling) -> DataFrame:
+    """``lang, draw, body`` of the drawn texts."""
     examples = rows.pick(labelled, text="string", lang="string").select(
-        F.col("lang").alias("group"), F.xxhash64(F.lit(sampling.seed), "text").alias("lot"), "text"
+        "lang", F.xxhash64(F.lit(sampling.seed), "text").alias("lot"), "text"
     )
-    usable = examples.where(F.col("group").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    lots = materialize(usable.select("group", "lot").distinct())
-    sizes, seen = materialize_measured(lots.groupBy("group").count(), languages=F.count("*"))
-    if seen["languages"] * _PASSAGE_BYTES > sampling.total_bytes:
-        raise ValueError(f"{seen['languages']} languages need over {sampling.total_bytes} bytes")
+    usable = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    lots = materialize(usable.select("lang", "lot").distinct())
+    sizes = materialize(lots.groupBy("lang").count())
     # Lots are thinned out first, so that only a few of a language meet in one task.
-    few = lots.join(sizes, "group").where(F.pmod("lot", "count") < 2 * sampling.documents)
-    drawn = materialize(top_per_group(few, ["group"], ["lot"], sampling.documents, "draw"))
+    few = lots.join(sizes, "lang").where(F.pmod("lot", "count") < 2 * sampling.documents)
+    drawn = materialize(top_per_group(few, ["lang"], ["lot"], sampling.documents, "draw"))
     body = F.col("text").cast("binary").alias("body")
-    texts = examples.join(F.broadcast(drawn), ["group", "lot"]).select("group", "draw", body)
-    schema = "group string, draw int, passages array<binary>"
-    passages = tasks.map_batches(texts.distinct(), partial(_passages, sampling=sampling), schema)
-    return passages, max(1, seen["languages"])
+    return examples.join(drawn, ["lang", "lot"]).select("lang", "draw", body).distinct()
+
+
+def _file_samples(batches: tasks.Batches) -> Iterator[dict[str, bytes]]:
+    """The learned text of each language, for one file at a time."""
+    drawn, samples = (row for batch in batches for row in batch.to_pylist()), {}
+    for language, own in groupby(drawn, itemgetter("lang")):
+        texts = (normalized(row["body"].decode(errors="replace")) for row in own)
+        samples[language] = _BETWEEN_TEXTS.join(texts)
+        if len(samples) == _FILE_LANGUAGES or sum(map(len, samples.values())) >= _FILE_TEXT_BYTES:
+            yield samples
+            samples = {}
+    if samples:
+        yield samples
+
+
+def _learn(batches: tasks.Batches, folder: str) -> tasks.Batches:
+    for samples in _file_samples(batches):
+        file = PendingFile(folder)
+        for part in CrossParser.of(list(samples.values())):
+            np.save(file, part)
+        paths = [file.publish("automata", ".npy")] * len(samples)
+        sizes = list(map(len, samples.values()))
+        yield pa.record_batch({"lang": list(samples), "size": sizes, "path": paths})
 
 
-def _learn(group: pa.Table, size: int) -> pa.Table:
-    """Build a language's automaton of passages that its documents give in turn."""
-    passages = group.sort_by("draw")["passages"].to_pylist()
-    in_turn = dict.fromkeys(filter(None, chain.from_iterable(zip_longest(*passages))))
-    sample = b" ".join(in_turn)[:size]
-    parser = CrossParser.of(sample)
-    arrays = {"columns": [parser.columns.tobytes()], "table": [parser.table.tobytes()]}
-    return pa.table({"lang": group["group"][:1], "size": [len(sample)], **arrays})
+@lru_cache(_FILES_IN_MEMORY)
+def _parser(path: str) -> CrossParser:
+    with open_file(path) as file:
+        return CrossParser(*(np.lib.format.read_array(file) for _ in CrossParser._fields))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language, in order: its parser, and the bits that one of its phrases costs."""
+    """The learned languages in order, and the bits that one phrase costs in each.
+
+    The automata stay in shared ``files``, each given with the places of its languages. Tasks load
+    them in turn, so neither a broadcast nor a task's memory has to hold all languages.
+    """
 
     languages: tuple[str, ...]
-    parsers: tuple[CrossParser, ...]
     phrase_bits: tuple[float, ...]
+    files: dict[str, list[int]]
 
     @classmethod
-    def fit(cls, labelled: DataFrame, sampling: Sampling = Sampling()) -> "LanguageModel":
-        """Learn from the rows of ``text, lang`` that have a language and a letter."""
-        drawn, count = _draw(labelled, sampling)
-        size = min(sampling.language_bytes, sampling.total_bytes // count)
-        schema = "lang string, size long, columns binary, table binary"
-        learned = tasks.map_groups(drawn, count, partial(_learn, size=size), schema)
-        learned = learned.toArrow().sort_by("lang").to_pylist()
-        parsers = (
-            CrossParser(*(np.frombuffer(row[name], np.int32) for name in ("columns", "table")))
-            for row in learned
-        )
-        bits = (math.log2(row["size"]) + _LENGTH_BITS for row in learned)
-        return cls(tuple(row["lang"] for row in learned), tuple(parsers), tuple(bits))
+    def fit(
+        cls, labelled: DataFrame, sampling: Sampling = Sampling(), folder: str | None = None
+    ) -> "LanguageModel":
+        """Learn from the rows of ``text, lang`` that have a language and a letter.
+
+        Without a ``folder`` for its files, the model lasts until the application ends.
+        """
+        spark, files = labelled.sparkSession, {}
+        learn = partial(_learn, folder=filesystem.qualify(spark, folder or scratch_folder(spark)))
+        with tasks.job_scope(spark):
+            drawn = _draw(labelled, sampling).repartition(task_count(spark), "lang")
+            in_order = drawn.sortWithinPartitions("lang", "draw")
+            learned = tasks.map_partitions(in_order, learn, "lang string, size long, path string")
+            learned = learned.toArrow().sort_by("lang").to_pydict()
+        for place, path in enumerate(learned["path"]):
+            files.setdefault(path, []).append(place)
+        bits = (math.log2(size) + _LENGTH_BITS for size in learned["size"])
+        return cls(tuple(learned["lang"]), tuple(bits), files)
 
     def code_lengths(self, texts: list[bytes]) -> np.ndarray:
         """The bits that each ``normalized`` text (row) takes in each language (column)."""
-        counts = np.array([len(text) // _LANE_BYTES + 1 for text in texts])
-        filled = (text.ljust(n * _LANE_BYTES, bytes([PADDING])) for text, n in zip(texts, counts))
-        lanes = np.frombuffer(b"".join(filled), np.uint8).reshape(-1, _LANE_BYTES).T.copy()
-        phrases = np.array([parser.phrase_counts(lanes) for parser in self.parsers])
-        return np.add.reduceat(phrases.T, np.cumsum(counts) - counts) * self.phrase_bits
+        phrases = np.zeros((len(texts), len(self.languages)))
+        for path, places in self.files.items():
+            phrases[:, places] = _parser(path).phrase_counts(texts).T
+        return phrases * self.phrase_bits
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """``doc_id, lang_pred, score, entropy`` for every row. Only the text counts.
@@ -139,26 +152,27 @@ class LanguageModel:
         """
         return tasks.map_partitions(
             rows.documents(docs).select("doc_id", "body"),
-            partial(_identify, model=docs.sparkSession.sparkContext.broadcast(self)),
+            partial(_identify, model=self),
             "doc_id long, lang_pred string, score double, entropy double",
         )
 
 
-def _identify(batches: tasks.Batches, model: Broadcast) -> tasks.Batches:
-    names = pa.array([*model.value.languages, UNDETERMINED])
-    for batch in tasks.in_slices(batches, "body", 2**22):
+def _identify(batches: tasks.Batches, model: LanguageModel) -> tasks.Batches:
+    names = pa.array([*model.languages, UNDETERMINED])
+    for batch in tasks.in_slices(batches, "body", 2**23):
         texts = [body.decode(errors="replace") for body in batch["body"].to_pylist()]
         known = np.array([any(map(str.isalpha, text)) for text in texts]) & (len(names) > 1)
         winner = np.full(len(texts), len(names) - 1)
         score, entropy = np.zeros((2, len(texts)))
-        if known.any():
-            parsed = [normalized(texts[row]) for row in np.flatnonzero(known)]
-            bits = model.value.code_lengths(parsed)
+        at_once = max(1, _CODE_LENGTHS_IN_MEMORY // len(names))
+        for some in map(list, batched(np.flatnonzero(known), at_once)):
+            parsed = [normalized(texts[row]) for row in some]
+            bits = model.code_lengths(parsed)
             least = bits.min(axis=1)
-            winner[known] = bits.argmin(axis=1)
+            winner[some] = bits.argmin(axis=1)
             # Phrases are far from independent, so each one saved counts as one bit of evidence.
-            evidence = (least[:, None] - bits) / np.mean(model.value.phrase_bits)
-            score[known] = 1 / np.exp2(evidence).sum(axis=1)
-            entropy[known] = least / [len(text) for text in parsed]
+            evidence = (least[:, None] - bits) / np.mean(model.phrase_bits)
+            score[some] = 1 / np.exp2(evidence).sum(axis=1)
+            entropy[some] = least / [len(text) for text in parsed]
         columns = [batch["doc_id"], names.take(winner), score, pa.array(entropy, mask=~known)]
         yield pa.record_batch(columns, ["doc_id", "lang_pred", "score", "entropy"])

@@ -1,74 +1,146 @@
-"""Parsing texts into the longest phrases that a sample text holds, with its suffix automaton."""
+"""Parsing texts into the longest phrases that sample texts hold, with their suffix automata.
 
-from dataclasses import dataclass
+A text is read byte by byte, and a byte for which the automaton has no arc begins a new phrase. To
+read many bytes in one step of NumPy, texts are cut into *lanes*. Each lane guesses the state in
+which the one before it will end, by parsing that one's last bytes afresh: parses that begin at
+different places soon fall into step. The rare lane whose guess was wrong is parsed again.
+"""
+
+from array import array
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
-# This byte fills up lanes. It occurs in no UTF-8 text, and reading it counts nothing.
-PADDING = 0xFF
+from genestrata.llm.tasks import ranges
+
+_LANE_BYTES = 1024
+_RUN_UP_BYTES = 128
+_WORD_BITS = 32
+# This state has no arc.
+_NOWHERE = 0
+
+
+def arcs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The least automaton that accepts the suffixes of ``text``, which starts in state 0.
+
+    Returns the number of arcs of each state, and the byte and the target of all arcs by state.
+    While it grows, a state's arcs lie together in two pools, and move to their end to gain one.
+    """
+    labels, targets, last = bytearray(), array("i"), 0
+    firsts, stops, links, lengths = (array("i", [value]) for value in (0, 0, -1, 0))
 
+    def add_state(length: int, link: int) -> int:
+        for column, value in ((firsts, 0), (stops, 0), (links, link), (lengths, length)):
+            column.append(value)
+        return len(links) - 1
+
+    def copy_arcs(source: int, state: int) -> None:
+        own, firsts[state] = slice(firsts[source], stops[source]), len(labels)
+        labels.extend(labels[own])
+        targets.extend(targets[own])
+        stops[state] = len(labels)
 
-def transitions(text: bytes) -> list[dict[int, int]]:
-    """The least automaton that accepts the suffixes of ``text``: each state's moves, by byte."""
-    moves: list[dict[int, int]] = [{}]
-    links, lengths, last = [-1], [0], 0
     for byte in text:
-        state, last = last, len(moves)
-        moves.append({})
-        links.append(0)
-        lengths.append(lengths[state] + 1)
-        while state >= 0 and byte not in moves[state]:
-            moves[state][byte] = last
+        state, last = last, add_state(lengths[last] + 1, 0)
+        while state >= 0 and (arc := labels.find(byte, firsts[state], stops[state])) < 0:
+            copy_arcs(state, state)
+            labels.append(byte)
+            targets.append(last)
+            stops[state] += 1
             state = links[state]
         if state < 0:
             continue
-        target = links[last] = moves[state][byte]
+        target = links[last] = targets[arc]
         if lengths[target] > lengths[state] + 1:
-            clone = len(moves)
-            moves.append(dict(moves[target]))
-            links.append(links[target])
-            lengths.append(lengths[state] + 1)
-            links[target] = links[last] = clone
-            while state >= 0 and moves[state].get(byte) == target:
-                moves[state][byte] = clone
-                state = links[state]
-    return moves
+            clone = links[target] = links[last] = add_state(lengths[state] + 1, links[target])
+            copy_arcs(target, clone)
+            while state >= 0 and targets[arc := labels.find(byte, firsts[state])] == target:
+                targets[arc], state = clone, links[state]
+    degrees = np.subtract(stops, firsts)
+    live = ranges(np.asarray(firsts), degrees)
+    return degrees, np.asarray(labels)[live], np.asarray(targets)[live]
 
 
-@dataclass(frozen=True)
-class CrossParser:
-    """A suffix automaton as a dense table, in which a byte that does not fit begins a new phrase.
+class CrossParser(NamedTuple):
+    """The automata of some samples in one sparse table, which takes a few words per state.
 
     Attributes:
-        columns: Each byte's column. Column 0 is for padding, and 1 for bytes that the sample lacks.
-        table: Flat rows, whose entries are the offset of the next row. Row 0 is the start. The
-            next rows, one per other column, mean "a phrase just began with this byte", so that
-            phrases can be counted by looking at states alone.
+        columns: Each byte's place in the samples' alphabet. All bytes that they lack share one.
+        words: A state is the place of its first word. A word's lower half has a bit for each of 32
+            columns that has an arc, and its upper half tells where those arcs are in ``targets``.
+        targets: The state that each arc leads to. Arcs count from 1.
+        restarts: Per sample and byte, the state after a phrase has begun with that byte.
     """
 
     columns: np.ndarray
-    table: np.ndarray
+    words: np.ndarray
+    targets: np.ndarray
+    restarts: np.ndarray
 
     @classmethod
-    def of(cls, sample: bytes) -> "CrossParser":
-        """The parser whose phrases are the substrings of ``sample``."""
-        alphabet, moves = sorted(set(sample)), transitions(sample)
-        width = len(alphabet) + 2
-        columns = np.ones(256, np.int32)
-        columns[alphabet], columns[PADDING] = np.arange(2, width), 0
-        table = np.tile(np.arange(width, dtype=np.int32), (width + len(moves), 1))
-        arcs = [(state, *move) for state, own in enumerate(moves) for move in own.items()]
-        state, byte, target = np.array(arcs, np.int64).reshape(-1, 3).T
-        table[width + state, columns[byte]] = width + target
-        table[2:width] = table[[width + moves[0][byte] for byte in alphabet]]
-        return cls(columns, (table * width).ravel())
-
-    def phrase_counts(self, lanes: np.ndarray) -> np.ndarray:
-        """Into how many longest matches each column of bytes falls. All are parsed in step."""
-        width, count = int(self.columns.max()) + 1, lanes.shape[1]
-        states, counts = np.zeros(count, np.int32), np.zeros(count, np.int32)
-        for step in lanes:
-            states += self.columns.take(step)
-            states = self.table.take(states)
-            counts += states < width * width
-        return counts - (lanes == PADDING).sum(axis=0)
+    def of(cls, samples: Sequence[bytes]) -> "CrossParser":
+        """The parser whose phrases are, for each sample, its substrings."""
+        alphabet = sorted(set().union(*samples))
+        columns, width = np.full(256, len(alphabet)), len(alphabet) // _WORD_BITS + 1
+        columns[alphabet] = range(len(alphabet))
+        restarts = np.full((len(samples), 256), _NOWHERE)
+        masks, targets = [np.zeros(width, np.uint32)], [np.zeros(1, np.uint32)]
+        for restart, (degrees, labels, reached) in zip(restarts, map(arcs, samples)):
+            reached = reached.astype(np.uint32) * width + sum(map(len, masks))
+            restart[labels[: degrees[0]]] = reached[: degrees[0]]
+            bits = np.arange(len(degrees)).repeat(degrees) * width * _WORD_BITS + columns[labels]
+            masks.append(np.zeros(len(degrees) * width, np.uint32))
+            np.add.at(masks[-1], bits // _WORD_BITS, (1 << bits % _WORD_BITS).astype(np.uint32))
+            targets.append(reached[np.argsort(bits, kind="stable")])
+        words = np.concatenate(masks)
+        arcs_before = np.cumsum(np.bitwise_count(words), dtype=np.int64) - np.bitwise_count(words)
+        return cls(columns, arcs_before << _WORD_BITS | words, np.concatenate(targets), restarts)
+
+    def _parse_lanes(
+        self, text: np.ndarray, starts: np.ndarray, sizes: np.ndarray, states: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The last state and the phrases begun, for each sample (row) in each lane (column)."""
+        word_of, bit_of = self.columns // _WORD_BITS, 1 << self.columns % _WORD_BITS
+        order = np.argsort(-sizes)
+        starts, states, fitting = starts[order], states.take(order, 1), np.zeros_like(states)
+        for step, open_lanes in enumerate(np.cumsum(np.bincount(sizes)[:0:-1])[::-1]):
+            byte, state = text.take(starts[:open_lanes] + step), states[:, :open_lanes]
+            bit, word = bit_of.take(byte), self.words.take(state + word_of.take(byte))
+            fits = (word & bit).astype(bool)
+            arc = (word >> _WORD_BITS) + np.bitwise_count(word & (2 * bit - 1))
+            state[:] = np.where(fits, self.targets.take(arc), self.restarts.take(byte, 1))
+            fitting[:, :open_lanes] += fits
+        back = np.argsort(order)
+        return states.take(back, 1), sizes - fitting.take(back, 1)
+
+    def _parse_one(self, text: bytes, sample: int, state: int) -> tuple[int, int]:
+        columns, words, targets, restarts = map(memoryview, (*self[:3], self.restarts[sample]))
+        phrases = 0
+        for byte in text:
+            place, bit = divmod(columns[byte], _WORD_BITS)
+            if (word := words[state + place]) >> bit & 1:
+                state = targets[(word >> _WORD_BITS) + (word & (2 << bit) - 1).bit_count()]
+            else:
+                state, phrases = restarts[byte], phrases + 1
+        return state, phrases
+
+    def phrase_counts(self, texts: Sequence[bytes]) -> np.ndarray:
+        """Into how many longest matches each sample (row) cuts each whole text (column)."""
+        joined, lengths = b"".join(texts), np.array([len(text) for text in texts])
+        lanes, data = lengths // _LANE_BYTES + 1, np.frombuffer(joined, np.uint8)
+        offsets = ranges(np.zeros_like(lanes), lanes) * _LANE_BYTES
+        starts = np.repeat(np.cumsum(lengths) - lengths, lanes) + offsets
+        sizes = np.minimum(np.repeat(lengths, lanes) - offsets, _LANE_BYTES)
+
+        guesses, later = np.full((len(self.restarts), len(starts)), _NOWHERE), offsets.nonzero()[0]
+        run_ups = starts[later] - _RUN_UP_BYTES, np.full(len(later), _RUN_UP_BYTES)
+        guesses[:, later], _ = self._parse_lanes(data, *run_ups, guesses.take(later, 1))
+        ends, phrases = self._parse_lanes(data, starts, sizes, guesses)
+        for sample, wrong in np.argwhere(guesses[:, later] != ends[:, later - 1]):
+            guess, end, lane = guesses[sample], ends[sample], later[wrong]
+            while lane < len(starts) and offsets[lane] and guess[lane] != end[lane - 1]:
+                guess[lane], text = end[lane - 1], joined[starts[lane] : starts[lane] + sizes[lane]]
+                end[lane], phrases[sample, lane] = self._parse_one(text, sample, int(guess[lane]))
+                lane += 1
+        return np.add.reduceat(phrases, np.cumsum(lanes) - lanes, axis=1)

@@ -1,5 +1,6 @@
 """What the exact operators must return, computed in the plainest way."""
 
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -152,3 +153,33 @@ def url_verdicts(pages: Texts, rules, links: list[tuple[str, str]]) -> list[tupl
         *parts, verdict = _ruled(url, rules)
         found.append((page_id, *parts, verdict or ("block" if url in reached else "allow")))
     return found
+
+
+def phrase_count(text: bytes, sample: bytes) -> int:
+    """Into how many longest matches in ``sample`` a text falls."""
+    phrases = start = 0
+    while start < len(text):
+        stop = start + 1
+        while stop < len(text) and text[start : stop + 1] in sample:
+            stop += 1
+        phrases, start = phrases + 1, stop
+    return phrases
+
+
+def languages(texts: list[str], learned: list[tuple[str, str]]) -> list[tuple]:
+    """Each text's ``lang_pred, score, entropy``, given the ``text, lang`` that are learned."""
+
+    def letters(text: str) -> bytes:
+        return " ".join(re.findall(r"[^\x00-\x60\x7B-\x7F]+", text.lower())).encode()
+
+    samples = {
+        name: b"\xff".join(letters(text) for text, lang in set(learned) if lang == name)
+        for name in sorted({lang for _, lang in learned})
+    }
+    costs, found = {name: math.log2(len(sample)) + 8 for name, sample in samples.items()}, []
+    for text in map(letters, texts):
+        bits = {name: phrase_count(text, samples[name]) * cost for name, cost in costs.items()}
+        best, unit = min(bits, key=bits.get), sum(costs.values()) / len(costs)
+        odds = sum(2 ** ((bits[best] - other) / unit) for other in bits.values())
+        found.append((best, 1 / odds, bits[best] / len(text)))
+    return found

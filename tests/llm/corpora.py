@@ -50,6 +50,12 @@ def table_rows(folder: str, name: str, *columns: str) -> list[tuple]:
     return list(zip(*(table[column].to_pylist() for column in columns)))
 
 
+def write_table(folder: os.PathLike, name: str, rows: Iterable[Sequence], *columns: str) -> str:
+    """Write one table of a data folder, and return the folder."""
+    pq.write_table(pa.table(dict(zip(columns, zip(*rows)))), f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def run_corpus_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over the corpus tables in ``folder``."""
     with duckdb.connect() as connection:

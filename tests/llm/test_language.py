@@ -1,15 +1,18 @@
 """Language identification by cross-parsing. The small languages are made up."""
 
 import random
+import zlib
+from itertools import product
 
 import numpy as np
 import pytest
 
-from genestrata.llm import queries
+from genestrata.llm import queries, suffix_automaton
 from genestrata.llm.language import LanguageModel, Sampling
-from genestrata.llm.suffix_automaton import PADDING, CrossParser, transitions
-from tests.llm.corpora import corpus, table_rows
-from tests.support import rows_of
+from genestrata.llm.suffix_automaton import CrossParser, arcs
+from tests.llm import brute_force
+from tests.llm.corpora import corpus, table_rows, write_table
+from tests.support import data_folder, rows_of
 
 SCHEMA = "text string, lang string"
 SYLLABLES = {"ka": ["ka", "ri", "to"], "ak": ["ak", "ir", "ot"], "cy": ["жа", "бу", "ше"]}
@@ -38,12 +41,18 @@ def test_odd_rows_get_a_language_or_none(spark):
     assert all(score == 0 if lang == "und" else 0.5 < score <= 1 for _, lang, score, _ in found)
 
 
-def test_a_language_is_learned_from_all_parts_of_its_texts(spark):
-    banner = "menu home search " * 150
-    labelled = [(banner + _speech(lang, n, 2000), lang) for lang in SYLLABLES for n in range(16)]
-    model = LanguageModel.fit(corpus(spark, labelled, SCHEMA), Sampling(language_bytes=2048))
-    docs = corpus(spark, [(n, _speech(lang, 99, 30)) for n, lang in enumerate(SYLLABLES)])
-    assert [row[1] for row in rows_of(model.identify(docs))] == list(SYLLABLES)
+def test_only_rows_bound_the_fit_and_their_texts_are_learned_whole(spark):
+    texts = [_speech("ka", seed, 15_000) for seed in range(6)]
+    model = LanguageModel.fit(corpus(spark, [(text, "ka") for text in texts], SCHEMA), Sampling(3))
+    phrases = model.code_lengths([text.encode() for text in texts]) / model.phrase_bits
+    assert sorted(phrases.ravel() == 1) == [False] * 3 + [True] * 3
+
+
+def test_thousands_of_languages(spark):
+    words = ["".join(letters) for letters in product("abcdefghijklmnopqr", repeat=3)][:5000]
+    model = LanguageModel.fit(corpus(spark, [(f"{word} " * 5, word) for word in words], SCHEMA))
+    docs = corpus(spark, [(n, f"{words[n]} " * 4) for n in range(0, 5000, 97)])
+    assert [row[1] for row in rows_of(model.identify(docs))] == words[::97]
 
 
 def test_a_tie_goes_to_the_first_language(spark):
@@ -65,20 +74,30 @@ def test_the_query_is_right_on_held_out_documents(spark, data_dir):
     assert np.mean([row.lang_pred == languages[row.doc_id] for row in found if row.held_out]) > 0.98
 
 
+def test_the_query_equals_plain_cross_parsing_whatever_held_out_rows_claim(spark, tmp_path):
+    rows = table_rows(data_folder("sf0.001"), "documents", "doc_id", "text", "lang")
+    rows = sorted(row for row in rows if len(row[1]) < 2500)[:60]
+    held_out = [zlib.crc32(str(doc_id).encode()) % 4 == 2 for doc_id, _, _ in rows]
+    given = [(*row[:2], "xx" if out else row[2], "en") for row, out in zip(rows, held_out)]
+    folder = write_table(tmp_path, "documents", given, "doc_id", "text", "lang", "source")
+    learned = [row[1:] for row, out in zip(rows, held_out) if not out]
+    expected = brute_force.languages([row[1] for row in rows], learned)
+    found = rows_of(queries.language_id(spark, folder))
+    assert [row[1:3] for row in found] == [(out, row[0]) for out, row in zip(held_out, expected)]
+    assert np.allclose([row[3:] for row in found], [row[1:] for row in expected], rtol=1e-12)
+
+
 @pytest.mark.parametrize("seed", range(5))
-def test_the_automaton_parses_like_a_search_for_longest_matches(seed):
+@pytest.mark.parametrize(("lane_bytes", "run_up_bytes"), [(1024, 128), (16, 8), (5, 1)])
+def test_the_automaton_parses_like_a_search_for_longest_matches(
+    monkeypatch, seed, lane_bytes, run_up_bytes
+):
+    monkeypatch.setattr(suffix_automaton, "_LANE_BYTES", lane_bytes)
+    monkeypatch.setattr(suffix_automaton, "_RUN_UP_BYTES", run_up_bytes)
     choose = random.Random(seed)
-    sample = bytes(choose.choices(b"abc", k=200))
-    assert len(transitions(sample)) < 2 * len(sample)
+    samples = [bytes(choose.choices(letters, k=200)) for letters in (b"abc", range(256), b"a")]
+    assert all(len(arcs(sample)[0]) < 2 * len(sample) for sample in samples)
     texts = [bytes(choose.choices(b"aaabbbcccd", k=size)) for size in range(0, 100, 7)]
-    expected = []
-    for text in texts:
-        phrases = start = 0
-        while start < len(text):
-            stop = start + 1
-            while stop < len(text) and text[start : stop + 1] in sample:
-                stop += 1
-            phrases, start = phrases + 1, stop
-        expected.append(phrases)
-    lanes = np.array([list(text.ljust(100, bytes([PADDING]))) for text in texts], np.uint8).T
-    assert CrossParser.of(sample).phrase_counts(lanes).tolist() == expected
+    texts += [*samples, b"a" * 3000, b"abc" * 1024, choose.randbytes(500)]
+    expected = [[brute_force.phrase_count(text, sample) for text in texts] for sample in samples]
+    assert CrossParser.of(samples).phrase_counts(texts).tolist() == expected
