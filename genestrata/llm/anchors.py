@@ -22,6 +22,7 @@ from genestrata.operators.scratch import materialize
 
 HASH_BASE = 0x9E3779B97F4A7C15
 # The windows of text ``owner`` from ``start`` to before ``stop`` chose the gram at ``position``.
+# In periodic text the windows after them are the same again, ``count`` times in all.
 ANCHOR = np.dtype(
     [
         ("fingerprint", "<i8"),
@@ -29,7 +30,8 @@ ANCHOR = np.dtype(
         ("position", "<i4"),
         ("start", "<i4"),
         ("stop", "<i4"),
-        ("recurs", "<i4"),
+        ("count", "<u2"),
+        ("recurs", "<u2"),
     ]
 )
 
@@ -74,16 +76,39 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _fold_periods(
+    found: np.ndarray, origins: np.ndarray, symbols: np.ndarray, window: int
+) -> np.ndarray:
+    """Let one record stand for each run of neighbouring anchors whose windows are the same."""
+    periods, leads = found["stop"] - found["start"], found["position"] - found["start"]
+    traits = found["owner"], found["fingerprint"], periods, leads
+    is_echo = np.zeros(len(found), bool)
+    is_echo[1:] = np.logical_and.reduce([trait[1:] == trait[:-1] for trait in traits])
+    is_echo[:: np.iinfo(ANCHOR["count"]).max] = False
+    for first, last in np.flatnonzero(np.diff(is_echo, append=False)).reshape(-1, 2):
+        own, period = symbols[origins[found["owner"][first]] :], int(periods[first])
+        text = own[found["start"][first] : found["stop"][last] + window - 1]
+        changes = np.r_[0, np.cumsum(text[period:] != text[:-period])]
+        begins = np.arange(last - first) * period
+        is_echo[first + 1 : last + 1] = changes[begins + period + window - 1] == changes[begins]
+    folded = found.compress(~is_echo)
+    folded["count"] = np.diff(np.flatnonzero(~is_echo), append=len(found))
+    folded["recurs"] = folded["count"] > 1
+    return folded
+
+
 @dataclass(frozen=True)
 class AnchorRule:
     """Choose a ``gram`` of symbols in every ``window``.
 
     ``symbols`` turns texts into all their symbols in a row, and the number that each text has.
+    Text with a short period has an anchor in every period, unless the rule ``folds_periods``.
     """
 
     symbols: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
     window: int
     gram: int
+    folds_periods: bool = False
 
     def anchors(self, bodies: list[bytes]) -> np.ndarray:
         """The ``ANCHOR`` records of texts, in order. Their ``owner`` is the place in the list."""
@@ -103,8 +128,11 @@ class AnchorRule:
         found["fingerprint"], found["owner"] = fingerprint.view(np.int64), owner
         found["position"], found["start"] = position - origin, np.maximum(start - origin, 0)
         stop = np.minimum(np.append(start[1:], window_count), ends[owner] - self.window + 1)
-        found["stop"] = stop - origin
-        return found.compress(found["start"] < found["stop"])
+        found["stop"], found["count"] = stop - origin, 1
+        found = found.compress(found["start"] < found["stop"])
+        if self.folds_periods:
+            return _fold_periods(found, ends - lengths, symbols, self.window)
+        return found
 
     def _step(self, symbols: np.ndarray, first: int) -> tuple[np.ndarray, ...]:
         reach = _WINDOWS_PER_STEP + self.window - 1

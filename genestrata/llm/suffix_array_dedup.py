@@ -4,6 +4,9 @@ The windows that chose one anchor (see ``anchors``) form a *piece*. Equal window
 with the same *core*, at first the anchor's gram, so the corpus's suffix array falls apart into
 independent parts by core. Tasks build those parts and scan their interval trees. Bytes are
 compared as they are; hashes only decide what meets in a task.
+
+Texts enter as overlapping segments of bounded size, and the equal pieces of periodic text as one
+*run*: a first start, a period and a count. So no text, however long or dull, swells a task.
 """
 
 import math
@@ -23,6 +26,9 @@ from genestrata.operators.scratch import Snapshots, materialize, materialize_mea
 
 GROUP_PIECES = 2**14
 
+_SEGMENT_WINDOWS = 2**15
+_RUNS = pa.list_(pa.struct({"start": pa.int64(), "count": pa.int64()}))
+
 
 def _byte_symbols(bodies: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(bodies), np.uint8), np.array([len(body) for body in bodies])
@@ -31,21 +37,42 @@ def _byte_symbols(bodies: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def _anchor_rule(min_bytes: int) -> anchors.AnchorRule:
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
-    return anchors.AnchorRule(_byte_symbols, min_bytes, gram=max(1, min_bytes // 4))
+    return anchors.AnchorRule(_byte_symbols, min_bytes, max(1, min_bytes // 4), folds_periods=True)
+
+
+def _segments(stretches: DataFrame, min_bytes: int) -> DataFrame:
+    """Cut each ``body`` from ``start`` to ``stop``, so that each window is in just one segment."""
+    last = F.col("stop") - min_bytes
+    origins = F.explode(F.sequence("start", last, F.lit(_SEGMENT_WINDOWS)))
+    size = F.least(F.col("stop") - F.col("origin"), F.lit(_SEGMENT_WINDOWS + min_bytes - 1))
+    return (
+        stretches.where(F.col("start") <= last)
+        .withColumn("origin", origins)
+        .select(
+            F.struct(F.col("key").alias("document"), "origin").alias("key"),
+            F.substring("body", F.col("origin") + 1, size).alias("body"),
+        )
+    )
+
+
+def _whole_texts(docs: DataFrame, min_bytes: int) -> DataFrame:
+    return _segments(docs.withColumns({"start": F.lit(0), "stop": F.length("body")}), min_bytes)
 
 
 def _cut_pieces(batches: tasks.Batches, rule: anchors.AnchorRule) -> tasks.Batches:
-    """A text's distinct pieces, with the ``lead`` bytes before the core and all their starts."""
+    """A segment's distinct pieces, with the ``lead`` bytes before the core and all their runs."""
     for batch in tasks.in_slices(batches, "body", 2**22):
         found, bodies = defaultdict(list), batch["body"].to_pylist()
-        for _, owner, core, start, stop, _ in anchors.recurring_anchors(batch).tolist():
+        origins = batch["key"].field("origin").to_pylist()
+        for _, owner, core, start, stop, count, _ in anchors.recurring_anchors(batch).tolist():
             piece = bodies[owner][start : stop + rule.window - 1]
-            found[owner, core - start, piece].append(start)
-        owners, leads, pieces = zip(*found) if found else ((), (), ())
+            found[owner, core - start, stop - start, piece].append((origins[owner] + start, count))
+        owners, leads, periods, pieces = zip(*found) if found else [()] * 4
         yield pa.record_batch(
             {
-                "key": batch["key"].take(pa.array(owners, pa.int32())),
-                "starts": pa.array(list(found.values()), pa.list_(pa.int64())),
+                "key": batch["key"].field("document").take(pa.array(owners, pa.int32())),
+                "runs": pa.array(list(found.values()), _RUNS),
+                "period": pa.array(periods, pa.int32()),
                 "lead": pa.array(leads, pa.int32()),
                 "bytes": pa.array(pieces, pa.binary()),
             }
@@ -66,8 +93,9 @@ def _halved(pieces: DataFrame, min_bytes: int) -> DataFrame:
     half = F.shiftright(min_bytes - F.col("core_size") + 1, 1)
 
     def part(side: int, start: Column, stop: Column, core: Column, core_size: Column) -> Column:
+        runs = F.transform("runs", lambda run: run.withField("start", run["start"] + start))
         return F.struct(
-            F.transform("starts", lambda at: at + start).alias("starts"),
+            runs.alias("runs"),
             (core - start).alias("lead"),
             F.substring("bytes", start + 1, stop - start).alias("bytes"),
             F.xxhash64("core", F.lit(side)).alias("core"),
@@ -76,7 +104,7 @@ def _halved(pieces: DataFrame, min_bytes: int) -> DataFrame:
 
     earlier = part(0, F.lit(0), lead - half + min_bytes, lead - half, F.col("core_size") + half)
     later = part(1, F.greatest(F.lit(0), lead - half + 1), size, lead, min_bytes - half + 1)
-    halves = pieces.select("key", F.inline(F.array(earlier, later)))
+    halves = pieces.select("key", "period", F.inline(F.array(earlier, later)))
     return _identified(halves.where(size >= min_bytes))
 
 
@@ -142,14 +170,15 @@ def _repeat_members(group: pa.Table, rule: anchors.AnchorRule) -> pa.Table:
 
 
 def _scan_arrays(
-    docs: DataFrame, min_bytes: int, group_pieces: int, report: Callable, more_columns: str = ""
+    segments: DataFrame, min_bytes: int, group_pieces: int, report: Callable, more_columns: str = ""
 ) -> DataFrame:
-    """``key, start, length`` of what ``report`` finds in the pieces of ``rows.documents``."""
+    """The runs ``key, start, period, count, length`` of what ``report`` finds in all pieces."""
     rule = _anchor_rule(min_bytes)
     cut = tasks.map_partitions(
-        anchors.with_recurring_anchors(docs, rule, anchors.text_bytes(docs)),
+        anchors.with_recurring_anchors(segments, rule, anchors.text_bytes(segments)),
         partial(_cut_pieces, rule=rule),
-        f"key {rows.KEY_TYPE}, starts array<long>, lead int, bytes binary",
+        f"key {rows.KEY_TYPE}, runs array<struct<start: long, count: long>>, period int, "
+        "lead int, bytes binary",
     )
     cut = cut.withColumns({"core": F.lit(0).cast("long"), "core_size": F.lit(rule.gram)})
     placed, seen = materialize_measured(_identified(cut), pieces=F.count("*"))
@@ -157,15 +186,15 @@ def _scan_arrays(
 
     group_count = max(1, math.ceil(seen["pieces"] / group_pieces))
     group = F.pmod("core", F.lit(group_count)).alias("group")
-    copies = F.sum(F.size("starts")).alias("copies")
-    distinct = placed.groupBy(group, "piece", "lead", "bytes").agg(copies)
+    copies = F.sum(F.aggregate("runs.count", F.lit(0).cast("long"), lambda a, b: a + b))
+    distinct = placed.groupBy(group, "piece", "lead", "bytes").agg(copies.alias("copies"))
     schema = f"piece binary, offset long, length long{more_columns}"
     found = tasks.map_groups(distinct, group_count, partial(report, rule=rule), schema)
     return (
-        placed.select("piece", "key", "starts")
+        placed.select("piece", "key", "period", F.inline("runs"))
         .join(found, "piece")
-        .withColumn("start", F.explode(F.transform("starts", lambda at: at + F.col("offset"))))
-        .drop("piece", "starts", "offset")
+        .withColumn("start", F.col("start") + F.col("offset"))
+        .drop("piece", "offset")
     )
 
 
@@ -182,19 +211,32 @@ def _merged(spans: DataFrame, *keys: str, min_overlap: int = 0) -> DataFrame:
     )
 
 
+def _repeated_spans(segments: DataFrame, min_bytes: int, group_pieces: int) -> DataFrame:
+    """The maximal ``spans`` that repeated windows cover, for each ``key`` that has any."""
+    runs = _scan_arrays(segments, min_bytes, group_pieces, _covered_parts)
+    # A period is never longer than a window, so the parts of a run leave no gap.
+    covered = runs.selectExpr("key", "start", "length + (count - 1) * period AS length").distinct()
+    span = F.struct("start", (F.col("start") + F.col("length")).alias("stop"))
+    spans = F.sort_array(F.collect_list(span)).alias("spans")
+    return _merged(covered, "key").groupBy("key").agg(spans)
+
+
 def _drop_bytes(batch: pa.RecordBatch) -> pa.RecordBatch:
     spans = batch["spans"].flatten()
     starts, stops = spans.field("start").to_pylist(), spans.field("stop").to_pylist()
     kept, first = [], 0
-    for body, count in zip(batch["body"].to_pylist(), batch["spans"].value_lengths().to_pylist()):
+    for body, count in zip(batch["kept"].to_pylist(), batch["spans"].value_lengths().to_pylist()):
         gaps = zip([0, *stops[first : first + count]], [*starts[first : first + count], None])
         kept.append(b"".join(body[start:stop] for start, stop in gaps))
         first += count
-    return batch.drop_columns("body").append_column("kept", pa.array(kept, pa.binary()))
+    return batch.set_column(batch.column_names.index("kept"), "kept", pa.array(kept, pa.binary()))
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_bytes: int = 400, group_pieces: int = GROUP_PIECES
+    docs: DataFrame,
+    min_bytes: int = 400,
+    group_pieces: int = GROUP_PIECES,
+    report_bytes: int | None = None,
 ) -> DataFrame:
     """Remove every byte inside a string of ``min_bytes`` UTF-8 bytes that starts elsewhere too.
 
@@ -203,26 +245,38 @@ def remove_repeated_bytes(
     are binary, since a span may end inside a character. A task holds about ``group_pieces``
     pieces, each shorter than twice ``min_bytes``.
 
+    With a smaller ``report_bytes``, a last column ``n_repeated`` counts the bytes that strings of
+    that length would remove. It shows the documents whose shorter repeated passages stay.
+
     A null text counts as empty, and a text of any length is read whole. Ids play no part: rows
     with a null or repeated ``doc_id`` are documents like any other, so repeated rows remove each
     other. Other columns are ignored; no rows give no rows.
     """
-    corpus = rows.documents(docs)
-
-    def removed() -> DataFrame:
-        covered = _scan_arrays(corpus, min_bytes, group_pieces, _covered_parts).distinct()
-        span = F.struct("start", (F.col("start") + F.col("length")).alias("stop"))
-        spans = F.sort_array(F.collect_list(span)).alias("spans")
-        return _merged(covered, "key").groupBy("key").agg(spans)
-
-    marked = corpus.join(tasks.run_job(docs.sparkSession, removed), "key", "left").select(
+    spark, corpus, shortest = docs.sparkSession, rows.documents(docs), report_bytes or min_bytes
+    if shortest > min_bytes:
+        raise ValueError("report_bytes must not exceed min_bytes")
+
+    def found() -> DataFrame:
+        return _repeated_spans(_whole_texts(corpus, shortest), shortest, group_pieces)
+
+    def narrowed() -> DataFrame:
+        # A repeated string consists of shorter repeated ones, so only their spans are searched.
+        short = tasks.run_job(spark, found)
+        suspects = corpus.join(short, "key").select("key", "body", F.inline("spans"))
+        long = _repeated_spans(materialize(_segments(suspects, min_bytes)), min_bytes, group_pieces)
+        covered = "aggregate(spans, 0L, (sum, span) -> sum + span.stop - span.start) AS n_repeated"
+        return short.selectExpr("key", covered).join(long, "key", "left")
+
+    reported = ["n_repeated"] if report_bytes else []
+    removed = tasks.run_job(spark, narrowed if reported else found)
+    marked = corpus.join(removed, "key", "left").select(
         "doc_id",
         F.length("body").cast("long").alias("n_bytes"),
         rows.or_empty("spans").alias("spans"),
-        "body",
+        F.col("body").alias("kept"),
+        *(F.zeroifnull(name).alias(name) for name in reported),
     )
-    schema = "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary"
-    return tasks.map_batches(marked, _drop_bytes, schema)
+    return tasks.map_batches(marked, _drop_bytes, marked.schema)
 
 
 def _chained(sections: DataFrame, min_bytes: int) -> DataFrame:
@@ -295,7 +349,10 @@ def repeat_groups(
     bodies = corpus.select("key", "body")
 
     def groups() -> DataFrame:
-        sections = _scan_arrays(corpus, min_bytes, group_pieces, _repeat_members, ", repeat string")
+        segments = _whole_texts(corpus, min_bytes)
+        runs = _scan_arrays(segments, min_bytes, group_pieces, _repeat_members, ", repeat string")
+        starts = "explode(sequence(start, start + (count - 1) * period, period)) AS start"
+        sections = runs.selectExpr("repeat", "key", "length", starts)
         chains = materialize(_chained(materialize(sections), min_bytes))
         spelled = F.substring("body", F.col("start") + 1, F.col("length"))
         return (
