@@ -119,13 +119,18 @@ def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What each document keeps without the strings of 400 bytes that occur more than once."""
-    return remove_repeated_bytes(read_table(spark, sf_dir, "documents"), min_bytes=400).select(
+    """What each document keeps without the strings of 400 bytes that occur more than once.
+
+    ``n_repeated`` counts its bytes in repeated strings of 200, which a passage of 50 words reaches.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    return remove_repeated_bytes(docs, min_bytes=400, report_bytes=200).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "n_repeated",
     )
 
 

@@ -5,9 +5,10 @@ import os
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
-from genestrata.llm import interval_tree, queries
+from genestrata.llm import interval_tree, queries, suffix_array_dedup
 from genestrata.llm.suffix_array_dedup import remove_repeated_bytes, repeat_groups
 from tests.llm import brute_force
 from tests.llm.corpora import corpus, in_order, prose, table_rows
@@ -63,9 +64,47 @@ def test_halving_crowded_cores_changes_nothing(spark):
     assert _removed(found) == in_order(brute_force.without_repeated_bytes(docs, 16))
 
 
+def _periodic(count: int) -> list[tuple[int, str]]:
+    choose = random.Random(1)
+
+    def stretch() -> str:
+        unit = "".join(choose.choices("abcdefgh", k=choose.choice([1, 1, 2, 3, 7, 30])))
+        return (unit * 70)[: choose.randrange(8, 70 if len(unit) < 30 else 30)]
+
+    return [(n, "".join(stretch() for _ in range(n % 6))) for n in range(count)]
+
+
+def test_segments_runs_and_a_shorter_report_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(suffix_array_dedup, "_SEGMENT_WINDOWS", 37)
+    docs = [*_periodic(50), *[(7, prose(1, 40))] * 2]
+    found = remove_repeated_bytes(corpus(spark, docs), 24, group_pieces=24, report_bytes=12)
+    removed, short = (brute_force.without_repeated_bytes(docs, size) for size in (24, 12))
+    assert _removed(found) == in_order(
+        (*row, size - len(kept)) for row, (_, size, _, kept) in zip(removed, short)
+    )
+
+
+@pytest.mark.parametrize("unit", [" ", "ab", "€"])
+def test_megabytes_of_a_short_period_take_a_few_pieces(spark, monkeypatch, unit):
+    pieces, store = [], suffix_array_dedup.materialize_measured
+
+    def counting(table, **measures):
+        stored, seen = store(table, **measures)
+        if "runs" in stored.columns:
+            pieces.append(stored.agg(F.sum(F.size("runs"))).first()[0])
+        return stored, seen
+
+    monkeypatch.setattr(suffix_array_dedup, "materialize_measured", counting)
+    text = f"<{unit * (8_400_000 // len(unit.encode()))}>"
+    found = remove_repeated_bytes(corpus(spark, [(1, text)]))
+    assert rows_of(found) == [(1, 8_400_002, [(1, 8_400_001)], b"<>")]
+    assert 0 < sum(pieces) < 2000
+
+
 def test_groups_are_the_maximal_repeats_of_all_windows_with_every_occurrence(spark):
     inner, outer = prose(8, 30), prose(9, 30)
     docs = [*_mutants(25), (30, f"{outer}[{inner}]"), (31, f"-{outer}[{inner}]-"), (32, inner)]
+    docs.append((33, f"({'xy' * 14})"))
     bodies = {doc_id: text.encode() for doc_id, text in docs}
     places = defaultdict(list)
     for doc_id, body in bodies.items():
@@ -98,8 +137,9 @@ def test_no_rows(spark):
 def test_the_query_equals_brute_force(spark):
     folder = data_folder("sf0.001")
     docs = table_rows(folder, "documents", "doc_id", "text")
+    short = {row[0]: row[1] - len(row[3]) for row in brute_force.without_repeated_bytes(docs, 200)}
     assert rows_of(queries.suffix_array_dedup(spark, folder)) == in_order(
-        (doc_id, size, size - len(kept), spans, hashlib.sha256(kept).hexdigest())
+        (doc_id, size, size - len(kept), spans, hashlib.sha256(kept).hexdigest(), short[doc_id])
         for doc_id, size, spans, kept in brute_force.without_repeated_bytes(docs, 400)
     )
 
