@@ -1,18 +1,17 @@
 """Mixing sources to target weights, in an order whose every stretch keeps those weights.
 
-Each source's documents are shuffled anew for every epoch, laid end to end up to the source's
-target and cut into blocks of equal size. The mix is a sequence of *slots*, one per block. A
-golden-ratio sequence gives each slot a point, the cumulative weights turn the point into a
-source, and a source's n-th slot takes its n-th block in a shuffled order.
+The mix is a sequence of *slots* of equal size. A golden-ratio sequence gives each slot a point,
+and the cumulative targets turn the point into a source. Each source's documents are shuffled anew
+for every epoch, laid end to end and cut into blocks. A source's slots draw its first blocks by
+their ranks, in a shuffled order, and what no slot draws is left out.
 
 Only sizes are shuffled, never texts. No step needs a source, or the list of sources, in one task.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +23,8 @@ from genestrata.operators.scratch import materialize, materialize_measured
 # In Java, white space is that of ASCII alone.
 WORD_PATTERN = r"\S+"
 
-_POINTS_PER_CELL = 256
+_STRIDE_REACH = 100
+_SLOTS_PER_CELL = 256
 _DOCUMENTS_PER_SPAN = 2048
 
 
@@ -35,13 +35,16 @@ class Mix:
     Attributes:
         share: The size of the mix, as a multiple of the size of all documents.
         max_epochs: How often a document may be taken.
-        block_words: The size of a block. Only the last block of a source is shorter.
+        block_words: The size of a block. Only the one that ends a source's last epoch is shorter.
+        min_slots: A small corpus gets smaller blocks, so as to have this many slots. The points
+            miss a source's share by a few slots, however many there are.
         seed: Decides every shuffle; the same rows and seed always give the same mix.
     """
 
     share: float = 1.0
     max_epochs: int = 3
     block_words: int = 2048
+    min_slots: int = 2**17
     seed: int = 0
 
 
@@ -80,76 +83,86 @@ def _with_targets(sources: DataFrame, total: float, max_epochs: int) -> DataFram
         level, full_before = (total - (taken or 0)) / open_weight, full
 
 
-def _sources(sized: DataFrame, weights: DataFrame, mix: Mix) -> tuple[DataFrame, int]:
-    """Each source's target and its range of points, and the number of all points."""
+def _source_sizes(sized: DataFrame) -> DataFrame:
+    by_source = sized.groupBy("origin")
+    return by_source.agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
+
+
+def _targets(sized: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     weight = F.col("weight")
     usable = F.when((weight > 0) & (weight < math.inf), weight)
     given = rows.pick(weights, source="string", weight="double")
     sources, seen = materialize_measured(
-        sized.groupBy("origin")
-        .agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
+        _source_sizes(sized)
         .join(given.groupBy(_origin()).agg(F.sum(usable).alias("weight")), "origin", "left")
         .fillna(0.0, ["weight"]),
         size=F.sum("source_size"),
     )
-    words = F.round("target").cast("long")
-    sources = _with_targets(sources, (seen["size"] or 0) * mix.share, mix.max_epochs).withColumns(
-        {"words": words, "blocks": F.ceil(words / mix.block_words)}
-    )
+    return _with_targets(sources, (seen["size"] or 0) * mix.share, mix.max_epochs)
+
+
+def _with_points(sources: DataFrame, points: Column) -> tuple[DataFrame, int]:
+    """Give the sources, in order, a range of so many ``points`` each, and count all points."""
+    sources = sources.withColumn("points", points)
     in_order = ordered.spans_by_sorting(sources, [], ["origin"])
-    summed = ordered.with_running_sums(in_order, [], ordered.PLACE, ["blocks"]).select(
+    summed = ordered.with_running_sums(in_order, [], ordered.PLACE, ["points"]).select(
         *sources.columns,
         F.col(ordered.PLACE).alias("source_no"),
-        (F.col("blocks_so_far") - F.col("blocks")).alias("first_point"),
+        (F.col("points_so_far") - F.col("points")).alias("first_point"),
     )
-    sources, seen = materialize_measured(summed, points=F.sum("blocks"))
+    sources, seen = materialize_measured(summed, points=F.sum("points"))
     return sources, seen["points"] or 0
 
 
+def _unevenness(stride: int, point_count: int) -> int:
+    """The sum of the terms of the ratio's continued fraction, which bounds its discrepancy."""
+    return stride and point_count // stride + _unevenness(point_count % stride, stride)
+
+
 def golden_stride(point_count: int) -> int:
-    """The step nearest to ``point_count`` over the golden ratio that visits every point once."""
+    """The most even step near ``point_count`` over the golden ratio that visits every point."""
     ideal = round(point_count * (math.sqrt(5) - 1) / 2)
-    near = (ideal + sign * distance for distance in count() for sign in (1, -1))
-    return next(stride for stride in near if math.gcd(stride, point_count) == 1)
+    near = range(max(1, ideal - _STRIDE_REACH), ideal + _STRIDE_REACH + 1)
+    visiting_all = (stride for stride in near if math.gcd(stride, point_count) == 1)
+    return min(visiting_all, key=partial(_unevenness, point_count=point_count))
 
 
-def _schedule(sources: DataFrame, point_count: int, mix: Mix) -> DataFrame:
-    """``slot, source_no, block``. As each point is visited once, each source gets its blocks."""
+def _schedule(sources: DataFrame, point_count: int, slot_count: int, mix: Mix) -> DataFrame:
+    """``slot, source_no``, and the ``block`` of that source which the slot draws."""
     point = f"CAST(CAST(id AS DECIMAL(19)) * {golden_stride(point_count)} % {point_count} AS LONG)"
-    slots = sources.sparkSession.range(point_count).selectExpr("id AS slot", f"{point} AS point")
+    slots = sources.sparkSession.range(slot_count).selectExpr("id AS slot", f"{point} AS point")
 
     def cell(point: str) -> Column:
-        return F.expr(f"({point}) DIV {_POINTS_PER_CELL}")
+        return F.expr(f"({point}) DIV {_SLOTS_PER_CELL * point_count // max(slot_count, 1) + 1}")
 
-    used = sources.select("source_no", "first_point", "blocks", "source_size").where("blocks > 0")
-    cells = rows.count_up(used, cell("first_point + blocks - 1") - cell("first_point") + 1, "step")
+    used = sources.select("source_no", "first_point", "points", "source_size").where("points > 0")
+    cells = rows.count_up(used, cell("first_point + points - 1") - cell("first_point") + 1, "step")
     mapped = materialize(
         slots.withColumn("cell", cell("point"))
         .join(cells.withColumn("cell", cell("first_point") + F.col("step")), "cell")
-        .withColumn("block", F.col("point") - F.col("first_point"))
-        .where("block >= 0 AND block < blocks")
-        .withColumn("epoch", F.expr(f"block * {mix.block_words} DIV source_size"))
-        .select("slot", "source_no", "block", "epoch")
+        .where("point >= first_point AND point < first_point + points")
+        .select("slot", "source_no", "source_size")
     )
-    shuffled = ["epoch", F.xxhash64(F.lit(mix.seed), "block"), "block"]
-    turns = partial(ordered.with_place_in_group, keys=["source_no"], name="turn")
-    return (
-        turns(mapped.select("source_no", "slot"), order=["slot"])
-        .join(turns(mapped.drop("slot"), order=shuffled), ["source_no", "turn"])
-        .select("slot", "source_no", "block")
+    ranks = partial(ordered.with_place_in_group, keys=["source_no"], name="rank")
+    ranked = materialize(ranks(mapped, order=["slot"]))
+    drawn = ranked.selectExpr(
+        "source_no", "rank - 1 AS block", f"(rank - 1) * {mix.block_words} DIV source_size AS epoch"
     )
+    shuffled = ranks(drawn, order=["epoch", F.xxhash64(F.lit(mix.seed), "block"), "block"])
+    return ranked.join(shuffled, ["source_no", "rank"]).select("slot", "source_no", "block")
 
 
 def _blocks(sized: DataFrame, sources: DataFrame, mix: Mix) -> DataFrame:
-    """The ``words`` of each document and ``epoch`` that fall in each ``block`` of its source."""
+    """The ``words`` of each document and ``epoch`` in each of its source's first ``blocks``."""
     size, words = F.col("size"), F.col("words")
-    limits = sources.select("origin", "source_no", "source_size", "documents", "words")
+    supply = F.least(F.col("blocks") * mix.block_words, F.col("source_size") * mix.max_epochs)
+    limits = materialize(sources.withColumn("words", supply))
     epochs = F.sequence(F.lit(0), F.expr("(words - 1) DIV source_size").cast("int"))
     spans = F.ceil(F.col("documents") / _DOCUMENTS_PER_SPAN)
     lot = F.xxhash64(F.lit(mix.seed), "epoch", "member")
     shuffled = (
         sized.where(size > 0)
-        .join(limits.where(words > 0), "origin")
+        .join(limits, "origin")
         .withColumn("epoch", F.explode(epochs))
         .withColumn(ordered.SPAN, F.col("epoch") * spans + F.pmod(lot, spans))
         .withColumn("lot", F.struct(lot, "member"))
@@ -174,12 +187,25 @@ def _blocks(sized: DataFrame, sources: DataFrame, mix: Mix) -> DataFrame:
     )
 
 
+def _drawn_parts(sized: DataFrame, sources: DataFrame, schedule: DataFrame, mix: Mix) -> DataFrame:
+    schedule = materialize(schedule)
+    demand = schedule.groupBy("source_no").agg(F.count("*").alias("blocks"))
+    blocks = _blocks(sized, sources.join(demand, "source_no"), mix)
+    return blocks.join(schedule, ["source_no", "block"])
+
+
+def _fitted(mix: Mix, words: int) -> Mix:
+    return replace(mix, block_words=max(1, min(mix.block_words, words // mix.min_slots)))
+
+
 def _plan(docs: DataFrame, weights: DataFrame, mix: Mix) -> tuple[DataFrame, DataFrame]:
     """The parts of documents by slot, and all documents with their source's figures."""
     sized = materialize(_sized(docs))
-    sources, point_count = _sources(sized, weights, mix)
-    schedule = _schedule(sources, point_count, mix)
-    parts = _blocks(sized, sources, mix).join(schedule, ["source_no", "block"])
+    targets = _targets(sized, weights, mix)
+    sources, words = _with_points(targets, F.round("target").cast("long"))
+    mix = _fitted(mix, words)
+    schedule = _schedule(sources, words, -(-words // mix.block_words), mix)
+    parts = _drawn_parts(sized, sources, schedule, mix)
     return parts, sized.join(sources.select("origin", "source_size", "target"), "origin")
 
 
@@ -195,6 +221,28 @@ def mix_schedule(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataF
     )
 
 
+def training_order(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
+    """An order for documents that are mixed already: ``key, turn``, with turns counted from 0.
+
+    Every row comes exactly once, when the schedule draws its first word. Here each block
+    has a point of its own, so every stretch of turns has the proportions of the whole. Documents
+    without words come last.
+    """
+
+    def order() -> DataFrame:
+        sized, seen = materialize_measured(_sized(docs), words=F.sum("size"))
+        once = replace(_fitted(mix, seen["words"] or 0), max_epochs=1)
+        blocks = F.expr(f"(source_size + {once.block_words - 1}) DIV {once.block_words}")
+        sources, slots = _with_points(materialize(_source_sizes(sized)), blocks)
+        parts = _drawn_parts(sized, sources, _schedule(sources, slots, slots, once), once)
+        firsts = parts.where("first_word = 0").select("member", "slot", "offset")
+        placed = materialize(sized.select("member").join(firsts, "member", "left"))
+        turns = ordered.with_place(placed, [F.asc_nulls_last("slot"), "offset", "member"], "place")
+        return turns.selectExpr("member.key", "place - 1 AS turn")
+
+    return tasks.run_job(docs.sparkSession, order)
+
+
 def _taken(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     parts, members = _plan(docs, weights, mix)
     taken = parts.groupBy("member").agg(
@@ -207,7 +255,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFr
     """How many words of each document the mix takes, given a table of ``source, weight``.
 
     Returns one row per input row: ``doc_id, size, source_size, target, taken, first_slot``. A
-    source's ``taken`` add up to its ``target``, rounded; at most one copy per source is partial.
+    source's ``taken`` add up to the blocks that its slots drew, which is within a few blocks of its
+    ``target``. At most one copy per source is partial.
 
     Words are separated by ASCII white space. Null and blank texts have size 0 and are not taken;
     a long text spans many blocks. The null source is a source like any other. A source without a

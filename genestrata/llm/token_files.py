@@ -12,12 +12,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genestrata import filesystem
 from genestrata.llm import rows, tasks, token_format
-from genestrata.llm.files import PendingFile, open_file
+from genestrata.llm.files import PendingFile, open_file, read_listing
 from genestrata.llm.huffman import Code, limited_lengths
 from genestrata.llm.tokenizing import TextEncoder
 from genestrata.operators import ordered
@@ -25,6 +25,7 @@ from genestrata.operators.partitioning import task_count
 from genestrata.operators.scratch import materialize, scratch_folder
 
 FILE_TEXT_BYTES = 24 * 2**20
+ORDER = "_order"
 
 # A shard's number is its partition's, followed by so many bits for its place in the partition.
 _SHARD_BITS = 32
@@ -162,3 +163,24 @@ def read_token_files(listing: DataFrame, packed: bool = False) -> DataFrame:
     paths = listing.select("path").repartition(task_count(listing.sparkSession))
     schema = f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
     return tasks.map_partitions(paths, partial(_read_documents, packed=packed), schema)
+
+
+def write_order(turns: DataFrame, written: DataFrame, folder: str) -> None:
+    """Store, beside the token files in ``folder``, the order in which to train on them.
+
+    ``turns`` is the ``mixing.training_order`` of the documents, and ``written`` their stored
+    ``doc_id, start, n_tokens``. Both are matched by their place in the files, since ids may repeat.
+    """
+
+    def order() -> DataFrame:
+        as_in_files = [F.asc_nulls_last("key.doc_id"), "key.text_hash", "turn"]
+        placed = ordered.with_place(turns, as_in_files, "place").select("place", "turn")
+        found = placed.join(ordered.with_place(written, ["start"], "place"), "place")
+        return found.select("turn", "doc_id", "start", "n_tokens").orderBy("turn")
+
+    tasks.run_writer(turns.sparkSession, filesystem.join(folder, ORDER), order)
+
+
+def read_order(spark: SparkSession, folder: str) -> DataFrame:
+    """``turn, doc_id, start, n_tokens``: which ids of the files in ``folder`` to read in turn."""
+    return read_listing(spark, filesystem.join(folder, ORDER))

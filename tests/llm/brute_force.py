@@ -2,7 +2,9 @@
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import xxhash
 
@@ -124,6 +126,57 @@ def mix_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
             del weights[source]
 
 
+def _spark_hash(*values: bytes | None) -> int:
+    """Spark's ``xxhash64``, which hashes each value with the hash of those before it as seed."""
+    seed = 42
+    for value in values:
+        seed = seed if value is None else xxhash.xxh64(value, seed).intdigest()
+    return seed - (seed >> 63 << 64)
+
+
+def _packed(number: int | None, size: int) -> bytes | None:
+    return None if number is None else number.to_bytes(size, "little", signed=True)
+
+
+def _epochs(docs: list[tuple], source: str | None) -> list[int]:
+    """The places of the documents of a source, in the shuffled order of three epochs."""
+    lots, twins = [], Counter()
+    for place, (doc_id, text, own) in enumerate(docs):
+        if own == source:
+            text_hash = _packed(_spark_hash((text or "").encode()), 8)
+            name, twin = None if source is None else source.encode(), twins[doc_id, text or ""]
+            member = _packed(doc_id, 8), text_hash, name, _packed(twin, 8)
+            twins[doc_id, text or ""] += 1
+            lots += [(n, _spark_hash(bytes(4), _packed(n, 4), *member), place) for n in range(3)]
+    return [place for *_, place in sorted(lots)]
+
+
+def _continued_fraction(above: int, below: int) -> list[int]:
+    return [above // below, *_continued_fraction(below, above % below)] if below else []
+
+
+def mix_taken(docs: list[tuple], block_words: int) -> list[int]:
+    """The words taken of each ``doc_id, text, source`` by slots that follow the golden ratio."""
+    sizes, source_sizes = [len(spaced_words(text)) for _, text, _ in docs], Counter()
+    for size, (*_, source) in zip(sizes, docs):
+        source_sizes[source] += size
+    targets = mix_targets(source_sizes)
+    sources = sorted(targets, key=lambda source: (source is not None, source))
+    bounds = list(accumulate(math.floor(targets[source] + 0.5) for source in sources))
+    total = bounds[-1]
+    golden = round(total * (math.sqrt(5) - 1) / 2)
+    strides = (s for s in range(golden - 100, golden + 101) if s > 0 and math.gcd(s, total) == 1)
+    stride = min(strides, key=lambda stride: sum(_continued_fraction(total, stride)))
+    points = (slot * stride % total for slot in range(math.ceil(total / block_words)))
+    taken = [0] * len(docs)
+    for source, slots in Counter(sources[bisect_right(bounds, point)] for point in points).items():
+        wanted = slots * block_words
+        for place in _epochs(docs, source):
+            taken[place] += (words := min(sizes[place], wanted))
+            wanted -= words
+    return taken
+
+
 def _ruled(url: str | None, rules) -> tuple:
     """``host, path, rule, verdict``, the last two being ``None`` if no rule fits."""
     host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
@@ -183,3 +236,39 @@ def languages(texts: list[str], learned: list[tuple[str, str]]) -> list[tuple]:
         odds = sum(2 ** ((bits[best] - other) / unit) for other in bits.values())
         found.append((best, 1 / odds, bits[best] / len(text)))
     return found
+
+
+def _tree(members: list[int], depth: int, cuts: list[tuple], examples, slopes) -> tuple | float:
+    """A leaf's step, or the best of ``cuts`` as ``feature, threshold, left, right``."""
+
+    def sums(some: list[int]) -> tuple[float, float]:
+        return sum(slopes[one][0] for one in some), sum(slopes[one][1] for one in some)
+
+    def sides(cut: tuple) -> list[list[int]]:
+        return [[m for m in members if (examples[m][cut[0]] > cut[1]) == up] for up in (0, 1)]
+
+    def merit(parts: list[list[int]]) -> float:
+        summed = list(map(sums, parts))
+        return sum(g * g / (h + 1) for g, h in summed) * all(h >= 0.01 for _, h in summed)
+
+    best = max(cuts, key=lambda cut: round(merit(sides(cut)), 9)) if depth else None
+    if best is None or merit(sides(best)) <= merit([members]):
+        gradient, curvature = sums(members)
+        return -0.2 * gradient / (curvature + 1)
+    return *best, *(_tree(side, depth - 1, cuts, examples, slopes) for side in sides(best))
+
+
+def boosted_scores(examples: list[list], labels: list[float], offers: list[list]) -> list[float]:
+    """The scores of the ``examples`` under trees of depth 4, each grown on an offer of features."""
+    margins = [math.log((sum(labels) + 1) / (len(labels) - sum(labels) + 1))] * len(labels)
+    for offered in offers:
+        chances = [1 / (1 + math.exp(-margin)) for margin in margins]
+        slopes = [(p - label, p * (1 - p)) for p, label in zip(chances, labels)]
+        cuts = [(one, value) for one in offered for value in sorted({row[one] for row in examples})]
+        tree = _tree(list(range(len(labels))), 4, cuts, examples, slopes)
+        for place, example in enumerate(examples):
+            node = tree
+            while isinstance(node, tuple):
+                node = node[2 + (example[node[0]] > node[1])]
+            margins[place] += node
+    return [1 / (1 + math.exp(-margin)) for margin in margins]

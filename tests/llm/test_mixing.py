@@ -1,10 +1,11 @@
 """Mixing sources to their weights."""
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
-from genestrata.llm import queries
+from genestrata.llm import mixing, queries
 from genestrata.llm.mixing import Mix, cyclic_weights, mix_schedule, mix_sources, mixed_documents
 from tests.llm import brute_force
 from tests.llm.corpora import corpus, in_order, prose, table_rows
@@ -23,7 +24,7 @@ ODD = [
 ]
 
 
-def _assert_meets_targets(found: list[tuple], docs: list[tuple]) -> None:
+def _assert_meets_targets(found: list[tuple], docs: list[tuple], mix: Mix = Mix()) -> None:
     source_of, sizes, taken = {doc_id: source for doc_id, _, source in docs}, Counter(), Counter()
     for _, text, source in docs:
         sizes[source] += len(brute_force.spaced_words(text))
@@ -35,7 +36,11 @@ def _assert_meets_targets(found: list[tuple], docs: list[tuple]) -> None:
         assert (source_size, target) == (sizes[source], pytest.approx(targets[source]))
         assert 0 <= words <= 3 * size
         taken[source] += words
-    assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())
+    block_words = max(1, min(mix.block_words, sizes.total() // mix.min_slots))
+    scheduled = zip((doc[0] for doc in docs), brute_force.mix_taken(docs, block_words))
+    assert in_order((row[0], row[4]) for row in found) == in_order(scheduled)
+    slack = 0.5 if block_words == 1 else 5 * block_words
+    assert all(abs(taken[source] - target) <= slack for source, target in targets.items())
 
 
 def test_odd_rows_meet_their_targets_however_they_are_partitioned(spark, set_conf):
@@ -47,6 +52,24 @@ def test_odd_rows_meet_their_targets_however_they_are_partitioned(spark, set_con
     assert rows_of(mix_sources(corpus(spark, ODD[::-1], SCHEMA), weights)) == found
 
 
+def test_the_points_decide_what_is_taken(spark, monkeypatch):
+    docs, mix = corpus(spark, ODD, SCHEMA), Mix(block_words=100, min_slots=1)
+    weights = cyclic_weights(docs, (1, 2, 3))
+    _assert_meets_targets(rows_of(mix_sources(docs, weights, mix)), ODD, mix)
+    monkeypatch.setattr(mixing, "golden_stride", lambda _point_count: 1)
+    assert rows_of(mix_sources(docs, weights, mix).where("taken > 0"), "doc_id") == [(54,)] * 2
+
+
+def test_the_training_order_has_every_row_once_and_keeps_the_proportions(spark):
+    rows = [(n, prose(n, 10), "abb"[n % 3]) for n in range(300)] * 2 + [(None, None, None)]
+    mix = replace(queries.MIX, block_words=10, min_slots=1)
+    found = rows_of(mixing.training_order(corpus(spark, rows, SCHEMA), mix), "turn", "key.doc_id")
+    turns, ids = zip(*found)
+    assert turns == tuple(range(601)) and Counter(ids) == Counter(row[0] for row in rows)
+    assert all(abs(sum(n % 3 == 0 for n in ids[:turn]) - turn / 3) < 4 for turn in range(600))
+    assert sum(a == b for a, b in zip(ids, ids[1:])) < 10
+
+
 def test_the_query_meets_its_targets(spark, data_dir):
     docs = table_rows(data_dir, "documents", "doc_id", "text", "source")
     _assert_meets_targets(rows_of(queries.source_mix(spark, data_dir)), docs)
@@ -56,8 +79,8 @@ def test_blocks_are_equal_and_every_stretch_of_slots_keeps_the_weights(spark):
     docs = corpus(spark, [(n, prose(n, 100), "abcd"[n % 4]) for n in range(120)], SCHEMA)
     given = [("a", 1.0), ("b", 2.0), ("c", 1.0), ("c", 2.0), ("d", None), ("absent", 9.0)]
     weights = frame(spark, given, "source string, weight double")
-    filled, source_of = Counter(), {}
-    for slot, offset, source, *_, words in rows_of(mix_schedule(docs, weights, Mix(block_words=8))):
+    filled, source_of, mix = Counter(), {}, Mix(block_words=8, min_slots=1)
+    for slot, offset, source, *_, words in rows_of(mix_schedule(docs, weights, mix)):
         assert offset == filled[slot] and source_of.setdefault(slot, source) == source
         filled[slot] += words
     assert filled == dict.fromkeys(range(1500), 8)
