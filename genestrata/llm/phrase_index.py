@@ -1,18 +1,21 @@
 """A positional inverted index of a corpus, and phrase search in it, all in built-in functions.
 
-A search counts the postings of its terms, and intersects the lists of each phrase's rarest
-terms, every position moved back by the term's place in the phrase. The long lists of common
-words are thus never shuffled. The few places that remain are checked against the text.
+A search looks up how often its terms occur, and intersects the lists of each phrase's rarest terms,
+every position moved by the term's place in the phrase. The long lists of common words are thus
+never shuffled. Phrases that begin their search with the same terms at the same gaps share that
+work, so a position is not tried once per phrase. The places left are checked against the text.
 """
 
 import string
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from genestrata import filesystem
 from genestrata.llm import rows
 from genestrata.operators.scratch import materialize, materialize_measured
+from genestrata.session import configured
 
 # Words are runs of ASCII letters, ASCII digits and all characters beyond ASCII. Java tests a class
 # of single characters in one step, but one of ranges range by range, which is several times slower.
@@ -21,6 +24,9 @@ WORD_PATTERN = f"[^{_SEPARATORS}]+"
 # A search's tables of terms hold a few numbers per row, so this many take about 50 MB.
 BROADCAST_ROWS = 1_000_000
 INTERSECTED_TERMS = 3
+# Postings are stored in a folder for each value of so many leading bits of their term.
+_PART_BITS = 4
+_TABLES = {"postings": "document long, position int", "counts": "count long"}
 
 
 def words_of(text: Column) -> Column:
@@ -34,6 +40,10 @@ def _term(word: str) -> Column:
     return F.hash(F.lower(word)).alias("term")
 
 
+def _part() -> Column:
+    return F.shiftright("term", 32 - _PART_BITS)
+
+
 def word_count(text: Column) -> Column:
     """The size of ``words_of``, without making the words."""
     return F.regexp_count(text, F.lit(WORD_PATTERN)).cast("long")
@@ -45,6 +55,28 @@ def _lookup(table: DataFrame) -> DataFrame:
     return F.broadcast(stored) if seen["rows"] <= BROADCAST_ROWS else stored
 
 
+def _write_parts(table: DataFrame, folder: str, name: str) -> None:
+    in_order = table.withColumn("part", _part()).sortWithinPartitions("term")
+    # In this order the parts follow each other already, which Spark would not see for itself.
+    no_second_sort = {"spark.sql.maxConcurrentOutputFileWriters": str(2**_PART_BITS + 1)}
+    with configured(table.sparkSession, no_second_sort):
+        in_order.write.partitionBy("part").parquet(filesystem.join(folder, name))
+
+
+def _read_parts(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    reader = spark.read.schema(f"term int, {_TABLES[name]}, part int")
+    return reader.parquet(filesystem.join(folder, name))
+
+
+def _of_terms(stored: DataFrame, terms: DataFrame) -> DataFrame:
+    """The rows of a table of the index that have one of ``terms``. Other parts are not opened."""
+    terms, seen = materialize_measured(
+        terms.select("term").distinct(), rows=F.count("*"), parts=F.collect_set(_part())
+    )
+    terms = F.broadcast(terms) if seen["rows"] <= BROADCAST_ROWS else terms
+    return stored.where(F.col("part").isin(seen["parts"])).join(terms, "term", "left_semi")
+
+
 def _fits(text_words: Column, phrase: Column, start: Column, slop: int) -> Column:
     """Whether every word of ``phrase`` stands within ``slop`` words of its place from ``start``."""
     if slop == 0:
@@ -71,76 +103,88 @@ def _spans(text_words: Column, phrase: Column, slop: int) -> Column:
 
 @dataclass(frozen=True)
 class PhraseIndex:
-    """The postings of every word of ``docs``: ``term, document, position``.
+    """The ``postings`` of ``docs``, as ``term, document, position``, and their ``counts``.
 
-    Terms and documents are stored as hashes. A collision only adds a place to check. The index is
-    partitioned by document, so a word that makes up a third of the corpus swells no task.
+    Terms and documents are stored as hashes. A collision only adds a place to check. Every task
+    writes the postings of its own documents, so a word that makes up a third of the corpus swells
+    none.
     """
 
     docs: DataFrame
     postings: DataFrame
+    counts: DataFrame
 
     @classmethod
     def build(cls, docs: DataFrame, folder: str) -> "PhraseIndex":
-        """Store the index in the new ``folder``, as one segment per task, ordered by term."""
+        """Store the index in the new ``folder``, partitioned and ordered by term."""
         corpus = rows.documents(docs).select(F.xxhash64("key").alias("document"), "text")
         as_written = F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0)
         # An outer generator keeps Spark from making the words twice, to test for none.
         placed = F.posexplode_outer(as_written).alias("position", "word")
         words = corpus.select("document", placed).where(F.col("position").isNotNull())
-        postings = words.select(_term("word"), "document", "position")
-        postings.sortWithinPartitions("term").write.parquet(folder)
+        _write_parts(words.select(_term("word"), "document", "position"), folder, "postings")
+        postings = _read_parts(docs.sparkSession, folder, "postings")
+        _write_parts(postings.groupBy("term").count(), folder, "counts")
         return cls.open(docs, folder)
 
     @classmethod
     def open(cls, docs: DataFrame, folder: str) -> "PhraseIndex":
         """The index that was built of the same ``docs`` in ``folder``."""
-        reader = docs.sparkSession.read.schema("term int, document long, position int")
-        return cls(docs, reader.parquet(folder))
+        return cls(docs, *(_read_parts(docs.sparkSession, folder, name) for name in _TABLES))
 
     def _rarest_terms(self, phrases: DataFrame) -> DataFrame:
-        """``phrase_id, turn, term, offset`` for the phrases whose words all occur."""
+        """For each phrase whose words all occur: its rarest word's ``offset``, and its ``steps``.
+
+        A step is a ``term`` and its ``gap`` from that word. Of terms that are about as rare as
+        each other the nearest come first, which makes the steps of many phrases alike.
+        """
         terms = phrases.select("phrase_id", F.posexplode("words").alias("offset", "word"))
         terms = terms.select("phrase_id", "offset", _term("word"))
-        wanted = self.postings.join(_lookup(terms.select("term").distinct()), "term", "left_semi")
-        counted = terms.join(_lookup(wanted.groupBy("term").count()), "term", "left")
-        phrase = Window.partitionBy("phrase_id")
-        ranked = counted.fillna(0, ["count"]).withColumns(
-            {
-                "turn": F.row_number().over(phrase.orderBy("count", "offset")),
-                "turns": F.least(F.count("*").over(phrase), F.lit(INTERSECTED_TERMS)),
-                "least": F.min("count").over(phrase),
-            }
+        counted = terms.join(_lookup(_of_terms(self.counts, terms)), "term", "left")
+        listed = F.sort_array(F.collect_list(F.struct(F.zeroifnull("count"), "offset", "term")))
+        by_rarity = listed.cast("array<struct<count: long, offset: int, term: int>>")
+
+        def ranked(term: Column) -> Column:
+            gap = term["offset"] - F.col("offset")
+            rarity = F.floor(F.log2(term["count"] / F.col("count")))
+            return F.struct(rarity, F.abs(gap), gap.alias("gap"), term["term"].alias("term"))
+
+        steps = F.slice(F.sort_array(F.transform("terms", ranked)), 1, INTERSECTED_TERMS)
+        return (
+            counted.groupBy("phrase_id")
+            .agg(by_rarity.alias("terms"))
+            .selectExpr("*", "terms[0].count AS count", "terms[0].offset AS offset")
+            .where("count > 0")
+            .select("phrase_id", "offset", steps.alias("steps"))
         )
-        return ranked.where("least > 0 AND turn <= turns").drop("count", "least")
 
     def _candidates(self, phrases: DataFrame, slop: int) -> DataFrame:
-        """``document, phrase_id, start`` where a phrase's rarest terms all stand as they should."""
-        rarest = materialize(self._rarest_terms(phrases))
-        lists = materialize(
-            self.postings.join(_lookup(rarest.select("term").distinct()), "term", "left_semi")
-        )
-        # A phrase of fewer words than there are turns repeats its last term.
-        steps = rarest.groupBy("phrase_id").agg(
-            *(
-                F.max(F.when(F.col("turn") == F.least("turns", F.lit(turn)), F.col(name))).alias(
-                    f"{name}_{turn}"
-                )
-                for turn in range(1, INTERSECTED_TERMS + 1)
-                for name in ("term", "offset")
-            )
-        )
-        places = (
-            lists.withColumnRenamed("term", "term_1")
-            .join(_lookup(steps), "term_1")
-            .withColumn("start", F.col("position") - F.col("offset_1"))
-        )
+        """``document, phrase_id, start`` where a phrase's rarest terms all stand as they should.
+
+        A place carries the hash of the steps that it has passed, as its ``path``.
+        """
+        plans = materialize(self._rarest_terms(phrases))
+        lists = _of_terms(self.postings, plans.select(F.explode("steps.term").alias("term")))
+        lists = materialize(lists.select("term", "document", "position"))
         near = F.explode(F.sequence(F.col("position") - slop, F.col("position") + slop))
-        reached = lists.withColumn("position", near) if slop else lists
-        for turn in range(2, INTERSECTED_TERMS + 1):
-            sought = {"term": F.col(f"term_{turn}"), "position": F.expr(f"start + offset_{turn}")}
-            places = places.withColumns(sought).join(reached, lists.columns, "left_semi")
-        return places.select("document", "phrase_id", "start")
+        reached = lists.withColumn("position", near).distinct() if slop else lists
+        places = lists.selectExpr("document", "position AS origin", "xxhash64(term) AS path")
+        plans = plans.withColumn("path", F.expr("xxhash64(steps[0].term)"))
+        stepped = F.xxhash64("path", "gap", "term")
+        for turn in range(1, INTERSECTED_TERMS):
+            # A phrase with fewer words than there are turns repeats its first step.
+            step = F.coalesce(F.get("steps", turn), F.get("steps", 0))
+            plans = plans.withColumns({"gap": step["gap"], "term": step["term"]})
+            gaps, plans = plans.select("path", "gap"), plans.withColumn("path", stepped)
+            places = (
+                places.join(_lookup(gaps.distinct()), "path")
+                .withColumn("position", F.col("origin") + F.col("gap"))
+                .join(reached, ["document", "position"])
+                .select("document", "origin", stepped.alias("path"))
+                .join(_lookup(plans.select("path").distinct()), "path", "left_semi")
+            )
+        found = places.join(_lookup(plans.select("path", "phrase_id", "offset")), "path")
+        return found.selectExpr("document", "phrase_id", "origin - offset AS start")
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Every place of the stored ``phrase_id, words``: ``key, phrase_id, start, stop``.

@@ -1,11 +1,14 @@
 """Finding benchmark passages through the positional index. All items are made up."""
 
+import hashlib
+import random
+
 import pytest
 
 from genestrata.llm import phrase_index, queries, sql
 from genestrata.llm.decontamination import benchmark_matches, contamination, drop_contaminated
 from tests.llm import brute_force
-from tests.llm.corpora import corpus, in_order, prose, run_corpus_sql
+from tests.llm.corpora import corpus, in_order, prose, run_corpus_sql, table_rows
 from tests.support import assert_same_table, rows_of
 
 ITEM_SCHEMA = "item_id long, text string"
@@ -65,13 +68,38 @@ def test_a_stored_index_answers_exact_and_proximity_searches(spark, tmp_path):
     assert rows_of(near) == [*exact, (1, "7", 0, 5), (2, "7", 0, 5)]
 
 
+def test_a_search_opens_only_the_parts_that_hold_its_terms(spark, tmp_path):
+    docs = corpus(spark, [(1, f"{prose(1, 500)} alone")])
+    index = phrase_index.PhraseIndex.build(docs, str(tmp_path))
+    own = index.postings.where("position = 500").first().part
+    others = [file for file in tmp_path.rglob("*.parquet") if file.parent.name != f"part={own}"]
+    for file in others:
+        file.write_text("spoilt on purpose")
+    found = benchmark_matches(docs, corpus(spark, [(2, "Alone")], ITEM_SCHEMA), index=index)
+    assert len(others) > 20 and rows_of(found) == [(1, "2", 500, 501)]
+
+
+def test_megabytes_of_digits_against_items_of_digits(spark):
+    draw = random.Random(0)
+    items = [(n, " ".join(draw.choices("0123456789", k=30))) for n in range(200)]
+    docs = [(1, " ".join([*draw.choices("0123456789", k=1_000_000), items[7][1]]))]
+    found = contamination(corpus(spark, docs), corpus(spark, items, ITEM_SCHEMA))
+    assert rows_of(found) == brute_force.contamination(docs, items, 10)
+
+
 def test_empty_tables(spark):
     assert contamination(corpus(spark, []), corpus(spark, ITEMS, ITEM_SCHEMA)).count() == 0
     found = contamination(corpus(spark, [(1, "two words")]), corpus(spark, [], ITEM_SCHEMA))
     assert rows_of(found) == [(1, 2, 0, [])]
 
 
-def test_the_query_equals_its_sql(spark, data_dir):
+def test_the_query_equals_its_sql_and_brute_force(spark, data_dir):
     found = queries.benchmark_contamination(spark, data_dir).toArrow()
     assert_same_table(found, run_corpus_sql(sql.BENCHMARK_CONTAMINATION, data_dir))
     assert any(found["contaminated"].to_pylist())
+    docs = sorted(table_rows(data_dir, "documents", "doc_id", "text"))
+    items = table_rows(data_dir, "benchmark", "item_id", "text")
+    assert sorted(zip(*found.to_pydict().values())) == [
+        (*counts, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), counts[2] > 0)
+        for *counts, ids in brute_force.contamination(docs, items, 10)
+    ]
