@@ -1,8 +1,9 @@
 """A hierarchical k-means tree, searched best bin first for large inner products."""
 
 import heapq
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 
@@ -62,6 +63,25 @@ class KMeansTree:
             waiting += children
         return cls(*map(np.array, zip(*nodes)))
 
+    def grafted(self, subtrees: Mapping[int, "KMeansTree"]) -> "KMeansTree":
+        """This tree with the children of a subtree's root below each of some leaves."""
+        first_child, child_count = self.first_child.copy(), self.child_count.copy()
+        parts, size = [(self.centres, self.reaches, first_child, child_count)], len(self.centres)
+        for leaf, subtree in sorted(subtrees.items()):
+            moved = replace(subtree, first_child=subtree.first_child + size - 1)
+            first_child[leaf], child_count[leaf] = moved.first_child[0], moved.child_count[0]
+            parts.append([column[1:] for column in moved.columns()])
+            size += len(subtree.centres) - 1
+        return KMeansTree(*map(np.concatenate, zip(*parts)))
+
+    def columns(self) -> tuple[np.ndarray, ...]:
+        """The arrays that the tree is made of."""
+        return self.centres, self.reaches, self.first_child, self.child_count
+
+    @cached_property
+    def _is_leaf(self) -> list[bool]:
+        return (self.child_count == 0).tolist()
+
     def _children(self, node: int) -> slice:
         return slice(self.first_child[node], self.first_child[node] + self.child_count[node])
 
@@ -89,10 +109,10 @@ class KMeansTree:
 
     def best_bins(self, query: np.ndarray) -> Iterator[int]:
         """The leaves, most promising first. Branches not taken wait in a priority queue."""
-        length, queue = np.linalg.norm(query), [(0.0, 0)]
+        length, queue, is_leaf = np.linalg.norm(query), [(0.0, 0)], self._is_leaf
         while queue:
             _, node = heapq.heappop(queue)
-            if not self.child_count[node]:
+            if is_leaf[node]:
                 yield node
                 continue
             children = self._children(node)

@@ -1,14 +1,17 @@
 """Approximate nearest neighbours by inner product, with a recall that is measured and not guessed.
 
-A ``KMeansTree`` is fitted to a sample and every vector is filed under a leaf. Leaves are laid end
-to end and cut into *shards* of equal size, so a crowded leaf spans several. Some queries are
-first answered by brute force, and the number of leaves that a query visits is widened until it
-finds enough of their true neighbours. All queries then go to the shards of their best leaves.
+The top of a ``KMeansTree`` is fitted to a sample. Tasks grow subtrees below the leaves that the
+whole table fills too much, and every vector is filed under a leaf. Leaves are laid end to end and
+cut into *shards* of equal size. Some queries are first answered by brute force, and the number of
+leaves that a query visits is widened until it finds enough of their true neighbours. All queries
+then go to the shards of their best leaves.
 """
 
 import math
+import pickle
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice, product
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,8 @@ from genestrata.operators.selection import top_per_group
 
 _WIDENING = 1.1
 _QUERIES_PER_STEP = 512
+_VISITS_PER_BLOCK = 2**18
+_FILED = "vec_id long, embedding array<double>, leaf int"
 _RESULT = "query_id long, rank int, vec_id long, score double, calibrated_recall double"
 
 
@@ -34,8 +39,10 @@ class Search:
 
     Attributes:
         recall: The share of true neighbours to find, measured on ``calibration_queries``.
-        sample_size: The vectors that the tree is fitted to, and so a bound on its size.
-        branching, leaf_size: A node's most children, and a leaf's most vectors of the sample.
+        sample_size: The vectors that the top of the tree is fitted to.
+        branching, leaf_size: A node's most children, and about the most vectors of a leaf.
+        tree_bytes: About the largest tree, since every task gets it. The default holds leaves of
+            the usual size for 3 million vectors of 64 components; beyond it, leaves grow.
         shard_rows, tile_queries: About how many vectors and queries meet in memory at a time.
     """
 
@@ -44,6 +51,7 @@ class Search:
     sample_size: int = 2**16
     branching: int = 16
     leaf_size: int = 48
+    tree_bytes: int = 2**27
     shard_rows: int = 4096
     tile_queries: int = 4096
     seed: int = 0
@@ -70,13 +78,11 @@ class _Layout:
         """A query's best ``visits`` leaves or all, and more if those hold under ``min_rows``."""
         if visits is None:
             return np.flatnonzero(self.sizes)
-        leaves, held = [], 0
-        for leaf in self.tree.best_bins(query):
-            if len(leaves) >= visits and held >= min_rows:
-                break
-            leaves.append(leaf)
-            held += self.sizes[leaf]
-        return np.array(leaves)[self.sizes[leaves] > 0]
+        bins = self.tree.best_bins(query)
+        leaves = list(islice(bins, visits))
+        while self.sizes[leaves].sum() < min_rows and (more := list(islice(bins, 1))):
+            leaves += more
+        return np.compress(self.sizes[leaves] > 0, leaves)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -88,12 +94,29 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """The first ``width`` components of each vector."""
     lengths = pc.list_value_length(embeddings).to_numpy()
+    if lengths.max(initial=0) > width:
+        embeddings = pc.list_slice(embeddings, 0, width)
     matrix = np.zeros((len(lengths), width))
     matrix[np.arange(width) < lengths[:, None]] = pc.list_flatten(embeddings).to_numpy()
     return matrix
 
 
+def _tails(embeddings: pa.ChunkedArray, width: int) -> dict[int, np.ndarray]:
+    """By row, the components that the ``_matrix`` leaves out."""
+    wide = np.flatnonzero(pc.list_value_length(embeddings).to_numpy() > width)
+    return {row: embeddings[row].values.to_numpy()[width:] for row in wide}
+
+
+def _usual_width(vectors: DataFrame, size: dict) -> int:
+    """The greatest length up to twice the mean, so that padding never outweighs the data."""
+    if size["width"] <= 2 * size["mean_width"]:
+        return size["width"]
+    length = F.size("embedding")
+    return vectors.where(length <= 2 * size["mean_width"]).agg(F.max(length)).first()[0]
+
+
 def _sample(vectors: DataFrame, size: int, total: int, seed: int) -> DataFrame:
     """Up to ``size`` of ``total`` vectors, thinned out first so that tasks pass on few."""
     lot = F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(total))
@@ -105,29 +128,71 @@ def _file(batch: pa.RecordBatch, tree: Broadcast) -> pa.RecordBatch:
     return batch.append_column("leaf", pa.array(tree.value.leaf_of(vectors)))
 
 
+def _filed(vectors: DataFrame, tree: KMeansTree) -> DataFrame:
+    file = partial(_file, tree=vectors.sparkSession.sparkContext.broadcast(tree))
+    return materialize(tasks.map_batches(vectors, file, _FILED))
+
+
+def _grow(members: pa.Table, width: int, search: Search) -> pa.Table:
+    points = _matrix(members.sort_by("vec_id")["embedding"], width)
+    tree = KMeansTree.fit(points, search.branching, search.leaf_size, search.seed)
+    return pa.table({"leaf": members["group"][:1], "tree": [pickle.dumps(tree)]})
+
+
+def _subtrees(filed: DataFrame, count: int, width: int, search: Search) -> dict[int, KMeansTree]:
+    """A subtree for each crowded leaf, fitted to as many of its vectors as can be afforded."""
+    # A node has its centre and three more numbers, and a full leaf's vectors make up to four nodes.
+    affordable = search.tree_bytes / (8 * width + 24) * search.leaf_size / 4
+    lot = F.pmod(F.xxhash64(F.lit(search.seed), "vec_id"), F.lit(count))
+    drawn = filed.where(lot < affordable).withColumnRenamed("leaf", "group")
+    crowded, seen = materialize_measured(
+        drawn.groupBy("group").count().where(F.col("count") > 2 * search.leaf_size),
+        leaves=F.count("*"),
+    )
+    if not seen["leaves"]:
+        return {}
+    members, grow = drawn.join(crowded, "group"), partial(_grow, width=width, search=search)
+    grown = tasks.map_groups(members, seen["leaves"], grow, "leaf int, tree binary")
+    return {leaf: pickle.loads(tree) for leaf, tree in grown.collect()}
+
+
 def _shard(batch: pa.RecordBatch, layout: Broadcast) -> pa.RecordBatch:
     leaf, layout = batch["leaf"].to_numpy(), layout.value
     place = layout.starts[leaf] + batch["lot"].to_numpy() % layout.sizes[leaf]
     return batch.drop_columns("lot").append_column("shard", pa.array(place // layout.shard_rows))
 
 
+def _calls(queries: pa.RecordBatch, layout: _Layout, visits: int | None, k: int) -> tasks.Batches:
+    vectors = _matrix(queries["embedding"], layout.tree.centres.shape[1])
+    visited = [layout.visited(query, visits, k + 1) for query in vectors]
+    leaves, row = np.concatenate(visited), np.arange(len(visited)).repeat(list(map(len, visited)))
+    first = layout.starts[leaves] // layout.shard_rows
+    spanned = (layout.starts[leaves] + layout.sizes[leaves] - 1) // layout.shard_rows - first + 1
+    call = tasks.ranges(first, spanned) * len(visited) + row.repeat(spanned)
+    calls = pa.table(tasks.bundle(call, leaves=leaves.repeat(spanned).astype(np.int32)))
+    for some in calls.to_batches(layout.shard_rows):
+        shard, row = np.divmod(some["group"].to_numpy(), len(visited))
+        columns = [*queries.take(row).columns, shard, some["leaves"]]
+        yield pa.record_batch(columns, [*queries.column_names, "shard", "leaves"])
+
+
 def _route(batches: tasks.Batches, layout: Broadcast, visits: int | None, k: int) -> tasks.Batches:
     """One row for each query and each shard that holds some of the ``leaves`` that it visits."""
-    layout = layout.value
+    block = max(1, _VISITS_PER_BLOCK // (visits or len(layout.value.sizes)))
     for batch in batches:
-        routed = []
-        for row, query in enumerate(_matrix(batch["embedding"], layout.tree.centres.shape[1])):
-            leaves = layout.visited(query, visits, k + 1)
-            first = layout.starts[leaves] // layout.shard_rows
-            last = (layout.starts[leaves] + layout.sizes[leaves] - 1) // layout.shard_rows
-            leaves = np.repeat(leaves, last - first + 1).astype(np.int32)
-            calls = tasks.bundle(tasks.ranges(first, last - first + 1), leaves=leaves)
-            copies = batch.take(np.full(calls.num_rows, row))
-            names = [*batch.column_names, "shard", "leaves"]
-            routed.append(pa.record_batch([*copies.columns, *calls.columns], names))
-            if row + 1 == batch.num_rows or len(routed) * calls.num_rows >= 4096:
-                yield pa.concat_batches(routed)
-                routed = []
+        for first in range(0, batch.num_rows, block):
+            yield from _calls(batch.slice(first, block), layout.value, visits, k)
+
+
+def _turns(batch: pa.RecordBatch, layout: Broadcast) -> pa.RecordBatch:
+    """At which of its visits each query comes to each of its ``leaves``."""
+    tree, turns = layout.value.tree, []
+    queries = _matrix(batch["embedding"], tree.centres.shape[1])
+    for query, leaves in zip(queries, batch["leaves"].to_pylist()):
+        wanted = set(leaves)
+        met = ((leaf, turn) for turn, leaf in enumerate(tree.best_bins(query), 1) if leaf in wanted)
+        turns += map(dict(islice(met, len(wanted))).get, leaves)
+    return pa.record_batch({"turn": pa.array(turns, pa.int64())})
 
 
 def _best_in_shard(calls: pa.Table, shard: pa.Table, width: int, k: int) -> pa.Table:
@@ -143,6 +208,11 @@ def _best_in_shard(calls: pa.Table, shard: pa.Table, width: int, k: int) -> pa.T
         held, visiting = slice(*leaf_of.searchsorted([leaf, leaf + 1])), visiting.values.to_numpy()
         is_own = query_ids[visiting, None] == vec_ids[held]
         scores[visiting, held] = np.where(is_own, -np.inf, queries[visiting] @ vectors[held].T)
+    beyond = np.zeros(scores.shape)
+    wide = (_tails(side["embedding"], width).items() for side in (calls, shard))
+    for (row, asked), (column, held) in product(*wide):
+        beyond[row, column] = math.fsum(asked[: len(held)] * held[: len(asked)])
+        scores[row, column] += beyond[row, column]
 
     # Matrix products round by position. Whatever they place near the k-th best is summed again,
     # term by term, so that a score depends on nothing but its two vectors and ties are true ties.
@@ -150,7 +220,7 @@ def _best_in_shard(calls: pa.Table, shard: pa.Table, width: int, k: int) -> pa.T
     slack = 4 * width * np.finfo(float).eps * longest * np.linalg.norm(queries, axis=1)
     bar = np.partition(scores, -k, axis=1)[:, -k] - slack
     query, vector = np.nonzero((scores >= bar[:, None]) & (scores > -np.inf))
-    exact = np.zeros(len(query))
+    exact = beyond[query, vector]
     for axis in range(width):
         exact += queries[query, axis] * vectors[vector, axis]
     order = np.lexsort((vec_ids[vector], -exact, query))
@@ -173,12 +243,13 @@ class _Index:
         sample = _sample(vectors, search.sample_size, count, search.seed).toArrow()
         points = _matrix(sample["embedding"], width)
         tree = KMeansTree.fit(points, search.branching, search.leaf_size, search.seed)
-        schema = "vec_id long, embedding array<double>, leaf int"
-        file = partial(_file, tree=context.broadcast(tree))
-        filed = materialize(tasks.map_batches(vectors, file, schema))
+        filed = _filed(vectors, tree)
+        if subtrees := _subtrees(filed, count, width, search):
+            tree = tree.grafted(subtrees)
+            filed = _filed(vectors, tree)
         layout = context.broadcast(_Layout.of(tree, filed, search.shard_rows))
         drawn = filed.withColumn("lot", F.xxhash64("vec_id"))
-        sharded = tasks.map_batches(drawn, partial(_shard, layout=layout), f"{schema}, shard long")
+        sharded = tasks.map_batches(drawn, partial(_shard, layout=layout), f"{_FILED}, shard long")
         return cls(sharded, layout, search)
 
     def answer(self, queries: DataFrame, visits: int | None, k: int) -> DataFrame:
@@ -208,15 +279,11 @@ class _Index:
 
     def calibrate(self, queries: DataFrame, k: int) -> tuple[int, float]:
         """Widen the visits until these few queries reach the recall; give both figures."""
-        tree = self.layout.value.tree
         truth = self.answer(queries, None, k).groupBy(F.col("query_id").alias("vec_id"))
-        truth = queries.join(truth.agg(F.collect_list("leaf").alias("leaves")), "vec_id").toArrow()
-        needed = []
-        vectors = _matrix(truth["embedding"], tree.centres.shape[1])
-        for query, leaves in zip(vectors, truth["leaves"].to_pylist()):
-            turn = {leaf: visit for visit, leaf in enumerate(tree.best_bins(query), 1)}
-            needed += [turn[leaf] for leaf in leaves]
-        visits, needed = 1, np.array(needed or [1])
+        truth = queries.join(truth.agg(F.collect_list("leaf").alias("leaves")), "vec_id")
+        truth = truth.repartition(task_count(queries.sparkSession), "vec_id")
+        turns = tasks.map_batches(truth, partial(_turns, layout=self.layout), "turn long")
+        visits, needed = 1, np.array(turns.toArrow()["turn"].to_pylist() or [1])
         while (recall := float(np.mean(needed <= visits))) < self.search.recall:
             visits = math.ceil(visits * _WIDENING)
         return visits, recall
@@ -233,14 +300,16 @@ def nearest_neighbors(
 
     Rows with a null id, and vectors that are null, empty, zero or hold a null or non-finite
     component take no part. Of rows that share an id, the least vector stands for all. Shorter
-    vectors are padded with zeros. Other columns are ignored; an empty table gives no rows.
+    vectors count as padded with zeros, and a very long one costs only its own size. Other columns
+    are ignored; an empty table gives no rows.
     """
     if k < 1 or not 0 < search.recall <= 1:
         raise ValueError("k must be positive, and the recall above 0 and at most 1")
     spark = vectors.sparkSession
 
     def measured(table: DataFrame) -> tuple[DataFrame, dict]:
-        return materialize_measured(table, rows=F.count("*"), width=F.max(F.size("embedding")))
+        widths = {"width": F.max(F.size("embedding")), "mean_width": F.avg(F.size("embedding"))}
+        return materialize_measured(table, rows=F.count("*"), **widths)
 
     def find() -> DataFrame:
         # Equal vectors tie, so only their first k + 1 ids can be any query's answer.
@@ -248,7 +317,7 @@ def nearest_neighbors(
         (held, size), (asked, demand) = measured(distinct.drop("copy")), measured(_usable(queries))
         if not size["rows"] or not demand["rows"]:
             return spark.createDataFrame([], _RESULT)
-        index = _Index.build(held, size["rows"], max(size["width"], demand["width"]), search)
+        index = _Index.build(held, size["rows"], _usual_width(held, size), search)
         trial = _sample(asked, search.calibration_queries, demand["rows"], search.seed + 1)
         visits, recall = index.calibrate(materialize(trial), k)
         found = index.answer(asked.repartition(task_count(spark), "vec_id"), visits, k)

@@ -1,14 +1,16 @@
 """Nearest neighbours by inner product."""
 
 import math
+import tracemalloc
+from dataclasses import replace
 
 import numpy as np
 
-from genestrata.llm import queries
+from genestrata.llm import queries, vector_search
 from genestrata.llm.kmeans_tree import KMeansTree
 from genestrata.llm.vector_search import Search, nearest_neighbors
 from tests.llm.corpora import corpus, table_rows
-from tests.support import data_folder, rows_of
+from tests.support import data_folder, frame, rows_of
 
 SCHEMA = "vec_id long, embedding array<double>"
 COLUMNS = "query_id", "rank", "vec_id", "score"
@@ -64,6 +66,32 @@ def test_recall_holds_beyond_the_samples_when_a_third_of_the_vectors_are_equal(s
     assert _recall(rows_of(found, *COLUMNS), _exact(rows, 5, 10)) >= 0.9
 
 
+def test_leaves_stay_small_far_beyond_the_sample_and_the_tree_within_its_bytes(spark):
+    rows = list(enumerate(_clustered(20_000).tolist()))
+    vectors = frame(spark, rows, SCHEMA)
+    search = Search(calibration_queries=100, sample_size=1000, leaf_size=20)
+    layout = vector_search._Index.build(vectors, len(rows), 16, search).layout.value
+    assert layout.sizes.sum() == len(rows) and layout.sizes.max() <= 2 * search.leaf_size
+    found = nearest_neighbors(vectors, vectors.where("vec_id % 100 = 0"), 10, search)
+    assert _recall(rows_of(found, *COLUMNS), _exact(rows, 100, 10)) >= 0.9
+
+    small = replace(search, tree_bytes=80_000)
+    tree = vector_search._Index.build(vectors, len(rows), 16, small).layout.value.tree
+    assert small.tree_bytes / 3 < sum(part.nbytes for part in tree.columns()) < small.tree_bytes
+
+
+def test_a_few_very_wide_vectors_widen_no_other_and_are_scored_whole(spark):
+    rows = list(enumerate(_clustered(2000).tolist()))
+    rows[:2] = [(0, [1.0] * 5000), (1, [0.0] * 16 + [2.0] * 20_000)]
+    vectors = corpus(spark, rows, SCHEMA)
+    tracemalloc.start()
+    found = nearest_neighbors(vectors, vectors.where("vec_id = 0"), 1, Search(recall=1))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert rows_of(found, *COLUMNS) == [(0, 1, 1, 2.0 * (5000 - 16))]
+    assert peak_bytes < 20 * 2**20
+
+
 def test_no_rows_and_no_candidates(spark):
     for rows in ([], [(0, [1.0])]):
         vectors = corpus(spark, rows, SCHEMA)
