@@ -1,5 +1,6 @@
 """Turning batches of texts into token ids, with a tokenizer of the ``tokenizers`` library."""
 
+import json
 import os
 import re
 from functools import cached_property
@@ -15,7 +16,22 @@ _WORDS_PER_STEP = 512
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _MARKS = ".,;:!?"
 _PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([{_MARKS}]?)")
-_PROBE = " Don't\tstop:\n\n1,5 naïve\x0b\u0301ΟΔΟΣ\x0c 's\r\n漢字  -- end. "
+
+# The steps, as tokenizer files declare them, that are known never to look past white space.
+_WORDWISE_NORMALIZERS = (
+    *({"type": name} for name in ("NFC", "NFD", "Lowercase")),
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
+_WORD_SPLITTERS = (
+    {"type": "Whitespace"},
+    {"type": "WhitespaceSplit"},
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+)
 
 
 def _id_lists(lengths: np.ndarray, ids: np.ndarray) -> pa.ListArray:
@@ -36,11 +52,23 @@ def _added_tokens(tokenizer: Tokenizer) -> list[str]:
     return [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
 
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    if tokenizer.pre_tokenizer is None or re.search(r"\s", "".join(_added_tokens(tokenizer))):
-        return False
-    in_turn = [piece for word in _PROBE.split() for piece in _pieces(tokenizer, word)]
-    return in_turn == _pieces(tokenizer, _PROBE)
+def _steps(declared: dict | None) -> list[dict]:
+    if declared and declared["type"] == "Sequence":
+        members = declared.get("normalizers") or declared.get("pretokenizers") or ()
+        return [step for member in members for step in _steps(member)]
+    return [declared] if declared else []
+
+
+def _works_by_word(declared: dict) -> bool:
+    """Whether a tokenizer's definition shows that it drops white space and treats words apart."""
+    splitter, *later = _steps(declared.get("pre_tokenizer")) or [None]
+    return (
+        all(step in _WORDWISE_NORMALIZERS for step in _steps(declared.get("normalizer")))
+        and splitter in _WORD_SPLITTERS
+        and all(step["type"] == "ByteLevel" for step in later)
+        and not any(re.search(r"\s", added["content"]) for added in declared["added_tokens"])
+        and not declared["model"].get("dropout")
+    )
 
 
 def _spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
@@ -57,7 +85,7 @@ def _spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
 class TextEncoder:
     """Encodes texts without special tokens, and ends each with ``end_id``.
 
-    If a probe shows that the tokenizer drops white space, a text's ids are those of its words in
+    If the tokenizer is made only of steps that work by word, a text's ids are those of its words in
     turn. Each distinct word is then encoded once and remembered, which is many times faster.
     Broadcast the encoder, and each worker keeps a bounded number of words from task to task.
     """
@@ -66,7 +94,7 @@ class TextEncoder:
         self._definition, self._end_id = definition, end_id
         tokenizer = self._load()
         self.id_count = max(*tokenizer.get_vocab().values(), end_id) + 1
-        self.by_word = _drops_white_space(tokenizer)
+        self.by_word = _works_by_word(json.loads(tokenizer.to_str()))
         self._spelling = _spelling(tokenizer) if self.by_word else None
         self._id_type = np.dtype(np.uint16 if self.id_count <= 2**16 else np.uint32)
         self._words, self._word_ids = pa.array([], pa.string()), self._lists([])

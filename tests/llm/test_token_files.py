@@ -1,6 +1,7 @@
 """Tokenizing, Huffman coding and token files."""
 
 import heapq
+import json
 import zlib
 from itertools import accumulate, product
 from pathlib import Path
@@ -94,6 +95,15 @@ def test_remembering_words_changes_no_id(monkeypatch):
     check()
 
 
+def test_a_tokenizer_that_joins_some_words_gets_whole_texts():
+    declared = json.loads(Path(tokenizer_path(BY_WORDS)).read_text(encoding="utf-8"))
+    joining = {"type": "Replace", "pattern": {"String": "new york"}, "content": "ny"}
+    declared["normalizer"]["normalizers"].append(joining)
+    encoder = tokenizing.TextEncoder(json.dumps(declared), 1)
+    joined, short = encoder.encode(pa.array(["in New York", "in ny"])).to_pylist()
+    assert not encoder.by_word and joined == short
+
+
 def test_a_loose_limit_gives_a_huffman_code():
     counts = np.random.default_rng(0).zipf(1.5, 500) % 1000
     weights, least = sorted(counts[counts > 0].tolist()), 0
