@@ -17,8 +17,8 @@ from genestrata.llm import (
 from genestrata.llm.clustering import Centroids, Clustering
 from genestrata.llm.language import LanguageModel
 from genestrata.llm.quality import QualityModel
-from genestrata.llm.substring_dedup import remove_repeated_words
-from genestrata.llm.suffix_array_dedup import remove_repeated_bytes
+from genestrata.llm.substring_dedup import maximal_repeats, remove_repeated_words
+from genestrata.llm.suffix_array_dedup import remove_repeated_bytes, repeat_groups
 from genestrata.llm.tables import read_table
 from genestrata.llm.whitening import Whitening
 from genestrata.operators.scratch import materialize, scratch_folder
@@ -95,6 +95,11 @@ def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def repeated_word_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each run of at least 13 words that repeats, with its count and its first document."""
+    return maximal_repeats(read_table(spark, sf_dir, "documents"), min_words=13)
+
+
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's fingerprint, and the first document of its group of near duplicates."""
     docs = read_table(spark, sf_dir, "documents")
@@ -108,6 +113,12 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mixing.mix_sources(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHT_CYCLE), MIX)
 
 
+def source_mix_schedule(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """That mix in training order: which words of which document fill each slot."""
+    docs = read_table(spark, sf_dir, "documents")
+    return mixing.mix_schedule(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHT_CYCLE), MIX)
+
+
 def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive the pages, make the archives seekable, and report each record read by the index."""
     pages = read_table(spark, sf_dir, "pages")
@@ -134,6 +145,11 @@ def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def repeated_byte_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every occurrence of every maximal repeat of at least 400 bytes."""
+    return repeat_groups(read_table(spark, sf_dir, "documents"), min_bytes=400)
+
+
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each document lies in the corpus's token files, with a checksum of its ids."""
     return token_report(read_table(spark, sf_dir, "documents"))
@@ -173,6 +189,12 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def benchmark_near_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where documents hold 10 words of a benchmark item, each at most one word from its place."""
+    docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.benchmark_matches(docs, benchmark, BENCHMARK_WINDOW_WORDS, slop=1)
+
+
 def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language, and whether the document was held out of the model."""
     docs = read_table(spark, sf_dir, "documents")
