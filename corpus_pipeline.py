@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from genestrata import build_session, filesystem
-from genestrata.llm import decontamination, mixing, queries, simhash, stages
+from genestrata.llm import decontamination, mixing, queries, simhash, stages, token_files
 from genestrata.llm.tables import read_table, table_path
 from genestrata.llm.tasks import run_job
 from genestrata.operators.scratch import scratch_folder
@@ -67,10 +67,16 @@ def write_tokens(
 ) -> DataFrame:
     """Write the token files, and report ``doc_id, start, n_tokens, ids_crc32`` from them.
 
+    The files hold the documents by id. The order in which to train on them, which keeps the mix's
+    weights in every stretch, is stored beside them for ``token_files.read_order``.
+
     A null or empty text is just the end id. Rows that share an id are all written, ordered by a
     hash of their text, and null ids come last.
     """
-    return queries.token_report(docs, folder)
+    folder = folder or scratch_folder(spark, TOKENS)
+    report = run_job(spark, partial(queries.token_report, docs, folder))
+    token_files.write_order(mixing.training_order(docs, queries.MIX), report, folder)
+    return report
 
 
 STAGES = [
@@ -89,7 +95,7 @@ def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> Da
     """
     docs = read_table(spark, sf_dir, "documents")
     *filters, last = (stage for _, stage in STAGES)
-    last = partial(last, folder=token_folder or scratch_folder(spark, "tokens"))
+    last = partial(last, folder=token_folder or scratch_folder(spark, TOKENS))
     for stage in (*filters, last):
         docs = run_job(spark, partial(stage, spark, docs, sf_dir))
     return docs
