@@ -4,7 +4,7 @@ from collections import Counter
 
 import corpus_pipeline
 from genestrata.llm.files import LISTING, read_listing
-from genestrata.llm.token_files import read_token_files
+from genestrata.llm.token_files import ORDER, read_order, read_token_files
 from tests.llm import brute_force
 from tests.llm.corpora import corpus, prose, table_rows
 from tests.support import data_folder, frame, rows_of
@@ -44,9 +44,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, monkeypatch, data_di
     assert 1 < max(copies.values()) <= 3
     assert Counter(row.doc_id for row in report) == copies
 
-    paths = [(str(path),) for path in tmp_path.iterdir() if path.name != LISTING]
+    paths = [(str(path),) for path in tmp_path.iterdir() if path.name not in (LISTING, ORDER)]
     for files in (frame(spark, paths, "path string"), read_listing(spark, str(tmp_path))):
         assert read_token_files(files).count() == len(mixed)
+    order = rows_of(read_order(spark, str(tmp_path)))
+    assert [row[0] for row in order] == list(range(len(mixed)))
+    assert sorted(row[1:] for row in order) == sorted(row[:3] for row in report)
+    assert sum(a[1] == b[1] for a, b in zip(order, order[1:])) < len(order) / 50
 
 
 def test_the_command_keeps_every_stage_for_a_second_run(spark, tmp_path, capsys):

@@ -1,11 +1,15 @@
 """The quality classifier and its boosted trees."""
 
+import zlib
+
 import numpy as np
+import pytest
 
 from genestrata.llm import queries
 from genestrata.llm.boosting import Boosting, Forest
 from genestrata.llm.quality import STATISTICS, QualityModel, statistics
-from tests.llm.corpora import corpus, in_order, prose, table_rows
+from tests.llm import brute_force
+from tests.llm.corpora import corpus, in_order, prose, table_rows, write_table
 from tests.support import rows_of
 
 LABELS = "doc_id long, quality int"
@@ -47,6 +51,30 @@ def test_the_query_is_right_on_held_out_labels(spark, data_dir):
         assert np.mean([row.predicted == label for row in tested]) >= 0.9
 
 
+def test_the_query_equals_plain_boosting_whatever_held_out_rows_claim(spark, tmp_path):
+    texts = [prose(n, 30 + 7 * n, 50 + n) if n % 2 else _junk(n) for n in range(24)]
+    # Many votes give each text a mean label of its own, so that no two splits tie.
+    votes = [[1] * (3 + n * n % 41) + [0] * (53 - 2 * n) for n in range(24)]
+    draw = np.random.default_rng(0)
+    offers = [draw.permutation(len(STATISTICS))[:12].tolist() for _ in range(Boosting().trees)]
+    examples = statistics([text.encode() for text in texts]).tolist()
+    expected = brute_force.boosted_scores(examples, list(map(np.mean, votes)), offers)
+
+    # Every text is there once more under an id that is held out, with a label of its own.
+    is_held_out = {n: zlib.crc32(str(n).encode()) % 3 == 1 for n in range(200)}
+    by_fold = sorted(is_held_out, key=is_held_out.get)
+    ids = by_fold[:24] + by_fold[-24:]
+    claims = [*votes, *([n % 2] for n in range(24))]
+    docs = zip(ids, 2 * texts, map(str, ids), map(str, ids))
+    labels = [(doc_id, vote) for doc_id, own in zip(ids, claims) for vote in own]
+    write_table(tmp_path, "documents", docs, "doc_id", "text", "lang", "source")
+    folder = write_table(tmp_path, "labels", labels, "doc_id", "quality")
+    assert rows_of(queries.quality_scores(spark, folder)) == [
+        (doc_id, is_held_out[doc_id], pytest.approx(score, abs=1e-9), int(score >= 0.5))
+        for doc_id, score in sorted(zip(ids, 2 * expected))
+    ]
+
+
 def test_statistics_of_a_small_text():
     found = dict(zip(STATISTICS, statistics([b"Go go go.\nno no\n\nno no"])[0], strict=True))
     assert (found["bytes"], found["words"], found["longest_word"]) == (22, 7, 3)

@@ -10,7 +10,7 @@ from genestrata.llm import anchors, queries, sql, substring_dedup
 from genestrata.llm.substring_dedup import maximal_repeats, remove_repeated_words
 from genestrata.llm.suffix_tree import PrefixPlan, Subtree
 from tests.llm import brute_force
-from tests.llm.corpora import corpus, in_order, prose, run_corpus_sql
+from tests.llm.corpora import corpus, in_order, prose, run_corpus_sql, table_rows
 from tests.support import assert_same_table, rows_of
 
 PASSAGE, LONG = prose(1, 60), prose(2, 40_000)
@@ -66,10 +66,15 @@ def test_no_rows(spark):
     assert remove_repeated_words(corpus(spark, [])).count() == 0
 
 
-def test_the_query_equals_its_sql(spark, data_dir):
+def test_the_query_equals_its_sql_and_brute_force(spark, data_dir):
     found = queries.substring_dedup(spark, data_dir).toArrow()
     assert_same_table(found, run_corpus_sql(sql.WORDS_KEPT_AFTER_SUBSTRING_DEDUP, data_dir))
     assert hashlib.sha256(b"").hexdigest() in found["kept_sha256"].to_pylist()
+    docs = sorted(table_rows(data_dir, "documents", "doc_id", "text"))
+    assert sorted(zip(*found.to_pydict().values())) == [
+        (*counts, hashlib.sha256(kept.encode()).hexdigest())
+        for *counts, kept in brute_force.without_earlier_words(docs, 13)
+    ]
 
 
 def test_a_subtree_forks_where_neighbouring_suffixes_differ():
