@@ -5,7 +5,7 @@ from genestrata.session import build_session, prepare
 from genestrata.settings import Settings
 from genestrata.sources.files import WithLake
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 __all__ = [
     "EmptyResultError",
     "MissingColumnsError",
