@@ -9,6 +9,7 @@ import uuid
 
 import pyarrow as pa
 import xxhash
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from genestrata.filesystem import arrow_location
@@ -38,6 +39,12 @@ def open_file(uri: str) -> pa.NativeFile:
     return store.open_input_file(path)
 
 
+def map_file(uri: str) -> pa.NativeFile:
+    """``open_file``, but where the store allows it, a machine's workers share what they read."""
+    store, path = arrow_location(uri)
+    return pa.memory_map(path) if isinstance(store, fs.LocalFileSystem) else open_file(uri)
+
+
 class PendingFile:
     """A file that stays hidden in ``folder`` until it is complete and published."""
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from genestrata import filesystem
 from genestrata.llm import rows, tasks
-from genestrata.llm.files import PendingFile, open_file
+from genestrata.llm.files import PendingFile, map_file
 from genestrata.llm.suffix_automaton import CrossParser
 from genestrata.operators.partitioning import task_count
 from genestrata.operators.scratch import materialize, scratch_folder
@@ -96,10 +96,18 @@ def _learn(batches: tasks.Batches, folder: str) -> tasks.Batches:
         yield pa.record_batch({"lang": list(samples), "size": sizes, "path": paths})
 
 
+def _next_array(file: pa.NativeFile) -> np.ndarray:
+    """``np.load`` without a copy."""
+    np.lib.format.read_magic(file)
+    shape, _, kind = np.lib.format.read_array_header_1_0(file)
+    values = np.frombuffer(file.read_buffer(math.prod(shape) * kind.itemsize), kind)
+    return np.require(values, requirements="A").reshape(shape)
+
+
 @lru_cache(_FILES_IN_MEMORY)
 def _parser(path: str) -> CrossParser:
-    with open_file(path) as file:
-        return CrossParser(*(np.lib.format.read_array(file) for _ in CrossParser._fields))
+    with map_file(path) as file:
+        return CrossParser(*(_next_array(file) for _ in CrossParser._fields))
 
 
 @dataclass(frozen=True)
