@@ -64,7 +64,8 @@ def _hashed_words(bodies: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def _passage_bounds(found: np.ndarray) -> Iterator[tuple[int, int, int]]:
     """Runs of windows that may repeat, cut by their content so that copies are cut alike."""
-    owner, start, stop = found["owner"], found["start"], found["stop"]
+    owner, start = found["owner"], found["start"]
+    stop = start + found["count"] * (found["stop"] - start)
     begins = (found["fingerprint"] >> 40) % _ANCHORS_PER_PASSAGE == 0
     begins[1:] |= (start[1:] != stop[:-1]) | (owner[1:] != owner[:-1])
     begins[0] = True
@@ -277,7 +278,7 @@ def _find_repeats(docs: DataFrame, min_words: int, group_suffixes: int) -> DataF
     """``key, start, stop, copies, first_doc`` of the maximal repeats in ``rows.documents``."""
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
-    rule = anchors.AnchorRule(_hashed_words, min_words, gram=max(1, min_words // 2))
+    rule = anchors.AnchorRule(_hashed_words, min_words, max(1, min_words // 2), folds_periods=True)
     corpus_bytes = anchors.text_bytes(docs)
     placed = tasks.map_batches(
         anchors.with_recurring_anchors(docs, rule, corpus_bytes),

@@ -31,6 +31,8 @@ ODD = [
     (13, " \n"),
     (14, LONG),
     (15, f"start {LONG[5000:]} end"),
+    (16, "do re mi " * 4 + "do fa"),
+    (17, "so " * 3000 + "do re mi " * 1500 + "do fa " + "la " * 2000),
     (2**63 - 1, PASSAGE.upper()),
 ]
 
