@@ -23,6 +23,7 @@ from genestrata.session import RUNTIME_DEFAULTS, configured
 Batches = Iterator[pa.RecordBatch]
 RECORD_BUNDLES = "group long, records binary"
 
+_GROUPS_PER_TASK = 8
 _JOB_SETTINGS = RUNTIME_DEFAULTS | {
     # Once a step's result is stored, nothing can need its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -87,7 +88,9 @@ def map_groups(
 ) -> DataFrame:
     """Apply ``work`` to the rows of each ``group``, whose size the caller has bounded."""
     ship_library(rows.sparkSession)
-    dealt = rows.repartition(min(group_count, task_count(rows.sparkSession)), "group")
+    # A task sorts all that it reads, so it gets only a few groups however large the input is.
+    wanted = max(task_count(rows.sparkSession), group_count // _GROUPS_PER_TASK)
+    dealt = rows.repartition(min(group_count, wanted), "group")
     return dealt.groupBy("group").applyInArrow(lambda table: work(table), schema)
 
 

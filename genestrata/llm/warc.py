@@ -8,7 +8,6 @@ Each step returns the listing of the files that it wrote. Later applications get
 ``files.read_listing``.
 """
 
-import gzip
 import io
 import json
 import posixpath
