@@ -7,6 +7,7 @@ any is opened, and an anti-join tells which are missing or have changed.
 
 import os
 from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import batched
@@ -30,16 +31,12 @@ Batches = Iterator[pa.RecordBatch]
 
 CHANGES = ("new", "changed", "unchanged", "gone")
 
-_NAMES_PER_BATCH = 8192
+_FILES_PER_BATCH = 8192
+_LISTED = pa.schema(
+    {"file_name": pa.string(), "size": pa.int64(), "landed_at": pa.timestamp("us", "UTC")}
+)
 _FILES = pa.schema(
-    {
-        "file_no": pa.int64(),
-        "file_name": pa.string(),
-        "path": pa.string(),
-        "first_line": pa.int64(),
-        "size": pa.int64(),
-        "landed_at": pa.timestamp("us", "UTC"),
-    }
+    [*_LISTED, ("file_no", pa.int64()), ("path", pa.string()), ("first_line", pa.int64())]
 )
 
 runs_on_executors(arrow_location)
@@ -52,40 +49,45 @@ def require_folder(spark: SparkSession, folder: str) -> str:
     return str(folder)
 
 
+def _entries(store: fs.FileSystem, folder: str) -> Iterator[tuple[str, int | None, int | None]]:
+    """The name, size and time of all in ``folder``, where a folder has no size."""
+    if not isinstance(store, fs.LocalFileSystem):
+        for entry in store.get_file_info(fs.FileSelector(folder)):
+            yield entry.base_name, entry.size, entry.mtime_ns and entry.mtime_ns // 1000
+        return
+    # Unlike PyArrow, this does not hold the whole listing.
+    with os.scandir(folder.encode()) as entries:
+        for entry in entries:
+            with suppress(FileNotFoundError):
+                size = None if entry.is_dir() else entry.stat().st_size
+                yield entry.name.decode(errors="replace"), size, entry.stat().st_mtime_ns // 1000
+
+
 @runs_on_executors
-def _list_names(_start: Batches, folder: str) -> Batches:
-    """A folder can only be listed in one go, so nothing is asked about its files at this point."""
-    store, root = arrow_location(folder)
-    if isinstance(store, fs.LocalFileSystem):
-        names = (entry.name.decode(errors="replace") for entry in os.scandir(root.encode()))
-    else:
-        names = (entry.base_name for entry in store.get_file_info(fs.FileSelector(root)))
-    for some in batched(names, _NAMES_PER_BATCH):
-        yield pa.record_batch({"file_name": some})
+def _list_folder(_start: Batches, folder: str) -> Batches:
+    for entries in batched(_entries(*arrow_location(folder)), _FILES_PER_BATCH):
+        yield pa.record_batch(list(zip(*entries)), _LISTED)
 
 
-def _chunks(store: fs.FileSystem, folder: fs.FileInfo) -> Iterator[dict]:
-    for chunk in store.get_file_info(fs.FileSelector(folder.path)):
-        path, number = f"{folder.base_name}/{chunk.base_name}", chunk.base_name.partition(".")[0]
-        if not chunk.size or chunk.base_name.startswith((".", "_")):
-            continue
-        if not number.isdecimal():
-            raise ValueError(f"chunk not named by its first line: {path}")
-        yield dict(path=path, first_line=int(number), size=chunk.size, landed_at=chunk.mtime)
+def _chunks(store: fs.FileSystem, root: str, file_name: str) -> Iterator[dict]:
+    for name, size, landed_at in _entries(store, f"{root}/{file_name}"):
+        path, number = f"{file_name}/{name}", name.partition(".")[0]
+        if size and not name.startswith((".", "_")):
+            if not number.isdecimal():
+                raise ValueError(f"chunk not named by its first line: {path}")
+            yield {"path": path, "first_line": int(number), "size": size, "landed_at": landed_at}
 
 
-def _describe(batches: Batches, folder: str) -> Batches:
+def _list_chunks(batches: Batches, folder: str) -> Batches:
     store, root = arrow_location(folder)
-    for batch in batches:
-        files, described = batch.to_pylist(), []
-        entries = store.get_file_info([f"{root}/{file['file_name']}" for file in files])
-        for file, entry in zip(files, entries):
-            if entry.type == fs.FileType.NotFound:
-                raise FileNotFoundError(f"{entry.path} was listed, but cannot be found")
-            file |= {"path": file["file_name"], "first_line": 1, "landed_at": entry.mtime}
-            chunks = [{"size": entry.size}] if entry.is_file else list(_chunks(store, entry))
-            described += [file | chunk for chunk in chunks or [{"size": 0}]]
-        yield pa.RecordBatch.from_pylist(described, _FILES)
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        chunks = list(_chunks(store, root, file["file_name"])) or [{"size": 0}]
+        yield pa.RecordBatch.from_pylist([file | chunk for chunk in chunks], _FILES)
+
+
+def _stored(files: DataFrame) -> tuple[DataFrame, dict]:
+    counts = {"count": F.count("*"), "folders": F.count_if(F.isnull("size"))}
+    return materialize_measured(files, total=F.sum("size"), largest=F.max("size"), **counts)
 
 
 @dataclass(frozen=True)
@@ -94,7 +96,7 @@ class Manifest:
 
     Attributes:
         folder: The folder's absolute address.
-        files: The stored ``file_no, file_name, path, first_line, size, landed_at``. ``file_no``
+        files: The stored ``file_name, size, landed_at, file_no, path, first_line``. ``file_no``
             counts names from 0, shorter ones first, so that ``9`` comes before ``10``. A file may
             be a folder of chunks, each named by its first line, as in ``a.gz/500001.gz``. It then
             has a row for each chunk, whose ``path`` starts at ``folder``.
@@ -116,22 +118,21 @@ class Manifest:
         In a glob, ``*`` is any text and all else stands for itself. No glob means all files.
         """
         folder = filesystem.qualify(spark, require_folder(spark, folder))
-        names = (
+        listed = (
             spark.range(1, numPartitions=1)
-            .mapInArrow(partial(_list_names, folder=folder), "file_name string")
+            .mapInArrow(partial(_list_folder, folder=folder), from_arrow_schema(_LISTED))
             .where(reduce(or_, (matches_glob("file_name", glob) for glob in globs or ["*"])))
             .sortWithinPartitions(F.length("file_name"), "file_name")
             .withColumn("file_no", F.monotonically_increasing_id())
-            .repartition(task_count(spark), "file_name")
+            .selectExpr("*", "file_name AS path", "1L AS first_line")
         )
         if only is not None:
-            names = names.join(only.select("file_name"), "file_name", "left_semi")
-        files, seen = materialize_measured(
-            names.mapInArrow(partial(_describe, folder=folder), from_arrow_schema(_FILES)),
-            count=F.count("*"),
-            total=F.sum("size"),
-            largest=F.max("size"),
-        )
+            listed = listed.join(only.select("file_name"), "file_name", "left_semi")
+        files, seen = _stored(listed)
+        if seen["folders"]:
+            folders = files.where(F.isnull("size")).repartition(task_count(spark))
+            chunks = folders.mapInArrow(partial(_list_chunks, folder=folder), files.schema)
+            files, seen = _stored(files.dropna(subset="size").union(chunks))
         return cls(folder, files, seen["count"], seen["total"] or 0, seen["largest"] or 0)
 
     def whole_files(self) -> DataFrame:

@@ -48,7 +48,7 @@ def assert_has_all_lines(index: LineIndex, *names: str) -> None:
 def test_the_manifest_numbers_every_name_and_lists_chunks(spark, tmp_path):
     files = {"10.a": "xy", "9.a": "", "_:.a": "z", "c.a/1.a": "1", "c.a/7.a": "22", "c.a/_OK": "!"}
     manifest = Manifest.of(spark, write_files(tmp_path, files | {"b": "", "d.a/.x": "?"}), "*.a")
-    assert rows_of(manifest.files.drop("landed_at")) == [
+    assert rows_of(manifest.files, "file_no", "file_name", "path", "first_line", "size") == [
         (0, "9.a", "9.a", 1, 0),
         (1, "c.a", "c.a/1.a", 1, 1),
         (1, "c.a", "c.a/7.a", 7, 2),
