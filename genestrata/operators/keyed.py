@@ -91,21 +91,23 @@ def plan_grids(left: Keyed, right: Keyed, match_missing: bool) -> list[Grid]:
     ]
 
 
-def _is_one_of(keys: list[int]) -> Column:
-    return F.expr(f"{KEY} IN ({', '.join(f'{key}L' for key in keys)})") if keys else F.lit(False)
+def _is_crowded(grids: list[Grid]) -> Column:
+    keys = ", ".join(f"{grid.key}L" for grid in grids if grid.key is not None)
+    return F.expr(f"{KEY} IN ({keys})") if keys else F.lit(False)
 
 
 def _in_tiles(side: Keyed, grids: list[Grid], own: str, other: str) -> DataFrame:
     """Put each row of a gridded key in one strip of its ``own`` axis, and in all of the other."""
-    spark, crowded = side.with_key.sparkSession, [key for key, *_ in grids if key is not None]
-    schema = pa.schema(dict.fromkeys(["_key", "_rows", "_columns"], pa.int64()))
-    sizes = spark.createDataFrame(pa.table(list(zip(*grids)), schema=schema))
-    rows = side.with_key.where(_is_one_of(crowded)).union(side.without_key)
+    spark, names = side.with_key.sparkSession, ["_grid", "_key", "_rows", "_columns"]
+    schema = pa.schema(dict.fromkeys(names, pa.int64()))
+    sizes = spark.createDataFrame(pa.table([range(len(grids)), *zip(*grids)], schema=schema))
+    rows = side.with_key.where(_is_crowded(grids)).union(side.without_key)
+    tile = F.expr(f"(_row * _columns + _column) * {len(grids)} + _grid AS _tile")
     return (
         rows.join(F.broadcast(sizes), F.col(KEY).eqNullSafe(F.col("_key")))
-        .withColumn(own, F.pmod(F.xxhash64(*map(named, rows.columns)), own))
-        .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        .select(F.struct(*schema.names).alias("_tile"), *map(named, rows.columns))
+        .withColumn(own, F.pmod(F.xxhash64(*map(named, rows.columns)), f"{own}s"))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+        .select(tile, *map(named, rows.columns))
         .repartition(task_count(spark), "_tile")
     )
 
@@ -113,10 +115,10 @@ def _in_tiles(side: Keyed, grids: list[Grid], own: str, other: str) -> DataFrame
 def join_keyed(left: Keyed, right: Keyed, match_missing: bool) -> DataFrame:
     """All pairs of rows with the same ``KEY`` and, if ``match_missing``, of rows without one."""
     grids = plan_grids(left, right, match_missing)
-    is_even = ~_is_one_of([key for key, *_ in grids if key is not None])
+    is_even = ~_is_crowded(grids)
     pairs = left.in_buckets.where(is_even).join(right.in_buckets.where(is_even), KEY)
     if not grids:
         return pairs
-    across = _in_tiles(right, grids, "_columns", "_rows").drop(KEY).hint("merge")
-    tiled = _in_tiles(left, grids, "_rows", "_columns").join(across, "_tile")
+    across = _in_tiles(right, grids, "_column", "_row").drop(KEY).hint("merge")
+    tiled = _in_tiles(left, grids, "_row", "_column").join(across, "_tile")
     return pairs.unionByName(tiled.drop("_tile"))
