@@ -9,7 +9,7 @@ from genestrata.operators.cleaning import has_rows
 from genestrata.operators.scratch import materialize_measured
 from genestrata.plans.context import Report, Run
 from genestrata.session import concurrently
-from genestrata.sources.schemas import ATLAS_EXPERIMENTS, ATLAS_MATRIX_LINES, ATLAS_SEARCH_PAGES
+from genestrata.sources.schemas import ATLAS_EXPERIMENTS, ATLAS_SEARCH_PAGES
 
 logger = logging.getLogger(__name__)
 

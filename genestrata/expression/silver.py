@@ -86,8 +86,10 @@ def _flag_rivals(bronze: DataFrame) -> DataFrame:
 
 def clean_bronze(bronze: DataFrame) -> CleanCells:
     """Clean every text of the stored bronze cells, and flag those that may have a rival."""
-    cleaned = {name: clean_cell(name) for name in CELL_KEY + CELL_CONTENT}
-    cells = with_computed(_flag_rivals(bronze), **cleaned)
+    cells = _flag_rivals(bronze)
+    # In one step, these would make a method too long for the JVM to compile.
+    for names in (CELL_KEY, CELL_CONTENT):
+        cells = with_computed(cells, **{name: clean_cell(name) for name in names})
     return CleanCells.of(clean_text_columns(cells, _DESCRIPTIONS, clean_cell))
 
 
