@@ -1,14 +1,15 @@
 """A hierarchical k-means tree, searched best bin first for large inner products."""
 
 import heapq
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cache, cached_property, partial
 
 import numpy as np
 
 # Lloyd's iterations end when fewer than this share of the points still change their cluster.
 _SETTLED_SHARE = 0.005
+_QUERIES_PER_BLOCK = 32
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -79,8 +80,8 @@ class KMeansTree:
         return self.centres, self.reaches, self.first_child, self.child_count
 
     @cached_property
-    def _is_leaf(self) -> list[bool]:
-        return (self.child_count == 0).tolist()
+    def _child_ranges(self) -> list[range]:
+        return list(map(range, self.first_child, self.first_child + self.child_count))
 
     def _children(self, node: int) -> slice:
         return slice(self.first_child[node], self.first_child[node] + self.child_count[node])
@@ -107,15 +108,26 @@ class KMeansTree:
                 waiting += [(child, members[chosen == child]) for child in np.unique(chosen)]
         return leaves
 
-    def best_bins(self, query: np.ndarray) -> Iterator[int]:
-        """The leaves, most promising first. Branches not taken wait in a priority queue."""
-        length, queue, is_leaf = np.linalg.norm(query), [(0.0, 0)], self._is_leaf
+    def best_bins(self, queries: np.ndarray) -> Iterator[Iterator[int]]:
+        """For each query in turn: the leaves, most promising first."""
+        for first in range(0, len(queries), _QUERIES_PER_BLOCK):
+            block = queries[first : first + _QUERIES_PER_BLOCK]
+            doubts = cache(partial(self._doubts, block, np.linalg.norm(block, axis=1)[:, None]))
+            yield from (self._walk(doubts, row) for row in range(len(block)))
+
+    def _doubts(self, block: np.ndarray, lengths: np.ndarray, node: int) -> np.ndarray:
+        """Minus what each child promises each query. A block pays for that once per node."""
+        children = self._children(node)
+        products = np.einsum("qd,cd->qc", block, self.centres[children])
+        return -products - lengths * self.reaches[children]
+
+    def _walk(self, doubts: Callable[[int], np.ndarray], row: int) -> Iterator[int]:
+        """Branches not taken wait in a priority queue."""
+        queue, children_of = [(0.0, 0)], self._child_ranges
         while queue:
             _, node = heapq.heappop(queue)
-            if is_leaf[node]:
+            if children := children_of[node]:
+                for branch in zip(doubts(node)[row].tolist(), children):
+                    heapq.heappush(queue, branch)
+            else:
                 yield node
-                continue
-            children = self._children(node)
-            promises = self.centres[children] @ query + length * self.reaches[children]
-            for child, promise in enumerate(promises.tolist(), int(children.start)):
-                heapq.heappush(queue, (-promise, child))

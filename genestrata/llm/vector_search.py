@@ -9,6 +9,7 @@ then go to the shards of their best leaves.
 
 import math
 import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice, product
@@ -74,11 +75,10 @@ class _Layout:
         starts[leaves] = np.cumsum(sizes[leaves]) - sizes[leaves]
         return cls(tree, sizes, starts, shard_rows)
 
-    def visited(self, query: np.ndarray, visits: int | None, min_rows: int) -> np.ndarray:
-        """A query's best ``visits`` leaves or all, and more if those hold under ``min_rows``."""
+    def visited(self, bins: Iterator[int], visits: int | None, min_rows: int) -> np.ndarray:
+        """A query's first ``visits`` bins or all, and more if those hold under ``min_rows``."""
         if visits is None:
             return np.flatnonzero(self.sizes)
-        bins = self.tree.best_bins(query)
         leaves = list(islice(bins, visits))
         while self.sizes[leaves].sum() < min_rows and (more := list(islice(bins, 1))):
             leaves += more
@@ -164,7 +164,7 @@ def _shard(batch: pa.RecordBatch, layout: Broadcast) -> pa.RecordBatch:
 
 def _calls(queries: pa.RecordBatch, layout: _Layout, visits: int | None, k: int) -> tasks.Batches:
     vectors = _matrix(queries["embedding"], layout.tree.centres.shape[1])
-    visited = [layout.visited(query, visits, k + 1) for query in vectors]
+    visited = [layout.visited(bins, visits, k + 1) for bins in layout.tree.best_bins(vectors)]
     leaves, row = np.concatenate(visited), np.arange(len(visited)).repeat(list(map(len, visited)))
     first = layout.starts[leaves] // layout.shard_rows
     spanned = (layout.starts[leaves] + layout.sizes[leaves] - 1) // layout.shard_rows - first + 1
@@ -188,9 +188,9 @@ def _turns(batch: pa.RecordBatch, layout: Broadcast) -> pa.RecordBatch:
     """At which of its visits each query comes to each of its ``leaves``."""
     tree, turns = layout.value.tree, []
     queries = _matrix(batch["embedding"], tree.centres.shape[1])
-    for query, leaves in zip(queries, batch["leaves"].to_pylist()):
+    for bins, leaves in zip(tree.best_bins(queries), batch["leaves"].to_pylist()):
         wanted = set(leaves)
-        met = ((leaf, turn) for turn, leaf in enumerate(tree.best_bins(query), 1) if leaf in wanted)
+        met = ((leaf, turn) for turn, leaf in enumerate(bins, 1) if leaf in wanted)
         turns += map(dict(islice(met, len(wanted))).get, leaves)
     return pa.record_batch({"turn": pa.array(turns, pa.int64())})
 

@@ -108,8 +108,7 @@ def test_the_best_bins_come_first_and_all_come_in_the_end():
     points = _clustered(3000)
     tree = KMeansTree.fit(points, branching=4, leaf_size=30, seed=0)
     leaf_of, turns = tree.leaf_of(points), []
-    for query in points[:50]:
-        order = list(tree.best_bins(query))
+    for query, order in zip(points, map(list, tree.best_bins(points[:50]))):
         assert sorted(order) == sorted(tree.leaves())
         turns.append(order.index(leaf_of[np.argmax(points @ query)]))
     assert np.mean(turns) < len(tree.leaves()) / 20
