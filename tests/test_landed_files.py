@@ -12,6 +12,7 @@ from collections import Counter
 from itertools import batched
 
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from genestrata import MissingInputError
@@ -22,7 +23,7 @@ from genestrata.plans.landing import LANDED_FILES
 from genestrata.sources import schemas
 from genestrata.sources.files import RawFiles
 from genestrata.sources.json_answers import Answers
-from genestrata.sources.manifest import Manifest
+from genestrata.sources.manifest import Manifest, _entries
 from genestrata.sources.tables import RawTables
 from genestrata.sources.text_files import LineIndex, read_lines
 from tests.support import frame, numbered, raw_frame, rows_of, write_files
@@ -61,6 +62,12 @@ def test_the_manifest_numbers_every_name_and_lists_chunks(spark, tmp_path):
         Manifest.of(spark, write_files(tmp_path, {"c.a/last.a": "3"}))
 
 
+def test_other_stores_are_listed_like_a_mounted_folder(tmp_path):
+    folder, mounted = write_files(tmp_path, {"a": "xy", "_b": "", "c/1": "z"}), fs.LocalFileSystem()
+    other = fs.SubTreeFileSystem(str(tmp_path.parent), mounted)
+    assert sorted(_entries(other, tmp_path.name)) == sorted(_entries(mounted, folder))
+
+
 def test_very_many_answers_are_read_without_their_names_in_this_process(spark, tmp_path):
     for number in range(100_000):
         name = f"{'_' * (number % 7 == 0)}{number:050}.json"
