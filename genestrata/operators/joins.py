@@ -1,11 +1,12 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TILE_SIDE = 256
+COMMONEST_KEYS = 4096
 
 
 def attach(
@@ -25,6 +26,35 @@ def attach(
     return rows.join(lookup.repartition(F.xxhash64(*keys)), keys, how)
 
 
+def look_up(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    salt: Sequence[str],
+    lighten: Mapping[str, Column] | None = None,
+    commonest: int = COMMONEST_KEYS,
+) -> DataFrame:
+    """Add the ``value`` that ``lookup`` has for each row's ``keys``, or null, whatever the skew.
+
+    ``lookup`` has one short row per key, with a ``value`` that is not null and the ``count`` of
+    its rows. Its ``commonest`` keys are broadcast, and their rows pass the join for the others
+    spread by the columns ``salt``. No key that is left holds over one in ``commonest`` rows.
+
+    ``lighten`` replaces columns between the two joins. It lets a row that has its ``value`` by
+    then leave behind what it need not carry through the shuffle.
+    """
+    common = lookup.orderBy(F.desc("count"), *keys).limit(commonest).select(*keys, value)
+    slot = F.when(F.isnull(value), F.xxhash64(*keys)).otherwise(F.xxhash64(*salt))
+    marked = rows.join(F.broadcast(common), list(keys), "left")
+    others = lookup.select(*keys, F.xxhash64(*keys).alias("_slot"), F.col(value).alias("_other"))
+    return (
+        marked.withColumns({"_slot": slot, **(lighten or {})})
+        .join(others, [*keys, "_slot"], "left")
+        .select(*rows.columns, F.coalesce(value, "_other").alias(value))
+    )
+
+
 def matches_within(
     rows: DataFrame, keys: Sequence[str], member: str, tile_side: int = TILE_SIDE
 ) -> DataFrame:

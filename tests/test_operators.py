@@ -17,7 +17,7 @@ from genestrata import MissingColumnsError
 from genestrata.operators import cleaning, ordered, profiling, reshaping, scratch
 from genestrata.operators.blocks import condense
 from genestrata.operators.bloom import BloomFilter
-from genestrata.operators.joins import attach, matches_within
+from genestrata.operators.joins import attach, look_up, matches_within
 from genestrata.operators.projection import with_computed
 from genestrata.operators.reshaping import to_columns
 from genestrata.operators.selection import first_per_key, top_per_group
@@ -236,3 +236,21 @@ def test_a_folder_in_which_tasks_find_nothing_is_refused(spark, tmp_path, monkey
     monkeypatch.setattr(scratch.filesystem, "write_bytes", lambda *_on_another_disk: None)
     with pytest.raises(RuntimeError, match="all executors share"):
         scratch.require_shared(spark, str(tmp_path / "own"))
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_look_up_spreads_a_hot_key_without_adaptive_execution(spark, set_conf):
+    set_conf({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(8000).selectExpr("id", "if(id < 6000, -1, nullif(id % 100, 0)) AS key")
+    lookup = rows.where("key < 90").groupBy("key").count().withColumn("twice", F.col("key") * 2)
+    light = {"load": F.when(F.isnull("twice"), F.col("load"))}
+    loaded = rows.withColumn("load", F.lit("heavy"))
+    found = look_up(loaded, lookup, ["key"], "twice", ["id"], light, commonest=1)
+
+    keys = [(n, n % 100 or None) for n in range(6000, 8000)]
+    assert rows_of(found) == [
+        *((n, -1, None, -2) for n in range(6000)),
+        *((n, key, "heavy", 2 * key if key and key < 90 else None) for n, key in keys),
+    ]
+    by_task = found.groupBy(F.spark_partition_id()).agg(F.count("twice").alias("rows"))
+    assert max(row.rows for row in by_task.collect()) < 1500
