@@ -20,7 +20,7 @@ from genestrata.graph.components import component_labels
 from genestrata.graph.model import Graph
 from genestrata.llm import rows, tasks
 from genestrata.llm.bit_slices import BITS, bits_of, near_pairs
-from genestrata.operators.joins import attach
+from genestrata.operators.joins import attach, look_up
 from genestrata.operators.scratch import materialize, materialize_measured
 
 HASH_SEED = 42
@@ -118,8 +118,10 @@ def _leaders(classes: DataFrame, radius: int, bucket_size: int) -> DataFrame:
     return led.unionByName(classes.join(labels, "id", "left_anti")).drop("id")
 
 
-def _components(docs: DataFrame, shingle_words: int, radius: int, bucket_size: int) -> DataFrame:
-    """``key, fingerprint`` and the key of its group's ``leader`` for all ``rows.documents``."""
+def _components(
+    docs: DataFrame, shingle_words: int, radius: int, bucket_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """``key, fingerprint`` of all ``rows.documents``, and each fingerprint's ``count, leader``."""
     if shingle_words < 1 or not 0 <= radius < BITS // 4:
         raise ValueError(f"shingles need a word, and the radius must be below {BITS // 4}")
     marked = materialize(
@@ -130,10 +132,9 @@ def _components(docs: DataFrame, shingle_words: int, radius: int, bucket_size: i
         )
     )
     first = F.min(F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")).alias("leader")
-    classes = marked.groupBy("fingerprint").agg(first)
+    classes = marked.groupBy("fingerprint").agg(first, F.count("*").alias("count"))
     classes = materialize(classes.withColumn("id", F.monotonically_increasing_id() + 1))
-    led = marked.join(_leaders(classes, radius, bucket_size), "fingerprint")
-    return led.select("key", "fingerprint", F.col("leader.key").alias("leader"))
+    return marked, _leaders(classes, radius, bucket_size).withColumn("leader", F.col("leader.key"))
 
 
 def near_duplicate_groups(
@@ -150,7 +151,11 @@ def near_duplicate_groups(
     ``doc_id`` link by their text alone; a group without any id has a null ``component_id``.
     Other columns are ignored; no rows give no rows.
     """
-    found = partial(_components, rows.documents(docs), shingle_words, radius, bucket_size)
+
+    def found() -> DataFrame:
+        marked, classes = _components(rows.documents(docs), shingle_words, radius, bucket_size)
+        return look_up(marked, materialize(classes), ["fingerprint"], "leader", salt=["key"])
+
     return tasks.run_job(docs.sparkSession, found).select(
         "key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id")
     )
@@ -164,8 +169,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     corpus = rows.documents(docs)
 
     def leaders() -> DataFrame:
-        led = _components(corpus, shingle_words, radius, BUCKET_SIZE)
-        return led.select(F.col("leader").alias("key")).distinct()
+        _, classes = _components(corpus, shingle_words, radius, BUCKET_SIZE)
+        return classes.select(F.col("leader").alias("key")).distinct()
 
     kept = tasks.run_job(docs.sparkSession, leaders)
     unique = rows.one_per(corpus.select("key", "row"), "key")

@@ -30,6 +30,7 @@ from genestrata import filesystem
 from genestrata.llm import rows, tasks, warc_format
 from genestrata.llm.files import PendingFile, open_file
 from genestrata.llm.warc_format import GZIP
+from genestrata.operators.joins import look_up
 from genestrata.operators.partitioning import task_count
 from genestrata.operators.scratch import materialize
 
@@ -93,22 +94,25 @@ def _map_rows(table: DataFrame, work, schema: pa.Schema) -> DataFrame:
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Add each page's ``sha1``, and the ``original`` page if it only revisits that one."""
+    """Add each page's ``size`` and ``sha1``. A revisit gets an ``original`` for its ``payload``."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    hashed = rows.pick(pages, page_id="long", url="string", html="string").select(
-        "page_id", "url", payload.alias("payload"), F.unhex(F.sha1(payload)).alias("sha1")
-    )
     # Collisions of SHA-1 can be crafted, so it does not decide alone.
-    hashed = hashed.withColumn("check", F.xxhash64("payload"))
+    digests = {"sha1": F.unhex(F.sha1(payload)), "check": F.xxhash64(payload)}
+    hashed = (
+        rows.pick(pages, page_id="long", url="string", html="string")
+        .withColumns({"payload": payload, "size": F.length(payload), **digests})
+        .drop("html", "row")
+    )
     repeated = materialize(
-        hashed.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy("sha1", "check")
-        .agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
-        .where("copies > 1")
+        hashed.where(F.col("size") >= min_revisit_bytes)
+        .groupBy(*digests)
+        .agg(F.min("page_id").alias("original"), F.count("*").alias("count"))
+        .where("count > 1 AND original IS NOT NULL")
     )
-    original = F.when(~F.col("original").eqNullSafe(F.col("page_id")), F.col("original"))
-    joined = hashed.join(repeated, ["sha1", "check"], "left")
-    return joined.select("page_id", "url", "payload", "sha1", original.alias("original"))
+    revisits = F.isnotnull("original") & ~F.col("original").eqNullSafe(F.col("page_id"))
+    lighter = {"payload": F.when(~revisits, F.col("payload"))}
+    joined = look_up(hashed, repeated, list(digests), "original", ["page_id", "url"], lighter)
+    return joined.withColumns({"original": F.when(revisits, F.col("original")), **lighter})
 
 
 def _record_id(page_id: int | None, digest: str) -> str:
@@ -129,7 +133,7 @@ def _page_record(page: dict, date: str) -> bytes:
     }
     http_head = (
         b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
-        b"Content-Length: %d\r\n\r\n" % len(page["payload"])
+        b"Content-Length: %d\r\n\r\n" % page["size"]
     )
     if original is None:
         return warc_format.format_record(fields, http_head + page["payload"])

@@ -178,3 +178,14 @@ def test_the_query_returns_every_page(spark, data_dir):
         else (page_id, *_described(html), "revisit", first[html])
         for page_id, html in pages
     ]
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_the_copies_of_one_payload_are_written_by_all_tasks(spark, set_conf, tmp_path):
+    set_conf({"spark.sql.adaptive.enabled": "false"})
+    pages = [(n, f"http://example.com/{n}", "gone" if n % 4 else f"page {n}") for n in range(800)]
+    written, records = _round_trip(frame(spark, pages, SCHEMA), tmp_path)
+    assert max(row.records for row in written.collect()) < 200
+    assert rows_of(records, "page_id", "payload_bytes", "payload_digest", "refers_to") == [
+        (n, *_described(html), 1 if n > 1 and n % 4 else None) for n, _, html in pages
+    ]
