@@ -5,9 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from genestrata.operators.partitioning import task_count
+
 TILE_SIDE = 256
 COMMONEST_KEYS = 4096
 
+_SALTS_PER_TASK = 8
+
 
 def attach(
     rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner"
@@ -26,6 +30,18 @@ def attach(
     return rows.join(lookup.repartition(F.xxhash64(*keys)), keys, how)
 
 
+def attach_salted(rows: DataFrame, lookup: DataFrame, key: str, salt: Sequence[str]) -> DataFrame:
+    """A left ``attach`` that relies on neither a broadcast nor adaptive execution.
+
+    A hash of the columns ``salt`` cuts each key's rows into a few parts per task. Each part asks
+    ``lookup`` once, so a lookup row is copied only as often as its key has parts.
+    """
+    parts = _SALTS_PER_TASK * task_count(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt), F.lit(parts)))
+    answers = salted.select(key, "_salt").distinct().join(lookup, key)
+    return salted.join(answers, [key, "_salt"], "left").drop("_salt")
+
+
 def look_up(
     rows: DataFrame,
     lookup: DataFrame,

@@ -17,7 +17,7 @@ from genestrata import MissingColumnsError
 from genestrata.operators import cleaning, ordered, profiling, reshaping, scratch
 from genestrata.operators.blocks import condense
 from genestrata.operators.bloom import BloomFilter
-from genestrata.operators.joins import attach, look_up, matches_within
+from genestrata.operators.joins import attach, attach_salted, look_up, matches_within
 from genestrata.operators.projection import with_computed
 from genestrata.operators.reshaping import to_columns
 from genestrata.operators.selection import first_per_key, top_per_group
@@ -254,3 +254,18 @@ def test_look_up_spreads_a_hot_key_without_adaptive_execution(spark, set_conf):
     ]
     by_task = found.groupBy(F.spark_partition_id()).agg(F.count("twice").alias("rows"))
     assert max(row.rows for row in by_task.collect()) < 1500
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_attach_salted_spreads_a_hot_key_and_the_missing_one(spark, set_conf):
+    set_conf({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(9000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "id")
+    lookup = spark.range(5000).selectExpr("id AS key", "id + 1 AS next")
+    found = attach_salted(rows, lookup, "key", salt=["id"])
+
+    keys = [(0, n, None)[n % 3] for n in range(9000)]
+    assert rows_of(found, "id", "key", "next") == [
+        (n, key, None if key is None or key >= 5000 else key + 1) for n, key in enumerate(keys)
+    ]
+    by_task = found.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("next"))
+    assert max(row.rows for row in by_task.collect()) < 2000
