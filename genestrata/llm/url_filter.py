@@ -6,6 +6,7 @@ on any of its URLs spreads to the others, except to those that a rule allows exp
 
 All of this is built-in functions, and only URLs are shuffled. Rules are a table of any size. They
 are found by equal keys, so a URL never meets more of its host's rules than those that fit it.
+The pages of one URL, and the URLs of one component, get their verdicts in salted joins.
 """
 
 from collections.abc import Iterable
@@ -17,7 +18,7 @@ from genestrata.graph.components import connected_components
 from genestrata.graph.model import Graph
 from genestrata.llm import rows, tasks, web_links
 from genestrata.operators.cleaning import stack
-from genestrata.operators.joins import attach
+from genestrata.operators.joins import attach_salted
 from genestrata.operators.scratch import materialize, materialize_measured
 
 ALLOW, BLOCK = "allow", "block"
@@ -98,7 +99,8 @@ def _verdicts(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None) -
     blocked = members.join(ruled.where(~F.col("allows")), "address").groupBy("alias_group")
     causes = blocked.agg(F.min("address").alias("cause"))
     is_allowed = F.coalesce("allows", F.isnull("cause"))
-    return ruled.join(attach(members, causes, "alias_group", "left"), "address", "left").select(
+    grouped = attach_salted(members, causes, "alias_group", salt=["address"])
+    return ruled.join(grouped, "address", "left").select(
         "address",
         "rule",
         F.when(is_allowed, ALLOW).otherwise(BLOCK).alias("verdict"),
@@ -129,7 +131,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     verdicts = tasks.run_job(pages.sparkSession, lambda: _verdicts(pages, rules, redirects))
     listed = rows.pick(pages, page_id="long", url="string")
     addressed = listed.withColumn("address", web_links.address_of(F.col("url")))
-    return addressed.join(verdicts, "address", "left").select(
+    return attach_salted(addressed, verdicts, "address", salt=["page_id", "url"]).select(
         "page_id",
         web_links.host_of("url").alias("host"),
         web_links.path_of("url").alias("path"),
