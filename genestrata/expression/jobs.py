@@ -51,8 +51,10 @@ def ingest_matrices(run: Run) -> Report:
 
 
 def build_expression(run: Run) -> Report:
-    """Overwrite the silver table from the bronze one."""
+    """Overwrite the silver table from the bronze one. A strict run never writes an empty one."""
     cells = silver.clean_bronze(run.lake.read(BRONZE, matrices.BRONZE_COLUMNS))
-    if not has_rows(cells.valid()):
+    is_refused = run.settings.strict and not has_rows(cells.valid())
+    written = 0 if is_refused else run.lake.overwrite(SILVER, silver.silver_cells(cells))
+    if not written:
         run.report_empty(f"No rows of {BRONZE} are left after cleaning")
-    return {"rows": run.lake.overwrite(SILVER, silver.silver_cells(cells))}
+    return {"rows": written}

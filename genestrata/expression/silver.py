@@ -84,13 +84,22 @@ def _flag_rivals(bronze: DataFrame) -> DataFrame:
     return keyed.select(*bronze.columns, F.expr("_gene_repeats OR _label_repeats AS may_repeat"))
 
 
+def _with_clean(cells: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    return with_computed(cells, **{name: clean_cell(name) for name in names})
+
+
 def clean_bronze(bronze: DataFrame) -> CleanCells:
     """Clean every text of the stored bronze cells, and flag those that may have a rival."""
-    cells = _flag_rivals(bronze)
-    # In one step, these would make a method too long for the JVM to compile.
-    for names in (CELL_KEY, CELL_CONTENT):
-        cells = with_computed(cells, **{name: clean_cell(name) for name in names})
-    return CleanCells.of(clean_text_columns(cells, _DESCRIPTIONS, clean_cell))
+
+    def flagged() -> DataFrame:
+        # In one step, these would make a method too long for the JVM to compile.
+        cells = _with_clean(_with_clean(_flag_rivals(bronze), CELL_KEY), CELL_CONTENT)
+        return clean_text_columns(cells, _DESCRIPTIONS, clean_cell)
+
+    def required() -> tuple[str, ...]:
+        return CleanCells.of(_with_clean(bronze, CELL_CONTENT)).required
+
+    return CleanCells(*concurrently(bronze.sparkSession, flagged, required))
 
 
 def _clean_headers(lines: DataFrame, hits: DataFrame, ingested_at: str) -> tuple[DataFrame, bool]:

@@ -79,8 +79,10 @@ class Lake:
 
     def read_keyed(self, table: str, key: Column, required: Sequence[str] = ()) -> Keyed:
         """``read`` for a join on ``key``, by which the table is bucketed if it is at all."""
-        rows = self.read(table, required)
-        return read_buckets(self.spark, self.path(table)) or Keyed.of(rows, key)
+        if not (keyed := read_buckets(self.spark, self.path(table))):
+            return Keyed.of(self.read(table, required), key)
+        require_columns(keyed.with_key, required, table)
+        return keyed
 
     def publish(self, table: str, write: Callable[[str], None], kind: str = FULL) -> None:
         """Have ``write`` fill a new folder, and only then make it a version of ``table``."""

@@ -118,7 +118,8 @@ def build_panels(run: Run) -> Report:
 
 def build_nodes(run: Run) -> Report:
     """Overwrite the gold node table from the two silver tables."""
-    tables = (run.lake.read_keyed(name, nodes.gene_key(), ["geneid"]) for name in (STUDIES, PANELS))
+    read = partial(run.lake.read_keyed, key=nodes.gene_key(), required=["geneid"])
+    tables = concurrently(run.lake.spark, partial(read, STUDIES), partial(read, PANELS))
     rows = nodes.gene_nodes(*tables, run.settings.match_null_ids)
     return {"rows": run.lake.overwrite(NODES, rows)}
 
