@@ -5,8 +5,8 @@ with the same *core*, at first the anchor's gram, so the corpus's suffix array f
 independent parts by core. Tasks build those parts and scan their interval trees. Bytes are
 compared as they are; hashes only decide what meets in a task.
 
-Texts enter as overlapping segments of bounded size, and the equal pieces of periodic text as one
-*run*: a first start, a period and a count. So no text, however long or dull, swells a task.
+The equal pieces of periodic text are one *run*: a first start, a period and a count. For removal,
+texts enter as overlapping segments of bounded size, so that none, however long, swells a task.
 """
 
 import math
@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 
 from genestrata.llm import anchors, interval_tree, rows, tasks
 from genestrata.operators.joins import attach
-from genestrata.operators.scratch import Snapshots, materialize, materialize_measured
+from genestrata.operators.scratch import materialize, materialize_measured
 
 GROUP_PIECES = 2**14
 
 _SEGMENT_WINDOWS = 2**15
+_MARGIN_BYTES_PER_TASK = 2**24
 _RUNS = pa.list_(pa.struct({"start": pa.int64(), "count": pa.int64()}))
 
 
@@ -280,15 +281,54 @@ def remove_repeated_bytes(
 
 
 def _chained(sections: DataFrame, min_bytes: int) -> DataFrame:
-    """Join the sections that neighbouring anchors found of one repeat: those at the same places."""
-    firsts = sections.groupBy("repeat").agg(F.min(F.struct("key", "start")).start.alias("origin"))
-    shifted = attach(sections, firsts, "repeat").withColumn("shift", F.expr("start - origin"))
-    shifted = materialize(shifted)
+    """Join the sections that neighbouring anchors found of one repeat: those at the same places.
+
+    Returns the occurrences ``repeat, key, start, length``, of which one per repeat ``is_first``.
+    """
+    place = F.struct("key", "start")
+    firsts = materialize(sections.groupBy("repeat").agg(F.min(place).alias("first")))
+    shifted = sections.join(firsts, "repeat").withColumns(
+        {"shift": F.col("start") - F.col("first.start"), "is_first": place == F.col("first")}
+    )
     places = F.sum(F.xxhash64("key", "shift").cast("decimal(38)")).alias("places")
-    signed = attach(shifted, shifted.groupBy("repeat").agg(places), "repeat")
-    chains = _merged(signed, "places", "key", "shift", min_overlap=min_bytes - 1)
+    signed = shifted.join(materialize(shifted.groupBy("repeat").agg(places)), "repeat")
+    chains = _merged(signed, "places", "key", "shift", "is_first", min_overlap=min_bytes - 1)
     name = F.concat_ws(" ", "places", "run").alias("repeat")
-    return chains.select(name, "key", "start", "length")
+    return chains.select(name, "key", "start", "length", "is_first")
+
+
+def _extendable(occurrences: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Each ``repeat`` that has one and the same byte before, or after, all its occurrences."""
+
+    def is_uniform(place: Column) -> Column:
+        byte = F.conv(F.hex(F.substring("body", place + 1, F.lit(1))), 16, 10).try_cast("int")
+        byte_or_end = F.coalesce(F.when(place >= 0, byte), F.lit(-1))
+        return (F.min(byte_or_end) == F.max(byte_or_end)) & (F.min(byte_or_end) >= 0)
+
+    either = is_uniform(F.col("start") - 1) | is_uniform(F.col("start") + F.col("length"))
+    tested = occurrences.join(bodies, "key").groupBy("repeat").agg(either.alias("extends"))
+    return tested.where("extends").select("repeat")
+
+
+def _task_margins(batches: tasks.Batches, reach: int) -> tasks.Batches:
+    """Cut each repeat's ``left`` and ``right`` texts down to what a task's occurrences share."""
+    shared: dict[str, list[bytes]] = {}
+
+    def emptied() -> pa.RecordBatch:
+        columns = [list(shared), *zip(*shared.values())]
+        shared.clear()
+        return pa.record_batch(columns, ["repeat", "left", "right"])
+
+    for batch in batches:
+        for name, *texts in zip(*(column.to_pylist() for column in batch.columns)):
+            known = shared.setdefault(name, texts)
+            for side, text in enumerate(texts):
+                if not text.startswith(known[side]):
+                    known[side] = text[: interval_tree.common_prefix(known[side], text)]
+        if 2 * reach * len(shared) > _MARGIN_BYTES_PER_TASK:
+            yield emptied()
+    if shared:
+        yield emptied()
 
 
 def _shared_margins(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -299,40 +339,54 @@ def _shared_margins(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"repeat": batch["repeat"], **margins})
 
 
-def _widened(repeats: DataFrame, bodies: DataFrame, reach: int) -> DataFrame:
+def _widened(occurrences: DataFrame, bodies: DataFrame, reach: int) -> DataFrame:
     """Widen repeats for as long as all their occurrences agree, looking ever further.
 
     A chain stops where a more frequent repeat lies inside a rarer one, which goes on through it.
     """
-    snapshots, finished = Snapshots(), repeats.limit(0)
     start, length = F.col("start"), F.col("length")
-    while True:
-        room = F.least(start, F.lit(reach))
-        before = F.substring("body", start - room + 1, room)
-        sides = {
-            "left": F.encode(F.reverse(F.decode(before, "ISO-8859-1")), "ISO-8859-1"),
-            "right": F.substring("body", start + length + 1, F.lit(reach)),
-        }
-        # Texts all share what the least and the greatest of them share.
-        extremes = (F.array(F.min(text), F.max(text)).alias(side) for side, text in sides.items())
-        margins = tasks.map_batches(
-            repeats.join(bodies, "key").groupBy("repeat").agg(*extremes),
-            _shared_margins,
-            "repeat string, left long, right long",
-        )
-        widened = attach(repeats, margins, "repeat").select(
-            "repeat",
-            "key",
-            (start - F.col("left")).alias("start"),
-            (length + F.col("left") + F.col("right")).alias("length"),
-            (F.greatest("left", "right") == reach).alias("open"),
-        )
-        widened = widened.unionByName(finished.withColumn("open", F.lit(False)))
-        state, seen = snapshots.save(widened, open=F.count_if("open"))
-        repeats, finished = (state.where(side).drop("open") for side in ("open", "NOT open"))
-        if not seen["open"]:
-            return finished
-        reach *= 4
+    room = F.least(start, F.lit(reach))
+    before = F.substring("body", start - room + 1, room)
+    sides = {
+        "left": F.encode(F.reverse(F.decode(before, "ISO-8859-1")), "ISO-8859-1"),
+        "right": F.substring("body", start + length + 1, F.lit(reach)),
+    }
+    by_task = tasks.map_partitions(
+        occurrences.join(bodies, "key").withColumns(sides).select("repeat", *sides),
+        partial(_task_margins, reach=reach),
+        "repeat string, left binary, right binary",
+    )
+    # Texts all share what the least and the greatest of them share.
+    extremes = (F.array(F.min(side), F.max(side)).alias(side) for side in sides)
+    margins = tasks.map_batches(
+        by_task.groupBy("repeat").agg(*extremes),
+        _shared_margins,
+        "repeat string, left long, right long",
+    )
+    moved = {
+        "start": start - F.col("left"),
+        "length": length + F.col("left") + F.col("right"),
+        "open": F.greatest("left", "right") == reach,
+    }
+    state, seen = materialize_measured(
+        attach(occurrences, margins, "repeat").withColumns(moved), open=F.count_if("open")
+    )
+    going, done = (state.where(side)[occurrences.columns] for side in ("open", "NOT open"))
+    return done.union(_widened(going, bodies, 8 * reach)) if seen["open"] else done
+
+
+def _maximal(chains: DataFrame, bodies: DataFrame, reach: int) -> DataFrame:
+    """Widen the chains that can be. One byte on each side shows that the others cannot."""
+    extendable = materialize(_extendable(chains, bodies))
+    widened = _widened(chains.join(extendable, "repeat", "left_semi"), bodies, reach)
+    return chains.join(extendable, "repeat", "left_anti").unionByName(widened)
+
+
+def _digests(occurrences: DataFrame, bodies: DataFrame) -> DataFrame:
+    """One ``repeat`` for each ``repeat_sha256``; chains that were widened alike are one repeat."""
+    digest = F.sha2(F.substring("body", F.col("start") + 1, F.col("length")), 256)
+    spelled = occurrences.where("is_first").join(bodies, "key")
+    return spelled.groupBy(digest.alias("repeat_sha256")).agg(F.min("repeat").alias("repeat"))
 
 
 def repeat_groups(
@@ -346,21 +400,21 @@ def repeat_groups(
     Odd rows are treated as by ``remove_repeated_bytes``, but fully repeated rows are listed once.
     """
     corpus = rows.documents(docs)
-    bodies = corpus.select("key", "body")
+    spark, bodies = docs.sparkSession, corpus.select("key", "body")
 
-    def groups() -> DataFrame:
-        segments = _whole_texts(corpus, min_bytes)
-        runs = _scan_arrays(segments, min_bytes, group_pieces, _repeat_members, ", repeat string")
+    def sections() -> DataFrame:
+        # A piece that a segment's end cuts in two would be missing from its longer repeats.
+        uncut = F.struct(F.col("key").alias("document"), F.lit(0).alias("origin"))
+        texts = bodies.where(F.length("body") >= min_bytes).withColumn("key", uncut)
+        runs = _scan_arrays(texts, min_bytes, group_pieces, _repeat_members, ", repeat string")
         starts = "explode(sequence(start, start + (count - 1) * period, period)) AS start"
-        sections = runs.selectExpr("repeat", "key", "length", starts)
-        chains = materialize(_chained(materialize(sections), min_bytes))
-        spelled = F.substring("body", F.col("start") + 1, F.col("length"))
-        return (
-            _widened(chains, bodies, min_bytes)
-            .join(bodies, "key")
-            .select(F.sha2(spelled, 256).alias("repeat_sha256"), "key", "start", "length")
-            .distinct()
-            .select("repeat_sha256", "key.doc_id", "start", "length")
-        )
+        return runs.selectExpr("repeat", "key", "length", starts)
+
+    def groups() -> DataFrame:
+        chains = tasks.run_job(spark, lambda: _chained(tasks.run_job(spark, sections), min_bytes))
+        holders = materialize(bodies.join(materialize(chains[["key"]].distinct()), "key"))
+        repeats = _maximal(chains, holders, min_bytes)
+        named = repeats.join(materialize(_digests(repeats, holders)), "repeat")
+        return named.select("repeat_sha256", "key.doc_id", "start", "length")
 
-    return tasks.run_job(docs.sparkSession, groups)
+    return tasks.run_job(spark, groups)

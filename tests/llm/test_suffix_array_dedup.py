@@ -101,7 +101,8 @@ def test_megabytes_of_a_short_period_take_a_few_pieces(spark, monkeypatch, unit)
     assert 0 < sum(pieces) < 2000
 
 
-def test_groups_are_the_maximal_repeats_of_all_windows_with_every_occurrence(spark):
+def test_groups_are_the_maximal_repeats_of_all_windows_with_every_occurrence(spark, monkeypatch):
+    monkeypatch.setattr(suffix_array_dedup, "_SEGMENT_WINDOWS", 7)
     inner, outer = prose(8, 30), prose(9, 30)
     docs = [*_mutants(25), (30, f"{outer}[{inner}]"), (31, f"-{outer}[{inner}]-"), (32, inner)]
     docs.append((33, f"({'xy' * 14})"))
@@ -134,6 +135,13 @@ def test_no_rows(spark):
     assert remove_repeated_bytes(corpus(spark, [])).count() == 0
 
 
+def test_groups_list_fully_repeated_rows_once(spark):
+    docs = [(1, PASSAGE), (1, PASSAGE), (None, f"<{PASSAGE}>"), (2, None), (3, "")]
+    digest, size = hashlib.sha256(PASSAGE.encode()).hexdigest(), len(PASSAGE.encode())
+    found = repeat_groups(corpus(spark, docs))
+    assert rows_of(found) == [(digest, 1, 0, size), (digest, None, 1, size)]
+
+
 def test_the_query_equals_brute_force(spark):
     folder = data_folder("sf0.001")
     docs = table_rows(folder, "documents", "doc_id", "text")
