@@ -1,14 +1,38 @@
 """Spreading values along weighted edges: PageRank and heat from a set of seeds."""
 
 import math
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genestrata.graph.model import Graph, own
+from genestrata.graph.blocks import Block
+from genestrata.graph.model import Graph
+from genestrata.operators.blocks import runs_on_executors
 from genestrata.operators.scratch import materialize_measured, repeat
 
 
+def _flow_out(block: Block, value: np.ndarray, previous: np.ndarray, momentum: np.ndarray) -> None:
+    share = value / block["strength"]
+    block.keep(value=value, previous=previous, momentum=momentum)
+    block.lend("guest_share", share)
+    flows = np.bincount(block["guest"], block["weight"] * share[block["node"]])
+    block.deal(block["owner"], flow=flows)
+
+
+def _first_pass(block: Block) -> None:
+    _flow_out(block, block["source"], np.zeros_like(block["source"]), np.array([2.0]))
+
+
+@runs_on_executors
+def _next_pass(block: Block, damping: float) -> None:
+    flows = np.r_[block["weight"] * block["guest_share"][block["guest"]], block["flow"]]
+    plain = block["source"] + damping * np.bincount(np.r_[block["node"], block["lent"]], flows)
+    momentum, previous = 1 / (1 - block["momentum"] * (damping**2 / 4)), block["previous"]
+    _flow_out(block, previous + momentum * (plain - previous), block["value"], momentum)
+
+
 def diffuse(graph: Graph, sources: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """Solve ``value = source + damping * inflow``, to within ``tolerance`` at every node.
 
@@ -23,24 +47,16 @@ def diffuse(graph: Graph, sources: DataFrame, damping: float, tolerance: float)
         raise ValueError(f"damping must lie between 0 and 1; got {damping}")
     source, strength = F.col("source"), F.col("strength")
     start, seen = materialize_measured(
-        sources.select("id", "strength", "source").withColumns(
-            {"value": source, "previous": F.lit(0.0), "momentum": F.lit(2.0)}
-        ),
+        sources.select("id", "strength", "source"),
         scale=F.sqrt(F.max(strength) * F.sum(source * source / strength)),
     )
     first_error = (seen["scale"] or 0.0) / (1 - damping)
     passes = math.ceil(math.acosh(max(first_error / tolerance, 1.0)) / math.acosh(1 / damping))
 
-    momentum = 1 / (1 - own("momentum") * (damping**2 / 4))
-    plain = own("source") + damping * F.sum(F.col("value") * F.col("weight") / strength)
-    update = (
-        own("strength").alias("strength"),
-        own("source").alias("source"),
-        (own("previous") + momentum * (plain - own("previous"))).alias("value"),
-        own("value").alias("previous"),
-        momentum.alias("momentum"),
-    )
-    solved = repeat(start, lambda state: graph.send(state).groupBy("id").agg(*update), passes - 1)
+    blocks = graph.blocks.with_columns(start, "strength", "source")
+    step = partial(blocks.answer, work=partial(_next_pass, damping=damping))
+    letters = repeat(blocks.start(_first_pass), step, passes - 1, steps_per_save=12)
+    solved = start.join(blocks.kept(letters, "value"), "id")
     return solved.select("id", "source", F.greatest("value", "source").alias("value"))
 
 

@@ -21,11 +21,11 @@ def degrees(edges: DataFrame) -> DataFrame:
     )
 
 
-def toward_hubs(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def toward_hubs(edges: DataFrame, nodes: DataFrame, *keep: str) -> DataFrame:
     """Each edge once, as an arc ``(src, dst)`` from its end of lower degree in ``nodes``.
 
     A node then has at most ``sqrt(2 * edges)`` arcs, however many neighbours it has, so a join
-    on ``src`` has no hot key.
+    on ``src`` has no hot key. ``keep`` names further columns of ``edges`` to carry along.
     """
     for end in "ab":
         rank = F.struct("degree", "name").alias(f"rank_{end}")
@@ -33,6 +33,7 @@ def toward_hubs(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return edges.select(
         F.least("rank_a", "rank_b")["name"].alias("src"),
         F.greatest("rank_a", "rank_b")["name"].alias("dst"),
+        *keep,
     )
 
 
@@ -43,25 +44,28 @@ def induced_edges(arcs: DataFrame, members: DataFrame, group: str) -> DataFrame:
     )
 
 
-def clustering(edges: DataFrame) -> DataFrame:
-    """Each node's ``degrees``, its exact ``triangles`` and its local ``clustering`` coefficient.
+def with_triangles(nodes: DataFrame, arcs: DataFrame, key: str = "name") -> DataFrame:
+    """Add each node's exact ``triangles``, given ``toward_hubs`` arcs between the nodes' ``key``.
 
     A triangle is found once, by intersecting the ``toward_hubs`` lists of its two lesser nodes.
     Those lists are short, and the pairs of a hub's neighbours are never listed.
     """
-    edges = materialize(edges)
-    nodes = materialize(degrees(edges))
-    upward = materialize(
-        toward_hubs(edges, nodes).groupBy("src").agg(F.collect_list("dst").alias("above"))
-    )
+    upward = materialize(arcs.groupBy("src").agg(F.collect_list("dst").alias("above")))
     closed = (
         upward.withColumn("dst", F.explode("above"))
         .join(upward.toDF("dst", "above_dst"), "dst")
         .select("src", "dst", F.explode(F.array_intersect("above", "above_dst")).alias("top"))
     )
-    corners = closed.select(F.explode(F.array("src", "dst", "top")).alias("name"))
-    triangles, degree = F.coalesce("count", F.lit(0)), F.col("degree")
-    coefficient = F.when(degree > 1, 2.0 * triangles / degree / (degree - 1)).otherwise(0.0)
-    return nodes.join(corners.groupBy("name").count(), "name", "left").select(
-        *nodes.columns, triangles.alias("triangles"), coefficient.alias("clustering")
+    corners = closed.select(F.explode(F.array("src", "dst", "top")).alias(key))
+    return nodes.join(corners.groupBy(key).count(), key, "left").select(
+        *nodes.columns, F.coalesce("count", F.lit(0)).alias("triangles")
     )
+
+
+def clustering(edges: DataFrame) -> DataFrame:
+    """Each node's ``degrees``, its exact ``triangles`` and its local ``clustering`` coefficient."""
+    edges = materialize(edges)
+    nodes = materialize(degrees(edges))
+    triangles, degree = F.col("triangles"), F.col("degree")
+    coefficient = F.when(degree > 1, 2.0 * triangles / degree / (degree - 1)).otherwise(0.0)
+    return with_triangles(nodes, toward_hubs(edges, nodes)).withColumn("clustering", coefficient)

@@ -6,7 +6,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genestrata.graph.edges import both_ways, degrees
+from genestrata.graph.blocks import Blocks
+from genestrata.graph.edges import both_ways, degrees, toward_hubs
 from genestrata.operators.joins import attach
 from genestrata.operators.ordered import with_place
 from genestrata.operators.scratch import materialize, materialize_measured
@@ -84,6 +85,14 @@ class Graph:
         arcs = self.arcs.withColumnRenamed("dst", "id")
         return F.broadcast(arcs) if self.is_small else arcs
 
+    @cached_property
+    def blocks(self) -> Blocks:
+        """A graph ``from_edges`` in blocks, which suit long loops. They are stored on first use."""
+        edges = self.arcs.where(F.col("src").between(1, F.col("dst") - 1))
+        ends = edges.selectExpr("src AS a", "dst AS b", "weight")
+        upward = toward_hubs(ends, self.nodes.selectExpr("id AS name", "degree"), "weight")
+        return Blocks.of(upward, self.edge_count)
+
     def named(self, rows: DataFrame, id_column: str, name_column: str) -> DataFrame:
         """Replace a column of ids, which may be null, by one of the nodes' names."""
         names = self.nodes.select(F.col("id").alias(id_column), F.col("name").alias(name_column))

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from genestrata.graph.components import connected_components
 from genestrata.graph.cores import core_numbers
 from genestrata.graph.diffusion import pagerank
-from genestrata.graph.edges import clustering
+from genestrata.graph.edges import with_triangles
 from genestrata.graph.model import Graph
 from genestrata.network.links import protein_network
 from genestrata.network.neighborhoods import weighted_edges
-from genestrata.operators.scratch import materialize, scratch_scope
+from genestrata.operators.scratch import scratch_scope
 from genestrata.plans.context import Run
 from genestrata.session import concurrently
 from genestrata.sources.schemas import PROTEIN_LINKS
@@ -20,11 +20,10 @@ from genestrata.sources.schemas import PROTEIN_LINKS
 
 def protein_measures(edges: DataFrame) -> DataFrame:
     """Each node's degree, triangles, component, core number and PageRank."""
-    edges = materialize(edges)
     graph = Graph.from_edges(edges)
     triangles, components, cores, ranks = concurrently(
         edges.sparkSession,
-        partial(clustering, edges),
+        partial(with_triangles, graph.nodes, graph.blocks.edges, "id"),
         *(partial(analyze, graph) for analyze in (connected_components, core_numbers, pagerank)),
     )
     joined = triangles.join(components, "name").join(cores[["name", "core_number"]], "name")
