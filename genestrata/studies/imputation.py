@@ -1,36 +1,134 @@
 """Predicting the fold changes that a study did not report, by low-rank matrix factorization."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import cycle
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genestrata.functions.vectors import dot
-from genestrata.operators.scratch import Snapshots, materialize
-
+from genestrata.operators.blocks import runs_on_executors
+from genestrata.operators.scratch import Snapshots, materialize, materialize_measured
+
+BLOCK_EFFECTS = 2**20
+
+# Fewer effects than this are not worth a core.
+_LEAST_BLOCK_EFFECTS = 2**15
+
+# What a block holds for each effect. Study and gene are places in the block's lists of them.
+_PACKED = {"study": np.int32, "gene": np.int32, "change": np.float64}
+
+
+@runs_on_executors
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The effects of one task as one row."""
+    if not (batches := list(batches)):
+        return
+    order = [("geneid", "ascending"), ("series_id", "ascending")]
+    rows = pa.Table.from_batches(batches).sort_by(order)
+    block = {"block": [rows["block"][0].as_py()]}
+    for column, place in (("series_id", "study"), ("geneid", "gene")):
+        coded = rows[column].combine_chunks().dictionary_encode()
+        block[column] = pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary)
+        block[place] = [coded.indices.to_numpy().tobytes()]
+    yield pa.record_batch(block | {"change": [rows["log2foldchange"].to_numpy().tobytes()]})
+
+
+def _gene_blocks(effects: DataFrame) -> DataFrame:
+    """Store the effects in blocks of about ``BLOCK_EFFECTS`` at most, each gene in one block."""
+    rows = effects.select("series_id", "geneid", F.col("log2foldchange").cast("double"))
+    known, seen = materialize_measured(rows.dropna(), rows=F.count("*"))
+    cores, types = known.sparkSession.sparkContext.defaultParallelism, dict(known.dtypes)
+    busy_cores = min(cores, seen["rows"] // _LEAST_BLOCK_EFFECTS)
+    count = max(1, busy_cores, math.ceil(seen["rows"] / BLOCK_EFFECTS))
+    dealt = known.repartitionByRange(count, "geneid")
+    schema = (
+        f"block long, series_id array<{types['series_id']}>, study binary, "
+        f"geneid array<{types['geneid']}>, gene binary, change binary"
+    )
+    numbered = dealt.withColumn("block", F.spark_partition_id().cast("long"))
+    return materialize(numbered.mapInArrow(_pack, schema))
 
-def _least_squares(known: DataFrame, solve_for: str, rank: int, penalty: float) -> DataFrame:
-    """The ridge solution per ``solve_for``, given the other side's ``factors`` on every row."""
-    upper = np.triu_indices(rank)
 
-    @F.pandas_udf("array<double>")
-    def solve(sums: pd.Series, counts: pd.Series) -> pd.Series:
-        products, targets = np.hsplit(np.stack(sums.to_numpy()), [-rank])
-        gram = np.zeros((len(sums), rank, rank))
+@dataclass(frozen=True)
+class _Ridge:
+    """Weighted ridge regression of fold changes on one side's factors, to find the other side's.
+
+    The *sums* of a study or gene are the products of the factors with each other, those with the
+    fold change, the squared fold changes and the number of effects.
+    """
+
+    rank: int
+    penalty: float
+    outlier_scale: float
+
+    def _sums(self, owner: np.ndarray, factors: np.ndarray, change: np.ndarray) -> np.ndarray:
+        with np.errstate(over="ignore"):
+            weight = 1 / (1 + (change / self.outlier_scale) ** 2)
+        pairs = [(factors[i], factors[j]) for i, j in zip(*np.triu_indices(self.rank))]
+        pairs += [(change, other) for other in (*factors, change)]
+        sums = [np.bincount(owner, weight * left * right) for left, right in pairs]
+        return np.column_stack([*sums, np.bincount(owner)])
+
+    def _solve(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The factors for each row of ``sums``, and the weighted squares by which they miss."""
+        products, targets, squares, counts = np.hsplit(sums, [-self.rank - 2, -2, -1])
+        upper, gram = np.triu_indices(self.rank), np.zeros((len(sums), self.rank, self.rank))
         gram[:, upper[0], upper[1]] = gram[:, upper[1], upper[0]] = products
-        gram += penalty * counts.to_numpy()[:, None, None] * np.eye(rank)
-        return pd.Series(list(np.linalg.solve(gram, targets[:, :, None])[:, :, 0]))
-
-    terms = [f"sum(weight * factors[{i}] * factors[{j}])" for i, j in zip(*upper)]
-    terms += [f"sum(weight * log2foldchange * factors[{i}])" for i in range(rank)]
-    return (
-        known.groupBy(solve_for)
-        .agg(F.expr(f"array({', '.join(terms)})").alias("sums"), F.count("*").alias("count"))
-        .select(solve_for, solve("sums", "count").alias("factors"))
-    )
+        gram += self.penalty * counts[:, :, None] * np.eye(self.rank)
+        factors = np.linalg.solve(gram, targets[:, :, None])[:, :, 0]
+        explained = factors * (targets + self.penalty * counts * factors)
+        return factors, np.maximum(squares[:, 0] - explained.sum(axis=1), 0)
+
+    def _fit_block(self, block: pa.Table, studies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The factors of a block's genes, and what it adds with them to its studies' sums."""
+        study, gene, change = (np.frombuffer(block[n][0].as_py(), _PACKED[n]) for n in _PACKED)
+        given = studies.sort_by("place")["factors"].combine_chunks().flatten().to_numpy()
+        given = given.reshape(-1, self.rank).T
+        genes, _ = self._solve(self._sums(gene, given.take(study, axis=1), change))
+        return genes, self._sums(study, genes.T.take(gene, axis=1), change)
+
+    def _per_block(self, blocks: DataFrame, studies: DataFrame, side: str) -> DataFrame:
+        """``_fit_block`` of all blocks, as the ``numbers`` of each ``geneid`` or ``series_id``."""
+
+        def work(block: pa.Table, given: pa.Table) -> pa.Table:
+            numbers = dict(zip(("geneid", "series_id"), self._fit_block(block, given)))[side]
+            offsets = np.arange(len(numbers) + 1, dtype=np.int32) * numbers.shape[1]
+            lists = pa.ListArray.from_arrays(offsets, numbers.ravel())
+            return pa.table({side: block[side][0].values, "numbers": lists})
+
+        wanted = blocks.select("block", F.posexplode("series_id").alias("place", "series_id"))
+        given = wanted.join(studies, "series_id").selectExpr("block AS asker", "place", "factors")
+        key_type = blocks.schema[side].dataType.elementType.simpleString()
+        both = blocks.groupBy("block").cogroup(given.groupBy("asker"))
+        return both.applyInArrow(work, f"{side} {key_type}, numbers array<double>")
+
+    def genes(self, blocks: DataFrame, studies: DataFrame) -> DataFrame:
+        """The ``factors`` of each ``geneid`` that fit those of ``studies`` best."""
+        return self._per_block(blocks, studies, "geneid").toDF("geneid", "factors")
+
+    def next_studies(self, blocks: DataFrame, studies: DataFrame) -> DataFrame:
+        """Per ``series_id``: the ``factors`` that fit ``genes`` best, ``misses`` and ``count``."""
+
+        @F.pandas_udf("factors array<double>, misses double")
+        def solve(sums: pd.Series) -> pd.DataFrame:
+            factors, misses = self._solve(np.stack(sums.to_numpy()))
+            return pd.DataFrame({"factors": list(factors), "misses": misses})
+
+        width = math.comb(self.rank + 2, 2) + 1
+        totals = F.array(*(F.sum(F.get("numbers", place)) for place in range(width)))
+        return (
+            self._per_block(blocks, studies, "series_id")
+            .groupBy("series_id")
+            .agg(totals.alias("sums"))
+            .withColumns({"solved": solve("sums"), "count": F.get("sums", width - 1)})
+            .select("series_id", "solved.*", "count")
+        )
 
 
 @dataclass(frozen=True)
@@ -52,29 +150,27 @@ class FoldChangeModel:
         """Learn from ``series_id``, ``geneid`` and ``log2foldchange`` by alternating least squares.
 
         Spark ML's ALS gathers all rows of a study in one task. Here a study's normal equations
-        are sums, added up wherever its rows lie, and only the small systems are solved in NumPy.
+        are sums, added up wherever its rows lie. A gene has only one effect per study, so it lies
+        in one block and is solved there: neither its equations nor its factors are shuffled.
         Passes go on until one lowers the mean squared error by less than ``tolerance`` of it.
 
         Every value takes part as it is. So that a typo cannot dominate the squares, a value as
         large as ``outlier_scale`` has half the weight, and larger ones ever less.
         """
-        change = F.col("log2foldchange")
-        weight = (1 / (1 + F.pow(change / outlier_scale, 2))).alias("weight")
-        known = materialize(effects.select("series_id", "geneid", change, weight))
-        miss = F.sqrt("weight") * (change - F.col("predicted_log2foldchange"))
-
+        ridge, blocks = _Ridge(rank, penalty, outlier_scale), _gene_blocks(effects)
         noise = F.array(*(F.xxhash64("series_id", F.lit(i)) / float(2**63) for i in range(rank)))
-        with_study_factors = known.withColumn("factors", noise)
-        gene_states, study_states, error = Snapshots(), Snapshots(), math.inf
-        # Stored factors have a known size, so while they are few, no pass shuffles the effects.
-        while True:
-            genes, _ = gene_states.save(_least_squares(with_study_factors, "geneid", rank, penalty))
-            solved = _least_squares(known.join(genes, "geneid"), "series_id", rank, penalty)
-            model = cls(study_states.save(solved)[0], genes)
-            before, error = error, model.predict(known).agg(F.avg(miss * miss)).first()[0]
+        names = blocks.select(F.explode("series_id").alias("series_id")).distinct()
+        studies, error = names.withColumn("factors", noise), math.inf
+        # The genes follow from the studies of the pass before, so two states are kept.
+        for states in cycle((Snapshots(), Snapshots())):
+            solved, seen = states.save(
+                ridge.next_studies(blocks, studies), error=F.sum("misses") / F.sum("count")
+            )
+            before, error = error, seen["error"]
             if not error or not error < before * (1 - tolerance):
-                return model
-            with_study_factors = known.join(model.studies, "series_id")
+                break
+            studies = solved
+        return cls(solved.select("series_id", "factors"), materialize(ridge.genes(blocks, studies)))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted_log2foldchange`` to the rows whose study and gene the model knows."""

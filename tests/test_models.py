@@ -108,3 +108,15 @@ def test_tissues_are_inferred_from_free_text(spark, data_dir):
     assert_same_predictions(result, blind, "sample_id", "predicted_tissue")
     untrained = tissue_model.evaluate(altered(silver, "true", "char_tissue", "NA"))
     assert rows_of(untrained.select("role", "predicted_tissue").distinct()) == [("unlabeled", None)]
+
+
+def test_genes_are_solved_in_their_blocks_and_stored_once(spark, monkeypatch, written):
+    effects = spark.range(200).selectExpr(
+        "string(id % 5) AS series_id", "id DIV 5 AS geneid", "sin(id DIV 5) AS log2foldchange"
+    )
+    whole = imputation.FoldChangeModel.fit(effects, tolerance=0.5).predict(effects)
+    assert sum({"geneid", "factors"} <= set(table.columns) for table in written) == 1
+    monkeypatch.setattr(imputation, "BLOCK_EFFECTS", 70)
+    cut = imputation.FoldChangeModel.fit(effects, tolerance=0.5).predict(effects)
+    assert cut.count() == 200
+    assert_same_predictions(whole, cut, "series_id", "geneid", "predicted_log2foldchange")
