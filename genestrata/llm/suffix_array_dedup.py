@@ -12,6 +12,7 @@ texts enter as overlapping segments of bounded size, so that none, however long,
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from functools import partial
 
 import numpy as np
@@ -410,11 +411,19 @@ def repeat_groups(
         starts = "explode(sequence(start, start + (count - 1) * period, period)) AS start"
         return runs.selectExpr("repeat", "key", "length", starts)
 
+    def chained() -> DataFrame:
+        found = tasks.run_job(spark, sections)
+        # Repeats nest, so their sections may be far more than the size of the texts suggests.
+        sizing.enter_context(tasks.sized_for(spark, rows=found.count()))
+        return _chained(found, min_bytes)
+
     def groups() -> DataFrame:
-        chains = tasks.run_job(spark, lambda: _chained(tasks.run_job(spark, sections), min_bytes))
+        chains = tasks.run_job(spark, chained)
         holders = materialize(bodies.join(materialize(chains[["key"]].distinct()), "key"))
         repeats = _maximal(chains, holders, min_bytes)
         named = repeats.join(materialize(_digests(repeats, holders)), "repeat")
         return named.select("repeat_sha256", "key.doc_id", "start", "length")
 
-    return tasks.run_job(spark, groups)
+    with ExitStack() as sizing:
+        sizing.enter_context(tasks.sized_for(spark, text_bytes=anchors.text_bytes(bodies)))
+        return tasks.run_job(spark, groups)

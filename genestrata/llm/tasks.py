@@ -1,6 +1,7 @@
 """Running NumPy code in Spark's tasks, and jobs whose intermediate data rivals the corpus."""
 
 import io
+import math
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -22,6 +23,8 @@ from genestrata.session import RUNTIME_DEFAULTS, configured
 
 Batches = Iterator[pa.RecordBatch]
 RECORD_BUNDLES = "group long, records binary"
+ROWS_PER_TASK = 2**19
+TEXT_BYTES_PER_TASK = 2**23
 
 _GROUPS_PER_TASK = 8
 _JOB_SETTINGS = RUNTIME_DEFAULTS | {
@@ -45,6 +48,26 @@ def job_scope(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def sized_for(spark: SparkSession, rows: int = 0, text_bytes: int = 0) -> Iterator[None]:
+    """Give the jobs of the block as many tasks as so many short ``rows`` or ``text_bytes`` need.
+
+    Spark has a fixed number of shuffle tasks, and fills tasks by compressed bytes. Rows that differ
+    little from each other compress so well that a task would get many millions of them to sort.
+    """
+    needed = math.ceil(max(rows / ROWS_PER_TASK, text_bytes / TEXT_BYTES_PER_TASK))
+    partitions = str(max(task_count(spark), needed))
+    settings = {
+        "spark.sql.shuffle.partitions": partitions,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+        "spark.sql.files.maxPartitionBytes": "8m",
+        "spark.sql.files.maxRecordsPerFile": str(ROWS_PER_TASK),
+    }
+    with configured(spark, settings):
+        yield
+
+
 def run_into(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> None:
     """``run_job`` with the result in the new ``folder``, where it outlasts the application."""
     with job_scope(spark):

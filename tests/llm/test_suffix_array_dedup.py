@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from genestrata.llm import interval_tree, queries, suffix_array_dedup
+from genestrata.llm import interval_tree, queries, suffix_array_dedup, tasks
 from genestrata.llm.suffix_array_dedup import remove_repeated_bytes, repeat_groups
 from tests.llm import brute_force
 from tests.llm.corpora import corpus, in_order, prose, table_rows
@@ -160,3 +160,19 @@ def test_intervals_come_children_first():
 def test_a_repeat_joins_suffixes_that_are_not_neighbours():
     lefts, suffixes = [b"ppp", b"qqq", b"ppp"], [b"xxa", b"xxb", b"xxc"]
     assert list(interval_tree.maximal_repeats(lefts, suffixes, 2, 5)) == [([0, 2], 3, 2)]
+
+
+def test_more_occurrences_are_chained_in_more_tasks(spark, monkeypatch):
+    shares, chain, setting = [], suffix_array_dedup._chained, "spark.sql.shuffle.partitions"
+
+    def record(sections, min_bytes):
+        shares.append(sections.count() / int(spark.conf.get(setting)))
+        return chain(sections, min_bytes)
+
+    monkeypatch.setattr(suffix_array_dedup, "_chained", record)
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 2, raising=False)
+    before, docs = spark.conf.get(setting), [(n, PASSAGE[:400]) for n in range(30)]
+    found = rows_of(repeat_groups(corpus(spark, docs)), "doc_id", "start", "length")
+    assert found == [(n, 0, 400) for n in range(30)]
+    assert shares == [2]
+    assert spark.conf.get(setting) == before
