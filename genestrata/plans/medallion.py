@@ -18,7 +18,7 @@ from genestrata.operators.scratch import scratch_scope
 from genestrata.plans import landing
 from genestrata.plans.context import Report, Run
 from genestrata.samples import jobs as samples
-from genestrata.session import concurrently
+from genestrata.session import concurrently, listing_in_bulk
 from genestrata.sources.lake import LAYERS, Lake, layer_of
 from genestrata.studies import jobs as studies
 from genestrata.studies.bronze import data_rows
@@ -89,7 +89,7 @@ def run_task(run: Run, name: str) -> Report:
     missing = [table for table in task.reads if not run.lake.has(table)]
     if missing:
         raise MissingInputError(f"{name} needs the unwritten tables {', '.join(missing)}")
-    with scratch_scope(run.lake.spark):
+    with scratch_scope(run.lake.spark), listing_in_bulk(run.lake.spark):
         report = task.job(run)
     filesystem.touch(run.lake.spark, _finished_marker(run, name))
     return report
@@ -123,7 +123,8 @@ def run_tasks(run: Run, names: Iterable[str] = CORE_TASKS) -> dict[str, Outcome]
     for layer in LAYERS:
         due = [name for name in names if layer_of(name) == layer]
         attempts = (partial(_attempt, run, name, outcomes) for name in due)
-        outcomes.update(zip(due, concurrently(run.lake.spark, *attempts)))
+        with listing_in_bulk(run.lake.spark):
+            outcomes.update(zip(due, concurrently(run.lake.spark, *attempts)))
     if errors := [outcome.error for outcome in outcomes.values() if outcome.error]:
         raise RunFailedError(outcomes) from errors[0]
     return outcomes
@@ -151,7 +152,8 @@ def table_sizes(lake: Lake, tables: Iterable[str] = CORE_TASKS) -> DataFrame:
             F.count("*").alias("row_count"),
         )
 
-    return stack(concurrently(lake.spark, *(partial(size, table) for table in tables)))
+    with listing_in_bulk(lake.spark):
+        return stack(concurrently(lake.spark, *(partial(size, table) for table in tables)))
 
 
 def stored_lineage(lake: Lake, tables: Iterable[str]) -> DataFrame:

@@ -36,18 +36,35 @@ STARTUP_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def _listing_tasks(spark: SparkSession) -> str:
+    """Bronze has a folder per source file, and by default each is listed by a task of its own."""
+    return str(max(spark.sparkContext.defaultParallelism, 16))
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the runtime defaults that the session has not set. Results never depend on them."""
-    # Bronze has a folder per source file, and by default each is listed by a task of its own.
-    listing_tasks = str(max(spark.sparkContext.defaultParallelism, 16))
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
-    for key, value in (RUNTIME_DEFAULTS | listing).items():
+    for key, value in (RUNTIME_DEFAULTS | {_LISTING_TASKS: _listing_tasks(spark)}).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+@contextmanager
+def listing_in_bulk(spark: SparkSession) -> Iterator[None]:
+    """List many folders in few tasks during the block, even if the session was not prepared."""
+    is_ours = spark.conf.get(_LISTING_TASKS, None) is None
+    if is_ours:
+        spark.conf.set(_LISTING_TASKS, _listing_tasks(spark))
+    try:
+        yield
+    finally:
+        if is_ours:
+            spark.conf.unset(_LISTING_TASKS)
+
+
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A prepared session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("genestrata")
