@@ -32,3 +32,12 @@ def test_counting_stored_rows_lists_in_bulk(spark, example_dir, listing_tasks):
     assert rows_of(medallion.table_sizes(run.lake, [BRONZE])) == [(BRONZE, "bronze", rows)]
     assert listing_tasks == [max(spark.sparkContext.defaultParallelism, 16)]
     assert spark.conf.get(LISTING_TASKS, None) is None
+
+
+def test_a_failed_run_lists_in_bulk_and_restores_the_session(spark, example_dir, listing_tasks):
+    run = Run.temporary(spark, example_dir)
+    run.lake.overwrite(BRONZE, spark.range(1).selectExpr("'no study' AS bronze_source_file"))
+    with pytest.raises(medallion.RunFailedError):
+        medallion.run_tasks(run, ["silver_study_genes"])
+    assert listing_tasks == [max(spark.sparkContext.defaultParallelism, 16)]
+    assert spark.conf.get(LISTING_TASKS, None) is None
