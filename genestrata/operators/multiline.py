@@ -2,43 +2,91 @@
 
 Whether a line ends inside quotes depends on whether it starts inside them, so a file seems to
 need reading from its start. But a line can only keep that state, flip it or force it. The state
-after any line is therefore the last forced one, flipped as often as lines have flipped it since,
-and running totals give both without bringing a file into one task.
+after any line is therefore the last forced one, flipped as often as lines have flipped it since.
+The same holds for whole spans of lines. So the records that reach from one span into the next are
+found first, without any text, and then the text is shuffled once, to where its record starts.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from genestrata.functions.delimited import COMMA, ends_inside_quotes
-from genestrata.operators import ordered
+from genestrata.operators.ordered import SPAN, spans_by_position
 from genestrata.operators.scratch import materialize
 
 
+def _with_moves(lines: DataFrame, separator: str) -> DataFrame:
+    """Add whether each line ends inside quotes, as 1 or 0, ``from_outside`` and ``from_inside``."""
+    has_quote = F.col("line").contains('"')
+    outside, inside = (
+        F.when(has_quote, ends_inside_quotes(text, separator).cast("int"))
+        for text in (F.col("line"), F.concat(F.lit('"'), "line"))
+    )
+    moves = {"from_outside": outside.otherwise(0), "from_inside": inside.otherwise(1)}
+    return lines.withColumns(moves)
+
+
+def _chained(moves: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Replace each move by what all the moves up to it do together."""
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    outside, inside, flips = F.col("from_outside"), F.col("from_inside"), F.col("flips")
+    counted = moves.withColumn("flips", F.count_if(outside > inside).over(so_far))
+    forced = F.last(F.when(outside == inside, outside + flips), ignorenulls=True).over(so_far)
+    states = {
+        name: (F.coalesce("forced", F.lit(start)) + flips) % 2
+        for start, name in enumerate(("from_outside", "from_inside"))
+    }
+    return counted.withColumn("forced", forced).withColumns(states).drop("flips", "forced")
+
+
+def _open_records(lines: DataFrame, source: str, separator: str) -> DataFrame:
+    """Per span that starts inside a record: that record's ``first_span`` and ``last_line``."""
+    moves = _with_moves(lines, separator).drop("line")
+    spans = (
+        _chained(moves, Window.partitionBy(source, SPAN).orderBy("line_no"))
+        .groupBy(source, SPAN)
+        .agg(
+            *(F.max_by(name, "line_no").alias(name) for name in ("from_outside", "from_inside")),
+            F.min(F.when(F.col("from_inside") == 0, F.col("line_no"))).alias("closing"),
+        )
+    )
+    onward, backward = (Window.partitionBy(source).orderBy(by(SPAN)) for by in (F.asc, F.desc))
+    is_open = F.lag("from_outside", 1, 0).over(onward)
+    entered = _chained(spans, onward).withColumn("is_open", is_open)
+    starts_record = (F.col("is_open") == 0) | F.isnotnull("closing")
+    ends = {
+        "first_span": F.max(F.when(starts_record, F.col(SPAN))).over(
+            onward.rowsBetween(Window.unboundedPreceding, -1)
+        ),
+        "last_line": F.min("closing").over(backward),
+    }
+    return entered.withColumns(ends).where("is_open = 1").select(source, SPAN, *ends)
+
+
 def join_records(lines: DataFrame, source: str = "file_name", separator: str = COMMA) -> DataFrame:
     """One row per record, numbered by its first line, with line feeds between its lines.
 
     ``source`` names a line's file. A record that is still open at the end of its file is no record:
-    its lines stay apart.
+    its lines stay apart. ``lines`` is read twice.
     """
-    file, columns = [source], [source, "line_no", "line"]
-    line_no, kept = F.col("line_no"), [*columns, ordered.SPAN]
-    from_outside = ends_inside_quotes("line", separator).cast("int")
-    from_inside = ends_inside_quotes(F.concat(F.lit('"'), "line"), separator).cast("int")
-    moves = ordered.spans_by_position(lines, "line_no").withColumn("opens", from_outside)
-    moves = materialize(moves.withColumn("flips", (F.col("opens") > from_inside).cast("int")))
-    counted = ordered.with_running_sums(moves, file, "line_no", ["flips"])
-
-    parity = (F.col("opens") + F.col("flips_so_far")).alias("parity")
-    forcing = F.when(F.col("opens") == from_inside, F.struct(line_no, parity)).alias("forcing")
-    counted = materialize(counted.select(*kept, "flips_so_far", forcing))
-    states = ordered.with_running_max(counted, file, "line_no", forced=F.col("forcing"))
-
-    is_closed = (F.coalesce("forced.parity", F.lit(0)) + F.col("flips_so_far")) % 2 == 0
-    states = materialize(states.select(*kept, F.when(is_closed, line_no).alias("closing")))
-    ended = ordered.with_running_min(states, file, "line_no", True, last=F.col("closing"))
+    columns, line_no = [source, "line_no", "line"], F.col("line_no")
+    lines = spans_by_position(lines.select(*columns), "line_no")
+    open_records = materialize(_open_records(lines, source, separator))
+    span = F.when(line_no <= F.col("last_line"), F.col("first_span")).otherwise(F.col(SPAN))
+    stays_open = F.isnotnull("first_span") & F.isnull("last_line")
+    gathered = lines.join(open_records, [source, SPAN], "left").select(
+        *columns, span.alias(SPAN), stays_open.alias("stays_open")
+    )
+
+    in_span = Window.partitionBy(source, SPAN).orderBy("line_no")
+    closing = F.max(F.when(~F.col("stays_open") & (F.col("from_outside") == 0), line_no))
+    before = closing.over(in_span.rangeBetween(Window.unboundedPreceding, -1))
+    last = closing.over(in_span.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    records = ended.groupBy(*file, F.coalesce("last", line_no)).agg(
-        F.min(line_no).alias("line_no"),
-        F.array_join(in_order, "\n").alias("line"),
+    return (
+        _chained(_with_moves(gathered, separator), in_span)
+        .withColumn("record", F.when(line_no <= last, before).otherwise(line_no))
+        .groupBy(source, SPAN, "record")
+        .agg(F.min(line_no).alias("line_no"), F.array_join(in_order, "\n").alias("line"))
+        .select(*columns)
     )
-    return records.select(*columns)

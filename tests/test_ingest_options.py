@@ -255,3 +255,12 @@ def test_ids_are_recovered_only_from_clues_with_one_candidate(spark, tmp_path):
     lines = numbered({"GSE1.csv": ["GeneID,GB_ACC,Symbol", *rows]})
     found = QUERIES["study_gene_id_recovery"](spark, write_tables(tmp_path, geo_csv_lines=lines))
     assert [row[-2:] for row in rows_of(found)] == list(rows.values())
+
+
+def test_records_cross_many_spans_without_their_text_being_stored(spark, monkeypatch, written):
+    monkeypatch.setattr(ordered, "SPAN_BITS", 2)
+    closed, unclosed = ['"a', *"bcdefghijk", 'l","m', 'n"'], ['"never', *"opqrstuvw", '""', "x"]
+    lines = raw_frame(spark, GEO_CSV_LINES, numbered({"a.csv": ["h", *closed, *unclosed]}))
+    expected = [(1, "h"), (2, "\n".join(closed)), *enumerate(unclosed, len(closed) + 2)]
+    assert rows_of(join_records(lines), "line_no", "line") == expected
+    assert not any("line" in table.columns for table in written)
