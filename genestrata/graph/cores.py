@@ -1,30 +1,55 @@
 """Core numbers: how deep inside the dense part of the graph each node lies."""
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genestrata.graph.model import Graph, own
+from genestrata.graph.blocks import Block
+from genestrata.graph.model import Graph
+from genestrata.operators.blocks import runs_on_executors
 from genestrata.operators.scratch import until_stable
 
 
+def _announce(block: Block, bound: np.ndarray) -> None:
+    """Pass on the bounds. A guest hears of each bound once, with the number that have it."""
+    block.keep(bound=bound)
+    block.lend("guest_bound", bound)
+    pairs, counts = np.unique(block["guest"] << 32 | bound[block["node"]], return_counts=True)
+    guest, owner = pairs >> 32, block["owner"]
+    block.deal(owner, tallies=np.bincount(guest))
+    block.deal(owner[guest], tallied_bound=pairs % 2**32, neighbors=counts)
+
+
+@runs_on_executors
+def _lower(block: Block) -> None:
+    node = np.r_[block["node"], np.repeat(block["lent"], block["tallies"])]
+    bound = np.r_[block["guest_bound"][block["guest"]], block["tallied_bound"]]
+    neighbors = np.r_[np.ones_like(block["node"]), block["neighbors"]]
+    order = np.argsort((node << 32) - bound)
+    node, bound, degree = node[order], bound[order], block["degree"]
+    at_or_above = np.cumsum(neighbors[order]) - (np.cumsum(degree) - degree)[node]
+    lowered = np.zeros_like(degree)
+    np.maximum.at(lowered, node, np.minimum(bound, at_or_above))
+    if np.any(lowered < block["bound"]):
+        block.keep(changed=np.ones(1, bool))
+    _announce(block, lowered)
+
+
 def core_numbers(graph: Graph) -> DataFrame:
     """Each node's ``name``, ``degree`` and exact ``core_number``.
 
     Starting from its degree, each node lowers its bound to the largest ``k`` for which ``k``
     neighbours have a bound of at least ``k``; this ends at the core numbers (Montresor et al.,
-    2013). Neighbours are counted per bound first. Bounds never exceed degrees, so even a hub
-    sees at most ``2 * sqrt(edges)`` different ones.
+    2013). Each block counts neighbours per bound first. Bounds never exceed degrees, so even a hub
+    hears of at most ``2 * sqrt(edges)`` different ones from a block.
     """
-    neighbors = F.count_if(~F.col("is_self")).alias("neighbors")
-    at_or_above = F.sum("neighbors").over(Window.partitionBy("id").orderBy(F.desc("bound")))
-    lowered = F.max(F.least("bound", "at_or_above"))
-    update = (lowered.alias("bound"), (lowered < own("bound")).alias("changed"))
+    blocks = graph.blocks.unweighted().with_columns(graph.nodes, "degree")
 
-    def step(state: DataFrame) -> DataFrame:
-        counts = graph.send(state).groupBy("id", "bound", "is_self").agg(neighbors)
-        return counts.withColumn("at_or_above", at_or_above).groupBy("id").agg(*update)
+    def step(letters: DataFrame) -> DataFrame:
+        return blocks.answer(letters, _lower).withColumn("changed", F.col("topic") == "changed")
 
-    start = graph.nodes.select("id", F.col("degree").alias("bound"))
-    return graph.nodes.join(until_stable(start, step, steps_per_save=4), "id").select(
+    start = blocks.start(lambda block: _announce(block, block["degree"]))
+    bounds = blocks.kept(until_stable(start, step, steps_per_save=8), "bound")
+    return graph.nodes.join(bounds, "id").select(
         "name", "degree", F.col("bound").cast("int").alias("core_number")
     )
