@@ -15,6 +15,9 @@ from genestrata.operators.joins import attach
 from genestrata.operators.scratch import materialize
 from genestrata.studies.nodes import gene_key
 
+# The study columns that name a gene.
+STUDY_COLUMNS = ("geneid", "symbol", "gb_acc")
+
 
 def _mentions(rows: DataFrame, **identifiers: Column) -> DataFrame:
     """The identifiers that each row ``names``, each written as ``<kind>:<value>``."""
@@ -23,13 +26,21 @@ def _mentions(rows: DataFrame, **identifiers: Column) -> DataFrame:
 
 
 def _groups(mentions: DataFrame) -> DataFrame:
-    """Each identifier's ``name``, and as ``group_id`` the least name that it is linked to."""
-    named = mentions.select(F.array_min("names").alias("first"), F.explode("names").alias("name"))
+    """Each identifier's ``name``, and a ``label`` that just the identifiers linked to it share.
+
+    A row's *anchor* is its greatest name, which is its symbol if it has one. Most identifiers occur
+    with one anchor only. So the graph needs only the anchors that some identifier ties together.
+    """
+    named = mentions.select(F.array_max("names").alias("anchor"), F.explode("names").alias("name"))
     links = materialize(named.dropna().distinct())
-    edges = links.where("first != name").selectExpr("first AS a", "name AS b", "1D AS weight")
-    components = connected_components(Graph.from_edges(edges))
-    grouped = links.select("name").distinct().join(components, "name", "left")
-    return grouped.select("name", F.coalesce("group", "name").alias("group_id"))
+    homes = materialize(
+        links.groupBy("name").agg(F.max("anchor").alias("home"), F.count("*").alias("anchors"))
+    )
+    ties = links.join(homes.where("anchors > 1"), "name").where("anchor != home")
+    edges = ties.selectExpr("anchor AS a", "home AS b", "1D AS weight").distinct()
+    components = connected_components(Graph.from_edges(edges)).selectExpr("name AS home", "group")
+    grouped = homes.join(components, "home", "left")
+    return grouped.select("name", F.coalesce("group", "home").alias("label"))
 
 
 def identifier_crosswalk(studies: DataFrame, panels: DataFrame, expression: DataFrame) -> DataFrame:
@@ -47,12 +58,13 @@ def identifier_crosswalk(studies: DataFrame, panels: DataFrame, expression: Data
     ]
     kind, value = (F.split("name", ":", 2)[place] for place in (0, 1))
     members = materialize(
-        _groups(stack(mentions)).select(kind.alias("id_kind"), value.alias("id_value"), "group_id")
+        _groups(stack(mentions)).select(kind.alias("id_kind"), value.alias("id_value"), "label")
     )
     geneid = F.when(F.col("id_kind") == "geneid", F.col("id_value").try_cast("bigint"))
-    groups = members.groupBy("group_id").agg(
+    groups = members.groupBy("label").agg(
+        F.min(F.concat_ws(":", "id_kind", "id_value")).alias("group_id"),
         F.count("*").alias("group_size"),
         F.count(geneid).alias("gene_ids"),
         F.when(F.count(geneid) == 1, F.max(geneid)).alias("geneid"),
     )
-    return attach(members, groups, "group_id").select("id_kind", "id_value", *groups.columns)
+    return attach(members, groups, "label").drop("label")

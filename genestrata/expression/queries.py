@@ -1,5 +1,6 @@
 """Ready-made queries on expression. Each takes a session and a folder of raw inputs."""
 
+from collections.abc import Iterable
 from dataclasses import replace
 from functools import partial
 
@@ -30,6 +31,7 @@ from genestrata.sources.files import DataDir, named_lake, open_raw, read_raw
 from genestrata.sources.schemas import ATLAS_EXPERIMENTS, ATLAS_MATRIX_LINES, ATLAS_SEARCH_PAGES
 from genestrata.studies import jobs as study_jobs
 from genestrata.studies.queries import load_studies_and_panels
+from genestrata.studies.silver import STUDY_ALIASES
 
 
 def load_first_hits(
@@ -53,10 +55,12 @@ def load_expression(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return silver.silver_cells(_load_clean_cells(spark, data_dir))
 
 
-def _load_silver_tables(spark: SparkSession, data_dir: DataDir) -> dict[str, DataFrame]:
+def _load_silver_tables(
+    spark: SparkSession, data_dir: DataDir, study_columns: Iterable[str] = STUDY_ALIASES
+) -> dict[str, DataFrame]:
     (studies, panels), expression = concurrently(
         spark,
-        partial(load_studies_and_panels, spark, data_dir),
+        partial(load_studies_and_panels, spark, data_dir, study_columns),
         partial(load_expression, spark, data_dir),
     )
     return {study_jobs.STUDIES: studies, study_jobs.PANELS: panels, jobs.SILVER: expression}
@@ -179,7 +183,8 @@ def silver_table_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def gene_identifier_crosswalk(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The gene identifiers of studies, panels and experiments, in groups that belong together."""
-    return crosswalk.identifier_crosswalk(*_load_silver_tables(spark, data_dir).values())
+    tables = _load_silver_tables(spark, data_dir, crosswalk.STUDY_COLUMNS)
+    return crosswalk.identifier_crosswalk(*tables.values())
 
 
 def expression_contrasts(spark: SparkSession, data_dir: DataDir) -> DataFrame:

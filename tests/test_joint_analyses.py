@@ -201,3 +201,15 @@ def test_the_connecting_subnetwork_keeps_its_cost_bound(spark):
     panel = {row[0] for row in sql_rows(network_sql.PANEL_PROTEINS, folder, "string_id")}
     found = rows_of(QUERIES["panel_connecting_subnetwork"](spark, folder))
     assert_connects_cheaply(found, edges, panel)
+
+
+def test_only_symbols_that_are_tied_together_enter_the_graph(spark, written):
+    studies = [(str(n), f"s{n}", f"acc{n}") for n in range(10, 30)]
+    found = identifier_crosswalk(
+        frame(spark, studies, "geneid string, symbol string, gb_acc string"),
+        frame(spark, [(10, "s11")], "geneid long, symbol string"),
+        frame(spark, [("e", "s11"), ("e", "s12")], "gene_id string, gene_name string"),
+    )
+    groups = rows_of(found.select("group_id", "group_size", "gene_ids").distinct())
+    assert groups == [("atlas_id:e", 10, 3), *((f"gb_acc:ACC{n}", 3, 1) for n in range(13, 30))]
+    assert next(table for table in written if table.columns == ["a", "b", "weight"]).count() == 2
