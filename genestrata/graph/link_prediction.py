@@ -1,9 +1,10 @@
 """Suggesting the edges that a graph most likely lacks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genestrata.graph.model import Graph
+from genestrata.operators.cleaning import stack
 from genestrata.operators.ordered import with_place_in_group
 from genestrata.operators.scratch import materialize
 from genestrata.operators.selection import top_per_group
@@ -11,6 +12,9 @@ from genestrata.operators.selection import top_per_group
 # What a walk's second and third node score. Integers keep the ranking the same on any cluster.
 _VISIT_POINTS = {2: 2, 3: 1}
 
+WALKS_PER_PART = 2**16
+_WALKS_PER_TASK = 2**20
+
 
 def _numbered_exits(graph: Graph) -> DataFrame:
     """Each node's arcs numbered from 1, with the degree of the node that they lead to.
@@ -23,6 +27,41 @@ def _numbered_exits(graph: Graph) -> DataFrame:
     return materialize(with_place_in_group(arcs, ["src"], ["dst"], "exit").join(ahead, "dst"))
 
 
+def _scores(graph: Graph, walkers: DataFrame, starts: DataFrame, walk_count: int) -> DataFrame:
+    """The ``score`` of each non-neighbour ``dst`` that the walks from ``src`` have visited.
+
+    A node's walks and arcs are shuffled once, to where visits are counted, neighbours are struck
+    out and the best are picked. The candidates of a node with many walks are cut into parts.
+    """
+    visited = [f"visit_{step}" for step in _VISIT_POINTS]
+
+    def part(node: str) -> Column:
+        return F.pmod(F.xxhash64(node), F.ceil(F.col("walks") / WALKS_PER_PART))
+
+    parts = F.explode(F.array_distinct(F.array(*map(part, visited)))).alias("part")
+    walks = walkers.select(F.col("id").alias("src"), "walks", parts, *visited)
+    # An arc travels as a walk that lacks its last visit.
+    arcs = graph.arcs.join(starts, F.col("src") == F.col("id")).select(
+        "src", "walks", part("dst").alias("part"), F.col("dst").alias(visited[0])
+    )
+    visits = (
+        F.struct(F.col(name).alias("dst"), F.lit(points).alias("points"))
+        for name, points in zip(visited, _VISIT_POINTS.values())
+    )
+    score = F.sum("points") / (F.max("walks") * sum(_VISIT_POINTS.values()))
+    cores = walkers.sparkSession.sparkContext.defaultParallelism
+    return (
+        stack([walks, arcs])
+        .repartition(max(cores, walk_count // _WALKS_PER_TASK), "src", "part")
+        .select("*", F.inline(F.array(*visits)))
+        .where(F.isnotnull("dst") & (part("dst") == F.col("part")))
+        .groupBy("src", "part", "dst")
+        .agg(score.alias("score"), F.bool_or(F.isnull(visited[-1])).alias("is_linked"))
+        .where(~F.col("is_linked"))
+        .select("src", "dst", "score")
+    )
+
+
 def suggest_links(
     graph: Graph, count: int = 10, walks_per_node: int = 96, walks_per_arc: int = 4
 ) -> DataFrame:
@@ -37,7 +76,8 @@ def suggest_links(
     exits = _numbered_exits(graph)
     per_arc = F.greatest(F.ceil(walks_per_node / F.col("degree")), F.lit(walks_per_arc))
     starts = graph.nodes.select("id", "degree", per_arc * F.col("degree"))
-    walkers = exits.join(starts.toDF("id", "arcs", "walks"), F.col("src") == F.col("id")).select(
+    starts = starts.toDF("id", "arcs", "walks")
+    walkers = exits.join(starts, F.col("src") == F.col("id")).select(
         "id", "walks", "dst", "degree", F.explode(F.sequence("exit", "walks", "arcs")).alias("walk")
     )
     for step in range(2, max(_VISIT_POINTS) + 1):
@@ -46,16 +86,8 @@ def suggest_links(
         arrived = leaving.join(exits, ["src", "exit"]).drop("src", "exit")
         walkers = arrived.withColumn(f"visit_{step}", F.col("dst"))
 
-    visits = (
-        F.struct(F.col(f"visit_{step}").alias("dst"), F.lit(points).alias("points"))
-        for step, points in _VISIT_POINTS.items()
-    )
-    scores = (
-        walkers.select(F.col("id").alias("src"), "walks", F.inline(F.array(*visits)))
-        .groupBy("src", "dst")
-        .agg((F.sum("points") / (F.max("walks") * sum(_VISIT_POINTS.values()))).alias("score"))
-        .join(graph.arcs, ["src", "dst"], "left_anti")
-    )
+    most_walks = walks_per_node * graph.node_count + walks_per_arc * 2 * graph.edge_count
+    scores = _scores(graph, walkers, starts, most_walks)
     best = top_per_group(scores, ["src"], [F.desc("score"), "dst"], count, "rank")
     return graph.named(graph.named(best, "src", "name"), "dst", "candidate").select(
         "name", "rank", "candidate", "score"
