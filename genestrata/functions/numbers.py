@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from genestrata.functions.text import SPACE, trimmed
+from genestrata.functions.text import SPACE, as_column, trimmed
 
 # Spark's cast also takes `NaN`, `1d` and `0x1p3`, so the shape of a number is checked first.
 _DECIMAL = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
@@ -13,6 +13,8 @@ _NUMBER = rf"\A{SPACE}*+([+-]?(?:{_DECIMAL}|(?i:inf(?:inity)?))){SPACE}*+\z"
 
 # From here on a double no longer tells neighbouring integers apart.
 _EXACT_INTEGERS_BELOW = float(2**53)
+# Most ids are a few digits, which need no detour through a double.
+_PLAIN_ID = r"\A[0-9]{1,15}+\z"
 
 
 def number(text: Column | str) -> Column:
@@ -20,6 +22,12 @@ def number(text: Column | str) -> Column:
     return F.nullif(F.regexp_extract(text, _NUMBER, 1), F.lit("")).try_cast("double")
 
 
+def plain_number(text: Column | str) -> Column:
+    """The ``number`` of an unpadded decimal, else null. Nothing is cut out, so it costs less."""
+    text = as_column(text)
+    return F.when(text.rlike(rf"\A[+-]?{_DECIMAL}\z"), text.try_cast("double"))
+
+
 def number_or_zero(text: Column | str) -> Column:
     """The number of ``text``, or 0.0 without one."""
     return F.coalesce(number(text), F.lit(0.0))
@@ -32,9 +40,10 @@ def is_finite(value: Column | str) -> Column:
 
 def whole_id(text: Column | str) -> Column:
     """The integer that ``text`` spells (``12``, ``0012``, ``12.0``, ``1.2e1``), else null."""
-    value = number(text)
+    text, value = as_column(text), number(text)
     is_whole = (F.abs(value) < _EXACT_INTEGERS_BELOW) & (F.rint(value) == value)
-    return F.when(is_whole, value.try_cast("bigint"))
+    plain = F.when(text.rlike(_PLAIN_ID), text.try_cast("bigint"))
+    return plain.when(is_whole, value.try_cast("bigint"))
 
 
 def canonical_id(text: Column | str) -> Column:

@@ -18,7 +18,7 @@ from genestrata.operators.scratch import scratch_scope
 from genestrata.plans import landing
 from genestrata.plans.context import Report, Run
 from genestrata.samples import jobs as samples
-from genestrata.session import concurrently, listing_in_bulk
+from genestrata.session import concurrently, in_small_tasks, listing_in_bulk
 from genestrata.sources.lake import LAYERS, Lake, layer_of
 from genestrata.studies import jobs as studies
 from genestrata.studies.bronze import data_rows
@@ -85,13 +85,13 @@ def _finished_marker(run: Run, name: str) -> str:
 
 def run_task(run: Run, name: str) -> Report:
     """Run one task by itself, after checking that the tables it reads have been written."""
-    task = TASKS[name]
+    task, spark = TASKS[name], run.lake.spark
     missing = [table for table in task.reads if not run.lake.has(table)]
     if missing:
         raise MissingInputError(f"{name} needs the unwritten tables {', '.join(missing)}")
-    with scratch_scope(run.lake.spark), listing_in_bulk(run.lake.spark):
+    with scratch_scope(spark), listing_in_bulk(spark), in_small_tasks(spark):
         report = task.job(run)
-    filesystem.touch(run.lake.spark, _finished_marker(run, name))
+    filesystem.touch(spark, _finished_marker(run, name))
     return report
 
 
@@ -123,7 +123,7 @@ def run_tasks(run: Run, names: Iterable[str] = CORE_TASKS) -> dict[str, Outcome]
     for layer in LAYERS:
         due = [name for name in names if layer_of(name) == layer]
         attempts = (partial(_attempt, run, name, outcomes) for name in due)
-        with listing_in_bulk(run.lake.spark):
+        with listing_in_bulk(run.lake.spark), in_small_tasks(run.lake.spark):
             outcomes.update(zip(due, concurrently(run.lake.spark, *attempts)))
     if errors := [outcome.error for outcome in outcomes.values() if outcome.error]:
         raise RunFailedError(outcomes) from errors[0]

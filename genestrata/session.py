@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -38,6 +38,12 @@ STARTUP_DEFAULTS = {
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# Compressed text takes so much work per byte that a task of Spark's usual size runs for a minute.
+_SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+
 
 def _listing_tasks(spark: SparkSession) -> str:
     """Bronze has a folder per source file, and by default each is listed by a task of its own."""
@@ -52,17 +58,19 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-@contextmanager
-def listing_in_bulk(spark: SparkSession) -> Iterator[None]:
+def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    return configured(spark, unset)
+
+
+def listing_in_bulk(spark: SparkSession) -> AbstractContextManager:
     """List many folders in few tasks during the block, even if the session was not prepared."""
-    is_ours = spark.conf.get(_LISTING_TASKS, None) is None
-    if is_ours:
-        spark.conf.set(_LISTING_TASKS, _listing_tasks(spark))
-    try:
-        yield
-    finally:
-        if is_ours:
-            spark.conf.unset(_LISTING_TASKS)
+    return _unless_set(spark, {_LISTING_TASKS: _listing_tasks(spark)})
+
+
+def in_small_tasks(spark: SparkSession) -> AbstractContextManager:
+    """Let no stage of the block wait for a few long tasks. Sizes that the session has set stay."""
+    return _unless_set(spark, _SMALL_TASKS)
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:

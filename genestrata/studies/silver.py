@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genestrata.functions.numbers import number, whole_id
+from genestrata.functions.numbers import number, plain_number, whole_id
 from genestrata.functions.text import clean_cell, mentions_any, trimmed
 from genestrata.operators.joins import attach
 from genestrata.operators.projection import with_computed
@@ -42,20 +42,29 @@ PANEL_FORMULAS: Aliases = {
 PANEL_EXCLUDED_WORDS = ("uncharacterized", "trna")
 
 
-def _with_values(rows: DataFrame, aliases: Aliases) -> DataFrame:
-    """Add a column per name in ``aliases``: the first cleaned cell under one of its headers.
+def _first_value(found: str, headers: Sequence[str], is_number: bool) -> Column:
+    """The first cleaned cell under one of ``headers``, or the number that it spells.
 
-    These cells are cleaned as one array, because an expression per header generates a method too
-    long for the JVM to compile. Spark cannot prune an array, so unwanted aliases are best left out.
+    ``found``, the first raw cell, nearly always settles it in compiled code. Only otherwise are all
+    cells cleaned, as an array, which Spark interprets. That array also keeps Spark from fusing all
+    columns into one method too long for the JVM to compile.
     """
-    headers = [header for spellings in aliases.values() for header in spellings]
-    cells = F.array(*map(cell_under, headers))
-    clean_rows = with_computed(rows, _values=F.transform(cells, clean_cell))
+    values = F.array_compact(F.transform(F.array(*map(cell_under, headers)), clean_cell))
+    settled = plain_number(found) if is_number else clean_cell(found)
+    searched = F.get(F.transform(values, number) if is_number else values, 0)
+    return F.coalesce(settled, F.when(F.isnotnull(found), searched))
 
-    def first_value(spellings: Sequence[str]) -> Column:
-        return F.coalesce(*(F.expr(f"_values[{headers.index(header)}]") for header in spellings))
 
-    return clean_rows.withColumns({name: first_value(aliases[name]) for name in aliases})
+def _with_values(rows: DataFrame, aliases: Aliases, numbers: Sequence[str] = ()) -> DataFrame:
+    """Add the ``_first_value`` of each name in ``aliases``. Those in ``numbers`` are doubles.
+
+    They are computed once per row and never pruned, so unwanted aliases are best left out.
+    """
+    found = {name: f"_found{place}" for place, name in enumerate(aliases)}
+    cells = {found[name]: F.coalesce(*map(cell_under, aliases[name])) for name in aliases}
+    values = (_first_value(found[n], aliases[n], n in numbers).alias(n) for n in aliases)
+    clean_rows = with_computed(rows.withColumns(cells), _values=F.struct(*values)).drop(*cells)
+    return clean_rows.withColumns({name: F.col("_values")[name] for name in aliases})
 
 
 def aliases_of(columns: Iterable[str]) -> Aliases:
@@ -96,10 +105,10 @@ def clean_studies(bronze: DataFrame, aliases: Aliases = STUDY_ALIASES) -> DataFr
     Each column takes the first of its aliases that has a value in the row. ``geneid`` stays
     text, because probes name several genes or none; repeated rows stay too.
     """
-    return _with_values(data_rows(study_files(bronze)), aliases).select(
+    return _with_values(data_rows(study_files(bronze)), aliases, STUDY_STATISTICS).select(
         routing.source_id().alias("series_id"),
         "line_no",
-        *(number(name).alias(name) if name in STUDY_STATISTICS else name for name in aliases),
+        *aliases,
         "ingested_at",
         "bronze_source_file",
     )
