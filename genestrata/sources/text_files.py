@@ -30,6 +30,7 @@ from genestrata.sources.ranges import opened
 
 _LINE_TYPES = {"file_name": "string", "line_no": "long", "line": "string", "landed_at": "timestamp"}
 _BLOCK_BYTES = 2**20
+_LINES_PER_BATCH = 4096
 _LOOK_AHEAD_BYTES = 2**14
 
 
@@ -61,18 +62,30 @@ def _whole_lines(blocks: Iterable[bytes], at_least_one: bool) -> Iterator[bytes]
         yield b"".join([*begun, b"\n"])
 
 
+def _owned_lines(file: pa.NativeFile, part: dict) -> Iterator[pa.Array]:
+    """A range's lines, a batch at a time.
+
+    Each line will carry its file's name, so a block of short lines is too much for one batch.
+    """
+    is_first = part["start"] == 0
+    for block in _whole_lines(_owned_text(file, part), at_least_one=is_first):
+        text = block.decode("utf-8-sig" if is_first else "utf-8", "replace")
+        lines = pc.split_pattern(text.replace("\r\n", "\n"), "\n").values[:-1]
+        for first in range(0, len(lines), _LINES_PER_BATCH):
+            yield lines.slice(first, _LINES_PER_BATCH)
+        is_first = False
+
+
 @runs_on_executors
 def _read_lines(batches: Batches, folder: str) -> Batches:
     for batch in batches:
         for (file, part), landed_at in zip(opened(folder, batch), batch["landed_at"]):
-            line_no, is_first = part["first_line"], part["start"] == 0
-            for block in _whole_lines(_owned_text(file, part), at_least_one=is_first):
-                text = block.decode("utf-8-sig" if is_first else "utf-8", "replace")
-                lines = pc.split_pattern(text.replace("\r\n", "\n"), "\n").values[:-1]
+            line_no = part["first_line"]
+            for lines in _owned_lines(file, part):
                 name, time = (pa.repeat(one, len(lines)) for one in (part["file_name"], landed_at))
                 numbers = np.arange(line_no, line_no + len(lines))
                 yield pa.record_batch([name, numbers, lines, time], list(_LINE_TYPES))
-                line_no, is_first = line_no + len(lines), False
+                line_no += len(lines)
 
 
 def _member_start(file: pa.NativeFile, part: dict) -> tuple[int | None]:
