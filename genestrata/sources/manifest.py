@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import batched
+from itertools import batched, chain
 from operator import or_
 
 import pyarrow as pa
@@ -79,10 +79,12 @@ def _chunks(store: fs.FileSystem, root: str, file_name: str) -> Iterator[dict]:
 
 
 def _list_chunks(batches: Batches, folder: str) -> Batches:
+    """A file's chunks are passed on as they are listed. A file without any is an empty one."""
     store, root = arrow_location(folder)
     for file in (file for batch in batches for file in batch.to_pylist()):
-        chunks = list(_chunks(store, root, file["file_name"])) or [{"size": 0}]
-        yield pa.RecordBatch.from_pylist([file | chunk for chunk in chunks], _FILES)
+        listed = _chunks(store, root, file["file_name"])
+        for chunks in batched(chain([next(listed, {"size": 0})], listed), _FILES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist([file | chunk for chunk in chunks], _FILES)
 
 
 def _stored(files: DataFrame) -> tuple[DataFrame, dict]:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from genestrata.sources.files import RawFiles
 from genestrata.studies import queries
 from tests.support import rows_of, write_files
 
@@ -38,3 +39,12 @@ def test_short_lines_are_ingested_in_small_batches(spark, narrow_file):
     cells = queries.bronze_geo_tables(spark, narrow_file)
     expected = [(row + 1, "n", str(row)) for row in range(1, ROWS + 1)]
     assert rows_of(cells, "line_no", "column_name", "value") == expected
+
+
+def test_the_chunks_of_a_long_file_are_listed_in_small_batches(spark, tmp_path):
+    chunks = {f"soft/GSE1_family.soft/{line_no}.soft": "x\n" for line_no in range(1, ROWS + 1)}
+    folder = write_files(tmp_path, chunks | {"soft/GSE2_family.soft/_SUCCESS": ""})
+    assert rows_of(RawFiles(spark, folder).inventory(), "file_name", "size") == [
+        ("GSE1_family.soft", 2 * ROWS),
+        ("GSE2_family.soft", 0),
+    ]
