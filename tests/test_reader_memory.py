@@ -48,3 +48,8 @@ def test_the_chunks_of_a_long_file_are_listed_in_small_batches(spark, tmp_path):
         ("GSE1_family.soft", 2 * ROWS),
         ("GSE2_family.soft", 0),
     ]
+
+
+def test_short_lines_are_exported_in_order_from_small_batches(spark, narrow_file):
+    rows = queries.bronze_csv_export(spark, narrow_file).selectExpr("row_no", "cells[0]")
+    assert rows_of(rows) == [(0, "n"), *((row, str(row)) for row in range(1, ROWS + 1))]
