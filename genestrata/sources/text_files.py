@@ -9,6 +9,7 @@ tell each range the number of its first line, so tasks number lines as they read
 is stored or shuffled for that.
 """
 
+from codecs import BOM_UTF8
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -29,7 +30,8 @@ from genestrata.sources.manifest import Batches, Manifest
 from genestrata.sources.ranges import opened
 
 _LINE_TYPES = {"file_name": "string", "line_no": "long", "line": "string", "landed_at": "timestamp"}
-_BLOCK_BYTES = 2**20
+# A task holds several copies of a block, and its worker keeps that memory afterwards.
+_BLOCK_BYTES = 2**17
 _LINES_PER_BATCH = 4096
 _LOOK_AHEAD_BYTES = 2**14
 
@@ -62,6 +64,14 @@ def _whole_lines(blocks: Iterable[bytes], at_least_one: bool) -> Iterator[bytes]
         yield b"".join([*begun, b"\n"])
 
 
+def _as_text(block: bytes) -> pa.Array:
+    """Only invalid UTF-8 becomes a Python string, which can take four times the block's bytes."""
+    try:
+        return pa.array([block], pa.binary()).cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([block.decode(errors="replace")], pa.string())
+
+
 def _owned_lines(file: pa.NativeFile, part: dict) -> Iterator[pa.Array]:
     """A range's lines, a batch at a time.
 
@@ -69,8 +79,8 @@ def _owned_lines(file: pa.NativeFile, part: dict) -> Iterator[pa.Array]:
     """
     is_first = part["start"] == 0
     for block in _whole_lines(_owned_text(file, part), at_least_one=is_first):
-        text = block.decode("utf-8-sig" if is_first else "utf-8", "replace")
-        lines = pc.split_pattern(text.replace("\r\n", "\n"), "\n").values[:-1]
+        block = block.removeprefix(BOM_UTF8 if is_first else b"").replace(b"\r\n", b"\n")
+        lines = pc.split_pattern(_as_text(block), "\n").values[:-1]
         for first in range(0, len(lines), _LINES_PER_BATCH):
             yield lines.slice(first, _LINES_PER_BATCH)
         is_first = False

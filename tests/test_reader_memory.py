@@ -1,12 +1,16 @@
 """Tasks hold little of a landed file at a time, whatever its shape. All input is made up."""
 
+import tracemalloc
+
 import pytest
 
 from genestrata.sources.files import RawFiles
+from genestrata.sources.text_files import read_lines
 from genestrata.studies import queries
 from tests.support import rows_of, write_files
 
 MAX_BATCH_BYTES = 2**20
+MAX_HELD_BYTES = 2**21
 LONG_NAME = f"GSE1_{'n' * 100}.csv"
 ROWS = 20_000
 
@@ -53,3 +57,43 @@ def test_the_chunks_of_a_long_file_are_listed_in_small_batches(spark, tmp_path):
 def test_short_lines_are_exported_in_order_from_small_batches(spark, narrow_file):
     rows = queries.bronze_csv_export(spark, narrow_file).selectExpr("row_no", "cells[0]")
     assert rows_of(rows) == [(0, "n"), *((row, str(row)) for row in range(1, ROWS + 1))]
+
+
+@pytest.fixture
+def small_heaps_only(spark, small_batches_only, monkeypatch) -> None:
+    """Fail any task whose Python holds more than ``MAX_HELD_BYTES`` on its way to a batch."""
+    frame_type = type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+
+    def traced(batches):
+        try:
+            for batch in batches:
+                if (peak := tracemalloc.get_traced_memory()[1]) > MAX_HELD_BYTES:
+                    raise MemoryError(f"{peak} bytes held at once")
+                # Tracing begins after the first batch, for which modules are still imported.
+                tracemalloc.start()
+                yield batch
+        finally:
+            tracemalloc.stop()
+
+    def watched(rows, work, schema):
+        return map_in_arrow(rows, lambda batches: traced(work(batches)), schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", watched)
+
+
+def test_a_long_file_is_exported_in_little_python_memory(spark, tmp_path, small_heaps_only):
+    values = [f"{row}🧬{'x' * 100}" for row in range(1, 30_001)]
+    folder = write_files(tmp_path, {"geo/GSE1.csv": "\r\n".join(["n", *values])})
+    rows = queries.bronze_csv_export(spark, folder).selectExpr("row_no", "cells[0]")
+    assert rows_of(rows) == list(enumerate(["n", *values]))
+
+
+def test_valid_and_invalid_blocks_of_a_file_are_decoded_alike(spark, tmp_path):
+    # Corrupted for the test: cut, overlong, surrogate and out-of-range sequences.
+    invalid = [b"a\xe2\x9c\r\n", b"\xc0\xaf\n", b"\xed\xa0\x80\r\r\n", b"\xf4\x90\x80\x80\n"]
+    valid = "\ufeffé✓\r🧬\r\r\n".encode() * ROWS
+    content = valid.join([b"", *invalid, b"\xf0\x9f"])
+    expected = content.decode("utf-8-sig", "replace").replace("\r\n", "\n").split("\n")
+    lines = read_lines(spark, write_files(tmp_path, {"a.csv": content}))
+    assert rows_of(lines, "line_no", "line") == list(enumerate(expected, 1))
