medallion_failed_rerun: list bronze's files instead of rescanning its lines

Symptom: Every repeated ingest and every silver task read all their bronze lines once more, only to learn which files there are and which have no data row.
Evidence: On 124,158 raw lines (the profiler, one run each) the three runs read 2,104,876 rows; these lookups took 318,928 in the search for empty studies and 74,914 before the second ingest.
Fix: The header pass now also gives a list of the files, stored with each bronze version. Lookups read the list, and only study files that do not end in a data row are opened. Older lakes without a list are read as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2981 -> 2064 s, shuffle 4.30 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 6.51 -> 5.53 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 9704 -> 7312 s, shuffle 25.98 -> 25.97 GB, spill 0.00 -> 0.00 GB, read 39.11 -> 33.21 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 405 -> 405 MB; with hot keys, at 1 GB of input CPU 1648 -> 2000 s, shuffle 4.30 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 6.51 -> 5.53 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -11,10 +11,11 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from genestrata import filesystem
 from genestrata.errors import MissingInputError
-from genestrata.operators.cleaning import has_rows, require_columns, stack
+from genestrata.operators.cleaning import conform, has_rows, require_columns, stack
 from genestrata.operators.keyed import KEY, Keyed
 from genestrata.operators.scratch import scratch_folder
 from genestrata.sources.buckets import HAS_KEY, Buckets, read_buckets
@@ -25,6 +26,9 @@ LAYERS = ("bronze", "silver", "gold", "quarantine", "export")
 # After this many partial writes a table is copied whole, which bounds what readers have to merge.
 MAX_PARTIAL_VERSIONS = 24
 
+# Where a whole version lists its sources. Readers of its rows pass over names that start with `_`.
+_SOURCE_LIST = "_listing/sources"
+
 
 def layer_of(table: str) -> str:
     """The layer that a table's name starts with."""
@@ -74,9 +78,22 @@ class Lake:
         log, (full, *updates) = self.log(table), self._current_versions(table)
         rows = self.spark.read.parquet(log.data_folder(full)).drop(KEY, HAS_KEY)
         if updates:
-            rows = self._updated(rows, log, updates)
+            rows = self._updated(rows, log, updates, "rows")
         return require_columns(rows, required, table)
 
+    def read_sources(self, table: str, schema: StructType) -> DataFrame:
+        """What ``overwrite_sources`` was last told of each source of ``table``, as ``schema``.
+
+        Only a table that was written without such a list has its rows read, and then all but the
+        names of its sources is null.
+        """
+        log, (full, *updates) = self.log(table), self._current_versions(table)
+        listing = filesystem.join(log.data_folder(full), _SOURCE_LIST)
+        if not filesystem.exists(self.spark, listing):
+            return conform(self.read(table).select(schema.names[0]).distinct(), schema)
+        sources = self.spark.read.schema(schema).parquet(listing)
+        return self._updated(sources, log, updates, "sources") if updates else sources
+
     def read_keyed(self, table: str, key: Column, required: Sequence[str] = ()) -> Keyed:
         """``read`` for a join on ``key``, by which the table is bucketed if it is at all."""
         if not (keyed := read_buckets(self.spark, self.path(table))):
@@ -102,26 +119,30 @@ class Lake:
     ) -> dict[str, Any]:
         """Replace the outputs of ``sources`` by ``rows``, and leave the others' outputs alone.
 
-        The one column of ``sources`` is the column that names a row's source. Every task writes a
-        file for each source that it holds, so ``rows`` should be dealt out by source. Returns the
-        number of ``lines`` written and the other named aggregates of them.
+        The first column of ``sources`` is the column that names a row's source; it is stored with
+        any others for ``read_sources``. Every task writes a file for each source that it holds, so
+        ``rows`` should be dealt out by source. Returns the number of ``lines`` written and the
+        other named aggregates of them.
         """
-        (source,) = sources.columns
+        source = sources.columns[0]
+        stored_sources = partial(self.read_sources, table, sources.schema)
         counted, seen = _observed(rows, lines=F.count("*"), **measures)
 
         def write_update(folder: str) -> None:
             counted.write.partitionBy(source).parquet(filesystem.join(folder, "rows"))
             sources.write.parquet(filesystem.join(folder, "sources"))
 
-        def write_whole(whole: DataFrame) -> None:
-            self.publish(table, whole.write.partitionBy(source).parquet)
+        def write_whole(whole: DataFrame, listed: DataFrame, folder: str) -> None:
+            whole.write.partitionBy(source).parquet(folder)
+            listed.write.parquet(filesystem.join(folder, _SOURCE_LIST))
 
-        if self.has(table) and has_rows(self.read(table).select(source).subtract(sources)):
+        if self.has(table) and has_rows(stored_sources().join(sources, source, "left_anti")):
             self.publish(table, write_update, PARTIAL)
             if len(self._current_versions(table)) > MAX_PARTIAL_VERSIONS:
-                write_whole(self.read(table).hint("rebalance", source))
+                whole = self.read(table).hint("rebalance", source)
+                self.publish(table, partial(write_whole, whole, stored_sources()))
         else:
-            write_whole(counted)
+            self.publish(table, partial(write_whole, counted, sources))
         return seen.get
 
     def export_sources(self, table: str, lines: DataFrame, source: str) -> int:
@@ -144,8 +165,10 @@ class Lake:
             raise MissingInputError(f"the table {table} has not been written to {self.folder}")
         return versions
 
-    def _updated(self, rows: DataFrame, log: VersionLog, updates: Sequence[str]) -> DataFrame:
-        """``rows`` and the rows of ``updates``, but for those whose source was written again."""
+    def _updated(
+        self, rows: DataFrame, log: VersionLog, updates: Sequence[str], added: str
+    ) -> DataFrame:
+        """``rows`` and the part ``added`` of ``updates``, but for sources written again later."""
 
         def stored(part: str) -> DataFrame:
             folders = {number_of(name): log.data_folder(name) for name in updates}
@@ -154,7 +177,7 @@ class Lake:
                 for no, folder in folders.items()
             )
 
-        old = stack([rows.withColumn("_no", F.lit(0)), stored("rows")])
+        old = stack([rows.withColumn("_no", F.lit(0)), stored(added)])
         new = stored("sources")
         source = new.columns[0]
         is_replaced = (old[source] == new[source]) & (old["_no"] < new["_no"])

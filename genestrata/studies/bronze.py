@@ -7,6 +7,7 @@ dictionaries store the repeated header almost for free.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from genestrata.errors import MissingInputError
 from genestrata.functions.delimited import COMMA, is_well_quoted, split_fields
@@ -18,6 +19,9 @@ from genestrata.studies import routing
 
 UNREADABLE = ("broken", "too_wide")
 
+# The columns of ``file_list``.
+FILE_LIST = StructType().add("bronze_source_file", "string").add("ends_in_data", "boolean")
+
 # How a column name is escaped inside a layout, in the order applied.
 _ESCAPES = (("%", "%25"), (COMMA, "%2C"))
 
@@ -60,14 +64,30 @@ def is_readable() -> Column:
     return is_filled("line") & is_well_quoted("line", COMMA)
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per CSV file: the ``header_line_no``, ``layout`` and ``width`` of its header."""
+def file_headers(lines: DataFrame, *keep: str) -> DataFrame:
+    """One row per CSV file: the ``header_line_no``, ``layout`` and ``width`` of its header.
+
+    ``keep`` names further columns of ``find_headers``.
+    """
     csv_lines = lines.where(routing.is_csv("file_name"))
     return find_headers(csv_lines, "file_name", COMMA, is_readable()).select(
         "file_name",
         "header_line_no",
         layout("columns").alias("layout"),
         F.size("columns").alias("width"),
+        *keep,
+    )
+
+
+def file_list(headers: DataFrame) -> DataFrame:
+    """The bronze outputs of ``file_headers`` that have kept their ``last_line``.
+
+    A file that ``ends_in_data`` has a data row for certain. Of any other, only its lines can tell.
+    """
+    fits = F.size(split_fields("last_line", COMMA)) <= F.col("width")
+    return headers.select(
+        routing.bronze_name("file_name").alias("bronze_source_file"),
+        (F.isnotnull("last_line") & fits).alias("ends_in_data"),
     )
 
 

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from genestrata import filesystem
@@ -39,7 +39,8 @@ def ingest_csv_files(run: Run) -> Report:
     """Write one bronze output per raw CSV file. The outputs of files not in this run stay."""
     glob = run.settings.csv_files
     lines = _read_records(run, glob)
-    headers, seen = materialize_measured(bronze.file_headers(lines), files=F.count("*"))
+    found = bronze.file_headers(lines, "last_line")
+    headers, seen = materialize_measured(found, files=F.count("*"))
     if not seen["files"]:
         raise MissingInputError(f"there is no raw CSV file named {glob} in {run.raw.folder}")
     # Lines from files are grouped already. Others are shuffled now, while they are smallest.
@@ -50,7 +51,7 @@ def ingest_csv_files(run: Run) -> Report:
     report = run.lake.overwrite_sources(
         BRONZE,
         bronze.for_storage(parsed),
-        headers.select(routing.bronze_name("file_name").alias("bronze_source_file")),
+        bronze.file_list(headers),
         rows=F.count_if(status == "data"),
         **{f"{kind}_lines": F.count_if(status == kind) for kind in bronze.UNREADABLE},
     )
@@ -63,11 +64,14 @@ def ingest_csv_files(run: Run) -> Report:
     return report
 
 
-def _read_bronze(run: Run, choose: Callable[[DataFrame], DataFrame], kind: str) -> DataFrame:
-    files = choose(run.lake.read(BRONZE))
+def _read_bronze(
+    run: Run, choose: Callable[[DataFrame], DataFrame], kind: str
+) -> tuple[DataFrame, DataFrame]:
+    """The list of the chosen bronze files, and their lines."""
+    files = choose(run.lake.read_sources(BRONZE, bronze.FILE_LIST))
     if not has_rows(files):
         raise MissingInputError(f"{BRONZE} holds no {kind} file")
-    return files
+    return files, choose(run.lake.read(BRONZE))
 
 
 def _dealt_out(run: Run, files: DataFrame) -> DataFrame:
@@ -77,23 +81,20 @@ def _dealt_out(run: Run, files: DataFrame) -> DataFrame:
     return spread(files, size, "bronze_source_file", "line_no")
 
 
-def _quarantine_empty_files(run: Run, table: str, lines: DataFrame, is_kept: Column) -> int:
-    """List the files that give ``table`` no row in a quarantine table, and report them."""
+def _quarantine_empty_files(run: Run, table: str, files: DataFrame) -> int:
+    """List the ``files`` that give ``table`` no row in a quarantine table, and report them."""
     listing, seen = f"quarantine_absent_from_{table}", Observation()
-    files = quality.files_without_rows(lines, is_kept)
     if count := run.lake.overwrite(listing, files.observe(seen, F.min("file_name").alias("one"))):
         others = f" and {count - 1} more, listed in {listing}" if count > 1 else ""
         run.report_empty(f"No rows are left after cleaning in {seen.get['one']}{others}")
     return count
 
 
-def _write_silver(
-    run: Run, table: str, rows: DataFrame, lines: DataFrame, is_kept: Column
-) -> Report:
-    """Write ``table`` by gene while its empty files are listed. A strict run lists them first."""
+def _write_silver(run: Run, table: str, rows: DataFrame, empty: DataFrame) -> Report:
+    """Write ``table`` by gene while its ``empty`` files are listed; a strict run lists first."""
     count = run.settings.gene_buckets or task_count(run.lake.spark)
     buckets = Buckets(nodes.gene_key(), count, ["bronze_source_file", "line_no"])
-    check = partial(_quarantine_empty_files, run, table, lines, is_kept)
+    check = partial(_quarantine_empty_files, run, table, empty)
     write = partial(run.lake.overwrite, table, rows, buckets)
     if run.settings.strict:
         empty_files, written = check(), write()
@@ -104,16 +105,20 @@ def _write_silver(
 
 def build_studies(run: Run) -> Report:
     """Overwrite the silver study table from the bronze outputs of all study files."""
-    files = _read_bronze(run, silver.study_files, "study")
-    rows = silver.clean_studies(_dealt_out(run, files))
-    return _write_silver(run, STUDIES, rows, files, F.col("status") == "data")
+    files, lines = _read_bronze(run, silver.study_files, "study")
+    rows = silver.clean_studies(_dealt_out(run, lines))
+    # Bronze is partitioned by file, so this join lets Spark skip the files known to have data.
+    doubtful = files.where("ends_in_data IS NOT TRUE").select(routing.raw_name().alias("file_name"))
+    empty = quality.files_without_rows(lines, F.col("status") == "data")
+    return _write_silver(run, STUDIES, rows, empty.join(doubtful, "file_name", "left_semi"))
 
 
 def build_panels(run: Run) -> Report:
     """Overwrite the silver panel table from the bronze outputs of all panel files."""
-    files = _read_bronze(run, silver.panel_files, "panel")
-    rows = materialize(silver.clean_panels(_dealt_out(run, files)))
-    return _write_silver(run, PANELS, rows, stack([files, rows]), F.isnotnull("dataset_id"))
+    files, lines = _read_bronze(run, silver.panel_files, "panel")
+    rows = materialize(silver.clean_panels(_dealt_out(run, lines)))
+    empty = quality.files_without_rows(stack([files, rows]), F.isnotnull("dataset_id"))
+    return _write_silver(run, PANELS, rows, empty)
 
 
 def build_nodes(run: Run) -> Report:
@@ -133,7 +138,8 @@ def quarantine_lines(run: Run) -> Report:
 def export_csv_tables(run: Run) -> Report:
     """Write the bronze outputs of this run as CSV tables. The tables of other files stay."""
     own = run.lake.read(BRONZE).where(F.col("ingested_at") == run.settings.ingested_at)
-    headless = _quarantine_empty_files(run, CSV_TABLES, own, F.col("status") == "header")
+    empty = quality.files_without_rows(own, F.col("status") == "header")
+    headless = _quarantine_empty_files(run, CSV_TABLES, empty)
     records = csv_tables.csv_records(own)
     written = run.lake.export_sources(CSV_TABLES, records, csv_tables.SOURCE)
     return {"rows": written, "files_without_header": headless}
