medallion_full_run: count the stored tables from their Parquet footers

Symptom: After the run, table_sizes passed every row of all seven tables through a scan again just to count them.
Evidence: On 124,158 raw CSV lines and 273,268 matrix cells (the profiler, one run each) that last step made up 840,425 of the 3,044,424 rows read, more than any job of the run.
Fix: The counts are pushed into Spark's Parquet reader, which takes them from the footers of the stored files. Only bronze_geo_tables is still scanned, as its count leaves out the lines that are not data.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1758 -> 2243 s, shuffle 4.19 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 4.50 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 310 -> 310 MB; at 6 GB of input CPU 7316 -> 5561 s, shuffle 21.43 -> 21.43 GB, spill 0.00 -> 0.00 GB, read 28.17 -> 25.91 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 405 -> 405 MB; with hot keys, at 1 GB of input CPU 1972 -> 1426 s, shuffle 4.16 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 4.50 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 310 -> 310 MB.

@@ -14,11 +14,11 @@ from genestrata.errors import MissingInputError
 from genestrata.expression import jobs as expression
 from genestrata.network import jobs as network
 from genestrata.operators.cleaning import stack
-from genestrata.operators.scratch import scratch_scope
+from genestrata.operators.scratch import materialize, scratch_scope
 from genestrata.plans import landing
 from genestrata.plans.context import Report, Run
 from genestrata.samples import jobs as samples
-from genestrata.session import concurrently, in_small_tasks, listing_in_bulk
+from genestrata.session import concurrently, counting_from_footers, in_small_tasks, listing_in_bulk
 from genestrata.sources.lake import LAYERS, Lake, layer_of
 from genestrata.studies import jobs as studies
 from genestrata.studies.bronze import data_rows
@@ -142,7 +142,10 @@ def build_table(run: Run, table: str) -> DataFrame:
 
 
 def table_sizes(lake: Lake, tables: Iterable[str] = CORE_TASKS) -> DataFrame:
-    """The number of data rows in each of the stored tables."""
+    """The number of data rows in each of the stored tables.
+
+    Parquet's footers have those numbers. Only the CSV lines are read, as not all of them are data.
+    """
 
     def size(table: str) -> DataFrame:
         rows = data_rows(lake.read(table)) if table == studies.BRONZE else lake.read(table)
@@ -152,8 +155,9 @@ def table_sizes(lake: Lake, tables: Iterable[str] = CORE_TASKS) -> DataFrame:
             F.count("*").alias("row_count"),
         )
 
-    with listing_in_bulk(lake.spark):
-        return stack(concurrently(lake.spark, *(partial(size, table) for table in tables)))
+    with listing_in_bulk(lake.spark), counting_from_footers(lake.spark):
+        sizes = stack(concurrently(lake.spark, *(partial(size, table) for table in tables)))
+        return materialize(sizes).fillna({"row_count": 0})
 
 
 def stored_lineage(lake: Lake, tables: Iterable[str]) -> DataFrame:

@@ -37,6 +37,7 @@ STARTUP_DEFAULTS = {
 }
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_V1_SOURCES = "spark.sql.sources.useV1SourceList"
 
 # Compressed text takes so much work per byte that a task of Spark's usual size runs for a minute.
 _SMALL_TASKS = {
@@ -73,6 +74,16 @@ def in_small_tasks(spark: SparkSession) -> AbstractContextManager:
     return _unless_set(spark, _SMALL_TASKS)
 
 
+def counting_from_footers(spark: SparkSession) -> AbstractContextManager:
+    """Count whole Parquet tables by their footers, if they are opened and counted in the block.
+
+    Only Spark's V2 reader does that. It counts null, not 0, for a table without rows.
+    """
+    others = [name for name in spark.conf.get(_V1_SOURCES).split(",") if name.strip() != "parquet"]
+    settings = {_V1_SOURCES: ",".join(others), "spark.sql.parquet.aggregatePushdown": "true"}
+    return configured(spark, settings)
+
+
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A prepared session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("genestrata")
