@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from genestrata.functions.delimited import COMMA, ends_inside_quotes
 from genestrata.operators.ordered import SPAN, spans_by_position
+from genestrata.operators.partitioning import by_source
 from genestrata.operators.scratch import materialize
 
 
@@ -67,16 +68,17 @@ def join_records(lines: DataFrame, source: str = "file_name", separator: str = C
     """One row per record, numbered by its first line, with line feeds between its lines.
 
     ``source`` names a line's file. A record that is still open at the end of its file is no record:
-    its lines stay apart. ``lines`` is read twice.
+    its lines stay apart. ``lines`` is read twice. The records come dealt out ``by_source``.
     """
     columns, line_no = [source, "line_no", "line"], F.col("line_no")
     lines = spans_by_position(lines.select(*columns), "line_no")
     open_records = materialize(_open_records(lines, source, separator))
     span = F.when(line_no <= F.col("last_line"), F.col("first_span")).otherwise(F.col(SPAN))
     stays_open = F.isnotnull("first_span") & F.isnull("last_line")
-    gathered = lines.join(open_records, [source, SPAN], "left").select(
+    placed = lines.join(open_records, [source, SPAN], "left").select(
         *columns, span.alias(SPAN), stays_open.alias("stays_open")
     )
+    gathered = by_source(placed, source, SPAN)
 
     in_span = Window.partitionBy(source, SPAN).orderBy("line_no")
     closing = F.max(F.when(~F.col("stays_open") & (F.col("from_outside") == 0), line_no))

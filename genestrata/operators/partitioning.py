@@ -25,6 +25,9 @@ def spread(scan: DataFrame, size: int, *identity: Column | str) -> DataFrame:
     return scan.repartition(cores, *identity) if is_worth_it else scan
 
 
-def by_source(lines: DataFrame, source: str) -> DataFrame:
-    """Bring the lines of each short ``source`` together, and deal out long ones in blocks."""
-    return lines.repartition(F.col(source), F.floor(F.col("line_no") / _LINES_PER_BLOCK))
+def by_source(lines: DataFrame, source: str, block: str | None = None) -> DataFrame:
+    """Bring the lines of each short ``source`` together, and deal out long ones in blocks.
+
+    Blocks go by line number, unless ``block`` names a column that numbers them.
+    """
+    return lines.repartition(F.col(source), block or F.floor(F.col("line_no") / _LINES_PER_BLOCK))

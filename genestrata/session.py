@@ -74,6 +74,11 @@ def in_small_tasks(spark: SparkSession) -> AbstractContextManager:
     return _unless_set(spark, _SMALL_TASKS)
 
 
+def one_file_per_task(spark: SparkSession) -> AbstractContextManager:
+    """Let no scan of the block pack files together, as suits those that a shuffle has sized."""
+    return _unless_set(spark, {"spark.sql.files.openCostInBytes": "128m"})
+
+
 def counting_from_footers(spark: SparkSession) -> AbstractContextManager:
     """Count whole Parquet tables by their footers, if they are opened and counted in the block.
 

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
@@ -14,7 +15,7 @@ from genestrata.operators.multiline import join_records
 from genestrata.operators.partitioning import by_source, spread, task_count
 from genestrata.operators.scratch import materialize, materialize_measured
 from genestrata.plans.context import Report, Run
-from genestrata.session import concurrently
+from genestrata.session import concurrently, one_file_per_task
 from genestrata.settings import ALL_CSV_FILES
 from genestrata.sources.buckets import Buckets
 from genestrata.sources.files import RawFiles
@@ -37,24 +38,26 @@ def _read_records(run: Run, glob: str = ALL_CSV_FILES) -> DataFrame:
 
 def ingest_csv_files(run: Run) -> Report:
     """Write one bronze output per raw CSV file. The outputs of files not in this run stay."""
-    glob = run.settings.csv_files
+    glob, multiline = run.settings.csv_files, run.settings.multiline_csv
     lines = _read_records(run, glob)
     found = bronze.file_headers(lines, "last_line")
     headers, seen = materialize_measured(found, files=F.count("*"))
     if not seen["files"]:
         raise MissingInputError(f"there is no raw CSV file named {glob} in {run.raw.folder}")
-    # Lines from files are grouped already. Others are shuffled now, while they are smallest.
-    if run.settings.multiline_csv or not isinstance(run.raw, RawFiles):
+    # Joined records and lines from files are grouped already. Others are shuffled while smallest.
+    if not (multiline or isinstance(run.raw, RawFiles)):
         lines = by_source(lines, "file_name")
     parsed = bronze.parse_lines(lines, run.settings.ingested_at, headers)
     status = F.col("status")
-    report = run.lake.overwrite_sources(
-        BRONZE,
-        bronze.for_storage(parsed),
-        bronze.file_list(headers),
-        rows=F.count_if(status == "data"),
-        **{f"{kind}_lines": F.count_if(status == kind) for kind in bronze.UNREADABLE},
-    )
+    # A task sorts what it writes, so it takes no more stored records than one task has joined.
+    with one_file_per_task(run.lake.spark) if multiline else nullcontext():
+        report = run.lake.overwrite_sources(
+            BRONZE,
+            bronze.for_storage(parsed),
+            bronze.file_list(headers),
+            rows=F.count_if(status == "data"),
+            **{f"{kind}_lines": F.count_if(status == kind) for kind in bronze.UNREADABLE},
+        )
     if report["broken_lines"] or report["too_wide_lines"]:
         logger.warning(
             "Could not read %(broken_lines)d badly quoted and %(too_wide_lines)d too wide lines; "
